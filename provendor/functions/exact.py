@@ -1,0 +1,64 @@
+"""Sums and rounding that give the answer of decimal arithmetic.
+
+Prices, rates and hours are stored as doubles but mean the decimals they print as. Added as doubles, their total would
+depend on how the rows are partitioned, and a value such as 2.675 would round the wrong way. Reports must not change
+between runs, so totals go through decimals and rounding recognises exact halves.
+"""
+
+_DECIMAL_TYPE = "DECIMAL(28, 16)"
+_DECIMAL_LIMIT = "1e12"
+
+# The relative error that a short chain of double multiplications and divisions can build up.
+_DOUBLE_NOISE = 2e-15
+
+
+def decimal(value: str) -> str:
+    """The decimal that a double prints as; null from 1e12 on, where it no longer fits."""
+    return f"try_cast({value} AS {_DECIMAL_TYPE})"
+
+
+def exact_sum(value: str, over: str = "") -> str:
+    """Aggregate: the decimal total of ``value`` as a double, 0 without values.
+
+    Values too large for the decimal type are added as doubles. Totals can be added up again with this function.
+    ``over`` is an optional window clause.
+    """
+    ordinary = f"double(sum({decimal(value)}) {over})"
+    huge = f"sum(if(abs({value}) >= {_DECIMAL_LIMIT}, {value}, NULL)) {over}"
+    return f"(coalesce({ordinary}, 0D) + coalesce({huge}, 0D))"
+
+
+def exact_mean(value: str) -> str:
+    """Aggregate: the mean of the non-null values, from their exact total; null without values."""
+    return f"try_divide({exact_sum(value)}, count({value}))"
+
+
+def round_half_even(value: str, places: int) -> str:
+    """Round a product, quotient or mean to ``places`` decimals, with halves going to the even digit.
+
+    The value is rounded twice, nudged down and up by the noise of double arithmetic. The two results differ only if
+    it is a half to 15 significant digits; their mean is then exactly that half, which ``rint`` sends to the even side.
+    """
+    scale = 10.0**places
+    down = f"rint(({value}) * {scale * (1 - _DOUBLE_NOISE)!r}D)"
+    up = f"rint(({value}) * {scale * (1 + _DOUBLE_NOISE)!r}D)"
+    return f"(rint(({down} + {up}) / 2) / {scale!r}D + 0D)"
+
+
+def settle(value: str) -> str:
+    """Remove the noise from a sum or difference of short decimals by cutting it back to nine places."""
+    return f"(rint(({value}) * 1e9) / 1e9)"
+
+
+def zero_if_tiny(value: str) -> str:
+    """Report a statistic below 1e-9 in size as 0, since its digits are only noise."""
+    return f"if(abs({value}) < 1e-9, 0D, {value})"
+
+
+def sample_variance(count: str, total: str, squares: str) -> str:
+    """Sample variance of whole numbers from their count, sum and sum of squares; null with under two values.
+
+    Doubles hold whole numbers exactly, so the result does not depend on row order and can be compared with a limit.
+    """
+    spread = f"greatest(double({count}) * {squares} - double({total}) * {total}, 0D)"
+    return f"try_divide({spread}, double({count}) * ({count} - 1))"

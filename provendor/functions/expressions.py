@@ -1,0 +1,57 @@
+"""Turning formulas and parameter values into Spark SQL expressions.
+
+Formulas are SQL text because Spark parses a whole formula in one call to the JVM, while building it from ``Column``
+operators costs several calls per operator.
+"""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**formulas: str) -> list[Column]:
+    """One column per keyword, named after it, for use in ``select`` and ``agg``."""
+    return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
+
+
+def number(value: float) -> str:
+    """A double literal."""
+    return f"({float(value)!r}D)"
+
+
+def day(value: date) -> str:
+    """A date literal."""
+    return f"DATE'{value.isoformat()}'"
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def one_of(value: str, choices: Iterable[str]) -> str:
+    """Whether ``value`` is exactly one of ``choices``; null for null."""
+    return f"{value} IN ({', '.join(map(text, choices))})"
+
+
+def only_if(condition: str, value: str) -> str:
+    """``value`` where ``condition`` holds and null elsewhere, so that aggregates skip the other rows."""
+    return f"if({condition}, {value}, NULL)"
+
+
+def clip(value: str, low: float, high: float) -> str:
+    """``value`` limited to a range. Unlike plain ``least`` and ``greatest``, this keeps null."""
+    return only_if(f"({value}) IS NOT NULL", f"least(greatest({value}, {number(low)}), {number(high)})")
+
+
+def percent(part: str, whole: str) -> str:
+    """``part`` as a percentage of ``whole``; null if ``whole`` is zero."""
+    return f"try_divide(100 * ({part}), {whole})"
+
+
+def ends_within(column: str, today: date, days: int) -> str:
+    """Whether a date lies between ``today`` and ``days`` later, both included."""
+    return f"{column} BETWEEN {day(today)} AND date_add({day(today)}, {int(days)})"

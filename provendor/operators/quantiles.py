@@ -1,0 +1,72 @@
+"""Exact quantiles that never gather a group's rows in one place."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from provendor.functions.expressions import named, number, only_if
+
+_BINS = 4096
+
+
+def ranked_values(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Given one row per group and ``value`` with its ``frequency``, add ``rows_below`` and ``group_size``.
+
+    This suits measures with few distinct values, such as days or two-decimal scores: the table of frequencies stays
+    small however many rows it stands for.
+    """
+    group = f"PARTITION BY {', '.join(keys)}"
+    return frequencies.select(
+        "*",
+        *named(
+            rows_below=f"sum(frequency) OVER ({group} ORDER BY value) - frequency",
+            group_size=f"sum(frequency) OVER ({group})",
+        ),
+    )
+
+
+def interpolated_quantile(p: float, over: str = "") -> str:
+    """Aggregate over ``ranked_values``: the value at position (n - 1) * p, interpolated between its neighbours."""
+    position = f"((group_size - 1) * {number(p)})"
+    lower, upper = _value_at(f"floor({position})", over), _value_at(f"ceil({position})", over)
+    return f"({lower} + ({upper} - {lower}) * max({position} - floor({position})) {over})"
+
+
+def observed_quantile(p: float) -> str:
+    """Aggregate over ``ranked_values``: the smallest value with a share ``p`` of the rows at or below it."""
+    return _value_at(f"ceil(group_size * {number(p)}) - 1", "")
+
+
+def _value_at(position: str, over: str) -> str:
+    return f"max({only_if(f'rows_below <= {position}', 'value')}) {over}"
+
+
+def continuous_quantile(rows: DataFrame, column: str, p: float, low: float, high: float) -> float | None:
+    """The interpolated quantile of a column whose values, however many differ, lie from ``low`` to ``high``.
+
+    Each pass counts the values in a fixed number of bins and narrows the range to the bin that holds the wanted
+    position, so nothing is sorted. It takes a few passes; ``rows`` should be checkpointed. None without values.
+    """
+    position = None
+    while low < high:
+        bins = (
+            rows.where(f"{column} BETWEEN {number(low)} AND {number(high)}")
+            .groupBy(*named(bin=f"width_bucket({column}, {number(low)}, {number(high)}, {_BINS})"))
+            .agg(*named(size="count(*)", low=f"min({column})", high=f"max({column})"))
+            .collect()
+        )
+        if not bins:
+            return None
+        if position is None:
+            position = (sum(cell.size for cell in bins) - 1) * p
+        previous = None
+        for cell in sorted(bins):
+            if position < 0:
+                return cell.low + position * (cell.low - previous.high)
+            if position <= cell.size - 1:
+                low, high = cell.low, cell.high
+                break
+            position -= cell.size
+            previous = cell
+    return low
