@@ -1 +1 @@
-"""Formulas shared by the operators, written as Spark SQL expression text."""
+"""Column functions shared by the operators: arithmetic, and the definitions behind the procurement figures."""

@@ -1,44 +1,89 @@
 """The row-level definitions that every procurement figure is built from."""
 
-from provendor.functions.exact import round_half_even
-from provendor.functions.expressions import clip, number, percent
+from datetime import date, timedelta
 
-LEAD_TIME = "datediff(actual_delivery, order_date)"
-EXPECTED_LEAD_TIME = "datediff(expected_delivery, order_date)"
-DELAY_DAYS = "datediff(actual_delivery, expected_delivery)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Both are null if a date is missing, so such an order is neither on time nor late.
-ON_TIME = "(actual_delivery <= expected_delivery)"
-LATE = "(actual_delivery > expected_delivery)"
-
-OPEN = "(status = 'Pending')"
-DELAYED = "(status = 'Delayed')"
-CLOSED = "(status IN ('Delivered', 'Delayed'))"
-ARRIVED = "(actual_delivery IS NOT NULL)"
-POSITIVE_LEAD_TIME = "(actual_delivery > order_date)"
-COMPLETED = f"({CLOSED} AND {ARRIVED})"
+from provendor.functions.arithmetic import clip, percent, round_half_even
 
 # The five meanings of "completed order". They agree on clean data and differ where status and dates are at odds.
 POPULATIONS = {
-    "status": CLOSED,
-    "arrived": ARRIVED,
-    "completed": COMPLETED,
-    "positive": POSITIVE_LEAD_TIME,
-    "training": f"({CLOSED} AND {POSITIVE_LEAD_TIME})",
+    "status": "status IN ('Delivered', 'Delayed')",
+    "arrived": "actual_delivery IS NOT NULL",
+    "completed": "status IN ('Delivered', 'Delayed') AND actual_delivery IS NOT NULL",
+    "positive": "actual_delivery > order_date",
+    "training": "status IN ('Delivered', 'Delayed') AND actual_delivery > order_date",
 }
 
-RESOLVED = "(resolved = 'Yes')"
-FAILED = "(inspection_result = 'Fail')"
 
-# How much of the ordered quantity one receipt brought. Excess does not make up for other shortfalls.
-RECEIPT_FULFILLMENT = clip(percent("received_quantity", "quantity"), 0, 100)
+def is_completed(population: str = "completed") -> Column:
+    """Whether an order counts as completed under one of the ``POPULATIONS``."""
+    if population not in POPULATIONS:
+        raise ValueError(f"population must be one of {', '.join(POPULATIONS)}, not {population!r}")
+    return F.expr(POPULATIONS[population])
+
+
+def is_open() -> Column:
+    """Whether an order is still awaited."""
+    return F.expr("status = 'Pending'")
+
+
+def is_marked_delayed() -> Column:
+    """Whether an order has the status Delayed, whatever its dates say."""
+    return F.expr("status = 'Delayed'")
+
+
+def is_on_time() -> Column:
+    """Whether an order arrived by the promised day. Without both dates it is null: neither on time nor late."""
+    return F.expr("actual_delivery <= expected_delivery")
+
+
+def is_late() -> Column:
+    """Whether an order arrived after the promised day, which is a breach of the delivery SLA."""
+    return F.expr("actual_delivery > expected_delivery")
+
+
+def lead_time() -> Column:
+    """Days from placing an order to its delivery."""
+    return F.expr("datediff(actual_delivery, order_date)")
+
+
+def expected_lead_time() -> Column:
+    """Days from placing an order to the promised delivery."""
+    return F.expr("datediff(expected_delivery, order_date)")
+
+
+def delay_days() -> Column:
+    """Days from the promised to the actual delivery; negative if early."""
+    return F.expr("datediff(actual_delivery, expected_delivery)")
+
+
+def receipt_fulfillment() -> Column:
+    """The percentage of the ordered quantity that one receipt brought. Excess does not make up for other shortfalls."""
+    return clip(percent("received_quantity", "quantity"), 0.0, 100.0)
+
+
+def is_failed() -> Column:
+    """Whether the inspector rejected a lot."""
+    return F.expr("inspection_result = 'Fail'")
+
+
+def is_resolved() -> Column:
+    """Whether a contact has been answered."""
+    return F.expr("resolved = 'Yes'")
+
+
+def ends_within(today: date, days: int) -> Column:
+    """Whether a contract's last day lies between ``today`` and ``days`` later, both included."""
+    return F.col("end_date").between(today, today + timedelta(days=days))
 
 
-def answered_within(hours: float) -> str:
-    """Whether a contact was resolved with a response time of at most ``hours``."""
-    return f"({RESOLVED} AND response_time_hours <= {number(hours)})"
+def month_of(column: str) -> Column:
+    """The first day of a date's month, named ``month``."""
+    return F.trunc(column, "month").alias("month")
 
 
-def headline(value: str, places: int = 1) -> str:
+def headline(value: Column | str, places: int = 1) -> Column:
     """A figure as the KPI cards show it: rounded, and 0 when there is nothing to measure."""
-    return f"coalesce({round_half_even(value, places)}, 0D)"
+    return F.zeroifnull(round_half_even(value, places))

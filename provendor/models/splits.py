@@ -1,38 +1,43 @@
 """Repeatable random choices. A row's luck comes from a hash of its key, never from its position or partition."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.functions.expressions import named, number
 from provendor.operators.ranking import in_order, with_place
 
 SEED = 42
 TEST_SHARE = 0.2
 
-_ROWS_PER_FITTING_TASK = 50_000
+_ROWS_PER_FITTING_TASK = 200_000
 
 
-def draw(key: str, seed: int) -> str:
+def draw(key: str, seed: int) -> Column:
     """A number that is uniform from 0 up to 1 over different keys."""
-    return f"(shiftrightunsigned(xxhash64({int(seed)}L, {key}), 11) / {2**53})"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), key), 11) / 2**53
 
 
 def split_train_test(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``is_test``, true for about ``test_share`` of the rows. Needs no shuffle."""
-    return rows.select("*", *named(is_test=f"{draw(key, seed)} < {number(test_share)}"))
+    return rows.withColumn("is_test", draw(key, seed) < test_share)
 
 
-def stratified_split(rows: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``is_test``, true for ``test_share`` of each class, to the nearest whole row.
+def stratified_split(
+    rows: DataFrame, key: str, label: str, classes: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """The rows of the given ``classes`` with ``is_test``, true for ``test_share`` of each, to the nearest whole row.
 
-    Rows are shuffled within their class by one range sort, so a large class is spread over many tasks. What is
-    broadcast is one cut-off per class.
+    Rows are shuffled within their class by one range sort, so a large class is spread over many tasks. Only one
+    cut-off per class is gathered.
     """
-    shuffled = with_place(in_order(rows, label, F.expr(draw(key, seed)), key), "_place")
-    cutoffs = shuffled.groupBy(label).agg(*named(_cutoff=f"min(_place) + round(count(*) * {number(test_share)})"))
-    return shuffled.join(F.broadcast(cutoffs), label).select(*rows.columns, *named(is_test="_place < _cutoff"))
+    shuffled = with_place(in_order(rows.where(F.col(label).isin(*classes)), label, draw(key, seed), key), "_place")
+    cutoffs = shuffled.groupBy(label).agg(F.min("_place") + F.round(F.count("*") * test_share)).collect()
+    is_test = F.lit(False)
+    for name, cutoff in cutoffs:
+        is_test |= (F.col(label) == name) & (F.col("_place") < cutoff)
+    return shuffled.withColumn("is_test", is_test).drop("_place")
 
 
 def arrange_for_fitting(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -41,8 +46,7 @@ def arrange_for_fitting(rows: DataFrame, key: str, size: int) -> DataFrame:
     MLlib draws bootstrap samples by position, so a fixed layout makes a fit repeatable and safe to retry. Each
     partition also sends a histogram for every tree node, so there are no more partitions than the rows call for.
     """
-    partitions = min(max(math.ceil(size / _ROWS_PER_FITTING_TASK), 1), _shuffle_partitions(rows))
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+    return rows.repartition(max(math.ceil(size / _ROWS_PER_FITTING_TASK), 1), key).sortWithinPartitions(key)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -50,8 +54,4 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
     Spark sizes partitions by bytes, which would leave narrow rows that are costly to score in too few tasks.
     """
-    return rows.repartition(_shuffle_partitions(rows), key)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

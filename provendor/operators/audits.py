@@ -1,36 +1,38 @@
 """Recomputing recorded values from the business rules, to find rows that disagree with them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from provendor.functions.exact import decimal, round_half_even
-from provendor.functions.expressions import named, number, only_if
-from provendor.operators.filters import having
+from provendor.functions.arithmetic import round_half_even
+from provendor.operators.filters import having, once_each
 from provendor.operators.inspections import ACCEPTABLE_DEFECT_RATE, CRITICAL_DEFECT_RATE
 
+_AMOUNT = "decimal(36, 16)"
+
 
 def value_orders(orders: DataFrame) -> DataFrame:
-    """Add each order's ``computed_value`` in cents' precision, and its ``computed_unit``: Logistics buys trips."""
-    return orders.select(
-        "*",
-        *named(
-            computed_value=round_half_even("quantity * unit_price", 2),
-            computed_unit="if(category = 'Logistics', 'trips', 'units')",
-        ),
+    """Add each order's ``computed_value`` to the cent, and its ``computed_unit``: Logistics buys trips."""
+    return orders.withColumns(
+        {
+            "computed_value": round_half_even(F.col("quantity") * F.col("unit_price"), 2),
+            "computed_unit": F.when(F.col("category") == "Logistics", "trips").otherwise("units"),
+        }
     )
 
 
 def audit_order_values(orders: DataFrame, tolerance: float = 0.015) -> DataFrame:
-    """Orders whose booked total is more than ``tolerance`` from the computed one, or whose unit is not the usual one."""
-    exact_gap = f"double({decimal('total_value')} - {decimal('computed_value')})"
-    gap = f"abs(coalesce({exact_gap}, total_value - computed_value))"
+    """Orders whose booked total is more than ``tolerance`` from the computed one, or whose unit is unusual."""
+    booked, computed = F.col("total_value"), F.col("computed_value")
+    # Null if one amount is missing or too large for a decimal; amounts that then differ at all differ by enough.
+    gap = F.abs(booked.try_cast(_AMOUNT) - computed.try_cast(_AMOUNT))
     audited = value_orders(orders).select(
         "po_id",
-        "total_value",
-        "computed_value",
-        *named(value_differs=f"NOT total_value <=> computed_value AND coalesce({gap} > {number(tolerance)}, true)"),
+        booked,
+        computed,
+        (~booked.eqNullSafe(computed) & F.coalesce(gap > tolerance, F.lit(True))).alias("value_differs"),
         "unit",
         "computed_unit",
-        *named(unit_differs="NOT unit <=> computed_unit"),
+        (~F.equal_null("unit", "computed_unit")).alias("unit_differs"),
     )
     return audited.where("value_differs OR unit_differs")
 
@@ -42,18 +44,15 @@ def grade_inspections(
     typed_above: float = 2,
 ) -> DataFrame:
     """Add the verdict that follows from each known defect rate. A defect type is kept only above ``typed_above``."""
-    verdict = f"""CASE WHEN defect_rate_pct > {number(fail_above)} THEN 'Fail'
-                       WHEN defect_rate_pct > {number(conditional_above)} THEN 'Conditional'
-                       ELSE 'Pass' END"""
-    defect_type = only_if(f"defect_rate_pct > {number(typed_above)}", "defect_type")
-    rated = having(inspections, "defect_rate_pct")
-    return rated.select("*", *named(computed_result=verdict, computed_defect_type=defect_type))
+    rate = F.col("defect_rate_pct")
+    verdict = F.when(rate > fail_above, "Fail").when(rate > conditional_above, "Conditional").otherwise("Pass")
+    return having(inspections, "defect_rate_pct").withColumns(
+        {"computed_result": verdict, "computed_defect_type": F.when(rate > typed_above, F.col("defect_type"))}
+    )
 
 
 def audit_inspection_grades(inspections: DataFrame) -> DataFrame:
     """Inspections whose recorded verdict or defect type differs from that of ``grade_inspections``."""
-    agrees = "inspection_result <=> computed_result AND defect_type <=> computed_defect_type"
-    disagreeing = grade_inspections(inspections).where(f"NOT ({agrees})")
-    return disagreeing.select(
-        "inspection_id", "defect_rate_pct", "inspection_result", "computed_result", "defect_type", "computed_defect_type"
-    ).distinct()
+    agrees = F.equal_null("inspection_result", "computed_result") & F.equal_null("defect_type", "computed_defect_type")
+    compared = ("inspection_result", "computed_result", "defect_type", "computed_defect_type")
+    return once_each(grade_inspections(inspections).where(~agrees), "inspection_id", "defect_rate_pct", *compared)

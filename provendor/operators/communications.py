@@ -1,88 +1,106 @@
 """How quickly suppliers answer, and through which channels."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.functions.exact import exact_mean, settle
-from provendor.functions.expressions import day, named, number, only_if, percent
-from provendor.functions.measures import RESOLVED, answered_within, headline
-from provendor.operators.filters import filter_communications, having, without_resends
+from provendor.functions.arithmetic import exact_mean, percent, settle
+from provendor.functions.measures import headline, is_resolved
+from provendor.operators.filters import having, once_each
 from provendor.operators.joins import with_supplier
 from provendor.operators.ranking import top, with_share
-from provendor.sources.schemas import COMMUNICATIONS
 
 RESPONSE_TARGET_HOURS = 24
 
 
 def response_sla(communications: DataFrame, hours: float = RESPONSE_TARGET_HOURS, target: float = 90) -> DataFrame:
     """The percentage of resolved contacts answered within ``hours``, its gap to ``target`` and its gauge band."""
-    resolved = without_resends(filter_communications(communications, resolved_only=True), COMMUNICATIONS)
-    return resolved.agg(*named(**_sla_figures(hours))).select(
-        "*",
-        *named(
-            gap_to_target=settle(f"sla_pct - {number(target)}"),
-            band="CASE WHEN sla_pct < 60 THEN 'red' WHEN sla_pct < 80 THEN 'amber' ELSE 'green' END",
-        ),
+    resolved = once_each(communications.where(is_resolved()), "comm_id", *_sla_flags(hours))
+    achieved = F.col("sla_pct")
+    return resolved.agg(*_sla_figures()).withColumns(
+        {
+            "gap_to_target": settle(achieved - target),
+            "band": F.when(achieved < 60, "red").when(achieved < 80, "amber").otherwise("green"),
+        }
     )
 
 
 def weekly_response_sla(communications: DataFrame, hours: float = RESPONSE_TARGET_HOURS) -> DataFrame:
     """The response target per week, starting on Monday, and channel. Takes a table or a stream."""
-    contacts = without_resends(having(communications, "comm_date", "channel"), COMMUNICATIONS)
-    weeks = contacts.groupBy(*named(week_start="trunc(comm_date, 'week')"), "channel")
-    return weeks.agg(*named(contact_count="count(*)", **_sla_figures(hours)))
+    contacts = having(communications, "comm_date", "channel").select(
+        "comm_id", F.trunc("comm_date", "week").alias("week_start"), "channel", *_sla_flags(hours)
+    )
+    weeks = contacts.dropDuplicates(["comm_id"]).groupBy("week_start", "channel")
+    return weeks.agg(F.count("*").alias("contact_count"), *_sla_figures())
 
 
-def _sla_figures(hours: float) -> dict[str, str]:
+def _sla_flags(hours: float) -> list[Column]:
     """A resolved contact without a response time counts as a miss."""
-    resolved, within = f"count_if({RESOLVED})", f"count_if({answered_within(hours)})"
-    return {"resolved_count": resolved, "within_sla": within, "sla_pct": headline(percent(within, resolved))}
+    is_timely = is_resolved() & (F.col("response_time_hours") <= hours)
+    return [is_resolved().alias("is_resolved"), is_timely.alias("is_timely")]
+
+
+def _sla_figures() -> list[Column]:
+    resolved, timely = F.count_if("is_resolved"), F.count_if("is_timely")
+    return [
+        resolved.alias("resolved_count"),
+        timely.alias("within_sla"),
+        headline(percent(timely, resolved)).alias("sla_pct"),
+    ]
+
+
+def timed_contacts(communications: DataFrame) -> DataFrame:
+    """Each resolved contact that has a supplier and a response time, once."""
+    timed = having(communications.where(is_resolved()), "supplier_id", "response_time_hours")
+    return timed.dropDuplicates(["comm_id", "supplier_id"])
 
 
 def supplier_response_time(communications: DataFrame) -> DataFrame:
-    """Number and mean response time of each supplier's resolved contacts that have a time."""
-    timed = having(filter_communications(communications, resolved_only=True), "supplier_id", "response_time_hours")
-    suppliers = without_resends(timed, COMMUNICATIONS).groupBy("supplier_id")
-    return suppliers.agg(*named(contact_count="count(*)", avg_response_hours=exact_mean("response_time_hours")))
+    """Number and mean response time of each supplier's ``timed_contacts``."""
+    return (
+        timed_contacts(communications)
+        .groupBy("supplier_id")
+        .agg(F.count("*").alias("contact_count"), exact_mean("response_time_hours").alias("avg_response_hours"))
+    )
 
 
 def slowest_responders(
     communications: DataFrame, suppliers: DataFrame, k: int = 10, hours: float = RESPONSE_TARGET_HOURS
 ) -> DataFrame:
     """The ``k`` suppliers with the highest mean response time, marked if it is above ``hours``."""
-    times = with_supplier(supplier_response_time(communications), suppliers, name="name")
-    return top(times, k, F.desc("avg_response_hours"), "supplier_id").select(
-        "place",
+    times = with_supplier(supplier_response_time(communications), suppliers, "name").select(
         "supplier_id",
         "name",
         "contact_count",
         "avg_response_hours",
-        *named(over_sla=f"avg_response_hours > {number(hours)}"),
+        (F.col("avg_response_hours") > hours).alias("over_sla"),
     )
+    return top(times, k, F.desc("avg_response_hours"), "supplier_id")
 
 
 def channel_mix(communications: DataFrame) -> DataFrame:
     """Count and share of contacts per channel, with the mean response time of the resolved ones."""
-    channels = without_resends(having(communications, "channel"), COMMUNICATIONS).groupBy("channel")
-    counts = channels.agg(
-        *named(contact_count="count(*)", avg_response_hours=exact_mean(only_if(RESOLVED, "response_time_hours")))
+    hours = F.when(is_resolved(), F.col("response_time_hours")).alias("hours")
+    channels = (
+        once_each(having(communications, "channel"), "comm_id", "channel", hours)
+        .groupBy("channel")
+        .agg(F.count("*").alias("contact_count"), exact_mean("hours").alias("avg_response_hours"))
     )
-    return with_share(counts, "contact_count").select("channel", "contact_count", "share_pct", "avg_response_hours")
+    return with_share(channels, "contact_count").select("channel", "contact_count", "share_pct", "avg_response_hours")
 
 
 def stale_communications(communications: DataFrame, today: date, hours: float = 48) -> DataFrame:
     """Each supplier's contacts that are still unresolved more than ``hours`` after the day they were made."""
-    age_days = f"datediff({day(today)}, comm_date)"
-    stale = having(communications, "supplier_id").where(
-        f"resolved = 'No' AND comm_date < date_sub({day(today)}, {int(hours // 24)})"
-    )
-    suppliers = without_resends(stale, COMMUNICATIONS).groupBy("supplier_id")
-    return suppliers.agg(
-        *named(
-            stale_count="count(*)",
-            urgent_count="count_if(priority IN ('High', 'Critical'))",
-            oldest_age_days=f"max({age_days})",
+    unresolved = having(communications, "supplier_id").where("resolved = 'No'")
+    stale = unresolved.where(F.col("comm_date") < today - timedelta(days=hours // 24))
+    is_urgent = F.expr("priority IN ('High', 'Critical')").alias("is_urgent")
+    return (
+        once_each(stale, "comm_id", "supplier_id", "comm_date", is_urgent)
+        .groupBy("supplier_id")
+        .agg(
+            F.count("*").alias("stale_count"),
+            F.count_if("is_urgent").alias("urgent_count"),
+            F.datediff(F.lit(today), F.min("comm_date")).alias("oldest_age_days"),
         )
     )

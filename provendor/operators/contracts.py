@@ -1,44 +1,44 @@
 """Contract expiry, gaps in cover, and deliveries measured against the contract in force."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from provendor.functions.exact import exact_sum
-from provendor.functions.expressions import day, ends_within, named, only_if
-from provendor.functions.measures import LEAD_TIME
-from provendor.operators.filters import completed_orders, having, without_resends
+from provendor.functions.arithmetic import exact_sum
+from provendor.functions.measures import ends_within, lead_time
+from provendor.operators.filters import completed_orders, having
 from provendor.operators.joins import orders_with_periods, with_supplier
 from provendor.operators.ranking import in_order, with_place
-from provendor.sources.schemas import RECEIPTS
 
 EXPIRY_WARNING_DAYS = 30
 
 
 def renewal_status_mix(contracts: DataFrame) -> DataFrame:
     """Number and total value of contracts per renewal status, spelled as stored."""
-    statuses = having(contracts, "renewal_status").groupBy("renewal_status")
-    return statuses.agg(*named(contract_count="count(*)", total_value_inr=exact_sum("value_inr")))
+    return (
+        having(contracts, "renewal_status")
+        .groupBy("renewal_status")
+        .agg(F.count("*").alias("contract_count"), F.zeroifnull(exact_sum("value_inr")).alias("total_value_inr"))
+    )
 
 
 def contract_timeline(
     contracts: DataFrame, suppliers: DataFrame, today: date, warning_days: int = EXPIRY_WARNING_DAYS
 ) -> DataFrame:
     """All dated contracts, numbered by end date. Those ending after today and within ``warning_days`` are marked."""
-    terms = having(contracts, "start_date", "end_date").select(
-        "contract_id", "supplier_id", "start_date", "end_date", "renewal_status"
-    )
-    numbered = with_place(in_order(terms, "end_date", "contract_id"))
-    days_left = f"datediff(end_date, {day(today)})"
-    return with_supplier(numbered, suppliers, name="name").select(
+    details = ("start_date", "end_date", "renewal_status")
+    dated = having(contracts, "start_date", "end_date").select("contract_id", "supplier_id", *details)
+    numbered = with_place(in_order(dated, "end_date", "contract_id"))
+    days_left = F.datediff("end_date", F.lit(today))
+    return with_supplier(numbered, suppliers, "name").select(
         "contract_id",
         "place",
         "supplier_id",
         "name",
-        "start_date",
-        "end_date",
-        "renewal_status",
-        *named(days_to_expiry=days_left, expiring_soon=f"{days_left} BETWEEN 1 AND {int(warning_days)}"),
+        *details,
+        days_left.alias("days_to_expiry"),
+        days_left.between(1, warning_days).alias("expiring_soon"),
     )
 
 
@@ -46,48 +46,47 @@ def expiring_contracts(
     contracts: DataFrame, suppliers: DataFrame, today: date, days: int = 90, warning_days: int = EXPIRY_WARNING_DAYS
 ) -> DataFrame:
     """Contracts of any status that end from today to ``days`` later; urgent within ``warning_days``."""
-    days_left = f"datediff(end_date, {day(today)})"
-    return with_supplier(contracts.where(ends_within("end_date", today, days)), suppliers, name="name").select(
+    days_left = F.datediff("end_date", F.lit(today))
+    return with_supplier(contracts.where(ends_within(today, days)), suppliers, "name").select(
         "contract_id",
         "name",
         "value_inr",
         "end_date",
         "sla_lead_time_days",
         "renewal_status",
-        *named(days_left=days_left, is_urgent=f"{days_left} <= {int(warning_days)}"),
+        days_left.alias("days_left"),
+        (days_left <= warning_days).alias("is_urgent"),
     )
 
 
-def contract_lapses(contracts: DataFrame, orders: DataFrame, today: date) -> DataFrame:
-    """Periods up to today in which a supplier that has had a contract had none, and the orders placed in them.
+def uncovered_periods(contracts: DataFrame, until: date) -> DataFrame:
+    """The runs of days, after a supplier's first contract and up to ``until``, on which it has none in force.
 
-    Contract starts and orders are first reduced to one row per supplier and day. Walking through those days, the
-    latest end date so far tells whether a day is covered, and identifies the lapse if it is not.
+    The window goes over one row per start day, however many contracts a supplier has.
     """
-    tomorrow = day(today + timedelta(days=1))
-    started = _terms(contracts).where(f"start_date <= {day(today)}")
-    # An imagined contract that starts tomorrow closes a lapse that is still running.
-    starts = started.selectExpr("supplier_id", f"explode(array(start_date, {tomorrow})) AS on_day", "end_date")
-    placed = having(orders, "supplier_id").where(f"order_date <= {day(today)}")
-    events = placed.selectExpr("supplier_id", "order_date AS on_day", "1 AS placed", "total_value")
-    days = (
-        events.unionByName(starts, allowMissingColumns=True)
-        .groupBy("supplier_id", "on_day")
-        .agg(*named(new_end="max(end_date)", placed="count(placed)", booked=exact_sum("total_value")))
-    )
-    earlier = "OVER (PARTITION BY supplier_id ORDER BY on_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    uncovered = days.select("*", *named(lapse_start=f"date_add(max(new_end) {earlier}, 1)")).where(
-        "on_day >= lapse_start"
+    by_start = Window.partitionBy("supplier_id").orderBy("start_date")
+    gaps = _reaches(contracts.where(F.col("start_date") <= until)).select(
+        "supplier_id",
+        F.date_add(F.max("reach").over(by_start), 1).alias("first_day"),
+        F.coalesce(F.date_sub(F.lead("start_date").over(by_start), 1), F.lit(until)).alias("last_day"),
     )
-    lapses = uncovered.groupBy("supplier_id", "lapse_start").agg(
-        *named(
-            lapse_end="date_sub(max(on_day), 1)",
-            lapse_days="datediff(max(on_day), lapse_start)",
-            order_count="sum(if(new_end IS NULL, placed, 0))",
-            order_value=exact_sum(only_if("new_end IS NULL", "booked")),
+    return gaps.where("first_day <= last_day")
+
+
+def contract_lapses(contracts: DataFrame, orders: DataFrame, today: date) -> DataFrame:
+    """Periods up to today in which a supplier that has had a contract had none, and the orders placed in them."""
+    lapses = uncovered_periods(contracts, today)
+    placed = orders_with_periods(orders.select("supplier_id", "order_date", "total_value"), lapses, "inner")
+    return (
+        placed.unionByName(lapses, allowMissingColumns=True)
+        .withColumnsRenamed({"first_day": "lapse_start", "last_day": "lapse_end"})
+        .groupBy("supplier_id", "lapse_start", "lapse_end")
+        .agg(
+            (F.datediff("lapse_end", "lapse_start") + 1).alias("lapse_days"),
+            F.count("order_date").alias("order_count"),
+            F.zeroifnull(exact_sum("total_value")).alias("order_value"),
         )
     )
-    return lapses.where("lapse_days > 0")
 
 
 def governing_periods(contracts: DataFrame) -> DataFrame:
@@ -96,33 +95,45 @@ def governing_periods(contracts: DataFrame) -> DataFrame:
     On any day the contract in force with the latest start governs, and among those the lowest id. The two choices are
     made apart, so no step holds more than one row per calendar day for a supplier, however many contracts it has.
     """
-    terms = _terms(contracts).groupBy("supplier_id", "start_date", "end_date")
-    terms = terms.agg(*named(contract="min(struct(contract_id, sla_lead_time_days, sla_defect_limit_pct))"))
-    lower_ids = """OVER (PARTITION BY supplier_id, start_date ORDER BY contract.contract_id
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    turns = terms.select("*", *named(takes_over=f"coalesce(date_add(max(end_date) {lower_ids}, 1), start_date)"))
-    periods = turns.where("takes_over <= end_date").join(_latest_starts(contracts), ["supplier_id", "start_date"])
-    return periods.select(
-        "supplier_id",
-        "contract",
-        *named(first_day="greatest(takes_over, span_start)", last_day="least(end_date, span_end)"),
-    ).where("first_day <= last_day")
+    terms = (
+        _terms(contracts)
+        .groupBy("supplier_id", "start_date", "end_date")
+        .agg(F.min(F.struct("contract_id", "sla_lead_time_days", "sla_defect_limit_pct")).alias("contract"))
+    )
+    same_start = Window.partitionBy("supplier_id", "start_date").orderBy("contract.contract_id")
+    lower_ids_end = F.max("end_date").over(same_start.rowsBetween(Window.unboundedPreceding, -1))
+    turns = terms.withColumn("takes_over", F.coalesce(F.date_add(lower_ids_end, 1), "start_date"))
+    return (
+        turns.where("takes_over <= end_date")
+        .join(_latest_starts(contracts), ["supplier_id", "start_date"])
+        .select(
+            "supplier_id",
+            "contract",
+            F.greatest("takes_over", "span_start").alias("first_day"),
+            F.least("end_date", "span_end").alias("last_day"),
+        )
+        .where("first_day <= last_day")
+    )
 
 
 def _latest_starts(contracts: DataFrame) -> DataFrame:
     """Split each supplier's calendar at every start and end, and give each span the latest start that covers it."""
-    reaches = _terms(contracts).groupBy("supplier_id", "start_date").agg(*named(reach="max(end_date)"))
-    calendars = reaches.groupBy("supplier_id").agg(
-        *named(
-            terms="collect_list(struct(start_date, reach))",
-            edges="sort_array(array_union(collect_list(start_date), collect_list(date_add(reach, 1))))",
-        )
+    edges = F.array_union(F.collect_list("start_date"), F.collect_list(F.date_add("reach", 1)))
+    calendars = (
+        _reaches(contracts)
+        .groupBy("supplier_id")
+        .agg(F.collect_list(F.struct("start_date", "reach")).alias("terms"), F.sort_array(edges).alias("edges"))
     )
-    spans = """transform(edges, (edge, i) -> struct(
-        edge AS span_start,
-        date_sub(get(edges, i + 1), 1) AS span_end,
-        array_max(filter(terms, term -> term.start_date <= edge AND edge <= term.reach).start_date) AS start_date))"""
-    return calendars.selectExpr("supplier_id", f"inline({spans})")
+
+    def span(edge: Column, index: Column) -> Column:
+        covering = F.filter("terms", lambda term: edge.between(term.start_date, term.reach))
+        return F.struct(
+            edge.alias("span_start"),
+            F.date_sub(F.get("edges", index + 1), 1).alias("span_end"),
+            F.array_max(covering.start_date).alias("start_date"),
+        )
+
+    return calendars.select("supplier_id", F.inline(F.transform("edges", span)))
 
 
 def contract_sla_compliance(
@@ -132,27 +143,30 @@ def contract_sla_compliance(
 
     A breach flag is null if the value, the limit or the contract is missing.
     """
-    worst_per_receipt = inspections.groupBy("receipt_id").agg(*named(defect_rate="max(defect_rate_pct)"))
+    worst_per_receipt = inspections.groupBy("receipt_id").agg(F.max("defect_rate_pct").alias("defect_rate"))
     worst_per_order = (
-        without_resends(receipts, RECEIPTS)
+        receipts.dropDuplicates(["receipt_id"])
         .join(worst_per_receipt, "receipt_id")
         .groupBy("po_id")
-        .agg(*named(defect_rate="max(defect_rate)"))
+        .agg(F.max("defect_rate").alias("defect_rate"))
     )
     governed = orders_with_periods(completed_orders(orders), governing_periods(contracts))
     return governed.join(worst_per_order, "po_id", "left").select(
         "po_id",
         "supplier_id",
         "contract.contract_id",
-        *named(lead_time=LEAD_TIME),
+        lead_time().alias("lead_time"),
         "defect_rate",
-        *named(
-            lead_time_breach=f"{LEAD_TIME} > contract.sla_lead_time_days",
-            defect_breach="defect_rate > contract.sla_defect_limit_pct",
-        ),
+        (lead_time() > F.col("contract.sla_lead_time_days")).alias("lead_time_breach"),
+        (F.col("defect_rate") > F.col("contract.sla_defect_limit_pct")).alias("defect_breach"),
     )
 
 
 def _terms(contracts: DataFrame) -> DataFrame:
     """The contracts that cover at least one day for some supplier."""
     return having(contracts, "supplier_id").where("start_date <= end_date")
+
+
+def _reaches(contracts: DataFrame) -> DataFrame:
+    """For each day on which contracts of a supplier start, the last day that any of them reaches."""
+    return _terms(contracts).groupBy("supplier_id", "start_date").agg(F.max("end_date").alias("reach"))

@@ -1,13 +1,15 @@
 """Choosing the rows that a figure is about."""
 
+import operator
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from provendor.functions.expressions import day, text
-from provendor.functions.measures import POPULATIONS, RESOLVED
-from provendor.sources.schemas import TableSpec
+from provendor.functions.measures import is_completed, is_resolved
 
+# The filter value, and the label of a total row, that stands for no restriction.
 ALL = "All"
 
 
@@ -16,7 +18,7 @@ def filter_orders(
 ) -> DataFrame:
     """Orders placed from ``start`` to ``end`` in a category. None, an empty category or "All" filters nothing."""
     orders = _between(orders, "order_date", start, end)
-    return orders.where(f"category = {text(category)}") if category and category != ALL else orders
+    return orders.where(F.col("category") == category) if category and category != ALL else orders
 
 
 def filter_communications(
@@ -24,14 +26,12 @@ def filter_communications(
 ) -> DataFrame:
     """Contacts made from ``start`` to ``end``, optionally only the resolved ones."""
     communications = _between(communications, "comm_date", start, end)
-    return communications.where(RESOLVED) if resolved_only else communications
+    return communications.where(is_resolved()) if resolved_only else communications
 
 
 def completed_orders(orders: DataFrame, population: str = "completed") -> DataFrame:
-    """The orders that count as completed under one of the definitions in ``POPULATIONS``."""
-    if population not in POPULATIONS:
-        raise ValueError(f"population must be one of {', '.join(POPULATIONS)}, not {population!r}")
-    return orders.where(POPULATIONS[population])
+    """The orders that count as completed under one of the definitions in ``measures.POPULATIONS``."""
+    return orders.where(is_completed(population))
 
 
 def active_suppliers(suppliers: DataFrame) -> DataFrame:
@@ -39,16 +39,32 @@ def active_suppliers(suppliers: DataFrame) -> DataFrame:
     return suppliers.where("is_active = 1")
 
 
+def all_present(*columns: str) -> Column:
+    """Whether a row has a value in all of ``columns``."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows with a value in all of ``columns``. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+    return rows.where(all_present(*columns))
+
+
+def once_each(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+    """``key`` and ``columns`` of each row once, for tables in which rows with the same key were merely sent again.
+
+    Copies merge before the shuffle, so a row that was sent very often does not burden one task.
+    """
+    return rows.select(key, *columns).distinct()
 
 
-def without_resends(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key, for tables in which rows with the same key are copies. Copies merge before the shuffle."""
-    return rows.dropDuplicates([spec.key])
+def and_overall(*labels: Column) -> Column:
+    """Repeat a row under each of its ``labels`` and under "All", so that one aggregation also gives the totals."""
+    return F.explode(F.array(*labels, F.lit(ALL)))
 
 
 def _between(rows: DataFrame, column: str, start: date | None, end: date | None) -> DataFrame:
-    bounds = [f"{column} {sign} {day(bound)}" for sign, bound in ((">=", start), ("<=", end)) if bound]
-    return rows.where(" AND ".join(bounds)) if bounds else rows
+    if start is not None:
+        rows = rows.where(F.col(column) >= start)
+    if end is not None:
+        rows = rows.where(F.col(column) <= end)
+    return rows

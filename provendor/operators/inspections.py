@@ -3,12 +3,11 @@
 Every function here takes ``traced`` inspections, the result of ``joins.inspections_with_orders``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from provendor.functions.exact import exact_mean, exact_sum, zero_if_tiny
-from provendor.functions.expressions import named, number, only_if, percent
-from provendor.functions.measures import DELAY_DAYS, FAILED
+from provendor.functions.arithmetic import exact_mean, exact_sum, percent, zero_if_tiny
+from provendor.functions.measures import delay_days, is_failed, month_of
 from provendor.operators.filters import having
 from provendor.operators.ranking import with_share
 
@@ -27,7 +26,7 @@ def defect_vs_delay(traced: DataFrame) -> DataFrame:
         "quantity",
         "inspection_date",
         "defect_rate_pct",
-        *named(delay_days=DELAY_DAYS),
+        delay_days().alias("delay_days"),
     )
 
 
@@ -38,16 +37,14 @@ def defect_histogram(
     critical: float = CRITICAL_DEFECT_RATE,
 ) -> DataFrame:
     """Inspections per bin of defect rate, and how many of them exceed each limit. Bins include their start."""
-    bin_start = f"try_multiply(floor(defect_rate_pct / {int(width)}), {int(width)})"
+    rate = F.col("defect_rate_pct")
     return (
         having(traced, "defect_rate_pct")
-        .groupBy(*named(bin_start=bin_start))
+        .groupBy(F.try_multiply(F.floor(rate / width), F.lit(width)).alias("bin_start"))
         .agg(
-            *named(
-                inspection_count="count(*)",
-                above_acceptable=f"count_if(defect_rate_pct > {number(acceptable)})",
-                above_critical=f"count_if(defect_rate_pct > {number(critical)})",
-            )
+            F.count("*").alias("inspection_count"),
+            F.count_if(rate > acceptable).alias("above_acceptable"),
+            F.count_if(rate > critical).alias("above_critical"),
         )
     )
 
@@ -55,14 +52,17 @@ def defect_histogram(
 def inspection_result_mix(traced: DataFrame) -> DataFrame:
     """Count and share of each verdict, as the inspectors recorded it."""
     verdicts = having(traced, "inspection_result").groupBy("inspection_result")
-    return with_share(verdicts.agg(*named(inspection_count="count(*)")), "inspection_count")
+    return with_share(verdicts.agg(F.count("*").alias("inspection_count")), "inspection_count")
 
 
 def supplier_rejection_rate(traced: DataFrame) -> DataFrame:
     """The percentage of each supplier's inspections that failed."""
-    suppliers = having(traced, "supplier_id").groupBy("supplier_id")
-    counts = suppliers.agg(*named(inspection_count="count(*)", failed_count=f"count_if({FAILED})"))
-    return counts.select("*", *named(rejection_rate_pct=percent("failed_count", "inspection_count")))
+    return (
+        having(traced, "supplier_id")
+        .groupBy("supplier_id")
+        .agg(F.count("*").alias("inspection_count"), F.count_if(is_failed()).alias("failed_count"))
+        .withColumn("rejection_rate_pct", percent("failed_count", "inspection_count"))
+    )
 
 
 def defect_heatmap(traced: DataFrame, suppliers: DataFrame, k: int = 15) -> DataFrame:
@@ -70,47 +70,51 @@ def defect_heatmap(traced: DataFrame, suppliers: DataFrame, k: int = 15) -> Data
 
     Suppliers that share a name form one line of the chart. Empty cells are 0.
     """
-    mean = f"try_divide({exact_sum('rate_total')}, sum(inspections))"
     monthly = (
         having(defect_vs_delay(traced), "defect_rate_pct", "supplier_id")
-        .groupBy("supplier_id", *named(month="trunc(inspection_date, 'month')"))
-        .agg(*named(inspections="count(*)", rate_total=exact_sum("defect_rate_pct")))
+        .groupBy("supplier_id", month_of("inspection_date"))
+        .agg(F.count("*").alias("inspections"), exact_sum("defect_rate_pct").alias("rate_total"))
         .join(having(suppliers, "name").select("supplier_id", "name"), "supplier_id")
     )
-    overall = monthly.groupBy("name").agg(*named(overall_defect_rate=mean))
+    size, mean = F.sum("inspections"), exact_mean("rate_total", count=F.sum("inspections"))
+    overall = monthly.groupBy("name").agg(mean.alias("overall_defect_rate"))
     worst = overall.orderBy(F.desc("overall_defect_rate"), "name").limit(k)
-    cells = (
+    dated_cell = F.when(F.isnotnull("month"), F.struct("month", "cell"))
+    lines = (
         monthly.join(F.broadcast(worst), "name")
         .groupBy("name", "overall_defect_rate", "month")
-        .agg(*named(cell=f"struct(sum(inspections) AS size, {mean} AS rate)"))
+        .agg(F.struct(size.alias("size"), mean.alias("rate")).alias("cell"))
+        .groupBy("name", "overall_defect_rate")
+        .agg(F.map_from_entries(F.collect_list(dated_cell)).alias("line"))
     )
-    dated_cell = only_if("month IS NOT NULL", "struct(month, cell)")
-    lines = cells.groupBy("name", "overall_defect_rate").agg(*named(line=f"map_from_entries(collect_list({dated_cell}))"))
     # At most k rows are left, so they can share their months through one window.
-    lines = lines.select("*", *named(months="array_distinct(flatten(collect_list(map_keys(line)) OVER ()))"))
-    return lines.selectExpr("*", "explode(months) AS month").select(
+    months = F.array_distinct(F.flatten(F.collect_list(F.map_keys("line")).over(Window.partitionBy())))
+    grid = lines.limit(k).withColumn("months", months).withColumn("month", F.explode("months"))
+    cell = F.try_element_at("line", "month")
+    return grid.select(
         "name",
         "month",
-        *named(inspection_count="coalesce(line[month].size, 0)", avg_defect_rate="coalesce(line[month].rate, 0D)"),
+        F.zeroifnull(cell["size"]).alias("inspection_count"),
+        F.zeroifnull(cell["rate"]).alias("avg_defect_rate"),
         "overall_defect_rate",
     )
 
 
 def defect_by_category(traced: DataFrame) -> DataFrame:
     """Mean defect rate per category, for late and for timely deliveries, and its correlation with the delay."""
-    both_vary = "min(defect_rate_pct) < max(defect_rate_pct) AND min(delay_days) < max(delay_days)"
-    correlation = "try_divide(covar_pop(defect_rate_pct, delay_days), stddev_pop(defect_rate_pct) * stddev_pop(delay_days))"
+    rate, delay = F.col("defect_rate_pct"), F.col("delay_days")
+    both_vary = (F.min(rate) < F.max(rate)) & (F.min(delay) < F.max(delay))
+    # Spark's own corr fails on a constant column in ANSI mode.
+    correlation = F.try_divide(F.covar_pop(rate, delay), F.stddev_pop(rate) * F.stddev_pop(delay))
     return (
         having(defect_vs_delay(traced), "defect_rate_pct", "category")
         .groupBy("category")
         .agg(
-            *named(
-                inspection_count="count(*)",
-                avg_defect_rate=exact_mean("defect_rate_pct"),
-                late_defect_rate=exact_mean(only_if("delay_days > 0", "defect_rate_pct")),
-                on_time_defect_rate=exact_mean(only_if("delay_days <= 0", "defect_rate_pct")),
-                delay_correlation=only_if(both_vary, zero_if_tiny(correlation)),
-            )
+            F.count("*").alias("inspection_count"),
+            exact_mean(rate).alias("avg_defect_rate"),
+            exact_mean(F.when(delay > 0, rate)).alias("late_defect_rate"),
+            exact_mean(F.when(delay <= 0, rate)).alias("on_time_defect_rate"),
+            F.when(both_vary, zero_if_tiny(correlation)).alias("delay_correlation"),
         )
     )
 
@@ -119,18 +123,17 @@ def supplier_defect_trend(traced: DataFrame) -> DataFrame:
     """A least-squares line through each supplier's monthly mean defect rates; the slope is in points per month."""
     points = (
         having(traced, "supplier_id", "inspection_date", "defect_rate_pct")
-        .groupBy("supplier_id", *named(month="trunc(inspection_date, 'month')"))
-        .agg(*named(rate=exact_mean("defect_rate_pct")))
-        .select("*", *named(position="12 * year(month) + month(month)"))
+        .groupBy("supplier_id", month_of("inspection_date"))
+        .agg(exact_mean("defect_rate_pct").alias("rate"))
+        .withColumn("position", 12 * F.year("month") + F.month("month"))
     )
+    rate_varies = F.max("rate") - F.min("rate") > 1e-9
     trends = points.groupBy("supplier_id").agg(
-        *named(
-            month_count="int(count(*))",
-            first_month="min(month)",
-            last_month="max(month)",
-            slope=zero_if_tiny("regr_slope(rate, position)"),
-            r_squared=only_if("max(rate) - min(rate) > 1e-9", zero_if_tiny("regr_r2(rate, position)")),
-        )
+        F.count("*").cast("int").alias("month_count"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        zero_if_tiny(F.regr_slope("rate", "position")).alias("slope"),
+        F.when(rate_varies, zero_if_tiny(F.regr_r2("rate", "position"))).alias("r_squared"),
     )
     return trends.where("month_count >= 2")
 
@@ -142,13 +145,15 @@ def defect_type_shift(traced: DataFrame) -> DataFrame:
     """
     counts = (
         having(traced, "category", "inspection_date", "defect_type")
-        .groupBy("category", *named(quarter_start="trunc(inspection_date, 'quarter')"), "defect_type")
-        .agg(*named(inspection_count="count(*)"))
+        .groupBy("category", F.trunc("inspection_date", "quarter").alias("quarter_start"), "defect_type")
+        .agg(F.count("*").alias("inspection_count"))
     )
-    before = "ORDER BY 4 * year(quarter_start) + quarter(quarter_start) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    all_now = "sum(inspection_count) OVER (PARTITION BY category, quarter_start)"
-    all_before = f"sum(inspection_count) OVER (PARTITION BY category {before})"
-    same_before = f"coalesce(sum(inspection_count) OVER (PARTITION BY category, defect_type {before}), 0)"
-    return counts.repartition("category").select(
-        "*", *named(share_pct=percent("inspection_count", all_now), previous_share_pct=percent(same_before, all_before))
+    quarter_before = Window.orderBy(4 * F.year("quarter_start") + F.quarter("quarter_start")).rangeBetween(-1, -1)
+    total = F.sum("inspection_count")
+    all_now = total.over(Window.partitionBy("category", "quarter_start"))
+    all_before = total.over(quarter_before.partitionBy("category"))
+    same_before = F.zeroifnull(total.over(quarter_before.partitionBy("category", "defect_type")))
+    # One shuffle of the counts serves all three windows.
+    return counts.repartition("category").withColumns(
+        {"share_pct": percent("inspection_count", all_now), "previous_share_pct": percent(same_before, all_before)}
     )

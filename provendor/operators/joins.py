@@ -4,39 +4,34 @@ Joins on order and receipt ids shuffle both sides directly, which lets adaptive
 cannot do so next to an aggregate on the join key, as is common for suppliers, so ``lookup`` salts frequent keys itself.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.functions.expressions import named
-from provendor.operators.filters import without_resends
-from provendor.sources.schemas import INSPECTIONS, RECEIPTS
-
-# A key is spread over one salt value for each 1/4096 of the rows it holds, so at most 2048 keys are salted.
+# A supplier is spread over one salt value for each 1/4096 of the orders it holds, so at most 2048 are salted.
 _SLICES = 4096
 
 # Periods are matched within blocks of 2**7 = 128 days.
 _BLOCK_BITS = 7
 
 
-def lookup(orders: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Left or inner join of order rows to a ``table`` that has one row per key, however skewed the orders are.
+def lookup(orders: DataFrame, per_supplier: DataFrame, how: str = "left") -> DataFrame:
+    """Left or inner join of order rows to a table with one row per supplier, however skewed the orders are.
 
     If the table is within the session's broadcast limit, Spark broadcasts it. Otherwise the orders of each frequent
-    key are spread by ``po_id`` over several salt values, and the table's row for that key is repeated for each.
+    supplier are spread by ``po_id`` over several salt values, and the supplier's row is repeated for each.
     """
-    on = list(on)
-    if _is_broadcast_size(table):
-        return orders.join(table, on, how)
-    counts = orders.groupBy(*on).count()
+    if _is_broadcast_size(per_supplier):
+        return orders.join(per_supplier, "supplier_id", how)
+    counts = orders.groupBy("supplier_id").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    frequent = F.broadcast(counts.select(*on, F.floor(share * _SLICES).alias("_ways")).where("_ways > 1"))
-    # Null keys match nothing and can go anywhere.
-    ways = f"if({' OR '.join(f'{key} IS NULL' for key in on)}, {_SLICES}, coalesce(_ways, 1))"
-    spread = orders.join(frequent, on, "left").selectExpr("*", f"pmod(xxhash64(po_id), {ways}) AS _salt")
-    repeated = table.join(frequent, on, "left").selectExpr("*", "explode(sequence(0, coalesce(_ways, 1) - 1)) AS _salt")
-    return spread.drop("_ways").join(repeated.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+    frequent = F.broadcast(counts.select("supplier_id", F.floor(share * _SLICES).alias("_ways")).where("_ways > 1"))
+    ways = F.coalesce("_ways", F.lit(1))
+    # Orders without a supplier match nothing and can go anywhere.
+    salt = F.pmod(F.xxhash64("po_id"), F.when(F.isnull("supplier_id"), _SLICES).otherwise(ways))
+    spread = orders.join(frequent, "supplier_id", "left").withColumn("_salt", salt)
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    repeated = per_supplier.join(frequent, "supplier_id", "left").withColumn("_salt", every_salt)
+    return spread.drop("_ways").join(repeated.drop("_ways"), ["supplier_id", "_salt"], how).drop("_salt")
 
 
 def _is_broadcast_size(table: DataFrame) -> bool:
@@ -44,14 +39,19 @@ def _is_broadcast_size(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def with_supplier(rows: DataFrame, suppliers: DataFrame, **columns: str) -> DataFrame:
-    """Add supplier details, given as ``new_name="supplier column"``. Rows of unknown suppliers get nulls."""
-    return rows.join(suppliers.select("supplier_id", *named(**columns)), "supplier_id", "left")
+def with_supplier(rows: DataFrame, suppliers: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add ``columns`` of the supplier to each row. Rows of unknown suppliers get nulls."""
+    return rows.join(suppliers.select("supplier_id", *columns), "supplier_id", "left")
 
 
 def receipts_with_orders(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     """Each receipt of one of ``orders``, once, with the order's columns."""
-    return without_resends(receipts, RECEIPTS).join(orders, "po_id")
+    return receipts.dropDuplicates(["receipt_id", "po_id"]).join(orders, "po_id")
+
+
+def inspections_with_receipts(inspections: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each inspection of one of ``receipts``, once, with the receipt's columns. The receipts must not repeat."""
+    return inspections.dropDuplicates(["inspection_id", "receipt_id"]).join(receipts, "receipt_id")
 
 
 def inspections_with_orders(inspections: DataFrame, receipts: DataFrame, orders: DataFrame) -> DataFrame:
@@ -59,24 +59,23 @@ def inspections_with_orders(inspections: DataFrame, receipts: DataFrame, orders:
 
     Filtering ``orders`` beforehand selects inspections by their order, whatever their own date.
     """
-    return without_resends(inspections, INSPECTIONS).join(receipts_with_orders(receipts, orders), "receipt_id")
+    return inspections_with_receipts(inspections, receipts_with_orders(receipts, orders))
 
 
-def orders_with_periods(orders: DataFrame, periods: DataFrame) -> DataFrame:
-    """Left join of each order to the period of its supplier, ``first_day`` to ``last_day``, in which it was placed.
+def orders_with_periods(orders: DataFrame, periods: DataFrame, how: str = "left") -> DataFrame:
+    """Join each order to the period of its supplier, ``first_day`` to ``last_day``, in which it was placed.
 
     One supplier's periods must not overlap. The join key includes a block of days, so an order is compared with the
     few periods in its own block and never with all those of its supplier. A period is repeated only for blocks that
     have orders, which keeps open-ended periods cheap.
     """
-    orders = orders.select("*", *named(_block=_block("order_date")))
-    used_blocks = orders.agg(F.collect_set("_block")).scalar()
-    touched = f"explode(filter(_blocks, block -> block BETWEEN {_block('first_day')} AND {_block('last_day')}))"
-    pieces = periods.withColumn("_blocks", used_blocks).select("*", *named(_period_block=touched)).drop("_blocks")
-    match = "supplier_id = _period_supplier AND _block = _period_block AND order_date BETWEEN first_day AND last_day"
-    joined = orders.join(pieces.withColumnRenamed("supplier_id", "_period_supplier"), F.expr(match), "left")
-    return joined.drop("_block", "_period_block", "_period_supplier")
+    orders = orders.withColumn("_block", _block("order_date"))
+    periods = periods.withColumn("_blocks", orders.select("_block").distinct().agg(F.collect_list("_block")).scalar())
+    touched = F.filter("_blocks", lambda block: block.between(_block("first_day"), _block("last_day")))
+    pieces = periods.withColumn("_period_block", F.explode(touched)).withColumnRenamed("supplier_id", "_period_owner")
+    match = F.expr("supplier_id = _period_owner AND _block = _period_block AND order_date BETWEEN first_day AND last_day")
+    return orders.join(pieces, match, how).drop("_block", "_blocks", "_period_block", "_period_owner")
 
 
-def _block(column: str) -> str:
-    return f"shiftright(unix_date({column}), {_BLOCK_BITS})"
+def _block(column: str) -> Column:
+    return F.shiftright(F.unix_date(column), _BLOCK_BITS)

@@ -3,176 +3,139 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from provendor.functions.exact import exact_mean, exact_sum, zero_if_tiny
-from provendor.functions.expressions import day, named, one_of, only_if, percent, text
+from provendor.functions.arithmetic import exact_sum, percent
 from provendor.functions.measures import (
-    COMPLETED,
-    DELAY_DAYS,
-    EXPECTED_LEAD_TIME,
-    LATE,
-    LEAD_TIME,
-    ON_TIME,
-    OPEN,
     POPULATIONS,
+    delay_days,
+    expected_lead_time,
     headline,
+    is_completed,
+    is_late,
+    is_on_time,
+    is_open,
+    lead_time,
+    month_of,
 )
-from provendor.operators.filters import ALL, having, without_resends
+from provendor.operators.filters import and_overall, having, once_each
 from provendor.operators.joins import lookup
 from provendor.operators.ranking import with_share
-from provendor.sources.schemas import CATEGORIES, RECEIPTS
+from provendor.sources.schemas import CATEGORIES
 
 
 def delivery_metrics(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every order's lead times, delay and supplier details. Without both delivery dates, both flags are false."""
-    metrics = orders.select(
+    return lookup(orders, suppliers.select("supplier_id", "name", "country")).select(
         "po_id",
         "supplier_id",
-        *named(
-            lead_time=LEAD_TIME,
-            expected_lead_time=EXPECTED_LEAD_TIME,
-            delay_days=DELAY_DAYS,
-            on_time=f"coalesce({ON_TIME}, false)",
-            sla_breach=f"coalesce({LATE}, false)",
-        ),
+        F.col("name").alias("supplier_name"),
+        "country",
+        lead_time().alias("lead_time"),
+        expected_lead_time().alias("expected_lead_time"),
+        delay_days().alias("delay_days"),
+        is_on_time().eqNullSafe(True).alias("on_time"),
+        is_late().eqNullSafe(True).alias("sla_breach"),
     )
-    details = suppliers.selectExpr("supplier_id", "name AS supplier_name", "country")
-    return lookup(metrics, details, ["supplier_id"]).select("po_id", *details.columns, *metrics.columns[2:])
 
 
 def completed_order_populations(orders: DataFrame) -> DataFrame:
     """Size, on-time orders and mean lead time under each definition of a completed order, from one scan."""
-    figures = [
-        f"""struct({text(name)} AS population,
-                   count_if({belongs}) AS order_count,
-                   count_if({belongs} AND {ON_TIME}) AS on_time_orders,
-                   avg({only_if(belongs, LEAD_TIME)}) AS avg_lead_time)"""
-        for name, belongs in POPULATIONS.items()
-    ]
-    return orders.agg(*named(populations=f"array({', '.join(figures)})")).selectExpr("inline(populations)")
+
+    def figures(population: str) -> Column:
+        belongs = is_completed(population)
+        return F.struct(
+            F.lit(population).alias("population"),
+            F.count_if(belongs).alias("order_count"),
+            F.count_if(belongs & is_on_time()).alias("on_time_orders"),
+            F.avg(F.when(belongs, lead_time())).alias("avg_lead_time"),
+        )
+
+    return orders.agg(F.array(*map(figures, POPULATIONS)).alias("populations")).select(F.inline("populations"))
 
 
 def order_status_mix(orders: DataFrame) -> DataFrame:
     """Count and share of orders per status, spelled as stored."""
-    counts = having(orders, "status").groupBy("status").agg(*named(order_count="count(*)"))
+    counts = having(orders, "status").groupBy("status").agg(F.count("*").alias("order_count"))
     return with_share(counts, "order_count")
 
 
 def monthly_orders(orders: DataFrame) -> DataFrame:
     """Order count and booked value for each month that has orders."""
-    months = having(orders, "order_date").groupBy(*named(month="trunc(order_date, 'month')"))
-    return months.agg(*named(order_count="count(*)", total_value=exact_sum("total_value")))
+    months = having(orders, "order_date").groupBy(month_of("order_date"))
+    return months.agg(F.count("*").alias("order_count"), F.zeroifnull(exact_sum("total_value")).alias("total_value"))
 
 
 def seasonal_order_ratio(orders: DataFrame, peak_quarter: int = 3) -> DataFrame:
     """Orders in the peak quarter against the average of the other three quarters, with all years pooled."""
-    counts = orders.agg(
-        *named(
-            peak_orders=f"count_if(quarter(order_date) = {int(peak_quarter)})",
-            other_orders=f"count_if(quarter(order_date) != {int(peak_quarter)})",
-        )
-    )
-    return counts.select(
-        "*", *named(other_quarter_avg="other_orders / 3", peak_ratio="peak_orders / greatest(other_orders / 3, 1)")
+    is_peak = F.quarter("order_date") == peak_quarter
+    peak, other = F.count_if(is_peak), F.count_if(~is_peak)
+    return orders.agg(
+        peak.alias("peak_orders"),
+        other.alias("other_orders"),
+        (other / 3).alias("other_quarter_avg"),
+        (peak / F.greatest(other / 3, F.lit(1))).alias("peak_ratio"),
     )
 
 
 def order_fulfillment(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Received against ordered quantity for each order that has a receipt, to find short shipments."""
     received = (
-        without_resends(having(receipts, "po_id"), RECEIPTS)
+        once_each(receipts, "receipt_id", "po_id", "received_quantity", "received_date")
         .groupBy("po_id")
         .agg(
-            *named(
-                receipt_count="count(*)",
-                received_quantity=only_if("count(received_quantity) > 0", exact_sum("received_quantity")),
-                last_received_date="max(received_date)",
-            )
-        )
-    )
-    ordered = orders.selectExpr("po_id", "supplier_id", "quantity AS ordered_quantity")
-    return ordered.join(received, "po_id").select(
-        "*",
-        *named(
-            fulfillment_pct=percent("received_quantity", "ordered_quantity"),
-            is_short="coalesce(received_quantity < ordered_quantity, false)",
-        ),
-    )
-
-
-def supplier_cost_variance(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """How far each supplier's unit prices lie from its baseline, in percent. Needs a baseline other than 0."""
-    baselines = suppliers.where("baseline_price_index != 0").selectExpr(
-        "supplier_id", "name", "baseline_price_index AS baseline"
-    )
-    prices = (
-        lookup(having(orders, "supplier_id", "unit_price"), baselines, ["supplier_id"], "inner")
-        .groupBy("supplier_id", "name", "baseline")
-        .agg(
-            *named(
-                order_count="count(*)",
-                orders_above_baseline="count_if(unit_price > baseline)",
-                mean_price=exact_mean("unit_price"),
-                max_cost_variance_pct=f"max({percent('unit_price - baseline', 'baseline')})",
-            )
+            F.count("*").alias("receipt_count"),
+            exact_sum("received_quantity").alias("received_quantity"),
+            F.max("received_date").alias("last_received_date"),
         )
     )
-    return prices.select(
-        "supplier_id",
-        "name",
-        "order_count",
-        "orders_above_baseline",
-        *named(avg_cost_variance_pct=zero_if_tiny(percent("mean_price - baseline", "baseline"))),
-        "max_cost_variance_pct",
+    ordered = orders.select("po_id", "supplier_id", F.col("quantity").alias("ordered_quantity"))
+    return ordered.join(received, "po_id").withColumns(
+        {
+            "fulfillment_pct": percent("received_quantity", "ordered_quantity"),
+            "is_short": (F.col("received_quantity") < F.col("ordered_quantity")).eqNullSafe(True),
+        }
     )
 
 
 def order_kpis_by_filter(orders: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """The order KPIs for every choice of category ("All" included) and period (a month, a year or "All").
 
-    Sums are taken once per category and month and then rolled up. Only the distinct supplier count, which cannot be
-    rolled up, is computed per supplier.
+    Orders are first summed per supplier, category and month, and only those sums are repeated for the six cells that
+    they count in. Keeping a supplier's sums together lets the distinct count run without another large shuffle.
     """
-    dated = having(orders, "order_date").select(
-        "*", *named(listed=only_if(one_of("category", categories), "category"), month="trunc(order_date, 'month')")
-    )
-    category_filter = f"explode(if(listed IS NULL, array({text(ALL)}), array({text(ALL)}, listed))) AS category_filter"
-    period_label = f"explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), {text(ALL)}))"
-    cell = ["category_filter", "period_label"]
-
-    monthly = dated.groupBy("listed", "month").agg(
-        *named(
-            placed="count(*)",
-            pending=f"count_if({OPEN})",
-            booked=exact_sum("total_value"),
-            completed=f"count_if({COMPLETED})",
-            on_time=f"count_if({COMPLETED} AND {ON_TIME})",
-            lead_days=f"sum({only_if(COMPLETED, LEAD_TIME)})",
-        )
-    )
-    totals = (
-        monthly.selectExpr("*", category_filter, f"{period_label} AS period_label")
-        .groupBy(*cell)
+    completed = is_completed()
+    listed = F.when(F.col("category").isin(*categories), F.col("category")).alias("listed")
+    monthly = (
+        having(orders, "order_date")
+        .groupBy("supplier_id", listed, month_of("order_date"))
         .agg(
-            *named(
-                order_count="sum(placed)",
-                open_orders="sum(pending)",
-                total_value=exact_sum("booked"),
-                completed_orders="sum(completed)",
-                on_time_pct=headline(percent("sum(on_time)", "sum(completed)")),
-                avg_lead_time=headline("try_divide(sum(lead_days), sum(completed))"),
-            )
+            F.count("*").alias("placed"),
+            F.count_if(is_open()).alias("pending"),
+            exact_sum("total_value").alias("booked"),
+            F.count_if(completed).alias("completed"),
+            F.count_if(completed & is_on_time()).alias("on_time"),
+            F.sum(F.when(completed, lead_time())).alias("lead_days"),
         )
     )
-    suppliers = (
-        having(dated, "supplier_id")
-        .selectExpr("supplier_id", f"{period_label} AS period_label", category_filter)
-        .groupBy(*cell)
-        .agg(*named(suppliers="count(DISTINCT supplier_id)"))
+    cells = (
+        monthly.repartition("supplier_id")
+        .withColumn("period_label", and_overall(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")))
+        .withColumn("category_filter", and_overall(F.col("listed")))
     )
-    return totals.join(suppliers, cell, "left").select(
-        *cell, "order_count", *named(supplier_count="coalesce(suppliers, 0)"), *totals.columns[3:]
+    return (
+        having(cells, "category_filter")
+        .groupBy("category_filter", "period_label")
+        .agg(
+            F.sum("placed").alias("order_count"),
+            F.count_distinct("supplier_id").alias("supplier_count"),
+            F.sum("pending").alias("open_orders"),
+            F.zeroifnull(exact_sum("booked")).alias("total_value"),
+            F.sum("completed").alias("completed_orders"),
+            headline(percent(F.sum("on_time"), F.sum("completed"))).alias("on_time_pct"),
+            headline(F.try_divide(F.sum("lead_days"), F.sum("completed"))).alias("avg_lead_time"),
+        )
     )
 
 
@@ -180,46 +143,40 @@ def open_order_backlog(orders: DataFrame, start: date, end: date) -> DataFrame:
     """Open and overdue orders per category on each day from ``start`` to ``end``.
 
     An order is open from the day it is placed until the day before it arrives, or for good while Pending, and overdue
-    once its promised day has passed. Orders are not expanded into days: each adds at most three changes to its
-    category's daily balance, and a running sum over those days gives the backlog.
+    once its promised day has passed. Orders are not expanded into days: each adds a few changes to its category's
+    daily balance, and a running sum over those days gives the backlog.
     """
-    first, after_last = day(start), day(end + timedelta(days=1))
-    spans = (
+    first, never = F.lit(start), F.lit(end + timedelta(days=1))
+    closes = F.when(is_open(), never).otherwise(F.col("actual_delivery"))
+    past_due = F.greatest("order_date", F.coalesce(F.date_add("expected_delivery", 1), never))
+
+    def change(day: Column | str, opened: int, overdue: int) -> Column:
+        in_range = F.least(F.greatest(day, first), never)
+        return F.struct(in_range.alias("day"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue"))
+
+    changes = F.array(
+        # Nothing changes here, but every category's days have to begin at the start.
+        change(first, 0, 0),
+        change("order_date", 1, 0),
+        # An order that arrives in time becomes overdue and closes on the same day, which cancels out.
+        change(F.least(past_due, closes), 0, 1),
+        change(closes, -1, -1),
+    )
+    daily = (
         having(orders, "order_date", "category")
-        .where(f"{OPEN} OR {POPULATIONS['training']}")
-        .select(
-            "category",
-            *named(
-                opens="order_date",
-                closes=f"if({OPEN}, {after_last}, actual_delivery)",
-                past_due=f"greatest(order_date, coalesce(date_add(expected_delivery, 1), {after_last}))",
-            ),
-        )
-    )
-    # An order that arrives in time becomes overdue and closes on the same day, which cancels out.
-    changes = spans.selectExpr(
-        "category", "stack(3, opens, 1, 0, least(past_due, closes), 0, 1, closes, -1, -1) AS (on_day, opened, overdue)"
-    )
-    daily = changes.groupBy("category", *named(changed_on=f"least(greatest(on_day, {first}), {after_last})")).agg(
-        *named(opened="sum(opened)", overdue="sum(overdue)")
-    )
-    by_day = "OVER (PARTITION BY category ORDER BY changed_on)"
-    balances = daily.select(
-        "category",
-        "changed_on",
-        *named(
-            open_orders=f"sum(opened) {by_day}",
-            overdue_orders=f"sum(overdue) {by_day}",
-            first_day=f"if(lag(changed_on) {by_day} IS NULL, {first}, changed_on)",
-            last_day=f"coalesce(date_sub(lead(changed_on) {by_day}, 1), {after_last})",
-        ),
-    )
-    days = balances.selectExpr("*", "explode(sequence(first_day, last_day)) AS backlog_date")
-    return days.where(f"backlog_date BETWEEN {first} AND {day(end)}").select(
-        "category",
-        "backlog_date",
-        *named(
-            open_orders="if(backlog_date < changed_on, 0, open_orders)",
-            overdue_orders="if(backlog_date < changed_on, 0, overdue_orders)",
-        ),
-    )
+        .where(is_open() | is_completed("training"))
+        .select("category", F.inline(changes))
+        .groupBy("category", "day")
+        .agg(F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue"))
+        .where(F.col("day") < never)
+    )
+    by_day = Window.partitionBy("category").orderBy("day")
+    balances = daily.withColumns(
+        {
+            "open_orders": F.sum("opened").over(by_day),
+            "overdue_orders": F.sum("overdue").over(by_day),
+            "holds_until": F.date_sub(F.coalesce(F.lead("day").over(by_day), never), 1),
+        }
+    )
+    every_day = F.explode(F.sequence("day", "holds_until")).alias("backlog_date")
+    return balances.select("category", every_day, "open_orders", "overdue_orders")

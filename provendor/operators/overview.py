@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.functions.exact import exact_mean
-from provendor.functions.expressions import ends_within, named, only_if, percent
-from provendor.functions.measures import CLOSED, COMPLETED, DELAYED, LEAD_TIME, ON_TIME, OPEN, headline
+from provendor.functions.arithmetic import exact_mean, percent
+from provendor.functions.measures import (
+    ends_within,
+    headline,
+    is_completed,
+    is_marked_delayed,
+    is_on_time,
+    is_open,
+    lead_time,
+)
 from provendor.operators.contracts import EXPIRY_WARNING_DAYS
-from provendor.operators.filters import active_suppliers, without_resends
-from provendor.sources.schemas import INSPECTIONS
+from provendor.operators.filters import active_suppliers, once_each
 
 
 def executive_kpis(
@@ -22,40 +28,43 @@ def executive_kpis(
     warning_days: int = EXPIRY_WARNING_DAYS,
 ) -> DataFrame:
     """The six headline figures. Only three come from ``orders``, so only they follow a filter on it."""
+    completed = is_completed()
     delivery = orders.agg(
-        *named(
-            on_time_pct=headline(percent(f"count_if({COMPLETED} AND {ON_TIME})", f"count_if({COMPLETED})")),
-            avg_lead_time=headline(f"avg({only_if(COMPLETED, LEAD_TIME)})"),
-            open_orders=f"count_if({OPEN})",
-        )
+        headline(_on_time_pct(completed)).alias("on_time_pct"),
+        headline(F.avg(F.when(completed, lead_time()))).alias("avg_lead_time"),
+        F.count_if(is_open()).alias("open_orders"),
     )
+    quality = once_each(inspections, "inspection_id", "defect_rate_pct").agg(headline(exact_mean("defect_rate_pct")))
     return delivery.select(
-        _figure("active_suppliers", active_suppliers(suppliers)),
+        _row_count(active_suppliers(suppliers)).alias("active_suppliers"),
         "on_time_pct",
         "avg_lead_time",
-        _figure("avg_defect_rate", without_resends(inspections, INSPECTIONS), headline(exact_mean("defect_rate_pct"))),
+        quality.scalar().alias("avg_defect_rate"),
         "open_orders",
-        _figure("expiring_contracts", contracts.where(ends_within("end_date", today, warning_days))),
+        _row_count(contracts.where(ends_within(today, warning_days))).alias("expiring_contracts"),
     )
 
 
 def portfolio_summary(suppliers: DataFrame, orders: DataFrame, anomaly_flags: DataFrame) -> DataFrame:
     """Portfolio totals over all history. Here the status alone makes an order completed; undated ones are misses."""
+    completed = is_completed("status")
     delivery = orders.agg(
-        *named(
-            completed_purchase_orders=f"count_if({CLOSED})",
-            on_time_delivery_pct=headline(percent(f"count_if({CLOSED} AND {ON_TIME})", f"count_if({CLOSED})"), 2),
-            average_lead_time_days=headline(f"avg({only_if(CLOSED, LEAD_TIME)})", 2),
-            open_purchase_orders=f"count_if({OPEN})",
-            delayed_orders=f"count_if({DELAYED})",
-        )
+        F.count_if(completed).alias("completed_purchase_orders"),
+        headline(_on_time_pct(completed), 2).alias("on_time_delivery_pct"),
+        headline(F.avg(F.when(completed, lead_time())), 2).alias("average_lead_time_days"),
+        F.count_if(is_open()).alias("open_purchase_orders"),
+        F.count_if(is_marked_delayed()).alias("delayed_orders"),
     )
     return delivery.select(
-        _figure("active_suppliers", active_suppliers(suppliers)),
+        _row_count(active_suppliers(suppliers)).alias("active_suppliers"),
         "*",
-        _figure("anomaly_count", anomaly_flags.where("is_anomaly = 1")),
+        _row_count(anomaly_flags.where("is_anomaly = 1")).alias("anomaly_count"),
     )
 
 
-def _figure(name: str, rows: DataFrame, aggregate: str = "count(*)") -> Column:
-    return rows.agg(F.expr(aggregate)).scalar().alias(name)
+def _on_time_pct(completed: Column) -> Column:
+    return percent(F.count_if(completed & is_on_time()), F.count_if(completed))
+
+
+def _row_count(rows: DataFrame) -> Column:
+    return rows.groupBy().count().scalar()

@@ -9,12 +9,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from provendor.functions.expressions import named
+from provendor.functions.arithmetic import percent
 from provendor.sources.scratch import checkpoint
 
-# The low 33 bits of Spark's increasing id count the rows within a partition.
-_ROW_IN_RANGE = f"(monotonically_increasing_id() & {2**33 - 1})"
-
 
 def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first ``k`` rows in an order, with their ``place`` from 1. The window sees only those ``k`` rows."""
@@ -24,8 +21,7 @@ def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
 
 def with_share(counts: DataFrame, column: str) -> DataFrame:
     """Add ``share_pct``: each row's percentage of the total of ``column``."""
-    total = counts.agg(F.sum(column)).scalar()
-    return counts.withColumn("share_pct", F.try_divide(F.expr(f"100 * {column}"), total))
+    return counts.withColumn("share_pct", percent(column, counts.agg(F.sum(column)).scalar()))
 
 
 def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -38,18 +34,24 @@ def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 def with_place(ordered: DataFrame, name: str = "place") -> DataFrame:
     """Number the result of ``in_order``, which may have been filtered or projected since, from 1 without gaps."""
-    return ordered.select("*", *named(**{name: f"{_before_range(ordered, 'count(*)')} + {_ROW_IN_RANGE} + 1"}))
+    return ordered.withColumn(name, _before_range(ordered, F.count("*")) + _row_in_range() + 1)
 
 
 def with_running_sum(ordered: DataFrame, column: str, name: str) -> DataFrame:
     """Add the sum of a whole-number ``column`` up to each row of the result of ``in_order``."""
-    helpers = {"_range": "spark_partition_id()", "_row": _ROW_IN_RANGE, "_before": _before_range(ordered, f"sum({column})")}
-    running = f"_before + sum({column}) OVER (PARTITION BY _range ORDER BY _row ROWS UNBOUNDED PRECEDING)"
-    return ordered.select("*", *named(**helpers)).select(*ordered.columns, *named(**{name: running}))
+    position = {"_range": F.spark_partition_id(), "_row": _row_in_range()}
+    located = ordered.withColumns({**position, "_before": _before_range(ordered, F.sum(column))})
+    so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return located.select(*ordered.columns, (F.col("_before") + F.sum(column).over(so_far)).alias(name))
+
+
+def _row_in_range() -> Column:
+    """The low 33 bits of Spark's increasing id count the rows within a partition."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
-def _before_range(ordered: DataFrame, aggregate: str) -> str:
-    """An expression for the total of ``aggregate`` over all ranges before the row's own."""
-    totals = dict(ordered.groupBy(F.spark_partition_id()).agg(F.expr(aggregate)).collect())
+def _before_range(ordered: DataFrame, aggregate: Column) -> Column:
+    """The total of ``aggregate`` over all ranges before the row's own."""
+    totals = dict(ordered.groupBy(F.spark_partition_id()).agg(aggregate).collect())
     offsets = accumulate((totals.get(index) or 0 for index in range(max(totals, default=0))), initial=0)
-    return f"get(array({', '.join(f'{offset}L' for offset in offsets)}), spark_partition_id())"
+    return F.get(F.lit(list(offsets)), F.spark_partition_id())

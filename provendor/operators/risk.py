@@ -2,14 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from provendor.functions.exact import exact_mean, exact_sum, round_half_even, sample_variance, settle
-from provendor.functions.expressions import named, number, only_if, percent
-from provendor.functions.measures import COMPLETED, FAILED, LATE, LEAD_TIME, ON_TIME, OPEN, RECEIPT_FULFILLMENT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from provendor.functions.arithmetic import exact_mean, exact_sum, percent, round_half_even, sample_variance, settle
+from provendor.functions.measures import (
+    is_completed,
+    is_failed,
+    is_late,
+    is_on_time,
+    is_open,
+    lead_time,
+    receipt_fulfillment,
+)
 from provendor.operators.communications import supplier_response_time
-from provendor.operators.filters import active_suppliers, having, without_resends
-from provendor.sources.schemas import INSPECTIONS, RECEIPTS
+from provendor.operators.filters import active_suppliers, having
 from provendor.sources.tables import Tables
 
 RISK_LABELS = ("High", "Medium", "Low")
@@ -26,6 +33,9 @@ FEATURE_DEFAULTS = {
     "contract_compliance": 0,
 }
 
+# The features that are reported, and enter the score, with two decimals.
+_ROUNDED_FEATURES = ("on_time_rate", "avg_defect_rate", "response_time_avg_hours", "po_fulfillment_rate")
+
 SCORE_COLUMNS = ("supplier_id", "name", "category", "on_time_rate", "avg_defect_rate", "risk_score", "risk_label")
 
 
@@ -49,25 +59,30 @@ class RiskPolicy:
     low_defect_rate_below: float = 3
     low_breaches_at_most: int = 1
 
-    @property
-    def score(self) -> str:
+    def score(self) -> Column:
         """100 minus the weighted merits, from 0 to 100. A very high defect rate makes the quality merit negative."""
-        merit = f"""{number(self.delivery_weight)} * on_time_rate
-                  + {number(self.quality_weight)} * (100 - 5 * avg_defect_rate)
-                  + {number(self.response_weight)} * greatest(100 - response_time_avg_hours / 2, 0)
-                  + {number(self.fulfillment_weight)} * po_fulfillment_rate"""
-        return round_half_even(settle(f"least(greatest(100 - ({merit}), 0), 100)"), 2)
-
-    @property
-    def label(self) -> str:
+        merit = (
+            self.delivery_weight * F.col("on_time_rate")
+            + self.quality_weight * F.expr("100 - 5 * avg_defect_rate")
+            + self.response_weight * F.expr("greatest(100 - response_time_avg_hours / 2, 0)")
+            + self.fulfillment_weight * F.col("po_fulfillment_rate")
+        )
+        return round_half_even(settle(F.least(F.greatest(100 - merit, F.lit(0)), F.lit(100))), 2)
+
+    def label(self) -> Column:
         """High on any bad sign, Low if all signs are good, otherwise Medium. It does not depend on the score."""
-        return f"""CASE WHEN on_time_rate < {number(self.high_on_time_below)}
-                          OR avg_defect_rate > {number(self.high_defect_rate_above)}
-                          OR sla_breach_count > {number(self.high_breaches_above)} THEN 'High'
-                        WHEN on_time_rate > {number(self.low_on_time_above)}
-                         AND avg_defect_rate < {number(self.low_defect_rate_below)}
-                         AND sla_breach_count <= {number(self.low_breaches_at_most)} THEN 'Low'
-                        ELSE 'Medium' END"""
+        on_time, defects, breaches = F.col("on_time_rate"), F.col("avg_defect_rate"), F.col("sla_breach_count")
+        any_bad = (
+            (on_time < self.high_on_time_below)
+            | (defects > self.high_defect_rate_above)
+            | (breaches > self.high_breaches_above)
+        )
+        all_good = (
+            (on_time > self.low_on_time_above)
+            & (defects < self.low_defect_rate_below)
+            & (breaches <= self.low_breaches_at_most)
+        )
+        return F.when(any_bad, "High").when(all_good, "Low").otherwise("Medium")
 
 
 DEFAULT_POLICY = RiskPolicy()
@@ -78,18 +93,18 @@ def order_stats(orders: DataFrame) -> DataFrame:
 
     Despite its customary name, ``lead_time_variance`` is a standard deviation.
     """
-    completed, lead_time = f"count_if({COMPLETED})", only_if(COMPLETED, f"double({LEAD_TIME})")
-    variance = sample_variance(f"count({lead_time})", f"sum({lead_time})", f"sum({lead_time} * {LEAD_TIME})")
+    completed = is_completed()
+    completed_count, days = F.count_if(completed), F.when(completed, lead_time().cast("double"))
+    deviation = F.sqrt(sample_variance(F.count(days), F.sum(days), F.sum(days * days)))
     return orders.groupBy("supplier_id").agg(
-        *named(
-            on_time_rate=round_half_even(percent(f"count_if({COMPLETED} AND {ON_TIME})", completed), 2),
-            sla_breach_count=f"count_if({COMPLETED} AND {LATE})",
-            avg_lead_time_days=f"avg({lead_time})",
-            lead_time_variance=only_if(f"{completed} > 0", f"coalesce(sqrt({variance}), 0D)"),
-            any_status_lead_time=f"avg({LEAD_TIME})",
-            open_orders=f"count_if({OPEN})",
-            spend=exact_sum("total_value"),
-        )
+        percent(F.count_if(completed & is_on_time()), completed_count).alias("on_time_rate"),
+        F.count_if(completed & is_late()).alias("sla_breach_count"),
+        F.avg(days).alias("avg_lead_time_days"),
+        F.when(completed_count > 0, F.zeroifnull(deviation)).alias("lead_time_variance"),
+        F.avg(lead_time()).alias("any_status_lead_time"),
+        F.count_if(is_open()).alias("open_orders"),
+        F.zeroifnull(exact_sum("total_value")).alias("spend"),
+        exact_mean("unit_price").alias("avg_unit_price"),
     )
 
 
@@ -100,26 +115,24 @@ def receipt_stats(orders: DataFrame, receipts: DataFrame, inspections: DataFrame
     that was inspected twice still counts once towards fulfilment.
     """
     findings = (
-        without_resends(having(inspections, "receipt_id"), INSPECTIONS)
+        having(inspections, "receipt_id")
+        .withColumn("is_failed", is_failed())
+        .dropDuplicates(["inspection_id", "receipt_id"])
         .groupBy("receipt_id")
         .agg(
-            *named(
-                inspected="count(*)",
-                failed=f"count_if({FAILED})",
-                rated="count(defect_rate_pct)",
-                rate_total=exact_sum("defect_rate_pct"),
-            )
+            F.count("*").alias("inspected"),
+            F.count_if("is_failed").alias("failed"),
+            F.count("defect_rate_pct").alias("rated"),
+            exact_sum("defect_rate_pct").alias("rate_total"),
         )
     )
-    received = without_resends(receipts, RECEIPTS).join(findings, "receipt_id", "left").join(orders, "po_id")
+    received = receipts.dropDuplicates(["receipt_id"]).join(findings, "receipt_id", "left").join(orders, "po_id")
     return received.groupBy("supplier_id").agg(
-        *named(
-            avg_defect_rate=round_half_even(f"try_divide({exact_sum('rate_total')}, sum(rated))", 2),
-            rejection_rate_pct=percent("sum(failed)", "sum(inspected)"),
-            po_fulfillment_rate=round_half_even(exact_mean(RECEIPT_FULFILLMENT), 2),
-            quantity_received=exact_sum("received_quantity"),
-            quantity_ordered=exact_sum("quantity"),
-        )
+        exact_mean("rate_total", count=F.sum("rated")).alias("avg_defect_rate"),
+        percent(F.sum("failed"), F.sum("inspected")).alias("rejection_rate_pct"),
+        exact_mean(receipt_fulfillment()).alias("po_fulfillment_rate"),
+        exact_sum("received_quantity").alias("quantity_received"),
+        exact_sum("quantity").alias("quantity_ordered"),
     )
 
 
@@ -131,23 +144,36 @@ def supplier_profiles(tables: Tables, policy: RiskPolicy = DEFAULT_POLICY) -> Da
     """
     profiles = (
         active_suppliers(tables.suppliers)
-        .select("supplier_id", "name", "category", "country")
+        .select("supplier_id", "name", "category", "country", "baseline_price_index")
         .join(order_stats(tables.orders), "supplier_id", "left")
         .join(supplier_response_time(tables.communications), "supplier_id", "left")
         .join(receipt_stats(tables.orders, tables.receipts, tables.inspections), "supplier_id", "left")
-        .select("*", *named(response_time_avg_hours=round_half_even("avg_response_hours", 2)))
+        .withColumn("response_time_avg_hours", F.col("avg_response_hours"))
     )
     return with_risk(profiles, policy)
 
 
 def with_risk(features: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Fill the gaps in the features with their defaults, and add ``risk_score`` and ``risk_label``."""
-    present = set(features.columns)
-    filled = features.fillna({name: value for name, value in FEATURE_DEFAULTS.items() if name in present})
-    return filled.select("*", *named(risk_score=policy.score, risk_label=policy.label))
+    """Round the features, fill their gaps with the defaults, and add ``risk_score`` and ``risk_label``."""
+
+    def final(name: str) -> Column:
+        value = round_half_even(name, 2) if name in _ROUNDED_FEATURES else F.col(name)
+        return F.coalesce(value, F.lit(FEATURE_DEFAULTS[name]))
+
+    filled = features.withColumns({name: final(name) for name in features.columns if name in FEATURE_DEFAULTS})
+    return filled.withColumns({"risk_score": policy.score(), "risk_label": policy.label()})
 
 
 def with_contract_compliance(profiles: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add the eighth feature: 1 if any of the supplier's contracts has the status Active, whatever its dates."""
-    covered = contracts.where("renewal_status = 'Active'").groupBy("supplier_id").agg(*named(contract_compliance="1"))
-    return profiles.join(covered, "supplier_id", "left").fillna(0, "contract_compliance")
+    covered = contracts.where("renewal_status = 'Active'").select("supplier_id").distinct()
+    flags = covered.withColumn("contract_compliance", F.lit(1))
+    return profiles.join(flags, "supplier_id", "left").fillna(0, "contract_compliance")
+
+
+def risk_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The suppliers whose score or label differs between two sets of risk scores."""
+    old = before.select("supplier_id", F.col("risk_score").alias("old_score"), F.col("risk_label").alias("old_label"))
+    new = after.select("supplier_id", F.col("risk_score").alias("new_score"), F.col("risk_label").alias("new_label"))
+    moved = new.join(old, "supplier_id").where("new_score != old_score OR new_label != old_label")
+    return moved.select("supplier_id", "old_score", "new_score", "old_label", "new_label")

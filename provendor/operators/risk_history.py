@@ -1,21 +1,25 @@
 """Supplier risk as it stood at the end of each month."""
 
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from provendor.functions.exact import exact_sum, round_half_even
-from provendor.functions.expressions import day, named, percent
-from provendor.functions.measures import LATE, ON_TIME, RECEIPT_FULFILLMENT
-from provendor.operators.filters import active_suppliers, completed_orders, filter_communications, without_resends
-from provendor.operators.joins import inspections_with_orders, receipts_with_orders
+from provendor.functions.arithmetic import exact_mean, exact_sum, percent
+from provendor.functions.measures import is_late, is_on_time, month_of, receipt_fulfillment
+from provendor.operators.communications import timed_contacts
+from provendor.operators.filters import active_suppliers, completed_orders, having, once_each
+from provendor.operators.joins import inspections_with_receipts
 from provendor.operators.risk import DEFAULT_POLICY, RiskPolicy, with_risk
-from provendor.sources.schemas import COMMUNICATIONS
 from provendor.sources.tables import Tables
 
-# The features that are the mean of one measurement per event.
-_MEANS = ("avg_defect_rate", "po_fulfillment_rate", "response_time_avg_hours")
+# The features that are the mean of one measurement per event, and that measurement.
+_MEANS = {
+    "avg_defect_rate": "defect_rate_pct",
+    "po_fulfillment_rate": "fulfillment_pct",
+    "response_time_avg_hours": "response_time_hours",
+}
 
 
 def risk_at_month_ends(tables: Tables, start: date, end: date, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -24,59 +28,77 @@ def risk_at_month_ends(tables: Tables, start: date, end: date, policy: RiskPolic
     History is not recomputed per month. Events are summed once per supplier and month, running sums over those few
     rows give the features, and a score is repeated through the months in which nothing happened.
     """
-    first_month, last_month = f"trunc({day(start)}, 'month')", f"trunc({day(end)}, 'month')"
-    monthly = (
-        _events(tables, start)
-        .where(f"supplier_id IS NOT NULL AND happened_on <= last_day({day(end)})")
-        .groupBy("supplier_id", *named(month=f"greatest(trunc(happened_on, 'month'), {first_month})"))
+    first_month, last_month = start.replace(day=1), end.replace(day=1)
+    so_far = Window.partitionBy("supplier_id").orderBy("month")
+    next_change = F.coalesce(F.lead("month").over(so_far), F.add_months(F.lit(last_month), 1))
+    features = _monthly_totals(tables, first_month, last_month).select(
+        "supplier_id",
+        "month",
+        F.months_between(next_change, "month").cast("int").alias("months_held"),
+        F.bool_or("is_active").over(so_far).alias("is_active"),
+        F.sum("late").over(so_far).alias("sla_breach_count"),
+        percent(F.sum("on_time").over(so_far), F.sum("completed").over(so_far)).alias("on_time_rate"),
+        *(exact_mean(f"{name}_total", F.sum(f"{name}_count"), so_far).alias(name) for name in _MEANS),
+    )
+    return (
+        with_risk(features.where("is_active"), policy)
+        .withColumn("earlier_label", F.lag("risk_label").over(so_far))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("months_held") - 1)))
+        .select(
+            "supplier_id",
+            F.last_day(F.add_months("month", "step")).alias("month_end"),
+            "risk_score",
+            "risk_label",
+            F.when(F.col("step") == 0, F.col("earlier_label")).otherwise(F.col("risk_label")).alias("previous_label"),
+        )
+    )
+
+
+def _monthly_totals(tables: Tables, first_month: date, last_month: date) -> DataFrame:
+    """The events of each supplier and month, summed. Earlier events count in the first month."""
+    return (
+        having(_events(tables, first_month), "supplier_id")
+        .where(F.col("month") <= last_month)
+        .groupBy("supplier_id", F.greatest("month", F.lit(first_month)).alias("month"))
         .agg(
-            *named(active="count(active)", completed="count(completed)", on_time="count_if(on_time)", late="count_if(late)"),
-            *named(**{f"{feature}_total": exact_sum(feature) for feature in _MEANS}),
-            *named(**{f"{feature}_count": f"count({feature})" for feature in _MEANS}),
+            F.bool_or("is_active").alias("is_active"),
+            *(F.count_if(flag).alias(flag) for flag in ("completed", "on_time", "late")),
+            *(exact_sum(measurement).alias(f"{name}_total") for name, measurement in _MEANS.items()),
+            *(F.count(measurement).alias(f"{name}_count") for name, measurement in _MEANS.items()),
         )
     )
-    so_far = "OVER (PARTITION BY supplier_id ORDER BY month)"
-    means = {name: f"try_divide({exact_sum(f'{name}_total', so_far)}, sum({name}_count) {so_far})" for name in _MEANS}
-    rates = {"on_time_rate": percent(f"sum(on_time) {so_far}", f"sum(completed) {so_far}"), **means}
-    running = monthly.select(
-        "supplier_id",
-        "month",
-        *named(
-            is_active=f"sum(active) {so_far} > 0",
-            last_quiet_month=f"coalesce(add_months(lead(month) {so_far}, -1), {last_month})",
-            sla_breach_count=f"sum(late) {so_far}",
-            **rates,
-        ),
+
+
+def _events(tables: Tables, first_month: date) -> DataFrame:
+    """One row for everything that bears on a score, and one in the first month that marks a supplier as active."""
+    marks = active_suppliers(tables.suppliers).select(
+        "supplier_id", F.lit(first_month).alias("month"), F.lit(True).alias("is_active")
     )
-    features = running.where("is_active").select(
+    deliveries = completed_orders(tables.orders).select(
         "supplier_id",
-        "month",
-        "last_quiet_month",
-        "sla_breach_count",
-        *named(**{name: round_half_even(name, 2) for name in rates}),
+        month_of("actual_delivery"),
+        F.lit(True).alias("completed"),
+        is_on_time().alias("on_time"),
+        is_late().alias("late"),
     )
-    scored = with_risk(features, policy).select("*", *named(earlier_label=f"lag(risk_label) {so_far}"))
-    repeated = scored.selectExpr("*", "explode(sequence(0, int(months_between(last_quiet_month, month)))) AS step")
-    return repeated.select(
-        "supplier_id",
-        *named(month_end="last_day(add_months(month, step))"),
-        "risk_score",
-        "risk_label",
-        *named(previous_label="if(step = 0, earlier_label, risk_label)"),
+    answers = timed_contacts(tables.communications).select("supplier_id", month_of("comm_date"), "response_time_hours")
+    return _stacked(marks, deliveries, answers, _goods_events(tables))
+
+
+def _goods_events(tables: Tables) -> DataFrame:
+    """Receipts and inspections, which find their supplier together in one join with the orders."""
+    linked = having(tables.receipts, "receipt_id", "po_id")
+    receipts = once_each(linked, "receipt_id", "po_id", "received_date", "received_quantity")
+    arrivals = receipts.select("po_id", month_of("received_date"), "received_quantity")
+    findings = inspections_with_receipts(tables.inspections, receipts).select(
+        "po_id", month_of("inspection_date"), "defect_rate_pct"
+    )
+    return (
+        _stacked(arrivals, findings)
+        .join(tables.orders, "po_id")
+        .select("supplier_id", "month", "defect_rate_pct", receipt_fulfillment().alias("fulfillment_pct"))
     )
 
 
-def _events(tables: Tables, start: date) -> DataFrame:
-    """One dated row for everything that bears on a score, and one at ``start`` that marks a supplier as active."""
-    answered = without_resends(filter_communications(tables.communications, resolved_only=True), COMMUNICATIONS)
-    received = receipts_with_orders(tables.receipts, tables.orders)
-    inspected = inspections_with_orders(tables.inspections, tables.receipts, tables.orders)
-    sources = [
-        (active_suppliers(tables.suppliers), day(start), {"active": "true"}),
-        (completed_orders(tables.orders), "actual_delivery", {"completed": "true", "on_time": ON_TIME, "late": LATE}),
-        (answered, "comm_date", {"response_time_avg_hours": "response_time_hours"}),
-        (received, "received_date", {"po_fulfillment_rate": RECEIPT_FULFILLMENT}),
-        (inspected, "inspection_date", {"avg_defect_rate": "defect_rate_pct"}),
-    ]
-    events = [rows.select("supplier_id", *named(happened_on=when, **measures)) for rows, when, measures in sources]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events)
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -6,17 +6,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.functions.exact import exact_mean, round_half_even, sample_variance, settle
-from provendor.functions.expressions import clip, ends_within, named, number, only_if, percent, text
-from provendor.functions.measures import headline
+from provendor.functions.arithmetic import (
+    clip,
+    exact_mean,
+    percent,
+    round_half_even,
+    sample_variance,
+    settle,
+    zero_if_tiny,
+)
+from provendor.functions.measures import ends_within, headline
 from provendor.operators.communications import stale_communications
 from provendor.operators.contracts import EXPIRY_WARNING_DAYS
-from provendor.operators.filters import ALL, having
-from provendor.operators.orders import supplier_cost_variance
-from provendor.operators.quantiles import interpolated_quantile, ranked_values
+from provendor.operators.filters import and_overall, having
+from provendor.operators.prices import cost_variance
 from provendor.operators.ranking import in_order, with_place
 from provendor.sources.schemas import CATEGORIES
-from provendor.sources.tables import Tables
 
 # What the charts show where there is nothing to measure.
 _ASSUMED_RESPONSE_HOURS = 48
@@ -25,11 +30,7 @@ _ASSUMED_SPEND = 100_000
 _EMPTY_CATEGORY_RATING = 70
 
 # The radar axes on which every category has the same benchmark.
-_FIXED_BENCHMARKS = {"responsiveness": 60, "cost_compliance": 65, "fulfillment": 90}
-
-_PERFORMANCE_SCORE = round_half_even(
-    settle("0.3 * on_time_rate + 0.3 * (100 - avg_defect_rate) + 0.4 * (100 - risk_score)"), 1
-)
+_FIXED_BENCHMARKS = {"responsiveness": 60.0, "cost_compliance": 65.0, "fulfillment": 90.0}
 
 
 def supplier_scorecard(profiles: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def supplier_scorecard(profiles: DataFrame) -> DataFrame:
         "country",
         "on_time_rate",
         "avg_defect_rate",
-        *named(avg_lead_time=headline("any_status_lead_time")),
+        headline("any_status_lead_time").alias("avg_lead_time"),
         "risk_score",
         "risk_label",
     )
@@ -54,26 +55,24 @@ def scorecard_page(
     if page < 1 or size < 1:
         raise ValueError("page and size must be at least 1")
     ordered = in_order(scorecard.where(where), *order, "supplier_id")
-    rows = with_place(ordered).where(f"place BETWEEN {(page - 1) * size + 1} AND {page * size}")
-    matching_rows = ordered.groupBy().count().scalar().alias("matching_rows")
-    return rows.select("place", matching_rows, *scorecard.columns)
+    rows = with_place(ordered).where(F.col("place").between((page - 1) * size + 1, page * size))
+    return rows.select("place", ordered.groupBy().count().scalar().alias("matching_rows"), *scorecard.columns)
 
 
 def supplier_radar(profiles: DataFrame) -> DataFrame:
     """Every supplier's rating on the five radar axes.
 
-    The cost axis is derived from the risk score and uses no prices; ``orders.supplier_cost_variance`` measures those.
+    The cost axis is derived from the risk score and uses no prices; ``prices.supplier_cost_variance`` measures those.
     """
-    fulfilled = f"least({percent('quantity_received', 'quantity_ordered')}, 100)"
+    hours = F.coalesce("avg_response_hours", F.lit(_ASSUMED_RESPONSE_HOURS))
+    fulfilled = F.least(percent(F.zeroifnull("quantity_received"), "quantity_ordered"), F.lit(100))
     return profiles.select(
         "supplier_id",
-        *named(
-            delivery="on_time_rate",
-            quality=_quality_rating("avg_defect_rate"),
-            responsiveness=clip(f"100 - 1.5 * coalesce(avg_response_hours, {_ASSUMED_RESPONSE_HOURS})", 0, 100),
-            cost_compliance="100 - abs(risk_score - 50)",
-            fulfillment=f"if(quantity_ordered > 0, {fulfilled}, {_ASSUMED_FULFILLMENT})",
-        ),
+        F.col("on_time_rate").alias("delivery"),
+        _quality_rating(F.col("avg_defect_rate")).alias("quality"),
+        clip(100 - 1.5 * hours, 0, 100).alias("responsiveness"),
+        (100 - F.abs(F.col("risk_score") - 50)).alias("cost_compliance"),
+        F.when(F.col("quantity_ordered") > 0, fulfilled).otherwise(_ASSUMED_FULFILLMENT).alias("fulfillment"),
     )
 
 
@@ -92,49 +91,47 @@ def find_supplier(
 
 def category_benchmark(profiles: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """The radar of the average supplier in each category that occurs, and in each of ``categories`` in any case."""
-    listed = profiles.sparkSession.sql(f"SELECT explode(array({', '.join(map(text, categories))})) AS category")
+    listed = profiles.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(categories))).alias("category"))
     members = having(profiles, "category").select("category", "supplier_id", "on_time_rate", "avg_defect_rate")
+    size = F.count("supplier_id")
     ratings = {"delivery": exact_mean("on_time_rate"), "quality": _quality_rating(exact_mean("avg_defect_rate"))}
     return (
         members.unionByName(listed, allowMissingColumns=True)
         .groupBy("category")
         .agg(
-            *named(
-                supplier_count="count(supplier_id)",
-                **{axis: f"if(count(supplier_id) > 0, {rating}, {_EMPTY_CATEGORY_RATING})" for axis, rating in ratings.items()},
-                **{axis: number(rating) for axis, rating in _FIXED_BENCHMARKS.items()},
-            )
+            size.alias("supplier_count"),
+            *(F.when(size > 0, mean).otherwise(_EMPTY_CATEGORY_RATING).alias(axis) for axis, mean in ratings.items()),
+            *(F.lit(rating).alias(axis) for axis, rating in _FIXED_BENCHMARKS.items()),
         )
     )
 
 
-def _quality_rating(defect_rate: str) -> str:
-    return f"greatest(100 - 5 * {defect_rate}, 0)"
-
-
 def performance_ranking(profiles: DataFrame) -> DataFrame:
     """All suppliers numbered from worst to best by a blend of delivery, quality and risk."""
-    scores = profiles.select("supplier_id", "name", "risk_label", *named(performance_score=_PERFORMANCE_SCORE))
+    scores = profiles.select("supplier_id", "name", "risk_label", _performance_score())
     ranked = with_place(in_order(scores, "performance_score", "supplier_id"))
     return ranked.select("supplier_id", "place", "name", "risk_label", "performance_score")
 
 
 def supplier_quadrants(profiles: DataFrame, good_on_time: float = 85, good_defect_rate: float = 5) -> DataFrame:
     """Each supplier's quadrant by delivery and quality, with a bubble whose area follows the total booked spend."""
-    delivers, is_sound = f"on_time_rate >= {number(good_on_time)}", f"avg_defect_rate <= {number(good_defect_rate)}"
-    quadrant = f"""CASE WHEN {delivers} AND {is_sound} THEN 'Champions'
-                        WHEN {is_sound} THEN 'Delivery Risk'
-                        WHEN {delivers} THEN 'Quality Risk'
-                        ELSE 'Critical' END"""
-    return profiles.fillna(_ASSUMED_SPEND, "spend").select(
+    is_punctual, is_sound = F.col("on_time_rate") >= good_on_time, F.col("avg_defect_rate") <= good_defect_rate
+    quadrant = (
+        F.when(is_punctual & is_sound, "Champions")
+        .when(is_sound, "Delivery Risk")
+        .when(is_punctual, "Quality Risk")
+        .otherwise("Critical")
+    )
+    spend = F.coalesce("spend", F.lit(_ASSUMED_SPEND))
+    return profiles.select(
         "supplier_id",
         "name",
         "on_time_rate",
         "avg_defect_rate",
         "risk_label",
-        *named(quadrant=quadrant),
-        "spend",
-        *named(bubble_size=only_if("spend >= 0", "sqrt(spend) / 80")),
+        quadrant.alias("quadrant"),
+        spend.alias("spend"),
+        F.when(spend >= 0, F.sqrt(spend) / 80).alias("bubble_size"),
     )
 
 
@@ -143,52 +140,51 @@ def risk_profile(profiles: DataFrame) -> DataFrame:
 
     Scores have two decimals, so all figures come from a table of at most 10,001 frequencies per label.
     """
-    frequencies = (
-        profiles.selectExpr(f"explode(array(risk_label, {text(ALL)})) AS risk_label", "risk_score AS value")
-        .groupBy("risk_label", "value")
-        .agg(*named(frequency="count(*)"))
-    )
-    hundredths = "rint(value * 100)"
-    size, total = "sum(frequency)", f"sum(frequency * {hundredths})"
-    variance = sample_variance(size, total, f"sum(frequency * {hundredths} * {hundredths})")
-    labels = ranked_values(frequencies, ["risk_label"]).groupBy("risk_label")
-    return labels.agg(
-        *named(
-            supplier_count=size,
-            mean_score=f"{total} / (100 * {size})",
-            stddev_score=f"sqrt({variance}) / 100",
-            min_score="min(value)",
-            q1=interpolated_quantile(0.25),
-            median=interpolated_quantile(0.5),
-            q3=interpolated_quantile(0.75),
-            max_score="max(value)",
+    frequencies = profiles.groupBy("risk_label", "risk_score").agg(F.count("*").alias("suppliers"))
+    suppliers, hundredths = F.col("suppliers"), F.rint(F.col("risk_score") * 100)
+    size, total, squares = (F.sum(suppliers), F.sum(suppliers * hundredths), F.sum(suppliers * hundredths * hundredths))
+    quartiles = F.percentile("risk_score", [0.25, 0.5, 0.75], suppliers)
+    return (
+        frequencies.withColumn("risk_label", and_overall(F.col("risk_label")))
+        .groupBy("risk_label")
+        .agg(
+            size.alias("supplier_count"),
+            (total / (100 * size)).alias("mean_score"),
+            (F.sqrt(sample_variance(size, total, squares)) / 100).alias("stddev_score"),
+            F.min("risk_score").alias("min_score"),
+            quartiles[0].alias("q1"),
+            quartiles[1].alias("median"),
+            quartiles[2].alias("q3"),
+            F.max("risk_score").alias("max_score"),
         )
     )
 
 
-def supplier_kpi_sheet(profiles: DataFrame, tables: Tables, today: date) -> DataFrame:
+def supplier_kpi_sheet(profiles: DataFrame, contracts: DataFrame, communications: DataFrame, today: date) -> DataFrame:
     """The twelve procurement KPIs of every supplier in ``profiles``."""
-    contracts_ending = tables.contracts.where(ends_within("end_date", today, EXPIRY_WARNING_DAYS))
-    expiring = contracts_ending.groupBy("supplier_id").agg(*named(expiring_contracts="count(*)"))
-    prices = supplier_cost_variance(tables.orders, tables.suppliers).select("supplier_id", "avg_cost_variance_pct")
-    sheet = (
-        profiles.join(prices, "supplier_id", "left")
-        .join(expiring, "supplier_id", "left")
-        .join(stale_communications(tables.communications, today), "supplier_id", "left")
-        .fillna(0, ["expiring_contracts", "open_orders", "stale_count"])
-    )
+    ending = contracts.where(ends_within(today, EXPIRY_WARNING_DAYS))
+    expiring = ending.groupBy("supplier_id").agg(F.count("*").alias("expiring_contracts"))
+    stale = stale_communications(communications, today)
+    sheet = profiles.join(expiring, "supplier_id", "left").join(stale, "supplier_id", "left")
     return sheet.select(
         "supplier_id",
         "on_time_rate",
         "avg_lead_time_days",
         "lead_time_variance",
         "rejection_rate_pct",
-        *named(performance_score=_PERFORMANCE_SCORE),
-        "avg_cost_variance_pct",
+        _performance_score(),
+        zero_if_tiny(cost_variance(F.col("avg_unit_price"))).alias("avg_cost_variance_pct"),
         "response_time_avg_hours",
         "sla_breach_count",
         "po_fulfillment_rate",
-        "expiring_contracts",
-        "open_orders",
-        "stale_count",
+        *(F.zeroifnull(count).alias(count) for count in ("expiring_contracts", "open_orders", "stale_count")),
     )
+
+
+def _quality_rating(defect_rate: Column) -> Column:
+    return F.greatest(100 - 5 * defect_rate, F.lit(0))
+
+
+def _performance_score() -> Column:
+    blend = F.expr("0.3 * on_time_rate + 0.3 * (100 - avg_defect_rate) + 0.4 * (100 - risk_score)")
+    return round_half_even(settle(blend), 1).alias("performance_score")

@@ -1,28 +1,34 @@
-"""Applying a feed of order changes. The change with the latest time, then the highest id, wins, whenever it arrives."""
+"""Applying a feed of order changes. The one with the latest time, then the highest id, wins, whenever it arrives."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from provendor.functions.expressions import named
 from provendor.sources.schemas import ORDERS, TableSpec
 
 # Orders together with the change that they last took, which is what makes late and repeated changes harmless.
 STORED_ORDERS = TableSpec(
-    ORDERS.name, {**ORDERS.columns, "last_update_id": "bigint", "last_changed_at": "timestamp", "merge_action": "string"}
+    ORDERS.name,
+    {**ORDERS.columns, "last_update_id": "bigint", "last_changed_at": "timestamp", "merge_action": "string"},
 )
 
 
 def as_stored(orders: DataFrame) -> DataFrame:
     """Orders that have not taken any change yet."""
-    untouched = named(last_update_id="bigint(NULL)", last_changed_at="timestamp(NULL)", merge_action="'kept'")
-    return orders.select(*ORDERS.columns, *untouched)
+    return orders.withColumns(
+        {
+            "last_update_id": F.lit(None).cast("bigint"),
+            "last_changed_at": F.lit(None).cast("timestamp"),
+            "merge_action": F.lit("kept"),
+        }
+    )
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The winning change of each order. It is an aggregate, so a much-changed order shrinks before the shuffle."""
-    details = ", ".join(column for column in ORDERS.columns if column != ORDERS.key)
-    change = f"struct({details}, update_id AS last_update_id, changed_at AS last_changed_at)"
-    winners = updates.groupBy("po_id").agg(*named(winner=f"max_by({change}, struct(changed_at, update_id))"))
-    return winners.select("po_id", "winner.*")
+    changes = updates.withColumnsRenamed({"update_id": "last_update_id", "changed_at": "last_changed_at"})
+    details = F.struct(*(column for column in changes.columns if column != "po_id"))
+    winner = F.max_by(details, F.struct("last_changed_at", "last_update_id"))
+    return changes.groupBy("po_id").agg(winner.alias("winner")).select("po_id", "winner.*")
 
 
 def effective_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
@@ -30,8 +36,12 @@ def effective_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
     ``previous`` holds the row that each replaces, and is null for a new order.
     """
-    joined = latest.join(stored.selectExpr("po_id", "struct(*) AS previous"), "po_id", "left")
-    is_newer = """previous.last_update_id IS NULL
-                  OR (last_changed_at, last_update_id) > (previous.last_changed_at, previous.last_update_id)"""
-    action = "if(previous IS NULL OR previous.merge_action = 'inserted', 'inserted', 'updated')"
-    return joined.where(is_newer).select("*", *named(merge_action=action))
+    is_newer = F.isnull("previous.last_update_id") | (
+        F.struct("last_changed_at", "last_update_id") > F.struct("previous.last_changed_at", "previous.last_update_id")
+    )
+    came_by_feed = F.isnull("previous") | (F.col("previous.merge_action") == "inserted")
+    return (
+        latest.join(stored.select("po_id", F.struct("*").alias("previous")), "po_id", "left")
+        .where(is_newer)
+        .withColumn("merge_action", F.when(came_by_feed, "inserted").otherwise("updated"))
+    )

@@ -14,7 +14,6 @@ from provendor.plans.jobs import anomaly_detection, forecasting
 from provendor.plans.reports import lead_times, orders, relations
 from provendor.plans.scope import DEFAULT_SCOPE, Scope
 from provendor.session import run_together
-from provendor.sources.csv_files import empty_table
 from provendor.sources.json_files import read_document, write_document
 from provendor.sources.schemas import ANOMALY_FLAGS, BASE_TABLES, FORECASTS, TableSpec
 from provendor.sources.scratch import output_folder, stage
@@ -141,5 +140,5 @@ class _Dashboard:
 
     def _model_output(self, workflow: str, spec: TableSpec) -> DataFrame:
         if self.model_dir is None:
-            return empty_table(self.spark, spec)
+            return spec.empty(self.spark)
         return read_table(self.spark, f"{self.model_dir}/{workflow}", spec, optional=True)

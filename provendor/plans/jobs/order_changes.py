@@ -3,9 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from provendor.operators.filters import without_resends
-from provendor.operators.risk import DEFAULT_POLICY, SCORE_COLUMNS, RiskPolicy, supplier_profiles
+from provendor.operators.risk import DEFAULT_POLICY, SCORE_COLUMNS, RiskPolicy, risk_moves, supplier_profiles
 from provendor.operators.updates import STORED_ORDERS, as_stored, effective_changes, latest_updates
 from provendor.session import run_together
 from provendor.sources import schemas
@@ -62,7 +62,7 @@ def incremental_risk_refresh(
     def current_scores() -> DataFrame:
         if not scores.exists():
             scores.replace(supplier_profiles(tables, policy))
-        return scores.read().selectExpr("supplier_id", "risk_score AS old_score", "risk_label AS old_label")
+        return scores.read()
 
     def rescore() -> tuple[DataFrame, DataFrame]:
         orders.start_from(tables.orders)
@@ -73,8 +73,7 @@ def incremental_risk_refresh(
     old_scores, (changes, new_scores) = run_together(spark, [current_scores, rescore])
     scores.upsert(new_scores)
     orders.upsert(changes)
-    moved = new_scores.join(old_scores, "supplier_id").where("risk_score != old_score OR risk_label != old_label")
-    return moved.selectExpr("supplier_id", "old_score", "risk_score AS new_score", "old_label", "risk_label AS new_label")
+    return risk_moves(old_scores, new_scores)
 
 
 def _affected_part(tables: Tables, stored_orders: DataFrame, changes: DataFrame) -> Tables:
@@ -82,12 +81,15 @@ def _affected_part(tables: Tables, stored_orders: DataFrame, changes: DataFrame)
 
     Each cut is staged, so for a small feed Spark broadcasts it and filters the next table without shuffling it.
     """
-    owners = changes.selectExpr("explode(array(supplier_id, previous.supplier_id)) AS supplier_id").distinct()
-    of_owners = partial(DataFrame.join, other=owners, on="supplier_id", how="left_semi")
-    columns = list(schemas.ORDERS.columns)
+    owner = F.explode(F.array("supplier_id", "previous.supplier_id")).alias("supplier_id")
+    owners = stage(changes.select(owner).distinct())
+
+    def of_owners(rows: DataFrame) -> DataFrame:
+        return rows.join(owners, "supplier_id", "left_semi")
+
     unchanged = of_owners(stored_orders).join(changes, "po_id", "left_anti")
-    orders = stage(unchanged.select(*columns).union(changes.select(*columns)))
-    receipts = stage(without_resends(tables.receipts.join(orders, "po_id", "left_semi"), schemas.RECEIPTS))
+    orders = stage(unchanged.unionByName(changes.drop("previous")).select(*schemas.ORDERS.columns))
+    receipts = stage(tables.receipts.join(orders, "po_id", "left_semi").select("receipt_id", "po_id", "received_quantity"))
     part = {
         schemas.SUPPLIERS: of_owners(tables.suppliers),
         schemas.ORDERS: orders,

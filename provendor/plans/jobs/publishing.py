@@ -3,8 +3,8 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from provendor.functions.expressions import named
 from provendor.session import run_together
 from provendor.sources.csv_files import read_csv, write_csv
 from provendor.sources.json_files import read_document, write_document
@@ -56,9 +56,9 @@ def _publish(source: DataFrame, spec: TableSpec, version: str) -> dict:
 def checksum(rows: DataFrame) -> tuple[int, int]:
     """The row count and the sum of all row hashes. It ignores row order and needs no shuffle of the rows."""
     # The hash skips nulls, so their positions are hashed as well.
-    row_hash = f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in rows.columns)})"
-    totals = _as_in_csv(rows).agg(*named(size="count(*)", hashes=f"sum(CAST({row_hash} AS DECIMAL(28, 0)))")).first()
-    return totals.size, int(totals.hashes or 0)
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    size, total = _as_in_csv(rows).agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
+    return size, int(total or 0)
 
 
 def count_changed(source: DataFrame, copy: DataFrame) -> int:
@@ -68,5 +68,4 @@ def count_changed(source: DataFrame, copy: DataFrame) -> int:
 
 def _as_in_csv(rows: DataFrame) -> DataFrame:
     """CSV cannot tell empty text from null."""
-    fields = {name: f"nullif(`{name}`, '')" if kind == "string" else f"`{name}`" for name, kind in rows.dtypes}
-    return rows.select(*named(**fields))
+    return rows.withColumns({name: F.nullif(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"})

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provendor.functions.expressions import named
-from provendor.functions.measures import DELAY_DAYS
+from provendor.functions.measures import delay_days
 from provendor.operators import audits, validation
 from provendor.sources.export_records import parse_records
 from provendor.sources.schemas import BASE_TABLES, EXPORT_LINES, ORDERS
@@ -73,5 +72,5 @@ def read_order_exports(spark: SparkSession, data_dir: str, strict: bool = False)
     """
     parsed = parse_records(read_table(spark, data_dir, EXPORT_LINES), ORDERS, strict)
     return parsed.where("NOT is_malformed").select(
-        "line_id", *ORDERS.columns, *named(delay_days=DELAY_DAYS), "unreadable_fields"
+        "line_id", *ORDERS.columns, delay_days().alias("delay_days"), "unreadable_fields"
     )

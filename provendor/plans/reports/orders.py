@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provendor.operators import deliveries, orders, overview
+from provendor.operators import deliveries, orders, overview, prices
 from provendor.operators.filters import filter_orders
 from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, Scope
 from provendor.sources.statements import run_sql
@@ -72,7 +72,7 @@ def order_fulfillment(spark: SparkSession, data_dir: str, scope: Scope = ALL_HIS
 def supplier_cost_variance(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
     """How far each supplier's prices lie from its baseline."""
     tables = Tables.read(spark, data_dir)
-    return orders.supplier_cost_variance(scope.orders(tables), tables.suppliers)
+    return prices.supplier_cost_variance(scope.orders(tables), tables.suppliers)
 
 
 def order_kpis_by_filter(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provendor.models import anomalies
+from provendor.models.receipt_features import inspection_features, receipt_features
 from provendor.operators import inspections
 from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, Scope
 from provendor.sources.tables import Tables
@@ -52,5 +52,4 @@ def defect_type_shift(spark: SparkSession, data_dir: str, scope: Scope = ALL_HIS
 def receipt_anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inspection traced to its receipt, order and supplier, with the four features of the anomaly detector."""
     tables = Tables.read(spark, data_dir)
-    receipts = anomalies.receipt_features(tables.receipts, tables.orders, tables.suppliers)
-    return anomalies.inspection_features(tables.inspections, receipts)
+    return inspection_features(tables.inspections, receipt_features(tables.receipts, tables.orders, tables.suppliers))

@@ -85,7 +85,7 @@ def supplier_quadrants(spark: SparkSession, data_dir: str, policy: RiskPolicy =
 def supplier_kpi_sheet(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
     """All twelve procurement KPIs of every active supplier, as of the scope's today."""
     tables = Tables.read(spark, data_dir)
-    return scorecard.supplier_kpi_sheet(supplier_profiles(tables), tables, scope.today)
+    return scorecard.supplier_kpi_sheet(supplier_profiles(tables), tables.contracts, tables.communications, scope.today)
 
 
 def monthly_risk_history(

@@ -2,10 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provendor.functions.expressions import named
 from provendor.sources import files
 from provendor.sources.schemas import TableSpec
 
@@ -22,7 +21,7 @@ _DIALECT = {
 }
 
 # A file whose fields may hold line breaks cannot be split between tasks, so files are kept small.
-_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_FILE = 250_000
 
 # Enough optional decimals to print any double without an exponent.
 _PLAIN_NUMBER = "0.0" + "#" * 340
@@ -30,14 +29,15 @@ _PLAIN_NUMBER = "0.0" + "#" * 340
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows as a new folder of CSV files, each with a header. Numbers never use exponent notation."""
-    fields = {name: _plain_number(f"`{name}`") if kind == "double" else f"`{name}`" for name, kind in rows.dtypes}
-    writer = rows.select(*named(**fields)).write
-    writer.options(**_DIALECT, dateFormat="yyyy-MM-dd", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    printed = rows.withColumns({name: _plain_number(rows[name]) for name, kind in rows.dtypes if kind == "double"})
+    printed.write.options(**_DIALECT, dateFormat="yyyy-MM-dd", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
-def _plain_number(column: str) -> str:
-    prints_plainly = f"{column} = 0 OR (abs({column}) >= 1e-3 AND abs({column}) < 1e7)"
-    return f"if({prints_plainly}, string({column}), format_number({column}, '{_PLAIN_NUMBER}'))"
+def _plain_number(value: Column) -> Column:
+    # Java prints doubles in this range without an exponent, and does so faster than a number format.
+    prints_plainly = (value == 0) | F.abs(value).between(0.001, 9_999_999)
+    formatted = F.call_function("format_number", value, F.lit(_PLAIN_NUMBER))
+    return F.when(prints_plainly, value.cast("string")).otherwise(formatted)
 
 
 def read_csv(
@@ -50,11 +50,11 @@ def read_csv(
     """
     if not files.exists(spark, path):
         if optional:
-            return empty_table(spark, spec)
+            return spec.empty(spark)
         raise FileNotFoundError(f"No CSV file for {spec.name} at {path}")
     raw = apply_defaults(spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path), spec)
-    dated = coerce_dates(raw, [name for name, kind in spec.columns.items() if kind == "date"], strict)
-    return dated.select(*named(**{name: f"try_cast(`{name}` AS {kind})" for name, kind in spec.columns.items()}))
+    dated = coerce_dates(raw, spec.columns_of("date"), strict)
+    return dated.select(*(F.col(name).try_cast(kind) for name, kind in spec.columns.items()))
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -66,18 +66,13 @@ def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def coerce_dates(rows: DataFrame, columns: Iterable[str], strict: bool = False) -> DataFrame:
     """Turn text columns into dates. Unreadable text becomes null, or fails the query if ``strict``."""
-    dates = {name: f"try_cast(`{name}` AS date)" for name in columns}
+    dates = {name: rows[name].try_cast("date") for name in columns}
     if strict:
-        dates = {name: date_or_error(parsed, f"`{name}`", name) for name, parsed in dates.items()}
-    return rows.withColumns({name: F.expr(parsed) for name, parsed in dates.items()})
+        dates = {name: date_or_error(parsed, rows[name], name) for name, parsed in dates.items()}
+    return rows.withColumns(dates)
 
 
-def date_or_error(parsed: str, raw: str, column: str) -> str:
-    """The ``parsed`` date, or a query failure that names the column and the ``raw`` text that could not be read."""
-    error = f"raise_error(concat('Unreadable date in {column}: ', {raw}))"
-    return f"if({raw} IS NOT NULL AND {parsed} IS NULL, {error}, {parsed})"
-
-
-def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """A table with the declared columns and no rows."""
-    return spark.range(1).select(*named(**{name: f"CAST(NULL AS {kind})" for name, kind in spec.columns.items()})).limit(0)
+def date_or_error(parsed: Column, raw: Column, name: str) -> Column:
+    """The ``parsed`` date, or a query failure that gives the column's ``name`` and the unreadable ``raw`` text."""
+    error = F.raise_error(F.concat(F.lit(f"Unreadable date in {name}: "), raw))
+    return F.when(raw.isNotNull() & parsed.isNull(), error).otherwise(parsed)

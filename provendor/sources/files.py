@@ -23,6 +23,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location, matching))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A description of a file or folder that changes when its content is replaced or added to."""
     system, location = _resolve(spark, path)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+
 # The material categories that reports can be filtered by.
 CATEGORIES = ("Raw Materials", "Packaging", "Electronics", "Logistics", "MRO")
 
@@ -35,6 +37,14 @@ class TableSpec:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
 
+    def columns_of(self, *kinds: str) -> list[str]:
+        """The names of the columns with one of these types."""
+        return [column for column, kind in self.columns.items() if kind in kinds]
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows. The limit tells the optimizer so, and it then skips all work that depends on them."""
+        return spark.createDataFrame([], self.ddl).limit(0)
+
 
 SUPPLIERS = TableSpec(
     name="suppliers",

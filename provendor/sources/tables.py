@@ -12,7 +12,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from provendor.sources import files, schemas
-from provendor.sources.csv_files import empty_table, read_csv
+from provendor.sources.csv_files import read_csv
 from provendor.sources.schemas import TableSpec
 from provendor.sources.versions import find_current
 
@@ -45,7 +45,7 @@ def read_table(
 ) -> DataFrame:
     """Scan a table with its declared schema. ``optional`` and ``strict`` mean the same as for ``read_csv``."""
     if optional and find_table(spark, folder, spec) is None:
-        return empty_table(spark, spec)
+        return spec.empty(spark)
     (path,) = require_tables(spark, folder, [spec])
     if path.endswith(".csv"):
         return read_csv(spark, path, spec, strict=strict)

@@ -5,67 +5,86 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from provendor.sources.csv_files import empty_table
+from provendor.sources import files
+from provendor.sources.json_files import load_document, write_document
 from provendor.sources.schemas import TableSpec
-from provendor.sources.tables import read_table, write_table
-from provendor.sources.versions import all_versions, find_current, is_complete, new_version
+from provendor.sources.versions import find_current, new_version, version_number, version_path
+
+# The snapshot is rewritten once the upserts on top of it have reached this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class UpsertTable:
     """A snapshot plus the sets of rows upserted since, merged when the table is read.
 
-    An upsert writes only its own rows and takes effect as a whole or not at all. After ``compact_after`` upserts the
-    merged rows become the next snapshot, which bounds the work of a read and the rows kept per key.
+    Every write is a new version that holds only its own rows and lists the ``parts`` that now make up the table, so it
+    takes effect as a whole or not at all. At ``max_upserts`` the upserts are merged into one, which bounds the work of
+    a read and the rows kept per key.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, spec: TableSpec, keys: Sequence[str] = (), compact_after: int = 32
+        self, spark: SparkSession, folder: str, spec: TableSpec, keys: Sequence[str] = (), max_upserts: int = 32
     ):
         self.spark = spark
         self.folder = f"{folder}/{spec.name}"
         self.spec = spec
         self.keys = list(keys or [spec.key])
-        self.compact_after = compact_after
+        self.max_upserts = max_upserts
 
     def exists(self) -> bool:
         """Whether any rows, or an empty snapshot, have been stored."""
         return find_current(self.spark, self.folder) is not None
 
+    def parts(self) -> list[int]:
+        """The numbers of the versions that make up the table: the snapshot, then the upserts in order."""
+        version = find_current(self.spark, self.folder)
+        return load_document(self.spark, f"{version}/parts.json") if version else []
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with new_version(self.spark, self.folder) as snapshot:
-            write_table(rows, snapshot, self.spec)
+        self._write(rows, on_top_of=[])
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace or add ``rows``, which must hold each key once. Repeating an upsert changes nothing."""
-        snapshot = find_current(self.spark, self.folder)
-        if snapshot is None:
-            self.replace(rows)
+        snapshot, *upserts = self._write(rows, on_top_of=self.parts())
+        if len(upserts) < self.max_upserts:
             return
-        sequence = len(self._upserts(snapshot)) + 1
-        with new_version(self.spark, f"{snapshot}/upserts") as target:
-            rows.select(*self.spec.columns, F.lit(sequence).alias("_sequence")).write.parquet(target)
-        if sequence >= self.compact_after:
+        if sum(map(self._size, upserts)) >= _REWRITE_SHARE * self._size(snapshot):
             self.replace(self.read())
+        else:
+            self._write(self._newest_per_key(upserts), on_top_of=[snapshot])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those with a key among ``only``. Later writes do not alter the returned frame."""
-        snapshot = find_current(self.spark, self.folder)
-        if snapshot is None:
-            return empty_table(self.spark, self.spec)
-        rows = self._restrict(read_table(self.spark, snapshot, self.spec), only)
-        upserts = self._upserts(snapshot)
-        if not upserts:
+        parts = self.parts()
+        if not parts:
+            return self.spec.empty(self.spark)
+        rows = self._scan(parts[:1], only)
+        if upserts := parts[1:]:
+            untouched = rows.join(self._scan(upserts, only), self.keys, "left_anti")
+            rows = untouched.unionByName(self._newest_per_key(upserts, only))
+        return rows.select(*self.spec.columns)
+
+    def _write(self, rows: DataFrame, on_top_of: list[int]) -> list[int]:
+        with new_version(self.spark, self.folder) as version:
+            part = version_number(version)
+            rows.select(*self.spec.columns, F.lit(part).alias("_part")).write.parquet(self._path(part))
+            write_document(self.spark, f"{version}/parts.json", [*on_top_of, part])
+        return [*on_top_of, part]
+
+    def _newest_per_key(self, parts: Sequence[int], only: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts, only)
+        if len(parts) == 1:
             return rows
-        changed = self._restrict(self.spark.read.schema(f"{self.spec.ddl}, _sequence int").parquet(*upserts), only)
-        untouched = rows.join(changed, self.keys, "left_anti")
-        if len(upserts) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_sequence")))
-            changed = changed.withColumn("_age", age).where("_age = 1")
-        return changed.select(*self.spec.columns).unionByName(untouched)
-
-    def _restrict(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _scan(self, parts: Sequence[int], only: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.spec.ddl}, _part int").parquet(*map(self._path, parts))
         return rows if only is None else rows.join(only.select(*self.keys), self.keys, "left_semi")
 
-    def _upserts(self, snapshot: str) -> list[str]:
-        return [path for path in all_versions(self.spark, f"{snapshot}/upserts") if is_complete(self.spark, path)]
+    def _size(self, part: int) -> int:
+        return files.size_in_bytes(self.spark, self._path(part))
+
+    def _path(self, part: int) -> str:
+        return f"{version_path(self.folder, part)}/rows.parquet"

@@ -16,11 +16,6 @@ _VERSION_NAME = "v" + "[0-9]" * 8
 _MARKER = "_COMPLETE"
 
 
-def all_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of all versions, complete or not, oldest first."""
-    return [f"{folder}/{name}" for name in files.list_names(spark, folder, _VERSION_NAME)]
-
-
 def is_complete(spark: SparkSession, version: str) -> bool:
     """Whether the job that wrote a version finished."""
     return files.exists(spark, f"{version}/{_MARKER}")
@@ -31,9 +26,14 @@ def mark_complete(spark: SparkSession, version: str) -> None:
     files.create_file(spark, f"{version}/{_MARKER}")
 
 
+def find_latest(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest version, complete or not."""
+    return next(_newest_first(spark, folder), None)
+
+
 def find_current(spark: SparkSession, folder: str) -> str | None:
     """The path of the version in force, if anything was published."""
-    return next((version for version in reversed(all_versions(spark, folder)) if is_complete(spark, version)), None)
+    return next((version for version in _newest_first(spark, folder) if is_complete(spark, version)), None)
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
@@ -46,9 +46,18 @@ def current_version(spark: SparkSession, folder: str) -> str:
 
 def next_version(spark: SparkSession, folder: str) -> str:
     """The path for a version that follows all earlier attempts."""
-    earlier = all_versions(spark, folder)
-    latest = int(earlier[-1].rpartition("/v")[2]) if earlier else 0
-    return f"{folder}/v{latest + 1:08d}"
+    latest = find_latest(spark, folder)
+    return version_path(folder, version_number(latest) + 1 if latest else 1)
+
+
+def version_path(folder: str, number: int) -> str:
+    """The path of the version with a given number."""
+    return f"{folder}/v{number:08d}"
+
+
+def version_number(version: str) -> int:
+    """The number in the path of a version."""
+    return int(version.rpartition("/v")[2])
 
 
 @contextmanager
@@ -57,3 +66,7 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     version = next_version(spark, folder)
     yield version
     mark_complete(spark, version)
+
+
+def _newest_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    return (f"{folder}/{name}" for name in reversed(files.list_names(spark, folder, _VERSION_NAME)))

@@ -28,7 +28,7 @@ def stream_response_sla(
 
     The stream remembers the ids it has seen and the weekly counts; each batch upserts the weeks that it touched.
     """
-    contacts = read_feed(spark, data_dir, COMMUNICATIONS, pace).drop("supplier_id", "subject", "priority")
+    contacts = read_feed(spark, data_dir, COMMUNICATIONS, pace)
     weeks = UpsertTable(spark, output_folder(spark, output_dir), WEEKLY_SLA, keys=["week_start", "channel"])
     run_stream(weekly_response_sla(contacts), f"{weeks.folder}/progress", lambda batch, _: weeks.upsert(batch), pace)
     return weeks.read()

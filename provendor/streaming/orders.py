@@ -3,27 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from provendor.functions.exact import round_half_even
-from provendor.functions.expressions import named, percent
-from provendor.functions.measures import COMPLETED, LATE, ON_TIME, OPEN
+from provendor.functions.arithmetic import percent, round_half_even
+from provendor.functions.measures import is_completed, is_late, is_on_time, is_open
 from provendor.operators.filters import having
 from provendor.plans.jobs.order_changes import OrderStore
 from provendor.session import run_together
 from provendor.sources.schemas import ORDER_UPDATES, TableSpec
-from provendor.sources.scratch import output_folder, stage
+from provendor.sources.scratch import cached, output_folder
 from provendor.sources.tables import Tables
 from provendor.sources.upserts import UpsertTable
 from provendor.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
 
-# Each stored count, and the orders that it counts.
-_COUNTS = {
-    "order_count": "true",
-    "open_orders": OPEN,
-    "completed_orders": COMPLETED,
-    "sla_breach_count": f"{COMPLETED} AND {LATE}",
-    "on_time_orders": f"{COMPLETED} AND {ON_TIME}",
-}
+_COUNTS = ("order_count", "open_orders", "completed_orders", "sla_breach_count", "on_time_orders")
 
 DELIVERY_KPIS = TableSpec(
     "delivery_kpis",
@@ -67,13 +60,13 @@ def stream_delivery_kpis(
             kpis.replace(_totals(_contributions(orders, 1), batch_id=-1))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = stage(store.changes_in(batch))
-        moves = _contributions(changes, 1).union(_contributions(changes.select("previous.*"), -1))
-        stored = kpis.read(only=moves.select("supplier_id").distinct())
-        # The counts go first. If the job stops before the orders follow, ``last_batch`` shows that they are done.
-        totals = _totals(moves.unionByName(stored.select(*moves.columns)), batch_id)
-        kpis.upsert(totals.where(f"NOT counted_batch <=> {batch_id}"))
-        store.upsert(changes)
+        with cached(store.changes_in(batch)) as changes:
+            moves = _contributions(changes, 1).union(_contributions(changes.select("previous.*"), -1))
+            stored = kpis.read(only=moves.select("supplier_id").distinct())
+            totals = _totals(moves.unionByName(stored.select(*moves.columns)), batch_id)
+            # The counts go first. If the job stops before the orders follow, ``last_batch`` shows that they are done.
+            kpis.upsert(totals.where(~F.col("counted_batch").eqNullSafe(batch_id)))
+            store.upsert(changes)
 
     run_together(spark, [partial(store.start_from, orders), start_counts])
     run_stream(updates, f"{kpis.folder}/progress", apply, pace)
@@ -81,16 +74,17 @@ def stream_delivery_kpis(
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
-    counts = {name: f"if({counted}, {sign}L, 0L)" for name, counted in _COUNTS.items()}
-    return having(orders, "supplier_id").select("supplier_id", *named(**counts, last_batch="bigint(NULL)"))
+    """What each order adds to its supplier's counts, or with a ``sign`` of -1 withdraws from them."""
+    completed = is_completed()
+    conditions = (F.lit(True), is_open(), completed, completed & is_late(), completed & is_on_time())
+    counts = [F.when(holds, sign).otherwise(0).alias(name) for name, holds in zip(_COUNTS, conditions, strict=True)]
+    return having(orders, "supplier_id").select("supplier_id", *counts, F.lit(None).cast("bigint").alias("last_batch"))
 
 
 def _totals(contributions: DataFrame, batch_id: int) -> DataFrame:
     return contributions.groupBy("supplier_id").agg(
-        *named(
-            **{name: f"sum({name})" for name in _COUNTS},
-            on_time_rate=round_half_even(percent("sum(on_time_orders)", "sum(completed_orders)"), 2),
-            counted_batch="max(last_batch)",
-            last_batch=f"{batch_id}L",
-        )
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        round_half_even(percent(F.sum("on_time_orders"), F.sum("completed_orders")), 2).alias("on_time_rate"),
+        F.max("last_batch").alias("counted_batch"),
+        F.lit(batch_id).cast("bigint").alias("last_batch"),
     )

@@ -1,16 +1,15 @@
 """Receipts and their inspections followed live."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from provendor.functions.expressions import named
-from provendor.models import anomalies
-from provendor.operators.filters import having, without_resends
+from provendor.models.anomalies import Detector
+from provendor.models.receipt_features import FEATURES, inspection_features, receipt_features
+from provendor.operators.filters import having
 from provendor.plans.jobs import anomaly_detection
 from provendor.session import run_together
 from provendor.sources.schemas import ANOMALY_FLAGS, INSPECTIONS, RECEIPTS, TableSpec
-from provendor.sources.scratch import checkpoint, output_folder, stage
+from provendor.sources.scratch import cached, output_folder, stage
 from provendor.sources.tables import Tables
 from provendor.sources.upserts import UpsertTable
 from provendor.sources.versions import current_version, find_current, new_version
@@ -49,13 +48,17 @@ def receipt_status(receipts: DataFrame, inspections: DataFrame) -> DataFrame:
     Both inputs feed one aggregation instead of a join. The state is then one row per receipt id, an inspection may
     come first, and a receipt is shown while it still waits.
     """
-    arrivals = receipts.selectExpr("receipt_id", "struct(po_id, received_date) AS receipt")
-    findings = having(inspections, "receipt_id").selectExpr(
-        "receipt_id", "inspection_id", "struct(inspection_date, inspection_id, inspection_result, defect_rate_pct) AS finding"
-    )
-    events = arrivals.unionByName(without_resends(findings, INSPECTIONS), allowMissingColumns=True)
-    known = events.groupBy("receipt_id").agg(
-        *named(receipt="max(receipt)", inspection_count="count(inspection_id)", latest="max(finding)")
+    finding = F.struct("inspection_date", "inspection_id", "inspection_result", "defect_rate_pct").alias("finding")
+    findings = having(inspections, "receipt_id").dropDuplicates(["inspection_id"]).select("receipt_id", finding)
+    known = (
+        receipts.select("receipt_id", F.struct("po_id", "received_date").alias("receipt"))
+        .unionByName(findings, allowMissingColumns=True)
+        .groupBy("receipt_id")
+        .agg(
+            F.max("receipt").alias("receipt"),
+            F.count("finding").alias("inspection_count"),
+            F.max("finding").alias("latest"),
+        )
     )
     return having(known, "receipt").select(
         "receipt_id",
@@ -65,7 +68,7 @@ def receipt_status(receipts: DataFrame, inspections: DataFrame) -> DataFrame:
         "latest.inspection_id",
         "latest.inspection_result",
         "latest.defect_rate_pct",
-        *named(days_to_inspection="datediff(latest.inspection_date, receipt.received_date)"),
+        F.datediff("latest.inspection_date", "receipt.received_date").alias("days_to_inspection"),
     )
 
 
@@ -83,18 +86,19 @@ def stream_anomaly_scoring(
     starts. Both result tables are keyed by inspection, so resent rows count once without any stream state.
     """
     tables, folder = Tables.read(spark, data_dir), output_folder(spark, output_dir)
-    receipts = stage(anomalies.receipt_features(tables.receipts, tables.orders, tables.suppliers))
+    receipts = stage(receipt_features(tables.receipts, tables.orders, tables.suppliers))
     detectors = f"{model_dir}/{anomaly_detection.OUTPUT}" if model_dir else f"{folder}/stream_detector"
     if model_dir is None and find_current(spark, detectors) is None:
-        trained, _ = anomalies.detect(anomalies.inspection_features(tables.inspections, receipts))
+        history = stage(inspection_features(tables.inspections, receipts).select("inspection_id", *FEATURES))
         with new_version(spark, detectors) as version:
-            trained.save(spark, f"{version}/{anomaly_detection.DETECTOR_FILE}")
-    detector = anomalies.Detector.load(spark, f"{current_version(spark, detectors)}/{anomaly_detection.DETECTOR_FILE}")
+            Detector.fit(history).save(spark, f"{version}/{anomaly_detection.DETECTOR_FILE}")
+    detector = Detector.load(spark, f"{current_version(spark, detectors)}/{anomaly_detection.DETECTOR_FILE}")
     scored, alerts = UpsertTable(spark, folder, SCORED_INSPECTIONS), UpsertTable(spark, folder, ANOMALY_ALERTS)
 
     def score(batch: DataFrame, _: int) -> None:
-        flags = checkpoint(detector.flag(anomalies.inspection_features(batch, receipts)))
-        run_together(spark, [partial(scored.upsert, flags), partial(alerts.upsert, flags.where("is_anomaly = 1"))])
+        with cached(detector.flag(inspection_features(batch, receipts))) as flags:
+            scored.upsert(flags)
+            alerts.upsert(flags.where("is_anomaly = 1"))
 
     inspections = read_feed(spark, data_dir, INSPECTIONS, pace).select("inspection_id", "receipt_id", "defect_rate_pct")
     run_stream(inspections, f"{scored.folder}/progress", score, pace)
@@ -102,7 +106,7 @@ def stream_anomaly_scoring(
         "inspection_id",
         "receipt_id",
         "supplier_id",
-        *named(is_scored="anomaly_score IS NOT NULL"),
+        F.isnotnull("anomaly_score").alias("is_scored"),
         "anomaly_score",
         "is_anomaly",
     )
