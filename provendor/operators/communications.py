@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from provendor.functions.arithmetic import exact_mean, percent, settle
 from provendor.functions.measures import headline, is_resolved
-from provendor.operators.filters import having, once_each
+from provendor.operators.filters import having, once_each, without_resends
 from provendor.operators.joins import with_supplier
 from provendor.operators.ranking import top, with_share
 
@@ -53,7 +53,7 @@ def _sla_figures() -> list[Column]:
 def timed_contacts(communications: DataFrame) -> DataFrame:
     """Each resolved contact that has a supplier and a response time, once."""
     timed = having(communications.where(is_resolved()), "supplier_id", "response_time_hours")
-    return timed.dropDuplicates(["comm_id", "supplier_id"])
+    return without_resends(timed, "comm_id", "supplier_id")
 
 
 def supplier_response_time(communications: DataFrame) -> DataFrame:

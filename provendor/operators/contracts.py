@@ -1,13 +1,13 @@
 """Contract expiry, gaps in cover, and deliveries measured against the contract in force."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provendor.functions.arithmetic import exact_sum
-from provendor.functions.measures import ends_within, lead_time
-from provendor.operators.filters import completed_orders, having
+from provendor.functions.measures import ends_within, is_open, lead_time
+from provendor.operators.filters import completed_orders, having, without_resends
 from provendor.operators.joins import orders_with_periods, with_supplier
 from provendor.operators.ranking import in_order, with_place
 
@@ -89,6 +89,34 @@ def contract_lapses(contracts: DataFrame, orders: DataFrame, today: date) -> Dat
     )
 
 
+def renewal_exposure(
+    contracts: DataFrame, orders: DataFrame, suppliers: DataFrame, today: date, days: int = 90
+) -> DataFrame:
+    """Suppliers whose cover runs out within ``days`` with no contract to follow on, and how much is bought from them.
+
+    Unlike ``expiring_contracts``, this leaves out what has been renewed already. ``yearly_spend`` is the value booked
+    in the last 365 days, Cancelled orders aside.
+    """
+    running_out = (
+        uncovered_periods(contracts, today + timedelta(days=days + 1))
+        .where(F.col("first_day") > today)
+        .groupBy("supplier_id")
+        .agg(F.date_sub(F.min("first_day"), 1).alias("covered_until"))
+    )
+    is_recent = F.datediff(F.lit(today), "order_date").between(0, 364) & ~F.col("status").eqNullSafe("Cancelled")
+    business = orders.groupBy("supplier_id").agg(
+        F.count_if(is_open()).alias("open_orders"), exact_sum(F.when(is_recent, F.col("total_value"))).alias("spend")
+    )
+    return with_supplier(running_out.join(business, "supplier_id", "left"), suppliers, "name").select(
+        "supplier_id",
+        "name",
+        "covered_until",
+        F.datediff("covered_until", F.lit(today)).alias("days_left"),
+        F.zeroifnull("open_orders").alias("open_orders"),
+        F.zeroifnull("spend").alias("yearly_spend"),
+    )
+
+
 def governing_periods(contracts: DataFrame) -> DataFrame:
     """Cut each supplier's overlapping terms into separate periods, each with the ``contract`` that governs it.
 
@@ -145,7 +173,7 @@ def contract_sla_compliance(
     """
     worst_per_receipt = inspections.groupBy("receipt_id").agg(F.max("defect_rate_pct").alias("defect_rate"))
     worst_per_order = (
-        receipts.dropDuplicates(["receipt_id"])
+        without_resends(receipts, "receipt_id")
         .join(worst_per_receipt, "receipt_id")
         .groupBy("po_id")
         .agg(F.max("defect_rate").alias("defect_rate"))

@@ -57,6 +57,15 @@ def once_each(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     return rows.select(key, *columns).distinct()
 
 
+def without_resends(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like ``once_each``, but for all columns; Spark still reads only those that are used later.
+
+    Naming a row's link among the ``keys`` lets Spark aggregate by hash, which it cannot do for text that is no key.
+    ``dropDuplicates`` gives the same plan, but Spark fails on ``exceptAll`` over its result.
+    """
+    return rows.groupBy(*keys).agg(*(F.first(column).alias(column) for column in rows.columns if column not in keys))
+
+
 def and_overall(*labels: Column) -> Column:
     """Repeat a row under each of its ``labels`` and under "All", so that one aggregation also gives the totals."""
     return F.explode(F.array(*labels, F.lit(ALL)))

@@ -7,6 +7,8 @@ cannot do so next to an aggregate on the join key, as is common for suppliers, s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provendor.operators.filters import without_resends
+
 # A supplier is spread over one salt value for each 1/4096 of the orders it holds, so at most 2048 are salted.
 _SLICES = 4096
 
@@ -46,12 +48,12 @@ def with_supplier(rows: DataFrame, suppliers: DataFrame, *columns: Column | str)
 
 def receipts_with_orders(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     """Each receipt of one of ``orders``, once, with the order's columns."""
-    return receipts.dropDuplicates(["receipt_id", "po_id"]).join(orders, "po_id")
+    return without_resends(receipts, "receipt_id", "po_id").join(orders, "po_id")
 
 
 def inspections_with_receipts(inspections: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each inspection of one of ``receipts``, once, with the receipt's columns. The receipts must not repeat."""
-    return inspections.dropDuplicates(["inspection_id", "receipt_id"]).join(receipts, "receipt_id")
+    return without_resends(inspections, "inspection_id", "receipt_id").join(receipts, "receipt_id")
 
 
 def inspections_with_orders(inspections: DataFrame, receipts: DataFrame, orders: DataFrame) -> DataFrame:

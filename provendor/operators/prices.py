@@ -1,9 +1,10 @@
 """Prices paid against each supplier's baseline price."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provendor.functions.arithmetic import exact_mean, percent, zero_if_tiny
+from provendor.functions.measures import month_of
 from provendor.operators.filters import having
 from provendor.operators.joins import lookup
 
@@ -30,6 +31,26 @@ def supplier_cost_variance(orders: DataFrame, suppliers: DataFrame) -> DataFrame
     )
 
 
+def monthly_price_drift(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Mean cost variance per order category and month, and its change in points since that month a year earlier.
+
+    Measuring against each supplier's own baseline keeps a shift between cheap and dear suppliers out of the figure.
+    """
+    variance = cost_variance(F.col("unit_price"))
+    months = (
+        _priced_orders(having(orders, "category", "order_date"), suppliers)
+        .groupBy("category", month_of("order_date"))
+        .agg(
+            F.count("*").alias("order_count"),
+            percent(F.count_if(variance > 0), F.count("*")).alias("above_baseline_pct"),
+            exact_mean(variance).alias("avg_cost_variance_pct"),
+        )
+    )
+    year_before = Window.partitionBy("category", F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
+    mean = F.col("avg_cost_variance_pct")
+    return months.withColumn("change_on_year", mean - F.first(mean).over(year_before))
+
+
 def _priced_orders(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The orders that have a price and a baseline to compare it with."""
     baselines = suppliers.where("baseline_price_index != 0").select("supplier_id", "name", "baseline_price_index")

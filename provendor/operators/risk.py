@@ -16,7 +16,7 @@ from provendor.functions.measures import (
     receipt_fulfillment,
 )
 from provendor.operators.communications import supplier_response_time
-from provendor.operators.filters import active_suppliers, having
+from provendor.operators.filters import active_suppliers, having, without_resends
 from provendor.sources.tables import Tables
 
 RISK_LABELS = ("High", "Medium", "Low")
@@ -116,8 +116,8 @@ def receipt_stats(orders: DataFrame, receipts: DataFrame, inspections: DataFrame
     """
     findings = (
         having(inspections, "receipt_id")
-        .withColumn("is_failed", is_failed())
-        .dropDuplicates(["inspection_id", "receipt_id"])
+        .select("inspection_id", "receipt_id", "defect_rate_pct", is_failed().alias("is_failed"))
+        .transform(without_resends, "inspection_id", "receipt_id")
         .groupBy("receipt_id")
         .agg(
             F.count("*").alias("inspected"),
@@ -126,7 +126,7 @@ def receipt_stats(orders: DataFrame, receipts: DataFrame, inspections: DataFrame
             exact_sum("defect_rate_pct").alias("rate_total"),
         )
     )
-    received = receipts.dropDuplicates(["receipt_id"]).join(findings, "receipt_id", "left").join(orders, "po_id")
+    received = without_resends(receipts, "receipt_id").join(findings, "receipt_id", "left").join(orders, "po_id")
     return received.groupBy("supplier_id").agg(
         exact_mean("rate_total", count=F.sum("rated")).alias("avg_defect_rate"),
         percent(F.sum("failed"), F.sum("inspected")).alias("rejection_rate_pct"),
@@ -171,6 +171,12 @@ def with_contract_compliance(profiles: DataFrame, contracts: DataFrame) -> DataF
     return profiles.join(flags, "supplier_id", "left").fillna(0, "contract_compliance")
 
 
+def with_risk_label(per_supplier: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each supplier's ``risk_label``. One that was not scored, being inactive or unknown, counts as Inactive."""
+    labelled = per_supplier.join(profiles.select("supplier_id", "risk_label"), "supplier_id", "left")
+    return labelled.fillna("Inactive", "risk_label")
+
+
 def risk_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """The suppliers whose score or label differs between two sets of risk scores."""
     old = before.select("supplier_id", F.col("risk_score").alias("old_score"), F.col("risk_label").alias("old_label"))

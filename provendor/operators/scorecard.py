@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from provendor.functions.arithmetic import (
     clip,
     exact_mean,
+    exact_sum,
     percent,
     round_half_even,
     sample_variance,
     settle,
     zero_if_tiny,
 )
-from provendor.functions.measures import ends_within, headline
+from provendor.functions.measures import ends_within, headline, is_open
 from provendor.operators.communications import stale_communications
 from provendor.operators.contracts import EXPIRY_WARNING_DAYS
 from provendor.operators.filters import and_overall, having
 from provendor.operators.prices import cost_variance
 from provendor.operators.ranking import in_order, with_place
+from provendor.operators.risk import with_risk_label
 from provendor.sources.schemas import CATEGORIES
 
 # What the charts show where there is nothing to measure.
@@ -181,6 +183,30 @@ def supplier_kpi_sheet(profiles: DataFrame, contracts: DataFrame, communications
     )
 
 
+def open_orders_by_risk(profiles: DataFrame, orders: DataFrame, today: date) -> DataFrame:
+    """Number and value of the Pending orders, and how many are past their promised day, per supplier risk label."""
+    per_supplier = (
+        having(orders, "supplier_id")
+        .where(is_open())
+        .groupBy("supplier_id")
+        .agg(
+            F.count("*").alias("pending"),
+            F.count_if(F.col("expected_delivery") < today).alias("overdue"),
+            exact_sum("total_value").alias("booked"),
+        )
+    )
+    return (
+        with_risk_label(per_supplier, profiles)
+        .groupBy("risk_label")
+        .agg(
+            F.count("*").alias("supplier_count"),
+            F.sum("pending").alias("open_orders"),
+            F.sum("overdue").alias("overdue_orders"),
+            F.zeroifnull(exact_sum("booked")).alias("open_value"),
+        )
+    )
+
+
 def _quality_rating(defect_rate: Column) -> Column:
     return F.greatest(100 - 5 * defect_rate, F.lit(0))
 

@@ -75,6 +75,12 @@ def supplier_cost_variance(spark: SparkSession, data_dir: str, scope: Scope = AL
     return prices.supplier_cost_variance(scope.orders(tables), tables.suppliers)
 
 
+def monthly_price_drift(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
+    """How prices move against the suppliers' baselines month by month, to time renegotiations."""
+    tables = Tables.read(spark, data_dir)
+    return prices.monthly_price_drift(scope.orders(tables), tables.suppliers)
+
+
 def order_kpis_by_filter(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The order KPIs for every category and period that a user can pick, so that a click needs no new scan."""
     return orders.order_kpis_by_filter(scope.orders_of_any_category(Tables.read(spark, data_dir)))

@@ -55,3 +55,9 @@ def contract_lapses(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTO
     """Periods in which a supplier had no contract in force, and what was ordered during them."""
     tables = Tables.read(spark, data_dir)
     return contracts.contract_lapses(tables.contracts, scope.orders(tables), scope.today)
+
+
+def renewal_exposure(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
+    """Suppliers that will be without a contract within 90 days, and how much business depends on them."""
+    tables = Tables.read(spark, data_dir)
+    return contracts.renewal_exposure(tables.contracts, scope.orders(tables), tables.suppliers, scope.today)

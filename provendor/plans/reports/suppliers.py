@@ -1,8 +1,6 @@
 """Risk and scorecard reports. They cover all active suppliers and all history."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provendor.operators import scorecard
@@ -43,13 +41,14 @@ def supplier_scorecard(spark: SparkSession, data_dir: str, policy: RiskPolicy =
 def scorecard_page(
     spark: SparkSession,
     data_dir: str,
-    where: Column | str = "risk_label = 'High'",
-    order: Sequence[Column | str] | None = None,
+    where: str = "risk_label = 'High'",
+    sort_by: str = "risk_score",
+    descending: bool = True,
     page: int = 2,
     size: int = 10,
 ) -> DataFrame:
     """One page of the filtered scorecard, by default the second of the High-risk suppliers, riskiest first."""
-    order = [F.desc("risk_score")] if order is None else order
+    order = [F.desc(sort_by) if descending else F.asc_nulls_last(sort_by)]
     return scorecard.scorecard_page(supplier_scorecard(spark, data_dir), where, order, page, size)
 
 
@@ -88,6 +87,14 @@ def supplier_kpi_sheet(spark: SparkSession, data_dir: str, scope: Scope = ALL_HI
     return scorecard.supplier_kpi_sheet(supplier_profiles(tables), tables.contracts, tables.communications, scope.today)
 
 
+def open_orders_by_risk(
+    spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY, policy: RiskPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """How much of what is on order rests on High, Medium and Low risk suppliers."""
+    tables = Tables.read(spark, data_dir)
+    return scorecard.open_orders_by_risk(supplier_profiles(tables, policy), scope.orders(tables), scope.today)
+
+
 def monthly_risk_history(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, policy: RiskPolicy = DEFAULT_POLICY
 ) -> DataFrame:
