@@ -11,7 +11,9 @@ from provendor.operators.ranking import in_order, with_place
 SEED = 42
 TEST_SHARE = 0.2
 
-_ROWS_PER_FITTING_TASK = 200_000
+# The least work, in rows times trees, that is worth a task of its own, and the most rows that a task should hold.
+_MIN_TASK_WORK = 150_000
+_MAX_TASK_ROWS = 1_000_000
 
 
 def draw(key: str, seed: int) -> Column:
@@ -40,13 +42,15 @@ def stratified_split(
     return shuffled.withColumn("is_test", is_test).drop("_place")
 
 
-def arrange_for_fitting(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Give about ``size`` training rows a layout that depends only on their keys.
+def arrange_for_fitting(rows: DataFrame, key: str, size: int, trees: int, concurrent_fits: int = 1) -> DataFrame:
+    """Lay out about ``size`` training rows by their keys, for a forest of so many ``trees``.
 
     MLlib draws bootstrap samples by position, so a fixed layout makes a fit repeatable and safe to retry. Each
-    partition also sends a histogram for every tree node, so there are no more partitions than the rows call for.
+    partition also sends a histogram for every tree node, so there are just enough to use this fit's share of the cores.
     """
-    return rows.repartition(max(math.ceil(size / _ROWS_PER_FITTING_TASK), 1), key).sortWithinPartitions(key)
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
+    partitions = max(min(size * trees // _MIN_TASK_WORK, cores), math.ceil(size / _MAX_TASK_ROWS), 1)
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
