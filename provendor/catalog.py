@@ -11,6 +11,7 @@ from provendor.plans.jobs import (
     order_changes,
     publishing,
     risk_classification,
+    risk_refresh,
     serving,
 )
 from provendor.plans.reports import checks, lead_times, orders, quality, relations, suppliers
@@ -106,7 +107,7 @@ JOBS = {
         loading.load_csv_exports,
         publishing.publish_base_tables,
         order_changes.merge_order_updates,
-        order_changes.incremental_risk_refresh,
+        risk_refresh.incremental_risk_refresh,
         dashboard.refresh_dashboard,
         end_to_end.exports_to_dashboard,
     ),

@@ -19,7 +19,7 @@ def exact_sum(value: Column | str) -> Column:
 
     It is exact for values with up to six decimals and totals up to 9e9, and as precise as a plain sum otherwise.
     """
-    millionths, remainder = _split_sums(value)
+    millionths, remainder = map(F.sum, split_millionths(value))
     return millionths / _MILLION + remainder
 
 
@@ -28,15 +28,20 @@ def exact_mean(value: Column | str, count: Column | None = None, over: WindowSpe
 
     If ``value`` holds subtotals, ``count`` is the aggregate that tells how many values they stand for.
     """
-    parts = [*_split_sums(value), F.count(value) if count is None else count]
-    millionths, remainder, size = parts if over is None else (part.over(over) for part in parts)
-    return F.try_divide(millionths + remainder * _MILLION, size * _MILLION)
+    parts = [*map(F.sum, split_millionths(value)), F.count(value) if count is None else count]
+    return mean_of_parts(*(part if over is None else part.over(over) for part in parts))
 
 
-def _split_sums(value: Column | str) -> tuple[Column, Column]:
+def split_millionths(value: Column | str) -> tuple[Column, Column]:
+    """A value's whole millionths, and the remainder, which is 0 for a value with up to six decimals."""
     value = _column(value)
     millionths = F.rint(value * _MILLION)
-    return F.sum(millionths), F.sum(value - millionths / _MILLION)
+    return millionths, value - millionths / _MILLION
+
+
+def mean_of_parts(millionths: Column | str, remainder: Column | str, count: Column | str) -> Column:
+    """The mean of ``count`` values from the two totals of their ``split_millionths``; null for a count of 0."""
+    return F.try_divide(_column(millionths) + _column(remainder) * _MILLION, _column(count) * _MILLION)
 
 
 def round_half_even(value: Column | str, places: int) -> Column:

@@ -108,12 +108,8 @@ def order_stats(orders: DataFrame) -> DataFrame:
     )
 
 
-def receipt_stats(orders: DataFrame, receipts: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Each supplier's defect, rejection and fulfilment figures.
-
-    Inspections are summed per receipt first. Receipts and orders are then joined once for all figures, and a receipt
-    that was inspected twice still counts once towards fulfilment.
-    """
+def receipt_findings(receipts: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Each receipt once, with how often it was inspected, failed and rated, and the total of its defect rates."""
     findings = (
         having(inspections, "receipt_id")
         .select("inspection_id", "receipt_id", "defect_rate_pct", is_failed().alias("is_failed"))
@@ -126,7 +122,16 @@ def receipt_stats(orders: DataFrame, receipts: DataFrame, inspections: DataFrame
             exact_sum("defect_rate_pct").alias("rate_total"),
         )
     )
-    received = without_resends(receipts, "receipt_id").join(findings, "receipt_id", "left").join(orders, "po_id")
+    return without_resends(receipts, "receipt_id").join(findings, "receipt_id", "left")
+
+
+def receipt_stats(orders: DataFrame, receipts: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Each supplier's defect, rejection and fulfilment figures.
+
+    Inspections are summed per receipt first. Receipts and orders are then joined once for all figures, and a receipt
+    that was inspected twice still counts once towards fulfilment.
+    """
+    received = receipt_findings(receipts, inspections).join(orders, "po_id")
     return received.groupBy("supplier_id").agg(
         exact_mean("rate_total", count=F.sum("rated")).alias("avg_defect_rate"),
         percent(F.sum("failed"), F.sum("inspected")).alias("rejection_rate_pct"),
@@ -175,11 +180,3 @@ def with_risk_label(per_supplier: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each supplier's ``risk_label``. One that was not scored, being inactive or unknown, counts as Inactive."""
     labelled = per_supplier.join(profiles.select("supplier_id", "risk_label"), "supplier_id", "left")
     return labelled.fillna("Inactive", "risk_label")
-
-
-def risk_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The suppliers whose score or label differs between two sets of risk scores."""
-    old = before.select("supplier_id", F.col("risk_score").alias("old_score"), F.col("risk_label").alias("old_label"))
-    new = after.select("supplier_id", F.col("risk_score").alias("new_score"), F.col("risk_label").alias("new_label"))
-    moved = new.join(old, "supplier_id").where("new_score != old_score OR new_label != old_label")
-    return moved.select("supplier_id", "old_score", "new_score", "old_label", "new_label")

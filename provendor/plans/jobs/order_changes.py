@@ -1,21 +1,13 @@
-"""Keeping stored orders and risk scores up to date from the feed of order changes."""
-
-from functools import partial
+"""Keeping the stored orders up to date from the feed of order changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from provendor.operators.risk import DEFAULT_POLICY, SCORE_COLUMNS, RiskPolicy, risk_moves, supplier_profiles
 from provendor.operators.updates import STORED_ORDERS, as_stored, effective_changes, latest_updates
-from provendor.session import run_together
-from provendor.sources import schemas
-from provendor.sources.schemas import ORDER_UPDATES, RISK_SCORES, TableSpec
-from provendor.sources.scratch import output_folder, stage
+from provendor.sources.schemas import ORDER_UPDATES
+from provendor.sources.scratch import output_folder
 from provendor.sources.tables import Tables, read_table
 from provendor.sources.upserts import UpsertTable
 
-STORED_SCORES = TableSpec(RISK_SCORES.name, {column: RISK_SCORES.columns[column] for column in SCORE_COLUMNS})
-
 
 class OrderStore(UpsertTable):
     """The stored orders table. Applying changes writes only the orders that they alter."""
@@ -45,56 +37,3 @@ def merge_order_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     store.start_from(Tables.read(spark, data_dir).orders)
     store.apply(updates)
     return store.read().drop("last_changed_at")
-
-
-def incremental_risk_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: RiskPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Rescore the suppliers that ``order_updates`` affects, and return those whose score or label moved.
-
-    The first run in ``output_dir`` stores the orders and scores of the tables as given. Scores are written before the
-    orders, so a run that stops in between finds the same changes again and repeats the same upsert.
-    """
-    tables, updates = Tables.read(spark, data_dir), read_table(spark, data_dir, ORDER_UPDATES)
-    folder = f"{output_folder(spark, output_dir)}/risk_refresh"
-    orders, scores = OrderStore(spark, folder), UpsertTable(spark, folder, STORED_SCORES)
-
-    def current_scores() -> DataFrame:
-        if not scores.exists():
-            scores.replace(supplier_profiles(tables, policy))
-        return scores.read()
-
-    def rescore() -> tuple[DataFrame, DataFrame]:
-        orders.start_from(tables.orders)
-        changed = stage(orders.changes_in(updates))
-        affected = _affected_part(tables, orders.read(), changed)
-        return changed, stage(supplier_profiles(affected, policy).select(*SCORE_COLUMNS))
-
-    old_scores, (changes, new_scores) = run_together(spark, [current_scores, rescore])
-    scores.upsert(new_scores)
-    orders.upsert(changes)
-    return risk_moves(old_scores, new_scores)
-
-
-def _affected_part(tables: Tables, stored_orders: DataFrame, changes: DataFrame) -> Tables:
-    """The tables after ``changes``, cut down to the suppliers that a changed order belongs or belonged to.
-
-    Each cut is staged, so for a small feed Spark broadcasts it and filters the next table without shuffling it.
-    """
-    owner = F.explode(F.array("supplier_id", "previous.supplier_id")).alias("supplier_id")
-    owners = stage(changes.select(owner).distinct())
-
-    def of_owners(rows: DataFrame) -> DataFrame:
-        return rows.join(owners, "supplier_id", "left_semi")
-
-    unchanged = of_owners(stored_orders).join(changes, "po_id", "left_anti")
-    orders = stage(unchanged.unionByName(changes.drop("previous")).select(*schemas.ORDERS.columns))
-    receipts = stage(tables.receipts.join(orders, "po_id", "left_semi").select("receipt_id", "po_id", "received_quantity"))
-    part = {
-        schemas.SUPPLIERS: of_owners(tables.suppliers),
-        schemas.ORDERS: orders,
-        schemas.RECEIPTS: receipts,
-        schemas.INSPECTIONS: tables.inspections.join(receipts, "receipt_id", "left_semi"),
-        schemas.COMMUNICATIONS: of_owners(tables.communications),
-    }
-    return Tables(part.get)

@@ -1,6 +1,8 @@
 """Publishing the base tables as typed tables and as CSV exports."""
 
+from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,13 @@ from provendor.sources.versions import new_version
 _REPORT_SCHEMA = "table_name string, source_rows bigint, stored_rows bigint, csv_rows bigint, changed_rows bigint"
 
 
+class _Checksum(NamedTuple):
+    """The row count and the sum of all row hashes. It ignores row order and needs no shuffle of the rows."""
+
+    rows: int
+    hashes: Decimal | None
+
+
 def publish_base_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the six stored tables and their CSV exports, uncleaned, and return the check of what was written.
 
@@ -26,42 +35,40 @@ def publish_base_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     with new_version(spark, output_folder(spark, output_dir)) as version:
         report = run_together(spark, (partial(_publish, tables[spec], spec, version) for spec in BASE_TABLES))
         write_document(spark, f"{version}/verification.json", report)
-        for check in report:
-            if check["changed_rows"] or not check["source_rows"] == check["stored_rows"] == check["csv_rows"]:
-                raise RuntimeError(f"A published copy differs from its source: {check}")
+        if faulty := [check for check in report if not check["is_faithful"]]:
+            raise RuntimeError(f"A published copy differs from its source: {faulty}")
     return read_document(spark, f"{version}/verification.json", _REPORT_SCHEMA)
 
 
 def _publish(source: DataFrame, spec: TableSpec, version: str) -> dict:
     spark, csv_path = source.sparkSession, f"{version}/{spec.name}.csv"
 
-    def store() -> int:
+    def store() -> _Checksum:
         write_table(source, version, spec)
-        return read_table(spark, version, spec).count()
+        return _checksum(read_table(spark, version, spec))
 
-    def export() -> tuple[int, int]:
+    def export() -> _Checksum:
         write_csv(source, csv_path)
-        return checksum(read_csv(spark, csv_path, spec))
+        return _checksum(read_csv(spark, csv_path, spec))
 
-    stored_rows, exported, original = run_together(spark, [store, export, partial(checksum, source)])
+    exported, stored, original = run_together(spark, [export, store, partial(_checksum, source)])
     return {
         "table_name": spec.name,
-        "source_rows": original[0],
-        "stored_rows": stored_rows,
-        "csv_rows": exported[0],
-        "changed_rows": 0 if exported == original else count_changed(source, read_csv(spark, csv_path, spec)),
+        "source_rows": original.rows,
+        "stored_rows": stored.rows,
+        "csv_rows": exported.rows,
+        "changed_rows": 0 if exported == original else _count_changed(source, read_csv(spark, csv_path, spec)),
+        "is_faithful": original == stored == exported,
     }
 
 
-def checksum(rows: DataFrame) -> tuple[int, int]:
-    """The row count and the sum of all row hashes. It ignores row order and needs no shuffle of the rows."""
+def _checksum(rows: DataFrame) -> _Checksum:
     # The hash skips nulls, so their positions are hashed as well.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    size, total = _as_in_csv(rows).agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
-    return size, int(total or 0)
+    return _Checksum(*_as_in_csv(rows).agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first())
 
 
-def count_changed(source: DataFrame, copy: DataFrame) -> int:
+def _count_changed(source: DataFrame, copy: DataFrame) -> int:
     """The source rows, repeats counted, that a CSV copy does not give back. This shuffles both tables."""
     return _as_in_csv(source).exceptAll(_as_in_csv(copy)).count()
 

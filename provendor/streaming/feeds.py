@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from provendor.sources import files
 from provendor.sources.schemas import TableSpec
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark grows with the data. These keep it on disk and save only its changes after each batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -51,12 +57,12 @@ def run_stream(rows: DataFrame, progress_dir: str, on_batch: Callable[[DataFrame
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark grows with the data, so it goes to RocksDB unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Apply the state settings that the session leaves open, just long enough for a starting stream to copy them."""
+    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in left_open:
+            spark.conf.unset(name)

@@ -7,7 +7,8 @@ import pytest
 
 from provendor.operators.risk import SCORE_COLUMNS, supplier_profiles
 from provendor.plans.jobs import loading, publishing
-from provendor.plans.jobs.order_changes import STORED_SCORES, OrderStore, incremental_risk_refresh, merge_order_updates
+from provendor.plans.jobs.order_changes import OrderStore, merge_order_updates
+from provendor.plans.jobs.risk_refresh import STORED_SCORES, incremental_risk_refresh
 from provendor.plans.reports import checks
 from provendor.sources import schemas
 from provendor.sources.schemas import BASE_TABLES, EXPORT_LINES, ORDER_UPDATES, ORDERS, SUPPLIERS
@@ -94,7 +95,7 @@ def test_the_feed_may_come_in_any_batches_and_more_than_once(spark, messy_dir, m
         assert_same_rows(merge_order_updates(spark, messy_dir, out), defined("merge_order_updates", messy_dir))
 
 
-def test_a_moved_order_takes_its_inspections_to_the_new_supplier(spark, tmp_path):
+def test_a_moved_order_takes_its_inspections_from_supplier_to_supplier(spark, tmp_path, out):
     rows = {
         SUPPLIERS: [supplier(), supplier("S2"), supplier("S3")],
         ORDERS: [order("P1"), order("P2", supplier_id="S3")],
@@ -103,15 +104,23 @@ def test_a_moved_order_takes_its_inspections_to_the_new_supplier(spark, tmp_path
         schemas.COMMUNICATIONS: [],
         ORDER_UPDATES: [update(1, 5, "P1", supplier_id="S2"), update(2, 4, "P1", supplier_id="S3")],
     }
-    moved = incremental_risk_refresh(spark, write_folder(tmp_path, rows))
-    assert keyed(moved, *moved.columns) == {"S1": (5.4, 26.9, "Low", "High"), "S2": (26.9, 5.4, "High", "Low")}
+
+    def moves_after(new_rows):
+        moved = incremental_risk_refresh(spark, write_folder(tmp_path, new_rows), out)
+        return keyed(moved, "supplier_id", "old_score", "new_score")
+
+    assert moves_after(rows) == {"S1": (5.4, 26.9), "S2": (26.9, 5.4)}
+    assert moves_after({ORDER_UPDATES: [update(3, 6, "P1", supplier_id="S3")]}) == {"S1": (5.4, 26.9), "S3": (11.9, 5.4)}
+    assert len(list(Path(out).glob("*/baseline/v*"))) == 1
+    assert moves_after({schemas.INSPECTIONS: [inspection("I2", "R1", 4)]}) == {"S1": (6.9, 26.9), "S3": (11.9, 6.9)}
 
 
 def test_refreshed_scores_equal_a_full_recomputation_even_after_a_stop(spark, messy_dir, out):
     merged, given = merge_order_updates(spark, messy_dir), Tables.read(spark, messy_dir)
     expected = supplier_profiles(Tables(lambda spec: merged if spec is ORDERS else given[spec])).select(*SCORE_COLUMNS)
-    with stopped_at(UpsertTable, "upsert", lambda table, _: isinstance(table, OrderStore)):
-        incremental_risk_refresh(spark, messy_dir, out)
+    for kind in (OrderStore, UpsertTable):
+        with stopped_at(UpsertTable, "upsert", lambda table, _, kind=kind: type(table) is kind):
+            incremental_risk_refresh(spark, messy_dir, out)
     for _ in range(2):
         incremental_risk_refresh(spark, messy_dir, out)
         assert_same_rows(UpsertTable(spark, f"{out}/risk_refresh", STORED_SCORES).read(), expected)
