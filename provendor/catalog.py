@@ -16,6 +16,7 @@ from provendor.plans.jobs import (
 )
 from provendor.plans.reports import checks, lead_times, orders, quality, relations, suppliers
 from provendor.sources import statements
+from provendor.streaming import anomalies as anomaly_streams
 from provendor.streaming import communications as contact_streams
 from provendor.streaming import orders as order_streams
 from provendor.streaming import receipts as receipt_streams
@@ -137,7 +138,7 @@ JOBS = {
         order_streams.stream_delivery_kpis,
         contact_streams.stream_response_sla,
         receipt_streams.stream_receipt_status,
-        receipt_streams.stream_anomaly_scoring,
+        anomaly_streams.stream_anomaly_scoring,
     ),
 }
 

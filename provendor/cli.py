@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -22,6 +23,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show its result or save it. Unusable arguments or missing input end with a message."""
     parser = build_parser()
     options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("provendor").setLevel(logging.INFO)
     function = BY_NAME[options.command]
     try:
         arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(function)}

@@ -51,9 +51,9 @@ def receipts_with_orders(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     return without_resends(receipts, "receipt_id", "po_id").join(orders, "po_id")
 
 
-def inspections_with_receipts(inspections: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each inspection of one of ``receipts``, once, with the receipt's columns. The receipts must not repeat."""
-    return without_resends(inspections, "inspection_id", "receipt_id").join(receipts, "receipt_id")
+def inspections_with_receipts(inspections: DataFrame, receipts: DataFrame, how: str = "inner") -> DataFrame:
+    """Each inspection once, joined to its receipt. The ``receipts`` must not repeat."""
+    return without_resends(inspections, "inspection_id", "receipt_id").join(receipts, "receipt_id", how)
 
 
 def inspections_with_orders(inspections: DataFrame, receipts: DataFrame, orders: DataFrame) -> DataFrame:
@@ -75,8 +75,9 @@ def orders_with_periods(orders: DataFrame, periods: DataFrame, how: str = "left"
     periods = periods.withColumn("_blocks", orders.select("_block").distinct().agg(F.collect_list("_block")).scalar())
     touched = F.filter("_blocks", lambda block: block.between(_block("first_day"), _block("last_day")))
     pieces = periods.withColumn("_period_block", F.explode(touched)).withColumnRenamed("supplier_id", "_period_owner")
-    match = F.expr("supplier_id = _period_owner AND _block = _period_block AND order_date BETWEEN first_day AND last_day")
-    return orders.join(pieces, match, how).drop("_block", "_blocks", "_period_block", "_period_owner")
+    same_block = F.expr("supplier_id = _period_owner AND _block = _period_block")
+    covers = F.expr("order_date BETWEEN first_day AND last_day")
+    return orders.join(pieces, same_block & covers, how).drop("_block", "_blocks", "_period_block", "_period_owner")
 
 
 def _block(column: str) -> Column:

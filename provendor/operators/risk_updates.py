@@ -49,7 +49,8 @@ def after_changes(totals: DataFrame, orders: DataFrame, changed: DataFrame, find
     """
     withdrawn = orders.join(changed, "po_id", "left_semi").withColumn("sign", F.lit(-1))
     added = changed.select(*orders.columns).withColumn("sign", F.lit(1))
-    shifts = _order_totals(withdrawn.unionByName(added), findings).select("supplier_id", F.struct(*_TOTALS).alias("shift"))
+    balance = _order_totals(withdrawn.unionByName(added), findings)
+    shifts = balance.select("supplier_id", F.struct(*_TOTALS).alias("shift"))
     shifted = {name: F.zeroifnull(name) + F.zeroifnull(f"shift.{name}") for name in _TOTALS}
     return totals.join(shifts, "supplier_id", "left").withColumns(shifted).drop("shift")
 
@@ -97,4 +98,4 @@ def _order_totals(orders: DataFrame, findings: DataFrame) -> DataFrame:
         fulfillment_remainder.alias("fulfillment_remainder"),
     )
     both = deliveries.unionByName(goods, allowMissingColumns=True)
-    return both.groupBy("supplier_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    return both.groupBy("supplier_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS))

@@ -93,7 +93,8 @@ def find_supplier(
 
 def category_benchmark(profiles: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """The radar of the average supplier in each category that occurs, and in each of ``categories`` in any case."""
-    listed = profiles.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(categories))).alias("category"))
+    one_row = profiles.sparkSession.range(1, numPartitions=1)
+    listed = one_row.select(F.explode(F.lit(list(categories))).alias("category"))
     members = having(profiles, "category").select("category", "supplier_id", "on_time_rate", "avg_defect_rate")
     size = F.count("supplier_id")
     ratings = {"delivery": exact_mean("on_time_rate"), "quality": _quality_rating(exact_mean("avg_defect_rate"))}

@@ -126,14 +126,17 @@ class _Dashboard:
         }
 
     def _contracts(self) -> Panels:
-        return self._reports(
+        panels = self._reports(
             slowest_responders=relations.slowest_responders,
             response_sla=relations.response_sla,
             channel_mix=relations.channel_mix,
-            contract_timeline=relations.contract_timeline,
-            expiring_contracts=relations.expiring_contracts,
             top_sla_breaches=orders.top_sla_breaches,
         )
+        return {
+            **panels,
+            "contract_timeline": partial(relations.contract_timeline, self.spark, self.data_dir, self.scope.today),
+            "expiring_contracts": partial(relations.expiring_contracts, self.spark, self.data_dir, self.scope.today),
+        }
 
     def _reports(self, **reports: Callable[[SparkSession, str, Scope], DataFrame]) -> Panels:
         return {panel: partial(report, self.spark, self.data_dir, self.scope) for panel, report in reports.items()}

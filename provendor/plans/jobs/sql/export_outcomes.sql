@@ -20,7 +20,8 @@ WITH rules (table_name, key, link, required) AS (
                WHEN 'channel' THEN as_text NOT IN ('Email', 'Call', 'Meeting', 'Portal')
                WHEN 'priority' THEN as_text NOT IN ('Low', 'Normal', 'High', 'Critical')
                WHEN 'resolved' THEN as_text NOT IN ('Yes', 'No')
-               WHEN 'renewal_status' THEN as_text NOT IN ('Active', 'Expired', 'Renewed', 'Under Review') END) AS is_invalid
+               WHEN 'renewal_status' THEN as_text NOT IN ('Active', 'Expired', 'Renewed', 'Under Review')
+           END) AS is_invalid
     FROM {{export_fields}}
     GROUP BY line_id
 ), faulted AS (

@@ -26,7 +26,10 @@ def monthly_lead_time(
 
 
 def lead_time_variability(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, category_filters: Sequence[str] = (ALL, *CATEGORIES)
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = DEFAULT_SCOPE,
+    category_filters: Sequence[str] = (ALL, *CATEGORIES),
 ) -> DataFrame:
     """Suppliers with unpredictable lead times, under each choice of the category filter."""
     tables = Tables.read(spark, data_dir)

@@ -1,9 +1,11 @@
 """Reports on communication with suppliers and on their contracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from provendor.operators import communications, contracts
-from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, Scope
+from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, DEFAULT_TODAY, Scope
 from provendor.sources.tables import Tables
 
 
@@ -23,9 +25,9 @@ def channel_mix(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
     return communications.channel_mix(scope.communications(Tables.read(spark, data_dir)))
 
 
-def stale_communications(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
+def stale_communications(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Each supplier's contacts left unresolved for more than 48 hours."""
-    return communications.stale_communications(scope.communications(Tables.read(spark, data_dir)), scope.today)
+    return communications.stale_communications(Tables.read(spark, data_dir).communications, today)
 
 
 def renewal_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,31 +35,32 @@ def renewal_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.renewal_status_mix(Tables.read(spark, data_dir).contracts)
 
 
-def contract_timeline(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
-    """Every contract's term, with the days from the scope's today to its expiry."""
+def contract_timeline(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Every contract's term, with the days left until it expires."""
     tables = Tables.read(spark, data_dir)
-    return contracts.contract_timeline(tables.contracts, tables.suppliers, scope.today)
+    return contracts.contract_timeline(tables.contracts, tables.suppliers, today)
 
 
-def expiring_contracts(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
-    """The contracts that end within 90 days of the scope's today."""
+def expiring_contracts(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """The contracts that end within the next 90 days."""
     tables = Tables.read(spark, data_dir)
-    return contracts.expiring_contracts(tables.contracts, tables.suppliers, scope.today)
+    return contracts.expiring_contracts(tables.contracts, tables.suppliers, today)
 
 
 def contract_sla_compliance(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
     """Each completed order's lead time and defect rate against the contract in force when it was placed."""
     tables = Tables.read(spark, data_dir)
-    return contracts.contract_sla_compliance(tables.contracts, scope.orders(tables), tables.receipts, tables.inspections)
+    orders = scope.orders(tables)
+    return contracts.contract_sla_compliance(tables.contracts, orders, tables.receipts, tables.inspections)
 
 
-def contract_lapses(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
+def contract_lapses(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Periods in which a supplier had no contract in force, and what was ordered during them."""
     tables = Tables.read(spark, data_dir)
-    return contracts.contract_lapses(tables.contracts, scope.orders(tables), scope.today)
+    return contracts.contract_lapses(tables.contracts, tables.orders, today)
 
 
-def renewal_exposure(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
+def renewal_exposure(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Suppliers that will be without a contract within 90 days, and how much business depends on them."""
     tables = Tables.read(spark, data_dir)
-    return contracts.renewal_exposure(tables.contracts, scope.orders(tables), tables.suppliers, scope.today)
+    return contracts.renewal_exposure(tables.contracts, tables.orders, tables.suppliers, today)

@@ -20,7 +20,8 @@ WITH filled AS (
     FROM communications
     UNION ALL BY NAME
     SELECT 'contracts' AS table_name, count(*) AS row_count,
-           count(COLUMNS(['supplier_id', 'start_date', 'end_date', 'value_inr', 'sla_lead_time_days', 'renewal_status']))
+           count(COLUMNS(['supplier_id', 'start_date', 'end_date', 'value_inr', 'sla_lead_time_days',
+                          'renewal_status']))
     FROM contracts
 )
 SELECT table_name, column_name, row_count, row_count - present AS violations

@@ -9,7 +9,8 @@ WITH used AS (
     ORDER BY overall_defect_rate DESC, name
     LIMIT 15
 ), grid AS (
-    SELECT *, unnest((SELECT list(DISTINCT month) FROM used SEMI JOIN worst USING (name) WHERE month IS NOT NULL)) AS month
+    SELECT *, unnest((SELECT list(DISTINCT month) FROM used SEMI JOIN worst USING (name)
+                      WHERE month IS NOT NULL)) AS month
     FROM worst
 )
 SELECT name, month, count(rate) AS inspection_count, coalesce(avg(rate::DOUBLE), 0) AS avg_defect_rate,

@@ -1,17 +1,16 @@
 -- Every field of every well-formed export record, by header name, read as text and as each other type.
-WITH texts AS (
-    SELECT header_line AS line FROM export_lines UNION SELECT record_line FROM export_lines
-), split AS (
-    SELECT line,
-           [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
-    FROM texts
-    WHERE regexp_full_match(line || ',', '(?:(?:"(?:[^"]|"")*"|[^",]*),)+')
+WITH split AS (
+    SELECT line_id, table_name,
+           [[CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
+             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+            FOR line IN [header_line, record_line]
+            IF regexp_full_match(line || ',', '(?:(?:"(?:[^"]|"")*"|[^",]*),)+')] AS lines
+    FROM export_lines
 ), cells AS (
-    SELECT line_id, table_name, unnest(h.fields) AS name, nullif(unnest(r.fields), '') AS as_text,
-           unnest(range(len(h.fields))) AS position
-    FROM export_lines JOIN split h ON h.line = header_line JOIN split r ON r.line = record_line
-    WHERE len(h.fields) = len(r.fields)
+    SELECT line_id, table_name, unnest(lines[1]) AS name, nullif(unnest(lines[2]), '') AS as_text,
+           unnest(range(len(lines[1]))) AS position
+    FROM split
+    WHERE len(lines[1]) = len(lines[2])
 )
 SELECT line_id, table_name, name, as_text,
        CASE WHEN regexp_full_match(as_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND as_text >= '0001'

@@ -4,7 +4,8 @@ WITH priced AS (
     FROM purchase_orders o JOIN suppliers USING (supplier_id)
     WHERE unit_price IS NOT NULL AND baseline_price_index != 0 AND o.category IS NOT NULL AND order_date IS NOT NULL
 ), months AS (
-    SELECT category, month, count(*) AS order_count, 100 * count(*) FILTER (variance > 0) / count(*) AS above_baseline_pct,
+    SELECT category, month, count(*) AS order_count,
+           100 * count(*) FILTER (variance > 0) / count(*) AS above_baseline_pct,
            avg(variance) AS avg_cost_variance_pct
     FROM priced
     GROUP BY category, month

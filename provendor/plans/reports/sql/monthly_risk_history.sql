@@ -8,7 +8,8 @@ WITH grid AS (
     UNION ALL BY NAME
     SELECT supplier_id, inspection_date AS happened_on, rate FROM {{traced_inspections}}
     UNION ALL BY NAME
-    SELECT supplier_id, received_date AS happened_on, least(greatest(100 * received_quantity / quantity, 0), 100) AS filled
+    SELECT supplier_id, received_date AS happened_on,
+           least(greatest(100 * received_quantity / quantity, 0), 100) AS filled
     FROM (SELECT DISTINCT * FROM goods_receipts) JOIN purchase_orders USING (po_id)
     WHERE quantity != 0 AND received_quantity IS NOT NULL
     UNION ALL BY NAME

@@ -1,5 +1,7 @@
 """Risk and scorecard reports. They cover all active suppliers and all history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,15 @@ from provendor.operators.risk import (
     with_contract_compliance,
 )
 from provendor.operators.risk_history import risk_at_month_ends
-from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, Scope
+from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, DEFAULT_TODAY, Scope
 from provendor.sources.tables import Tables
 
 
 def supplier_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight risk features of every active supplier, from all six tables."""
     tables = Tables.read(spark, data_dir)
-    return with_contract_compliance(supplier_profiles(tables), tables.contracts).select("supplier_id", *FEATURE_DEFAULTS)
+    profiles = with_contract_compliance(supplier_profiles(tables), tables.contracts)
+    return profiles.select("supplier_id", *FEATURE_DEFAULTS)
 
 
 def supplier_risk_scores(spark: SparkSession, data_dir: str, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -81,10 +84,10 @@ def supplier_quadrants(spark: SparkSession, data_dir: str, policy: RiskPolicy =
     return scorecard.supplier_quadrants(_profiles(spark, data_dir, policy))
 
 
-def supplier_kpi_sheet(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
-    """All twelve procurement KPIs of every active supplier, as of the scope's today."""
+def supplier_kpi_sheet(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """All twelve procurement KPIs of every active supplier in one table."""
     tables = Tables.read(spark, data_dir)
-    return scorecard.supplier_kpi_sheet(supplier_profiles(tables), tables.contracts, tables.communications, scope.today)
+    return scorecard.supplier_kpi_sheet(supplier_profiles(tables), tables.contracts, tables.communications, today)
 
 
 def open_orders_by_risk(

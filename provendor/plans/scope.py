@@ -9,6 +9,9 @@ from provendor.operators.filters import ALL, filter_communications, filter_order
 from provendor.operators.joins import inspections_with_orders
 from provendor.sources.tables import Tables
 
+# Nothing reads the clock, so that any run can be repeated.
+DEFAULT_TODAY = date(2026, 4, 9)
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -17,7 +20,7 @@ class Scope:
     start: date | None = date(2023, 1, 1)
     end: date | None = date(2026, 3, 31)
     category: str | None = ALL
-    today: date = date(2026, 4, 9)
+    today: date = DEFAULT_TODAY
 
     def orders(self, tables: Tables) -> DataFrame:
         """Orders placed in the range and in the category."""

@@ -5,6 +5,7 @@ the highest complete version. A stopped job therefore leaves the earlier output
 renamed or deleted, which also suits object stores. An output folder has one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from provendor.sources import files
 
+_log = logging.getLogger(__name__)
+
 _VERSION_NAME = "v" + "[0-9]" * 8
 _MARKER = "_COMPLETE"
 
@@ -66,6 +69,7 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     version = next_version(spark, folder)
     yield version
     mark_complete(spark, version)
+    _log.info("Published %s", version)
 
 
 def _newest_first(spark: SparkSession, folder: str) -> Iterator[str]:

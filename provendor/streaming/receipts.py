@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provendor.models.anomalies import Detector
-from provendor.models.receipt_features import FEATURES, inspection_features, receipt_features
 from provendor.operators.filters import having
-from provendor.plans.jobs import anomaly_detection
-from provendor.session import run_together
-from provendor.sources.schemas import ANOMALY_FLAGS, INSPECTIONS, RECEIPTS, TableSpec
-from provendor.sources.scratch import cached, output_folder, stage
-from provendor.sources.tables import Tables
+from provendor.sources.schemas import INSPECTIONS, RECEIPTS, TableSpec
+from provendor.sources.scratch import output_folder
 from provendor.sources.upserts import UpsertTable
-from provendor.sources.versions import current_version, find_current, new_version
 from provendor.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
 
 RECEIPT_STATUS = TableSpec(
@@ -28,8 +22,6 @@ RECEIPT_STATUS = TableSpec(
         "days_to_inspection": "int",
     },
 )
-SCORED_INSPECTIONS = TableSpec("scored_inspections", ANOMALY_FLAGS.columns)
-ANOMALY_ALERTS = TableSpec("anomaly_alerts", ANOMALY_FLAGS.columns)
 
 
 def stream_receipt_status(
@@ -70,43 +62,3 @@ def receipt_status(receipts: DataFrame, inspections: DataFrame) -> DataFrame:
         "latest.defect_rate_pct",
         F.datediff("latest.inspection_date", "receipt.received_date").alias("days_to_inspection"),
     )
-
-
-def stream_anomaly_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-) -> DataFrame:
-    """Score inspections as they arrive, and copy the flagged ones to an alerts table.
-
-    The detector is the one published in ``model_dir``. Without that, the first run trains one on the whole tables and
-    saves it in ``output_dir``; it is never retrained. Receipts, orders and suppliers are joined once, when the job
-    starts. Both result tables are keyed by inspection, so resent rows count once without any stream state.
-    """
-    tables, folder = Tables.read(spark, data_dir), output_folder(spark, output_dir)
-    receipts = stage(receipt_features(tables.receipts, tables.orders, tables.suppliers))
-    detectors = f"{model_dir}/{anomaly_detection.OUTPUT}" if model_dir else f"{folder}/stream_detector"
-    if model_dir is None and find_current(spark, detectors) is None:
-        history = stage(inspection_features(tables.inspections, receipts).select("inspection_id", *FEATURES))
-        with new_version(spark, detectors) as version:
-            Detector.fit(history).save(spark, f"{version}/{anomaly_detection.DETECTOR_FILE}")
-    detector = Detector.load(spark, f"{current_version(spark, detectors)}/{anomaly_detection.DETECTOR_FILE}")
-    scored, alerts = UpsertTable(spark, folder, SCORED_INSPECTIONS), UpsertTable(spark, folder, ANOMALY_ALERTS)
-
-    def score(batch: DataFrame, _: int) -> None:
-        with cached(detector.flag(inspection_features(batch, receipts))) as flags:
-            scored.upsert(flags)
-            alerts.upsert(flags.where("is_anomaly = 1"))
-
-    inspections = read_feed(spark, data_dir, INSPECTIONS, pace).select("inspection_id", "receipt_id", "defect_rate_pct")
-    run_stream(inspections, f"{scored.folder}/progress", score, pace)
-    return scored.read().select(
-        "inspection_id",
-        "receipt_id",
-        "supplier_id",
-        F.isnotnull("anomaly_score").alias("is_scored"),
-        "anomaly_score",
-        "is_anomaly",
-    )

@@ -22,7 +22,8 @@ def test_a_contract_ending_today_is_urgent_but_not_marked_on_the_timeline(spark)
 
 
 def test_lapses_between_nested_and_adjoining_terms(spark):
-    terms = [term("A", -100, -50), term("inside", -90, -80), term("next", -49, -40), term("B", -30, -10), term("C", 5, 9)]
+    unbroken = [term("A", -100, -50), term("inside", -90, -80), term("adjoining", -49, -40)]
+    terms = [*unbroken, term("B", -30, -10), term("future", 5, 9)]
     orders = [order(placed=after(TODAY, days)) for days in (-200, -70, -40, -39, -31, -30, 1)]
     data = tables(spark, contracts=[*terms, term("backwards", -5, -6)], purchase_orders=orders)
     lapses = contracts.contract_lapses(data.contracts, data.orders, TODAY)
@@ -33,7 +34,8 @@ def test_lapses_between_nested_and_adjoining_terms(spark):
 
 
 def test_exposure_leaves_out_cover_that_continues(spark):
-    terms = [term("A", -9, 10), term("B", 11, 90), term("C", -9, 10, supplier_id="S2"), term("D", 11, 91, supplier_id="S2")]
+    renewed = [term("C", -9, 10, supplier_id="S2"), term("D", 11, 91, supplier_id="S2")]
+    terms = [term("A", -9, 10), term("B", 11, 90), *renewed]
     recent = [order(placed=after(TODAY, -364), status=status) for status in ("Pending", "Delivered", "Cancelled")]
     data = tables(spark, contracts=terms, purchase_orders=[*recent, order(placed=after(TODAY, -365))])
     exposure = contracts.renewal_exposure(data.contracts, data.orders, data.suppliers, TODAY)

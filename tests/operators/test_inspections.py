@@ -45,7 +45,8 @@ def test_bins_include_their_start(spark):
 
 
 def test_the_heatmap_merges_equal_names_and_fills_its_grid(spark):
-    suppliers = frame(spark, SUPPLIERS, [supplier(name="Twin"), supplier("S2", name="Twin"), supplier("S3", name="Solo")])
+    names = {"S1": "Twin", "S2": "Twin", "S3": "Solo"}
+    suppliers = frame(spark, SUPPLIERS, [supplier(key, name=name) for key, name in names.items()])
     found = [in_month(1, "R1", 2), in_month(1, "R2", 4), in_month(None, "R2", 9), in_month(2, "R3", 1)]
     heatmap = inspections.defect_heatmap(traced(spark, found), suppliers)
     assert values(heatmap, *heatmap.columns) == [

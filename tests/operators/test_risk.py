@@ -5,11 +5,30 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from provendor.operators import scorecard
-from provendor.operators.risk import FEATURE_DEFAULTS, RiskPolicy, supplier_profiles, with_contract_compliance, with_risk
+from provendor.operators import risk_updates, scorecard
+from provendor.operators.risk import (
+    FEATURE_DEFAULTS,
+    RiskPolicy,
+    receipt_findings,
+    supplier_profiles,
+    with_contract_compliance,
+    with_risk,
+)
 from provendor.operators.risk_history import risk_at_month_ends
-from provendor.sources.schemas import SUPPLIERS
-from tests.support.rows import PLACED, TODAY, contract, frame, inspection, keyed, order, receipt, supplier, tables, values
+from provendor.sources.schemas import ORDERS, SUPPLIERS
+from tests.support.rows import (
+    PLACED,
+    TODAY,
+    contract,
+    frame,
+    inspection,
+    keyed,
+    order,
+    receipt,
+    supplier,
+    tables,
+    values,
+)
 
 
 def assess(spark, policy=RiskPolicy(), **given):
@@ -98,6 +117,21 @@ def test_history_counts_each_event_from_its_own_month(spark):
     ]
 
 
+def test_totals_tell_a_supplier_that_is_always_late_from_one_without_orders(spark):
+    data = tables(
+        spark,
+        suppliers=[supplier(), supplier("S2")],
+        purchase_orders=[order("P1", took=11, quantity=300)],
+        goods_receipts=[receipt("R1", "P1")],
+    )
+    findings = receipt_findings(data.receipts, data.inspections)
+    totals = risk_updates.score_totals(data.suppliers, data.orders, findings, data.communications)
+    moved = frame(spark, ORDERS, [order("P1", took=11, quantity=300, supplier_id="S2")])
+    after_move = risk_updates.after_changes(totals, data.orders, moved, findings)
+    assert keyed(risk_updates.scores_of(totals), "supplier_id", "risk_score") == {"S1": 53.23, "S2": 26.9}
+    assert keyed(risk_updates.scores_of(after_move), "supplier_id", "risk_score") == {"S1": 26.9, "S2": 53.23}
+
+
 def test_open_orders_are_grouped_by_their_suppliers_label(spark):
     waiting = [(TODAY, "S1"), (PLACED, "S1"), (PLACED, "unknown")]
     rows = [order(placed=day, promised=0, took=None, status="Pending", supplier_id=owner) for day, owner in waiting]

@@ -16,7 +16,8 @@ def full_plan_text(configure):
 
 
 def columns_read(plan):
-    return {column for schema in re.findall("ReadSchema: struct<(.*)>", plan) for column in re.findall(r"(\w+):", schema)}
+    schemas = re.findall("ReadSchema: struct<(.*)>", plan)
+    return set(re.findall(r"(\w+):", ",".join(schemas)))
 
 
 @pytest.mark.parametrize("report", [report for topic in REPORTS.values() for report in topic])

@@ -16,7 +16,18 @@ from provendor.sources.tables import Tables, read_table
 from provendor.sources.upserts import UpsertTable
 from provendor.sources.versions import current_version, find_current
 from tests.support.compare import assert_same_rows, defined
-from tests.support.rows import export_lines, frame, inspection, keyed, order, receipt, supplier, update, values, write_folder
+from tests.support.rows import (
+    export_lines,
+    frame,
+    inspection,
+    keyed,
+    order,
+    receipt,
+    supplier,
+    update,
+    values,
+    write_folder,
+)
 from tests.support.stops import stopped_at
 
 
@@ -76,7 +87,8 @@ def test_tables_loaded_after_a_stop_keep_every_declared_rule(spark, messy_dir, o
     version = current_version(spark, out)
     for check in ("check_required_values", "check_value_domains", "check_foreign_keys"):
         assert set(defined(check, version)["violations"].to_pylist()) == {0}
-    assert all(0 < row["row_count"] == row["distinct_keys"] for row in defined("check_primary_keys", version).to_pylist())
+    for table in defined("check_primary_keys", version).to_pylist():
+        assert table["distinct_keys"] == table["row_count"] > 0
 
 
 @pytest.mark.parametrize(("rule", "offender"), [("required", "R1"), ("domains", "R2"), ("keys", "R3"), ("links", "R4")])
@@ -110,7 +122,8 @@ def test_a_moved_order_takes_its_inspections_from_supplier_to_supplier(spark, tm
         return keyed(moved, "supplier_id", "old_score", "new_score")
 
     assert moves_after(rows) == {"S1": (5.4, 26.9), "S2": (26.9, 5.4)}
-    assert moves_after({ORDER_UPDATES: [update(3, 6, "P1", supplier_id="S3")]}) == {"S1": (5.4, 26.9), "S3": (11.9, 5.4)}
+    moved_again = update(3, 6, "P1", supplier_id="S3")
+    assert moves_after({ORDER_UPDATES: [moved_again]}) == {"S1": (5.4, 26.9), "S3": (11.9, 5.4)}
     assert len(list(Path(out).glob("*/baseline/v*"))) == 1
     assert moves_after({schemas.INSPECTIONS: [inspection("I2", "R1", 4)]}) == {"S1": (6.9, 26.9), "S3": (11.9, 6.9)}
 

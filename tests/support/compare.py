@@ -13,8 +13,8 @@ from provendor.sources.schemas import BASE_TABLES, EXPORT_LINES, ORDER_UPDATES
 
 
 def evaluate(statement: str, data_dir: str) -> pa.Table:
-    """The result of a statement over the Parquet tables of a data folder."""
-    with duckdb.connect() as database:
+    """The result of a statement over the Parquet tables of a data folder. It must fit in memory; nothing spills."""
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"}) as database:
         for spec in (*BASE_TABLES, ORDER_UPDATES, EXPORT_LINES):
             path = Path(data_dir, f"{spec.name}.parquet")
             if path.exists():
@@ -47,7 +47,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact columns first, so that noise in a double cannot change the order."""
-    sortable = sorted((f for f in table.schema if not pa.types.is_list(f.type)), key=lambda f: pa.types.is_floating(f.type))
+    sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in sortable])
     return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
 

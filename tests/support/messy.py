@@ -32,9 +32,9 @@ AWKWARD_TEXTS = (
     "it's ${x} 100%",
     "NULL",
     "Žürich",
-    "～",
+    "\uff5e",
     "\U0001f600",
-    "﻿marked",
+    "\ufeffmarked",
     "All",
 )
 
