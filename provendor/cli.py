@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     function = BY_NAME[options.command]
     try:
         arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(function)}
-        result = function(build_session(options.master), **arguments)
+        result = function(build_session(options.master, dict(options.conf)), **arguments)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if options.save:
@@ -56,6 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
         general.add_argument("--format", choices=_WRITERS, default="parquet", help="for --save; default: parquet")
         general.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --save")
         general.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
+        general.add_argument(
+            "--conf", metavar="NAME=VALUE", type=_setting, action="append", default=[], help="a Spark setting"
+        )
     return parser
 
 
@@ -71,6 +74,13 @@ def _parameters(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(function, eval_str=True).parameters.values())[1:]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
+    return name, value
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from provendor.functions.arithmetic import exact_mean, percent, settle
 from provendor.functions.measures import headline, is_resolved
-from provendor.operators.filters import having, once_each, without_resends
+from provendor.operators.filters import first_arrivals, having, once_each, without_resends
 from provendor.operators.joins import with_supplier
 from provendor.operators.ranking import top, with_share
 
@@ -31,7 +31,7 @@ def weekly_response_sla(communications: DataFrame, hours: float = RESPONSE_TARGE
     contacts = having(communications, "comm_date", "channel").select(
         "comm_id", F.trunc("comm_date", "week").alias("week_start"), "channel", *_sla_flags(hours)
     )
-    weeks = contacts.dropDuplicates(["comm_id"]).groupBy("week_start", "channel")
+    weeks = first_arrivals(contacts, "comm_id").groupBy("week_start", "channel")
     return weeks.agg(F.count("*").alias("contact_count"), *_sla_figures())
 
 

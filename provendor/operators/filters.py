@@ -1,9 +1,12 @@
 """Choosing the rows that a figure is about."""
 
 import operator
+from collections.abc import Iterator
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +69,19 @@ def without_resends(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.first(column).alias(column) for column in rows.columns if column not in keys))
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream the first time that its ``key`` is seen.
+
+    Spark's streaming de-duplication shuffles every row, so the copies within each Arrow batch are merged beforehand.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates([key])
+
+
 def and_overall(*labels: Column) -> Column:
     """Repeat a row under each of its ``labels`` and under "All", so that one aggregation also gives the totals."""
     return F.explode(F.array(*labels, F.lit(ALL)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from provendor.models.anomalies import Detector
 from provendor.models.receipt_features import FEATURES, inspection_features, receipt_features
-from provendor.operators.filters import having
+from provendor.operators.filters import having, without_resends
 from provendor.plans.jobs import anomaly_detection
 from provendor.plans.reports.quality import receipt_anomaly_features
 from provendor.sources.schemas import ANOMALY_FLAGS, INSPECTIONS, TableSpec
@@ -44,10 +44,10 @@ def stream_anomaly_scoring(
     def score(batch: DataFrame, _: int) -> None:
         tables = Tables.read(spark, data_dir)
         due = scored.read().where("po_id IS NULL").select(*_FROM_INSPECTION).union(batch)
-        receipts = receipt_features(tables.receipts, tables.orders, tables.suppliers)
-        # Spark moves this filter ahead of the joins above, so only the batch's own receipts are traced.
-        wanted = receipts.join(due.select("receipt_id").distinct(), "receipt_id", "left_semi")
-        scored.upsert(detector.flag(inspection_features(due, wanted, "left")))
+        wanted = due.select("receipt_id").distinct()
+        receipts = without_resends(tables.receipts, "receipt_id").join(wanted, "receipt_id", "left_semi")
+        features = inspection_features(due, receipt_features(receipts, tables.orders, tables.suppliers), "left")
+        scored.upsert(detector.flag(features))
         alerts.upsert(scored.read().where("is_anomaly = 1").join(alerts.read(), "inspection_id", "left_anti"))
 
     run_stream(having(inspections, "receipt_id"), f"{scored.folder}/progress", score, pace)

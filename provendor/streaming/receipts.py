@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provendor.operators.filters import having
+from provendor.operators.filters import first_arrivals, having
 from provendor.sources.schemas import INSPECTIONS, RECEIPTS, TableSpec
 from provendor.sources.scratch import output_folder
 from provendor.sources.upserts import UpsertTable
@@ -40,8 +40,9 @@ def receipt_status(receipts: DataFrame, inspections: DataFrame) -> DataFrame:
     Both inputs feed one aggregation instead of a join. The state is then one row per receipt id, an inspection may
     come first, and a receipt is shown while it still waits.
     """
-    finding = F.struct("inspection_date", "inspection_id", "inspection_result", "defect_rate_pct").alias("finding")
-    findings = having(inspections, "receipt_id").dropDuplicates(["inspection_id"]).select("receipt_id", finding)
+    details = ("inspection_date", "inspection_id", "inspection_result", "defect_rate_pct")
+    new = first_arrivals(having(inspections, "receipt_id").select("receipt_id", *details), "inspection_id")
+    findings = new.select("receipt_id", F.struct(*details).alias("finding"))
     known = (
         receipts.select("receipt_id", F.struct("po_id", "received_date").alias("receipt"))
         .unionByName(findings, allowMissingColumns=True)
