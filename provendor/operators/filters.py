@@ -66,7 +66,8 @@ def without_resends(rows: DataFrame, *keys: str) -> DataFrame:
     Naming a row's link among the ``keys`` lets Spark aggregate by hash, which it cannot do for text that is no key.
     ``dropDuplicates`` gives the same plan, but Spark fails on ``exceptAll`` over its result.
     """
-    return rows.groupBy(*keys).agg(*(F.first(column).alias(column) for column in rows.columns if column not in keys))
+    others = [F.first(column).alias(column) for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*others) if others else rows.distinct()
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
