@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from provendor.functions.arithmetic import exact_sum
 from provendor.functions.measures import ends_within, is_open, lead_time
-from provendor.operators.filters import completed_orders, having, without_resends
-from provendor.operators.joins import orders_with_periods, with_supplier
+from provendor.operators.filters import completed_orders, having
+from provendor.operators.joins import orders_with_periods, stacked, with_supplier
 from provendor.operators.ranking import in_order, with_place
 
 EXPIRY_WARNING_DAYS = 30
@@ -78,7 +78,7 @@ def contract_lapses(contracts: DataFrame, orders: DataFrame, today: date) -> Dat
     lapses = uncovered_periods(contracts, today)
     placed = orders_with_periods(orders.select("supplier_id", "order_date", "total_value"), lapses, "inner")
     return (
-        placed.unionByName(lapses, allowMissingColumns=True)
+        stacked(placed, lapses)
         .withColumnsRenamed({"first_day": "lapse_start", "last_day": "lapse_end"})
         .groupBy("supplier_id", "lapse_start", "lapse_end")
         .agg(
@@ -171,10 +171,10 @@ def contract_sla_compliance(
 
     A breach flag is null if the value, the limit or the contract is missing.
     """
-    worst_per_receipt = inspections.groupBy("receipt_id").agg(F.max("defect_rate_pct").alias("defect_rate"))
     worst_per_order = (
-        without_resends(receipts, "receipt_id")
-        .join(worst_per_receipt, "receipt_id")
+        stacked(receipts, inspections)
+        .groupBy("receipt_id")
+        .agg(F.max("po_id").alias("po_id"), F.max("defect_rate_pct").alias("defect_rate"))
         .groupBy("po_id")
         .agg(F.max("defect_rate").alias("defect_rate"))
     )

@@ -4,6 +4,8 @@ Joins on order and receipt ids shuffle both sides directly, which lets adaptive
 cannot do so next to an aggregate on the join key, as is common for suppliers, so ``lookup`` salts frequent keys itself.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,15 @@ def _is_broadcast_size(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def stacked(*parts: DataFrame) -> DataFrame:
+    """The rows of all ``parts``, with null for the columns that a part lacks.
+
+    Aggregating the result by a key that the parts share does the work of a join, and a frequent key shrinks before the
+    shuffle.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
 def with_supplier(rows: DataFrame, suppliers: DataFrame, *columns: Column | str) -> DataFrame:
     """Add ``columns`` of the supplier to each row. Rows of unknown suppliers get nulls."""
     return rows.join(suppliers.select("supplier_id", *columns), "supplier_id", "left")

@@ -17,6 +17,7 @@ from provendor.functions.measures import (
 )
 from provendor.operators.communications import supplier_response_time
 from provendor.operators.filters import active_suppliers, having, without_resends
+from provendor.operators.joins import stacked
 from provendor.sources.tables import Tables
 
 RISK_LABELS = ("High", "Medium", "Low")
@@ -109,20 +110,26 @@ def order_stats(orders: DataFrame) -> DataFrame:
 
 
 def receipt_findings(receipts: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Each receipt once, with how often it was inspected, failed and rated, and the total of its defect rates."""
-    findings = (
-        having(inspections, "receipt_id")
-        .select("inspection_id", "receipt_id", "defect_rate_pct", is_failed().alias("is_failed"))
-        .transform(without_resends, "inspection_id", "receipt_id")
+    """Each receipt of an order once, with how often it was inspected, failed and rated, and its total defect rate.
+
+    Receipts and inspections meet in one aggregation instead of a join, which also merges resent receipts.
+    """
+    verdicts = having(inspections, "receipt_id").select(
+        "inspection_id", "receipt_id", "defect_rate_pct", is_failed().alias("is_failed")
+    )
+    return (
+        stacked(receipts, without_resends(verdicts, "inspection_id", "receipt_id"))
         .groupBy("receipt_id")
         .agg(
-            F.count("*").alias("inspected"),
+            F.max("po_id").alias("po_id"),
+            F.max("received_quantity").alias("received_quantity"),
+            F.count("inspection_id").alias("inspected"),
             F.count_if("is_failed").alias("failed"),
             F.count("defect_rate_pct").alias("rated"),
             exact_sum("defect_rate_pct").alias("rate_total"),
         )
+        .where("po_id IS NOT NULL")
     )
-    return without_resends(receipts, "receipt_id").join(findings, "receipt_id", "left")
 
 
 def receipt_stats(orders: DataFrame, receipts: DataFrame, inspections: DataFrame) -> DataFrame:

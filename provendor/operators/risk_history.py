@@ -1,7 +1,6 @@
 """Supplier risk as it stood at the end of each month."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from provendor.functions.arithmetic import exact_mean, exact_sum, percent
 from provendor.functions.measures import is_late, is_on_time, month_of, receipt_fulfillment
 from provendor.operators.communications import timed_contacts
 from provendor.operators.filters import active_suppliers, completed_orders, having, once_each
-from provendor.operators.joins import inspections_with_receipts
+from provendor.operators.joins import inspections_with_receipts, stacked
 from provendor.operators.risk import DEFAULT_POLICY, RiskPolicy, with_risk
 from provendor.sources.tables import Tables
 
@@ -82,7 +81,7 @@ def _events(tables: Tables, first_month: date) -> DataFrame:
         is_late().alias("late"),
     )
     answers = timed_contacts(tables.communications).select("supplier_id", month_of("comm_date"), "response_time_hours")
-    return _stacked(marks, deliveries, answers, _goods_events(tables))
+    return stacked(marks, deliveries, answers, _goods_events(tables))
 
 
 def _goods_events(tables: Tables) -> DataFrame:
@@ -94,11 +93,7 @@ def _goods_events(tables: Tables) -> DataFrame:
         "po_id", month_of("inspection_date"), "defect_rate_pct"
     )
     return (
-        _stacked(arrivals, findings)
+        stacked(arrivals, findings)
         .join(tables.orders, "po_id")
         .select("supplier_id", "month", "defect_rate_pct", receipt_fulfillment().alias("fulfillment_pct"))
     )
-
-
-def _stacked(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -10,6 +10,7 @@ from provendor.functions.arithmetic import mean_of_parts, percent, split_million
 from provendor.functions.measures import is_late, is_on_time, receipt_fulfillment
 from provendor.operators.communications import supplier_response_time
 from provendor.operators.filters import active_suppliers, completed_orders
+from provendor.operators.joins import stacked
 from provendor.operators.risk import DEFAULT_POLICY, SCORE_COLUMNS, RiskPolicy, with_risk
 from provendor.sources.schemas import TableSpec
 
@@ -97,5 +98,5 @@ def _order_totals(orders: DataFrame, findings: DataFrame) -> DataFrame:
         fulfillment_millionths.alias("fulfillment_millionths"),
         fulfillment_remainder.alias("fulfillment_remainder"),
     )
-    both = deliveries.unionByName(goods, allowMissingColumns=True)
-    return both.groupBy("supplier_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS))
+    suppliers = stacked(deliveries, goods).groupBy("supplier_id")
+    return suppliers.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS))

@@ -20,6 +20,7 @@ from provendor.functions.measures import ends_within, headline, is_open
 from provendor.operators.communications import stale_communications
 from provendor.operators.contracts import EXPIRY_WARNING_DAYS
 from provendor.operators.filters import and_overall, having
+from provendor.operators.joins import stacked
 from provendor.operators.prices import cost_variance
 from provendor.operators.ranking import in_order, with_place
 from provendor.operators.risk import with_risk_label
@@ -99,7 +100,7 @@ def category_benchmark(profiles: DataFrame, categories: Sequence[str] = CATEGORI
     size = F.count("supplier_id")
     ratings = {"delivery": exact_mean("on_time_rate"), "quality": _quality_rating(exact_mean("avg_defect_rate"))}
     return (
-        members.unionByName(listed, allowMissingColumns=True)
+        stacked(members, listed)
         .groupBy("category")
         .agg(
             size.alias("supplier_count"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provendor.operators.filters import first_arrivals, having
+from provendor.operators.joins import stacked
 from provendor.sources.schemas import INSPECTIONS, RECEIPTS, TableSpec
 from provendor.sources.scratch import output_folder
 from provendor.sources.upserts import UpsertTable
@@ -43,9 +44,9 @@ def receipt_status(receipts: DataFrame, inspections: DataFrame) -> DataFrame:
     details = ("inspection_date", "inspection_id", "inspection_result", "defect_rate_pct")
     new = first_arrivals(having(inspections, "receipt_id").select("receipt_id", *details), "inspection_id")
     findings = new.select("receipt_id", F.struct(*details).alias("finding"))
+    arrivals = receipts.select("receipt_id", F.struct("po_id", "received_date").alias("receipt"))
     known = (
-        receipts.select("receipt_id", F.struct("po_id", "received_date").alias("receipt"))
-        .unionByName(findings, allowMissingColumns=True)
+        stacked(arrivals, findings)
         .groupBy("receipt_id")
         .agg(
             F.max("receipt").alias("receipt"),
