@@ -22,9 +22,10 @@ from provendor.operators.contracts import EXPIRY_WARNING_DAYS
 from provendor.operators.filters import and_overall, having
 from provendor.operators.joins import stacked
 from provendor.operators.prices import cost_variance
-from provendor.operators.ranking import in_order, with_place
+from provendor.operators.ranking import in_order, top, with_place
 from provendor.operators.risk import with_risk_label
 from provendor.sources.schemas import CATEGORIES
+from provendor.sources.scratch import checkpoint
 
 # What the charts show where there is nothing to measure.
 _ASSUMED_RESPONSE_HOURS = 48
@@ -35,6 +36,9 @@ _EMPTY_CATEGORY_RATING = 70
 # The radar axes on which every category has the same benchmark.
 _FIXED_BENCHMARKS = {"responsiveness": 60.0, "cost_compliance": 65.0, "fulfillment": 90.0}
 
+# Pages up to this place are cut from a top list, which one task holds. Later ones need all suppliers sorted.
+_MAX_TOP_LIST = 10_000
+
 
 def supplier_scorecard(profiles: DataFrame) -> DataFrame:
     """The scorecard table. Its mean lead time covers delivered orders of any status and is 0 without them."""
@@ -57,9 +61,14 @@ def scorecard_page(
     """One page, counted from 1, of the filtered and sorted scorecard. Ties go to the lower supplier id."""
     if page < 1 or size < 1:
         raise ValueError("page and size must be at least 1")
-    ordered = in_order(scorecard.where(where), *order, "supplier_id")
-    rows = with_place(ordered).where(F.col("place").between((page - 1) * size + 1, page * size))
-    return rows.select("place", ordered.groupBy().count().scalar().alias("matching_rows"), *scorecard.columns)
+    matching, last_place = checkpoint(scorecard.where(where)), page * size
+    if last_place <= _MAX_TOP_LIST:
+        numbered = top(matching, last_place, *order, "supplier_id")
+    else:
+        numbered = with_place(in_order(matching, *order, "supplier_id"))
+    return numbered.where(F.col("place").between(last_place - size + 1, last_place)).select(
+        F.col("place").cast("bigint"), matching.groupBy().count().scalar().alias("matching_rows"), *scorecard.columns
+    )
 
 
 def supplier_radar(profiles: DataFrame) -> DataFrame:

@@ -164,3 +164,9 @@ def test_pages_hold_every_matching_supplier_once(spark):
     ]
     with pytest.raises(ValueError, match="at least 1"):
         scorecard.scorecard_page(rows, "true", [], page=0)
+
+
+def test_a_page_far_down_the_list(spark):
+    rows = spark.range(30_000).selectExpr("id AS supplier_id", "id % 2 AS score")
+    page = scorecard.scorecard_page(rows, "true", [F.desc("score")], page=7501, size=2)
+    assert values(page, "place", "supplier_id", "matching_rows") == [(15_001, 0, 30_000), (15_002, 2, 30_000)]

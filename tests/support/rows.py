@@ -104,11 +104,12 @@ def tables(spark: SparkSession, **rows: Iterable[dict]) -> Tables:
 
 
 def write_folder(folder: Path, rows: Mapping[TableSpec, Iterable[dict]]) -> str:
-    """Add one more Parquet file to each of these tables of a data folder."""
+    """Add one more Parquet file to each of these tables of a data folder. A file appears only once it is whole."""
     for spec, table in rows.items():
         path = folder / f"{spec.name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(spec, table), path / f"part-{next(_numbers):08d}.parquet")
+        pq.write_table(arrow_table(spec, table), path / "_unfinished")
+        (path / "_unfinished").rename(path / f"part-{next(_numbers):08d}.parquet")
     return str(folder)
 
 
