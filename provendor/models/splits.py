@@ -53,7 +53,7 @@ def arrange_for_fitting(rows: DataFrame, key: str, size: int, trees: int, concur
     return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     """Deal rows evenly over all shuffle partitions before work that is heavy per row.
 
     Spark sizes partitions by bytes, which would leave narrow rows that are costly to score in too few tasks.

@@ -39,7 +39,7 @@ def effective_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
     is_newer = F.isnull("previous.last_update_id") | (
         F.struct("last_changed_at", "last_update_id") > F.struct("previous.last_changed_at", "previous.last_update_id")
     )
-    came_by_feed = F.isnull("previous") | (F.col("previous.merge_action") == "inserted")
+    came_by_feed = F.isnull("previous.po_id") | (F.col("previous.merge_action") == "inserted")
     return (
         latest.join(stored.select("po_id", F.struct("*").alias("previous")), "po_id", "left")
         .where(is_newer)

@@ -18,6 +18,9 @@ from provendor.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
 
 _COUNTS = ("order_count", "open_orders", "completed_orders", "sla_breach_count", "on_time_orders")
 
+# What the counts depend on. Only these are read from the stored orders.
+_COUNTED_FROM = ("supplier_id", "status", "expected_delivery", "actual_delivery")
+
 DELIVERY_KPIS = TableSpec(
     "delivery_kpis",
     {"supplier_id": "string", **dict.fromkeys(_COUNTS, "bigint"), "on_time_rate": "double", "last_batch": "bigint"},
@@ -60,7 +63,8 @@ def stream_delivery_kpis(
             kpis.replace(_totals(_contributions(orders, 1), batch_id=-1))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(store.changes_in(batch)) as changes:
+        previous = F.struct(*(f"previous.{column}" for column in _COUNTED_FROM))
+        with cached(store.changes_in(batch).withColumn("previous", previous)) as changes:
             moves = _contributions(changes, 1).union(_contributions(changes.select("previous.*"), -1))
             stored = kpis.read(only=moves.select("supplier_id").distinct())
             totals = _totals(moves.unionByName(stored.select(*moves.columns)), batch_id)

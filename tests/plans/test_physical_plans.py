@@ -5,7 +5,10 @@ import re
 import pytest
 
 from provendor.catalog import BY_NAME, REPORTS
+from provendor.plans.jobs.order_changes import OrderStore
+from provendor.sources.schemas import ORDER_UPDATES, ORDERS
 from tests.support.plans import plan_text
+from tests.support.rows import frame, order, update
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -46,3 +49,10 @@ def test_tracing_inspections_reads_only_keys_and_the_wanted_figure(spark, small_
 def test_risk_scores_compute_only_the_figures_they_need(spark, small_dir):
     read = columns_read(plan_text(BY_NAME["supplier_risk_scores"](spark, small_dir)))
     assert not read & {"total_value", "unit_price", "order_date", "inspection_result", "remarks", "subject", "country"}
+
+
+def test_an_upsert_reads_only_the_last_change_of_stored_orders(spark, out):
+    store = OrderStore(spark, out)
+    store.start_from(frame(spark, ORDERS, [order("P1")]))
+    changes = store.changes_in(frame(spark, ORDER_UPDATES, [update(1, 1, "P1")])).drop("previous")
+    assert columns_read(plan_text(changes)) == {"po_id", "last_update_id", "last_changed_at", "merge_action"}
