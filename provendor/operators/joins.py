@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.operators.filters import without_resends
+from provendor.operators.filters import having, without_resends
 
 # A supplier is spread over one salt value for each 1/4096 of the orders it holds, so at most 2048 are salted.
 _SLICES = 4096
@@ -26,7 +26,7 @@ def lookup(orders: DataFrame, per_supplier: DataFrame, how: str = "left") -> Dat
     """
     if _is_broadcast_size(per_supplier):
         return orders.join(per_supplier, "supplier_id", how)
-    counts = orders.groupBy("supplier_id").count()
+    counts = having(orders, "supplier_id").groupBy("supplier_id").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     frequent = F.broadcast(counts.select("supplier_id", F.floor(share * _SLICES).alias("_ways")).where("_ways > 1"))
     ways = F.coalesce("_ways", F.lit(1))

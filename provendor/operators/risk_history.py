@@ -54,17 +54,23 @@ def risk_at_month_ends(tables: Tables, start: date, end: date, policy: RiskPolic
 
 
 def _monthly_totals(tables: Tables, first_month: date, last_month: date) -> DataFrame:
-    """The events of each supplier and month, summed. Earlier events count in the first month."""
+    """The events of each supplier and month, summed. Earlier events count in the first month.
+
+    Later and undated events are dropped only after the aggregation. An earlier filter would reach just one of the two
+    uses of the receipts, and Spark would then de-duplicate them twice.
+    """
+    in_time = F.col("month") <= last_month
     return (
         having(_events(tables, first_month), "supplier_id")
-        .where(F.col("month") <= last_month)
-        .groupBy("supplier_id", F.greatest("month", F.lit(first_month)).alias("month"))
+        .groupBy("supplier_id", F.when(in_time, F.greatest("month", F.lit(first_month))).alias("month"))
         .agg(
+            F.bool_or(in_time).alias("in_time"),
             F.bool_or("is_active").alias("is_active"),
             *(F.count_if(flag).alias(flag) for flag in ("completed", "on_time", "late")),
             *(exact_sum(measurement).alias(f"{name}_total") for name, measurement in _MEANS.items()),
             *(F.count(measurement).alias(f"{name}_count") for name, measurement in _MEANS.items()),
         )
+        .where("in_time")
     )
 
 
