@@ -1,5 +1,6 @@
 """Reading a table's Parquet files as they arrive, and running a stream into stored tables."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def run_stream(rows: DataFrame, progress_dir: str, on_batch: Callable[[DataFrame
     """Hand each batch of new or changed rows to ``on_batch``, which may see its last batch again after a stop."""
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress_dir).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_on_disk(rows.sparkSession):
+    with _settings_lock, _state_on_disk(rows.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()

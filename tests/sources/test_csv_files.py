@@ -1,12 +1,15 @@
 """Writing and reading CSV files. The malformed values are made up for the tests."""
 
+import csv
 from datetime import date
 
 import pytest
 
+from provendor.plans.reports.suppliers import supplier_kpi_sheet
 from provendor.sources.csv_files import read_csv, write_csv
-from provendor.sources.schemas import COMMUNICATIONS, FORECASTS, SUPPLIERS
+from provendor.sources.schemas import BASE_TABLES, COMMUNICATIONS, FORECASTS, SUPPLIERS
 from provendor.sources.tables import Tables, read_table
+from tests.support.compare import assert_same_rows, defined
 from tests.support.messy import AWKWARD_TEXTS
 from tests.support.rows import frame, keyed, supplier, values
 
@@ -46,3 +49,12 @@ def test_a_missing_file_is_an_error_unless_optional(spark, out):
     stand_in = read_csv(spark, out, FORECASTS, optional=True)
     assert stand_in.dtypes == list(FORECASTS.columns.items())
     assert stand_in.isEmpty()
+
+
+def test_csv_files_from_another_tool_give_the_same_report_as_parquet(spark, messy_rows, messy_dir, tmp_path):
+    for spec in BASE_TABLES:
+        with (tmp_path / f"{spec.name}.csv").open("w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, sorted(spec.columns))
+            writer.writeheader()
+            writer.writerows(messy_rows[spec])
+    assert_same_rows(supplier_kpi_sheet(spark, str(tmp_path)), defined("supplier_kpi_sheet", messy_dir))

@@ -1,6 +1,7 @@
 """The command line."""
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,11 @@ def test_every_command_is_listed_and_explains_itself(capsys):
         assert BY_NAME[name].__doc__.split("``")[0].splitlines()[0] in capsys.readouterr().out
 
 
+def test_the_command_list_names_exactly_the_commands():
+    listing = (Path(__file__).parents[1] / "docs" / "commands.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(BY_NAME)
+
+
 def test_a_filtered_report_is_saved(small_dir, out):
     scope = ["--start", "2025-01-01", "--end", "2025-02-28"]
     cli.main(["monthly_orders", "--data-dir", small_dir, *scope, "--save", out, "--format", "csv"])
