@@ -13,6 +13,9 @@ _MILLION = 1e6
 # The relative error that a short chain of double multiplications and divisions can build up.
 _DOUBLE_NOISE = 2e-15
 
+# In units of the last digit kept. Without this limit, any fraction of a very large value would pass for a half.
+_MAX_NUDGE = 1e-3
+
 
 def exact_sum(value: Column | str) -> Column:
     """Aggregate: the total of ``value``; null without values.
@@ -50,10 +53,11 @@ def round_half_even(value: Column | str, places: int) -> Column:
     The value is rounded twice, nudged down and up by the noise of double arithmetic. The two results differ only if
     it is a half to 15 significant digits; their mean is then exactly that half, which ``rint`` sends to the even side.
     """
-    value, scale = _column(value), 10.0**places
-    down, up = F.rint(value * (scale * (1 - _DOUBLE_NOISE))), F.rint(value * (scale * (1 + _DOUBLE_NOISE)))
+    scale = 10.0**places
+    scaled = _column(value) * scale
+    nudge = F.least(F.abs(scaled) * _DOUBLE_NOISE, F.lit(_MAX_NUDGE))
     # Adding zero turns -0.0 into 0.0.
-    return F.rint((down + up) / 2) / scale + 0.0
+    return F.rint((F.rint(scaled - nudge) + F.rint(scaled + nudge)) / 2) / scale + 0.0
 
 
 def settle(value: Column) -> Column:

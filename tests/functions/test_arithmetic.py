@@ -31,8 +31,8 @@ def test_products_round_as_decimals(spark):
 
 
 def test_a_value_near_a_half_is_not_taken_for_one(spark):
-    near = [round_half_even(F.lit(value), 2) for value in (2.6650000000001, 2.6749999999999)]
-    assert tuple(spark.range(1).select(*near).first()) == (2.67, 2.67)
+    near = [round_half_even(F.lit(value), 2) for value in (2.6650000000001, 2.6749999999999, 3333333333341.367)]
+    assert tuple(spark.range(1).select(*near).first()) == (2.67, 2.67, 3333333333341.37)
 
 
 def test_rounding_never_gives_negative_zero(spark):
