@@ -35,6 +35,16 @@ def exact_mean(value: Column | str, count: Column | None = None, over: WindowSpe
     return mean_of_parts(*(part if over is None else part.over(over) for part in parts))
 
 
+def rounded_decimal_mean(value: Column | str, places: int) -> Column:
+    """Aggregate: the mean rounded half to even in decimal arithmetic, for values that have no natural upper bound.
+
+    It costs more than rounding an ``exact_mean``. A value of 1e16 or more does not fit, and gives a plain mean.
+    """
+    decimal = _column(value).try_cast("decimal(28, 12)")
+    rounded = F.bround(F.avg(decimal), places).cast("double")
+    return F.when(F.count(decimal) == F.count(value), rounded).otherwise(F.avg(value))
+
+
 def split_millionths(value: Column | str) -> tuple[Column, Column]:
     """A value's whole millionths, and the remainder, which is 0 for a value with up to six decimals."""
     value = _column(value)

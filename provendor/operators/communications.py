@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.functions.arithmetic import exact_mean, percent, settle
+from provendor.functions.arithmetic import exact_mean, percent, rounded_decimal_mean, settle
 from provendor.functions.measures import headline, is_resolved
 from provendor.operators.filters import first_arrivals, having, once_each, without_resends
 from provendor.operators.joins import with_supplier
@@ -57,11 +57,15 @@ def timed_contacts(communications: DataFrame) -> DataFrame:
 
 
 def supplier_response_time(communications: DataFrame) -> DataFrame:
-    """Number and mean response time of each supplier's ``timed_contacts``."""
+    """Number and mean response time of each supplier's ``timed_contacts``, also rounded as a risk feature."""
     return (
         timed_contacts(communications)
         .groupBy("supplier_id")
-        .agg(F.count("*").alias("contact_count"), exact_mean("response_time_hours").alias("avg_response_hours"))
+        .agg(
+            F.count("*").alias("contact_count"),
+            exact_mean("response_time_hours").alias("avg_response_hours"),
+            rounded_decimal_mean("response_time_hours", 2).alias("response_time_avg_hours"),
+        )
     )
 
 

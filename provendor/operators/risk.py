@@ -160,7 +160,6 @@ def supplier_profiles(tables: Tables, policy: RiskPolicy = DEFAULT_POLICY) -> Da
         .join(order_stats(tables.orders), "supplier_id", "left")
         .join(supplier_response_time(tables.communications), "supplier_id", "left")
         .join(receipt_stats(tables.orders, tables.receipts, tables.inspections), "supplier_id", "left")
-        .withColumn("response_time_avg_hours", F.col("avg_response_hours"))
     )
     return with_risk(profiles, policy)
 

@@ -29,7 +29,7 @@ _TOTALS = {
 
 SCORE_TOTALS = TableSpec(
     "score_totals",
-    {"supplier_id": "string", "name": "string", "category": "string", "avg_response_hours": "double", **_TOTALS},
+    {"supplier_id": "string", "name": "string", "category": "string", "response_time_avg_hours": "double", **_TOTALS},
 )
 
 
@@ -64,7 +64,6 @@ def scores_of(totals: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFra
             "sla_breach_count": F.col("late"),
             "avg_defect_rate": mean_of_parts("defect_millionths", "defect_remainder", "rated"),
             "po_fulfillment_rate": mean_of_parts("fulfillment_millionths", "fulfillment_remainder", "measured"),
-            "response_time_avg_hours": F.col("avg_response_hours"),
         }
     )
     return with_risk(features, policy).select(*SCORE_COLUMNS)
