@@ -1,10 +1,15 @@
 """A linear classifier from positive and unlabelled examples alone. Examples are rows whose last feature is always 1."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 
 from provendor.llm.descent import minimise, sigmoid
 
-_STEPS = 300
+_STEPS = 100
+_RATE = 0.1
+_RISK_PENALTY = 0.07
 
 
 def fit_contrast(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
@@ -14,7 +19,7 @@ def fit_contrast(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         missed, mistaken = sigmoid(-_margins(positives, weights)), sigmoid(_margins(unlabelled, weights))
         return _mean(unlabelled, mistaken) - _mean(positives, missed) + _shrinkage(weights, len(positives))
 
-    return minimise(gradient, np.zeros(positives.shape[1]), _STEPS // 3, rate=0.1)
+    return minimise(gradient, np.zeros(positives.shape[1]), _STEPS, _RATE)
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
@@ -35,21 +40,37 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
 
 
 def fit_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Minimise the non-negative risk estimate (Kiryo et al., 2017) under the logistic loss.
+    """Minimise the non-negative risk estimate (Kiryo et al., 2017).
 
     The risk on the unseen negatives is that of the unlabelled examples, taken as negative, less ``prior`` times that
     of the positives, taken as negative. This is unbiased, but falls below zero once the model memorises the positives.
-    Whenever it does, the step raises it again.
+    Whenever it does, the step raises it again. The bounded sigmoid loss keeps the difference steady. It is not convex,
+    so the descent starts with the logistic loss.
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positives, on_unlabelled = _margins(positives, weights), _margins(unlabelled, weights)
-        negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positives).mean()
-        negative_slope = _mean(unlabelled, sigmoid(on_unlabelled)) - prior * _mean(positives, sigmoid(on_positives))
-        slope = negative_slope - prior * _mean(positives, sigmoid(-on_positives)) if negative_risk >= 0 else -negative_slope
-        return slope + _shrinkage(weights, len(positives))
+    def gradient(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+        on_positives = _margins(positives, weights)
+        overall_risk, overall_slopes = loss(_margins(unlabelled, weights))
+        positive_part, positive_slopes = loss(on_positives)
+        if overall_risk < prior * positive_part:
+            slope = prior * _mean(positives, positive_slopes) - _mean(unlabelled, overall_slopes)
+        else:
+            _, missed_slopes = loss(-on_positives)
+            slope = _mean(unlabelled, overall_slopes) - prior * _mean(positives, positive_slopes + missed_slopes)
+        return slope + _RISK_PENALTY * _shrinkage(weights, len(positives))
+
+    start = minimise(partial(gradient, _logistic_loss), np.zeros(positives.shape[1]), _STEPS, _RATE)
+    return minimise(partial(gradient, _sigmoid_loss), start, 2 * _STEPS, _RATE)
+
+
+def _logistic_loss(margins: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean loss of examples taken as negative, and its slope at each."""
+    return np.logaddexp(0, margins).mean(), sigmoid(margins)
+
 
-    return minimise(gradient, np.zeros(positives.shape[1]), _STEPS, rate=0.1)
+def _sigmoid_loss(margins: np.ndarray) -> tuple[float, np.ndarray]:
+    losses = sigmoid(margins)
+    return losses.mean(), losses * (1 - losses)
 
 
 def _margins(examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
