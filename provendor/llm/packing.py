@@ -42,14 +42,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 50_000) -> D
     are placed first, and among equally good gaps the tightest wins. A task packs about ``group_size`` pieces at a time.
     An empty table gives an empty result.
     """
-    others = pieces.drop("sequence_id", "offset")
-    numbered = stage(others.select(F.monotonically_increasing_id().alias("number"), "length", F.struct("*").alias("row")))
+    number, row = F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")
+    numbered = stage(pieces.drop("sequence_id", "offset").select(number, "length", row))
     lengths = numbered.where(F.col("length").between(1, capacity)).select("number", F.col("length").cast("long"))
     groups = max(-(-lengths.count() // group_size), 1)
 
     def place(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("number", "ascending")])
-        sequences, offsets = sum_of_squares(group["length"].to_pylist(), capacity)
+        sequences, offsets = pack_lengths(group["length"].to_numpy(), capacity)
         unique = sequences * groups + key[0].as_py()
         return pa.table({"number": group["number"], "sequence_id": unique, "offset": offsets})
 
@@ -59,7 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 50_000) -> D
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``ids`` end to end, ``length``, and the pieces' ``doc_ids`` and ``offsets``."""
+    """One row per sequence: its ``ids`` end to end, ``length``, and the pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = packed.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part)).alias("ids")
@@ -67,14 +67,31 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "length", ids, *origins)
 
 
-def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence number and offset of each piece, when they are placed in the given order."""
+def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence number and offset of each piece of a group.
+
+    Gaps that were kept on hand are waste once the pieces run out. The sequences still open are therefore emptied and
+    packed again sparingly, if that needs fewer.
+    """
+    sequences, offsets = sum_of_squares(lengths.tolist(), capacity)
+    is_open = np.bincount(sequences, lengths) < capacity
+    again = is_open[sequences]
+    closer, closer_offsets = sum_of_squares(lengths[again].tolist(), capacity, sparing=True)
+    if len(np.unique(closer)) < is_open.sum():
+        sequences[again], offsets[again] = np.flatnonzero(is_open)[closer], closer_offsets
+    return sequences, offsets
+
+
+def sum_of_squares(lengths: list[int], capacity: int, sparing: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Place pieces in the given order. If ``sparing``, a sequence is opened only for a piece that fits no open one."""
     counts = np.zeros(capacity + 1, np.int64)
     with_gap, opened = defaultdict(list), 0
     sequences, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     for row, length in enumerate(lengths):
         # The gap of a full capacity stands for a new sequence. Neither it nor a gap of 0 is counted.
         gaps = np.append(length + np.flatnonzero(counts[length:capacity]), capacity)
+        if sparing and len(gaps) > 1:
+            gaps = gaps[:-1]
         leaving = np.where(gaps < capacity, 1 - 2 * counts[gaps], 0)
         arriving = np.where(gaps > length, 1 + 2 * counts[gaps - length], 0)
         gap = int(gaps[np.argmin(leaving + arriving)])
