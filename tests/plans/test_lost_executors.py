@@ -4,14 +4,7 @@ import pytest
 
 from provendor.catalog import BY_NAME
 from tests.support.compare import assert_same_rows
-
-
-def lose_executors(spark):
-    """Drop all cached blocks and forget all shuffle output."""
-    for rdd in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
-        rdd.unpersist(True)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.support.executors import lose_executors
 
 
 @pytest.mark.usefixtures("no_broadcasts")
