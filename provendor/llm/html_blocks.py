@@ -57,6 +57,7 @@ _COMMENT_HEADING = re.compile(r"\W*\d*\s*(?:reader |leave a )?(?:comments?|repl(
 _STOCK_PHRASE_CHARACTERS = 240
 # Python refuses to convert thousands of digits. Leading zeros aside, eight are already beyond every code point.
 _LONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*")
+_CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!].*", re.DOTALL)
 
 
 @dataclass(eq=False)
@@ -95,7 +96,8 @@ STEP_KINDS = 3
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space reduced to single spaces."""
     reader = _Reader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
+    markup, bracket, tail = _LONG_REFERENCE.sub(r"&#\1", html or "").rpartition(">")
+    reader.feed(markup + bracket + _CUT_OFF_TAG.sub("", tail))
     reader.close()
     return _described(reader) if reader.leaves else []
 
@@ -143,6 +145,10 @@ class _Reader(HTMLParser):
         elif self._current.tag == "title" and not self.title:
             self.title = " ".join(data.split())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![`` for the start of a comment, where some versions of Python raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         while self._current.unread:
