@@ -26,6 +26,7 @@ _SEMANTIC_TAGS = {
     "sidebar": ("aside",),
     "footer": ("footer",),
 }
+_STOCK_OPENINGS = ("Copyright", "All rights reserved.", "©", "Cookies", "Privacy", "Subscribe")
 _FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit."
 
 
@@ -52,7 +53,7 @@ class Layout:
     def __init__(self, words: list[str], random: Random):
         self._words, self._random, self._main_lines = words, random, []
         self._semantic, self._named = random.choice([(1, 1), (1, 1), (1, 0.5), (0.5, 0.8), (0, 1), (0, 1), (0, 0)])
-        self._paragraph_tag = random.choice(["p", "p", "p", "p", "p", "div"])
+        self._paragraph_tag = random.choice(["p"] * 8 + ["div", "div", None])
 
     def page(self) -> dict[str, str]:
         """The page's ``html`` and ``main_text``."""
@@ -63,7 +64,9 @@ class Layout:
         columns = [before + article + after, self._some((0.5, self._sidebar)), self._some((0.1, self._menu))]
         self._random.shuffle(columns)
         if self._chance(0.1):
-            middle = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</tr></table>"
+            note = partial(self._prose, 2, 40)
+            rows = [[self._some((0.4, note))], [*columns, self._some((0.4, note))], [self._some((0.4, note))]]
+            middle = "<table>" + "".join(f"<tr><td>{'</td><td>'.join(cells)}</td></tr>" for cells in rows) + "</table>"
         else:
             middle = self._wrapped("".join(map(self._wrapped, columns)))
         top = self._some((0.25, self._notice), (0.6, partial(self._header, site)), (0.7, self._menu))
@@ -89,7 +92,8 @@ class Layout:
         return self._region("article", heading + body + ending)
 
     def _section(self) -> str:
-        parts = [self._main("h2", self._text(1, 8))] if self._main_lines[1:] else []
+        rank = self._random.choice(["h2", "h2", "h3", "h4"])
+        parts = [self._main(rank, self._text(1, 8))] if self._main_lines[1:] else []
         for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 9])):
             parts.append(self._main(self._paragraph_tag, self._text(1, self._random.choice([6, 40, 90, 200]))))
             if self._chance(0.15):
@@ -109,14 +113,21 @@ class Layout:
         items = "".join(self._main(inner, self._text(1, 14)) for _ in range(self._random.randint(1, 5)))
         return f"<table><tr>{items}</tr></table>" if outer == "tr" else f"<{outer}>{items}</{outer}>"
 
-    def _main(self, tag: str, text: str) -> str:
+    def _main(self, tag: str | None, text: str) -> str:
+        """Now and then an article, too, mentions cookies or has a line that is all link."""
+        if self._main_lines and self._chance(0.04):
+            text = f"{self._random.choice(_STOCK_OPENINGS)} {text}"
         self._main_lines.append(text)
-        words = escape(text).split(" ")
+        content = f'<a href="/">{escape(text)}</a>' if self._chance(0.02) else self._linked(escape(text))
+        return f"<{tag}>{content}</{tag}>" if tag else f"<hr>{content}<hr>"
+
+    def _linked(self, markup: str) -> str:
+        words = markup.split(" ")
         if len(words) > 3 and self._chance(0.3):
             first = self._random.randrange(len(words))
             last = first + self._random.randint(1, len(words) // 2)
             words[first:last] = [f'<a href="/">{" ".join(words[first:last])}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return " ".join(words)
 
     def _header(self, site: str) -> str:
         tag = self._random.choice(["div", "p", "h1", "h2"])
@@ -142,7 +153,7 @@ class Layout:
 
     def _notice(self) -> str:
         text = self._random.choice(["", "We use cookies. ", "Your privacy matters. "]) + self._prose(4, 35)
-        return self._region("notice", self._random.choice([text, f"<p>{text}</p>"]) + "<button>OK</button>")
+        return self._region("notice", self._random.choice([text, f"<p>{self._linked(text)}</p>"]))
 
     def _form(self) -> str:
         label = self._random.choice(["Subscribe", "Log in", self._prose(1, 4)])
@@ -186,14 +197,14 @@ class Layout:
             return content
         if self._chance(0.2 * self._semantic):
             return f"<main>{content}</main>"
-        names = ["page", "row", "container", "site-content", "main"] if self._named else ["box"]
+        names = ["page", "row", "container", "site-content", "main", "with-sidebar"] if self._named else ["box"]
         return f'<div class="{self._random.choice(names)}">{content}</div>'
 
     def _some(self, *parts: tuple[float, Callable[[], str]]) -> str:
         return "".join(make() for chance, make in parts if self._chance(chance))
 
     def _paragraph(self, most_words: int) -> str:
-        return f"<p>{self._prose(3, most_words)}</p>"
+        return f"<p>{self._linked(self._prose(1, most_words))}</p>"
 
     def _prose(self, fewest: int, most: int) -> str:
         return escape(self._text(fewest, most))
