@@ -11,10 +11,6 @@ from provendor.operators.ranking import in_order, with_place
 SEED = 42
 TEST_SHARE = 0.2
 
-# The least work, in rows times trees, that is worth a task of its own, and the most rows that a task should hold.
-_MIN_TASK_WORK = 150_000
-_MAX_TASK_ROWS = 1_000_000
-
 
 def draw(key: str, seed: int) -> Column:
     """A number that is uniform from 0 up to 1 over different keys."""
@@ -22,8 +18,10 @@ def draw(key: str, seed: int) -> Column:
 
 
 def split_train_test(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``is_test``, true for about ``test_share`` of the rows. Needs no shuffle."""
-    return rows.withColumn("is_test", draw(key, seed) < test_share)
+    """Add ``is_test``, true for about ``test_share`` of the rows, but never for the one with the highest draw."""
+    luck = draw(key, seed)
+    (highest,) = rows.agg(F.zeroifnull(F.max(luck))).first()
+    return rows.withColumn("is_test", luck < min(test_share, highest))
 
 
 def stratified_split(
@@ -42,15 +40,20 @@ def stratified_split(
     return shuffled.withColumn("is_test", is_test).drop("_place")
 
 
-def arrange_for_fitting(rows: DataFrame, key: str, size: int, trees: int, concurrent_fits: int = 1) -> DataFrame:
-    """Lay out about ``size`` training rows by their keys, for a forest of so many ``trees``.
+def sample_each_class(rows: DataFrame, key: str, label: str, limit: int, seed: int = SEED) -> tuple[DataFrame, int]:
+    """About ``limit`` rows at most, and how many to expect. Every class keeps the same share, and at least one row."""
+    luck = draw(key, seed + 1)
+    classes = rows.groupBy(label).agg(F.count("*").alias("size"), F.min(luck).alias("lowest")).collect()
+    size = sum(row.size for row in classes)
+    return rows.where((luck * size < limit) | luck.isin([row.lowest for row in classes])), min(size, limit)
+
+
+def arrange_for_fitting(rows: DataFrame, key: str, size: int, rows_per_task: int) -> DataFrame:
+    """Lay out about ``size`` training rows by their keys.
 
-    MLlib draws bootstrap samples by position, so a fixed layout makes a fit repeatable and safe to retry. Each
-    partition also sends a histogram for every tree node, so there are just enough to use this fit's share of the cores.
+    MLlib draws bootstrap samples by position, so a fixed layout makes a fit the same on any cluster and safe to retry.
     """
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    partitions = max(min(size * trees // _MIN_TASK_WORK, cores), math.ceil(size / _MAX_TASK_ROWS), 1)
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+    return rows.repartition(max(math.ceil(size / rows_per_task), 1), key).sortWithinPartitions(key)
 
 
 def spread(rows: DataFrame, key: Column | str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from provendor.models.metrics import classification_report, classification_summary, mae, r_squared, rmse
-from provendor.models.splits import split_train_test, stratified_split
+from provendor.models.splits import sample_each_class, split_train_test, stratified_split
 from tests.support.rows import keyed, values
 
 
@@ -18,6 +18,18 @@ def test_a_fifth_is_held_out_whatever_the_row_order(spark):
     assert values(split_train_test(rows, "id", seed=1).where("is_test"), "id") != held_out
 
 
+def test_some_row_is_always_left_to_train_on(spark):
+    assert values(split_train_test(spark.range(3), "id", test_share=1), "is_test") == [False, True, True]
+
+
+def test_a_bounded_sample_keeps_every_class_and_leaves_small_tables_whole(spark):
+    rows = spark.range(20_001).withColumn("label", F.expr("if(id = 0, 'rare', if(id % 4 = 0, 'some', 'many'))"))
+    sample, size = sample_each_class(rows, "id", "label", limit=1000)
+    expected = {"rare": 1, "some": pytest.approx(250, abs=50), "many": pytest.approx(750, abs=90)}
+    assert (size, keyed(sample.groupBy("label").count(), "label", "count")) == (1000, expected)
+    assert sample_each_class(rows, "id", "label", limit=20_001)[0].count() == 20_001
+
+
 def test_each_class_gives_a_fifth_to_the_nearest_row(spark):
     label = F.expr("CASE WHEN id < 2 THEN 'two' WHEN id < 5 THEN 'three' WHEN id < 13 THEN 'eight' ELSE 'many' END")
     rows, classes = spark.range(1010).withColumn("label", label), ["two", "three", "eight", "many", "absent"]
