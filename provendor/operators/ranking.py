@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from provendor.functions.arithmetic import percent
 from provendor.sources.scratch import checkpoint
 
+_SKETCH_ACCURACY = 1000
+
 
 def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first ``k`` rows in an order, with their ``place`` from 1. The window sees only those ``k`` rows."""
@@ -45,6 +47,22 @@ def with_running_sum(ordered: DataFrame, column: str, name: str) -> DataFrame:
     return located.select(*ordered.columns, (F.col("_before") + F.sum(column).over(so_far)).alias(name))
 
 
+def exact_quantile(rows: DataFrame, column: str, size: int, share: float) -> float:
+    """The interpolated quantile of the ``size`` non-null values of a column, however many of them are distinct.
+
+    A sketch of known rank error brackets the quantile, and only the values inside the bracket are sorted.
+    """
+    value, (below, fraction) = F.col(column), divmod((size - 1) * share, 1)
+    slack = 2 / _SKETCH_ACCURACY + 2 / size
+    shares = [max(share - slack, 0.0), min(share + slack, 1.0)]
+    ((low, high),) = rows.agg(F.percentile_approx(column, shares, _SKETCH_ACCURACY)).first()
+    # Everything below the bracket is counted under null, which sorts first.
+    counts = rows.where(value <= high).groupBy(F.when(value >= low, value).alias(column)).count()
+    ranked = with_running_sum(in_order(counts, column), "count", "reached")
+    lower, upper = ranked.agg(*(F.min(F.when(F.col("reached") > at, value)) for at in (below, below + 1))).first()
+    return lower + (upper - lower) * fraction if fraction else lower
+
+
 def _row_in_range() -> Column:
     """The low 33 bits of Spark's increasing id count the rows within a partition."""
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)

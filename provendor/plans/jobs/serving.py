@@ -72,10 +72,15 @@ def top_risk_suppliers(
     return read_records(spark, f"{version}/records.json", like=riskiest)
 
 
-def top_anomalies(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 20) -> DataFrame:
-    """The ``k`` most unusual flagged receipts, from the flags in ``model_dir`` or else from a detector fitted now."""
+def top_anomalies(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 20, flagged_only: bool = True
+) -> DataFrame:
+    """The ``k`` most unusual flagged receipts, from the flags in ``model_dir`` or else from a detector fitted now.
+
+    Without ``flagged_only``, receipts below the threshold fill the list.
+    """
     _check_row_count(k)
-    return anomalies.top_anomalies(anomaly_flags(spark, data_dir, model_dir), k)
+    return anomalies.top_anomalies(anomaly_flags(spark, data_dir, model_dir), k, flagged_only)
 
 
 def published_forecasts(spark: SparkSession, model_dir: str) -> DataFrame:
