@@ -1,6 +1,10 @@
 """CSV files with a header: UTF-8, yyyy-MM-dd dates, doubled quotes and an empty field for null."""
 
+import operator
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,9 @@ _DIALECT = {
 # A file whose fields may hold line breaks cannot be split between tasks, so files are kept small.
 _ROWS_PER_FILE = 250_000
 
+# Spark's own cast would also read a bare year, a spreadsheet's day number, or a date with any text after it.
+DATE_SPELLING = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 # Enough optional decimals to print any double without an exponent.
 _PLAIN_NUMBER = "0.0" + "#" * 340
 
@@ -52,9 +59,33 @@ def read_csv(
         if optional:
             return spec.empty(spark)
         raise FileNotFoundError(f"No CSV file for {spec.name} at {path}")
-    raw = apply_defaults(spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path), spec)
-    dated = coerce_dates(raw, spec.columns_of("date"), strict)
-    return dated.select(*(F.col(name).try_cast(kind) for name, kind in spec.columns.items()))
+    return read_csv_files(spark, [path], spec, strict)
+
+
+def read_csv_files(spark: SparkSession, paths: list[str], spec: TableSpec, strict: bool = False) -> DataFrame:
+    """Like ``read_csv``, for several paths that exist. Each file's columns follow its own header."""
+
+    def read_alike(alike: list[str]) -> DataFrame:
+        raw = apply_defaults(spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(alike), spec)
+        dated = coerce_dates(raw, spec.columns_of("date"), strict)
+        return dated.select(*(F.col(name).try_cast(kind) for name, kind in spec.columns.items()))
+
+    return reduce(DataFrame.union, map(read_alike, _grouped_by_header(spark, paths, spec)))
+
+
+def _grouped_by_header(spark: SparkSession, paths: list[str], spec: TableSpec) -> list[list[str]]:
+    """The files that name any declared column, by header. Tasks find the headers, and return one row per file."""
+    lines = spark.read.text(paths)
+    if len(lines.inputFiles()) < 2:
+        return [paths]
+    # A line that names no column is no header. Leaving it out spares nearly all records the aggregation.
+    names_a_column = reduce(operator.or_, map(F.col("value").contains, spec.columns))
+    starts = lines.where((F.col("_metadata.file_block_start") == 0) & names_a_column)
+    numbered = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    groups = defaultdict(list)
+    for path, header in numbered.groupBy("file_path").agg(F.min_by("value", "line")).collect():
+        groups[header].append(unquote(path))
+    return list(groups.values()) or [paths]
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -65,8 +96,8 @@ def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def coerce_dates(rows: DataFrame, columns: Iterable[str], strict: bool = False) -> DataFrame:
-    """Turn text columns into dates. Unreadable text becomes null, or fails the query if ``strict``."""
-    dates = {name: rows[name].try_cast("date") for name in columns}
+    """Read real days written yyyy-MM-dd as dates. Other text becomes null, or fails the query if ``strict``."""
+    dates = {name: F.when(rows[name].rlike(DATE_SPELLING), rows[name].try_cast("date")) for name in columns}
     if strict:
         dates = {name: date_or_error(parsed, rows[name], name) for name, parsed in dates.items()}
     return rows.withColumns(dates)

@@ -43,6 +43,17 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The file at ``path``, or the visible ones in that folder, each with its size and time of change."""
+    system, location = _resolve(spark, path)
+    found = {}
+    for entry in system.listStatus(location):
+        name, state = entry.getPath().toString(), f"{entry.getLen()} bytes, modified {entry.getModificationTime()}"
+        if not name.rpartition("/")[2].startswith(("_", ".")):
+            found |= data_files(spark, name) if entry.isDirectory() else {name: state}
+    return found
+
+
 def create_file(spark: SparkSession, path: str, content: str = "") -> None:
     """Write a new small text file. An existing file is an error."""
     system, location = _resolve(spark, path)

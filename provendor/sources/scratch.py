@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +32,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and keep them as Parquet. Spark then knows their true size when it plans a join."""
     spark = rows.sparkSession
     path = output_folder(spark, None)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,9 +12,10 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from provendor.sources import files, schemas
-from provendor.sources.csv_files import read_csv
+from provendor.sources.csv_files import read_csv_files
+from provendor.sources.json_files import load_document, write_document
 from provendor.sources.schemas import TableSpec
-from provendor.sources.versions import find_current
+from provendor.sources.versions import find_current, new_version
 
 
 def pin_version(spark: SparkSession, folder: str) -> str:
@@ -47,9 +48,14 @@ def read_table(
     if optional and find_table(spark, folder, spec) is None:
         return spec.empty(spark)
     (path,) = require_tables(spark, folder, [spec])
-    if path.endswith(".csv"):
-        return read_csv(spark, path, spec, strict=strict)
-    return spark.read.schema(spec.ddl).parquet(path)
+    return read_files(spark, path, [path], spec, strict)
+
+
+def read_files(spark: SparkSession, table: str, paths: list[str], spec: TableSpec, strict: bool = False) -> DataFrame:
+    """Scan some ``paths`` within the path of a ``table``."""
+    if table.endswith(".csv"):
+        return read_csv_files(spark, paths, spec, strict)
+    return spark.read.schema(spec.ddl).parquet(*paths)
 
 
 def write_table(rows: DataFrame, folder: str, spec: TableSpec) -> None:
@@ -97,3 +103,21 @@ class Tables:
     @property
     def contracts(self) -> DataFrame:
         return self[schemas.CONTRACTS]
+
+
+def derived_version(
+    spark: SparkSession,
+    data_dir: str,
+    specs: Iterable[TableSpec],
+    folder: str,
+    build: Callable[[Tables, str], None],
+    settings: object = None,
+) -> str:
+    """The version in ``folder`` that ``build`` made from some tables; a new one if they or the settings changed."""
+    inputs = [*(files.fingerprint(spark, path) for path in require_tables(spark, data_dir, specs)), repr(settings)]
+    version = find_current(spark, folder)
+    if version is None or load_document(spark, f"{version}/inputs.json") != inputs:
+        with new_version(spark, folder) as version:
+            build(Tables.read(spark, data_dir), version)
+            write_document(spark, f"{version}/inputs.json", inputs)
+    return version

@@ -80,6 +80,34 @@ def test_each_record_gets_the_first_outcome_that_applies(spark, tmp_path, out):
     assert values(read_table(spark, out, SUPPLIERS), "name", "baseline_price_index", "is_active") == [("First", 100, 1)]
 
 
+def test_a_folder_of_csv_files_loads_whatever_their_columns_and_line_ends(spark, tmp_path, out):
+    # The faulty records are made up for the test.
+    contents = {
+        "a.csv": '﻿supplier_id,name,category,country\r\nS1,"Two\r\n\r\nlines",MRO,X\r\n\r\nS2,"Open,MRO,X\r\nS3,C,MRO,X',
+        "b.csv": "country,extra,category,name,supplier_id,baseline_price_index,contract_end\n"
+        "X,y,MRO,Again,S1,1,\nX,y,MRO,D,S4,1.5E2,\nX,y,MRO,E,S5,1,45123\n",
+    }
+    for spec in BASE_TABLES:
+        (tmp_path / f"{spec.name}.csv").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "suppliers.csv" / name).write_bytes(content.encode())
+    summary = loading.load_csv_folder(spark, str(tmp_path), out)
+    assert keyed(summary, *summary.columns[1:])["loaded"] == (3, "S1", "S4", 32)
+    loaded = keyed(read_table(spark, out, SUPPLIERS), "supplier_id", "name", "baseline_price_index")
+    assert loaded == {"S1": ("Two\r\n\r\nlines", 100), "S3": ("C", 100), "S4": ("D", 150)}
+    rejected = keyed(read_table(spark, out, loading.QUARANTINE), "outcome", "file_name")
+    origins = {outcome: Path(name).stem for outcome, name in rejected.items()}
+    assert origins == {"malformed": "a", "duplicate": "b", "unreadable": "b"}
+
+
+def test_published_csv_files_load_as_they_are(spark, messy_dir, messy_rows, out):
+    publishing.publish_base_tables(spark, messy_dir, out)
+    summary = loading.load_csv_folder(spark, out)
+    assert set(values(summary, "outcome")) == {"loaded", "missing", "invalid", "duplicate", "orphan"}
+    records = keyed(summary.groupBy("table_name").sum(), "table_name", "sum(record_count)")
+    assert records == {spec.name: len(messy_rows[spec]) for spec in BASE_TABLES}
+
+
 def test_tables_loaded_after_a_stop_keep_every_declared_rule(spark, messy_dir, out):
     with stopped_at(loading, "write_table", lambda rows, folder, spec: spec is ORDERS):
         loading.load_csv_exports(spark, messy_dir, out)

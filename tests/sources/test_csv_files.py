@@ -36,10 +36,21 @@ def test_columns_match_by_name_and_only_absent_ones_take_defaults(spark, tmp_pat
     assert keyed(contacts, "comm_id", "priority", "resolved", "channel") == expected
 
 
-def test_an_unreadable_date_is_null_unless_strict(spark, tmp_path):
-    (tmp_path / "communications.csv").write_text("comm_id,comm_date\nM1,2025-02-30\nM2,2025-02-28\nM3,\n")
+def test_each_file_of_a_folder_follows_its_own_header(spark, tmp_path):
+    folder = tmp_path / "with spaces" / "suppliers.csv"
+    folder.mkdir(parents=True)
+    contents = ["supplier_id,name\nS1,One\n", "is_active,name,supplier_id\n0,Two,S2\n", "supplier_id,name\nS3,name\n", ""]
+    for number, content in enumerate(contents):
+        (folder / f"part {number}.csv").write_text(content)
+    found = keyed(read_csv(spark, str(folder), SUPPLIERS), "supplier_id", "name", "is_active")
+    assert found == {"S1": ("One", 1), "S2": ("Two", 0), "S3": ("name", 1)}
+
+
+@pytest.mark.parametrize("text", ["2025-02-30", "45123", "2025", "2025-03", "2025-03-04 junk"])
+def test_an_unreadable_date_is_null_unless_strict(spark, tmp_path, text):
+    (tmp_path / "communications.csv").write_text(f"comm_id,comm_date\nM1,{text}\nM2,2025-02-28\nM3,\n")
     assert values(read_table(spark, str(tmp_path), COMMUNICATIONS), "comm_date") == [None, None, date(2025, 2, 28)]
-    with pytest.raises(Exception, match="Unreadable date in comm_date: 2025-02-30"):
+    with pytest.raises(Exception, match=f"Unreadable date in comm_date: {text}"):
         read_table(spark, str(tmp_path), COMMUNICATIONS, strict=True).collect()
 
 
