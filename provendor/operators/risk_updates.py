@@ -11,8 +11,9 @@ from provendor.functions.measures import is_late, is_on_time, receipt_fulfillmen
 from provendor.operators.communications import supplier_response_time
 from provendor.operators.filters import active_suppliers, completed_orders
 from provendor.operators.joins import stacked
-from provendor.operators.risk import DEFAULT_POLICY, SCORE_COLUMNS, RiskPolicy, with_risk
-from provendor.sources.schemas import TableSpec
+from provendor.operators.risk import DEFAULT_POLICY, RiskPolicy, with_risk
+from provendor.sources.schemas import ORDERS, TableSpec
+from provendor.sources.tables import Tables
 
 # The totals that come from orders: their deliveries, and the defect rates and fulfilment of their receipts.
 _TOTALS = {
@@ -27,37 +28,49 @@ _TOTALS = {
     "fulfillment_remainder": "double",
 }
 
-SCORE_TOTALS = TableSpec(
-    "score_totals",
-    {"supplier_id": "string", "name": "string", "category": "string", "response_time_avg_hours": "double", **_TOTALS},
+# The score and label that a supplier had before any change.
+_STARTING_POINT = {"old_score": "double", "old_label": "string"}
+_SUPPLIER = {"supplier_id": "string", "name": "string", "category": "string", "response_time_avg_hours": "double"}
+
+SCORE_TOTALS = TableSpec("score_totals", {**_SUPPLIER, **_STARTING_POINT, **_TOTALS})
+RISK_MOVES = TableSpec(
+    "risk_moves",
+    {
+        "supplier_id": "string",
+        **dict.fromkeys(("old_score", "new_score"), "double"),
+        **dict.fromkeys(("old_label", "new_label"), "string"),
+    },
 )
 
 
-def score_totals(suppliers: DataFrame, orders: DataFrame, findings: DataFrame, communications: DataFrame) -> DataFrame:
+def score_totals(tables: Tables, findings: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """Everything that each active supplier's score depends on. ``findings`` are those of ``risk.receipt_findings``."""
-    return (
-        active_suppliers(suppliers)
-        .join(_order_totals(orders.withColumn("sign", F.lit(1)), findings), "supplier_id", "left")
-        .join(supplier_response_time(communications), "supplier_id", "left")
-        .select(*SCORE_TOTALS.columns)
+    totals = (
+        active_suppliers(tables.suppliers)
+        .join(_order_totals(tables.orders.withColumn("sign", F.lit(1)), findings), "supplier_id", "left")
+        .join(supplier_response_time(tables.communications), "supplier_id", "left")
     )
+    scored = scores_of(totals, policy).withColumnsRenamed({"risk_score": "old_score", "risk_label": "old_label"})
+    return scored.select(*SCORE_TOTALS.columns)
 
 
-def after_changes(totals: DataFrame, orders: DataFrame, changed: DataFrame, findings: DataFrame) -> DataFrame:
-    """The ``score_totals`` of ``orders`` once the ``changed`` orders have replaced or joined them.
+def balance(withdrawn: DataFrame, added: DataFrame, findings: DataFrame) -> DataFrame:
+    """By how much the totals of each affected supplier shift when the ``added`` orders replace the ``withdrawn``.
 
     An order that moves to another supplier takes its receipts and inspections along.
     """
-    withdrawn = orders.join(changed, "po_id", "left_semi").withColumn("sign", F.lit(-1))
-    added = changed.select(*orders.columns).withColumn("sign", F.lit(1))
-    balance = _order_totals(withdrawn.unionByName(added), findings)
-    shifts = balance.select("supplier_id", F.struct(*_TOTALS).alias("shift"))
-    shifted = {name: F.zeroifnull(name) + F.zeroifnull(f"shift.{name}") for name in _TOTALS}
-    return totals.join(shifts, "supplier_id", "left").withColumns(shifted).drop("shift")
+    signed = [rows.select(*ORDERS.columns, F.lit(sign).alias("sign")) for rows, sign in ((withdrawn, -1), (added, 1))]
+    return _order_totals(stacked(*signed), findings).select("supplier_id", F.struct(*_TOTALS).alias("shift"))
+
+
+def shifted(totals: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The new ``score_totals`` of the suppliers in a ``balance``."""
+    sums = {name: F.zeroifnull(name) + F.col(f"shift.{name}") for name in _TOTALS}
+    return totals.join(shifts, "supplier_id").withColumns(sums).drop("shift")
 
 
 def scores_of(totals: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The risk scores that follow from ``score_totals``; they equal those of ``risk.supplier_profiles``."""
+    """Add the risk scores that follow from ``score_totals``; they equal those of ``risk.supplier_profiles``."""
     features = totals.withColumns(
         {
             "on_time_rate": percent("on_time", "completed"),
@@ -66,15 +79,7 @@ def scores_of(totals: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFra
             "po_fulfillment_rate": mean_of_parts("fulfillment_millionths", "fulfillment_remainder", "measured"),
         }
     )
-    return with_risk(features, policy).select(*SCORE_COLUMNS)
-
-
-def risk_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The suppliers whose score or label differs between two sets of risk scores."""
-    old = before.select("supplier_id", F.col("risk_score").alias("old_score"), F.col("risk_label").alias("old_label"))
-    new = after.select("supplier_id", F.col("risk_score").alias("new_score"), F.col("risk_label").alias("new_label"))
-    moved = new.join(old, "supplier_id").where("new_score != old_score OR new_label != old_label")
-    return moved.select("supplier_id", "old_score", "new_score", "old_label", "new_label")
+    return with_risk(features, policy)
 
 
 def _order_totals(orders: DataFrame, findings: DataFrame) -> DataFrame:

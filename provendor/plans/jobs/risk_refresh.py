@@ -4,15 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provendor.operators.filters import having
 from provendor.operators.risk import DEFAULT_POLICY, SCORE_COLUMNS, RiskPolicy, receipt_findings
-from provendor.operators.risk_updates import SCORE_TOTALS, after_changes, risk_moves, score_totals, scores_of
+from provendor.operators.risk_updates import RISK_MOVES, SCORE_TOTALS, balance, score_totals, scores_of, shifted
 from provendor.plans.jobs.order_changes import OrderStore
 from provendor.session import run_together
 from provendor.sources import files, schemas
 from provendor.sources.json_files import load_document, write_document
+from provendor.sources.keyed_files import may_be_among, write_sorted
 from provendor.sources.schemas import ORDER_UPDATES, RISK_SCORES, TableSpec
-from provendor.sources.scratch import output_folder
-from provendor.sources.tables import Tables, pin_version, read_table, require_tables, write_table
+from provendor.sources.scratch import cached, output_folder
+from provendor.sources.tables import Tables, derived_version, pin_version, read_files, require_tables
 from provendor.sources.upserts import UpsertTable
 from provendor.sources.versions import find_current, new_version
 
@@ -20,9 +22,6 @@ OUTPUT = "risk_refresh"
 
 STORED_SCORES = TableSpec(RISK_SCORES.name, {column: RISK_SCORES.columns[column] for column in SCORE_COLUMNS})
 
-_FINDINGS = TableSpec(
-    "receipt_findings", {"po_id": "string", "received_quantity": "double", "rated": "bigint", "rate_total": "double"}
-)
 _INPUTS = (schemas.SUPPLIERS, schemas.ORDERS, schemas.RECEIPTS, schemas.INSPECTIONS, schemas.COMMUNICATIONS)
 
 
@@ -31,33 +30,69 @@ def incremental_risk_refresh(
 ) -> DataFrame:
     """Bring the stored risk scores up to date with ``order_updates``, and list the suppliers whose risk moved.
 
-    The base tables are summed up once, and again only if they change. Each run applies all order changes seen so far
-    to those totals and upserts the scores that differ, so it can be repeated or stopped at any point. Moves are
-    measured from the scores of the base tables.
+    The base tables are summed up once, and again only if they or the policy change. A run reads the files of the feed
+    that are new or altered, looks up the orders they change, and upserts the totals and scores of those orders'
+    suppliers. It can be repeated or stopped at any point. Moves are measured from the scores of the base tables.
     """
     data_dir, folder = pin_version(spark, data_dir), f"{output_folder(spark, output_dir)}/{OUTPUT}"
-    updates = read_table(spark, data_dir, ORDER_UPDATES)
-    inputs = [files.fingerprint(spark, path) for path in require_tables(spark, data_dir, _INPUTS)]
-    tables = Tables.read(spark, data_dir)
-    changed, scores = OrderStore(spark, folder), UpsertTable(spark, folder, STORED_SCORES)
-
-    def current_baseline() -> str:
-        version = find_current(spark, f"{folder}/baseline")
-        if version is None or load_document(spark, f"{version}/inputs.json") != inputs:
-            with new_version(spark, f"{folder}/baseline") as version:
-                write_document(spark, f"{version}/inputs.json", inputs)
-                scores.replace(scores_of(_write_totals(spark, tables, version), policy))
-        return version
-
-    baseline, _ = run_together(spark, [current_baseline, partial(changed.apply, updates)])
-    totals, findings = read_table(spark, baseline, SCORE_TOTALS), read_table(spark, baseline, _FINDINGS)
-    fresh = scores_of(after_changes(totals, tables.orders, changed.read(), findings), policy)
-    scores.upsert(fresh.subtract(scores.read()))
-    return risk_moves(scores_of(totals, policy), scores.read())
-
-
-def _write_totals(spark: SparkSession, tables: Tables, version: str) -> DataFrame:
-    write_table(receipt_findings(tables.receipts, tables.inspections), version, _FINDINGS)
-    findings = read_table(spark, version, _FINDINGS)
-    write_table(score_totals(tables.suppliers, tables.orders, findings, tables.communications), version, SCORE_TOTALS)
-    return read_table(spark, version, SCORE_TOTALS)
+    (feed,) = require_tables(spark, data_dir, [ORDER_UPDATES])
+    scores = UpsertTable(spark, folder, STORED_SCORES)
+
+    def start(tables: Tables, version: str) -> None:
+        _Ledger(spark, version, scores, policy).start_from(tables)
+
+    baseline = derived_version(spark, data_dir, _INPUTS, f"{folder}/baseline", start, policy)
+    ledger = _Ledger(spark, baseline, scores, policy)
+    ledger.follow(feed)
+    return ledger.moves.read().where("new_score != old_score OR new_label != old_label")
+
+
+class _Ledger:
+    """The tables that follow the feed from one state of the base tables.
+
+    A step first writes down the rows that it will store, and then upserts them. Upserts can be repeated, so a stop in
+    between never counts a change twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, scores: UpsertTable, policy: RiskPolicy):
+        self.spark, self.scores, self.policy = spark, scores, policy
+        self.orders = OrderStore(spark, folder)
+        self.totals, self.moves = UpsertTable(spark, folder, SCORE_TOTALS), UpsertTable(spark, folder, RISK_MOVES)
+        self.findings, self.steps = f"{folder}/receipt_findings.parquet", f"{folder}/steps"
+
+    def start_from(self, tables: Tables) -> None:
+        def sum_up() -> None:
+            findings = receipt_findings(tables.receipts, tables.inspections).drop("receipt_id", "inspected", "failed")
+            write_sorted(findings, self.findings, ["po_id"])
+            self.totals.replace(score_totals(tables, self.spark.read.parquet(self.findings), self.policy))
+            self.scores.replace(scores_of(self.totals.read(), self.policy))
+
+        run_together(self.spark, [sum_up, partial(self.orders.start_from, tables.orders)])
+
+    def follow(self, feed: str) -> None:
+        seen, present = {}, files.data_files(self.spark, feed)
+        if last_step := find_current(self.spark, self.steps):
+            self._store(last_step)
+            seen = load_document(self.spark, f"{last_step}/files.json")
+        if unseen := [path for path, state in present.items() if seen.get(path) != state]:
+            with new_version(self.spark, self.steps) as step:
+                self._prepare(read_files(self.spark, feed, unseen, ORDER_UPDATES), step)
+                write_document(self.spark, f"{step}/files.json", present)
+            self._store(step)
+
+    def _prepare(self, updates: DataFrame, step: str) -> None:
+        self.orders.changes_in(updates).write.parquet(f"{step}/changes.parquet")
+        changes = self.spark.read.parquet(f"{step}/changes.parquet")
+        findings = self.spark.read.parquet(self.findings).where(may_be_among(changes, "po_id"))
+        with cached(balance(having(changes, "previous").select("previous.*"), changes, findings)) as shifts:
+            shifted(self.totals.read(only=shifts), shifts).write.parquet(f"{step}/totals.parquet")
+
+    def _store(self, step: str) -> None:
+        if files.exists(self.spark, f"{step}/_STORED"):
+            return
+        changes, totals = (self.spark.read.parquet(f"{step}/{name}.parquet") for name in ("changes", "totals"))
+        rescored = scores_of(totals, self.policy)
+        moves = rescored.withColumnsRenamed({"risk_score": "new_score", "risk_label": "new_label"})
+        upserts = [(self.orders, changes), (self.totals, totals), (self.scores, rescored), (self.moves, moves)]
+        run_together(self.spark, (partial(table.upsert, rows) for table, rows in upserts))
+        files.create_file(self.spark, f"{step}/_STORED")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from provendor.sources import files
 from provendor.sources.json_files import load_document, write_document
+from provendor.sources.keyed_files import may_be_among, write_sorted
 from provendor.sources.schemas import TableSpec
 from provendor.sources.versions import find_current, new_version, version_number, version_path
 
@@ -19,7 +20,7 @@ class UpsertTable:
 
     Every write is a new version that holds only its own rows and lists the ``parts`` that now make up the table, so it
     takes effect as a whole or not at all. At ``max_upserts`` the upserts are merged into one, which bounds the work of
-    a read and the rows kept per key.
+    a read and the rows kept per key. Files are sorted by key, so reading a few keys skips most of each.
     """
 
     def __init__(
@@ -52,36 +53,35 @@ class UpsertTable:
         if sum(map(self._size, upserts)) >= _REWRITE_SHARE * self._size(snapshot):
             self.replace(self.read())
         else:
-            self._write(self._newest_per_key(upserts), on_top_of=[snapshot])
+            self._write(self._newest_per_key(self._scan(upserts)), on_top_of=[snapshot])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those with a key among ``only``. Later writes do not alter the returned frame."""
         parts = self.parts()
         if not parts:
             return self.spec.empty(self.spark)
-        rows = self._scan(parts[:1], only)
+        pruning = None if only is None else may_be_among(only, self.keys[0])
+        rows = self._scan(parts[:1], only, pruning)
         if upserts := parts[1:]:
-            untouched = rows.join(self._scan(upserts, only), self.keys, "left_anti")
-            rows = untouched.unionByName(self._newest_per_key(upserts, only))
+            changed = self._scan(upserts, only, pruning)
+            newest = changed if len(upserts) == 1 else self._newest_per_key(changed)
+            rows = rows.join(changed, self.keys, "left_anti").unionByName(newest)
         return rows.select(*self.spec.columns)
 
     def _write(self, rows: DataFrame, on_top_of: list[int]) -> list[int]:
         with new_version(self.spark, self.folder) as version:
             part = version_number(version)
-            rows.select(*self.spec.columns, F.lit(part).alias("_part")).write.parquet(self._path(part))
+            write_sorted(rows.select(*self.spec.columns, F.lit(part).alias("_part")), self._path(part), self.keys)
             write_document(self.spark, f"{version}/parts.json", [*on_top_of, part])
         return [*on_top_of, part]
 
-    def _newest_per_key(self, parts: Sequence[int], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts, only)
-        if len(parts) == 1:
-            return rows
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _scan(self, parts: Sequence[int], only: DataFrame | None) -> DataFrame:
+    def _scan(self, parts: Sequence[int], only: DataFrame | None = None, pruning: Column | None = None) -> DataFrame:
         rows = self.spark.read.schema(f"{self.spec.ddl}, _part int").parquet(*map(self._path, parts))
-        return rows if only is None else rows.join(only.select(*self.keys), self.keys, "left_semi")
+        return rows if only is None else rows.where(pruning).join(only.select(*self.keys), self.keys, "left_semi")
 
     def _size(self, part: int) -> int:
         return files.size_in_bytes(self.spark, self._path(part))

@@ -1,25 +1,32 @@
 """Inspections scored for anomalies as they arrive."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provendor.models.anomalies import Detector
-from provendor.models.receipt_features import FEATURES, inspection_features, receipt_features
-from provendor.operators.filters import having, without_resends
+from provendor.models.anomalies import Detector, detect
+from provendor.models.receipt_features import inspection_features, receipt_features
+from provendor.operators.filters import having
 from provendor.plans.jobs import anomaly_detection
 from provendor.plans.reports.quality import receipt_anomaly_features
-from provendor.sources.schemas import ANOMALY_FLAGS, INSPECTIONS, TableSpec
-from provendor.sources.scratch import output_folder, stage
-from provendor.sources.tables import Tables
+from provendor.session import run_together
+from provendor.sources.keyed_files import may_be_among, write_sorted
+from provendor.sources.schemas import ANOMALY_FLAGS, INSPECTIONS, ORDERS, RECEIPTS, SUPPLIERS, TableSpec
+from provendor.sources.scratch import cached, output_folder
+from provendor.sources.tables import Tables, derived_version, pin_version
 from provendor.sources.upserts import UpsertTable
 from provendor.sources.versions import current_version, find_current, new_version
 from provendor.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
 
-# Every inspection seen. One that could not be traced to a supplier yet has no ``po_id``.
 SCORED_INSPECTIONS = TableSpec("scored_inspections", ANOMALY_FLAGS.columns)
 ANOMALY_ALERTS = TableSpec("anomaly_alerts", ANOMALY_FLAGS.columns)
 
-_FROM_INSPECTION = ("inspection_id", "receipt_id", "defect_rate_pct")
+# Inspections that lead to no supplier yet, because their receipt, order or supplier is still to come.
+UNTRACED_INSPECTIONS = TableSpec(
+    "untraced_inspections", {"inspection_id": "string", "receipt_id": "string", "defect_rate_pct": "double"}
+)
 
 
 def stream_anomaly_scoring(
@@ -32,26 +39,40 @@ def stream_anomaly_scoring(
     """Score inspections as they arrive, and copy the flagged ones to an alerts table.
 
     The detector is the one published in ``model_dir``. Without that, the first run trains one on the whole tables and
-    saves it in ``output_dir``; it is never retrained. Each batch is traced through the receipts, orders and suppliers
-    stored at that time, and inspections that lead nowhere are tried again with the next. Both result tables are keyed
-    by inspection, so resent rows count once without any stream state.
+    saves it in ``output_dir``; it is never retrained. A batch looks up its receipts in a stored table of their features.
+    That table is rebuilt when a batch, or the end of a run, finds that receipts, orders or suppliers have changed, and
+    the inspections that led nowhere are then tried again. All result tables are keyed by inspection, so resent rows
+    count once without any stream state.
     """
     folder = output_folder(spark, output_dir)
-    inspections = read_feed(spark, data_dir, INSPECTIONS, pace).select(*_FROM_INSPECTION)
+    inspections = read_feed(spark, data_dir, INSPECTIONS, pace).select(*UNTRACED_INSPECTIONS.columns)
     detector = _saved_detector(spark, data_dir, folder, model_dir)
-    scored, alerts = UpsertTable(spark, folder, SCORED_INSPECTIONS), UpsertTable(spark, folder, ANOMALY_ALERTS)
+    specs = (SCORED_INSPECTIONS, ANOMALY_ALERTS, UNTRACED_INSPECTIONS)
+    scored, alerts, untraced = (UpsertTable(spark, folder, spec) for spec in specs)
+
+    def score(due: DataFrame, version: str, keep_untraced: Callable[[DataFrame], None]) -> None:
+        receipts = spark.read.parquet(f"{version}/rows.parquet").where(may_be_among(due, "receipt_id"))
+        with cached(detector.flag(inspection_features(due, receipts, "left"))) as flags:
+            traced, flagged = having(flags, "po_id"), flags.where("is_anomaly = 1")
+            run_together(spark, [partial(scored.upsert, traced), partial(alerts.upsert, flagged)])
+            keep_untraced(flags.where("po_id IS NULL"))
+
+    def trace_receipts(tables: Tables, version: str) -> None:
+        features = receipt_features(tables.receipts, tables.orders, tables.suppliers)
+        write_sorted(features, f"{version}/rows.parquet", ["receipt_id"])
+        if untraced.exists():
+            score(untraced.read(), version, untraced.replace)
+
+    def current_receipts() -> str:
+        sources, store = (RECEIPTS, ORDERS, SUPPLIERS), f"{folder}/receipt_features"
+        return derived_version(spark, pin_version(spark, data_dir), sources, store, trace_receipts)
 
-    def score(batch: DataFrame, _: int) -> None:
-        tables = Tables.read(spark, data_dir)
-        due = scored.read().where("po_id IS NULL").select(*_FROM_INSPECTION).union(batch)
-        wanted = due.select("receipt_id").distinct()
-        receipts = without_resends(tables.receipts, "receipt_id").join(wanted, "receipt_id", "left_semi")
-        features = inspection_features(due, receipt_features(receipts, tables.orders, tables.suppliers), "left")
-        scored.upsert(detector.flag(features))
-        alerts.upsert(scored.read().where("is_anomaly = 1").join(alerts.read(), "inspection_id", "left_anti"))
+    def score_batch(batch: DataFrame, _: int) -> None:
+        score(batch, current_receipts(), untraced.upsert)
 
-    run_stream(having(inspections, "receipt_id"), f"{scored.folder}/progress", score, pace)
-    return having(scored.read(), "po_id").select(
+    run_stream(having(inspections, "receipt_id"), f"{scored.folder}/progress", score_batch, pace)
+    current_receipts()
+    return scored.read().select(
         "inspection_id",
         "receipt_id",
         "supplier_id",
@@ -64,7 +85,7 @@ def stream_anomaly_scoring(
 def _saved_detector(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> Detector:
     detectors = f"{model_dir}/{anomaly_detection.OUTPUT}" if model_dir else f"{folder}/stream_detector"
     if not model_dir and find_current(spark, detectors) is None:
-        history = stage(receipt_anomaly_features(spark, data_dir).select("inspection_id", *FEATURES))
+        detector, _ = detect(receipt_anomaly_features(spark, data_dir))
         with new_version(spark, detectors) as version:
-            Detector.fit(history).save(spark, f"{version}/{anomaly_detection.DETECTOR_FILE}")
+            detector.save(spark, f"{version}/{anomaly_detection.DETECTOR_FILE}")
     return Detector.load(spark, f"{current_version(spark, detectors)}/{anomaly_detection.DETECTOR_FILE}")

@@ -125,19 +125,19 @@ def test_totals_tell_a_supplier_that_is_always_late_from_one_without_orders(spar
         goods_receipts=[receipt("R1", "P1")],
     )
     findings = receipt_findings(data.receipts, data.inspections)
-    totals = risk_updates.score_totals(data.suppliers, data.orders, findings, data.communications)
+    totals = risk_updates.score_totals(data, findings)
     moved = frame(spark, ORDERS, [order("P1", took=11, quantity=300, supplier_id="S2")])
-    after_move = risk_updates.after_changes(totals, data.orders, moved, findings)
+    after_move = risk_updates.shifted(totals, risk_updates.balance(data.orders, moved, findings))
     assert keyed(risk_updates.scores_of(totals), "supplier_id", "risk_score") == {"S1": 53.23, "S2": 26.9}
     assert keyed(risk_updates.scores_of(after_move), "supplier_id", "risk_score") == {"S1": 26.9, "S2": 53.23}
 
 
 def test_open_orders_are_grouped_by_their_suppliers_label(spark):
-    waiting = [(TODAY, "S1"), (PLACED, "S1"), (PLACED, "unknown")]
+    waiting = [(TODAY, "S1"), (PLACED, "S1"), (PLACED, "unknown"), (PLACED, None)]
     rows = [order(placed=day, promised=0, took=None, status="Pending", supplier_id=owner) for day, owner in waiting]
     data = tables(spark, suppliers=[supplier()], purchase_orders=rows)
     found = scorecard.open_orders_by_risk(supplier_profiles(data), data.orders, TODAY)
-    assert keyed(found, *found.columns) == {"High": (1, 2, 1, 20_000), "Inactive": (1, 1, 1, 10_000)}
+    assert keyed(found, *found.columns) == {"High": (1, 2, 1, 20_000), "Inactive": (1, 2, 2, 20_000)}
 
 
 @pytest.mark.parametrize(

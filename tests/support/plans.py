@@ -1,6 +1,8 @@
-"""Looking at physical plans."""
+"""Looking at physical plans, and at what they read."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_text(rows: DataFrame) -> str:
@@ -11,3 +13,13 @@ def plan_text(rows: DataFrame) -> str:
 def final_plan(rows: DataFrame) -> str:
     """The plan that adaptive execution settled on, for a frame that has been collected."""
     return plan_text(rows).partition("== Initial Plan ==")[0]
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of stored rows that the jobs of an action read."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
