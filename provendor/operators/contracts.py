@@ -1,6 +1,6 @@
 """Contract expiry, gaps in cover, and deliveries measured against the contract in force."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from provendor.operators.ranking import in_order, with_place
 
 EXPIRY_WARNING_DAYS = 30
 
+# The standard penalties, as shares of an order's value.
+DAILY_DELAY_RATE = 0.02
+DEFECT_PENALTY_RATE = 0.05
+
 
 def renewal_status_mix(contracts: DataFrame) -> DataFrame:
     """Number and total value of contracts per renewal status, spelled as stored."""
@@ -76,7 +80,7 @@ def uncovered_periods(contracts: DataFrame, until: date) -> DataFrame:
 def contract_lapses(contracts: DataFrame, orders: DataFrame, today: date) -> DataFrame:
     """Periods up to today in which a supplier that has had a contract had none, and the orders placed in them."""
     lapses = uncovered_periods(contracts, today)
-    placed = orders_with_periods(orders.select("supplier_id", "order_date", "total_value"), lapses, "inner")
+    placed = orders_with_periods(orders.select("po_id", "supplier_id", "order_date", "total_value"), lapses, "inner")
     return (
         stacked(placed, lapses)
         .withColumnsRenamed({"first_day": "lapse_start", "last_day": "lapse_end"})
@@ -94,15 +98,12 @@ def renewal_exposure(
 ) -> DataFrame:
     """Suppliers whose cover runs out within ``days`` with no contract to follow on, and how much is bought from them.
 
-    Unlike ``expiring_contracts``, this leaves out what has been renewed already. ``yearly_spend`` is the value booked
-    in the last 365 days, Cancelled orders aside.
+    ``covered_until`` is the last day of a supplier's last contract. Unlike ``expiring_contracts``, this leaves out a
+    supplier that has a later contract, even after a gap; ``contract_lapses`` shows such gaps. ``yearly_spend`` is the
+    value booked in the last 365 days, Cancelled orders aside.
     """
-    running_out = (
-        uncovered_periods(contracts, today + timedelta(days=days + 1))
-        .where(F.col("first_day") > today)
-        .groupBy("supplier_id")
-        .agg(F.date_sub(F.min("first_day"), 1).alias("covered_until"))
-    )
+    last_days = _terms(contracts).groupBy("supplier_id").agg(F.max("end_date").alias("end_date"))
+    running_out = last_days.where(ends_within(today, days)).withColumnRenamed("end_date", "covered_until")
     is_recent = F.datediff(F.lit(today), "order_date").between(0, 364) & ~F.col("status").eqNullSafe("Cancelled")
     business = orders.groupBy("supplier_id").agg(
         F.count_if(is_open()).alias("open_orders"), exact_sum(F.when(is_recent, F.col("total_value"))).alias("spend")
@@ -171,6 +172,42 @@ def contract_sla_compliance(
 
     A breach flag is null if the value, the limit or the contract is missing.
     """
+    return _with_breaches(contracts, orders, receipts, inspections).select(
+        "po_id", "supplier_id", "contract.contract_id", "lead_time", "defect_rate", "lead_time_breach", "defect_breach"
+    )
+
+
+def contract_penalties(
+    contracts: DataFrame,
+    orders: DataFrame,
+    receipts: DataFrame,
+    inspections: DataFrame,
+    daily_delay_rate: float = DAILY_DELAY_RATE,
+    defect_rate: float = DEFECT_PENALTY_RATE,
+) -> DataFrame:
+    """What suppliers owe for the breaches of ``contract_sla_compliance``, per contract and quarter of delivery.
+
+    A late order owes ``daily_delay_rate`` of its value for each day beyond the agreed lead time, without a ceiling. A
+    defective one owes ``defect_rate`` of its value once. The contracts' own penalty clauses are free text and not read.
+    """
+    value, is_late, is_defective = F.col("total_value"), F.col("lead_time_breach"), F.col("defect_breach")
+    excess = F.when(is_late, F.col("lead_time").cast("bigint") - F.col("contract.sla_lead_time_days"))
+    return (
+        having(_with_breaches(contracts, orders, receipts, inspections), "contract")
+        .groupBy("contract.contract_id", F.trunc("actual_delivery", "quarter").alias("quarter_start"), "supplier_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.zeroifnull(exact_sum(value)).alias("order_value"),
+            F.count_if(is_late).alias("late_orders"),
+            F.zeroifnull(F.sum(excess)).alias("excess_days"),
+            F.zeroifnull(daily_delay_rate * exact_sum(excess * value)).alias("delay_penalty"),
+            F.count_if(is_defective).alias("defective_orders"),
+            F.zeroifnull(defect_rate * exact_sum(F.when(is_defective, value))).alias("defect_penalty"),
+        )
+    )
+
+
+def _with_breaches(contracts: DataFrame, orders: DataFrame, receipts: DataFrame, inspections: DataFrame) -> DataFrame:
     worst_per_order = (
         stacked(receipts, inspections)
         .groupBy("receipt_id")
@@ -180,11 +217,8 @@ def contract_sla_compliance(
     )
     governed = orders_with_periods(completed_orders(orders), governing_periods(contracts))
     return governed.join(worst_per_order, "po_id", "left").select(
-        "po_id",
-        "supplier_id",
-        "contract.contract_id",
+        "*",
         lead_time().alias("lead_time"),
-        "defect_rate",
         (lead_time() > F.col("contract.sla_lead_time_days")).alias("lead_time_breach"),
         (F.col("defect_rate") > F.col("contract.sla_defect_limit_pct")).alias("defect_breach"),
     )

@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.operators.filters import having, without_resends
+from provendor.operators.filters import all_present, having, without_resends
 
-# A supplier is spread over one salt value for each 1/4096 of the orders it holds, so at most 2048 are salted.
+# A key is spread over one salt value for each 1/4096 of the orders it holds, so at most 2048 are salted.
 _SLICES = 4096
 
 # Periods are matched within blocks of 2**7 = 128 days.
@@ -26,16 +26,21 @@ def lookup(orders: DataFrame, per_supplier: DataFrame, how: str = "left") -> Dat
     """
     if _is_broadcast_size(per_supplier):
         return orders.join(per_supplier, "supplier_id", how)
-    counts = having(orders, "supplier_id").groupBy("supplier_id").count()
+    spread, repeated = _salted(orders, per_supplier, ["supplier_id"])
+    return spread.join(repeated, ["supplier_id", "_salt"], how).drop("_salt")
+
+
+def _salted(orders: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each order one ``_salt``, and repeat each row of ``table`` for all those that its key's orders have."""
+    counts = having(orders, *keys).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    frequent = F.broadcast(counts.select("supplier_id", F.floor(share * _SLICES).alias("_ways")).where("_ways > 1"))
+    frequent = F.broadcast(counts.select(*keys, F.floor(share * _SLICES).alias("_ways")).where("_ways > 1"))
     ways = F.coalesce("_ways", F.lit(1))
-    # Orders without a supplier match nothing and can go anywhere.
-    salt = F.pmod(F.xxhash64("po_id"), F.when(F.isnull("supplier_id"), _SLICES).otherwise(ways))
-    spread = orders.join(frequent, "supplier_id", "left").withColumn("_salt", salt)
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    repeated = per_supplier.join(frequent, "supplier_id", "left").withColumn("_salt", every_salt)
-    return spread.drop("_ways").join(repeated.drop("_ways"), ["supplier_id", "_salt"], how).drop("_salt")
+    # Orders without a key match nothing and can go anywhere.
+    salt = F.pmod(F.xxhash64("po_id"), F.when(all_present(*keys), ways).otherwise(_SLICES))
+    spread = orders.join(frequent, keys, "left").withColumn("_salt", salt)
+    repeated = table.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.drop("_ways"), repeated.drop("_ways")
 
 
 def _is_broadcast_size(table: DataFrame) -> bool:
@@ -80,15 +85,18 @@ def orders_with_periods(orders: DataFrame, periods: DataFrame, how: str = "left"
 
     One supplier's periods must not overlap. The join key includes a block of days, so an order is compared with the
     few periods in its own block and never with all those of its supplier. A period is repeated only for blocks that
-    have orders, which keeps open-ended periods cheap.
+    have orders, which keeps open-ended periods cheap. The blocks of a frequent supplier are salted as in ``lookup``.
     """
     orders = orders.withColumn("_block", _block("order_date"))
     periods = periods.withColumn("_blocks", orders.select("_block").distinct().agg(F.collect_list("_block")).scalar())
     touched = F.filter("_blocks", lambda block: block.between(_block("first_day"), _block("last_day")))
-    pieces = periods.withColumn("_period_block", F.explode(touched)).withColumnRenamed("supplier_id", "_period_owner")
-    same_block = F.expr("supplier_id = _period_owner AND _block = _period_block")
+    keys = ["supplier_id", "_block"]
+    orders, pieces = _salted(orders, periods.withColumn("_block", F.explode(touched)).drop("_blocks"), keys)
+    renamed = {key: f"_period_{key}" for key in (*keys, "_salt")}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     covers = F.expr("order_date BETWEEN first_day AND last_day")
-    return orders.join(pieces, same_block & covers, how).drop("_block", "_blocks", "_period_block", "_period_owner")
+    joined = orders.join(pieces.withColumnsRenamed(renamed), [*matches, covers], how)
+    return joined.drop("_block", "_salt", *renamed.values())
 
 
 def _block(column: str) -> Column:

@@ -1,12 +1,10 @@
 WITH terms AS (
     SELECT * FROM contracts WHERE supplier_id IS NOT NULL AND start_date <= end_date
 ), running_out AS (
-    SELECT supplier_id, min(end_date) AS covered_until
+    SELECT DISTINCT supplier_id, end_date AS covered_until
     FROM terms t
     WHERE end_date BETWEEN DATE '2026-04-09' AND DATE '2026-07-08'
-      AND NOT EXISTS (SELECT 1 FROM terms c
-                      WHERE c.supplier_id = t.supplier_id AND t.end_date + 1 BETWEEN c.start_date AND c.end_date)
-    GROUP BY supplier_id
+      AND NOT EXISTS (SELECT 1 FROM terms c WHERE c.supplier_id = t.supplier_id AND c.end_date > t.end_date)
 )
 SELECT supplier_id, name, covered_until, (covered_until - DATE '2026-04-09')::INTEGER AS days_left,
        count(*) FILTER (status = 'Pending') AS open_orders,

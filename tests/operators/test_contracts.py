@@ -33,8 +33,9 @@ def test_lapses_between_nested_and_adjoining_terms(spark):
     ]
 
 
-def test_exposure_leaves_out_cover_that_continues(spark):
+def test_exposure_leaves_out_cover_that_continues_or_resumes(spark):
     renewed = [term("C", -9, 10, supplier_id="S2"), term("D", 11, 91, supplier_id="S2")]
+    renewed += [term("E", -9, 10, supplier_id="S3"), term("after a gap", 12, 700, supplier_id="S3")]
     terms = [term("A", -9, 10), term("B", 11, 90), *renewed]
     recent = [order(placed=after(TODAY, -364), status=status) for status in ("Pending", "Delivered", "Cancelled")]
     data = tables(spark, contracts=terms, purchase_orders=[*recent, order(placed=after(TODAY, -365))])

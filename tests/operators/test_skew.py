@@ -2,14 +2,17 @@
 
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from provendor.operators.joins import inspections_with_orders, lookup
-from provendor.operators.ranking import in_order, with_place, with_running_sum
+from provendor.operators.joins import inspections_with_orders, lookup, orders_with_periods
+from provendor.operators.ranking import exact_quantile, in_order, with_place, with_running_sum
+from provendor.plans.reports.orders import sql_filtered_orders
+from provendor.plans.scope import ALL_HISTORY
 from tests.support.compare import assert_same_rows
 from tests.support.plans import final_plan
-from tests.support.rows import values
+from tests.support.rows import PLACED, values
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -39,7 +42,8 @@ def test_lookup_equals_a_join_and_spreads_the_frequent_supplier(spark, how, freq
     assert largest_share(joined) < 0.1
 
 
-def test_tracing_inspections_lets_spark_split_a_frequent_order_and_receipt(spark, configure):
+@pytest.fixture
+def small_skew_limits(configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -48,6 +52,34 @@ def test_tracing_inspections_lets_spark_split_a_frequent_order_and_receipt(spark
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_the_period_join_spreads_a_frequent_supplier_within_one_block_of_days(spark, how):
+    orders = linked(spark, "po_id", "supplier_id").withColumn("order_date", F.lit(PLACED))
+    days = dict.fromkeys(["first_day", "last_day"], F.lit(PLACED))
+    joined = orders_with_periods(orders, spark.range(ROWS).selectExpr("string(id) AS supplier_id").withColumns(days), how)
+    assert joined.where("first_day = order_date").count() == ROWS
+    assert largest_share(joined) < 0.1
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+def test_the_filtering_statement_lets_spark_split_a_frequent_supplier(spark, out):
+    linked(spark, "po_id", "supplier_id").write.parquet(f"{out}/purchase_orders.parquet")
+    linked(spark, "supplier_id", "name").write.parquet(f"{out}/suppliers.parquet")
+    found = sql_filtered_orders(spark, out, ALL_HISTORY)
+    assert found.toArrow().num_rows == ROWS
+    assert "skew=true" in final_plan(found)
+
+
+@pytest.mark.parametrize(("size", "share"), [(1, 0.95), (ROWS, 0), (ROWS, 0.2), (ROWS, 0.95), (ROWS, 1)])
+def test_a_quantile_is_exact_with_many_ties_and_many_distinct_values(spark, size, share):
+    rows = spark.range(size).selectExpr("if(id % 3 = 0, -0.5, sin(id)) AS value")
+    assert exact_quantile(rows, "value", size, share) == pytest.approx(np.quantile(values(rows, "value"), share), 1e-14)
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+def test_tracing_inspections_lets_spark_split_a_frequent_order_and_receipt(spark):
     inspections, receipts = linked(spark, "inspection_id", "receipt_id"), linked(spark, "receipt_id", "po_id")
     traced = inspections_with_orders(inspections, receipts, linked(spark, "po_id", "supplier_id"))
     assert traced.toArrow().num_rows == ROWS
