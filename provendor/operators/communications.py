@@ -10,15 +10,13 @@ from provendor.functions.measures import headline, is_resolved
 from provendor.operators.filters import first_arrivals, having, once_each, without_resends
 from provendor.operators.joins import with_supplier
 from provendor.operators.ranking import top, with_share
+from provendor.operators.totals import RESPONSE_TARGET_HOURS, total
 
-RESPONSE_TARGET_HOURS = 24
 
-
-def response_sla(communications: DataFrame, hours: float = RESPONSE_TARGET_HOURS, target: float = 90) -> DataFrame:
-    """The percentage of resolved contacts answered within ``hours``, its gap to ``target`` and its gauge band."""
-    resolved = once_each(communications.where(is_resolved()), "comm_id", *_sla_flags(hours))
+def response_sla(totals: DataFrame, target: float = 90) -> DataFrame:
+    """The percentage of resolved ``contact_totals`` answered in time, its gap to ``target`` and its gauge band."""
     achieved = F.col("sla_pct")
-    return resolved.agg(*_sla_figures()).withColumns(
+    return totals.agg(*_sla_figures(total("resolved_count"), total("within_sla"))).withColumns(
         {
             "gap_to_target": settle(achieved - target),
             "band": F.when(achieved < 60, "red").when(achieved < 80, "amber").otherwise("green"),
@@ -32,7 +30,8 @@ def weekly_response_sla(communications: DataFrame, hours: float = RESPONSE_TARGE
         "comm_id", F.trunc("comm_date", "week").alias("week_start"), "channel", *_sla_flags(hours)
     )
     weeks = first_arrivals(contacts, "comm_id").groupBy("week_start", "channel")
-    return weeks.agg(F.count("*").alias("contact_count"), *_sla_figures())
+    figures = _sla_figures(F.count_if("is_resolved"), F.count_if("is_timely"))
+    return weeks.agg(F.count("*").alias("contact_count"), *figures)
 
 
 def _sla_flags(hours: float) -> list[Column]:
@@ -41,8 +40,7 @@ def _sla_flags(hours: float) -> list[Column]:
     return [is_resolved().alias("is_resolved"), is_timely.alias("is_timely")]
 
 
-def _sla_figures() -> list[Column]:
-    resolved, timely = F.count_if("is_resolved"), F.count_if("is_timely")
+def _sla_figures(resolved: Column, timely: Column) -> list[Column]:
     return [
         resolved.alias("resolved_count"),
         timely.alias("within_sla"),
@@ -57,12 +55,11 @@ def timed_contacts(communications: DataFrame) -> DataFrame:
 
 
 def supplier_response_time(communications: DataFrame) -> DataFrame:
-    """Number and mean response time of each supplier's ``timed_contacts``, also rounded as a risk feature."""
+    """The mean response time of each supplier's ``timed_contacts``, also rounded as a risk feature."""
     return (
         timed_contacts(communications)
         .groupBy("supplier_id")
         .agg(
-            F.count("*").alias("contact_count"),
             exact_mean("response_time_hours").alias("avg_response_hours"),
             rounded_decimal_mean("response_time_hours", 2).alias("response_time_avg_hours"),
         )
@@ -70,10 +67,12 @@ def supplier_response_time(communications: DataFrame) -> DataFrame:
 
 
 def slowest_responders(
-    communications: DataFrame, suppliers: DataFrame, k: int = 10, hours: float = RESPONSE_TARGET_HOURS
+    totals: DataFrame, suppliers: DataFrame, k: int = 10, hours: float = RESPONSE_TARGET_HOURS
 ) -> DataFrame:
-    """The ``k`` suppliers with the highest mean response time, marked if it is above ``hours``."""
-    times = with_supplier(supplier_response_time(communications), suppliers, "name").select(
+    """The ``k`` suppliers in ``contact_totals`` with the highest mean response time, marked if it exceeds ``hours``."""
+    answering = having(totals, "supplier_id").where("timed_count > 0").groupBy("supplier_id")
+    means = answering.agg(F.sum("timed_count").alias("contact_count"), _mean_response_hours())
+    times = with_supplier(means, suppliers, "name").select(
         "supplier_id",
         "name",
         "contact_count",
@@ -83,17 +82,16 @@ def slowest_responders(
     return top(times, k, F.desc("avg_response_hours"), "supplier_id")
 
 
-def channel_mix(communications: DataFrame) -> DataFrame:
-    """Count and share of contacts per channel, with the mean response time of the resolved ones."""
-    hours = F.when(is_resolved(), F.col("response_time_hours")).alias("hours")
-    channels = (
-        once_each(having(communications, "channel"), "comm_id", "channel", hours)
-        .groupBy("channel")
-        .agg(F.count("*").alias("contact_count"), exact_mean("hours").alias("avg_response_hours"))
-    )
+def channel_mix(totals: DataFrame) -> DataFrame:
+    """Count and share of ``contact_totals`` per channel, with the mean response time of the resolved ones."""
+    channels = having(totals, "channel").groupBy("channel").agg(total("contact_count"), _mean_response_hours())
     return with_share(channels, "contact_count").select("channel", "contact_count", "share_pct", "avg_response_hours")
 
 
+def _mean_response_hours() -> Column:
+    return exact_mean("response_hours", count=F.sum("timed_count")).alias("avg_response_hours")
+
+
 def stale_communications(communications: DataFrame, today: date, hours: float = 48) -> DataFrame:
     """Each supplier's contacts that are still unresolved more than ``hours`` after the day they were made."""
     unresolved = having(communications, "supplier_id").where("resolved = 'No'")

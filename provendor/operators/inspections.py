@@ -10,6 +10,7 @@ from provendor.functions.arithmetic import exact_mean, exact_sum, percent, zero_
 from provendor.functions.measures import delay_days, is_failed, month_of
 from provendor.operators.filters import having
 from provendor.operators.ranking import with_share
+from provendor.sources.scratch import stage
 
 # Defect rates in percent above which a lot is no longer acceptable, and critical.
 ACCEPTABLE_DEFECT_RATE = 5
@@ -100,6 +101,13 @@ def defect_heatmap(traced: DataFrame, suppliers: DataFrame, k: int = 15) -> Data
     )
 
 
+def heatmap_matrix(grid: DataFrame) -> DataFrame:
+    """The grid of ``defect_heatmap`` with one row per name, worst first, and a column yyyy-MM for each month."""
+    cells = stage(grid.withColumn("month", F.date_format("month", "yyyy-MM")))
+    matrix = cells.groupBy("name", "overall_defect_rate").pivot("month").agg(F.first("avg_defect_rate"))
+    return matrix.orderBy(F.desc("overall_defect_rate"), "name")
+
+
 def defect_by_category(traced: DataFrame) -> DataFrame:
     """Mean defect rate per category, for late and for timely deliveries, and its correlation with the delay."""
     rate, delay = F.col("defect_rate_pct"), F.col("delay_days")

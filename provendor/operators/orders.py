@@ -22,6 +22,7 @@ from provendor.functions.measures import (
 from provendor.operators.filters import and_overall, having, once_each
 from provendor.operators.joins import lookup
 from provendor.operators.ranking import with_share
+from provendor.operators.totals import total
 from provendor.sources.schemas import CATEGORIES
 
 
@@ -55,16 +56,15 @@ def completed_order_populations(orders: DataFrame) -> DataFrame:
     return orders.agg(F.array(*map(figures, POPULATIONS)).alias("populations")).select(F.inline("populations"))
 
 
-def order_status_mix(orders: DataFrame) -> DataFrame:
-    """Count and share of orders per status, spelled as stored."""
-    counts = having(orders, "status").groupBy("status").agg(F.count("*").alias("order_count"))
-    return with_share(counts, "order_count")
+def order_status_mix(totals: DataFrame) -> DataFrame:
+    """Count and share of orders per status, spelled as stored, from ``order_totals``."""
+    return with_share(having(totals, "status").groupBy("status").agg(total("order_count")), "order_count")
 
 
-def monthly_orders(orders: DataFrame) -> DataFrame:
-    """Order count and booked value for each month that has orders."""
-    months = having(orders, "order_date").groupBy(month_of("order_date"))
-    return months.agg(F.count("*").alias("order_count"), F.zeroifnull(exact_sum("total_value")).alias("total_value"))
+def monthly_orders(totals: DataFrame) -> DataFrame:
+    """Order count and booked value for each month that has orders, from ``order_totals``."""
+    value = F.zeroifnull(exact_sum("total_value")).alias("total_value")
+    return having(totals, "month").groupBy("month").agg(total("order_count"), value)
 
 
 def seasonal_order_ratio(orders: DataFrame, peak_quarter: int = 3) -> DataFrame:

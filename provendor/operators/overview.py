@@ -17,22 +17,22 @@ from provendor.functions.measures import (
 )
 from provendor.operators.contracts import EXPIRY_WARNING_DAYS
 from provendor.operators.filters import active_suppliers, once_each
+from provendor.operators.totals import mean_lead_time, total
 
 
 def executive_kpis(
     suppliers: DataFrame,
-    orders: DataFrame,
+    totals: DataFrame,
     inspections: DataFrame,
     contracts: DataFrame,
     today: date,
     warning_days: int = EXPIRY_WARNING_DAYS,
 ) -> DataFrame:
-    """The six headline figures. Only three come from ``orders``, so only they follow a filter on it."""
-    completed = is_completed()
-    delivery = orders.agg(
-        headline(_on_time_pct(completed)).alias("on_time_pct"),
-        headline(F.avg(F.when(completed, lead_time()))).alias("avg_lead_time"),
-        F.count_if(is_open()).alias("open_orders"),
+    """The six headline figures. Only three come from the ``order_totals``, so only they follow a filter on orders."""
+    delivery = totals.agg(
+        headline(percent(F.sum("on_time_orders"), F.sum("completed_orders"))).alias("on_time_pct"),
+        headline(mean_lead_time()).alias("avg_lead_time"),
+        total("open_orders"),
     )
     quality = once_each(inspections, "inspection_id", "defect_rate_pct").agg(headline(exact_mean("defect_rate_pct")))
     return delivery.select(

@@ -195,10 +195,12 @@ def supplier_kpi_sheet(profiles: DataFrame, contracts: DataFrame, communications
 
 
 def open_orders_by_risk(profiles: DataFrame, orders: DataFrame, today: date) -> DataFrame:
-    """Number and value of the Pending orders, and how many are past their promised day, per supplier risk label."""
+    """Number and value of the Pending orders, and how many are past their promised day, per supplier risk label.
+
+    Orders of inactive or unknown suppliers, and those without one, count as Inactive.
+    """
     per_supplier = (
-        having(orders, "supplier_id")
-        .where(is_open())
+        orders.where(is_open())
         .groupBy("supplier_id")
         .agg(
             F.count("*").alias("pending"),
@@ -210,7 +212,7 @@ def open_orders_by_risk(profiles: DataFrame, orders: DataFrame, today: date) ->
         with_risk_label(per_supplier, profiles)
         .groupBy("risk_label")
         .agg(
-            F.count("*").alias("supplier_count"),
+            F.count("supplier_id").alias("supplier_count"),
             F.sum("pending").alias("open_orders"),
             F.sum("overdue").alias("overdue_orders"),
             F.zeroifnull(exact_sum("booked")).alias("open_value"),

@@ -1,17 +1,25 @@
 """Computing and storing the data behind the five dashboard tabs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from provendor.models.anomalies import top_anomalies
-from provendor.operators import inspections, scorecard
-from provendor.operators.filters import ALL
-from provendor.operators.lead_times import history_with_forecast
+from provendor.operators import (
+    communications,
+    contracts,
+    deliveries,
+    inspections,
+    lead_times,
+    orders,
+    overview,
+    scorecard,
+)
+from provendor.operators.filters import ALL, filter_orders
 from provendor.operators.risk import supplier_profiles
+from provendor.operators.totals import contact_totals, order_totals, summed
 from provendor.plans.jobs import anomaly_detection, forecasting
-from provendor.plans.reports import lead_times, orders, relations
 from provendor.plans.scope import DEFAULT_SCOPE, Scope
 from provendor.session import run_together
 from provendor.sources.json_files import read_document, write_document
@@ -32,13 +40,14 @@ def refresh_dashboard(
     output_dir: str | None = None,
     scope: Scope = DEFAULT_SCOPE,
     model_dir: str | None = None,
+    supplier_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store one table per panel for a scope, and return the row count of each panel that comes from the base tables.
 
     All panels come into force together. Nothing is trained: the forecast and anomaly panels show what is published in
-    ``model_dir``, and are empty if that is nothing.
+    ``model_dir``, and are empty if that is nothing. ``supplier_ids`` choose the lines of the two lead-time charts.
     """
-    dashboard = _Dashboard(spark, pin_version(spark, data_dir), scope, model_dir)
+    dashboard = _Dashboard(spark, pin_version(spark, data_dir), scope, model_dir, supplier_ids)
     with new_version(spark, output_folder(spark, output_dir)) as version:
 
         def store_panel(tab: str, panel: str, build: Callable[[], DataFrame]) -> dict:
@@ -61,12 +70,21 @@ def read_panel(spark: SparkSession, dashboard_dir: str, panel: str) -> DataFrame
 
 
 class _Dashboard:
-    """The panels of each tab. A tab whose panels share a costly input computes it once."""
+    """The panels of each tab. What several panels share is computed once, and summed as far as they all allow."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, scope: Scope, model_dir: str | None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, scope: Scope, model_dir: str | None, charted: Sequence[str] | None
+    ):
         require_tables(spark, data_dir, BASE_TABLES)
-        self.spark, self.data_dir, self.scope, self.model_dir = spark, data_dir, scope, model_dir
+        self.spark, self.scope, self.model_dir, self.charted = spark, scope, model_dir, charted
         self.tables = Tables.read(spark, data_dir)
+        shared = (
+            summed(order_totals(scope.orders(self.tables)), "category", "status", "month"),
+            summed(order_totals(scope.orders_of_any_category(self.tables)), "supplier_id", "category"),
+            summed(contact_totals(scope.communications(self.tables)), "supplier_id", "channel"),
+        )
+        self.by_month, self.by_supplier, self.contacts = run_together(spark, (partial(stage, rows) for rows in shared))
+        self.in_category = filter_orders(self.by_supplier, category=scope.category)
 
     def tabs(self) -> dict[str, Callable[[], Panels]]:
         return {
@@ -78,13 +96,15 @@ class _Dashboard:
         }
 
     def _executive(self) -> Panels:
-        return self._reports(
-            executive_kpis=orders.executive_kpis,
-            top_on_time_suppliers=orders.top_on_time_suppliers,
-            order_status_mix=orders.order_status_mix,
-            monthly_orders=orders.monthly_orders,
-            lead_time_by_category=lead_times.lead_time_by_category,
-        )
+        tables = self.tables
+        kpi_inputs = tables.suppliers, self.by_month, tables.inspections, tables.contracts, self.scope.today
+        return {
+            "executive_kpis": partial(overview.executive_kpis, *kpi_inputs),
+            "top_on_time_suppliers": partial(deliveries.top_on_time_suppliers, self.in_category, tables.suppliers),
+            "order_status_mix": partial(orders.order_status_mix, self.by_month),
+            "monthly_orders": partial(orders.monthly_orders, self.by_month),
+            "lead_time_by_category": partial(lead_times.lead_time_by_category, self.by_month),
+        }
 
     def _scorecard(self) -> Panels:
         profiles = stage(supplier_profiles(self.tables))
@@ -97,18 +117,19 @@ class _Dashboard:
         }
 
     def _lead_time(self) -> Panels:
-        chosen_category = [self.scope.category or ALL]
-        panels = self._reports(
-            monthly_lead_time=lead_times.monthly_lead_time,
-            lead_time_variability=partial(lead_times.lead_time_variability, category_filters=chosen_category),
-            lead_time_distribution=lead_times.lead_time_distribution,
-        )
-        return {**panels, "lead_time_forecast": self._forecast_panel}
+        suppliers, in_range = self.tables.suppliers, self.scope.orders_of_any_category(self.tables)
+        category = [self.scope.category or ALL]
+        return {
+            "monthly_lead_time": partial(lead_times.monthly_lead_time, in_range, suppliers, self.charted),
+            "lead_time_variability": partial(lead_times.lead_time_variability, self.by_supplier, suppliers, category),
+            "lead_time_distribution": partial(lead_times.lead_time_distribution, in_range),
+            "lead_time_forecast": self._forecast_panel,
+        }
 
     def _forecast_panel(self) -> DataFrame:
         forecasts = self._model_output(forecasting.OUTPUT, FORECASTS)
         history = self.scope.orders_of_any_category(self.tables).join(forecasts, "supplier_id", "left_semi")
-        return history_with_forecast(history, self.tables.suppliers, forecasts)
+        return lead_times.history_with_forecast(history, self.tables.suppliers, forecasts, self.charted)
 
     def _quality(self) -> Panels:
         traced = stage(
@@ -126,21 +147,17 @@ class _Dashboard:
         }
 
     def _contracts(self) -> Panels:
-        panels = self._reports(
-            slowest_responders=relations.slowest_responders,
-            response_sla=relations.response_sla,
-            channel_mix=relations.channel_mix,
-            top_sla_breaches=orders.top_sla_breaches,
-        )
+        suppliers = self.tables.suppliers
+        terms = self.tables.contracts, suppliers, self.scope.today
         return {
-            **panels,
-            "contract_timeline": partial(relations.contract_timeline, self.spark, self.data_dir, self.scope.today),
-            "expiring_contracts": partial(relations.expiring_contracts, self.spark, self.data_dir, self.scope.today),
+            "slowest_responders": partial(communications.slowest_responders, self.contacts, suppliers),
+            "response_sla": partial(communications.response_sla, self.contacts),
+            "channel_mix": partial(communications.channel_mix, self.contacts),
+            "top_sla_breaches": partial(deliveries.top_sla_breaches, self.in_category, suppliers),
+            "contract_timeline": partial(contracts.contract_timeline, *terms),
+            "expiring_contracts": partial(contracts.expiring_contracts, *terms),
         }
 
-    def _reports(self, **reports: Callable[[SparkSession, str, Scope], DataFrame]) -> Panels:
-        return {panel: partial(report, self.spark, self.data_dir, self.scope) for panel, report in reports.items()}
-
     def _model_output(self, workflow: str, spec: TableSpec) -> DataFrame:
         if self.model_dir is None:
             return spec.empty(self.spark)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from provendor.models import order_features
 from provendor.operators import lead_times
 from provendor.operators.filters import ALL
+from provendor.operators.totals import order_totals
 from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, Scope
 from provendor.sources.schemas import CATEGORIES
 from provendor.sources.tables import Tables
@@ -14,7 +15,7 @@ from provendor.sources.tables import Tables
 
 def lead_time_by_category(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Mean lead time of completed orders per material category."""
-    return lead_times.lead_time_by_category(scope.orders(Tables.read(spark, data_dir)))
+    return lead_times.lead_time_by_category(order_totals(scope.orders(Tables.read(spark, data_dir))))
 
 
 def monthly_lead_time(
@@ -33,7 +34,8 @@ def lead_time_variability(
 ) -> DataFrame:
     """Suppliers with unpredictable lead times, under each choice of the category filter."""
     tables = Tables.read(spark, data_dir)
-    return lead_times.lead_time_variability(scope.orders_of_any_category(tables), tables.suppliers, category_filters)
+    totals = order_totals(scope.orders_of_any_category(tables))
+    return lead_times.lead_time_variability(totals, tables.suppliers, category_filters)
 
 
 def lead_time_distribution(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from provendor.operators import deliveries, orders, overview, prices
 from provendor.operators.filters import filter_orders
+from provendor.operators.totals import order_totals
 from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, Scope
 from provendor.sources.statements import run_sql
 from provendor.sources.tables import Tables
@@ -28,7 +29,7 @@ def executive_kpis(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SC
     """The six headline figures of the executive overview."""
     tables = Tables.read(spark, data_dir)
     return overview.executive_kpis(
-        tables.suppliers, scope.orders(tables), tables.inspections, tables.contracts, scope.today
+        tables.suppliers, order_totals(scope.orders(tables)), tables.inspections, tables.contracts, scope.today
     )
 
 
@@ -50,12 +51,12 @@ def completed_order_populations(spark: SparkSession, data_dir: str, scope: Scope
 
 def order_status_mix(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Count and share of orders in each status."""
-    return orders.order_status_mix(scope.orders(Tables.read(spark, data_dir)))
+    return orders.order_status_mix(order_totals(scope.orders(Tables.read(spark, data_dir))))
 
 
 def monthly_orders(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Order count and booked value per month."""
-    return orders.monthly_orders(scope.orders(Tables.read(spark, data_dir)))
+    return orders.monthly_orders(order_totals(scope.orders(Tables.read(spark, data_dir))))
 
 
 def seasonal_order_ratio(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
@@ -95,13 +96,13 @@ def open_order_backlog(spark: SparkSession, data_dir: str, scope: Scope = DEFAUL
 def top_on_time_suppliers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The ten suppliers that deliver on time most often."""
     tables = Tables.read(spark, data_dir)
-    return deliveries.top_on_time_suppliers(scope.orders(tables), tables.suppliers)
+    return deliveries.top_on_time_suppliers(order_totals(scope.orders(tables)), tables.suppliers)
 
 
 def top_sla_breaches(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The fifteen suppliers with the most late deliveries."""
     tables = Tables.read(spark, data_dir)
-    return deliveries.top_sla_breaches(scope.orders(tables), tables.suppliers)
+    return deliveries.top_sla_breaches(order_totals(scope.orders(tables)), tables.suppliers)
 
 
 def top_suppliers_by_volume(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:

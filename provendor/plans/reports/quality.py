@@ -18,10 +18,14 @@ def defect_histogram(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
     return inspections.defect_histogram(scope.inspections(Tables.read(spark, data_dir)))
 
 
-def defect_heatmap(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Monthly defect rates of the fifteen worst supplier names, as a full grid."""
+def defect_heatmap(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, wide: bool = False) -> DataFrame:
+    """Monthly defect rates of the fifteen worst supplier names, as a full grid.
+
+    With ``wide``, the grid is a matrix with one row per name and one column per month.
+    """
     tables = Tables.read(spark, data_dir)
-    return inspections.defect_heatmap(scope.inspections(tables), tables.suppliers)
+    grid = inspections.defect_heatmap(scope.inspections(tables), tables.suppliers)
+    return inspections.heatmap_matrix(grid) if wide else grid
 
 
 def inspection_result_mix(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

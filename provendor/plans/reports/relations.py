@@ -5,24 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from provendor.operators import communications, contracts
+from provendor.operators.totals import contact_totals
 from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, DEFAULT_TODAY, Scope
 from provendor.sources.tables import Tables
 
 
 def response_sla(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The share of resolved contacts answered within 24 hours, against the 90% target."""
-    return communications.response_sla(scope.communications(Tables.read(spark, data_dir)))
+    return communications.response_sla(contact_totals(scope.communications(Tables.read(spark, data_dir))))
 
 
 def slowest_responders(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The ten suppliers that take longest to answer."""
     tables = Tables.read(spark, data_dir)
-    return communications.slowest_responders(scope.communications(tables), tables.suppliers)
+    return communications.slowest_responders(contact_totals(scope.communications(tables)), tables.suppliers)
 
 
 def channel_mix(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Use and response time of each communication channel."""
-    return communications.channel_mix(scope.communications(Tables.read(spark, data_dir)))
+    return communications.channel_mix(contact_totals(scope.communications(Tables.read(spark, data_dir))))
 
 
 def stale_communications(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
@@ -54,6 +55,18 @@ def contract_sla_compliance(spark: SparkSession, data_dir: str, scope: Scope = A
     return contracts.contract_sla_compliance(tables.contracts, orders, tables.receipts, tables.inspections)
 
 
+def contract_penalties(
+    spark: SparkSession,
+    data_dir: str,
+    daily_delay_rate: float = contracts.DAILY_DELAY_RATE,
+    defect_rate: float = contracts.DEFECT_PENALTY_RATE,
+) -> DataFrame:
+    """What suppliers owe for late and defective deliveries, per contract and quarter. Rates are shares of the value."""
+    tables = Tables.read(spark, data_dir)
+    deliveries = tables.orders, tables.receipts, tables.inspections
+    return contracts.contract_penalties(tables.contracts, *deliveries, daily_delay_rate, defect_rate)
+
+
 def contract_lapses(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Periods in which a supplier had no contract in force, and what was ordered during them."""
     tables = Tables.read(spark, data_dir)
@@ -61,6 +74,6 @@ def contract_lapses(spark: SparkSession, data_dir: str, today: date = DEFAULT_TO
 
 
 def renewal_exposure(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
-    """Suppliers that will be without a contract within 90 days, and how much business depends on them."""
+    """Suppliers whose last contract ends within 90 days, and how much business depends on them."""
     tables = Tables.read(spark, data_dir)
     return contracts.renewal_exposure(tables.contracts, tables.orders, tables.suppliers, today)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provendor.operators import scorecard
+from provendor.operators import scorecard, sourcing
 from provendor.operators.risk import (
     DEFAULT_POLICY,
     FEATURE_DEFAULTS,
@@ -98,6 +98,12 @@ def open_orders_by_risk(
     return scorecard.open_orders_by_risk(supplier_profiles(tables, policy), scope.orders(tables), scope.today)
 
 
+def alternative_suppliers(spark: SparkSession, data_dir: str, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Up to three safer suppliers for each material that is on order from a High risk one."""
+    tables = Tables.read(spark, data_dir)
+    return sourcing.alternative_suppliers(supplier_profiles(tables, policy), tables.orders)
+
+
 def monthly_risk_history(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, policy: RiskPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from provendor.operators import communications
 from provendor.operators.filters import filter_communications
+from provendor.operators.totals import contact_totals
 from provendor.sources.schemas import COMMUNICATIONS
 from tests.support.rows import PLACED, TODAY, after, contact, frame, tables, values
 
@@ -14,13 +15,14 @@ def test_the_filter_includes_both_bounds(spark):
 
 def test_a_resolved_contact_without_a_time_misses_the_target(spark):
     rows = [contact(24)] * 3 + [contact(24.1), contact(None), contact(1, resolved="No")]
-    assert tuple(communications.response_sla(frame(spark, COMMUNICATIONS, rows)).first()) == (3, 1, 33.3, -56.7, "red")
+    totals = contact_totals(frame(spark, COMMUNICATIONS, rows))
+    assert tuple(communications.response_sla(totals).first()) == (3, 1, 33.3, -56.7, "red")
 
 
 def test_equal_mean_response_times_tie(spark):
     hours = {"S1": (0.2,), "S2": (0.1, 0.2, 0.3), "S3": (0.2,), "S4": (23.9, 24.1)}
     data = tables(spark, communications=[contact(n, supplier_id=owner) for owner in hours for n in hours[owner]])
-    slowest = communications.slowest_responders(data.communications, data.suppliers)
+    slowest = communications.slowest_responders(contact_totals(data.communications), data.suppliers)
     assert [row[1] for row in values(slowest, "place", "supplier_id")] == ["S4", "S1", "S2", "S3"]
     assert not any(values(slowest, "over_sla"))
 

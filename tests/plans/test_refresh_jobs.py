@@ -38,7 +38,10 @@ def test_each_stored_panel_equals_its_report(spark, messy_dir, out):
         dashboard.refresh_dashboard(spark, messy_dir, out, scope)
     assert_same_rows(dashboard.read_panel(spark, out, "monthly_orders"), defined("monthly_orders", messy_dir))
 
-    dashboard.refresh_dashboard(spark, messy_dir, out, scope)
+    dashboard.refresh_dashboard(spark, messy_dir, out, scope, supplier_ids=["S0"])
+    assert set(values(dashboard.read_panel(spark, out, "monthly_lead_time"), "supplier_id")) == {"S0"}
+    for panel in ("top_on_time_suppliers", "top_sla_breaches"):
+        assert_same_rows(dashboard.read_panel(spark, out, panel), BY_NAME[panel](spark, messy_dir, scope))
     assert values(dashboard.read_panel(spark, out, "monthly_orders"), "month") == [date(2025, 1, 1), date(2025, 2, 1)]
     assert values(dashboard.read_panel(spark, out, "lead_time_by_category"), "category") == ["MRO"]
     assert dashboard.read_panel(spark, out, "lead_time_distribution").count() > 1
@@ -140,3 +143,13 @@ def test_a_reload_sees_replaced_files_and_needs_all_of_them(spark, tmp_path):
     for flagged in (1, 2):
         (tmp_path / "anomaly_flags.csv").write_text("is_anomaly\n" + "1\n" * flagged)
         assert tuple(serving.serve_portfolio_summary(spark, str(tmp_path)).first()) == (1, 1, 0, 0, 0, 0, flagged)
+
+
+def test_text_that_only_resembles_a_date_stays_out_of_the_summary(spark, tmp_path):
+    # The unreadable dates are made up for the test.
+    arrivals = ["2025-01-11", "45123", "2025", "2025-03", "2025-03-04 junk"]
+    records = "".join(f"Delivered,2025-01-01,{arrival}\n" for arrival in arrivals)
+    (tmp_path / "purchase_orders.csv").write_text(f"status,order_date,actual_delivery\n{records}")
+    (tmp_path / "suppliers.csv").write_text("supplier_id\n")
+    (tmp_path / "anomaly_flags.csv").write_text("is_anomaly\n")
+    assert serving.serve_portfolio_summary(spark, str(tmp_path)).first().average_lead_time_days == 10
