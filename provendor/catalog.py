@@ -8,6 +8,7 @@ from provendor.plans.jobs import (
     lead_time_training,
     loading,
     model_refresh,
+    monitoring,
     order_changes,
     publishing,
     risk_classification,
@@ -85,6 +86,7 @@ REPORTS = {
         relations.expiring_contracts,
         relations.renewal_exposure,
         relations.contract_sla_compliance,
+        relations.contract_penalties,
         relations.contract_lapses,
     ),
     "Supplier risk": (
@@ -99,6 +101,7 @@ REPORTS = {
         suppliers.supplier_quadrants,
         suppliers.supplier_kpi_sheet,
         suppliers.open_orders_by_risk,
+        suppliers.alternative_suppliers,
         suppliers.monthly_risk_history,
     ),
 }
@@ -106,9 +109,11 @@ REPORTS = {
 JOBS = {
     "Loading and publishing": (
         loading.load_csv_exports,
+        loading.load_csv_folder,
         publishing.publish_base_tables,
         order_changes.merge_order_updates,
         risk_refresh.incremental_risk_refresh,
+        monitoring.sync_alert_tickets,
         dashboard.refresh_dashboard,
         end_to_end.exports_to_dashboard,
     ),
@@ -118,6 +123,7 @@ JOBS = {
         lead_time_training.train_lead_time_models,
         lead_time_training.lead_time_feature_importance,
         lead_time_training.predict_open_orders,
+        lead_time_training.explain_lead_time_predictions,
         lead_time_training.lead_time_backtest,
         forecasting.lead_time_arima_fits,
         forecasting.forecast_top_suppliers,
@@ -127,6 +133,7 @@ JOBS = {
         risk_classification.risk_classifier_report,
         anomaly_detection.detect_receipt_anomalies,
         anomaly_detection.anomalies_by_risk_label,
+        monitoring.monitor_feature_drift,
     ),
     "Serving": (
         serving.reload_portfolio_summary,
