@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 _MILLION = 1e6
 
+# Larger values have no decimals to protect, and their millionths could overflow.
+_MAX_SPLIT = 1e18
+
 # The relative error that a short chain of double multiplications and divisions can build up.
 _DOUBLE_NOISE = 2e-15
 
@@ -48,13 +51,13 @@ def rounded_decimal_mean(value: Column | str, places: int) -> Column:
 def split_millionths(value: Column | str) -> tuple[Column, Column]:
     """A value's whole millionths, and the remainder, which is 0 for a value with up to six decimals."""
     value = _column(value)
-    millionths = F.rint(value * _MILLION)
+    millionths = F.when(F.abs(value) > _MAX_SPLIT, 0.0).otherwise(F.rint(value * _MILLION))
     return millionths, value - millionths / _MILLION
 
 
 def mean_of_parts(millionths: Column | str, remainder: Column | str, count: Column | str) -> Column:
     """The mean of ``count`` values from the two totals of their ``split_millionths``; null for a count of 0."""
-    return F.try_divide(_column(millionths) + _column(remainder) * _MILLION, _column(count) * _MILLION)
+    return F.try_divide(millionths, _column(count) * _MILLION) + F.try_divide(remainder, count)
 
 
 def round_half_even(value: Column | str, places: int) -> Column:

@@ -1,5 +1,6 @@
 """Ad hoc SQL over the base tables."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,16 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from provendor.sources.schemas import BASE_TABLES
 from provendor.sources.tables import Tables, find_table
 
+# What may stand before the tables' definitions: comments, a command that inspects a query, and the query's own WITH.
+_OPENING = re.compile(
+    r"""((?:\s|--[^\n]*|/\*.*?\*/
+          |EXPLAIN\s+(?:(?:EXTENDED|FORMATTED|COST|CODEGEN)\b)?|DESC(?:RIBE)?\s+(?:QUERY\b)?)*)
+        (WITH(?:\s+RECURSIVE)?\b)?(.*)""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str, parameters: Sequence[object] = ()) -> DataFrame:
     """Run a query that names the base tables, binding ``parameters`` to its ``?`` markers as plain values.
 
-    The tables are visible to this statement only, so the session's own views are left alone.
+    ``EXPLAIN`` or ``DESCRIBE`` may stand before the query; other commands are not taken. The tables are visible to this
+    statement only, so the session's own views are left alone.
     """
     tables = Tables.read(spark, data_dir)
     frames = {spec.name: tables[spec] for spec in BASE_TABLES if find_table(spark, data_dir, spec)}
     if not frames:
         raise FileNotFoundError(f"No base tables in {data_dir}")
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
-    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {definitions} ({query}\n)", args=list(parameters), **frames)
+    opening, own_with, rest = _OPENING.fullmatch(statement.replace("{", "{{").replace("}", "}}")).groups()
+    clause = f"{own_with} {definitions}," if own_with else f"WITH {definitions}"
+    query = f"TABLE {rest}" if rest.strip("; \n") in frames else rest
+    return spark.sql(f"{opening} {clause} {query}", args=list(parameters), **frames)

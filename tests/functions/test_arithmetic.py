@@ -55,9 +55,9 @@ def test_sums_and_means_are_those_of_the_decimals(spark, groups):
 
 
 def test_long_fractions_and_huge_values_keep_their_precision(spark):
-    groups = [[100 / 3] * 3, [1e-9, 2e-9], [1e18, 2.5e17]]
+    groups = [[100 / 3] * 3, [1e-9, 2e-9], [1e18, 2.5e17], [1e303, 1]]
     totals = keyed(grouped(spark, groups).agg(exact_sum("value").alias("total")), "group", "total")
-    assert totals == pytest.approx({0: 100, 1: 3e-9, 2: 1.25e18}, rel=1e-15, abs=0)
+    assert totals == pytest.approx({0: 100, 1: 3e-9, 2: 1.25e18, 3: 1e303}, rel=1e-15, abs=0)
 
 
 def test_sample_variance_is_exact_at_a_limit(spark):

@@ -25,6 +25,20 @@ def test_a_statement_may_have_braces_comments_and_its_own_subqueries(spark, mess
     assert run_sql(spark, messy_dir, statement, ["S0"]).first()[0] == "{a}Name of S0"
 
 
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        ("SELECT 'S0' FROM suppliers; -- note", "S0"),
+        ("/* first */ with recursive n AS (SELECT 1 AS i UNION ALL SELECT i + 1 FROM n WHERE i < 3) SELECT 'ok'", "ok"),
+        ("EXPLAIN FORMATTED SELECT name FROM suppliers", "Physical Plan"),
+        ("DESCRIBE QUERY SELECT name FROM suppliers", "name"),
+        ("DESCRIBE contracts;", "contract_id"),
+    ],
+)
+def test_a_query_may_be_explained_described_and_commented(spark, messy_dir, statement, expected):
+    assert expected in run_sql(spark, messy_dir, statement).first()[0]
+
+
 @pytest.mark.parametrize(
     ("scope", "expected"),
     [
