@@ -1,4 +1,4 @@
-"""Run a procurement report, job or stream on a folder of tables."""
+"""Run a report, job or stream on a folder of tables."""
 
 import argparse
 import dataclasses
@@ -6,26 +6,28 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from provendor.catalog import BY_NAME, TOPICS
+from provendor.catalog import TOPICS
 from provendor.session import build_session
 from provendor.sources.csv_files import write_csv
 from provendor.sources.json_files import write_records
 
 _WRITERS = {"parquet": lambda rows, path: rows.write.parquet(path), "csv": write_csv, "json": write_records}
 
+Topics = Mapping[str, Sequence[Callable[..., DataFrame]]]
 
-def main(argv: Sequence[str] | None = None) -> None:
+
+def main(argv: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
     """Run one command, then show its result or save it. Unusable arguments or missing input end with a message."""
-    parser = build_parser()
+    parser = build_parser(topics)
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("provendor").setLevel(logging.INFO)
-    function = BY_NAME[options.command]
+    function = _by_name(topics)[options.command]
     try:
         arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(function)}
         result = function(build_session(options.master, dict(options.conf)), **arguments)
@@ -37,12 +39,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Topics = TOPICS) -> argparse.ArgumentParser:
     """One subcommand per catalog entry. Its options are the function's parameters and the fields of its settings."""
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter, "allow_abbrev": False}
-    parser = argparse.ArgumentParser(prog="provendor", description=__doc__, epilog=_overview(), **layout)
+    parser = argparse.ArgumentParser(prog="provendor", description=__doc__, epilog=_overview(topics), **layout)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True, help="one of those below")
-    for name, function in BY_NAME.items():
+    for name, function in _by_name(topics).items():
         command = commands.add_parser(name, description=inspect.getdoc(function), **layout)
         for parameter in _parameters(function):
             if dataclasses.is_dataclass(parameter.default):
@@ -62,9 +64,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _overview() -> str:
+def _by_name(topics: Topics) -> dict[str, Callable[..., DataFrame]]:
+    return {function.__name__: function for functions in topics.values() for function in functions}
+
+
+def _overview(topics: Topics) -> str:
     lines = []
-    for topic, functions in TOPICS.items():
+    for topic, functions in topics.items():
         lines += [f"{topic}:", *(f"  {f.__name__:<29} {inspect.getdoc(f).splitlines()[0]}" for f in functions), ""]
     return "\n".join(lines).replace("``", "")
 

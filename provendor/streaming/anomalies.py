@@ -39,7 +39,7 @@ def stream_anomaly_scoring(
     """Score inspections as they arrive, and copy the flagged ones to an alerts table.
 
     The detector is the one published in ``model_dir``. Without that, the first run trains one on the whole tables and
-    saves it in ``output_dir``; it is never retrained. A batch looks up its receipts in a stored table of their features.
+    saves it in ``output_dir``; it is never retrained. A batch looks up its receipts in a stored table of features.
     That table is rebuilt when a batch, or the end of a run, finds that receipts, orders or suppliers have changed, and
     the inspections that led nowhere are then tried again. All result tables are keyed by inspection, so resent rows
     count once without any stream state.

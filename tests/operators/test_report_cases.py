@@ -40,7 +40,7 @@ def report(spark, tmp_path):
 
 
 def inspected(*cases):
-    """One order, receipt and inspection for each pair of order and inspection details. Each inspection is sent twice."""
+    """One order, receipt and inspection for each pair of order and inspection details. Inspections come twice."""
     return {
         "purchase_orders": [order(f"P{n}", **details) for n, (details, _) in enumerate(cases)],
         "goods_receipts": [receipt(f"R{n}", f"P{n}") for n in range(len(cases))],
@@ -82,7 +82,8 @@ def test_all_nine_lifecycle_rules(report):
 
 def test_status_mix_keeps_spellings_apart_and_both_ends_of_the_range(report):
     rows = [order(placed=FIRST_DAY), order(placed=LAST_DAY), order(), order(status="delivered"), order(status=None)]
-    assert report("order_status_mix", purchase_orders=rows + OUT_OF_RANGE) == [("Delivered", 3, 75), ("delivered", 1, 25)]
+    mix = report("order_status_mix", purchase_orders=rows + OUT_OF_RANGE)
+    assert mix == [("Delivered", 3, 75), ("delivered", 1, 25)]
 
 
 @pytest.mark.parametrize(("others", "expected"), [(1, (2, 2, 2 / 3, 2)), (6, (2, 12, 4, 0.5))])
@@ -119,7 +120,8 @@ def test_breach_counts_tie_by_id_and_may_be_zero(report):
 def test_seasonal_lead_time_includes_negative_times(report):
     summer = [order(placed=date(2021, 7, 1), took=20), order(placed=date(2025, 9, 30), took=-2)]
     rows = [*summer, order(took=4), order(category="Tools"), order(category=None), order(status="Pending")]
-    assert report("seasonal_lead_time", purchase_orders=rows) == [("MRO", 2, 9, 1, 4, 5), ("Tools", 0, None, 1, 10, None)]
+    found = report("seasonal_lead_time", purchase_orders=rows)
+    assert found == [("MRO", 2, 9, 1, 4, 5), ("Tools", 0, None, 1, 10, None)]
 
 
 def test_lead_time_quantiles_are_times_that_occur(report):
@@ -150,12 +152,14 @@ def test_only_an_exact_fail_is_a_rejection(report):
 
 def test_defects_by_category_split_at_the_promised_day(report):
     cases = [("MRO", 9, 1), ("MRO", 10, 3), ("MRO", 11, 2), ("MRO", 30, None), ("Tools", 10, 4), ("Tools", 10, 6)]
-    rows = inspected(*(({"category": kind, "took": days}, {"rate": rate}) for kind, days, rate in [*cases, (None, 9, 1)]))
+    cases.append((None, 9, 1))
+    rows = inspected(*(({"category": kind, "took": days}, {"rate": rate}) for kind, days, rate in cases))
     assert report("defect_by_category", **rows) == [("MRO", 3, 2, 2, 2, approx(0.5)), ("Tools", 2, 5, None, 5, None)]
 
 
 def test_channel_times_come_from_resolved_contacts(report):
-    rows = [*[contact(2)] * 2, contact(5), contact(None), contact(9, channel="Call", resolved="No"), contact(channel=None)]
+    rows = [*[contact(2)] * 2, contact(5), contact(None), contact(9, channel="Call", resolved="No")]
+    rows.append(contact(channel=None))
     assert report("channel_mix", communications=rows) == [("Call", 1, 25, None), ("Email", 3, 75, 3.5)]
 
 

@@ -58,7 +58,8 @@ def small_skew_limits(configure):
 def test_the_period_join_spreads_a_frequent_supplier_within_one_block_of_days(spark, how):
     orders = linked(spark, "po_id", "supplier_id").withColumn("order_date", F.lit(PLACED))
     days = dict.fromkeys(["first_day", "last_day"], F.lit(PLACED))
-    joined = orders_with_periods(orders, spark.range(ROWS).selectExpr("string(id) AS supplier_id").withColumns(days), how)
+    periods = spark.range(ROWS).selectExpr("string(id) AS supplier_id").withColumns(days)
+    joined = orders_with_periods(orders, periods, how)
     assert joined.where("first_day = order_date").count() == ROWS
     assert largest_share(joined) < 0.1
 

@@ -83,7 +83,8 @@ def test_each_record_gets_the_first_outcome_that_applies(spark, tmp_path, out):
 def test_a_folder_of_csv_files_loads_whatever_their_columns_and_line_ends(spark, tmp_path, out):
     # The faulty records are made up for the test.
     contents = {
-        "a.csv": '﻿supplier_id,name,category,country\r\nS1,"Two\r\n\r\nlines",MRO,X\r\n\r\nS2,"Open,MRO,X\r\nS3,C,MRO,X',
+        "a.csv": "\ufeffsupplier_id,name,category,country\r\n"
+        'S1,"Two\r\n\r\nlines",MRO,X\r\n\r\nS2,"Open,MRO,X\r\nS3,C,MRO,X',
         "b.csv": "country,extra,category,name,supplier_id,baseline_price_index,contract_end\n"
         "X,y,MRO,Again,S1,1,\nX,y,MRO,D,S4,1.5E2,\nX,y,MRO,E,S5,1,45123\n",
     }

@@ -39,8 +39,8 @@ def test_columns_match_by_name_and_only_absent_ones_take_defaults(spark, tmp_pat
 def test_each_file_of_a_folder_follows_its_own_header(spark, tmp_path):
     folder = tmp_path / "with spaces" / "suppliers.csv"
     folder.mkdir(parents=True)
-    contents = ["supplier_id,name\nS1,One\n", "is_active,name,supplier_id\n0,Two,S2\n", "supplier_id,name\nS3,name\n", ""]
-    for number, content in enumerate(contents):
+    contents = ["supplier_id,name\nS1,One\n", "is_active,name,supplier_id\n0,Two,S2\n", "supplier_id,name\nS3,name\n"]
+    for number, content in enumerate([*contents, ""]):
         (folder / f"part {number}.csv").write_text(content)
     found = keyed(read_csv(spark, str(folder), SUPPLIERS), "supplier_id", "name", "is_active")
     assert found == {"S1": ("One", 1), "S2": ("Two", 0), "S3": ("name", 1)}
