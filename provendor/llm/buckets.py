@@ -15,18 +15,32 @@ TILE = ("low_slice", "high_slice")
 _MAX_SIEVE_WORDS = 2**20
 
 
-def into_tiles(members: DataFrame, bucket: Sequence[str], member: str, slice_size: int) -> DataFrame:
+def into_tiles(
+    members: DataFrame, bucket: Sequence[str], member: str, slice_size: int, settled: str | None = None
+) -> DataFrame:
     """Repeat each row for every tile it takes part in, adding its own ``slice`` and the ``TILE`` columns.
 
     A bucket is cut by the hash of ``member`` into slices of about ``slice_size`` rows, and each pair of slices is a
     tile. Any two members thus meet in exactly one tile. Buckets of a single row have no pair and are left out.
+
+    Members with the same number in the column ``settled`` have been compared elsewhere. In each bucket, those with the
+    lowest such number get slices of their own, which do not meet each other.
     """
-    slices = F.ceil(F.col("count") / slice_size).cast("int").alias("slices")
-    # Stored, so that the join below is a plain one whose large buckets adaptive execution can split.
-    sizes = stage(members.groupBy(*bucket).count().where("count > 1").select(*bucket, slices))
-    own = F.pmod(F.xxhash64(member), F.col("slices")).cast("int").alias("slice")
-    other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other")
-    paired = members.join(sizes, list(bucket)).select(*members.columns, own, other)
+    group = F.col(settled) if settled else F.lit(None).cast("long")
+    counts = members.groupBy(*bucket, group.alias("lowest")).count().groupBy(*bucket)
+    in_lowest = F.zeroifnull(F.min_by("count", "lowest"))
+    sizes = counts.agg(
+        F.min("lowest").alias("lowest"),
+        F.sum("count").alias("size"),
+        F.ceil((F.sum("count") - in_lowest) / slice_size).alias("open"),
+        F.ceil(in_lowest / slice_size).alias("closed"),
+    )
+    is_settled, draw, first_closed = group == F.col("lowest"), F.xxhash64(member), F.col("open")
+    own = F.when(is_settled, first_closed + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open")).alias("slice")
+    partners = F.when(is_settled, first_closed).otherwise(first_closed + F.col("closed"))
+    # The sizes are stored, so that this join is a plain one whose large buckets adaptive execution can split.
+    sized = members.join(stage(sizes.where("size > 1 AND open > 0")), list(bucket))
+    paired = sized.select(*members.columns, own, F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
     corners = dict(zip(TILE, (F.least("slice", "other"), F.greatest("slice", "other")), strict=True))
     return paired.withColumns(corners).drop("other")
 

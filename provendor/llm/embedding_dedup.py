@@ -4,6 +4,9 @@ Identical vectors are merged first. Each distinct vector gets one signature per
 hyperplanes on which it lies. Only the vectors that share a bucket with another are shuffled there, and a large bucket
 is compared in tiles. A pair counts in the first table in which it collides, so each link is counted once although no
 list of pairs is ever built.
+
+A large crowd of near copies would fill a bucket in every table. Its members are therefore compared once, in an extra
+table before the others, and from then on only with vectors outside the crowd.
 """
 
 import math
@@ -20,6 +23,7 @@ from xxhash import xxh3_128_digest
 from provendor.llm.batches import Batches, offsets_of, owners_of, whole_groups
 from provendor.llm.buckets import TILE, by_tile, into_tiles, tile_sides
 from provendor.llm.components import connected_components, smallest_reachable
+from provendor.operators.joins import stacked
 from provendor.sources.scratch import stage
 
 _BUCKET = ("scope", "table", "signature")
@@ -67,9 +71,7 @@ def near_duplicate_vectors(
     content = F.arrow_udf(_digests, "binary")(scope, "embedding")
     rows = stage(embeddings.select("vec_id", "embedding", scope.alias("scope"), content.alias("content")))
     vectors = stage(_distinct_vectors(rows, hashing))
-    entries = vectors.select("content", "scope", F.posexplode("signatures").alias("table", "signature"))
-    tiles = by_tile(into_tiles(entries, _BUCKET, "content", slice_size).join(vectors.drop("scope"), "content"), _BUCKET)
-    verify = partial(_verified, threshold=hashing.threshold)
+    tiles, verify = _tiles(vectors, hashing, slice_size), partial(_verified, threshold=hashing.threshold)
     found = stage(tiles.mapInArrow(verify, "content binary, links long, node long, centre long"))
     groups = (
         vectors.join(found.groupBy("content").agg(F.sum("links").alias("links")), "content", "left")
@@ -100,6 +102,25 @@ def _distinct_vectors(rows: DataFrame, hashing: HyperplaneHashing) -> DataFrame:
     return vectors.withColumn("signatures", signatures("embedding"))
 
 
+def _tiles(vectors: DataFrame, hashing: HyperplaneHashing, slice_size: int) -> DataFrame:
+    """The vectors to compare, tile after tile. Table 0 has a bucket for each crowd, named after one of its members."""
+    named = vectors.withColumn("name", F.xxhash64("content"))
+    entries = named.select("content", "name", "scope", F.posexplode("signatures").alias("table", "signature"))
+    buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.min("name").alias("crowd"))
+    colliding = stage(entries.join(stage(buckets.where("size > 1")), list(_BUCKET)))
+    # Only near copies share a tenth of their buckets.
+    votes = colliding.where(F.col("size") > slice_size).groupBy("content", "scope", "crowd").count()
+    close = votes.where(F.col("count") > hashing.tables / 10)
+    crowds = stage(close.groupBy("content", "scope").agg(F.min("crowd").alias("crowd")))
+    in_tables = colliding.selectExpr("content", "scope", "table + 1 AS table", "signature")
+    in_crowds = crowds.selectExpr("content", "scope", "0 AS table", "crowd AS signature")
+    members = stacked(in_tables.join(crowds.drop("scope"), "content", "left"), in_crowds)
+    signatures = F.array_prepend("signatures", F.coalesce("crowd", "name"))
+    payload = named.join(crowds.drop("scope"), "content", "left").withColumn("signatures", signatures)
+    tiled = into_tiles(members, _BUCKET, "content", slice_size, settled="crowd").drop("crowd")
+    return by_tile(tiled.join(payload.drop("scope", "crowd", "name"), "content"), _BUCKET)
+
+
 def _digests(scopes: pa.Array, embeddings: pa.Array) -> pa.Array:
     """A digest that equal vectors of one scope share; null for those that link with nothing."""
     values = embeddings.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
