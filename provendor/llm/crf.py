@@ -48,7 +48,7 @@ class ChainModel:
 
 
 class Chains:
-    """Labelled pages, given as lists of ``features``, ``steps`` and ``labels``, laid out to be worked on all at once."""
+    """Labelled pages, given as lists of ``features``, ``steps`` and ``labels``, laid out for work on all at once."""
 
     def __init__(self, pages: pa.Table):
         features, steps, labels = (pages[name].combine_chunks() for name in ("features", "steps", "labels"))

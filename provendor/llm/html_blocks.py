@@ -13,8 +13,8 @@ from html.parser import HTMLParser
 
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _BLOCK_TAGS = _HEADINGS | set(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "header hgroup legend li main menu nav ol p pre search section summary table td th tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form header hgroup legend li main menu nav ol p pre search section summary table td th tr ul".split()
 )
 # Elements whose content is no running text, and elements without content.
 _UNREAD_TAGS = frozenset(
@@ -40,7 +40,7 @@ REGION_WORDS = {
     "advert": "ad ads adsbygoogle adslot advert advertisement advertising banner promo promotion sponsor sponsored",
     "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
     "form": "form login newsletter search signin signup subscribe subscription",
-    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination share sharing social tags toolbar",
+    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination share sharing social tags",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "header": "branding byline header logo masthead meta topbar",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from provendor.llm.batches import Batches
 from provendor.llm.crf import ChainModel
 from provendor.llm.html_blocks import page_blocks
+from provendor.llm.sampling import bounded_sample
 
 _CHAINS = pa.schema(
     {"features": pa.list_(pa.list_(pa.string())), "steps": pa.list_(pa.int32()), "labels": pa.list_(pa.bool_())}
@@ -17,18 +18,18 @@ _CHAINS = pa.schema(
 
 
 def train_extractor(labelled_pages: DataFrame, max_pages: int = 1000) -> ChainModel:
-    """Learn from at most ``max_pages`` rows of ``html`` and ``main_text``, drawn by hash.
+    """Learn from at most ``max_pages`` distinct rows of ``html`` and ``main_text``, drawn by hash.
 
     ``main_text`` has one line per block to keep, and null means none. Without any page, the model keeps nothing.
     """
     cores = labelled_pages.sparkSession.sparkContext.defaultParallelism
-    sample = labelled_pages.select("html", "main_text").orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    sample = bounded_sample(labelled_pages.select("html", "main_text"), max_pages)
     schema = "features array<array<string>>, steps array<int>, labels array<boolean>"
     return ChainModel.fit(sample.repartition(min(cores, max_pages)).mapInArrow(_chains, schema).toArrow())
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
-    """Add ``text``: the main blocks of the whole ``html`` in page order, one per line. A column of that name is replaced.
+    """Add or replace ``text``: the main blocks of the whole ``html`` in page order, one per line.
 
     A null or empty page, or one without main text, gives the empty text. Rows are independent, so repeated rows, nulls
     in other columns and empty tables pass through as they are.

@@ -2,7 +2,7 @@
 
 The pieces and their starting scores come from an existing SentencePiece vocabulary, which is never changed. A text is
 read as its lower-case words (see ``word_counts``), each after one space, and then an end. No piece spans two words, so
-the forward recursion runs once per distinct word of a batch, and a document's log probability is the sum over its words.
+the forward recursion runs once per distinct word of a batch, and a document's log probability is its words' sum.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from provendor.llm.batches import Batches
 from provendor.llm.html_blocks import REGION_WORDS, page_blocks
+from provendor.llm.sampling import bounded_sample
 from provendor.sources.scratch import stage
 
 # The HTML5 elements that mark each kind of region.
@@ -33,10 +34,10 @@ _FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit."
 def labelled_layouts(pages: DataFrame, count: int = 1000) -> DataFrame:
     """About ``count`` rows of ``html`` and ``main_text``, made from the words of at most as many of ``pages``."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    sources = stage(pages.select("html", F.xxhash64("html").alias("seed")).orderBy("seed").limit(count))
-    numbered = sources.select("html", (F.monotonically_increasing_id().bitwiseXOR(F.col("seed"))).alias("seed"))
+    sources = stage(bounded_sample(pages.select("html"), count))
     compose = partial(_composed, layouts=count // max(sources.count(), 1))
-    return numbered.repartition(min(cores, count)).mapInArrow(compose, "html string, main_text string")
+    seeded = sources.repartition(min(cores, count)).withColumn("seed", F.xxhash64("html"))
+    return stage(seeded.mapInArrow(compose, "html string, main_text string"))
 
 
 def _composed(batches: Batches, layouts: int) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from provendor.llm.descent import sigmoid
 from provendor.llm.pu_learning import estimate_prior, fit_contrast, fit_non_negative_risk
 from provendor.llm.quality_features import FEATURES, SHAPE_FEATURES, text_features
-from provendor.sources.scratch import stage
+from provendor.llm.sampling import bounded_sample
 
 _SCORE_BINS = 1000
 _TEXTS_PER_MATRIX = 1000
@@ -57,8 +57,8 @@ def train_quality_model(documents: DataFrame, trusted: DataFrame, max_rows: int
 
     Weights are fitted on at most ``max_rows`` trusted and as many unlabelled documents, drawn by hash. The prior is
     estimated from all documents. Only ``text`` enters a score, and other columns are ignored. Texts without words take
-    no part, repeated rows count as often as they occur, and a row without an id is unlabelled. With fewer than two
-    trusted texts, as in an empty table, nothing can be learnt and every text with words scores 0.5.
+    no part. A sample holds a repeated id once, and no row without an id. With fewer than two trusted texts, as in an
+    empty table, nothing can be learnt and every text with words scores 0.5.
     """
     texts = documents.select("doc_id", "text")
     positives = _sampled_features(texts, texts.join(trusted.select("doc_id"), "doc_id", "semi"), max_rows, seed=1)
@@ -67,8 +67,8 @@ def train_quality_model(documents: DataFrame, trusted: DataFrame, max_rows: int
         return QualityModel(np.zeros((2, SHAPE_FEATURES)), np.zeros(FEATURES))
     model = QualityModel(np.quantile(positives[:, :SHAPE_FEATURES], [0.02, 0.98], axis=0), unlabelled.mean(axis=0))
     contrast = replace(model, weights=fit_contrast(model.examples(positives[::2]), model.examples(unlabelled)))
-    on_positives = np.bincount((contrast.probabilities(positives[1::2]) * _SCORE_BINS).astype(int), None, _SCORE_BINS + 1)
-    prior = estimate_prior(on_positives, _score_histogram(texts, contrast))
+    unseen_bins = (contrast.probabilities(positives[1::2]) * _SCORE_BINS).astype(int)
+    prior = estimate_prior(np.bincount(unseen_bins, minlength=_SCORE_BINS + 1), _score_histogram(texts, contrast))
     weights = fit_non_negative_risk(model.examples(positives), model.examples(unlabelled), prior)
     return replace(model, weights=weights, prior=prior)
 
@@ -80,10 +80,9 @@ def _sampled_features(texts: DataFrame, eligible: DataFrame, limit: int, seed: i
     def features(values: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in text_features(values)], pa.binary())
 
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    drawn = stage(eligible.select("doc_id").dropna().orderBy(draw).limit(limit))
-    described = texts.join(F.broadcast(drawn), "doc_id", "semi").select(draw.alias("draw"), features("text").alias("row"))
-    rows = stage(described).orderBy("draw", "row").limit(limit).toArrow()["row"]
+    drawn = F.broadcast(bounded_sample(eligible.select("doc_id").dropna(), limit, seed))
+    described = texts.join(drawn, "doc_id", "semi").select("doc_id", features("text").alias("row"))
+    rows = described.groupBy("doc_id").agg(F.min("row").alias("row")).toArrow().sort_by("doc_id")["row"]
     matrix = np.frombuffer(b"".join(rows.to_pylist()), np.float32).reshape(-1, FEATURES)
     return matrix[matrix.any(axis=1)]
 

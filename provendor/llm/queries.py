@@ -15,6 +15,7 @@ from provendor.llm.packing import cut_into_pieces, pack_pieces
 from provendor.llm.page_layouts import labelled_layouts
 from provendor.llm.quality import QualityModel, train_quality_model
 from provendor.llm.simhash import near_duplicate_groups
+from provendor.llm.sketches import sketch_documents
 from provendor.llm.tables import read_corpus_table, vocabulary_file
 from provendor.llm.token_files import read_token_files, write_token_files
 from provendor.llm.word_counts import add_one_scores, count_words
@@ -71,6 +72,11 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sketch, from which its overlap with any other can be estimated."""
+    return sketch_documents(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "sketch")
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -96,7 +102,8 @@ def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of each piece of each document in training sequences of 2048 tokens."""
-    documents, tokenizer = read_corpus_table(spark, data_dir, "documents"), vocabulary_file(WORD_TOKENIZER, tokenizer_dir)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    tokenizer = vocabulary_file(WORD_TOKENIZER, tokenizer_dir)
     pieces = cut_into_pieces(documents, tokenizer, SEQUENCE_CAPACITY, SEQUENCE_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_CAPACITY)
 
@@ -110,3 +117,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+COMMANDS = {
+    "Extracting and scoring": (page_main_texts, quality_scores, document_likelihoods),
+    "Finding copies": (deduplicated_lines, simhash_groups, embedding_groups, document_sketches),
+    "Tokens": (byte_bpe_digests, token_file_index, packed_pieces),
+}

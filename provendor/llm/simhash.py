@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 
 from provendor.llm.batches import Batches, blocks
 from provendor.llm.components import connected_components, smallest_reachable
+from provendor.llm.sampling import bounded_sample
 from provendor.llm.vantage_tree import VantageTree
 from provendor.sources.scratch import stage
 
@@ -60,7 +61,7 @@ def near_duplicate_groups(
 
 
 def fingerprint_groups(rows: DataFrame, max_distance: int = 3, shard_size: int = 1_000_000) -> DataFrame:
-    """Add ``component_id`` to a table of ``doc_id`` and ``fingerprint``. A task indexes about ``shard_size`` of them."""
+    """Add ``component_id`` to a table of ``doc_id`` and ``fingerprint``. A shard has about ``shard_size`` points."""
     points = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")).dropna())
     route = partial(_into_shards, tree=_shard_tree(points, shard_size), reach=max_distance)
     visits = points.mapInArrow(route, "fingerprint long, node long, shard int, is_guest boolean")
@@ -94,8 +95,9 @@ def _shard_tree(points: DataFrame, shard_size: int) -> VantageTree:
     total = points.count()
     for_cores = min(points.sparkSession.sparkContext.defaultParallelism, total // _SMALLEST_SHARD)
     shards = min(max(for_cores, -(-total // shard_size)), _MAX_SHARDS)
-    sample = points.orderBy(F.xxhash64("fingerprint")).limit(shards * _SAMPLE_PER_SHARD if shards > 1 else 0)
-    fingerprints = sample.select("fingerprint").toArrow()["fingerprint"].to_numpy()
+    if shards < 2:
+        return VantageTree(np.zeros(0, np.uint64), leaf_size=1)
+    fingerprints = bounded_sample(points.select("fingerprint"), shards * _SAMPLE_PER_SHARD).toArrow()[0].to_numpy()
     return VantageTree(fingerprints.view(np.uint64), leaf_size=3 * _SAMPLE_PER_SHARD // 2)
 
 

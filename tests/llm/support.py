@@ -15,10 +15,10 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "ÉCOLE École école İstanbul ΟΔΟΣ",
-    "non\xa0breaking spaces\x1fand\x85controls\x00here",
-    "it's they'll 'd 12345 3.14 ... <|endoftext|> é ́x",
+    "non\xa0breaking\u2003spaces\x1fand\x85controls\x00here",
+    "it's they'll 'd 12345 3.14 ... <|endoftext|> e\u0301 \u0301x",
     "数据没有空格也可以很长" * 40,
-    "🙂👩‍👩‍👧 emoji 🙂",
+    "🙂👩\u200d👩\u200d👧 emoji 🙂",
     "  leading and trailing  \n\n\nblank lines\r\n",
     "a" * 3000,
 ]

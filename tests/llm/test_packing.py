@@ -18,7 +18,8 @@ def squared_counts(gaps):
 def test_each_piece_goes_where_the_squared_counts_become_smallest(lengths):
     gaps = []
     for length, sequence, offset in zip(lengths, *sum_of_squares(lengths, 10), strict=True):
-        choices = {at: [*gaps[:at], gap - length, *gaps[at + 1 :]] for at, gap in enumerate([*gaps, 10]) if gap >= length}
+        fitting = [(at, gap) for at, gap in enumerate([*gaps, 10]) if gap >= length]
+        choices = {at: [*gaps[:at], gap - length, *gaps[at + 1 :]] for at, gap in fitting}
         best = min((squared_counts(after), after[at]) for at, after in choices.items())
         gaps = choices[sequence]
         assert (squared_counts(gaps), gaps[sequence]) == best and offset == 10 - length - gaps[sequence]
@@ -48,7 +49,8 @@ def test_the_sequences_hold_every_token_once(spark, tokenizer_file, library_ids)
         for row in packed.where("number = 2 AND row = 3").collect()
     )
     encoded = [(doc_id, [*library_ids(text), 0]) for doc_id, text in rows]
-    assert found == Counter((i, at // 64, at, *ids[at : at + 64]) for i, ids in encoded for at in range(0, len(ids), 64))
+    expected = [(i, at // 64, at, *ids[at : at + 64]) for i, ids in encoded for at in range(0, len(ids), 64)]
+    assert found == Counter(expected)
     assert sum(map(len, sequences.values())) == sum(len(ids) for _, ids in encoded)
     assert max(map(len, sequences.values())) == 64
 

@@ -24,7 +24,7 @@ def encoders(request):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.text("aAbsé'.,1 \ń") | st.sampled_from(ODD_TEXTS[1:]), max_size=6))
+@given(st.lists(st.text() | st.text("aAbsé'.,1 \n\u0301") | st.sampled_from(ODD_TEXTS[1:]), max_size=6))
 def test_any_text_gets_the_ids_of_the_library(encoders, texts):
     encoder, tokenizer = encoders
     ids, bounds = encoder.encode(pa.array(texts, pa.string()), end_id=1)
@@ -34,7 +34,7 @@ def test_any_text_gets_the_ids_of_the_library(encoders, texts):
 
 def test_documents_come_back_in_order_with_their_place(spark, out, tokenizer_file, library_ids):
     texts = [*ODD_TEXTS, prose(1, 30_000), *(prose(seed, 40) for seed in range(40))]
-    rows = [(None, "no id"), (-5, "a tie"), (-5, "a tie"), (-5, "b tie"), *((2**53 + i, t) for i, t in enumerate(texts))]
+    rows = [(None, "no id"), (-5, "a tie"), (-5, "a tie"), (-5, "b tie"), *enumerate(texts, 2**53)]
     write_token_files(documents(spark, reversed(rows), clashing="start ids name"), out, tokenizer_file, end_id=1)
     stream = []
     for (doc_id, text), found in zip(rows, read_token_files(spark, out).orderBy("start").collect(), strict=True):
@@ -55,7 +55,8 @@ def test_large_ids_take_four_bytes_and_only_listed_whole_files_are_read(spark, o
     write_token_files(table, out, tokenizer_file, end_id=70_000)
     (tokens,) = Path(out).glob("*.tokens")
     Path(out, "left-by-a-lost-task.tokens").write_bytes(b"junk")
-    assert [unpacked(row.ids) for row in read_token_files(spark, out).collect()] == [[*library_ids("some words"), 70_000]]
+    (stored,) = read_token_files(spark, out).collect()
+    assert unpacked(stored.ids) == [*library_ids("some words"), 70_000]
     with pytest.raises(FileExistsError):
         write_token_files(table, out, tokenizer_file, end_id=1)
     tokens.write_bytes(tokens.read_bytes()[:-4])
