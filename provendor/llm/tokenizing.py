@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,8 @@ _KNOWN_WORD_BYTES = 96 * 2**20
 _TEXTS_PER_CALL = 256
 _ID_LISTS = pa.list_(pa.uint32())
 _SPACING_PROBE = " It's 10 km,\t(or 6.2\nmi) \x0b to\x0cthe\r\ncafé ! "
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
 
 
 class TextEncoder:
@@ -40,7 +44,10 @@ class TextEncoder:
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
         ignores_spacing = self._ids([_SPACING_PROBE]).flatten() == self._ids(_SPACING_PROBE.split()).flatten()
-        self._word_by_word = marks_word_ends and ignores_spacing
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        only_tags_added = all(re.fullmatch(r"<\S+>", token) for token in added)
+        self._word_by_word = marks_word_ends and ignores_spacing and only_tags_added
+        self._plain = _PlainWords.of(self._tokenizer) if self._word_by_word else None
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +71,14 @@ class TextEncoder:
         rows[new] = len(places) + np.arange(len(new))
         new_words = words.take(new)
         known_words = pa.concat_arrays([self._known_words, new_words])
-        known_ids = pa.concat_arrays([self._known_ids, self._ids(new_words.to_pylist())])
+        known_ids = pa.concat_arrays([self._known_ids, self._new_word_ids(new_words.to_pylist())])
         if known_words.nbytes + known_ids.nbytes <= _KNOWN_WORD_BYTES:
             self._known_words, self._known_ids = known_words, known_ids
         return known_ids.take(rows[:-1])
 
+    def _new_word_ids(self, words: list[str]) -> pa.ListArray:
+        return pa.array(map(self._plain.ids, words), _ID_LISTS) if self._plain else self._ids(words)
+
     def _ids(self, texts: list[str]) -> pa.ListArray:
         parts = [pa.array([], _ID_LISTS)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
@@ -77,6 +87,40 @@ class TextEncoder:
         return pa.concat_arrays(parts)
 
 
+class _PlainWords:
+    """Hands a word of Latin letters, with or without a point or comma after it, straight to the tokenizer's model.
+
+    Normalising and splitting a word costs twice as much as merging it. For such a word, both steps only replace each
+    letter, so the tokenizer is asked once what they make of each.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        pieces = {letter: split(normalise(letter)) for letter in _LATIN_LETTERS}
+        self._spellings = {ord(letter): "".join(text for text, _ in found) for letter, found in pieces.items()}
+        self._endings = {ending: self._full_ids(ending) for ending in ("", ".", ",")}
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_PlainWords | None":
+        """The shortcut for a tokenizer, if it gives the same ids on words of all these letters."""
+        if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return None
+        plain = cls(tokenizer)
+        probes = (_LATIN_LETTERS, f"{_LATIN_LETTERS[::-1]}.", *(f"The{letter}," for letter in _LATIN_LETTERS))
+        return plain if all(plain.ids(word) == plain._full_ids(word) for word in probes) else None
+
+    def ids(self, word: str) -> list[int]:
+        """The ids of any word."""
+        parts = _PLAIN_WORD.fullmatch(word)
+        if parts is None:
+            return self._full_ids(word)
+        return [token.id for token in self._merge(parts[1].translate(self._spellings))] + self._endings[parts[2]]
+
+    def _full_ids(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def shared_encoder(spark: SparkSession, tokenizer_file: str | Path) -> PerWorker[TextEncoder]:
     """Send a tokenizer's JSON file to the executors; only the submitting machine needs to have it."""
     return PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
