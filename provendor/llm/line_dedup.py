@@ -11,15 +11,16 @@ tiles of bounded size by their edit distance.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from provendor.llm.batches import Batches, offsets_of, whole_groups
+from provendor.llm.batches import Batches, offsets_of, text_slices, whole_groups
 from provendor.llm.buckets import TILE, by_tile, into_tiles, sieve, tile_sides
 from provendor.llm.components import connected_components
 from provendor.llm.edit_distance import MAX_EDITS, PARITY_BITS_PER_EDIT, pair_parities, within_edits
@@ -27,6 +28,9 @@ from provendor.sources.scratch import stage
 
 # Where a line stands. The text's hash tells apart rows that share an id.
 _PLACE = ("doc_id", "text_hash", "line_no")
+_HASHED_LINES = "doc_id long, text_hash int, line_no int, node binary, keys array<long>"
+_WHITE_SPACE = " \t\r\f\v"
+_TEXT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -43,42 +47,37 @@ class LineSimilarity:
         if not 0 <= self.max_edits <= min(MAX_EDITS, self.min_length - 1):
             raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_length.")
 
-    def keys(self, line: Column, length: Column) -> Column:
-        """The hashes under which a line is indexed, ``max_edits + 1`` of them, followed by those it only probes."""
-        width = 4 * self.max_edits + 1
-        own_band = length - F.pmod(length - self.min_length, F.lit(width))
-        keys = self._band_keys(line, length, own_band)
-        reaches_down = (length - self.max_edits < own_band) & (own_band > self.min_length)
-        with_lower_band = F.concat(keys, self._band_keys(line, length, own_band - width))
-        return F.when(reaches_down, with_lower_band).when(length >= self.min_length, keys)
-
-    def _band_keys(self, line: Column, length: Column, shortest: Column) -> Column:
-        """Some untouched segment has at most as many edits on either side as there are segments on that side."""
-        segments = self.max_edits + 1
-        size = F.floor(shortest / segments).cast("int")
-
-        def key(segment: int, shift: int) -> Column:
-            start = segment * size if 2 * segment < segments else length - (segments - segment) * size
-            return F.xxhash64(shortest, F.lit(segment), F.substring(line, start + shift + 1, size))
+    def substrings(self, length: int) -> list[tuple[slice, int]]:
+        """The parts of a line that give its keys, each with a number for its band of lengths and its segment.
 
+        The line is indexed under the first ``max_edits + 1``, and only probes with the rest. Some untouched segment has
+        at most as many edits on either side as there are segments on that side, which limits the shifts to try.
+        """
+        if length < self.min_length:
+            return []
+        segments, band_width, parts = self.max_edits + 1, 4 * self.max_edits + 1, []
         slack = [min(segment, self.max_edits - segment) for segment in range(segments)]
-        shifted = [(segment, shift) for segment, most in enumerate(slack) for shift in range(-most, most + 1) if shift]
-        return F.array(*(key(segment, 0) for segment in range(segments)), *(key(*probe) for probe in shifted))
+        shifts = [(shift, segment) for segment, most in enumerate(slack) for shift in range(-most, most + 1)]
+        partners = (length, max(length - self.max_edits, self.min_length))
+        for shortest in dict.fromkeys(other - (other - self.min_length) % band_width for other in partners):
+            size = shortest // segments
+            for shift, segment in sorted(shifts, key=lambda probe: abs(probe[0])):
+                start = shift + (segment * size if 2 * segment < segments else length - (segments - segment) * size)
+                parts.append((slice(start, start + size), shortest * segments + segment))
+        return parts
 
 
 def repeated_lines(
-    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), slice_size: int = 1024
+    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), slice_size: int = 256
 ) -> DataFrame:
     """Each line that repeats an earlier one: ``doc_id``, ``text_hash``, ``line_no`` from 0, and the ``first`` place.
 
     Lines end at a line feed, and white space around them is ignored. Lines that links connect form a class, whose first
     member by ``doc_id`` and line number is the original. Blank lines belong to no class.
     """
-    lines = _lines(documents)
-    measured = lines.withColumn("length", F.length("line"))
-    keys = similarity.keys(F.col("line"), F.col("length")).alias("keys")
-    hashed = stage(measured.select(*_PLACE, F.unhex(F.md5("line")).alias("node"), keys))
-    components = connected_components(_near_links(lines, hashed, similarity, slice_size))
+    texts = documents.select(*_row_key(), "text")
+    hashed = stage(texts.mapInArrow(partial(_hashed_lines, similarity=similarity), _HASHED_LINES))
+    components = connected_components(_near_links(texts, hashed, similarity, slice_size))
     classed = hashed.join(components, "node", "left").select(*_PLACE, F.coalesce("component", "node").alias("class"))
     classes = classed.groupBy("class").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("members"))
     repeats = classed.join(stage(classes.where("members > 1")), "class")
@@ -96,7 +95,7 @@ def remove_repeated_lines(
     """
     repeats = repeated_lines(documents, similarity).groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
     removals = stage(repeats.agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
-    row_key = F.struct("doc_id", F.hash("text").alias("text_hash")).alias("row_key")
+    row_key = F.struct(*_row_key()).alias("row_key")
     rows = documents.select(row_key, F.struct("*").alias("row")).join(removals, "row_key", "left")
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
     columns = {name: F.col("row")[name] for name in documents.columns}
@@ -106,10 +105,28 @@ def remove_repeated_lines(
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    texts = documents.select("doc_id", F.hash("text").alias("text_hash"), "text")
-    lines = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", F.btrim("line", F.lit(" \t\r\f\v"))).where(F.col("line") != "")
+def _row_key() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash")]
+
+
+def _hashed_lines(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:
+    """The place, the digest and the keys of every line that is not blank."""
+    substrings = lru_cache(maxsize=4096)(similarity.substrings)
+    for rows, texts in text_slices(batches, _TEXT_BYTES):
+        split = pc.split_pattern(texts, "\n")
+        trimmed = pc.ascii_trim(split.flatten(), _WHITE_SPACE)
+        filled = np.flatnonzero(pc.binary_length(trimmed).to_numpy())
+        owners, lines = split.value_parent_indices().to_numpy()[filled], trimmed.take(filled).to_pylist()
+        keys = ([xxh3_64_intdigest(line[part], seed) >> 1 for part, seed in substrings(len(line))] for line in lines)
+        yield pa.record_batch(
+            {
+                "doc_id": rows["doc_id"].take(owners),
+                "text_hash": rows["text_hash"].take(owners),
+                "line_no": (filled - split.offsets.to_numpy()[owners]).astype(np.int32),
+                "node": pa.array(map(xxh3_128_digest, lines), pa.binary()),
+                "keys": pa.array(keys, pa.list_(pa.int64())),
+            }
+        )
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -120,17 +137,20 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, F.get(F.transform(F.array(F.split(text, "\n")), remaining), 0)).otherwise(text)
 
 
-def _near_links(lines: DataFrame, hashed: DataFrame, similarity: LineSimilarity, slice_size: int) -> DataFrame:
+def _near_links(texts: DataFrame, hashed: DataFrame, similarity: LineSimilarity, slice_size: int) -> DataFrame:
     """Links between the digests of different lines, enough to connect all that are near each other."""
-    entries = hashed.select(*_PLACE, "node", F.posexplode("keys").alias("number", "key"))
+    tagged = hashed.withColumn("tag", F.xxhash64("node"))
+    entries = tagged.select(*_PLACE, "node", "tag", F.posexplode("keys").alias("number", "key"))
     indexed = F.bool_or(F.col("number") <= similarity.max_edits).alias("indexed")
-    varied = (F.min(F.xxhash64("node")) != F.max(F.xxhash64("node"))).alias("varied")
+    varied = (F.min("tag") != F.max("tag")).alias("varied")
     shared = stage(entries.groupBy("key").agg(indexed, varied).where("indexed AND varied").select("key"))
     sharing = sieve(entries, shared, F.col("key")).groupBy("key", "node")
     firsts = sharing.agg(indexed, F.min(F.struct(*_PLACE)).alias("place"))
     members = stage(firsts.join(shared, "key", "semi"))
-    texts = sieve(lines.select(F.struct(*_PLACE).alias("place"), "line"), members, F.xxhash64("place"))
-    tiled = into_tiles(members, ["key"], "node", slice_size).join(texts.dropDuplicates(["place"]), "place")
+    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    needed = sieve(lines.select(F.struct(*_PLACE).alias("place"), "line"), members, F.xxhash64("place")).distinct()
+    trimmed = needed.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
+    tiled = into_tiles(members, ["key"], "node", slice_size).join(trimmed, "place")
     verify = partial(_verified, edits=similarity.max_edits)
     return by_tile(tiled.drop("place"), ["key"]).mapInArrow(verify, "left binary, right binary")
 
