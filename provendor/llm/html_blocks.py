@@ -48,6 +48,8 @@ REGION_WORDS = {
 }
 _REGIONS = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" do not say what an element is.
+_MODIFIERS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STOCK_PHRASES = re.compile(
     r"©|\b(?:advertisement|all rights reserved|cookies?|copyright|log in|newsletter|privacy|read more|share this"
@@ -55,6 +57,9 @@ _STOCK_PHRASES = re.compile(
 )
 _COMMENT_HEADING = re.compile(r"\W*\d*\s*(?:reader |leave a )?(?:comments?|repl(?:y|ies)|responses)\W*\d*\W*")
 _STOCK_PHRASE_CHARACTERS = 240
+_PROSE_CHARACTERS = 80
+# The containers with the most prose, of the headline, and of the first prose after the headline.
+_LANDMARKS = frozenset({"in_densest", "in_story", "in_lead"})
 # Python refuses to convert thousands of digits. Leading zeros aside, eight are already beyond every code point.
 _LONG_REFERENCE = re.compile(r"&#0*(\d{8})\d*")
 _CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!].*", re.DOTALL)
@@ -66,6 +71,7 @@ class _Element:
     parent: _Element | None
     region: str | None = None
     unread: bool = False
+    classes: str = ""
     characters: int = 0
     link_characters: int = 0
     own_prose: int = 0
@@ -119,6 +125,7 @@ class _Reader(HTMLParser):
             while self._current.tag in _HEADINGS or self._current.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._leave()
             self._enter(tag, _region(tag, named), hidden)
+            self._current.classes = named.get("class", "")
         elif tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
         elif tag == "br":
@@ -177,7 +184,7 @@ def _region(tag: str, named: dict[str, str]) -> str | None:
     if not named:
         return _REGIONS.get(tag)
     names = " ".join([tag, *(named.get(name, "") for name in ("class", "id", "role", "itemprop"))])
-    found = {_REGIONS.get(word.lower()) for word in _NAME_PARTS.findall(names)}
+    found = {_REGIONS.get(word.lower()) for word in _NAME_PARTS.findall(_MODIFIERS.sub("", names))}
     return next((region for region in REGION_WORDS if region in found), None)
 
 
@@ -185,6 +192,7 @@ def _described(page: _Reader) -> list[Block]:
     _add_up_text(page)
     total, headline = page.elements[0].characters, _headline(page)
     surroundings = _surroundings(page, headline)
+    is_certain = headline is not None and (headline.element.tag == "h1" or headline.text in page.title)
     blocks, stage, previous = [], "before_headline" if headline else "no_headline", None
     for leaf in page.leaves:
         element, text = leaf.element, leaf.text
@@ -194,10 +202,13 @@ def _described(page: _Reader) -> list[Block]:
             stage = "after_headline"
         elif is_short and element.tag in _HEADINGS and _COMMENT_HEADING.fullmatch(text.lower()):
             stage = "after_comment_heading"
+        position = "headline" if leaf is headline else stage
         features = [
             *surroundings[element],
-            f"tag={element.tag}",
-            "headline" if leaf is headline else stage,
+            f"tag={'heading' if element.tag in _HEADINGS else element.tag}",
+            position,
+            f"{position},certain={is_certain}",
+            f"{position},{','.join(sorted(surroundings[element] & _LANDMARKS))}",
             f"length={min(len(text).bit_length(), 9)}",
             f"links={_quarters(leaf.link_characters, len(text))}",
             f"group_links={_quarters(group.link_characters, group.characters)}",
@@ -225,16 +236,21 @@ def _add_up_text(page: _Reader) -> None:
 
 def _group(element: _Element, characters: int) -> _Element:
     """The container that a block shares with its neighbours. An element that holds nothing else is not one."""
-    return element.parent.container if element.parent and element.characters == characters else element.container
+    while element.parent and element.characters == characters:
+        element = element.parent
+    return element.container
 
 
 def _headline(page: _Reader) -> _Leaf | None:
-    """The heading most likely to be the article's: one that the page title starts with, of high rank, and no link."""
+    """The heading most likely to be the article's: it heads prose, is in the title, ranks high and is no link."""
     headings = [leaf for leaf in page.leaves if leaf.element.tag in _HEADINGS]
-    candidates = [leaf for leaf in headings if leaf.element.tag == "h1" or leaf.text in page.title]
+    candidates = [leaf for leaf in headings if leaf.element.tag in ("h1", "h2") or leaf.text in page.title]
 
-    def fitness(leaf: _Leaf) -> tuple:
-        return page.title.startswith(leaf.text), leaf.element.tag == "h1", leaf.element.container.own_prose
+    def fitness(leaf: _Leaf) -> int:
+        group = _group(leaf.element, len(leaf.text))
+        heads_prose = group.characters - group.link_characters - len(leaf.text) >= _PROSE_CHARACTERS
+        signs = leaf.text in page.title, leaf.element.tag == "h1", not leaf.link_characters
+        return sum(signs) + 2 * (heads_prose and group.region in (None, "article"))
 
     return max(candidates, key=fitness, default=None)
 
@@ -249,6 +265,9 @@ def _surroundings(page: _Reader, headline: _Leaf | None) -> dict[_Element, froze
         if story is None and element.container is element and element.characters > len(headline.text):
             story = element
         element = element.parent
+    following = page.leaves[page.leaves.index(headline) + 1 :] if headline else []
+    prose = (leaf for leaf in following if len(leaf.text) - leaf.link_characters >= _PROSE_CHARACTERS)
+    lead = next((_group(leaf.element, len(leaf.text)) for leaf in prose), None)
     inherited = {None: frozenset()}
     for element in page.elements:
         features = set() if element.tag in ("p", "div", *_HEADINGS) else {f"in_tag={element.tag}"}
@@ -256,8 +275,10 @@ def _surroundings(page: _Reader, headline: _Leaf | None) -> dict[_Element, froze
             features.add("in_densest")
         if element is story and element.parent:
             features.add("in_story")
+        if lead and element.parent and (element is lead or _is_twin(element, lead)):
+            features.add("in_lead")
         if element.region:
-            # A name on an element around the headline, such as "with-sidebar", describes the layout and not the text.
+            # A name on an element around the headline, such as "sidebar-left", describes the layout and not the text.
             features.add(f"{'around' if element in around_headline else 'in_region'}={element.region}")
             if element.region != "article" and element not in around_headline:
                 features.add("in_furniture")
@@ -266,5 +287,10 @@ def _surroundings(page: _Reader, headline: _Leaf | None) -> dict[_Element, froze
     return inherited
 
 
+def _is_twin(one: _Element, other: _Element) -> bool:
+    """An article that is cut into parts gives them the same classes."""
+    return bool(one.classes) and (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
+
+
 def _quarters(part: int, whole: int) -> int:
     return -(-4 * part // whole)

@@ -53,7 +53,7 @@ class Layout:
 
     def __init__(self, words: list[str], random: Random):
         self._words, self._random, self._main_lines = words, random, []
-        self._semantic, self._named = random.choice([(1, 1), (1, 1), (1, 0.5), (0.5, 0.8), (0, 1), (0, 1), (0, 0)])
+        self._semantic, self._named = random.choice([(1, 1), (1, 0.5), (0.5, 0.8), (0, 1), (0, 1), (0, 0), (0, 0)])
         self._paragraph_tag = random.choice(["p"] * 8 + ["div", "div", None])
 
     def page(self) -> dict[str, str]:
@@ -87,20 +87,23 @@ class Layout:
         body = "".join(f"<{tag}>{section}</{tag}>" if tag else section for section in sections)
         if self._chance(0.25):
             body = f"<div{self._name('article')}>{body}</div>"
-        ending = self._some((0.15, self._menu), (0.15 * self._named, self._comments), (0.1 * self._named, self._footer))
+        if self._chance(0.08):
+            parts = (f'<div class="part">{part}</div>' for part in (heading + body, self._section()))
+            return self._region("article", self._inserts((0.7, self._advert)).join(parts))
+        ending = self._some((0.15, self._menu)) + self._inserts((0.15, self._comments), (0.1, self._footer))
         if self._chance(0.1):
             return heading + self._region("article", body + ending)
         return self._region("article", heading + body + ending)
 
     def _section(self) -> str:
         rank = self._random.choice(["h2", "h2", "h3", "h4"])
-        parts = [self._main(rank, self._text(1, 8))] if self._main_lines[1:] else []
+        parts = [self._main(rank, self._text(1, 8))] if self._main_lines[1:] and self._chance(0.7) else []
         for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 9])):
             parts.append(self._main(self._paragraph_tag, self._text(1, self._random.choice([6, 40, 90, 200]))))
             if self._chance(0.15):
                 parts.append(self._figure())
-            if self._chance(0.12 * self._named):
-                parts.append(self._random.choice([self._advert, self._sidebar, self._form, self._notice])())
+            insert = self._random.choice([self._advert, self._sidebar, self._form, self._notice])
+            parts.append(self._inserts((0.12, insert)))
         return "".join(parts)
 
     def _figure(self) -> str:
@@ -170,7 +173,8 @@ class Layout:
             text = "".join(self._paragraph(90) for _ in range(self._random.choice([1, 1, 2])))
             return f"<{tag}{name}>{author}{text}" + ('<a href="/">Reply</a>' if reply else "") + f"</{tag}>"
 
-        comments = "".join(comment() for _ in range(self._random.randint(1, 6)))
+        one = comment if tag == "li" or self._chance(0.7) else partial(self._paragraph, 120)
+        comments = "".join(one() for _ in range(self._random.randint(1, 6)))
         heading = self._random.choice(["", "<h2>Comments</h2>", "<h3>3 replies</h3>", f"<h3>{self._prose(1, 3)}</h3>"])
         return self._region("comments", heading + (f"<ol>{comments}</ol>" if tag == "li" else comments))
 
@@ -198,12 +202,16 @@ class Layout:
             return content
         if self._chance(0.2 * self._semantic):
             return f"<main>{content}</main>"
-        names = ["page", "row", "container", "site-content", "main", "with-sidebar"] if self._named else ["box"]
+        names = ["page", "row", "container", "site-content", "main", "has-sidebar"] if self._named else ["box"]
         return f'<div class="{self._random.choice(names)}">{content}</div>'
 
     def _some(self, *parts: tuple[float, Callable[[], str]]) -> str:
         return "".join(make() for chance, make in parts if self._chance(chance))
 
+    def _inserts(self, *parts: tuple[float, Callable[[], str]]) -> str:
+        """Parts within an article. Without their names, nothing would tell them from it."""
+        return self._some(*parts) if self._named == 1 else ""
+
     def _paragraph(self, most_words: int) -> str:
         return f"<p>{self._linked(self._prose(1, most_words))}</p>"
 
