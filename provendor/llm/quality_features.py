@@ -1,15 +1,17 @@
 """What a quality classifier sees of a text: measures of its shape, and its mix of bytes and of hashed words."""
 
+import re
 import string
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 
-SHAPE_FEATURES = 13
+SHAPE_FEATURES = 15
 _WORD_BUCKETS = 512
 FEATURES = SHAPE_FEATURES + 256 + _WORD_BUCKETS
 
+_LOWER_CASE_START = re.compile(rb"\. [a-z]")
 _SENTENCE_MARKS = ".,"
 _SYMBOLS = "".join(mark for mark in string.punctuation if mark not in _SENTENCE_MARKS)
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, _SENTENCE_MARKS, _SYMBOLS, "\n")
@@ -31,6 +33,7 @@ def _describe(text: bytes, row: np.ndarray) -> None:
     byte_shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / len(text)
     word_shares = np.bincount(words % _WORD_BUCKETS, minlength=_WORD_BUCKETS) / len(words)
     triples = words[:-2] << 30 ^ words[1:-1] << 15 ^ words[2:]
+    lines = text.split(b"\n")
     row[:SHAPE_FEATURES] = (
         *(byte_shares @ _CLASS_OF_BYTE),
         np.log(len(words)) / 10,
@@ -38,6 +41,8 @@ def _describe(text: bytes, row: np.ndarray) -> None:
         _repeats(np.sort(words)) / len(words),
         _repeats(np.sort(triples)) / len(words),
         _repeats(words) / len(words),
+        (sum(map(len, lines)) - sum(map(len, set(lines)))) / len(text),
+        len(_LOWER_CASE_START.findall(text)) / (text.count(b". ") + 2),
         word_shares.max() - 1 / len(words),
         word_shares @ word_shares - 1 / len(words),
         byte_shares @ byte_shares - 1 / len(text),
