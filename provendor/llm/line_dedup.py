@@ -29,6 +29,7 @@ from provendor.sources.scratch import stage
 # Where a line stands. The text's hash tells apart rows that share an id.
 _PLACE = ("doc_id", "text_hash", "line_no")
 _HASHED_LINES = "doc_id long, text_hash int, line_no int, node binary, keys array<long>"
+_BUCKET = ("key", "subkey")
 _WHITE_SPACE = " \t\r\f\v"
 _TEXT_BYTES = 4 * 2**20
 
@@ -68,7 +69,7 @@ class LineSimilarity:
 
 
 def repeated_lines(
-    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), slice_size: int = 256
+    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), slice_size: int = 1024
 ) -> DataFrame:
     """Each line that repeats an earlier one: ``doc_id``, ``text_hash``, ``line_no`` from 0, and the ``first`` place.
 
@@ -143,21 +144,43 @@ def _near_links(texts: DataFrame, hashed: DataFrame, similarity: LineSimilarity,
     entries = tagged.select(*_PLACE, "node", "tag", F.posexplode("keys").alias("number", "key"))
     indexed = F.bool_or(F.col("number") <= similarity.max_edits).alias("indexed")
     varied = (F.min("tag") != F.max("tag")).alias("varied")
-    shared = stage(entries.groupBy("key").agg(indexed, varied).where("indexed AND varied").select("key"))
+    crowded = (F.count("*") > slice_size).alias("crowded")
+    keys = entries.groupBy("key").agg(indexed, varied, crowded)
+    shared = stage(keys.where("indexed AND varied").select("key", "crowded"))
     sharing = sieve(entries, shared, F.col("key")).groupBy("key", "node")
     firsts = sharing.agg(indexed, F.min(F.struct(*_PLACE)).alias("place"))
-    members = stage(firsts.join(shared, "key", "semi"))
+    members = stage(firsts.join(shared, "key"))
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     needed = sieve(lines.select(F.struct(*_PLACE).alias("place"), "line"), members, F.xxhash64("place")).distinct()
     trimmed = needed.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
-    tiled = into_tiles(members, ["key"], "node", slice_size).join(trimmed, "place")
-    verify = partial(_verified, edits=similarity.max_edits)
-    return by_tile(tiled.drop("place"), ["key"]).mapInArrow(verify, "left binary, right binary")
+    subkeys = _alphabet_keys(F.when(F.col("crowded"), F.col("line")), similarity.max_edits)
+    keyed = members.join(trimmed, "place").select("key", F.explode(subkeys).alias("subkey"), "node", "indexed", "line")
+    tiles = by_tile(into_tiles(stage(keyed), _BUCKET, "node", slice_size), _BUCKET)
+    return tiles.mapInArrow(partial(_verified, edits=similarity.max_edits), "left binary, right binary")
+
+
+def _alphabet_keys(line: Column, edits: int) -> Column:
+    """Keys that split a crowded bucket, such as that of a common beginning, and lose no pair; just 0 for a null line.
+
+    The alphabet is dealt into ``2 * edits + 1`` classes, and each key hashes the line's characters of one class. An
+    edit touches at most two classes, so near lines agree in some key.
+    """
+    classes = 2 * edits + 1
+
+    def keys_of(text: str) -> list[int]:
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        return [xxh3_64_intdigest(points[points % classes == kind], kind) >> 1 for kind in range(classes)]
+
+    @F.arrow_udf("array<long>")
+    def keys(lines: pa.Array) -> pa.Array:
+        return pa.array([keys_of(text) if text else [0] for text in lines.to_pylist()], pa.list_(pa.int64()))
+
+    return keys(line)
 
 
 def _verified(batches: Batches, edits: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose character pairs differ too much are ruled out in bulk. Lines already connected are not compared."""
-    for batch, tiles in whole_groups(batches, ("key", *TILE)):
+    for batch, tiles in whole_groups(batches, (*_BUCKET, *TILE)):
         characters = np.frombuffer("".join(batch["line"].to_pylist()).encode("utf-32-le"), np.uint32)
         starts = offsets_of(pc.utf8_length(batch["line"]).to_numpy())
         lines, parities = np.split(characters, starts[1:-1]), pair_parities(characters, starts)
