@@ -34,8 +34,8 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     above = np.cumsum(np.stack([positive_counts, unlabelled_counts])[:, ::-1], axis=1)
     shares = (above + 1) / (sizes + 2)
     ratios = shares[1] / shares[0]
-    errors = ratios * np.sqrt(((1 - shares) / (shares * (sizes + 2))).sum(axis=0))
-    best = np.argmin(ratios + np.sqrt(1 / (sizes + 1)).sum() / shares[0])
+    errors = ratios * np.sqrt((1 - shares[0]) / (above[0] + 1))
+    best = np.argmin(ratios + 2 * errors + np.sqrt(1 / (sizes + 1)).sum() / shares[0])
     return float(np.clip(ratios[best] - errors[best], 0.01, 0.99))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from provendor.llm.descent import sigmoid
 from provendor.llm.pu_learning import estimate_prior, fit_contrast, fit_non_negative_risk
-from provendor.llm.quality_features import FEATURES, SHAPE_FEATURES, text_features
+from provendor.llm.quality_features import FEATURES, SHAPE_FEATURES, text_features, word_counts
 from provendor.llm.sampling import bounded_sample
 
 _SCORE_BINS = 1000
@@ -47,7 +47,9 @@ class QualityModel:
     def examples(self, features: np.ndarray) -> np.ndarray:
         """Rows of ``text_features`` as the linear model takes them."""
         shape, (low, high) = features[:, :SHAPE_FEATURES], self.usual_range
-        outside = [np.tanh(np.maximum(excess, 0) / (high - low + 0.01)) for excess in (low - shape, shape - high)]
+        # The measures of a very short text vary widely by chance.
+        tolerance = high - low + 0.01 + 2 / word_counts(features)[:, None]
+        outside = [np.tanh(np.maximum(excess, 0) / tolerance) for excess in (low - shape, shape - high)]
         columns = [*outside, features - self.mean_features, np.ones((len(features), 1))]
         return np.concatenate(columns, axis=1, dtype=np.float32)
 

@@ -26,6 +26,11 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return features
 
 
+def word_counts(features: np.ndarray) -> np.ndarray:
+    """About how many words lie behind each row of ``text_features``, and at least 1."""
+    return np.exp(10 * features[:, 0])
+
+
 def _describe(text: bytes, row: np.ndarray) -> None:
     words = np.fromiter(map(crc32, text.lower().split()), np.int64)
     if not len(words):
@@ -35,8 +40,8 @@ def _describe(text: bytes, row: np.ndarray) -> None:
     triples = words[:-2] << 30 ^ words[1:-1] << 15 ^ words[2:]
     lines = text.split(b"\n")
     row[:SHAPE_FEATURES] = (
-        *(byte_shares @ _CLASS_OF_BYTE),
         np.log(len(words)) / 10,
+        *(byte_shares @ _CLASS_OF_BYTE),
         np.log(len(text) / len(words)) / 3,
         _repeats(np.sort(words)) / len(words),
         _repeats(np.sort(triples)) / len(words),
