@@ -27,6 +27,7 @@ from provendor.operators.joins import stacked
 from provendor.sources.scratch import stage
 
 _BUCKET = ("scope", "table", "signature")
+_MIN_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,11 @@ class HyperplaneHashing:
     """Finds pairs with a cosine of at least ``threshold``, missing ``miss_rate`` of those that are exactly on it.
 
     Closer pairs are missed far less often. More ``bits`` per table, at most 62, make the buckets smaller and the tables
-    more numerous; about log2 of the number of vectors with one label is a good choice.
+    more numerous.
     """
 
     threshold: float = 0.93
-    bits: int = 16
+    bits: int = _MIN_BITS
     miss_rate: float = 0.001
     seed: int = 42
 
@@ -58,10 +59,13 @@ class HyperplaneHashing:
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, hashing: HyperplaneHashing = HyperplaneHashing(), slice_size: int = 1024
+    embeddings: DataFrame, threshold: float = 0.93, miss_rate: float = 0.001, slice_size: int = 1024
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vec_id``, ``embedding`` and ``label``.
 
+    Two vectors link at a cosine of ``threshold`` or more, and at most ``miss_rate`` of such pairs are missed. Each
+    table has at least as many buckets as the largest label has vectors.
+
     Vectors link only if they have the same length and the same non-null label. One that is null, zero, or holds a null
     or non-finite value links with nothing. ``component_id`` is the smallest id that links lead to, and that row is
     ``kept``. Repeated rows link with each other like any copies. A row without an id counts as a link, but connects no
@@ -70,6 +74,8 @@ def near_duplicate_vectors(
     scope = F.concat(F.array_size("embedding").cast("string"), F.lit(":"), F.col("label").cast("string"))
     content = F.arrow_udf(_digests, "binary")(scope, "embedding")
     rows = stage(embeddings.select("vec_id", "embedding", scope.alias("scope"), content.alias("content")))
+    (largest,) = rows.dropna(subset="content").groupBy("scope").count().agg(F.zeroifnull(F.max("count"))).first()
+    hashing = HyperplaneHashing(threshold, max(largest.bit_length(), _MIN_BITS), miss_rate)
     vectors = stage(_distinct_vectors(rows, hashing))
     tiles, verify = _tiles(vectors, hashing, slice_size), partial(_verified, threshold=hashing.threshold)
     found = stage(tiles.mapInArrow(verify, "content binary, links long, node long, centre long"))

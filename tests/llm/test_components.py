@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -32,10 +33,11 @@ def test_a_long_chain_and_a_hub_are_contracted_across_blocks(spark):
     assert sorted(found) == sorted(components({node for link in links for node in link}, links).items())
 
 
-def test_any_two_members_of_a_large_bucket_meet_in_one_small_tile(spark):
-    members = spark.range(121).select("id", (F.col("id") > 0).alias("bucket"))
+@pytest.mark.parametrize("settled", [None, "crowd"])
+def test_any_two_unsettled_members_of_a_large_bucket_meet_in_one_small_tile(spark, settled):
+    members = spark.range(121).selectExpr("id", "id > 0 AS bucket", "if(id > 30, 7, NULL) AS crowd")
     tiles = defaultdict(list)
-    for row in into_tiles(members, ["bucket"], "id", slice_size=20).collect():
+    for row in into_tiles(members, ["bucket"], "id", 20, settled).collect():
         tiles[row.low_slice, row.high_slice].append((row.slice, row.id))
     met = Counter(
         frozenset((one[1], other[1]))
@@ -43,7 +45,7 @@ def test_any_two_members_of_a_large_bucket_meet_in_one_small_tile(spark):
         for one, other in combinations(sorted(rows), 2)
         if (one[0], other[0]) == corners
     )
-    assert met == Counter(map(frozenset, combinations(range(1, 121), 2)))
+    assert met == Counter(frozenset(pair) for pair in combinations(range(1, 121), 2) if not settled or pair[0] <= 30)
     assert max(map(len, tiles.values())) < 60
 
 
