@@ -10,12 +10,14 @@ The Parquet table ``manifest`` lists the shards with their ``base``, the number
 written last and names only the files of tasks that succeeded, so files left by a lost executor are never read.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -71,12 +73,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(partial(_read_shards, folder=folder), "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop leaves paths unescaped, and has its own name for S3."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))
+
+
 def _write_shards(
     batches: Batches, folder: str, encoder: PerWorker[TextEncoder], end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     parts = text_slices(batches, SLICE_BYTES)
     for first in parts:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _file_system(folder)
         store.create_dir(root)
         id_bytes = 2 if max(encoder.get().vocabulary_size, end_id + 1) <= 2**16 else 4
         name, documents, tokens = uuid.uuid4().hex, 0, 0
@@ -98,7 +105,7 @@ def _write_shards(
 
 
 def _read_shards(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = _file_system(folder)
     open_file = pa.memory_map if isinstance(store, fs.LocalFileSystem) else store.open_input_file
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         path, width = f"{root}/{shard['name']}", shard["id_bytes"]

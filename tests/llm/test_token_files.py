@@ -51,7 +51,7 @@ def test_documents_come_back_in_order_with_their_place(spark, out, tokenizer_fil
 
 
 def test_large_ids_take_four_bytes_and_only_listed_whole_files_are_read(spark, out, tokenizer_file, library_ids):
-    table = documents(spark, [(1, "some words")])
+    table, out = documents(spark, [(1, "some words")]), f"{out} 100%"
     write_token_files(table, out, tokenizer_file, end_id=70_000)
     (tokens,) = Path(out).glob("*.tokens")
     Path(out, "left-by-a-lost-task.tokens").write_bytes(b"junk")
