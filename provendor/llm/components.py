@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, block_size: int = 500_000) -> DataFra
         remaining = links.count()
         if not remaining:
             break
-        links = links.coalesce(1) if remaining <= block_size else _by_random_end(links.distinct(), seed)
+        links = links.repartition(1) if remaining <= block_size else _by_random_end(links.distinct(), seed)
     return reduce(_relabelled, reversed(levels))
 
 

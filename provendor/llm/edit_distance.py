@@ -10,15 +10,15 @@ PARITY_BITS_PER_EDIT = 4
 MAX_EDITS = 31
 
 
-def pair_parities(characters: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """64 bits per line: for each hash of two adjacent characters, whether it occurs an odd number of times.
+def code_points(line: str) -> np.ndarray:
+    """A line in the form that the other functions take."""
+    return np.frombuffer(line.encode("utf-32-le"), "<u4")
 
-    ``starts`` are the offsets of non-empty lines in ``characters``, and the end of the last one.
-    """
-    hashes = characters[:-1] * np.uint32(0x9E3779B1) + characters[1:] * np.uint32(0x85EBCA6B)
-    bits = np.append(np.uint64(1) << (hashes >> np.uint32(26)), np.uint64(0))
-    bits[starts[1:] - 1] = 0
-    return np.bitwise_xor.reduceat(bits, starts[:-1])
+
+def pair_parity(line: np.ndarray) -> np.uint64:
+    """64 bits: for each hash of two adjacent characters, whether it occurs an odd number of times."""
+    hashes = line[:-1] * np.uint32(0x9E3779B1) + line[1:] * np.uint32(0x85EBCA6B)
+    return np.bitwise_xor.reduce(np.uint64(1) << (hashes >> np.uint32(26)))
 
 
 def within_edits(first: np.ndarray, second: np.ndarray, edits: int) -> bool:

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from provendor.llm.batches import Batches, offsets_of, text_slices, whole_groups
+from provendor.llm.batches import Batches, text_slices, whole_groups
 from provendor.llm.buckets import TILE, by_tile, into_tiles, sieve, tile_sides
 from provendor.llm.components import connected_components
-from provendor.llm.edit_distance import MAX_EDITS, PARITY_BITS_PER_EDIT, pair_parities, within_edits
+from provendor.llm.edit_distance import MAX_EDITS, PARITY_BITS_PER_EDIT, code_points, pair_parity, within_edits
 from provendor.sources.scratch import stage
 
 # Where a line stands. The text's hash tells apart rows that share an id.
@@ -168,7 +168,7 @@ def _alphabet_keys(line: Column, edits: int) -> Column:
     classes = 2 * edits + 1
 
     def keys_of(text: str) -> list[int]:
-        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        points = code_points(text)
         return [xxh3_64_intdigest(points[points % classes == kind], kind) >> 1 for kind in range(classes)]
 
     @F.arrow_udf("array<long>")
@@ -181,16 +181,16 @@ def _alphabet_keys(line: Column, edits: int) -> Column:
 def _verified(batches: Batches, edits: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose character pairs differ too much are ruled out in bulk. Lines already connected are not compared."""
     for batch, tiles in whole_groups(batches, (*_BUCKET, *TILE)):
-        characters = np.frombuffer("".join(batch["line"].to_pylist()).encode("utf-32-le"), np.uint32)
-        starts = offsets_of(pc.utf8_length(batch["line"]).to_numpy())
-        lines, parities = np.split(characters, starts[1:-1]), pair_parities(characters, starts)
+        lines = batch["line"].to_pylist()
+        parities = np.fromiter((pair_parity(code_points(line)) for line in lines), np.uint64)
         indexed, centres = batch["indexed"].to_numpy(zero_copy_only=False), np.arange(len(batch))
         for tile, (low, high) in zip(tiles, tile_sides(batch, tiles), strict=True):
             plausible = np.bitwise_count(parities[low, None] ^ parities[high]) <= PARITY_BITS_PER_EDIT * edits
             plausible &= (indexed[low, None] | indexed[high]) & (centres[low, None] < centres[high])
             for row in low.start + np.flatnonzero(plausible.any(axis=1)):
+                line = code_points(lines[row])
                 for other in high.start + np.flatnonzero(plausible[row - low.start] & (centres[high] != centres[row])):
-                    if centres[other] != centres[row] and within_edits(lines[row], lines[other], edits):
+                    if centres[other] != centres[row] and within_edits(line, code_points(lines[other]), edits):
                         centres[tile][centres[tile] == centres[other]] = centres[row]
         linked = np.flatnonzero(centres != np.arange(len(batch)))
         yield pa.record_batch({"left": batch["node"].take(centres[linked]), "right": batch["node"].take(linked)})

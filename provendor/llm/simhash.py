@@ -22,6 +22,7 @@ from provendor.llm.vantage_tree import VantageTree
 from provendor.sources.scratch import stage
 
 _SEED = 42
+_HASHES_PER_COUNT = 2**16
 _LEAF_SIZE = 48
 _ROWS_PER_WALK = 2**17
 
@@ -87,7 +88,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
         return 0
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    parts = (hashes[start : start + _HASHES_PER_COUNT] for start in range(0, len(hashes), _HASHES_PER_COUNT))
+    votes = sum(np.unpackbits(part.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32) for part in parts)
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 

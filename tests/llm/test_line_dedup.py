@@ -4,12 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from provendor.llm.edit_distance import within_edits
+from provendor.llm.edit_distance import code_points, within_edits
 from provendor.llm.line_dedup import LineSimilarity, remove_repeated_lines, repeated_lines
 from tests.llm.support import components, documents, prose
 
@@ -34,8 +33,7 @@ def edited(line, edits, draw):
 @settings(max_examples=1500, deadline=None)
 @given(st.text("ab🙂", max_size=9), st.text("ab🙂", max_size=9), st.integers(0, 5))
 def test_the_banded_distance_decides_like_the_full_one(first, second, edits):
-    points = [np.array(list(map(ord, text)), np.uint32) for text in (first, second)]
-    assert within_edits(*points, edits) == (levenshtein(first, second) <= edits)
+    assert within_edits(code_points(first), code_points(second), edits) == (levenshtein(first, second) <= edits)
 
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])

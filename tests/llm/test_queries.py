@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from provendor import cli
 from provendor.llm import queries
 from provendor.sources.scratch import stage
 from tests.llm.support import documents, prose, unpacked
@@ -71,6 +72,14 @@ def test_quality_matches_the_held_out_labels(spark, sample_dir):
     assert len(rows) > 50 and sum(row.predicted == labels[row.doc_id] for row in rows) >= 0.98 * len(rows)
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_saves_packed_pieces(small_dir, texts, out, library_ids):
+    cli.main(["packed_pieces", "--data-dir", small_dir, "--save", out], queries.COMMANDS)
+    found = {(row["doc_id"], row["start"]): row["ids_crc32"] for row in pq.read_table(out).to_pylist()}
+    encoded = {doc_id: [*library_ids(text), 0] for doc_id, text in texts.items()}
+    assert found == {(i, at): crc(ids[at : at + 2048]) for i, ids in encoded.items() for at in range(0, len(ids), 2048)}
+
+
 def test_each_stage_takes_effect(spark, tmp_path, library_ids):
     footer, long = "This footer stands below many documents.", prose(1000, 4000)
     good = {seed: prose(seed, 40 + seed**2 // 20) for seed in range(300)} | {300: long}

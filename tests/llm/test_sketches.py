@@ -1,7 +1,6 @@
 """Threshold-scaled sketches against exact sets of shingles."""
 
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from provendor.llm.sketches import SCALE, containment, merge, rescale, sketch, sketch_documents, sketch_text
