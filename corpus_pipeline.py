@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: quality filter, line and near-duplicate removal, packing.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns they were given. An empty table passes through every stage as an empty table.
+the columns they were given. Only ``doc_id`` and the whole ``text`` are read, so other columns may have any name and
+hold nulls. Among equal lines or documents the lowest id stays. Repeated rows are treated alike until the third stage
+keeps one of them, and a row without an id is handled like any other. An empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
