@@ -64,7 +64,7 @@ def near_duplicate_vectors(
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vec_id``, ``embedding`` and ``label``.
 
     Two vectors link at a cosine of ``threshold`` or more, and at most ``miss_rate`` of such pairs are missed. Each
-    table has at least as many buckets as the largest label has vectors.
+    table has at least eight buckets for each vector of the largest label, so that few vectors collide by chance.
 
     Vectors link only if they have the same length and the same non-null label. One that is null, zero, or holds a null
     or non-finite value links with nothing. ``component_id`` is the smallest id that links lead to, and that row is
@@ -75,7 +75,7 @@ def near_duplicate_vectors(
     content = F.arrow_udf(_digests, "binary")(scope, "embedding")
     rows = stage(embeddings.select("vec_id", "embedding", scope.alias("scope"), content.alias("content")))
     (largest,) = rows.dropna(subset="content").groupBy("scope").count().agg(F.zeroifnull(F.max("count"))).first()
-    hashing = HyperplaneHashing(threshold, max(largest.bit_length(), _MIN_BITS), miss_rate)
+    hashing = HyperplaneHashing(threshold, max((8 * largest).bit_length(), _MIN_BITS), miss_rate)
     vectors = stage(_distinct_vectors(rows, hashing))
     tiles, verify = _tiles(vectors, hashing, slice_size), partial(_verified, threshold=hashing.threshold)
     found = stage(tiles.mapInArrow(verify, "content binary, links long, node long, centre long"))
