@@ -78,17 +78,18 @@ def repeated_lines(
     """
     texts = documents.select(*_row_key(), "text")
     hashed = stage(texts.mapInArrow(partial(_hashed_lines, similarity=similarity), _HASHED_LINES))
-    components = connected_components(_near_links(texts, hashed, similarity, slice_size))
-    classed = hashed.join(components, "node", "left").select(*_PLACE, F.coalesce("component", "node").alias("class"))
-    classes = classed.groupBy("class").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("members"))
-    repeats = classed.join(stage(classes.where("members > 1")), "class")
-    return repeats.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE, "first")
+    components = connected_components(_near_links(texts, hashed, similarity.max_edits, slice_size))
+    copied = hashed.groupBy("node").count().where("count > 1")
+    classes = stage(copied.join(components, "node", "full").selectExpr("node", "coalesce(component, node) AS class"))
+    members = stage(sieve(hashed, classes, F.xxhash64("node")).join(classes, "node").select(*_PLACE, "class"))
+    firsts = stage(members.groupBy("class").agg(F.min(F.struct(*_PLACE)).alias("first")))
+    return members.join(firsts, "class").where(F.struct(*_PLACE) != F.col("first")).drop("class")
 
 
 def remove_repeated_lines(
     documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), list_in: str | None = None
 ) -> DataFrame:
-    """Take the ``repeated_lines`` out of each whole ``text``. If a column is named, ``list_in`` it their numbers.
+    """Take the ``repeated_lines`` out of each whole ``text``. ``list_in`` may name a column for their numbers.
 
     Every row is returned, with its other columns as they were. The remaining lines, blank ones included, keep their
     order and spelling. A null text stays null. Rows equal in id and text are treated alike, rows without an id count as
@@ -138,25 +139,28 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, F.get(F.transform(F.array(F.split(text, "\n")), remaining), 0)).otherwise(text)
 
 
-def _near_links(texts: DataFrame, hashed: DataFrame, similarity: LineSimilarity, slice_size: int) -> DataFrame:
-    """Links between the digests of different lines, enough to connect all that are near each other."""
+def _bucket_members(hashed: DataFrame, edits: int, slice_size: int) -> DataFrame:
+    """For each key under which one line is indexed and another is found: those distinct lines, each with one place."""
     tagged = hashed.withColumn("tag", F.xxhash64("node"))
     entries = tagged.select(*_PLACE, "node", "tag", F.posexplode("keys").alias("number", "key"))
-    indexed = F.bool_or(F.col("number") <= similarity.max_edits).alias("indexed")
+    indexed = F.bool_or(F.col("number") <= edits).alias("indexed")
     varied = (F.min("tag") != F.max("tag")).alias("varied")
-    crowded = (F.count("*") > slice_size).alias("crowded")
-    keys = entries.groupBy("key").agg(indexed, varied, crowded)
+    keys = entries.groupBy("key").agg(indexed, varied, (F.count("*") > slice_size).alias("crowded"))
     shared = stage(keys.where("indexed AND varied").select("key", "crowded"))
     sharing = sieve(entries, shared, F.col("key")).groupBy("key", "node")
-    firsts = sharing.agg(indexed, F.min(F.struct(*_PLACE)).alias("place"))
-    members = stage(firsts.join(shared, "key"))
+    return sharing.agg(indexed, F.min(F.struct(*_PLACE)).alias("place")).join(shared, "key")
+
+
+def _near_links(texts: DataFrame, hashed: DataFrame, edits: int, slice_size: int) -> DataFrame:
+    """Links between the digests of different lines, enough to connect all that are near each other."""
+    members = stage(_bucket_members(hashed, edits, slice_size))
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     needed = sieve(lines.select(F.struct(*_PLACE).alias("place"), "line"), members, F.xxhash64("place")).distinct()
     trimmed = needed.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
-    subkeys = _alphabet_keys(F.when(F.col("crowded"), F.col("line")), similarity.max_edits)
+    subkeys = _alphabet_keys(F.when(F.col("crowded"), F.col("line")), edits)
     keyed = members.join(trimmed, "place").select("key", F.explode(subkeys).alias("subkey"), "node", "indexed", "line")
     tiles = by_tile(into_tiles(stage(keyed), _BUCKET, "node", slice_size), _BUCKET)
-    return tiles.mapInArrow(partial(_verified, edits=similarity.max_edits), "left binary, right binary")
+    return tiles.mapInArrow(partial(_verified, edits=edits), "left binary, right binary")
 
 
 def _alphabet_keys(line: Column, edits: int) -> Column:
