@@ -12,6 +12,17 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 8 MB at a time from now on, unless the session has a size of its own. No result depends on it.
+
+    With Spark's 64 MB, the copies of a batch of texts on both sides take several hundred MB per core outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * 2**20)
+
 
 class PerWorker(Generic[T]):
     """An object that each Python worker builds once from broadcast arguments and keeps from task to task."""

@@ -18,7 +18,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provendor.llm.batches import Batches, PerWorker, grouped, offsets_of, raw_bytes, slices, text_slices
+from provendor.llm.batches import (
+    Batches,
+    PerWorker,
+    grouped,
+    offsets_of,
+    raw_bytes,
+    slices,
+    text_slices,
+    use_small_batches,
+)
 from provendor.llm.int_table import MISSING, IntTable
 
 # The split pattern that goes with the GPT-2 family of vocabularies.
@@ -36,6 +45,7 @@ def encode(documents: DataFrame, rank_file: str | Path, pattern: str = SPLIT_PAT
     A null or empty text has no ids. Each row is encoded on its own, also one that is repeated or has no id. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    use_small_batches(documents.sparkSession)
     vocabulary = PerWorker(documents.sparkSession, Vocabulary, read_ranks(rank_file))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(partial(_encoded, vocabulary=vocabulary, pattern=pattern), "doc_id long, ids array<int>")

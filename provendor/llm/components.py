@@ -25,7 +25,8 @@ def connected_components(links: DataFrame, block_size: int = 500_000) -> DataFra
     Nodes are integers, strings or binary. Links have no direction and may repeat; one with a null end is ignored. No
     task holds more than ``block_size`` links at a time, and every pass is stored in the shared folder.
     """
-    links = links.toDF("left", "right").dropna()
+    # Stored first, because a second Python step in the tasks that find the links would double their workers.
+    links = stage(links.toDF("left", "right").dropna())
     node_type = links.schema["left"].dataType.simpleString()
     levels = []
     for seed in count():

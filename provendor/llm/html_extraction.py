@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provendor.llm.batches import Batches
+from provendor.llm.batches import Batches, use_small_batches
 from provendor.llm.crf import ChainModel
 from provendor.llm.html_blocks import page_blocks
 from provendor.llm.sampling import bounded_sample
@@ -43,6 +43,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     def main_texts(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py()) for html in htmls], pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", main_texts("html"))
 
 

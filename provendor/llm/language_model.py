@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from provendor.llm.batches import Batches, PerWorker, owners_of, split_words, text_slices
+from provendor.llm.batches import Batches, PerWorker, owners_of, split_words, text_slices, use_small_batches
 from provendor.llm.lattice import Lattice, PieceIndex
 from provendor.llm.word_counts import END
 
@@ -78,6 +78,7 @@ class SubwordModel:
         A null or empty text has the probability of an end. Each row is scored on its own, also one that is repeated or
         has no id. Other columns are ignored, and an empty table gives an empty result.
         """
+        use_small_batches(documents.sparkSession)
         index = PerWorker(documents.sparkSession, PieceIndex, self.pieces)
         texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
         score = partial(_scored, index=index, log_probabilities=self.log_probabilities)

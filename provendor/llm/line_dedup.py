@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from provendor.llm.batches import Batches, text_slices, whole_groups
+from provendor.llm.batches import Batches, text_slices, use_small_batches, whole_groups
 from provendor.llm.buckets import TILE, by_tile, into_tiles, sieve, tile_sides
 from provendor.llm.components import connected_components
 from provendor.llm.edit_distance import MAX_EDITS, PARITY_BITS_PER_EDIT, code_points, pair_parity, within_edits
@@ -76,6 +76,7 @@ def repeated_lines(
     Lines end at a line feed, and white space around them is ignored. Lines that links connect form a class, whose first
     member by ``doc_id`` and line number is the original. Blank lines belong to no class.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(*_row_key(), "text")
     hashed = stage(texts.mapInArrow(partial(_hashed_lines, similarity=similarity), _HASHED_LINES))
     components = connected_components(_near_links(texts, hashed, similarity.max_edits, slice_size))

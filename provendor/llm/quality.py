@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provendor.llm.batches import use_small_batches
 from provendor.llm.descent import sigmoid
 from provendor.llm.pu_learning import estimate_prior, fit_contrast, fit_non_negative_risk
 from provendor.llm.quality_features import FEATURES, SHAPE_FEATURES, text_features, word_counts
@@ -62,6 +63,7 @@ def train_quality_model(documents: DataFrame, trusted: DataFrame, max_rows: int
     no part. A sample holds a repeated id once, and no row without an id. With fewer than two trusted texts, as in an
     empty table, nothing can be learnt and every text with words scores 0.5.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     positives = _sampled_features(texts, texts.join(trusted.select("doc_id"), "doc_id", "semi"), max_rows, seed=1)
     unlabelled = _sampled_features(texts, texts, max_rows, seed=2)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from provendor.llm.batches import Batches, blocks
+from provendor.llm.batches import Batches, blocks, use_small_batches
 from provendor.llm.components import connected_components, smallest_reachable
 from provendor.llm.sampling import bounded_sample
 from provendor.llm.vantage_tree import VantageTree
@@ -57,6 +57,7 @@ def near_duplicate_groups(
     they came, and rows that share an id share a component. A row without an id takes the component of an equal
     fingerprint, or else null. An empty table gives an empty result.
     """
+    use_small_batches(documents.sparkSession)
     rows = stage(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     return fingerprint_groups(rows, max_distance, shard_size)
 

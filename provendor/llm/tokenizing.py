@@ -12,15 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from provendor.llm.batches import PerWorker, offsets_of, split_words
+from provendor.llm.batches import PerWorker, offsets_of, split_words, use_small_batches
 
 # Token ids travel between operators as the bytes of this type, which Spark shuffles and hashes without looking inside.
 PACKED_ID = np.dtype("<u4")
 
 # How many bytes of text to hand to ``TextEncoder.encode`` at a time.
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 4 * 2**20
 
-_KNOWN_WORD_BYTES = 96 * 2**20
+_KNOWN_WORD_BYTES = 24 * 2**20
 _TEXTS_PER_CALL = 256
 _ID_LISTS = pa.list_(pa.uint32())
 _SPACING_PROBE = " It's 10 km,\t(or 6.2\nmi) \x0b to\x0cthe\r\ncafé ! "
@@ -123,4 +123,5 @@ class _PlainWords:
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | Path) -> PerWorker[TextEncoder]:
     """Send a tokenizer's JSON file to the executors; only the submitting machine needs to have it."""
+    use_small_batches(spark)
     return PerWorker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))

@@ -14,16 +14,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provendor.llm.batches import Batches, owners_of, split_words, text_slices
+from provendor.llm.batches import Batches, owners_of, split_words, text_slices, use_small_batches
 from provendor.sources.scratch import stage
 
 END = ""
 
-_TEXT_BYTES = 12 * 2**20
+_TEXT_BYTES = 8 * 2**20
 
 
 def count_words(documents: DataFrame) -> DataFrame:
     """Every distinct ``word`` in the ``text`` of all rows with its ``count``, stored in the shared folder."""
+    use_small_batches(documents.sparkSession)
     partial_counts = documents.select("text").mapInArrow(_counted, "word string, count long")
     return stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
 
@@ -70,7 +71,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
 def _frequent_totals(batches: Batches, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     """Sum each text's frequent words, and list its other words."""
-    for rows, texts in text_slices(batches, _TEXT_BYTES // 2):
+    for rows, texts in text_slices(batches, _TEXT_BYTES):
         words, sizes = split_words(pc.ascii_lower(texts))
         coded = pa.concat_arrays([pa.array([END]), words]).dictionary_encode()
         tokens, owners = np.insert(coded.indices.to_numpy()[1:], np.cumsum(sizes), 0), owners_of(sizes + 1)
