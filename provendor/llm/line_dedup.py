@@ -99,7 +99,8 @@ def remove_repeated_lines(
     repeats = repeated_lines(documents, similarity).groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
     removals = stage(repeats.agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
     row_key = F.struct(*_row_key()).alias("row_key")
-    rows = documents.select(row_key, F.struct("*").alias("row")).join(removals, "row_key", "left")
+    # The removals grow with the corpus, so they are joined the same way at every size and never broadcast.
+    rows = documents.select(row_key, F.struct("*").alias("row")).join(removals.hint("merge"), "row_key", "left")
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
     columns = {name: F.col("row")[name] for name in documents.columns}
     columns["text"] = _without_lines(columns["text"], numbers)
