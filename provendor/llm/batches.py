@@ -1,7 +1,7 @@
 """Helpers for code that runs inside tasks on Arrow batches, with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -99,8 +99,7 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.Rec
     held = None
     for batch in filter(len, batches):
         held = _appended(held, batch).combine_chunks()
-        changes = np.any([pc.not_equal(held[key][1:], held[key][:-1]).to_numpy() for key in keys], axis=0)
-        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+        starts = _group_starts(held, keys)
         if len(starts) > 1:
             yield held.slice(0, starts[-1]).to_batches()[0], [slice(*bounds) for bounds in pairwise(starts)]
             held = held.slice(starts[-1])
@@ -108,5 +107,21 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.Rec
         yield held.to_batches()[0], [slice(0, len(held))]
 
 
+def streamed_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Batches]]:
+    """Split a stream sorted by non-null ``keys`` into each group's key and batches, without holding any group."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for start, stop in pairwise([*_group_starts(batch, keys), len(batch)]):
+                yield batch.slice(start, stop - start)
+
+    return groupby(runs(), key=lambda run: tuple(run[key][0].as_py() for key in keys))
+
+
+def _group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    return [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist()]
+
+
 def _appended(table: pa.Table | None, batch: pa.RecordBatch) -> pa.Table:
     return pa.Table.from_batches([*(table.to_batches() if table else []), batch])

@@ -3,8 +3,8 @@
 The rule counts the open sequences for each remaining gap, and puts a piece wherever the sum of the squared counts
 becomes smallest. That keeps a few gaps of every size on hand, so most later pieces find one that they fill exactly.
 
-Pieces are dealt by hash into groups of bounded size, each of which therefore has the corpus's mix of lengths. Only
-lengths are shuffled for the packing; the token ids meet their places in a join.
+Pieces are dealt by hash into groups of bounded size, each of which therefore has the corpus's mix of lengths. One
+shuffle brings a group its lengths and then its pieces, so a task packs the lengths and streams the token ids past.
 """
 
 from collections import defaultdict
@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provendor.llm.batches import Batches, PerWorker, offsets_of, owners_of, text_slices
+from provendor.llm.batches import Batches, PerWorker, offsets_of, owners_of, streamed_groups, text_slices
 from provendor.llm.tokenizing import PACKED_ID, SLICE_BYTES, TextEncoder, shared_encoder
-from provendor.sources.scratch import stage
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
@@ -35,27 +34,25 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity:
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 50_000) -> DataFrame:
-    """Give each row of ``pieces`` a ``sequence_id`` and its ``offset`` there, replacing columns of those names.
+def pack_pieces(pieces: DataFrame, capacity: int, documents: int, group_size: int = 12_000) -> DataFrame:
+    """Give each row of ``cut_into_pieces`` a ``sequence_id`` and its ``offset`` there, replacing any such columns.
 
-    ``length`` must be from 1 to ``capacity``; any other row gets nulls. Offsets run without gaps from 0. Longer pieces
-    are placed first, and among equally good gaps the tightest wins. A task packs about ``group_size`` pieces at a time.
-    An empty table gives an empty result.
+    A group has the pieces of about ``group_size`` of the given number of ``documents``, which spares tokenizing them
+    just to count the pieces. ``length`` must be from 1 to ``capacity``; any other row gets nulls. Offsets run without
+    gaps from 0. Longer pieces are placed first, then lower ids, and among equally good gaps the tightest wins. An empty
+    table gives an empty result.
     """
-    number, row = F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")
-    numbered = stage(pieces.drop("sequence_id", "offset").select(number, "length", row))
-    lengths = numbered.where(F.col("length").between(1, capacity)).select("number", F.col("length").cast("long"))
-    groups = max(-(-lengths.count() // group_size), 1)
-
-    def place(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("number", "ascending")])
-        sequences, offsets = pack_lengths(group["length"].to_numpy(), capacity)
-        unique = sequences * groups + key[0].as_py()
-        return pa.table({"number": group["number"], "sequence_id": unique, "offset": offsets})
-
-    dealt = lengths.withColumn("group", F.pmod(F.xxhash64("number"), F.lit(groups))).groupBy("group")
-    places = dealt.applyInArrow(place, "number long, sequence_id long, offset long")
-    return numbered.join(places, "number", "left").select("row.*", "sequence_id", "offset")
+    groups = max(-(-documents // group_size), 1)
+    twice = pieces.drop("sequence_id", "offset").select(
+        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group"),
+        F.when(F.col("length").between(1, capacity), F.col("length")).alias("length"),
+        F.posexplode(F.array(F.lit(None), F.struct("*"))).alias("is_piece", "row"),
+    )
+    order = ("group", "is_piece", F.desc("length"), "row.doc_id", "row.piece")
+    ordered = twice.repartition("group").sortWithinPartitions(*order)
+    schema = twice.select("row").schema.add("sequence_id", "long").add("offset", "long")
+    placed = ordered.mapInArrow(partial(_placed, capacity=capacity, groups=groups), schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -123,3 +120,17 @@ def _pieces(batches: Batches, encoder: PerWorker[TextEncoder], capacity: int, en
                 "ids": [part.tobytes() for part in np.split(ids.astype(PACKED_ID, copy=False), cuts[1:])],
             }
         )
+
+
+def _placed(batches: Batches, capacity: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """A group's pieces come in the same order as their lengths did, with the unusable ones last."""
+    for (group, is_piece), run in streamed_groups(batches, ["group", "is_piece"]):
+        if is_piece:
+            for rows in run:
+                yield places.slice(0, len(rows)).add_column(0, "row", rows["row"])
+                places = places.slice(len(rows))
+        else:
+            lengths = pa.chunked_array([rows["length"] for rows in run])
+            sequences, offsets = pack_lengths(lengths.drop_null().to_numpy(), capacity)
+            found = pa.record_batch({"sequence_id": sequences * groups + group, "offset": offsets})
+            places = found.take(pa.array(np.arange(len(lengths)), mask=lengths.is_null().to_numpy()))

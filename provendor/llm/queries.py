@@ -105,7 +105,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     documents = read_corpus_table(spark, data_dir, "documents")
     tokenizer = vocabulary_file(WORD_TOKENIZER, tokenizer_dir)
     pieces = cut_into_pieces(documents, tokenizer, SEQUENCE_CAPACITY, SEQUENCE_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_CAPACITY)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_CAPACITY, documents.count())
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

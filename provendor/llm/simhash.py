@@ -7,7 +7,7 @@ of its own points and streams its guests through it. The sample shapes only the
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from provendor.llm.batches import Batches, blocks, use_small_batches
+from provendor.llm.batches import Batches, blocks, streamed_groups, use_small_batches
 from provendor.llm.components import connected_components, smallest_reachable
 from provendor.llm.sampling import bounded_sample
 from provendor.llm.vantage_tree import VantageTree
@@ -115,7 +115,7 @@ def _into_shards(batches: Batches, tree: VantageTree, reach: int) -> Iterator[pa
 
 def _shard_links(batches: Batches, reach: int) -> Iterator[pa.RecordBatch]:
     """Index the residents of each shard, which come first and include its sample, then look up its guests."""
-    for (_, is_guest), run in groupby(chain.from_iterable(map(_runs, batches)), key=_role):
+    for (_, is_guest), run in streamed_groups(batches, ["shard", "is_guest"]):
         if is_guest:
             for guests in blocks(run, _ROWS_PER_WALK):
                 yield shard.links(guests, at_home=False)
@@ -125,16 +125,6 @@ def _shard_links(batches: Batches, reach: int) -> Iterator[pa.RecordBatch]:
             yield shard.links(residents, at_home=True)
 
 
-def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    roles = 2 * batch["shard"].to_numpy() + batch["is_guest"].to_numpy(zero_copy_only=False)
-    for start, stop in pairwise([*np.flatnonzero(np.diff(roles, prepend=-1)), len(batch)]):
-        yield batch.slice(start, stop - start)
-
-
-def _role(run: pa.RecordBatch) -> tuple[int, bool]:
-    return run["shard"][0].as_py(), run["is_guest"][0].as_py()
-
-
 class _Shard:
     """The tree over the fingerprints that are at home in one shard."""
 

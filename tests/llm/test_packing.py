@@ -42,11 +42,11 @@ def test_the_sequences_hold_every_token_once(spark, tokenizer_file, library_ids)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(1, 5000), *(prose(seed, seed) for seed in range(60))]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     pieces = cut_into_pieces(documents(spark, rows, clashing="length piece"), tokenizer_file, 64, end_id=0)
-    packed = pack_pieces(pieces.selectExpr("*", "1 AS offset", "2 AS number", "3 AS row"), 64, group_size=100)
+    packed = pack_pieces(pieces.selectExpr("*", "1 AS offset", "2 AS is_piece", "3 AS row"), 64, len(rows), 20)
     sequences = {row.sequence_id: unpacked(row.ids) for row in assemble_sequences(packed).collect()}
     found = Counter(
         (row.doc_id, row.piece, row.start, *sequences[row.sequence_id][row.offset :][: row.length])
-        for row in packed.where("number = 2 AND row = 3").collect()
+        for row in packed.where("is_piece = 2 AND row = 3").collect()
     )
     encoded = [(doc_id, [*library_ids(text), 0]) for doc_id, text in rows]
     expected = [(i, at // 64, at, *ids[at : at + 64]) for i, ids in encoded for at in range(0, len(ids), 64)]
@@ -56,6 +56,7 @@ def test_the_sequences_hold_every_token_once(spark, tokenizer_file, library_ids)
 
 
 def test_unusable_lengths_get_no_place_and_an_empty_table_no_rows(spark, tokenizer_file):
-    packed = pack_pieces(spark.createDataFrame([(None,), (0,), (9,), (8,)], "length int"), 8)
+    pieces = spark.createDataFrame([(1, 0, length) for length in (None, 0, 9, 8)], "doc_id int, piece int, length int")
+    packed = pack_pieces(pieces, 8, documents=1).drop("doc_id", "piece")
     assert set(packed.collect()) == {(None, None, None), (0, None, None), (9, None, None), (8, 0, 0)}
-    assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file, 8, end_id=0), 8).collect() == []
+    assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file, 8, end_id=0), 8, 0).collect() == []
