@@ -36,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, a null text as an empty one, and return each piece with its ids and its place."""
     pieces = cut_into_pieces(docs, vocabulary_file(WORD_TOKENIZER), SEQUENCE_CAPACITY, SEQUENCE_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_CAPACITY)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_CAPACITY, docs.count())
 
 
 STAGES = [
