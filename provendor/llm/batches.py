@@ -68,7 +68,7 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.
 
 def text_slices(batches: Batches, limit: int, column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Parts of about ``limit`` bytes of text, each with its texts, in which null has become empty."""
-    for batch in batches:
+    for batch in _releasing(batches):
         for part in slices(batch, pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
             yield part, part[column].cast(pa.string()).fill_null("")
 
@@ -111,13 +111,21 @@ def streamed_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tup
     """Split a stream sorted by non-null ``keys`` into each group's key and batches, without holding any group."""
 
     def runs() -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in filter(len, _releasing(batches)):
             for start, stop in pairwise([*_group_starts(batch, keys), len(batch)]):
                 yield batch.slice(start, stop - start)
 
     return groupby(runs(), key=lambda run: tuple(run[key][0].as_py() for key in keys))
 
 
+def _releasing(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Give freed memory back to the system after each batch. Workers are reused, and would keep their peak for good."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def _group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> list[int]:
     changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
     return [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist()]

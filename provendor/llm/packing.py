@@ -34,7 +34,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity:
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, documents: int, group_size: int = 12_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, documents: int, group_size: int = 5000) -> DataFrame:
     """Give each row of ``cut_into_pieces`` a ``sequence_id`` and its ``offset`` there, replacing any such columns.
 
     A group has the pieces of about ``group_size`` of the given number of ``documents``, which spares tokenizing them

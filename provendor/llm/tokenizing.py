@@ -18,9 +18,9 @@ from provendor.llm.batches import PerWorker, offsets_of, split_words, use_small_
 PACKED_ID = np.dtype("<u4")
 
 # How many bytes of text to hand to ``TextEncoder.encode`` at a time.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 3 * 2**20
 
-_KNOWN_WORD_BYTES = 24 * 2**20
+_KNOWN_WORD_BYTES = 16 * 2**20
 _TEXTS_PER_CALL = 256
 _ID_LISTS = pa.list_(pa.uint32())
 _SPACING_PROBE = " It's 10 km,\t(or 6.2\nmi) \x0b to\x0cthe\r\ncafé ! "
