@@ -1,13 +1,22 @@
 """Deciding whether two lines are a few edits apart. Lines are arrays of code points."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+Bits = int | np.ndarray
+
 # An edit removes at most two adjacent character pairs and adds at most two.
 PARITY_BITS_PER_EDIT = 4
 
-# The band of 2 * edits + 1 diagonals must fit one machine word.
-MAX_EDITS = 31
+_COLUMNS_PER_BLOCK = 256
+
+# This many diagonals on either side of the main one fit a machine word.
+_WORD_REACH = 31
+
+# Longer lines are too few to share the cost of a step over many pairs.
+_MAX_SHARED_COLUMNS = 1500
 
 
 def code_points(line: str) -> np.ndarray:
@@ -15,10 +24,10 @@ def code_points(line: str) -> np.ndarray:
     return np.frombuffer(line.encode("utf-32-le"), "<u4")
 
 
-def pair_parity(line: np.ndarray) -> np.uint64:
-    """64 bits: for each hash of two adjacent characters, whether it occurs an odd number of times."""
+def pair_parity(line: np.ndarray) -> np.ndarray:
+    """512 bits in 8 words: for each hash of two adjacent characters, whether it occurs an odd number of times."""
     hashes = line[:-1] * np.uint32(0x9E3779B1) + line[1:] * np.uint32(0x85EBCA6B)
-    return np.bitwise_xor.reduce(np.uint64(1) << (hashes >> np.uint32(26)))
+    return np.packbits(np.bincount(hashes >> np.uint32(23), minlength=512) & 1).view(np.uint64)
 
 
 def within_edits(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
@@ -33,26 +42,78 @@ def within_edits(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
     first, second = _without_common_start(first[::-1], second[::-1])
     if max(len(first), len(second)) <= edits:
         return True
-    width = 2 * edits + 1
-    padded = np.full(len(second) + 2 * edits, -1)
-    padded[edits : edits + len(first)] = first
-    matches = (sliding_window_view(padded, width) == second[:, None]) @ (1 << np.arange(width))
-    band, final_diagonal = (1 << width) - 1, 1 << (edits + len(first) - len(second))
+    band, final_diagonal = (1 << (2 * edits + 1)) - 1, 1 << (edits + len(first) - len(second))
     # Whether a cell is one more or one less than the cell above it. Rows above the matrix count down to it.
     falls = (1 << edits) - 1
     rises = band ^ falls
     distance = abs(len(first) - len(second))
-    for match in matches.tolist():
-        level = ((((match & rises) + rises) ^ rises) | match | falls) & band
+    for match in _matches(first, second, edits):
+        level, rises, falls = _next_column(match, rises, falls, band)
         distance += not level & final_diagonal
         if distance > edits:
             return False
-        rises_across, falls_across = falls | ~(level | rises), level & rises
-        falls = (level >> 1) & rises_across
-        rises = (falls_across | ~((level >> 1) | rises_across)) & band
     return True
 
 
+class LineTable:
+    """Lines laid end to end, so that the recurrence can advance many pairs of them at once."""
+
+    def __init__(self, lines: list[str]):
+        self.lengths = np.fromiter(map(len, lines), np.int64)
+        self._starts = 64 + np.cumsum(self.lengths) - self.lengths
+        self._points = np.pad(code_points("".join(lines)), 64)
+
+    def within_edits(self, firsts: np.ndarray, seconds: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """``within_edits`` for pairs of line numbers. Those that a band of one word cannot decide go one by one."""
+        gaps = np.abs(self.lengths[firsts] - self.lengths[seconds])
+        shared = (gaps <= np.minimum(edits, _WORD_REACH)) & (self.lengths[seconds] <= _MAX_SHARED_COLUMNS)
+        order = np.flatnonzero(shared)[np.argsort(-self.lengths[seconds[shared]])]
+        near = np.zeros(len(edits), bool)
+        near[order] = self._banded_distances(firsts[order], seconds[order]) <= edits[order]
+        # An alignment that leaves the band pays for each diagonal on its way out and back.
+        decided = near | (gaps > edits) | (shared & (edits < 2 * (_WORD_REACH + 1) - gaps))
+        for pair in np.flatnonzero(~decided):
+            near[pair] = within_edits(self._line(firsts[pair]), self._line(seconds[pair]), int(edits[pair]))
+        return near
+
+    def _line(self, number: int) -> np.ndarray:
+        return self._points[self._starts[number] :][: self.lengths[number]]
+
+    def _banded_distances(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """The cost of the best alignment within one word's band, for pairs that come longest second line first."""
+        columns, windows = self.lengths[seconds], sliding_window_view(self._points, 64)
+        tops, starts, gaps = self._starts[firsts] - _WORD_REACH, self._starts[seconds], self.lengths[firsts] - columns
+        band, final_diagonals = (1 << (2 * _WORD_REACH + 1)) - 1, (1 << (_WORD_REACH + gaps)).astype(np.uint64)
+        above = (1 << _WORD_REACH) - 1
+        falls = np.full(len(gaps), above, np.uint64)
+        rises, distances = band ^ falls, np.abs(gaps)
+        for column, left in enumerate(np.searchsorted(-columns, -np.arange(columns.max(initial=0))).tolist()):
+            equal = windows[tops[:left] + column] == self._points[starts[:left] + column, None]
+            match = np.packbits(equal, bitorder="little").view("<u8") & (band ^ above >> column)
+            level, rises, falls = _next_column(match, rises[:left], falls[:left], band)
+            distances[:left] += level & final_diagonals[:left] == 0
+        return distances
+
+
+def _next_column(match: Bits, rises: Bits, falls: Bits, band: int) -> tuple[Bits, Bits, Bits]:
+    """The diagonals on which the distance stays level, and the new column's rises and falls."""
+    level = ((((match & rises) + rises) ^ rises) | match | falls) & band
+    rises_across, falls_across = falls | ~(level | rises), level & rises
+    return level, (falls_across | ~((level >> 1) | rises_across)) & band, (level >> 1) & rises_across
+
+
+def _matches(first: np.ndarray, second: np.ndarray, edits: int) -> Iterator[int]:
+    """For each character of ``second``, a bit for each place of ``first`` that has it, from ``edits`` places before."""
+    padded = np.full(len(second) + 2 * edits, -1)
+    padded[edits : edits + len(first)] = first
+    for start in range(0, len(second), _COLUMNS_PER_BLOCK):
+        block = second[start : start + _COLUMNS_PER_BLOCK].tolist()
+        alphabet, window = list(set(block)), padded[start : start + len(block) + 2 * edits]
+        places = np.packbits(window == np.array(alphabet)[:, None], axis=1, bitorder="little")
+        masks = {point: int.from_bytes(bits, "little") for point, bits in zip(alphabet, places, strict=True)}
+        yield from (masks[point] >> column for column, point in enumerate(block))
+
+
 def _without_common_start(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shorter = min(len(first), len(second))
     common = np.append(first[:shorter] != second[:shorter], True).argmax()

@@ -1,0 +1,55 @@
+"""A Bloom filter of 64-bit hashes, with which a task drops most keys that have no partner before they are shuffled.
+
+Every key that was put in passes, and so do a few others. Very many keys fill the filter, which then only saves less.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from provendor.llm.batches import Batches, streamed_groups
+
+_KEYS_PER_WORD = 4
+_MAX_WORDS = 2**23
+_WORDS_PER_ROW = 2**16
+
+
+def key_filter(rows: DataFrame) -> np.ndarray:
+    """The filter, of at most 64 MB, of all hashes in the array column ``keys``."""
+    count = rows.agg(F.sum(F.size("keys"))).first()[0] or 0
+    words = np.zeros(min(1 << (count // _KEYS_PER_WORD).bit_length(), _MAX_WORDS), np.int64)
+    keys = rows.select("keys").coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    parts = keys.mapInArrow(partial(_marked, size=len(words)), "start long, words binary")
+    merged = parts.repartition("start").sortWithinPartitions("start").mapInArrow(_merged, parts.schema)
+    for start, part in merged.collect():
+        words[start : start + _WORDS_PER_ROW] = np.frombuffer(part, np.int64)
+    return words
+
+
+def may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key passes a ``key_filter``."""
+    marks = _marks(keys)
+    return words[keys & (len(words) - 1)] & marks == marks
+
+
+def _marks(keys: np.ndarray) -> np.ndarray:
+    return 1 << (keys >> 40 & 63) | 1 << (keys >> 46 & 63) | 1 << (keys >> 52 & 63) | 1 << (keys >> 58 & 63)
+
+
+def _marked(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    words = np.zeros(size, np.int64)
+    for batch in batches:
+        keys = batch["keys"].flatten().to_numpy()
+        np.bitwise_or.at(words, keys & (size - 1), _marks(keys))
+    for start in range(0, size, _WORDS_PER_ROW):
+        yield pa.record_batch({"start": [start], "words": [words[start : start + _WORDS_PER_ROW].tobytes()]})
+
+
+def _merged(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for (start,), run in streamed_groups(batches, ["start"]):
+        parts = (np.frombuffer(part, np.int64) for rows in run for part in rows["words"].to_pylist())
+        yield pa.record_batch({"start": [start], "words": [reduce(np.bitwise_or, parts).tobytes()]})

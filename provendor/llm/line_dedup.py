@@ -1,71 +1,39 @@
-"""Removing lines that repeat across a corpus, exactly or up to a few edits, by a segment join (Li et al., 2011).
-
-If two lines are ``max_edits`` apart, one of ``max_edits + 1`` disjoint segments of the shorter is untouched, and lies
-within a few places of its old position in the longer. So each line is indexed under its segments, and probes with its
-substrings at those places. Keys include a band of lengths. All lines of a band are cut alike, half of the segments from
-the start and half from the end, so that a line needs only a few probes.
+"""Removing lines that repeat across a corpus, exactly or up to a few edits, by a join on their ``segments``.
 
 Only hashes are shuffled to find the keys that different lines share. Just those lines are then fetched, and compared in
-tiles of bounded size by their edit distance.
+tiles of bounded size by their edit distance. A line has far more probes than segments, so the probes are made in a
+second scan, and most of those that match no segment never leave their task.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from provendor.llm.batches import Batches, text_slices, use_small_batches, whole_groups
+from provendor.llm.batches import Batches, grouped, owners_of, text_slices, use_small_batches, whole_groups
 from provendor.llm.buckets import TILE, by_tile, into_tiles, sieve, tile_sides
 from provendor.llm.components import connected_components
-from provendor.llm.edit_distance import MAX_EDITS, PARITY_BITS_PER_EDIT, code_points, pair_parity, within_edits
+from provendor.llm.edit_distance import PARITY_BITS_PER_EDIT, LineTable, code_points, pair_parity
+from provendor.llm.key_filter import key_filter, may_hold
+from provendor.llm.segments import LineSimilarity
 from provendor.sources.scratch import stage
 
 # Where a line stands. The text's hash tells apart rows that share an id.
 _PLACE = ("doc_id", "text_hash", "line_no")
-_HASHED_LINES = "doc_id long, text_hash int, line_no int, node binary, keys array<long>"
+_HASHED_LINES = "doc_id long, text_hash int, line_no int, node binary, edits long, keys array<long>"
 _BUCKET = ("key", "subkey")
 _WHITE_SPACE = " \t\r\f\v"
-_TEXT_BYTES = 4 * 2**20
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines link if they are equal, or both have ``min_length`` characters and are at most ``max_edits`` edits apart.
+_TEXT_BYTES = 2**19
+_PAIRS_AT_ONCE = 2048
 
-    Shorter lines must be equal, since a few edits turn one short line into an unrelated one.
-    """
-
-    max_edits: int = 2
-    min_length: int = 24
-
-    def __post_init__(self):
-        if not 0 <= self.max_edits <= min(MAX_EDITS, self.min_length - 1):
-            raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_length.")
-
-    def substrings(self, length: int) -> list[tuple[slice, int]]:
-        """The parts of a line that give its keys, each with a number for its band of lengths and its segment.
-
-        The line is indexed under the first ``max_edits + 1``, and only probes with the rest. Some untouched segment has
-        at most as many edits on either side as there are segments on that side, which limits the shifts to try.
-        """
-        if length < self.min_length:
-            return []
-        segments, band_width, parts = self.max_edits + 1, 4 * self.max_edits + 1, []
-        slack = [min(segment, self.max_edits - segment) for segment in range(segments)]
-        shifts = [(shift, segment) for segment, most in enumerate(slack) for shift in range(-most, most + 1)]
-        partners = (length, max(length - self.max_edits, self.min_length))
-        for shortest in dict.fromkeys(other - (other - self.min_length) % band_width for other in partners):
-            size = shortest // segments
-            for shift, segment in sorted(shifts, key=lambda probe: abs(probe[0])):
-                start = shift + (segment * size if 2 * segment < segments else length - (segments - segment) * size)
-                parts.append((slice(start, start + size), shortest * segments + segment))
-        return parts
+# With more edits, the classes of the alphabet are so small that unrelated lines agree in some of them.
+_MAX_EDITS_TO_SPLIT = 6
 
 
 def repeated_lines(
@@ -78,8 +46,13 @@ def repeated_lines(
     """
     use_small_batches(documents.sparkSession)
     texts = documents.select(*_row_key(), "text")
-    hashed = stage(texts.mapInArrow(partial(_hashed_lines, similarity=similarity), _HASHED_LINES))
-    components = connected_components(_near_links(texts, hashed, similarity.max_edits, slice_size))
+    hash_lines = partial(_hashed_lines, similarity=similarity)
+    hashed = stage(texts.mapInArrow(hash_lines, _HASHED_LINES))
+    index = documents.sparkSession.sparkContext.broadcast(key_filter(hashed))
+    probes = stage(texts.mapInArrow(partial(hash_lines, index=index), _HASHED_LINES).where(F.size("keys") > 0))
+    index.unpersist()
+    candidates = stage(_bucket_members(hashed, probes, slice_size))
+    components = connected_components(_near_links(texts, candidates, similarity, slice_size))
     copied = hashed.groupBy("node").count().where("count > 1")
     classes = stage(copied.join(components, "node", "full").selectExpr("node", "coalesce(component, node) AS class"))
     members = stage(sieve(hashed, classes, F.xxhash64("node")).join(classes, "node").select(*_PLACE, "class"))
@@ -113,22 +86,28 @@ def _row_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash")]
 
 
-def _hashed_lines(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:
-    """The place, the digest and the keys of every line that is not blank."""
-    substrings = lru_cache(maxsize=4096)(similarity.substrings)
+def _hashed_lines(
+    batches: Batches, similarity: LineSimilarity, index: Broadcast | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Each line that is not blank, with the keys of its segments or, given their filter, the probes that pass it."""
     for rows, texts in text_slices(batches, _TEXT_BYTES):
         split = pc.split_pattern(texts, "\n")
         trimmed = pc.ascii_trim(split.flatten(), _WHITE_SPACE)
         filled = np.flatnonzero(pc.binary_length(trimmed).to_numpy())
         owners, lines = split.value_parent_indices().to_numpy()[filled], trimmed.take(filled).to_pylist()
-        keys = ([xxh3_64_intdigest(line[part], seed) >> 1 for part, seed in substrings(len(line))] for line in lines)
+        found = [np.empty((2, 0), np.int64)]
+        for numbers, keys in similarity.keys(lines, probing=index is not None):
+            passed = slice(None) if index is None else may_hold(index.value, keys)
+            found.append(np.stack([numbers[passed], keys[passed]]))
+        numbers, keys = np.concatenate(found, axis=1)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(owners),
                 "text_hash": rows["text_hash"].take(owners),
                 "line_no": (filled - split.offsets.to_numpy()[owners]).astype(np.int32),
                 "node": pa.array(map(xxh3_128_digest, lines), pa.binary()),
-                "keys": pa.array(keys, pa.list_(pa.int64())),
+                "edits": similarity.edits(np.fromiter(map(len, lines), np.int64)),
+                "keys": grouped(keys[np.argsort(numbers, kind="stable")], np.bincount(numbers, minlength=len(lines))),
             }
         )
 
@@ -141,62 +120,96 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, F.get(F.transform(F.array(F.split(text, "\n")), remaining), 0)).otherwise(text)
 
 
-def _bucket_members(hashed: DataFrame, edits: int, slice_size: int) -> DataFrame:
-    """For each key under which one line is indexed and another is found: those distinct lines, each with one place."""
-    tagged = hashed.withColumn("tag", F.xxhash64("node"))
-    entries = tagged.select(*_PLACE, "node", "tag", F.posexplode("keys").alias("number", "key"))
-    indexed = F.bool_or(F.col("number") <= edits).alias("indexed")
-    varied = (F.min("tag") != F.max("tag")).alias("varied")
-    keys = entries.groupBy("key").agg(indexed, varied, (F.count("*") > slice_size).alias("crowded"))
-    shared = stage(keys.where("indexed AND varied").select("key", "crowded"))
-    sharing = sieve(entries, shared, F.col("key")).groupBy("key", "node")
-    return sharing.agg(indexed, F.min(F.struct(*_PLACE)).alias("place")).join(shared, "key")
-
+def _bucket_members(hashed: DataFrame, probes: DataFrame, slice_size: int) -> DataFrame:
+    """Buckets of distinct lines, each with one place, in which a line meets all that are found under its segments.
 
-def _near_links(texts: DataFrame, hashed: DataFrame, edits: int, slice_size: int) -> DataFrame:
+    Near copies share most of their keys, so all keys with the same lowest line make one bucket. A line's ``home`` is
+    its lowest bucket, and lines with the same home are compared only there.
+    """
+    tag = F.xxhash64("node").alias("tag")
+    lines = hashed.select(tag, "keys", F.lit(True).alias("indexed")).union(probes.select(tag, "keys", F.lit(False)))
+    entries = lines.select("tag", "indexed", F.explode("keys").alias("key"))
+    keys = entries.groupBy("key").agg(
+        F.min("tag").alias("lowest"), (F.bool_or("indexed") & (F.min("tag") != F.max("tag"))).alias("is_shared")
+    )
+    shared = stage(keys.where("is_shared").select("key", "lowest"))
+    sharing = sieve(entries, shared, F.col("key")).join(shared, "key").groupBy("tag")
+    memberships = stage(sharing.agg(F.collect_set("lowest").alias("buckets")))
+    found = sieve(hashed.withColumn("tag", tag), memberships, F.col("tag")).groupBy("tag", "node", "edits")
+    placed = stage(found.agg(F.min(F.struct(*_PLACE)).alias("place")).join(memberships, "tag"))
+    members = placed.selectExpr("node", "place", "edits", "array_min(buckets) AS home", "explode(buckets) AS key")
+    buckets = members.groupBy("key").agg(
+        F.max("edits").alias("edits"),
+        ((F.count("*") > slice_size) & (F.max("edits") <= _MAX_EDITS_TO_SPLIT)).alias("split"),
+        ((F.min("home") != F.max("home")) | (F.min("home") == F.col("key"))).alias("has_pairs"),
+    )
+    return members.drop("edits").join(stage(buckets.where("has_pairs").drop("has_pairs")), "key")
+
+
+def _near_links(texts: DataFrame, members: DataFrame, similarity: LineSimilarity, slice_size: int) -> DataFrame:
     """Links between the digests of different lines, enough to connect all that are near each other."""
-    members = stage(_bucket_members(hashed, edits, slice_size))
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     needed = sieve(lines.select(F.struct(*_PLACE).alias("place"), "line"), members, F.xxhash64("place")).distinct()
     trimmed = needed.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
-    subkeys = _alphabet_keys(F.when(F.col("crowded"), F.col("line")), edits)
-    keyed = members.join(trimmed, "place").select("key", F.explode(subkeys).alias("subkey"), "node", "indexed", "line")
+    subkeys = _alphabet_keys(F.when(F.col("split"), F.col("line")), F.col("edits"))
+    keyed = members.join(trimmed, "place").select("key", F.explode(subkeys).alias("subkey"), "node", "home", "line")
     tiles = by_tile(into_tiles(stage(keyed), _BUCKET, "node", slice_size), _BUCKET)
-    return tiles.mapInArrow(partial(_verified, edits=edits), "left binary, right binary")
+    return tiles.mapInArrow(partial(_verified, similarity=similarity), "left binary, right binary")
 
 
-def _alphabet_keys(line: Column, edits: int) -> Column:
+def _alphabet_keys(line: Column, edits: Column) -> Column:
     """Keys that split a crowded bucket, such as that of a common beginning, and lose no pair; just 0 for a null line.
 
     The alphabet is dealt into ``2 * edits + 1`` classes, and each key hashes the line's characters of one class. An
     edit touches at most two classes, so near lines agree in some key.
     """
-    classes = 2 * edits + 1
 
-    def keys_of(text: str) -> list[int]:
+    def keys_of(text: str, classes: int) -> list[int]:
         points = code_points(text)
         return [xxh3_64_intdigest(points[points % classes == kind], kind) >> 1 for kind in range(classes)]
 
     @F.arrow_udf("array<long>")
-    def keys(lines: pa.Array) -> pa.Array:
-        return pa.array([keys_of(text) if text else [0] for text in lines.to_pylist()], pa.list_(pa.int64()))
+    def keys(lines: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = zip(lines.to_pylist(), counts.to_pylist(), strict=True)
+        return pa.array([keys_of(text, classes) if text else [0] for text, classes in rows], pa.list_(pa.int64()))
 
-    return keys(line)
+    return keys(line, 2 * edits + 1)
 
 
-def _verified(batches: Batches, edits: int) -> Iterator[pa.RecordBatch]:
-    """Pairs whose character pairs differ too much are ruled out in bulk. Lines already connected are not compared."""
+def _verified(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:
+    """Each line of a tile is linked to the centre of the lines that near pairs connect it with."""
     for batch, tiles in whole_groups(batches, (*_BUCKET, *TILE)):
         lines = batch["line"].to_pylist()
-        parities = np.fromiter((pair_parity(code_points(line)) for line in lines), np.uint64)
-        indexed, centres = batch["indexed"].to_numpy(zero_copy_only=False), np.arange(len(batch))
-        for tile, (low, high) in zip(tiles, tile_sides(batch, tiles), strict=True):
-            plausible = np.bitwise_count(parities[low, None] ^ parities[high]) <= PARITY_BITS_PER_EDIT * edits
-            plausible &= (indexed[low, None] | indexed[high]) & (centres[low, None] < centres[high])
-            for row in low.start + np.flatnonzero(plausible.any(axis=1)):
-                line = code_points(lines[row])
-                for other in high.start + np.flatnonzero(plausible[row - low.start] & (centres[high] != centres[row])):
-                    if centres[other] != centres[row] and within_edits(line, code_points(lines[other]), edits):
-                        centres[tile][centres[tile] == centres[other]] = centres[row]
+        table, centres = LineTable(lines), np.arange(len(batch))
+        allowed, tile_of = similarity.edits(table.lengths), owners_of([tile.stop - tile.start for tile in tiles])
+        for rows, others in _plausible_pairs(batch, tiles, lines, allowed, centres):
+            near = table.within_edits(rows, others, np.minimum(allowed[rows], allowed[others]))
+            for row, other in zip(rows[near].tolist(), others[near].tolist(), strict=True):
+                if centres[other] != centres[row]:
+                    in_tile = centres[tiles[tile_of[row]]]
+                    in_tile[in_tile == centres[other]] = centres[row]
         linked = np.flatnonzero(centres != np.arange(len(batch)))
         yield pa.record_batch({"left": batch["node"].take(centres[linked]), "right": batch["node"].take(linked)})
+
+
+def _plausible_pairs(
+    batch: pa.RecordBatch, tiles: list[slice], lines: list[str], allowed: np.ndarray, centres: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The pairs of rows to compare, in lots. The caller updates ``centres``, and lines already connected are skipped.
+
+    So are pairs that meet in another bucket, and those whose character pairs differ too much.
+    """
+    parities, homes = np.stack([pair_parity(code_points(line)) for line in lines]), batch["home"].to_numpy()
+    at_home, pairs = homes == batch["key"].to_numpy(), []
+    for low, high in tile_sides(batch, tiles):
+        for row in range(low.start, min(low.stop, high.stop - 1)):
+            later = slice(max(high.start, row + 1), high.stop)
+            unsettled = (centres[later] != centres[row]) & (at_home[later] | (homes[later] != homes[row]))
+            others = later.start + np.flatnonzero(unsettled)
+            differences = np.bitwise_count(parities[others] ^ parities[row]).sum(axis=1)
+            pairs += [(row, other) for other in others[differences <= PARITY_BITS_PER_EDIT * allowed[row]].tolist()]
+            if len(pairs) >= _PAIRS_AT_ONCE:
+                yield np.array(pairs).T
+                pairs = []
+    if pairs:
+        yield np.array(pairs).T

@@ -4,11 +4,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from provendor.llm.edit_distance import code_points, within_edits
+from provendor.llm.edit_distance import LineTable, code_points, within_edits
 from provendor.llm.line_dedup import LineSimilarity, remove_repeated_lines, repeated_lines
 from tests.llm.support import components, documents, prose
 
@@ -57,6 +58,46 @@ def test_classes_equal_those_of_all_pairs(spark, max_edits):
     assert found == [(place, first) for place, first in firsts.items() if place != first]
 
 
+def test_a_long_line_with_one_replaced_word_is_a_repeat(spark):
+    start, end = prose(1, 60), prose(2, 60)
+    rows = [(1, f"{start} that {end}"), (2, f"Own line\n{start} whichever {end}"), (3, f"{start} {prose(3, 60)}")]
+    found = dict(remove_repeated_lines(documents(spark, rows)).collect())
+    assert found == dict(rows) | {2: "Own line"}
+
+
+def test_a_twentieth_of_the_shorter_line_may_differ_and_no_more(spark):
+    rows, repeats = [], set()
+    for length in (*range(40, 900, 7), 5000):
+        for kind, (inserted, removed, excess) in enumerate([(1, 1, 0), (1, 0, 0), (1, 1, 1), (1, 0, 1)]):
+            doc_id, edits = 4 * length + kind, length // 20 + excess
+            line = copy = prose(doc_id, length)[: length - 1] + "."
+            for edit in reversed(range(edits)):
+                at = edit * length // edits
+                copy = copy[:at] + "#" * inserted + copy[at + removed :]
+            rows.append((doc_id, f"{line}\n{copy}"))
+            repeats |= set() if excess else {(doc_id, 1)}
+    assert {(row.doc_id, row.line_no) for row in repeated_lines(documents(spark, rows)).collect()} == repeats
+
+
+@pytest.mark.parametrize("edits", [20, 45, 90, 200])
+def test_the_band_may_be_wider_than_a_machine_word(edits):
+    line = prose(edits, 100)
+    copy = edited(line, edits, random.Random(edits))
+    pair, distance = (code_points(line), code_points(copy)), levenshtein(line, copy)
+    assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
+
+
+def test_many_pairs_at_once_are_decided_like_the_full_distance():
+    draw = random.Random(1)
+    originals = [prose(seed, 1 + seed % 20) for seed in range(150)]
+    pairs = [(line, edited(line, draw.randrange(70), draw)) for line in originals]
+    pairs += [("#" * shift + prose(1, 30), prose(1, 30) + "#" * shift) for shift in (31, 32, 40)]
+    table, firsts = LineTable([line for pair in pairs for line in pair]), 2 * np.arange(len(pairs))
+    distances = np.array([levenshtein(*pair) for pair in pairs])
+    assert table.within_edits(firsts, firsts + 1, distances).all()
+    assert not table.within_edits(firsts, firsts + 1, distances - 1).any()
+
+
 def test_the_first_of_each_class_stays_and_all_else_is_untouched(spark):
     notice, long = "All rights reserved by the owner, 2024.", prose(1, 30_000)
     rows = [

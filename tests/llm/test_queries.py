@@ -87,6 +87,8 @@ def test_each_stage_takes_effect(spark, tmp_path, library_ids):
     # Junk, an exact copy, a copy with one more word, a repeated row and empty texts, all made up for the test.
     rows += [(seed, "!! ".join(prose(seed, 80).upper().split())) for seed in range(400, 450)]
     rows += [(500, good[7]), (501, f"{long} appendix"), rows[1], (502, None), (503, "")]
+    # Broken in two, the long text has no line in common with its original.
+    rows += [(504, long[: len(long) // 2] + long[len(long) // 2 :].replace(" ", "\n", 1) + " appendix")]
     docs = documents(spark, rows, clashing="source score").withColumn("n_chars", F.length("text").cast("long"))
     spark.range(0, 300, 2).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
 
@@ -95,7 +97,7 @@ def test_each_stage_takes_effect(spark, tmp_path, library_ids):
         before, docs = docs.dtypes, stage(apply(spark, docs, str(tmp_path)))
         assert docs.dtypes == before and docs.where("n_chars != length(text)").isEmpty()
         kept.append(Counter(row.doc_id for row in docs.collect()))
-    assert kept == [Counter([*good, 1, 500, 501]), Counter([*good, 1, 501]), Counter(list(good))]
+    assert kept == [Counter([*good, 1, 500, 501, 504]), Counter([*good, 1, 504]), Counter(list(good))]
 
     tokens = {doc_id: [] for doc_id in good}
     for piece in corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).orderBy("piece").collect():
