@@ -1,6 +1,7 @@
 """A linear classifier from positive and unlabelled examples alone. Examples are rows whose last feature is always 1."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -10,14 +11,46 @@ from provendor.llm.descent import minimise, sigmoid
 _STEPS = 100
 _RATE = 0.1
 _RISK_PENALTY = 0.07
+_STEPS_PER_PASS = 10
 
+Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
+Risk = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
-def fit_contrast(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+
+@dataclass(frozen=True)
+class Unlabelled:
+    """More examples than one machine holds. ``average`` extends a mean over a block of examples to all of them."""
+
+    average: Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
+    sample: np.ndarray
+
+    def risk(self, loss: Loss) -> Risk:
+        """The risk of all examples, taken as negative, and its gradient, for the successive weights of one descent.
+
+        Both are summed over all examples every few steps. The sample only tells how they have changed since (Johnson
+        and Zhang, 2013), so its part vanishes as the weights settle.
+        """
+        steps, correction = 0, 0.0
+
+        def at(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            nonlocal steps, correction
+            measure = partial(_risk_and_gradient, loss, weights)
+            sampled = measure(self.sample)
+            if steps % _STEPS_PER_PASS == 0:
+                correction = self.average(measure) - sampled
+            steps, overall = steps + 1, sampled + correction
+            return overall[0], overall[1:]
+
+        return at
+
+
+def fit_contrast(positives: np.ndarray, unlabelled: Unlabelled) -> np.ndarray:
     """Logistic regression of positive against unlabelled examples. It ranks the hidden negatives last."""
+    overall = unlabelled.risk(_logistic_loss)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        missed, mistaken = sigmoid(-_margins(positives, weights)), sigmoid(_margins(unlabelled, weights))
-        return _mean(unlabelled, mistaken) - _mean(positives, missed) + _shrinkage(weights, len(positives))
+        missed = sigmoid(-_margins(positives, weights))
+        return overall(weights)[1] - _mean(positives, missed) + _shrinkage(weights, len(positives))
 
     return minimise(gradient, np.zeros(positives.shape[1]), _STEPS, _RATE)
 
@@ -39,7 +72,7 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return float(np.clip(ratios[best] - errors[best], 0.01, 0.99))
 
 
-def fit_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def fit_non_negative_risk(positives: np.ndarray, unlabelled: Unlabelled, prior: float) -> np.ndarray:
     """Minimise the non-negative risk estimate (Kiryo et al., 2017).
 
     The risk on the unseen negatives is that of the unlabelled examples, taken as negative, less ``prior`` times that
@@ -48,19 +81,26 @@ def fit_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, prior:
     so the descent starts with the logistic loss.
     """
 
-    def gradient(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+    def gradient(loss: Loss, overall: Risk, weights: np.ndarray) -> np.ndarray:
         on_positives = _margins(positives, weights)
-        overall_risk, overall_slopes = loss(_margins(unlabelled, weights))
+        overall_risk, overall_slope = overall(weights)
         positive_part, positive_slopes = loss(on_positives)
         if overall_risk < prior * positive_part:
-            slope = prior * _mean(positives, positive_slopes) - _mean(unlabelled, overall_slopes)
+            slope = prior * _mean(positives, positive_slopes) - overall_slope
         else:
             _, missed_slopes = loss(-on_positives)
-            slope = _mean(unlabelled, overall_slopes) - prior * _mean(positives, positive_slopes + missed_slopes)
+            slope = overall_slope - prior * _mean(positives, positive_slopes + missed_slopes)
         return slope + _RISK_PENALTY * _shrinkage(weights, len(positives))
 
-    start = minimise(partial(gradient, _logistic_loss), np.zeros(positives.shape[1]), _STEPS, _RATE)
-    return minimise(partial(gradient, _sigmoid_loss), start, 2 * _STEPS, _RATE)
+    weights = np.zeros(positives.shape[1])
+    for loss, steps in ((_logistic_loss, _STEPS), (_sigmoid_loss, 2 * _STEPS)):
+        weights = minimise(partial(gradient, loss, unlabelled.risk(loss)), weights, steps, _RATE)
+    return weights
+
+
+def _risk_and_gradient(loss: Loss, weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    risk, slopes = loss(_margins(examples, weights))
+    return np.append(risk, _mean(examples, slopes))
 
 
 def _logistic_loss(margins: np.ndarray) -> tuple[float, np.ndarray]:

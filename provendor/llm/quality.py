@@ -4,21 +4,27 @@ First a contrast between trusted and unlabelled documents is fitted. Its scores
 prior, the share of good documents. With that prior, the classifier minimises the non-negative risk of ``pu_learning``.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.llm.batches import use_small_batches
+from provendor.llm.batches import Batches, raw_bytes, use_small_batches
 from provendor.llm.descent import sigmoid
-from provendor.llm.pu_learning import estimate_prior, fit_contrast, fit_non_negative_risk
+from provendor.llm.pu_learning import Unlabelled, estimate_prior, fit_contrast, fit_non_negative_risk
 from provendor.llm.quality_features import FEATURES, SHAPE_FEATURES, text_features, word_counts
 from provendor.llm.sampling import bounded_sample
+from provendor.sources.scratch import cached
 
 _SCORE_BINS = 1000
 _TEXTS_PER_MATRIX = 1000
+_ROWS_PER_SUM = 200
+
+Measure = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -58,40 +64,72 @@ class QualityModel:
 def train_quality_model(documents: DataFrame, trusted: DataFrame, max_rows: int = 6000) -> QualityModel:
     """Learn what sets the ``documents`` whose ``doc_id`` is in ``trusted`` apart from the corpus as a whole.
 
-    Weights are fitted on at most ``max_rows`` trusted and as many unlabelled documents, drawn by hash. The prior is
-    estimated from all documents. Only ``text`` enters a score, and other columns are ignored. Texts without words take
-    no part. A sample holds a repeated id once, and no row without an id. With fewer than two trusted texts, as in an
-    empty table, nothing can be learnt and every text with words scores 0.5.
+    At most ``max_rows`` trusted documents are used, drawn by hash, a repeated id once. The unlabelled risk and the mean
+    features come from all ``documents``, a repeated row counting once, and the prior from every row. Only ``text``
+    enters a score, and other columns are ignored. Texts without words take no part. With fewer than two trusted texts,
+    as in an empty table, nothing can be learnt and every text with words scores 0.5.
     """
     use_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     positives = _sampled_features(texts, texts.join(trusted.select("doc_id"), "doc_id", "semi"), max_rows, seed=1)
-    unlabelled = _sampled_features(texts, texts, max_rows, seed=2)
-    if min(len(positives), len(unlabelled)) < 2:
+    if len(positives) < 2:
         return QualityModel(np.zeros((2, SHAPE_FEATURES)), np.zeros(FEATURES))
-    model = QualityModel(np.quantile(positives[:, :SHAPE_FEATURES], [0.02, 0.98], axis=0), unlabelled.mean(axis=0))
-    contrast = replace(model, weights=fit_contrast(model.examples(positives[::2]), model.examples(unlabelled)))
-    unseen_bins = (contrast.probabilities(positives[1::2]) * _SCORE_BINS).astype(int)
-    prior = estimate_prior(np.bincount(unseen_bins, minlength=_SCORE_BINS + 1), _score_histogram(texts, contrast))
-    weights = fit_non_negative_risk(model.examples(positives), model.examples(unlabelled), prior)
+    sample = _sampled_features(texts, texts.where(F.col("text").rlike(r"\S")), max_rows, seed=2)
+    with cached(texts.select("doc_id", _packed_features("text").alias("row")).distinct().select("row")) as corpus:
+        mean_features = _corpus_mean(corpus, lambda rows: rows.mean(axis=0, dtype=np.float64)).astype(np.float32)
+        model = QualityModel(np.quantile(positives[:, :SHAPE_FEATURES], [0.02, 0.98], axis=0), mean_features)
+
+        def average(measure: Measure) -> np.ndarray:
+            return _corpus_mean(corpus, lambda rows: measure(model.examples(rows).astype(np.float64)))
+
+        unlabelled = Unlabelled(average, model.examples(sample))
+        contrast = replace(model, weights=fit_contrast(model.examples(positives[::2]), unlabelled))
+        histogram = partial(_score_histogram, contrast)
+        every_row = texts.select(_packed_features("text").alias("row"))
+        prior = estimate_prior(histogram(positives[1::2]), _corpus_sum(every_row, histogram))
+        weights = fit_non_negative_risk(model.examples(positives), unlabelled, prior)
     return replace(model, weights=weights, prior=prior)
 
 
-def _sampled_features(texts: DataFrame, eligible: DataFrame, limit: int, seed: int) -> np.ndarray:
-    """The ids are drawn first and broadcast, so that no text is shuffled."""
-
+def _packed_features(text: str) -> Column:
     @F.arrow_udf("binary")
     def features(values: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in text_features(values)], pa.binary())
 
+    return features(text)
+
+
+def _unpacked_features(rows: pa.Array) -> np.ndarray:
+    """The matrix of the texts that have words."""
+    matrix = raw_bytes(rows)[0].view(np.float32).reshape(-1, FEATURES)
+    return matrix[matrix.any(axis=1)]
+
+
+def _sampled_features(texts: DataFrame, eligible: DataFrame, limit: int, seed: int) -> np.ndarray:
+    """The ids are drawn first and broadcast, so that no text is shuffled."""
     drawn = F.broadcast(bounded_sample(eligible.select("doc_id").dropna(), limit, seed))
-    described = texts.join(drawn, "doc_id", "semi").select("doc_id", features("text").alias("row"))
+    described = texts.join(drawn, "doc_id", "semi").select("doc_id", _packed_features("text").alias("row"))
     rows = described.groupBy("doc_id").agg(F.min("row").alias("row")).toArrow().sort_by("doc_id")["row"]
-    matrix = np.frombuffer(b"".join(rows.to_pylist()), np.float32).reshape(-1, FEATURES)
-    return matrix[matrix.any(axis=1)]
+    return _unpacked_features(rows.combine_chunks())
+
+
+def _corpus_sum(corpus: DataFrame, measure: Measure) -> np.ndarray:
+    """Add up ``measure`` over all blocks of the stored features. Each task returns one sum."""
+
+    def summed(batches: Batches) -> Iterator[pa.RecordBatch]:
+        parts = (rows[0].slice(at, _ROWS_PER_SUM) for rows in batches for at in range(0, len(rows), _ROWS_PER_SUM))
+        total = sum(map(measure, filter(len, map(_unpacked_features, parts))))
+        if np.ndim(total):
+            yield pa.record_batch({"total": [total.astype(np.float64)]})
+
+    tasks = corpus.coalesce(corpus.sparkSession.sparkContext.defaultParallelism)
+    return np.sum([row.total for row in tasks.mapInArrow(summed, "total array<double>").collect()], axis=0)
+
+
+def _corpus_mean(corpus: DataFrame, block_mean: Measure) -> np.ndarray:
+    total = _corpus_sum(corpus, lambda rows: len(rows) * np.append(1, block_mean(rows)))
+    return total[1:] / total[0]
 
 
-def _score_histogram(texts: DataFrame, model: QualityModel) -> np.ndarray:
-    binned = texts.where(F.col("text").rlike(r"\S")).select(F.floor(model.score("text") * _SCORE_BINS).alias("bin"))
-    counts = binned.groupBy("bin").count().toArrow()
-    return np.bincount(counts["bin"].to_numpy(), counts["count"].to_numpy(), _SCORE_BINS + 1)
+def _score_histogram(model: QualityModel, features: np.ndarray) -> np.ndarray:
+    return np.bincount((model.probabilities(features) * _SCORE_BINS).astype(int), minlength=_SCORE_BINS + 1)

@@ -1,11 +1,13 @@
 """The positive-unlabelled classifier on held-out texts."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from provendor.llm.pu_learning import estimate_prior
+from provendor.llm.pu_learning import Unlabelled, estimate_prior, fit_non_negative_risk
 from provendor.llm.quality import train_quality_model
+from provendor.llm.quality_features import text_features
 from tests.llm.support import ODD_TEXTS, documents, prose
 
 
@@ -33,6 +35,21 @@ def test_the_prior_is_found_without_negative_labels(model):
     assert model.prior == pytest.approx(0.7, abs=0.1)
 
 
+def test_the_mean_features_cover_more_than_max_rows(model):
+    texts = [prose(seed, 60 + seed % 200) if seed < 700 else spoilt(seed) for seed in range(1000)]
+    features = text_features(pa.array([*texts, prose(1, 90)]))
+    assert model.mean_features == pytest.approx(features.mean(axis=0, dtype=float), abs=1e-6)
+
+
+def test_a_kind_of_negative_that_the_sample_lacks_is_learnt():
+    kinds = np.repeat([0, 1, 2], [2100, 870, 30])
+    examples = np.random.default_rng(1).normal(0, 0.05, (len(kinds), 3)) + np.eye(3)[kinds - 1]
+    examples[:, -1] = 1
+    unlabelled = Unlabelled(lambda measure: measure(examples), sample=examples[kinds < 2][::5])
+    accepted = examples @ fit_non_negative_risk(examples[:600], unlabelled, prior=0.69) > 0
+    assert accepted.tolist() == (kinds == 0).tolist()
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     assert np.mean(scores(spark, model, [prose(seed, 60 + seed % 200) for seed in range(2000, 2200)]) >= 0.3) >= 0.99
     assert np.mean(scores(spark, model, [spoilt(seed) for seed in range(2000, 2200)]) < 0.3) >= 0.99
