@@ -30,8 +30,7 @@ def sketch(text: Column | str, shingle_words: int = 5, scale: int = SCALE) -> Co
 
         return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (shingle_words - 1), F.lit(1))), hashed)
 
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
-    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    word_hashes = F.transform(_words(text), lambda word: F.xxhash64(word))
     return rescale(_given(word_hashes, shingle_hashes), scale)
 
 
@@ -61,17 +60,51 @@ def merge(first: Column | str, second: Column | str, scale: int = SCALE) -> Colu
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of one text's shingles that another has too, from 0 to 1.
 
-    The empty sketch is contained only in the empty sketch. A null sketch gives null.
+    The empty sketch is contained only in the empty sketch. A null sketch gives null. If ``part`` has no hash below the
+    threshold, as is common under 20 words, 0 only means "no evidence"; ``text_containment`` settles those cases.
     """
     shared = F.try_divide(F.array_size(F.array_intersect(part, whole)), F.array_size(part))
     return F.when(F.array_size(part) == 0, (F.array_size(whole) == 0).cast("double")).otherwise(shared)
 
 
+def text_containment(
+    part: Column | str,
+    whole: Column | str,
+    part_sketch: Column | str,
+    whole_sketch: Column | str,
+    shingle_words: int = 5,
+    scale: int = SCALE,
+) -> Column:
+    """The ``containment`` of two texts' sketches, or the exact share where ``part`` has no hash below the threshold.
+
+    No other sketch samples the shingles of such a text, so they are looked up in the words of ``whole`` itself.
+    """
+
+    def spaced(words: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    def shingles(words: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - (shingle_words - 1), F.lit(1)))
+        return F.array_distinct(F.transform(firsts, lambda first: spaced(F.slice(words, first, shingle_words))))
+
+    def share_in(text: Column) -> Column:
+        found = F.transform(_given(_words(part), shingles), lambda shingle: F.contains(text, shingle))
+        return _given(found, lambda flags: F.size(F.array_remove(flags, False)) / F.size(flags))
+
+    is_unsampled = F.get(part_sketch, 0) > _HASH_RANGE // scale - 1
+    exact = _given(spaced(_words(whole)), share_in)
+    return F.when(is_unsampled, exact).otherwise(containment(part_sketch, whole_sketch))
+
+
 def sketch_text(hashes: Column | str) -> Column:
     """A sketch as a string of 16 lower-case hexadecimal digits per hash."""
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
+
+
 def _given(value: Column | str, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once. Written inside a lambda, it would be computed for every element."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)

@@ -3,7 +3,16 @@
 import pytest
 from xxhash import xxh64_intdigest
 
-from provendor.llm.sketches import SCALE, containment, merge, rescale, sketch, sketch_documents, sketch_text
+from provendor.llm.sketches import (
+    SCALE,
+    containment,
+    merge,
+    rescale,
+    sketch,
+    sketch_documents,
+    sketch_text,
+    text_containment,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose
 
 
@@ -42,6 +51,19 @@ def test_containment_between_very_unequal_texts(spark):
     assert found == [1, pytest.approx(0.5, abs=0.08), 0, pytest.approx(1.5 / 41.5, abs=0.01), 1, 0, 1, 0]
 
 
+def test_a_text_without_a_hash_below_the_threshold_is_found_in_a_longer_one(spark):
+    book, passages = prose(0, 300), [prose(seed, 1 + seed % 12) for seed in range(100, 160)]
+    passages = [text for text in passages if min(shingle_hashes(text)) >= 2**63 // SCALE]
+    rows = [(text, f"{book}\n{text}  {book}", 1.0) for text in passages] + [("one two", "alone twofold", 0.0)]
+    for text in passages:
+        own, clipped = shingle_hashes(text), " ".join(["Before", *text.split()[1:], "after"])
+        rows += [(text, clipped, len(own & shingle_hashes(clipped)) / len(own)), (text, None, 0.0)]
+    rows += [(book, book, 1.0), (None, "", 1.0)]
+    table = spark.createDataFrame(rows, "part string, whole string, share double")
+    found = table.select("share", text_containment("part", "whole", sketch("part"), sketch("whole"))).collect()
+    assert len(passages) > 20 and [row[1] for row in found] == [row.share for row in found]
+
+
 def test_sketches_merge_and_coarsen_without_the_texts(spark):
     pairs = [(prose(1, 900), prose(2, 300)), ("tiny", prose(2, 300)), ("tiny", "small"), (None, "small"), ("", None)]
     table = spark.createDataFrame(pairs, "a string, b string")
