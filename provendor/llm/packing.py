@@ -5,20 +5,27 @@ becomes smallest. That keeps a few gaps of every size on hand, so most later pie
 
 Pieces are dealt by hash into groups of bounded size, each of which therefore has the corpus's mix of lengths. One
 shuffle brings a group its lengths and then its pieces, so a task packs the lengths and streams the token ids past.
+The sequences that the groups leave under-filled are then dealt into new groups and packed once more.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provendor.llm.batches import Batches, PerWorker, offsets_of, owners_of, streamed_groups, text_slices
 from provendor.llm.tokenizing import PACKED_ID, SLICE_BYTES, TextEncoder, shared_encoder
+from provendor.sources.scratch import stage
+
+_SLOT = ["length", "sequence_id", "offset"]
+
+# From a group's number and the lengths and present places of its pieces to their sequence ids and offsets.
+Packer = Callable[[int, pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
@@ -43,16 +50,24 @@ def pack_pieces(pieces: DataFrame, capacity: int, documents: int, group_size: in
     table gives an empty result.
     """
     groups = max(-(-documents // group_size), 1)
-    twice = pieces.drop("sequence_id", "offset").select(
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group"),
+
+    def pack(group: int, slots: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sequences, offsets = pack_lengths(slots["length"].to_numpy(), capacity)
+        return sequences * groups + group, offsets
+
+    def repack(_: int, slots: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return _repacked(*(column.to_numpy() for column in slots.columns), capacity)
+
+    unplaced = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"),
         F.when(F.col("length").between(1, capacity), F.col("length")).alias("length"),
-        F.posexplode(F.array(F.lit(None), F.struct("*"))).alias("is_piece", "row"),
+        *(F.lit(None).cast("long").alias(name) for name in ("sequence_id", "offset")),
     )
-    order = ("group", "is_piece", F.desc("length"), "row.doc_id", "row.piece")
-    ordered = twice.repartition("group").sortWithinPartitions(*order)
-    schema = twice.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    placed = ordered.mapInArrow(partial(_placed, capacity=capacity, groups=groups), schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    placed = stage(_pack_groups(unplaced, F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(groups)), pack, capacity))
+    left_open = placed.where("is_open")
+    new_groups = max(-(-left_open.count() // group_size), 1)
+    repacked = _pack_groups(left_open, F.pmod(F.xxhash64("sequence_id"), F.lit(new_groups)), repack, capacity)
+    return placed.where("is_open IS NOT TRUE").union(repacked).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -70,13 +85,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     Gaps that were kept on hand are waste once the pieces run out. The sequences still open are therefore emptied and
     packed again sparingly, if that needs fewer.
     """
-    sequences, offsets = sum_of_squares(lengths.tolist(), capacity)
-    is_open = np.bincount(sequences, lengths) < capacity
-    again = is_open[sequences]
-    closer, closer_offsets = sum_of_squares(lengths[again].tolist(), capacity, sparing=True)
-    if len(np.unique(closer)) < is_open.sum():
-        sequences[again], offsets[again] = np.flatnonzero(is_open)[closer], closer_offsets
-    return sequences, offsets
+    return _repacked(lengths, *sum_of_squares(lengths.tolist(), capacity), capacity)
 
 
 def sum_of_squares(lengths: list[int], capacity: int, sparing: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +131,34 @@ def _pieces(batches: Batches, encoder: PerWorker[TextEncoder], capacity: int, en
         )
 
 
-def _placed(batches: Batches, capacity: int, groups: int) -> Iterator[pa.RecordBatch]:
+def _is_open(lengths: np.ndarray, sequences: np.ndarray, capacity: int) -> np.ndarray:
+    """For each piece, whether its sequence has room left."""
+    numbers = np.unique(sequences, return_inverse=True)[1]
+    return np.bincount(numbers, lengths)[numbers] < capacity
+
+
+def _repacked(
+    lengths: np.ndarray, sequences: np.ndarray, offsets: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places after packing the open sequences again sparingly, under their old numbers, if that needs fewer."""
+    again, sequences, offsets = _is_open(lengths, sequences, capacity), sequences.copy(), offsets.copy()
+    emptied = np.unique(sequences[again])
+    closer, closer_offsets = sum_of_squares(lengths[again].tolist(), capacity, sparing=True)
+    if len(np.unique(closer)) < len(emptied):
+        sequences[again], offsets[again] = emptied[closer], closer_offsets
+    return sequences, offsets
+
+
+def _pack_groups(pieces: DataFrame, group: Column, pack: Packer, capacity: int) -> DataFrame:
+    copies = F.posexplode(F.array(F.lit(None), "row")).alias("is_piece", "row")
+    twice = pieces.select(group.alias("group"), *_SLOT, copies)
+    order = ("group", "is_piece", F.desc("length"), "sequence_id", "offset", "row.doc_id", "row.piece")
+    ordered = twice.repartition("group").sortWithinPartitions(*order)
+    schema = twice.select("row", *_SLOT).schema.add("is_open", "boolean")
+    return ordered.mapInArrow(partial(_placed, pack=pack, capacity=capacity), schema)
+
+
+def _placed(batches: Batches, pack: Packer, capacity: int) -> Iterator[pa.RecordBatch]:
     """A group's pieces come in the same order as their lengths did, with the unusable ones last."""
     for (group, is_piece), run in streamed_groups(batches, ["group", "is_piece"]):
         if is_piece:
@@ -130,7 +166,9 @@ def _placed(batches: Batches, capacity: int, groups: int) -> Iterator[pa.RecordB
                 yield places.slice(0, len(rows)).add_column(0, "row", rows["row"])
                 places = places.slice(len(rows))
         else:
-            lengths = pa.chunked_array([rows["length"] for rows in run])
-            sequences, offsets = pack_lengths(lengths.drop_null().to_numpy(), capacity)
-            found = pa.record_batch({"sequence_id": sequences * groups + group, "offset": offsets})
-            places = found.take(pa.array(np.arange(len(lengths)), mask=lengths.is_null().to_numpy()))
+            slots = pa.Table.from_batches([rows.select(_SLOT) for rows in run])
+            usable = slots.filter(slots["length"].is_valid())
+            lengths, (sequences, offsets) = usable["length"].to_numpy(), pack(group, usable)
+            is_open = _is_open(lengths, sequences, capacity)
+            found = pa.record_batch([lengths, sequences, offsets, is_open], [*_SLOT, "is_open"])
+            places = found.take(pa.array(np.arange(len(slots)), mask=slots["length"].is_null().to_numpy()))

@@ -38,6 +38,14 @@ def test_hardly_any_room_is_wasted():
     assert len(set(pack_lengths(lengths, 2048)[0])) <= 1.002 * lengths.sum() / 2048
 
 
+def test_sequences_left_open_by_different_groups_are_combined(spark):
+    pieces = spark.range(16).selectExpr("id AS doc_id", "0 AS piece", "5 AS length")
+    places = defaultdict(list)
+    for row in pack_pieces(pieces, 10, documents=16, group_size=4).collect():
+        places[row.sequence_id].append(row.offset)
+    assert [sorted(offsets) for offsets in places.values()] == [[0, 5]] * 8
+
+
 def test_the_sequences_hold_every_token_once(spark, tokenizer_file, library_ids):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(1, 5000), *(prose(seed, seed) for seed in range(60))]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
