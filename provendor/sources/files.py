@@ -64,6 +64,12 @@ def create_file(spark: SparkSession, path: str, content: str = "") -> None:
         stream.close()
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has named and made in this run. No other path may be passed."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def read_file(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     system, location = _resolve(spark, path)

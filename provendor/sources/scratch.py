@@ -1,12 +1,79 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor.
+
+Each belongs to the innermost open ``scratch_scope``. When a scope ends, it removes the tables that it owns, except
+those that its kept frames still read; these pass to the scope around it. A scope knows only the folders that were made
+while it was open, so it can never remove anything else.
+"""
+
+from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provendor.session import with_settings
+from provendor.sources import files
+
+P = ParamSpec("P")
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_innermost: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+class Scratch:
+    """The intermediate tables that one scope owns."""
+
+    def __init__(self):
+        self._owned: dict[str, SparkSession] = {}
+        self._kept: list[DataFrame] = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Let ``rows`` stay readable after the scope has ended."""
+        self._kept.append(rows)
+        return rows
+
+    def release(self, *still_needed: DataFrame) -> None:
+        """Remove now the tables that neither a kept frame nor one of ``still_needed`` reads."""
+        in_use = {path for rows in (*self._kept, *still_needed) for path in _stored_sources(rows)}
+        for path in set(self._owned) - in_use:
+            if not any(source.startswith(f"{path}/") for source in in_use):
+                files.remove_own(self._owned.pop(path), path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scratch]:
+    """Own what the block stores, also in the threads of ``run_together``. After an error, all of it is removed."""
+    scratch, outer = Scratch(), _innermost.get()
+    token = _innermost.set(scratch)
+    try:
+        yield scratch
+    except BaseException:
+        scratch._kept.clear()
+        raise
+    finally:
+        _innermost.reset(token)
+        scratch.release()
+        if outer:
+            outer._owned.update(scratch._owned)
+
+
+def releases_scratch(function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Run a function in a scope of its own, so that it leaves only the tables that its result reads."""
+
+    @wraps(function)
+    def scoped(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope() as scratch:
+            return scratch.keep(function(*args, **kwargs))
+
+    return scoped
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without the setting."""
@@ -26,17 +93,30 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return requested or f"{shared_folder(spark)}/provendor-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which lives as long as a staged table would."""
+    return _owned(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, with their partitioning and order, for several later uses."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    for path in _stored_sources(stored):
+        _owned(rows.sparkSession, path)
+    return stored
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once and keep them as Parquet. Spark then knows their true size when it plans a join."""
+def stage(rows: DataFrame, partition_by: Sequence[str] = (), bulky: bool = False) -> DataFrame:
+    """Compute ``rows`` once and keep them as Parquet. Spark then knows their true size when it plans a join.
+
+    A ``bulky`` table is compressed harder, and the shuffle files that fed it are freed as soon as it is written.
+    Otherwise they wait for the next garbage collection.
+    """
     spark = rows.sparkSession
-    path = output_folder(spark, None)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    path = scratch_folder(spark)
+    with with_settings(spark, _FREE_SHUFFLE_FILES if bulky else {}):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd" if bulky else None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -47,3 +127,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _owned(spark: SparkSession, new_path: str) -> str:
+    if scratch := _innermost.get():
+        scratch._owned[files.qualified(spark, new_path)] = spark
+    return new_path
+
+
+def _stored_sources(rows: DataFrame) -> Iterator[str]:
+    """The folders and checkpoints that a frame reads. Unlike ``inputFiles``, this also looks into subqueries."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    plan = rows._jdf.queryExecution().analyzed()
+    for part in [plan, *items(plan.subqueriesAll())]:
+        for leaf in items(part.collectLeaves()):
+            kind = leaf.nodeName()
+            if kind == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+                yield leaf.rdd().getCheckpointFile().get()
+            elif kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                yield from (path.toString() for path in items(leaf.relation().location().rootPaths()))

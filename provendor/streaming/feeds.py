@@ -1,12 +1,12 @@
 """Reading a table's Parquet files as they arrive, and running a stream into stored tables."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provendor.session import with_settings
 from provendor.sources import files
 from provendor.sources.schemas import TableSpec
 
@@ -49,22 +49,10 @@ def run_stream(rows: DataFrame, progress_dir: str, on_batch: Callable[[DataFrame
     """Hand each batch of new or changed rows to ``on_batch``, which may see its last batch again after a stop."""
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress_dir).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _settings_lock, _state_on_disk(rows.sparkSession):
+    # A starting stream copies the settings, so they are needed only this long.
+    with _settings_lock, with_settings(rows.sparkSession, _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, just long enough for a starting stream to copy them."""
-    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
