@@ -59,6 +59,24 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.as_buffer(), np.uint8), pc.binary_length(strings).to_numpy().astype(np.int64)
 
 
+def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The runs of bytes between consecutive ``offsets``, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers in little more than their entropy: bytes of equal weight are compressed together."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes | pa.Buffer, count: int) -> np.ndarray:
+    """The ``count`` numbers that were ``squeezed``."""
+    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd"), np.uint8).reshape(4, count)
+    return np.stack(planes, axis=1).view("<u4").ravel()
+
+
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows so that no part exceeds ``limit`` by more than its last row."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
