@@ -6,7 +6,8 @@ Token ids are reported as digests here. The operators themselves return them in
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provendor.llm import byte_bpe
+from provendor.llm import byte_bpe, sentence_pieces
+from provendor.llm.conversations import audit_conversations, repair_conversations
 from provendor.llm.embedding_dedup import near_duplicate_vectors
 from provendor.llm.html_extraction import extract_main_text, train_extractor
 from provendor.llm.language_model import SubwordModel
@@ -18,6 +19,8 @@ from provendor.llm.simhash import near_duplicate_groups
 from provendor.llm.sketches import sketch_documents
 from provendor.llm.tables import read_corpus_table, vocabulary_file
 from provendor.llm.token_files import read_token_files, write_token_files
+from provendor.llm.tokenizing import PACKED_ID
+from provendor.llm.whitening import Whitening, quantise
 from provendor.llm.word_counts import add_one_scores, count_words
 from provendor.sources.scratch import output_folder
 
@@ -115,6 +118,47 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of each conversation after the cheapest edits that make user and assistant alternate."""
+    return repair_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet")).turns
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, the edits that repair it, and the SHA-256 of the outcome."""
+    return audit_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
+def sentence_piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode each document with a SentencePiece model, and report the id count and both SHA-256."""
+    model_file = vocabulary_file(SUBWORD_VOCABULARY, tokenizer_dir)
+    encoded = sentence_pieces.encode(read_corpus_table(spark, data_dir, "documents"), model_file)
+    return sentence_pieces.decode(encoded, model_file).select(
+        "doc_id",
+        (F.length("ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """A row per usable vector and principal component, with its whitened value and the figures of the fit.
+
+    ``deviation`` is null where it exceeds a long, which takes some fifty million distinct vectors of unit length.
+    """
+    vectors = quantise(read_corpus_table(spark, data_dir, "embeddings"))
+    model = Whitening.fit(vectors, components)
+    values = model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("index")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
@@ -122,5 +166,6 @@ def _in_fold(fold: int, of: int) -> Column:
 COMMANDS = {
     "Extracting and scoring": (page_main_texts, quality_scores, document_likelihoods),
     "Finding copies": (deduplicated_lines, simhash_groups, embedding_groups, document_sketches),
-    "Tokens": (byte_bpe_digests, token_file_index, packed_pieces),
+    "Tokens": (byte_bpe_digests, sentence_piece_digests, token_file_index, packed_pieces),
+    "Conversations and embeddings": (repaired_conversations, conversation_faults, whitened_embeddings),
 }
