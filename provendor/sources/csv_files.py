@@ -4,7 +4,7 @@ import operator
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may hold line breaks cannot be split between tasks, so files are kept small.
+# Spark's reader cannot split a file whose fields may hold line breaks between tasks, so files are kept small.
 _ROWS_PER_FILE = 250_000
 
 # Spark's own cast would also read a bare year, a spreadsheet's day number, or a date with any text after it.
@@ -34,10 +34,13 @@ DATE_SPELLING = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _PLAIN_NUMBER = "0.0" + "#" * 340
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as a new folder of CSV files, each with a header. Numbers never use exponent notation."""
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = _ROWS_PER_FILE) -> None:
+    """Write rows as a new folder of CSV files, each with a header. Numbers never use exponent notation.
+
+    With a ``rows_per_file`` of 0, each partition becomes one file however large it is.
+    """
     printed = rows.withColumns({name: _plain_number(rows[name]) for name, kind in rows.dtypes if kind == "double"})
-    printed.write.options(**_DIALECT, dateFormat="yyyy-MM-dd", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    printed.write.options(**_DIALECT, dateFormat="yyyy-MM-dd", maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def _plain_number(value: Column) -> Column:
@@ -53,7 +56,8 @@ def read_csv(
     """Read a CSV file or folder into the declared columns and types, matching columns by header name.
 
     Absent columns take their defaults and unreadable values become null; with ``strict`` an unreadable date fails the
-    query instead. A missing path is an error unless it is ``optional``, which gives an empty table.
+    query instead. A missing path is an error unless it is ``optional``, which gives an empty table. A file whose header
+    names no declared column is an error, since all its values would be lost. An empty file has no rows.
     """
     if not files.exists(spark, path):
         if optional:
@@ -66,17 +70,20 @@ def read_csv_files(spark: SparkSession, paths: list[str], spec: TableSpec, stric
     """Like ``read_csv``, for several paths that exist. Each file's columns follow its own header."""
 
     def read_alike(alike: list[str]) -> DataFrame:
-        raw = apply_defaults(spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(alike), spec)
-        dated = coerce_dates(raw, spec.columns_of("date"), strict)
+        raw = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(alike)
+        if raw.columns and spec.columns.keys().isdisjoint(raw.columns):
+            raise ValueError(f"The header of {unquote(raw.inputFiles()[0])} names no column of {spec.name}")
+        dated = coerce_dates(apply_defaults(raw, spec), spec.columns_of("date"), strict)
         return dated.select(*(F.col(name).try_cast(kind) for name, kind in spec.columns.items()))
 
     return reduce(DataFrame.union, map(read_alike, _grouped_by_header(spark, paths, spec)))
 
 
 def _grouped_by_header(spark: SparkSession, paths: list[str], spec: TableSpec) -> list[list[str]]:
-    """The files that name any declared column, by header. Tasks find the headers, and return one row per file."""
+    """All files, by header. Tasks find the headers, and return one row per file. A file without one stands alone."""
     lines = spark.read.text(paths)
-    if len(lines.inputFiles()) < 2:
+    ungrouped = {urlsplit(uri)[1:]: unquote(uri) for uri in lines.inputFiles()}
+    if len(ungrouped) < 2:
         return [paths]
     # A line that names no column is no header. Leaving it out spares nearly all records the aggregation.
     names_a_column = reduce(operator.or_, map(F.col("value").contains, spec.columns))
@@ -84,8 +91,8 @@ def _grouped_by_header(spark: SparkSession, paths: list[str], spec: TableSpec) -
     numbered = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
     groups = defaultdict(list)
     for path, header in numbered.groupBy("file_path").agg(F.min_by("value", "line")).collect():
-        groups[header].append(unquote(path))
-    return list(groups.values()) or [paths]
+        groups[header].append(ungrouped.pop(urlsplit(path)[1:]))
+    return [*groups.values(), *([path] for path in ungrouped.values())]
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:

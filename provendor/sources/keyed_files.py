@@ -15,16 +15,21 @@ _LISTED_KEYS = 100
 _KEYS_PER_LIST = 10
 
 
-def write_sorted(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Write rows with each file in key order. This needs no shuffle."""
-    rows.sortWithinPartitions(*keys).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+def write_sorted(rows: DataFrame, path: str, keys: Sequence[str], in_ranges: bool = True) -> None:
+    """Write rows with each file in key order.
+
+    ``in_ranges`` also gives each file its own range of keys, so that a key is looked up in one file instead of all.
+    That takes a shuffle, which pays for a large table.
+    """
+    dealt = rows.repartitionByRange(*keys) if in_ranges else rows
+    dealt.sortWithinPartitions(*keys).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
 
 def may_be_among(wanted: DataFrame, key: str) -> Column:
     """A filter that reaches the scan, and passes at least the rows whose ``key`` occurs in ``wanted``.
 
     It names the hundred lowest keys, and passes everything above them if there are more. A small batch thus reads a
-    page per key and file. If ids rise with time, a large batch of recent keys still skips the older part of a table.
+    page per key. If ids rise with time, a large batch of recent keys still skips the older part of a table.
     """
     column = F.col(key)
     lowest = [row[0] for row in wanted.select(key).dropna().distinct().orderBy(key).take(_LISTED_KEYS + 1)]

@@ -56,7 +56,10 @@ class UpsertTable:
             self._write(self._newest_per_key(self._scan(upserts)), on_top_of=[snapshot])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those with a key among ``only``. Later writes do not alter the returned frame."""
+        """The current rows, or those that match the keys, or just the leading keys, of ``only``.
+
+        Later writes do not alter the returned frame.
+        """
         parts = self.parts()
         if not parts:
             return self.spec.empty(self.spark)
@@ -71,7 +74,8 @@ class UpsertTable:
     def _write(self, rows: DataFrame, on_top_of: list[int]) -> list[int]:
         with new_version(self.spark, self.folder) as version:
             part = version_number(version)
-            write_sorted(rows.select(*self.spec.columns, F.lit(part).alias("_part")), self._path(part), self.keys)
+            numbered = rows.select(*self.spec.columns, F.lit(part).alias("_part"))
+            write_sorted(numbered, self._path(part), self.keys, in_ranges=not on_top_of)
             write_document(self.spark, f"{version}/parts.json", [*on_top_of, part])
         return [*on_top_of, part]
 
@@ -81,7 +85,10 @@ class UpsertTable:
 
     def _scan(self, parts: Sequence[int], only: DataFrame | None = None, pruning: Column | None = None) -> DataFrame:
         rows = self.spark.read.schema(f"{self.spec.ddl}, _part int").parquet(*map(self._path, parts))
-        return rows if only is None else rows.where(pruning).join(only.select(*self.keys), self.keys, "left_semi")
+        if only is None:
+            return rows
+        given = [key for key in self.keys if key in only.columns]
+        return rows.where(pruning).join(only.select(*given), given, "left_semi")
 
     def _size(self, part: int) -> int:
         return files.size_in_bytes(self.spark, self._path(part))

@@ -46,6 +46,16 @@ def test_each_file_of_a_folder_follows_its_own_header(spark, tmp_path):
     assert found == {"S1": ("One", 1), "S2": ("Two", 0), "S3": ("name", 1)}
 
 
+@pytest.mark.parametrize("others", [0, 2])
+@pytest.mark.parametrize("records", ["S1,One\nS2,Two\n", "S1,name\n"])
+def test_a_header_that_names_no_column_is_an_error_alone_and_beside_other_files(spark, tmp_path, others, records):
+    (tmp_path / "odd one.csv").write_text(f"SUPPLIER_ID,NAME\n{records}")
+    for number in range(others):
+        (tmp_path / f"{number}.csv").write_text(f"supplier_id,name\nS{number},Fine\n")
+    with pytest.raises(ValueError, match="odd one.csv names no column of suppliers"):
+        read_csv(spark, str(tmp_path), SUPPLIERS)
+
+
 @pytest.mark.parametrize("text", ["2025-02-30", "45123", "2025", "2025-03", "2025-03-04 junk"])
 def test_an_unreadable_date_is_null_unless_strict(spark, tmp_path, text):
     (tmp_path / "communications.csv").write_text(f"comm_id,comm_date\nM1,{text}\nM2,2025-02-28\nM3,\n")

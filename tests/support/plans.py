@@ -17,9 +17,8 @@ def final_plan(rows: DataFrame) -> str:
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of stored rows that the jobs of an action read."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter("recordsRead")
+    before = counter.getCount()
     action()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return counter.getCount() - before

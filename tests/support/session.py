@@ -9,7 +9,7 @@ from provendor.session import build_session
 
 
 def start_session(scratch: Path) -> SparkSession:
-    """A small local session that keeps all its files in ``scratch``."""
+    """A small local session that keeps all its files in ``scratch``. It has the same cores on every machine."""
     settings = {
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -21,7 +21,7 @@ def start_session(scratch: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    spark = build_session("local[*]", settings)
+    spark = build_session(f"local[{os.environ.get('TEST_CORES', 4)}]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
