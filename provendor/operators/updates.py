@@ -31,6 +31,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return changes.groupBy("po_id").agg(winner.alias("winner")).select("po_id", "winner.*")
 
 
+def merged_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every order of either table in its latest state."""
+    latest = latest_updates(updates).select(*orders.columns)
+    return orders.join(latest, "po_id", "left_anti").unionByName(latest)
+
+
 def effective_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The ``latest_updates`` that are newer than the ``stored`` orders, as the rows to store.
 

@@ -7,15 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provendor.operators.validation import RuleCounter
 from provendor.session import run_together
 from provendor.sources.csv_files import read_csv, write_csv
 from provendor.sources.json_files import read_document, write_document
 from provendor.sources.schemas import BASE_TABLES, TableSpec
 from provendor.sources.scratch import output_folder
 from provendor.sources.tables import Tables, read_table, require_tables, write_table
-from provendor.sources.versions import new_version
+from provendor.sources.versions import current_version, new_version
 
 _REPORT_SCHEMA = "table_name string, source_rows bigint, stored_rows bigint, csv_rows bigint, changed_rows bigint"
+_VIOLATIONS_SCHEMA = "table_name string, null_violations map<string, bigint>, domain_violations map<string, bigint>"
 
 
 class _Checksum(NamedTuple):
@@ -28,7 +30,8 @@ class _Checksum(NamedTuple):
 def publish_base_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the six stored tables and their CSV exports, uncleaned, and return the check of what was written.
 
-    All twelve copies come into force together, and only if they read back as their sources.
+    All twelve copies come into force together, and only if they read back as their sources. Rule violations are
+    counted as the rows are written; ``published_violations`` returns them.
     """
     require_tables(spark, data_dir, BASE_TABLES)
     tables = Tables.read(spark, data_dir)
@@ -40,11 +43,18 @@ def publish_base_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     return read_document(spark, f"{version}/verification.json", _REPORT_SCHEMA)
 
 
+def published_violations(spark: SparkSession, published_dir: str) -> DataFrame:
+    """The null and domain violations of the published tables per column, without reading the tables."""
+    report = read_document(spark, f"{current_version(spark, published_dir)}/verification.json", _VIOLATIONS_SCHEMA)
+    by_rule = report.unpivot("table_name", None, "rule", "counts")
+    return by_rule.select("table_name", "rule", F.explode("counts").alias("column_name", "violations"))
+
+
 def _publish(source: DataFrame, spec: TableSpec, version: str) -> dict:
-    spark, csv_path = source.sparkSession, f"{version}/{spec.name}.csv"
+    spark, csv_path, counter = source.sparkSession, f"{version}/{spec.name}.csv", RuleCounter(spec)
 
     def store() -> _Checksum:
-        write_table(source, version, spec)
+        write_table(counter.watch(source), version, spec)
         return _checksum(read_table(spark, version, spec))
 
     def export() -> _Checksum:
@@ -52,6 +62,7 @@ def _publish(source: DataFrame, spec: TableSpec, version: str) -> dict:
         return _checksum(read_csv(spark, csv_path, spec))
 
     exported, stored, original = run_together(spark, [export, store, partial(_checksum, source)])
+    counts = counter.counts()
     return {
         "table_name": spec.name,
         "source_rows": original.rows,
@@ -59,6 +70,8 @@ def _publish(source: DataFrame, spec: TableSpec, version: str) -> dict:
         "csv_rows": exported.rows,
         "changed_rows": 0 if exported == original else _count_changed(source, read_csv(spark, csv_path, spec)),
         "is_faithful": original == stored == exported,
+        "null_violations": counts.nulls,
+        "domain_violations": counts.breaches,
     }
 
 

@@ -5,8 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from provendor.operators.filters import ALL, filter_communications, filter_orders
+from provendor.operators.filters import ALL, filter_orders
 from provendor.operators.joins import inspections_with_orders
+from provendor.sources.schemas import COMMUNICATIONS, ORDERS
 from provendor.sources.tables import Tables
 
 # Nothing reads the clock, so that any run can be repeated.
@@ -24,11 +25,11 @@ class Scope:
 
     def orders(self, tables: Tables) -> DataFrame:
         """Orders placed in the range and in the category."""
-        return filter_orders(tables.orders, self.start, self.end, self.category)
+        return filter_orders(self.orders_of_any_category(tables), category=self.category)
 
     def orders_of_any_category(self, tables: Tables) -> DataFrame:
         """Orders placed in the range, for the reports that compare categories or follow single suppliers."""
-        return filter_orders(tables.orders, self.start, self.end)
+        return tables.dated(ORDERS, self.start, self.end)
 
     def inspections(self, tables: Tables) -> DataFrame:
         """Inspections of the orders in scope, whenever they took place."""
@@ -36,7 +37,7 @@ class Scope:
 
     def communications(self, tables: Tables) -> DataFrame:
         """Contacts made in the range. They have no category."""
-        return filter_communications(tables.communications, self.start, self.end)
+        return tables.dated(COMMUNICATIONS, self.start, self.end)
 
     def closed_range(self) -> tuple[date, date]:
         """Both bounds, for the reports that give a row for every day or month between them."""

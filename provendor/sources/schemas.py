@@ -17,7 +17,7 @@ CATEGORIES = ("Raw Materials", "Packaging", "Electronics", "Logistics", "MRO")
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name, its column types with the key first, and its declared rules."""
+    """A table's name, its column types with the key first, its declared rules, and the column that dates a row."""
 
     name: str
     columns: Mapping[str, str]
@@ -26,6 +26,7 @@ class TableSpec:
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     parent: TableSpec | None = None
+    dated_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -86,6 +87,7 @@ ORDERS = TableSpec(
     allowed={"status": ("Pending", "Delivered", "Delayed", "Cancelled")},
     defaults={"unit": "units"},
     parent=SUPPLIERS,
+    dated_by="order_date",
 )
 
 RECEIPTS = TableSpec(
@@ -102,6 +104,7 @@ RECEIPTS = TableSpec(
     required=("po_id", "received_date", "received_quantity", "condition"),
     allowed={"condition": ("Accepted", "Rejected", "Partial")},
     parent=ORDERS,
+    dated_by="received_date",
 )
 
 INSPECTIONS = TableSpec(
@@ -120,6 +123,7 @@ INSPECTIONS = TableSpec(
     allowed={"inspection_result": ("Pass", "Fail", "Conditional")},
     ranges={"defect_rate_pct": (0, 100)},
     parent=RECEIPTS,
+    dated_by="inspection_date",
 )
 
 COMMUNICATIONS = TableSpec(
@@ -142,6 +146,7 @@ COMMUNICATIONS = TableSpec(
     },
     defaults={"priority": "Normal", "resolved": "No"},
     parent=SUPPLIERS,
+    dated_by="comm_date",
 )
 
 CONTRACTS = TableSpec(

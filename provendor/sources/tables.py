@@ -1,19 +1,23 @@
 """Finding and reading tables in a data folder.
 
 A data folder holds each table as ``NAME.parquet`` or ``NAME.csv``, either a file or a folder of files. The output
-folder of a job can be used as well; its version in force is read.
+folder of a job can be used as well; its version in force is read. Tables that were stored by month or in buckets are
+recognised as such.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from provendor.sources import files, schemas
+from provendor.sources.bucketed import is_bucketed, read_bucketed
 from provendor.sources.csv_files import read_csv_files
 from provendor.sources.json_files import load_document, write_document
+from provendor.sources.monthly import MONTH, in_range
 from provendor.sources.schemas import TableSpec
 from provendor.sources.versions import find_current, new_version
 
@@ -47,7 +51,14 @@ def read_table(
     """Scan a table with its declared schema. ``optional`` and ``strict`` mean the same as for ``read_csv``."""
     if optional and find_table(spark, folder, spec) is None:
         return spec.empty(spark)
+    rows = _as_stored(spark, folder, spec, strict)
+    return rows.drop(MONTH) if spec.dated_by else rows
+
+
+def _as_stored(spark: SparkSession, folder: str, spec: TableSpec, strict: bool) -> DataFrame:
     (path,) = require_tables(spark, folder, [spec])
+    if is_bucketed(spark, path):
+        return read_bucketed(spark, path, spec)
     return read_files(spark, path, [path], spec, strict)
 
 
@@ -75,10 +86,14 @@ class Tables:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, strict: bool = False) -> Tables:
         """The tables of a data folder. For a job's output folder, all come from the version now in force."""
-        return cls(partial(read_table, spark, pin_version(spark, folder), strict=strict))
+        return cls(partial(_as_stored, spark, pin_version(spark, folder), strict=strict))
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
-        return self._open(spec)
+        return self._open(spec).drop(MONTH)
+
+    def dated(self, spec: TableSpec, start: date | None, end: date | None) -> DataFrame:
+        """The rows dated from ``start`` to ``end``. Of a table that is stored by month, only those months are read."""
+        return in_range(self._open(spec), spec, start, end).drop(MONTH)
 
     @property
     def suppliers(self) -> DataFrame:

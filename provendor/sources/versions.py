@@ -29,14 +29,19 @@ def mark_complete(spark: SparkSession, version: str) -> None:
     files.create_file(spark, f"{version}/{_MARKER}")
 
 
+def all_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the versions, complete or not, oldest first."""
+    return [f"{folder}/{name}" for name in files.list_names(spark, folder, _VERSION_NAME)]
+
+
 def find_latest(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest version, complete or not."""
-    return next(_newest_first(spark, folder), None)
+    return max(all_versions(spark, folder), default=None)
 
 
 def find_current(spark: SparkSession, folder: str) -> str | None:
     """The path of the version in force, if anything was published."""
-    return next((version for version in _newest_first(spark, folder) if is_complete(spark, version)), None)
+    return next((version for version in reversed(all_versions(spark, folder)) if is_complete(spark, version)), None)
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
@@ -70,7 +75,3 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     yield version
     mark_complete(spark, version)
     _log.info("Published %s", version)
-
-
-def _newest_first(spark: SparkSession, folder: str) -> Iterator[str]:
-    return (f"{folder}/{name}" for name in reversed(files.list_names(spark, folder, _VERSION_NAME)))

@@ -28,6 +28,7 @@ from tests.support.rows import (
     values,
     write_folder,
 )
+from tests.support.scratch import new_scratch
 from tests.support.stops import stopped_at
 
 
@@ -38,6 +39,10 @@ def test_publishing_again_after_a_stop_gives_whole_tables_that_other_tools_can_r
     publishing.publish_base_tables(spark, messy_dir, out)
     for spec in BASE_TABLES:
         assert_same_rows(read_table(spark, out, spec), read_table(spark, messy_dir, spec))
+    counted = publishing.published_violations(spark, out)
+    for rule, check in {"null_violations": "check_required_values", "domain_violations": "check_value_domains"}.items():
+        found = counted.where(counted.rule == rule).drop("rule")
+        assert_same_rows(found, defined(check, messy_dir).select(found.columns))
     subjects = []
     for path in Path(current_version(spark, out)).glob("communications.csv/*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
@@ -101,6 +106,22 @@ def test_a_folder_of_csv_files_loads_whatever_their_columns_and_line_ends(spark,
     assert origins == {"malformed": "a", "duplicate": "b", "unreadable": "b"}
 
 
+def test_rejected_records_of_a_file_in_many_splits_are_located(spark, tmp_path, out, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    # The faulty records are made up for the test.
+    name = "S9,Inside,MRO,X\n" * 200
+    records = [f'S1,"{name}",MRO,X', "", 'S2,"Open,MRO,X', "S1,Again,MRO,X", ",Keyless,MRO,X", "S3,C,MRO,X"]
+    for spec in BASE_TABLES:
+        lines = [",".join([spec.key, *spec.required]), *(records if spec is SUPPLIERS else ())]
+        (tmp_path / f"{spec.name}.csv").write_text("\n".join(lines))
+    with new_scratch(spark) as left:
+        rejected = loading.load_large_csv_files(spark, str(tmp_path), out)
+    assert not left
+    located = values(rejected, "record_number", "line_number", "record_key", "outcome")
+    assert located == [(2, 204, None, "malformed"), (3, 205, "S1", "duplicate"), (4, 206, None, "missing")]
+    assert keyed(read_table(spark, out, SUPPLIERS), "supplier_id", "name") == {"S1": name, "S3": "C"}
+
+
 def test_published_csv_files_load_as_they_are(spark, messy_dir, messy_rows, out):
     publishing.publish_base_tables(spark, messy_dir, out)
     summary = loading.load_csv_folder(spark, out)
