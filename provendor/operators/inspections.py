@@ -6,10 +6,11 @@ Every function here takes ``traced`` inspections, the result of ``joins.inspecti
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from provendor.functions.arithmetic import exact_mean, exact_sum, percent, zero_if_tiny
+from provendor.functions.arithmetic import exact_mean, exact_sum, percent, round_half_even, zero_if_tiny
 from provendor.functions.measures import delay_days, is_failed, month_of
 from provendor.operators.filters import having
 from provendor.operators.ranking import with_share
+from provendor.operators.trends import mann_kendall, with_q_values
 from provendor.sources.scratch import stage
 
 # Defect rates in percent above which a lot is no longer acceptable, and critical.
@@ -127,14 +128,15 @@ def defect_by_category(traced: DataFrame) -> DataFrame:
     )
 
 
+def monthly_defect_rates(traced: DataFrame) -> DataFrame:
+    """Each supplier's mean defect ``rate`` in every month in which it had an inspection."""
+    rated = having(traced, "supplier_id", "inspection_date", "defect_rate_pct")
+    return rated.groupBy("supplier_id", month_of("inspection_date")).agg(exact_mean("defect_rate_pct").alias("rate"))
+
+
 def supplier_defect_trend(traced: DataFrame) -> DataFrame:
     """A least-squares line through each supplier's monthly mean defect rates; the slope is in points per month."""
-    points = (
-        having(traced, "supplier_id", "inspection_date", "defect_rate_pct")
-        .groupBy("supplier_id", month_of("inspection_date"))
-        .agg(exact_mean("defect_rate_pct").alias("rate"))
-        .withColumn("position", 12 * F.year("month") + F.month("month"))
-    )
+    points = monthly_defect_rates(traced).withColumn("position", 12 * F.year("month") + F.month("month"))
     rate_varies = F.max("rate") - F.min("rate") > 1e-9
     trends = points.groupBy("supplier_id").agg(
         F.count("*").cast("int").alias("month_count"),
@@ -146,6 +148,19 @@ def supplier_defect_trend(traced: DataFrame) -> DataFrame:
     return trends.where("month_count >= 2")
 
 
+def defect_trend_significance(traced: DataFrame, min_months: int = 12, false_discoveries: float = 0.05) -> DataFrame:
+    """A rank test of each supplier's monthly defect rates, at two decimals, with a verdict in ``trend``.
+
+    Among thousands of suppliers, many show a trend by chance. The verdict is therefore Unclear except for a set of which
+    at most the share ``false_discoveries`` is expected to be chance.
+    """
+    points = monthly_defect_rates(traced).withColumn("rate", round_half_even("rate", 2))
+    tests = with_q_values(mann_kendall(points, "supplier_id", "month", "rate", min_months), "supplier_id")
+    direction = F.when(F.col("s_statistic") < 0, "Improving").otherwise("Worsening")
+    trend = F.when(F.col("q_value") > false_discoveries, "Unclear").otherwise(direction)
+    return tests.withColumnRenamed("points", "month_count").withColumn("trend", trend)
+
+
 def defect_type_shift(traced: DataFrame) -> DataFrame:
     """Each defect type's share of a category's typed inspections in a quarter, beside its share a quarter earlier.
 

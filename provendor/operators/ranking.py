@@ -4,6 +4,9 @@ A window without partitions would pull every row into one task. Here rows are in
 handled on its own, and only one total per range is gathered to continue the numbering across ranges.
 """
 
+import math
+import operator
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +30,7 @@ def with_share(counts: DataFrame, column: str) -> DataFrame:
 
 
 def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort rows into ranges for ``with_place`` and ``with_running_sum``. The order must have no ties.
+    """Sort rows into ranges for ``with_place`` and the running figures. The order must have no ties.
 
     The checkpoint fixes the ranges, which Spark picks by sampling, so that later passes and retried tasks agree.
     """
@@ -41,10 +44,14 @@ def with_place(ordered: DataFrame, name: str = "place") -> DataFrame:
 
 def with_running_sum(ordered: DataFrame, column: str, name: str) -> DataFrame:
     """Add the sum of a whole-number ``column`` up to each row of the result of ``in_order``."""
-    position = {"_range": F.spark_partition_id(), "_row": _row_in_range()}
-    located = ordered.withColumns({**position, "_before": _before_range(ordered, F.sum(column))})
-    so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return located.select(*ordered.columns, (F.col("_before") + F.sum(column).over(so_far)).alias(name))
+    located = _located(ordered, _before_range(ordered, F.sum(column)))
+    return located.select(*ordered.columns, (F.col("_before") + _so_far(F.sum(column))).alias(name))
+
+
+def with_running_min(ordered: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the least value of a double ``column`` up to each row of the result of ``in_order``."""
+    located = _located(ordered, _before_range(ordered, F.min(column), min, math.inf))
+    return located.select(*ordered.columns, F.least("_before", _so_far(F.min(column))).alias(name))
 
 
 def exact_quantile(rows: DataFrame, column: str, size: int, share: float) -> float:
@@ -68,8 +75,19 @@ def _row_in_range() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
-def _before_range(ordered: DataFrame, aggregate: Column) -> Column:
+def _before_range(
+    ordered: DataFrame, aggregate: Column, combine: Callable = operator.add, neutral: float = 0
+) -> Column:
     """The total of ``aggregate`` over all ranges before the row's own."""
-    totals = dict(ordered.groupBy(F.spark_partition_id()).agg(aggregate).collect())
-    offsets = accumulate((totals.get(index) or 0 for index in range(max(totals, default=0))), initial=0)
-    return F.get(F.lit(list(offsets)), F.spark_partition_id())
+    totals = dict(ordered.groupBy(F.spark_partition_id()).agg(F.coalesce(aggregate, F.lit(neutral))).collect())
+    earlier = (totals.get(index, neutral) for index in range(max(totals, default=0)))
+    return F.get(F.lit(list(accumulate(earlier, combine, initial=neutral))), F.spark_partition_id())
+
+
+def _located(ordered: DataFrame, before: Column) -> DataFrame:
+    return ordered.withColumns({"_range": F.spark_partition_id(), "_row": _row_in_range(), "_before": before})
+
+
+def _so_far(aggregate: Column) -> Column:
+    in_range = Window.partitionBy("_range").orderBy("_row")
+    return aggregate.over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))

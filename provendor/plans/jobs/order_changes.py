@@ -1,10 +1,14 @@
-"""Keeping the stored orders up to date from the feed of order changes."""
+"""Keeping the stored orders, and their history, up to date from the feed of order changes."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provendor.operators.filters import having
+from provendor.operators.order_history import ORDER_HISTORY, ORDER_STATES, STATE_KEY, first_states, orders_at, restated
 from provendor.operators.updates import STORED_ORDERS, as_stored, effective_changes, latest_updates
 from provendor.sources.schemas import ORDER_UPDATES
-from provendor.sources.scratch import output_folder
+from provendor.sources.scratch import output_folder, scratch_scope
 from provendor.sources.tables import Tables, read_table
 from provendor.sources.upserts import UpsertTable
 
@@ -30,6 +34,27 @@ class OrderStore(UpsertTable):
         self.upsert(self.changes_in(updates))
 
 
+class HistoryStore(UpsertTable):
+    """Every state of every order. Applying changes reads and writes only the orders that they concern."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, ORDER_STATES, STATE_KEY)
+
+    def start_from(self, orders: DataFrame) -> None:
+        """Store ``orders`` as first versions, unless an earlier run has already started the history."""
+        if not self.exists():
+            self.replace(first_states(orders))
+
+    def apply(self, updates: DataFrame) -> None:
+        """Give each change its place among the stored versions. Batches may come in any order, and more than once."""
+        with scratch_scope():
+            self.upsert(restated(self.read(only=updates.select("po_id").distinct()), updates))
+
+    def versions(self) -> DataFrame:
+        """The states that differ from the one before."""
+        return having(self.read(), "version").select(*ORDER_HISTORY.columns)
+
+
 def merge_order_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert ``order_updates`` into the stored orders, which start as ``purchase_orders``, and return the table."""
     updates = read_table(spark, data_dir, ORDER_UPDATES)
@@ -37,3 +62,23 @@ def merge_order_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     store.start_from(Tables.read(spark, data_dir).orders)
     store.apply(updates)
     return store.read().drop("last_changed_at")
+
+
+def order_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add ``order_updates`` to the stored history of the orders, and return every version with what it changed.
+
+    The history starts as ``purchase_orders``. A change that arrives late renumbers the versions after it.
+    """
+    updates = read_table(spark, data_dir, ORDER_UPDATES)
+    store = HistoryStore(spark, output_folder(spark, output_dir))
+    store.start_from(Tables.read(spark, data_dir).orders)
+    store.apply(updates)
+    return store.versions()
+
+
+def orders_as_of(spark: SparkSession, history_dir: str, moment: datetime) -> DataFrame:
+    """The orders of a stored history as they stood at a moment, which is in UTC unless it names a zone."""
+    store = HistoryStore(spark, history_dir)
+    if not store.exists():
+        raise FileNotFoundError(f"No order history in {history_dir}")
+    return orders_at(store.versions(), moment.replace(tzinfo=moment.tzinfo or UTC))

@@ -1,15 +1,16 @@
 """Reports on lead times, and the inputs of the lead-time models."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from provendor.models import order_features
-from provendor.operators import lead_times
+from provendor.operators import lead_times, stock, survival
 from provendor.operators.filters import ALL
 from provendor.operators.totals import order_totals
-from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, Scope
-from provendor.sources.schemas import CATEGORIES
+from provendor.plans.scope import ALL_HISTORY, DEFAULT_SCOPE, DEFAULT_TODAY, Scope
+from provendor.sources.schemas import CATEGORIES, ORDERS
 from provendor.sources.tables import Tables
 
 
@@ -68,3 +69,20 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_features.with_prior_history(Tables.read(spark, data_dir).orders).select(
         "po_id", "supplier_id", "order_date", "prior_orders", "prior_avg_lead_time", "prior_delay_rate", "lead_time"
     )
+
+
+def lead_time_survival(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
+    """Each supplier's chance that an order is still undelivered after so many days, counting open orders too."""
+    return survival.lead_time_survival(scope.orders(Tables.read(spark, data_dir)), scope.today)
+
+
+def material_reorder_points(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = DEFAULT_TODAY,
+    days: int = 365,
+    service_factor: float = stock.SERVICE_FACTOR,
+) -> DataFrame:
+    """Each material's safety stock and reorder point, and how much of the stock unpredictable deliveries cause."""
+    recent = Tables.read(spark, data_dir).dated(ORDERS, today - timedelta(days=days), today)
+    return stock.reorder_points(recent, today, days, service_factor)

@@ -48,6 +48,18 @@ def supplier_defect_trend(spark: SparkSession, data_dir: str, scope: Scope = ALL
     return inspections.supplier_defect_trend(scope.inspections(Tables.read(spark, data_dir)))
 
 
+def defect_trend_significance(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = ALL_HISTORY,
+    min_months: int = 12,
+    false_discoveries: float = 0.05,
+) -> DataFrame:
+    """Which suppliers' defect rates really improve or worsen, with few false discoveries among all those tested."""
+    traced = scope.inspections(Tables.read(spark, data_dir))
+    return inspections.defect_trend_significance(traced, min_months, false_discoveries)
+
+
 def defect_type_shift(spark: SparkSession, data_dir: str, scope: Scope = ALL_HISTORY) -> DataFrame:
     """How the mix of defect types moves from quarter to quarter in each category."""
     return inspections.defect_type_shift(scope.inspections(Tables.read(spark, data_dir)))
