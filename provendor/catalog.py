@@ -5,12 +5,14 @@ from provendor.plans.jobs import (
     dashboard,
     end_to_end,
     forecasting,
+    layouts,
     lead_time_training,
     loading,
     model_refresh,
     monitoring,
     order_changes,
     publishing,
+    republishing,
     risk_classification,
     risk_refresh,
     serving,
@@ -64,6 +66,8 @@ REPORTS = {
         lead_times.monthly_lead_time_series,
         lead_times.lead_time_features,
         lead_times.point_in_time_features,
+        lead_times.lead_time_survival,
+        lead_times.material_reorder_points,
     ),
     "Quality": (
         quality.defect_vs_delay,
@@ -73,6 +77,7 @@ REPORTS = {
         quality.defect_by_category,
         quality.supplier_rejection_rate,
         quality.supplier_defect_trend,
+        quality.defect_trend_significance,
         quality.defect_type_shift,
         quality.receipt_anomaly_features,
     ),
@@ -110,8 +115,13 @@ JOBS = {
     "Loading and publishing": (
         loading.load_csv_exports,
         loading.load_csv_folder,
+        loading.load_large_csv_files,
         publishing.publish_base_tables,
+        layouts.publish_monthly_archive,
+        layouts.publish_bucketed_tables,
+        republishing.republish_with_retention,
         order_changes.merge_order_updates,
+        order_changes.order_change_history,
         risk_refresh.incremental_risk_refresh,
         monitoring.sync_alert_tickets,
         dashboard.refresh_dashboard,
@@ -129,6 +139,7 @@ JOBS = {
         forecasting.forecast_top_suppliers,
         forecasting.forecast_all_suppliers,
         forecasting.forecast_backtest,
+        forecasting.calibrate_forecast_bounds,
         risk_classification.classify_supplier_risk,
         risk_classification.risk_classifier_report,
         anomaly_detection.detect_receipt_anomalies,
@@ -158,6 +169,11 @@ LOOKUPS = {
         model_refresh.published_metrics,
         serving.published_forecasts,
         serving.serve_portfolio_summary,
+        forecasting.published_calibration,
+        publishing.published_violations,
+        republishing.retained_scores,
+        republishing.removable_versions,
+        order_changes.orders_as_of,
     ),
 }
 

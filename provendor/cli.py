@@ -7,7 +7,7 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,7 @@ from provendor.sources.csv_files import write_csv
 from provendor.sources.json_files import write_records
 
 _WRITERS = {"parquet": lambda rows, path: rows.write.parquet(path), "csv": write_csv, "json": write_records}
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, object: str}
 
 Topics = Mapping[str, Sequence[Callable[..., DataFrame]]]
 
@@ -102,8 +103,8 @@ def _option(kind: type, default: object) -> dict:
     if kind is bool:
         return {**option, "action": argparse.BooleanOptionalAction}
     if typing.get_origin(kind) is Sequence:
-        return {**option, "nargs": "*"}
-    return {**option, "type": date.fromisoformat if kind is date else kind}
+        option, (kind,) = {**option, "nargs": "*"}, typing.get_args(kind)
+    return {**option, "type": _READERS.get(kind, kind)}
 
 
 def _argument(parameter: inspect.Parameter, options: argparse.Namespace) -> object:

@@ -24,7 +24,7 @@ from provendor.plans.scope import DEFAULT_SCOPE, Scope
 from provendor.session import run_together
 from provendor.sources.json_files import read_document, write_document
 from provendor.sources.schemas import ANOMALY_FLAGS, BASE_TABLES, FORECASTS, TableSpec
-from provendor.sources.scratch import output_folder, stage
+from provendor.sources.scratch import output_folder, releases_scratch, stage
 from provendor.sources.tables import Tables, pin_version, read_table, require_tables
 from provendor.sources.versions import current_version, new_version
 
@@ -34,6 +34,7 @@ MODEL_PANELS = ("lead_time_forecast", "top_anomalies")
 Panels = dict[str, Callable[[], DataFrame]]
 
 
+@releases_scratch
 def refresh_dashboard(
     spark: SparkSession,
     data_dir: str,

@@ -9,10 +9,11 @@ from provendor.plans.jobs.model_refresh import refresh_model_outputs
 from provendor.plans.jobs.runs import resumable_run
 from provendor.plans.scope import DEFAULT_SCOPE, Scope
 from provendor.sources.schemas import EXPORT_LINES
-from provendor.sources.scratch import output_folder
+from provendor.sources.scratch import output_folder, releases_scratch
 from provendor.sources.tables import require_tables
 
 
+@releases_scratch
 def exports_to_dashboard(
     spark: SparkSession,
     data_dir: str,

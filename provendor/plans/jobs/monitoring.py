@@ -8,7 +8,7 @@ from provendor.models.drift import DRIFT_REPORT, dated_features, feature_drift
 from provendor.operators.alerts import TICKET_KEY, TICKETS, current_alerts, ticket_changes
 from provendor.operators.risk import DEFAULT_POLICY, RiskPolicy
 from provendor.plans.scope import DEFAULT_TODAY
-from provendor.sources.scratch import output_folder
+from provendor.sources.scratch import output_folder, releases_scratch
 from provendor.sources.tables import Tables, read_table, write_table
 from provendor.sources.upserts import UpsertTable
 from provendor.sources.versions import new_version
@@ -37,6 +37,7 @@ def sync_tickets(
     return tickets.read()
 
 
+@releases_scratch
 def monitor_feature_drift(
     spark: SparkSession,
     data_dir: str,

@@ -16,7 +16,7 @@ from provendor.session import run_together
 from provendor.sources.csv_files import read_csv, write_csv
 from provendor.sources.json_files import read_document, read_records, write_document, write_records
 from provendor.sources.schemas import ANOMALY_FLAGS, FORECASTS, ORDERS, RISK_SCORES, SUPPLIERS, TableSpec
-from provendor.sources.scratch import output_folder
+from provendor.sources.scratch import output_folder, releases_scratch
 from provendor.sources.tables import pin_version, read_table
 from provendor.sources.versions import new_version
 
@@ -25,6 +25,7 @@ MAX_ROWS = 100
 _PORTFOLIO_FILES = (SUPPLIERS, ORDERS, ANOMALY_FLAGS)
 
 
+@releases_scratch
 def reload_portfolio_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +55,7 @@ def serve_portfolio_summary(spark: SparkSession, csv_dir: str, output_dir: str |
     return read_document(spark, f"{version}/summary.json", summary.schema.toDDL())
 
 
+@releases_scratch
 def top_risk_suppliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, k: int = 10
 ) -> DataFrame:

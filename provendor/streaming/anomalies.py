@@ -14,7 +14,7 @@ from provendor.plans.reports.quality import receipt_anomaly_features
 from provendor.session import run_together
 from provendor.sources.keyed_files import may_be_among, write_sorted
 from provendor.sources.schemas import ANOMALY_FLAGS, INSPECTIONS, ORDERS, RECEIPTS, SUPPLIERS, TableSpec
-from provendor.sources.scratch import cached, output_folder
+from provendor.sources.scratch import cached, output_folder, releases_scratch
 from provendor.sources.tables import Tables, derived_version, pin_version
 from provendor.sources.upserts import UpsertTable
 from provendor.sources.versions import current_version, find_current, new_version
@@ -29,6 +29,7 @@ UNTRACED_INSPECTIONS = TableSpec(
 )
 
 
+@releases_scratch
 def stream_anomaly_scoring(
     spark: SparkSession,
     data_dir: str,
