@@ -7,6 +7,7 @@ from typing import Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -66,15 +67,16 @@ def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def squeezed(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers in little more than their entropy: bytes of equal weight are compressed together."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return pa.compress(planes, "zstd", asbytes=True)
+    """An array in little more than its entropy, for a shuffle. Bytes of equal weight are compressed together."""
+    planes = np.ascontiguousarray(numbers).reshape(-1, 1).view(np.uint8).T.tobytes()
+    return len(planes).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def unsqueezed(data: bytes | pa.Buffer, count: int) -> np.ndarray:
-    """The ``count`` numbers that were ``squeezed``."""
-    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd"), np.uint8).reshape(4, count)
-    return np.stack(planes, axis=1).view("<u4").ravel()
+def unsqueezed(data: bytes, kind: DTypeLike) -> np.ndarray:
+    """The numbers of a given type that were ``squeezed``, in one dimension."""
+    planes = np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd"), np.uint8)
+    width = np.dtype(kind).itemsize
+    return planes.reshape(width, len(planes) // width).T.ravel().view(kind)
 
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:

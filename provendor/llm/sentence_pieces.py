@@ -5,8 +5,9 @@ which is a run of markers and the word that follows, therefore has the same ids
 of the whole corpus is segmented once, and its ids are joined back by position.
 
 A row per word would be many times larger than the texts. So they are cut into blocks of a few MB, each of which lists
-its distinct chunks once and notes for every position which of them stands there. Only those lists take part in the
-join, where even the commonest word has just one row per block.
+its distinct chunks once and has a layout that tells which of them stands at every position. The table is divided into
+shards by hash. A block sends each shard its part of the list as one compressed row, and gets their ids back in the same
+order. Even the commonest word thus travels only once per block.
 """
 
 import re
@@ -15,12 +16,13 @@ from contextlib import suppress
 from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from provendor.llm.batches import (
@@ -38,7 +40,6 @@ from provendor.llm.batches import (
     use_small_batches,
 )
 from provendor.llm.tokenizing import PACKED_ID
-from provendor.operators.joins import stacked
 from provendor.sources.scratch import releases_scratch, stage
 
 MARKER = "▁"
@@ -46,7 +47,15 @@ MARKER = "▁"
 # Appended to a model, this protobuf record clears its character map, dummy prefix and removal of extra spaces.
 _WITHOUT_NORMALISING = bytes.fromhex("1a06 1200 1800 2000")
 
-_BLOCK = "doc_ids array<long>, sizes array<int>, positions binary, chunks array<binary>"
+_PARTS = "block long, shard int, doc_ids array<long>, data binary"
+_LIST_ORDER = [("home", "ascending"), ("chunk", "ascending")]
+
+# This byte occurs in no UTF-8 text.
+_SEPARATOR = b"\xff"
+
+# With too few shuffle partitions, a shard starts its table anew at this size instead of running out of memory.
+_MAX_TABLE_CHUNKS = 2**20
+
 _BYTES_PER_CALL = 2**20
 
 
@@ -60,19 +69,12 @@ def encode(documents: DataFrame, model_file: str | Path, framed: bool = True, bl
     error. No result depends on ``block_bytes``; a longer text just makes a longer block.
     """
     model = _shared_model(documents.sparkSession, model_file)
-
-    @F.arrow_udf("binary")
-    def segmented(chunks: pa.Array) -> pa.Array:
-        return model.get().segment(chunks)
-
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    cut = texts.mapInArrow(partial(_blocks, model=model, size=block_bytes), _BLOCK)
-    blocks = stage(cut.withColumn("block", F.monotonically_increasing_id()), bulky=True)
-    listed = blocks.select("block", F.posexplode("chunks").alias("slot", "chunk"))
-    table = stage(listed.select("chunk").distinct().withColumn("ids", segmented("chunk")), bulky=True)
-    answers = stage(listed.join(table, "chunk").drop("chunk"), bulky=True)
-    parts = stacked(answers, blocks.drop("chunks")).withColumn("is_layout", F.isnull("slot"))
-    by_block = parts.repartition("block").sortWithinPartitions("block", "is_layout")
+    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = documents.select(documents["doc_id"].cast("long"), "text")
+    parts = stage(texts.mapInArrow(partial(_blocks, model=model, size=block_bytes, shards=shards), _PARTS), bulky=True)
+    lists, layouts = parts.where(parts.shard < shards), parts.where(parts.shard == shards)
+    answers = lists.repartitionById(shards, "shard").mapInArrow(partial(_looked_up, model=model), _PARTS)
+    by_block = answers.union(layouts).repartition("block").sortWithinPartitions("block", "shard")
     return by_block.mapInArrow(partial(_by_position, model=model, framed=framed), "doc_id long, ids binary")
 
 
@@ -82,7 +84,7 @@ def decode(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     Begin and end ids leave no trace, and bytes that form no character become U+FFFD each.
     """
     model = _shared_model(encoded.sparkSession, model_file)
-    ids = encoded.select(F.col("doc_id").cast("long"), "ids")
+    ids = encoded.select(encoded["doc_id"].cast("long"), "ids")
     return ids.mapInArrow(partial(_decoded, model=model), "doc_id long, ids binary, decoded string")
 
 
@@ -163,44 +165,76 @@ def _shared_model(spark: SparkSession, model_file: str | Path) -> PerWorker[Piec
     return PerWorker(spark, PieceModel, definition)
 
 
-def _blocks(batches: Batches, model: PerWorker[PieceModel], size: int) -> Iterator[pa.RecordBatch]:
-    """Frequent chunks get the lowest slots, so that a position takes about 12 bits."""
-    for rows, _ in text_slices(batches, size):
-        parts = (model.get().chunks(texts) for _, texts in text_slices([rows], _BYTES_PER_CALL))
-        chunks, sizes = zip(*parts, strict=True)
+def _blocks(batches: Batches, model: PerWorker[PieceModel], size: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """A row with the list for each shard, and a last row with the layout.
+
+    The layout has the number of chunks of each text, the frequency of each listed chunk, and for each position the rank
+    of its chunk by frequency, which takes about 12 bits.
+    """
+    for block, (rows, _) in enumerate(text_slices(batches, size), TaskContext.get().partitionId() << 32):
+        cut = (model.get().chunks(texts) for _, texts in text_slices([rows], _BYTES_PER_CALL))
+        chunks, sizes = zip(*cut, strict=True)
         coded = pa.concat_arrays(chunks).dictionary_encode()
         codes = coded.indices.to_numpy()
-        by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+        homes = np.fromiter(map(crc32, coded.dictionary.to_pylist()), np.int64) % shards
+        order = pc.sort_indices(pa.table([homes, coded.dictionary], ["home", "chunk"]), _LIST_ORDER).to_numpy()
+        used, counts = np.unique(homes, return_counts=True)
+        lists = pc.binary_join(grouped(coded.dictionary.take(order), counts), _SEPARATOR).to_pylist()
+        frequencies = np.bincount(codes)[order]
+        ranks = np.argsort(order[_by_frequency(frequencies)])
+        layout = np.concatenate([*sizes, frequencies, ranks[codes]]).astype(PACKED_ID)
         yield pa.record_batch(
             {
-                "doc_ids": grouped(rows["doc_id"], [len(rows)]),
-                "sizes": grouped(np.concatenate(sizes).astype(np.int32), [len(rows)]),
-                "positions": [squeezed(np.argsort(by_frequency).astype(np.uint32)[codes])],
-                "chunks": grouped(coded.dictionary.take(by_frequency), [len(by_frequency)]),
+                "block": np.full(len(used) + 1, block),
+                "shard": np.append(used, shards).astype(np.int32),
+                "doc_ids": grouped(rows["doc_id"], [0] * len(used) + [len(rows)]),
+                "data": [*(squeezed(np.frombuffer(listed, np.uint8)) for listed in lists), squeezed(layout)],
             }
         )
 
 
+def _looked_up(batches: Batches, model: PerWorker[PieceModel]) -> Iterator[pa.RecordBatch]:
+    """Answer each list from the shard's table: the number of its chunks, how many ids each has, and the ids."""
+    table: dict[bytes, bytes] = {}
+
+    def answer(listed: bytes) -> bytes:
+        if len(table) > _MAX_TABLE_CHUNKS:
+            table.clear()
+        chunks = unsqueezed(listed, np.uint8).tobytes().split(_SEPARATOR)
+        if new := [chunk for chunk in chunks if chunk not in table]:
+            table.update(zip(new, model.get().segment(pa.array(new)).to_pylist(), strict=True))
+        ids, lengths = raw_bytes(pa.array([table[chunk] for chunk in chunks]))
+        counts = np.append(len(chunks), lengths // PACKED_ID.itemsize).astype(PACKED_ID)
+        return squeezed(np.concatenate([counts, ids.view(PACKED_ID)]))
+
+    for rows in filter(len, batches):
+        yield rows.drop_columns("data").append_column("data", pa.array(map(answer, rows["data"].to_pylist())))
+
+
 def _by_position(batches: Batches, model: PerWorker[PieceModel], framed: bool) -> Iterator[pa.RecordBatch]:
-    """The ids of a block's chunks come first, and then its layout."""
-    ids = pa.array([], pa.binary())
-    for (_, is_layout), run in streamed_groups(batches, ["block", "is_layout"]):
-        if not is_layout:
-            answers = pa.Table.from_batches([rows.select(["slot", "ids"]) for rows in run])
-            ids = answers.sort_by("slot")["ids"].combine_chunks().cast(pa.binary())
-            continue
-        (layout,) = run
-        documents = pa.record_batch({"doc_id": layout["doc_ids"].flatten(), "size": layout["sizes"].flatten()})
-        slots = unsqueezed(layout["positions"][0].as_buffer(), documents["size"].to_numpy().sum())
-        for rows in slices(documents, documents["size"].to_numpy(), _BYTES_PER_CALL // PACKED_ID.itemsize):
-            sizes = rows["size"].to_numpy()
-            own, slots = np.split(slots, [sizes.sum()])
-            joined = pc.binary_join(grouped(ids.take(own), sizes), b"")
+    for _, run in streamed_groups(batches, ["block"]):
+        parts = pa.Table.from_batches(run)
+        *answers, layout = (unsqueezed(data, PACKED_ID) for data in parts["data"].to_pylist())
+        counts, ids = [layout[:0]], [layout[:0]]
+        for answer in answers:
+            counts.append(answer[1 : answer[0] + 1])
+            ids.append(answer[answer[0] + 1 :])
+        listed = as_strings(np.concatenate(ids), PACKED_ID.itemsize * offsets_of(np.concatenate(counts)))
+        doc_ids = parts["doc_ids"][-1].values
+        sizes, frequencies, ranks = np.split(layout, [len(doc_ids), len(doc_ids) + len(listed)])
+        ranked = listed.take(_by_frequency(frequencies))
+        for rows in slices(pa.record_batch({"doc_id": doc_ids, "size": sizes}), sizes, _BYTES_PER_CALL // 8):
+            own, ranks = np.split(ranks, [rows["size"].to_numpy().sum()])
+            joined = pc.binary_join(grouped(ranked.take(own), rows["size"].to_numpy()), b"")
             if framed:
                 joined = pc.binary_join_element_wise(model.get().begin, joined, model.get().end, b"")
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": joined})
 
 
+def _by_frequency(frequencies: np.ndarray) -> np.ndarray:
+    return np.argsort(-frequencies.astype(np.int64), kind="stable")
+
+
 def _decoded(batches: Batches, model: PerWorker[PieceModel]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch, pc.binary_length(batch["ids"]).fill_null(0).to_numpy(), _BYTES_PER_CALL):
