@@ -1,22 +1,33 @@
-"""Deciding whether two lines are a few edits apart. Lines are arrays of code points."""
+"""Deciding whether two lines are a few edits apart, by the banded bit-parallel recurrence (Hyyrö, 2003).
+
+A bit stands for a diagonal of the distance matrix, and a few word operations advance all of them by one column. The
+band is centred between the first diagonal and the last. An alignment that leaves it pays for each diagonal on its way
+out and back, so a band one wider than the edits allowed is exact. Lines are arrays of code points.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+
+from provendor.llm.batches import offsets_of
 
 Bits = int | np.ndarray
 
-# An edit removes at most two adjacent character pairs and adds at most two.
-PARITY_BITS_PER_EDIT = 4
+# So many bits are left of a word that is read from a byte and shifted to any bit of it.
+_WORD_WIDTH = 57
+_WORD = 2**_WORD_WIDTH - 1
+_BAND_WORDS = (1, 2, 4, 12)
 
-_COLUMNS_PER_BLOCK = 256
+# Python's integers are hardly slower at this width than at any smaller one.
+_FIRST_WIDTH = 256
 
-# This many diagonals on either side of the main one fit a machine word.
-_WORD_REACH = 31
+_COLUMNS_PER_BLOCK = 256
+_COLUMNS_PER_STEP = 32
+_DIGIT_BITS = 7
+_SKETCH_LOT = 2**19
 
-# Longer lines are too few to share the cost of a step over many pairs.
-_MAX_SHARED_COLUMNS = 1500
+# Fewer pairs do not repay the cost of a step over arrays, and more words fall out of the processor's cache.
+_MIN_PAIRS, _MAX_WORDS = 12, 2048
 
 
 def code_points(line: str) -> np.ndarray:
@@ -24,91 +35,172 @@ def code_points(line: str) -> np.ndarray:
     return np.frombuffer(line.encode("utf-32-le"), "<u4")
 
 
-def pair_parity(line: np.ndarray) -> np.ndarray:
-    """512 bits in 8 words: for each hash of two adjacent characters, whether it occurs an odd number of times."""
-    hashes = line[:-1] * np.uint32(0x9E3779B1) + line[1:] * np.uint32(0x85EBCA6B)
-    return np.packbits(np.bincount(hashes >> np.uint32(23), minlength=512) & 1).view(np.uint64)
-
-
 def within_edits(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
-    """Whether the Levenshtein distance is at most ``edits``, by the banded bit-parallel recurrence (Hyyrö, 2003).
-
-    Only the diagonals within ``edits`` of the main one are computed. A bit stands for a diagonal, and a few word
-    operations advance all of them by one column.
-    """
-    if abs(len(first) - len(second)) > edits:
+    """Whether the Levenshtein distance is at most ``edits``. The band is widened only while the answer is no."""
+    gap = abs(len(first) - len(second))
+    if gap > edits:
         return False
     first, second = _without_common_start(first, second)
     first, second = _without_common_start(first[::-1], second[::-1])
     if max(len(first), len(second)) <= edits:
         return True
-    band, final_diagonal = (1 << (2 * edits + 1)) - 1, 1 << (edits + len(first) - len(second))
-    # Whether a cell is one more or one less than the cell above it. Rows above the matrix count down to it.
-    falls = (1 << edits) - 1
-    rises = band ^ falls
-    distance = abs(len(first) - len(second))
-    for match in _matches(first, second, edits):
-        level, rises, falls = _next_column(match, rises, falls, band)
-        distance += not level & final_diagonal
-        if distance > edits:
+    width = gap + _FIRST_WIDTH
+    while not _within_band(first, second, edits, min(width, edits + 1)):
+        if width > edits:
             return False
+        width *= 8
     return True
 
 
 class LineTable:
-    """Lines laid end to end, so that the recurrence can advance many pairs of them at once."""
+    """Lines by number, of which many pairs are compared at once."""
 
     def __init__(self, lines: list[str]):
-        self.lengths = np.fromiter(map(len, lines), np.int64)
-        self._starts = 64 + np.cumsum(self.lengths) - self.lengths
-        self._points = np.pad(code_points("".join(lines)), 64)
+        self._lines, self.lengths = lines, np.fromiter(map(len, lines), np.int64)
+        self._scales, self._sketches = np.frexp(self.lengths)[1], {}
+
+    def plausible(self, firsts: np.ndarray, seconds: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """Whether the lengths and the short substrings of each pair differ little enough for so few edits.
+
+        An edit removes at most q of a line's substrings of length q, and adds at most as many.
+        """
+        close, scales = np.abs(self.lengths[firsts] - self.lengths[seconds]) <= edits, self._scales[firsts]
+        for scale in np.flatnonzero(np.bincount(scales[close])).tolist():
+            # Long lines have nearly all very short substrings in common.
+            size, pairs = min(max(scale - 5, 2), 6), np.flatnonzero(close & (scales == scale))
+            for lot in np.array_split(pairs, (len(pairs) << scale) // _SKETCH_LOT + 1):
+                one, other = np.split(self._sketched(np.append(firsts[lot], seconds[lot]), scale, size), 2)
+                close[lot] = np.bitwise_count(one ^ other).sum(axis=1) <= 2 * size * edits[lot]
+        return close
 
     def within_edits(self, firsts: np.ndarray, seconds: np.ndarray, edits: np.ndarray) -> np.ndarray:
-        """``within_edits`` for pairs of line numbers. Those that a band of one word cannot decide go one by one."""
+        """``within_edits`` for each pair, in bands of ever more words. Those that are still open go one by one."""
         gaps = np.abs(self.lengths[firsts] - self.lengths[seconds])
-        shared = (gaps <= np.minimum(edits, _WORD_REACH)) & (self.lengths[seconds] <= _MAX_SHARED_COLUMNS)
-        order = np.flatnonzero(shared)[np.argsort(-self.lengths[seconds[shared]])]
-        near = np.zeros(len(edits), bool)
-        near[order] = self._banded_distances(firsts[order], seconds[order]) <= edits[order]
-        # An alignment that leaves the band pays for each diagonal on its way out and back.
-        decided = near | (gaps > edits) | (shared & (edits < 2 * (_WORD_REACH + 1) - gaps))
+        near, decided = np.zeros(len(edits), bool), gaps > edits
+        for words in _BAND_WORDS:
+            fitting = np.flatnonzero(~decided & (gaps < words * _WORD_WIDTH))
+            fitting = fitting[np.argsort(self.lengths[firsts[fitting]], kind="stable")]
+            for lot in filter(len, np.array_split(fitting, len(fitting) * words // _MAX_WORDS + 1)):
+                used, numbers = np.unique([firsts[lot], seconds[lot]], return_inverse=True)
+                lines = [self._lines[number] for number in used]
+                distances, unfinished = _banded_distances(lines, *numbers, edits[lot], words)
+                near[lot] = distances <= edits[lot]
+                decided[lot] = near[lot] | (edits[lot] < words * _WORD_WIDTH)
+                decided[lot[unfinished]] = False
         for pair in np.flatnonzero(~decided):
-            near[pair] = within_edits(self._line(firsts[pair]), self._line(seconds[pair]), int(edits[pair]))
+            first, second = (code_points(self._lines[side[pair]]) for side in (firsts, seconds))
+            near[pair] = within_edits(first, second, int(edits[pair]))
         return near
 
-    def _line(self, number: int) -> np.ndarray:
-        return self._points[self._starts[number] :][: self.lengths[number]]
-
-    def _banded_distances(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-        """The cost of the best alignment within one word's band, for pairs that come longest second line first."""
-        columns, windows = self.lengths[seconds], sliding_window_view(self._points, 64)
-        tops, starts, gaps = self._starts[firsts] - _WORD_REACH, self._starts[seconds], self.lengths[firsts] - columns
-        band, final_diagonals = (1 << (2 * _WORD_REACH + 1)) - 1, (1 << (_WORD_REACH + gaps)).astype(np.uint64)
-        above = (1 << _WORD_REACH) - 1
-        falls = np.full(len(gaps), above, np.uint64)
-        rises, distances = band ^ falls, np.abs(gaps)
-        for column, left in enumerate(np.searchsorted(-columns, -np.arange(columns.max(initial=0))).tolist()):
-            equal = windows[tops[:left] + column] == self._points[starts[:left] + column, None]
-            match = np.packbits(equal, bitorder="little").view("<u8") & (band ^ above >> column)
-            level, rises, falls = _next_column(match, rises[:left], falls[:left], band)
-            distances[:left] += level & final_diagonals[:left] == 0
-        return distances
-
-
-def _next_column(match: Bits, rises: Bits, falls: Bits, band: int) -> tuple[Bits, Bits, Bits]:
+    def _sketched(self, numbers: np.ndarray, scale: int, size: int) -> np.ndarray:
+        """For each line, a bit per hash of its substrings. Lines are sketched when they are first asked for."""
+        bits = max(scale + 1, 8)
+        rows, sketches = self._sketches.get(scale) or (np.full(len(self._lines), -1), np.zeros((0, 2**bits // 64), "u8"))
+        if len(new := np.unique(numbers[rows[numbers] < 0])):
+            symbols = np.pad(code_points("".join(self._lines[number] for number in new)).astype(np.uint8), (0, 8))
+            words = np.ndarray(len(symbols) - 8, "<u8", symbols, strides=1) & np.uint64(256**size - 1)
+            places = (words * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+            # The substrings that reach into the next line go to a row that is left out.
+            whole = np.maximum(self.lengths[new] - size + 1, 0)
+            targets = np.column_stack([np.arange(len(new)), np.full(len(new), len(new))]).ravel() << bits
+            flags = np.zeros(len(new) + 1 << bits, bool)
+            flags[places + np.repeat(targets, np.column_stack([whole, self.lengths[new] - whole]).ravel())] = True
+            rows[new] = len(sketches) + np.arange(len(new))
+            sketches = np.concatenate([sketches, np.packbits(flags).view(np.uint64).reshape(len(new) + 1, -1)[:-1]])
+            self._sketches[scale] = rows, sketches
+        return sketches[rows[numbers]]
+
+
+def _banded_distances(
+    lines: list[str], firsts: np.ndarray, seconds: np.ndarray, edits: np.ndarray, words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cost of each pair's best alignment in a band of some words, up to ``edits``, and the pairs left unfinished."""
+    lengths, width = np.fromiter(map(len, lines), np.int64), words * _WORD_WIDTH
+    starts, digits = width + offsets_of(lengths), _digits(np.pad(code_points("".join(lines)), (width, width + 128)))
+    columns, gaps = lengths[seconds], lengths[firsts] - lengths[seconds]
+    above, word_starts = (width - 1 - gaps) // 2, _WORD_WIDTH * np.arange(words)[:, None]
+
+    def lowest(bits: np.ndarray) -> np.ndarray:
+        return (1 << np.clip(bits - word_starts, 0, _WORD_WIDTH)) - 1
+
+    tops, lefts, falls = starts[firsts] - above + word_starts, starts[seconds], lowest(above)
+    rises, final_diagonals, distances = _WORD ^ falls, lowest(above + gaps + 1) ^ lowest(above + gaps), np.abs(gaps)
+    going, steps = np.arange(len(gaps)), np.arange(_COLUMNS_PER_STEP)[:, None, None]
+    while len(going) >= _MIN_PAIRS:
+        rows, places, matches = tops.take(going, axis=1) + steps, lefts[going] + steps, -1
+        for values, bits, row_bytes in digits:
+            matches = matches & bits[values[places] * np.int64(row_bytes) + (rows >> 3)]
+        levels = matches >> (rows & 7)
+        for column in levels:
+            column[:], rises, falls = _next_column_in_words(column, rises, falls)
+        stays_level = (levels & final_diagonals[:, going]).any(axis=1)
+        distances[going] += (~stays_level & (steps[:, 0] < columns[going])).sum(axis=0)
+        steps = steps + _COLUMNS_PER_STEP
+        still = (steps[0, 0] < columns[going]) & (distances[going] <= edits[going])
+        going, rises, falls = going[still], rises.compress(still, axis=1), falls.compress(still, axis=1)
+    return distances, going
+
+
+def _digits(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """The characters are numbered, and the numbers cut into digits, of which most alphabets need just one.
+
+    For each digit: its value at every place, the word from every byte of a matrix that has a row per value and a bit per
+    place, and the bytes in such a row.
+    """
+    used = np.zeros(points.max() + 1, bool)
+    used[points] = True
+    numbers, found = np.cumsum(used) - 1, []
+    for shift in range(0, max(int(numbers[-1]).bit_length(), 1), _DIGIT_BITS):
+        values = (numbers >> shift & 2**_DIGIT_BITS - 1).astype(np.uint8)[points]
+        bits = np.stack([np.packbits(values == value, bitorder="little") for value in range(values.max() + 1)])
+        found.append((values, np.ndarray(bits.size - 7, "<i8", bits, strides=1), bits.shape[1]))
+    return found
+
+
+def _within_band(first: np.ndarray, second: np.ndarray, edits: int, width: int) -> bool:
+    gap, band = len(first) - len(second), (1 << width) - 1
+    above = (width - 1 - gap) // 2
+    # Whether a cell is one more or one less than the cell above it. Rows above the matrix count down to it.
+    falls, final_diagonal = (1 << above) - 1, 1 << (above + gap)
+    rises, distance = band ^ falls, abs(gap)
+    for match in _matches(first, second, above, width):
+        level, rises, falls = _next_column(match, rises, falls, band)
+        distance += not level & final_diagonal
+        if distance > edits:
+            return False
+    return True
+
+
+def _next_column(match: int, rises: int, falls: int, band: int) -> tuple[int, int, int]:
     """The diagonals on which the distance stays level, and the new column's rises and falls."""
     level = ((((match & rises) + rises) ^ rises) | match | falls) & band
-    rises_across, falls_across = falls | ~(level | rises), level & rises
-    return level, (falls_across | ~((level >> 1) | rises_across)) & band, (level >> 1) & rises_across
+    return level, *_slopes(level, level >> 1, rises, falls, band)
+
+
+def _next_column_in_words(match: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``_next_column`` on a row per word and a column per pair. The sum carries upwards, and the shift downwards."""
+    total = (match & rises) + rises
+    for word in range(1, len(total)):
+        total[word] += total[word - 1] >> _WORD_WIDTH
+    level = ((total ^ rises) | match | falls) & _WORD
+    below = level >> 1
+    if len(level) > 1:
+        below[:-1] |= (level[1:] & 1) << _WORD_WIDTH - 1
+    return level, *_slopes(level, below, rises, falls, _WORD)
+
+
+def _slopes(level: Bits, level_below: Bits, rises: Bits, falls: Bits, band: int) -> tuple[Bits, Bits]:
+    rises_across = falls | ~(level | rises)
+    return (level & rises | ~(level_below | rises_across)) & band, level_below & rises_across
 
 
-def _matches(first: np.ndarray, second: np.ndarray, edits: int) -> Iterator[int]:
-    """For each character of ``second``, a bit for each place of ``first`` that has it, from ``edits`` places before."""
-    padded = np.full(len(second) + 2 * edits, -1)
-    padded[edits : edits + len(first)] = first
+def _matches(first: np.ndarray, second: np.ndarray, above: int, width: int) -> Iterator[int]:
+    """For each character of ``second``, a bit for each place of ``first`` that has it, from ``above`` places before."""
+    padded = np.full(len(second) + width, -1)
+    padded[above : above + len(first)] = first
     for start in range(0, len(second), _COLUMNS_PER_BLOCK):
         block = second[start : start + _COLUMNS_PER_BLOCK].tolist()
-        alphabet, window = list(set(block)), padded[start : start + len(block) + 2 * edits]
+        alphabet, window = list(set(block)), padded[start : start + len(block) + width]
         places = np.packbits(window == np.array(alphabet)[:, None], axis=1, bitorder="little")
         masks = {point: int.from_bytes(bits, "little") for point, bits in zip(alphabet, places, strict=True)}
         yield from (masks[point] >> column for column, point in enumerate(block))

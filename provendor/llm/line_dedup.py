@@ -1,65 +1,55 @@
-"""Removing lines that repeat across a corpus, exactly or up to a few edits, by a join on their ``segments``.
+"""Removing lines that repeat across a corpus, exactly or up to a few edits.
 
-Only hashes are shuffled to find the keys that different lines share. Just those lines are then fetched, and compared in
-tiles of bounded size by their edit distance. A line has far more probes than segments, so the probes are made in a
-second scan, and most of those that match no segment never leave their task.
+Equal lines are merged first, so however often a line occurs, ``line_links`` sees it once. A second scan then finds the
+places of the lines that have a copy or a link.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from provendor.llm.batches import Batches, grouped, owners_of, text_slices, use_small_batches, whole_groups
-from provendor.llm.buckets import TILE, by_tile, into_tiles, sieve, tile_sides
+from provendor.llm.batches import use_small_batches
+from provendor.llm.buckets import sieve
 from provendor.llm.components import connected_components
-from provendor.llm.edit_distance import PARITY_BITS_PER_EDIT, LineTable, code_points, pair_parity
-from provendor.llm.key_filter import key_filter, may_hold
+from provendor.llm.line_links import near_links
+from provendor.llm.segment_index import CELL_KEYS
 from provendor.llm.segments import LineSimilarity
-from provendor.sources.scratch import stage
+from provendor.sources.scratch import releases_scratch, stage
 
 # Where a line stands. The text's hash tells apart rows that share an id.
 _PLACE = ("doc_id", "text_hash", "line_no")
-_HASHED_LINES = "doc_id long, text_hash int, line_no int, node binary, edits long, keys array<long>"
-_BUCKET = ("key", "subkey")
+_DIGEST = ["digest_low", "digest_high"]
 _WHITE_SPACE = " \t\r\f\v"
-_TEXT_BYTES = 2**19
-_PAIRS_AT_ONCE = 2048
-
-# With more edits, the classes of the alphabet are so small that unrelated lines agree in some of them.
-_MAX_EDITS_TO_SPLIT = 6
 
 
+@releases_scratch
 def repeated_lines(
-    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), slice_size: int = 1024
+    documents: DataFrame,
+    similarity: LineSimilarity = LineSimilarity(),
+    slice_size: int = 1024,
+    cell_keys: int = CELL_KEYS,
 ) -> DataFrame:
     """Each line that repeats an earlier one: ``doc_id``, ``text_hash``, ``line_no`` from 0, and the ``first`` place.
 
     Lines end at a line feed, and white space around them is ignored. Lines that links connect form a class, whose first
-    member by ``doc_id`` and line number is the original. Blank lines belong to no class.
+    member by ``doc_id`` and line number is the original. Blank lines belong to no class. A task compares at most about
+    twice ``slice_size`` lines at a time, and indexes about ``cell_keys`` segments; neither changes the result.
+
+    Lines of any length are compared whole. That takes time in their length times the distance by which insertions shift
+    them if they are near, and times the edits allowed if they are not.
     """
     use_small_batches(documents.sparkSession)
-    texts = documents.select(*_row_key(), "text")
-    hash_lines = partial(_hashed_lines, similarity=similarity)
-    hashed = stage(texts.mapInArrow(hash_lines, _HASHED_LINES))
-    index = documents.sparkSession.sparkContext.broadcast(key_filter(hashed))
-    probes = stage(texts.mapInArrow(partial(hash_lines, index=index), _HASHED_LINES).where(F.size("keys") > 0))
-    index.unpersist()
-    candidates = stage(_bucket_members(hashed, probes, slice_size))
-    components = connected_components(_near_links(texts, candidates, similarity, slice_size))
-    copied = hashed.groupBy("node").count().where("count > 1")
-    classes = stage(copied.join(components, "node", "full").selectExpr("node", "coalesce(component, node) AS class"))
-    members = stage(sieve(hashed, classes, F.xxhash64("node")).join(classes, "node").select(*_PLACE, "class"))
+    # Behind a generator, a text is hashed once instead of once for each of its lines.
+    texts = documents.select(F.inline(F.array(F.struct(*_row_key()))), "text")
+    split = texts.select(*_PLACE[:2], F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    placed = split.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE))).where("line != ''")
+    classes = _classes(placed, similarity, slice_size, cell_keys)
+    found = sieve(_with_digest(placed), classes, F.col(_DIGEST[0])).join(classes, _DIGEST)
+    members = stage(found.select(*_PLACE, "class"), bulky=True)
     firsts = stage(members.groupBy("class").agg(F.min(F.struct(*_PLACE)).alias("first")))
     return members.join(firsts, "class").where(F.struct(*_PLACE) != F.col("first")).drop("class")
 
 
+@releases_scratch
 def remove_repeated_lines(
     documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), list_in: str | None = None
 ) -> DataFrame:
@@ -72,8 +62,7 @@ def remove_repeated_lines(
     repeats = repeated_lines(documents, similarity).groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
     removals = stage(repeats.agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
     row_key = F.struct(*_row_key()).alias("row_key")
-    # The removals grow with the corpus, so they are joined the same way at every size and never broadcast.
-    rows = documents.select(row_key, F.struct("*").alias("row")).join(removals.hint("merge"), "row_key", "left")
+    rows = documents.select(row_key, F.struct("*").alias("row")).join(removals, "row_key", "left")
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
     columns = {name: F.col("row")[name] for name in documents.columns}
     columns["text"] = _without_lines(columns["text"], numbers)
@@ -82,34 +71,23 @@ def remove_repeated_lines(
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+@releases_scratch
+def _classes(placed: DataFrame, similarity: LineSimilarity, slice_size: int, cell_keys: int) -> DataFrame:
+    """The digest and ``class`` of each distinct line that has a copy or a link."""
+    distinct = placed.groupBy("line").agg((F.count("*") > 1).alias("is_copied"))
+    numbered = distinct.withColumns({"id": F.monotonically_increasing_id(), "length": F.length("line")})
+    lines = stage(_with_digest(numbered), bulky=True)
+    components = connected_components(near_links(lines.select("id", "line", "length"), similarity, slice_size, cell_keys))
+    linked = lines.join(components, lines["id"] == components["node"], "left").where("is_copied OR node IS NOT NULL")
+    return stage(linked.select(*_DIGEST, F.coalesce("component", "id").alias("class")), bulky=True)
+
+
 def _row_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash")]
 
 
-def _hashed_lines(
-    batches: Batches, similarity: LineSimilarity, index: Broadcast | None = None
-) -> Iterator[pa.RecordBatch]:
-    """Each line that is not blank, with the keys of its segments or, given their filter, the probes that pass it."""
-    for rows, texts in text_slices(batches, _TEXT_BYTES):
-        split = pc.split_pattern(texts, "\n")
-        trimmed = pc.ascii_trim(split.flatten(), _WHITE_SPACE)
-        filled = np.flatnonzero(pc.binary_length(trimmed).to_numpy())
-        owners, lines = split.value_parent_indices().to_numpy()[filled], trimmed.take(filled).to_pylist()
-        found = [np.empty((2, 0), np.int64)]
-        for numbers, keys in similarity.keys(lines, probing=index is not None):
-            passed = slice(None) if index is None else may_hold(index.value, keys)
-            found.append(np.stack([numbers[passed], keys[passed]]))
-        numbers, keys = np.concatenate(found, axis=1)
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(owners),
-                "text_hash": rows["text_hash"].take(owners),
-                "line_no": (filled - split.offsets.to_numpy()[owners]).astype(np.int32),
-                "node": pa.array(map(xxh3_128_digest, lines), pa.binary()),
-                "edits": similarity.edits(np.fromiter(map(len, lines), np.int64)),
-                "keys": grouped(keys[np.argsort(numbers, kind="stable")], np.bincount(numbers, minlength=len(lines))),
-            }
-        )
+def _with_digest(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: F.xxhash64(F.lit(seed), "line") for seed, name in enumerate(_DIGEST)})
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -118,98 +96,3 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
     return F.when(F.size(numbers) > 0, F.get(F.transform(F.array(F.split(text, "\n")), remaining), 0)).otherwise(text)
-
-
-def _bucket_members(hashed: DataFrame, probes: DataFrame, slice_size: int) -> DataFrame:
-    """Buckets of distinct lines, each with one place, in which a line meets all that are found under its segments.
-
-    Near copies share most of their keys, so all keys with the same lowest line make one bucket. A line's ``home`` is
-    its lowest bucket, and lines with the same home are compared only there.
-    """
-    tag = F.xxhash64("node").alias("tag")
-    lines = hashed.select(tag, "keys", F.lit(True).alias("indexed")).union(probes.select(tag, "keys", F.lit(False)))
-    entries = lines.select("tag", "indexed", F.explode("keys").alias("key"))
-    keys = entries.groupBy("key").agg(
-        F.min("tag").alias("lowest"), (F.bool_or("indexed") & (F.min("tag") != F.max("tag"))).alias("is_shared")
-    )
-    shared = stage(keys.where("is_shared").select("key", "lowest"))
-    sharing = sieve(entries, shared, F.col("key")).join(shared, "key").groupBy("tag")
-    memberships = stage(sharing.agg(F.collect_set("lowest").alias("buckets")))
-    found = sieve(hashed.withColumn("tag", tag), memberships, F.col("tag")).groupBy("tag", "node", "edits")
-    placed = stage(found.agg(F.min(F.struct(*_PLACE)).alias("place")).join(memberships, "tag"))
-    members = placed.selectExpr("node", "place", "edits", "array_min(buckets) AS home", "explode(buckets) AS key")
-    buckets = members.groupBy("key").agg(
-        F.max("edits").alias("edits"),
-        ((F.count("*") > slice_size) & (F.max("edits") <= _MAX_EDITS_TO_SPLIT)).alias("split"),
-        ((F.min("home") != F.max("home")) | (F.min("home") == F.col("key"))).alias("has_pairs"),
-    )
-    return members.drop("edits").join(stage(buckets.where("has_pairs").drop("has_pairs")), "key")
-
-
-def _near_links(texts: DataFrame, members: DataFrame, similarity: LineSimilarity, slice_size: int) -> DataFrame:
-    """Links between the digests of different lines, enough to connect all that are near each other."""
-    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    needed = sieve(lines.select(F.struct(*_PLACE).alias("place"), "line"), members, F.xxhash64("place")).distinct()
-    trimmed = needed.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
-    subkeys = _alphabet_keys(F.when(F.col("split"), F.col("line")), F.col("edits"))
-    keyed = members.join(trimmed, "place").select("key", F.explode(subkeys).alias("subkey"), "node", "home", "line")
-    tiles = by_tile(into_tiles(stage(keyed), _BUCKET, "node", slice_size), _BUCKET)
-    return tiles.mapInArrow(partial(_verified, similarity=similarity), "left binary, right binary")
-
-
-def _alphabet_keys(line: Column, edits: Column) -> Column:
-    """Keys that split a crowded bucket, such as that of a common beginning, and lose no pair; just 0 for a null line.
-
-    The alphabet is dealt into ``2 * edits + 1`` classes, and each key hashes the line's characters of one class. An
-    edit touches at most two classes, so near lines agree in some key.
-    """
-
-    def keys_of(text: str, classes: int) -> list[int]:
-        points = code_points(text)
-        return [xxh3_64_intdigest(points[points % classes == kind], kind) >> 1 for kind in range(classes)]
-
-    @F.arrow_udf("array<long>")
-    def keys(lines: pa.Array, counts: pa.Array) -> pa.Array:
-        rows = zip(lines.to_pylist(), counts.to_pylist(), strict=True)
-        return pa.array([keys_of(text, classes) if text else [0] for text, classes in rows], pa.list_(pa.int64()))
-
-    return keys(line, 2 * edits + 1)
-
-
-def _verified(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:
-    """Each line of a tile is linked to the centre of the lines that near pairs connect it with."""
-    for batch, tiles in whole_groups(batches, (*_BUCKET, *TILE)):
-        lines = batch["line"].to_pylist()
-        table, centres = LineTable(lines), np.arange(len(batch))
-        allowed, tile_of = similarity.edits(table.lengths), owners_of([tile.stop - tile.start for tile in tiles])
-        for rows, others in _plausible_pairs(batch, tiles, lines, allowed, centres):
-            near = table.within_edits(rows, others, np.minimum(allowed[rows], allowed[others]))
-            for row, other in zip(rows[near].tolist(), others[near].tolist(), strict=True):
-                if centres[other] != centres[row]:
-                    in_tile = centres[tiles[tile_of[row]]]
-                    in_tile[in_tile == centres[other]] = centres[row]
-        linked = np.flatnonzero(centres != np.arange(len(batch)))
-        yield pa.record_batch({"left": batch["node"].take(centres[linked]), "right": batch["node"].take(linked)})
-
-
-def _plausible_pairs(
-    batch: pa.RecordBatch, tiles: list[slice], lines: list[str], allowed: np.ndarray, centres: np.ndarray
-) -> Iterator[np.ndarray]:
-    """The pairs of rows to compare, in lots. The caller updates ``centres``, and lines already connected are skipped.
-
-    So are pairs that meet in another bucket, and those whose character pairs differ too much.
-    """
-    parities, homes = np.stack([pair_parity(code_points(line)) for line in lines]), batch["home"].to_numpy()
-    at_home, pairs = homes == batch["key"].to_numpy(), []
-    for low, high in tile_sides(batch, tiles):
-        for row in range(low.start, min(low.stop, high.stop - 1)):
-            later = slice(max(high.start, row + 1), high.stop)
-            unsettled = (centres[later] != centres[row]) & (at_home[later] | (homes[later] != homes[row]))
-            others = later.start + np.flatnonzero(unsettled)
-            differences = np.bitwise_count(parities[others] ^ parities[row]).sum(axis=1)
-            pairs += [(row, other) for other in others[differences <= PARITY_BITS_PER_EDIT * allowed[row]].tolist()]
-            if len(pairs) >= _PAIRS_AT_ONCE:
-                yield np.array(pairs).T
-                pairs = []
-    if pairs:
-        yield np.array(pairs).T

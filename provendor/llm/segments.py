@@ -2,55 +2,77 @@
 
 If two lines are at most n edits apart, one of n + 1 disjoint segments of the shorter is untouched, and lies close to
 its old position in the longer. So each line is indexed under its segments, and probes with its substrings at those
-places. Keys include a band of lengths. All lines of a band are cut alike, half of the segments from the start and half
-from the end.
+places. There is an index for each band of lengths and each zone of a line. All lines of a band are cut alike, half of
+the segments from the start and half from the end.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from provendor.llm.batches import offsets_of
-from provendor.llm.edit_distance import code_points
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_BASE = 0x9E3779B97F4A7C15
+
+@dataclass(frozen=True)
+class Zone:
+    """A window of a line that holds some ``segments`` of ``size`` characters, and every place that they can shift to.
+
+    A negative ``start`` counts from the end of the line.
+    """
+
+    start: int
+    width: int
+    size: int
+    segments: slice
+
+    def windows(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A row with the window of each line, given all lines end to end with a byte per character."""
+        return sliding_window_view(symbols, self.width)[starts + self.start + (self.start < 0) * lengths]
+
+    def keys(self, windows: np.ndarray, places: slice = slice(None)) -> np.ndarray:
+        """Hashes of the substrings at some places of each window, read eight characters at a time. Use the high bits."""
+        padded = np.append(windows, np.zeros(self.size + 8, np.uint8))
+        shape, hashes = (len(windows), self.width - self.size + 1), np.uint64(0)
+        for offset in range(0, self.size, 8):
+            words = np.ndarray(shape, "<u8", padded, offset, (self.width, 1))[:, places]
+            beyond = offset + 8 - self.size
+            hashes = hashes ^ (words << np.uint64(8 * beyond) if beyond > 0 else words)
+            hashes *= _MULTIPLIER
+        return hashes
 
 
 @dataclass(frozen=True)
 class Band:
-    """The lines from ``shortest`` to ``longest`` characters, none of which is allowed more than ``edits``."""
+    """The lines from ``shortest`` to ``longest`` characters, none of which is allowed more than ``edits``.
+
+    Each ``spare`` segment leaves one more segment untouched, at the price of shorter ones.
+    """
 
     shortest: int
     longest: int
     edits: int
+    spare: int
 
-    def substrings(self, lengths: np.ndarray, probing: bool) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
-        """The line, start, size and label of each segment of the band's lines, or of each probe for such a segment.
+    @cached_property
+    def zones(self) -> list[Zone]:
+        """Some untouched segment has at most as many edits on either side as there are segments on that side.
 
-        Some untouched segment has at most as many edits on either side as there are segments on that side, which limits
-        the shifts to try. Where those outnumber the characters, segments share a label and every place is tried once.
+        That limits the shifts to try. Segments that can shift far share a zone, so a line's windows are together at
+        most twice as long as it is.
         """
-        count, reach = self.edits + 1, self.longest + self.edits * probing
-        lines = np.flatnonzero((lengths >= self.shortest) & (lengths <= reach))
-        length, size, segment, shift = lengths[lines, None], self.shortest // count, np.arange(count), 0
-        slack = np.minimum(segment, self.edits - segment)
-        tries = 2 * slack + 1
-        numbered = tries.sum() <= self.longest
-        if probing and numbered:
-            segment = np.repeat(segment, tries)
-            shift = np.arange(len(segment)) - (offsets_of(tries)[:-1] + slack)[segment]
-        starts = shift + segment * size + (2 * segment >= count) * (length - count * size)
-        if not probing:
-            wanted = np.ones(starts.shape, bool)
-        elif numbered:
-            wanted = (shift != 0) | (length > self.longest)
-        else:
-            starts = np.arange(reach)
-            wanted = starts + size <= length
-        labels = self.shortest * count + (segment if numbered else 0)
-        starts, labels = (np.broadcast_to(values, wanted.shape)[wanted] for values in (starts, labels))
-        return np.repeat(lines, wanted.sum(axis=1)), starts, size, labels
+        count = self.edits + 1 + self.spare
+        size, zones = self.shortest // count, []
+        together = -(-count // size)
+        for from_end, half in ((False, (count + 1) // 2), (True, count // 2)):
+            for first in range(0, half, together):
+                last = min(first + together, half) - 1
+                outer, inner, span = min(first, self.edits), min(last, self.edits), (last + 1 - first) * size
+                start, before = (-(last + 1) * size - inner, inner) if from_end else (first * size - outer, outer)
+                zones.append(Zone(start, outer + span + inner, size, slice(before, before + span, size)))
+        return zones
 
 
 @dataclass(frozen=True)
@@ -73,23 +95,14 @@ class LineSimilarity:
         """How many edits may lie between a line of this length and one that is at least as long."""
         return np.maximum(self.max_edits, length * self.edit_percent // 100)
 
-    def bands(self, up_to: int) -> Iterator[Band]:
-        """Bands widen with the edits they allow, so that most lines have all their partners in one."""
+    def bands(self, up_to: int, finer: bool = False) -> Iterator[Band]:
+        """Bands widen with the edits they allow, but only so far that the segments stay nearly as long as they can be.
+
+        ``finer`` bands have half as many segments again.
+        """
         shortest = self.min_length
         while shortest <= up_to:
-            longest = shortest + 4 * int(self.edits(shortest))
-            yield Band(shortest, longest, int(self.edits(longest)))
+            longest = shortest + 2 * int(self.edits(shortest))
+            edits = int(self.edits(longest))
+            yield Band(shortest, longest, edits, finer * min(edits // 2 + 1, shortest - edits - 1))
             shortest = longest + 1
-
-    def keys(self, lines: list[str], probing: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Band by band, line numbers and the keys they are indexed under, or the further keys that they probe with."""
-        lengths, points = np.fromiter(map(len, lines), np.int64), code_points("".join(lines))
-        # With running sums of a polynomial, hashing a substring takes the same few steps at any size.
-        powers, inverses = (np.full(len(points), pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
-        sums, line_starts = np.append(np.uint64(0), (points * powers).cumsum()), offsets_of(lengths)
-        for band in self.bands(lengths.max(initial=0)):
-            owners, starts, size, labels = band.substrings(lengths, probing)
-            starts += line_starts[owners]
-            hashes = (sums[size:][starts] - sums[starts]) * inverses[starts] * np.uint64(_BASE) + labels.view(np.uint64)
-            hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(_BASE)
-            yield owners, (hashes ^ hashes >> np.uint64(32)).view(np.int64)

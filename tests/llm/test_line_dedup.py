@@ -5,12 +5,16 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from provendor.llm import line_links, segment_index
+from provendor.llm.batches import unsqueezed
 from provendor.llm.edit_distance import LineTable, code_points, within_edits
 from provendor.llm.line_dedup import LineSimilarity, remove_repeated_lines, repeated_lines
+from provendor.sources.scratch import stage
 from tests.llm.support import components, documents, prose
 
 
@@ -58,6 +62,42 @@ def test_classes_equal_those_of_all_pairs(spark, max_edits):
     assert found == [(place, first) for place, first in firsts.items() if place != first]
 
 
+def test_paragraphs_in_split_cells_and_crowded_buckets_equal_all_pairs(spark):
+    draw = random.Random(1)
+    originals = [prose(length, 300)[:length].strip() for length in range(100, 1001, 20)]
+    lines = [edited(line, draw.randint(0, len(line) // 14), draw) for line in originals for _ in range(4)]
+    # Runs of insertions shift everything between them. Then come a group of near copies and a shared passage.
+    lines += [f"{'#' * (len(line) // 40)}{line[: -(len(line) // 40)]}" for line in originals] + originals
+    lines += [edited(originals[5], draw.randint(1, 16), draw) for _ in range(60)]
+    stock = [f"{originals[2][:size]} {prose(seed, 50)}"[:200] for seed, size in enumerate([30, 60, 140] * 20, 2000)]
+    lines = [line.strip() for line in [*lines, *stock, *(line[:35] + edited(line[35:], 11, draw) for line in stock)]]
+    table = documents(spark, enumerate(lines))
+    limit = "least(length(a.text), length(b.text)) div 20"
+    is_near = f"a.doc_id < b.doc_id AND levenshtein(a.text, b.text, int({limit})) >= 0"
+    links = table.alias("a").join(table.alias("b")).where(is_near).select("a.doc_id", "b.doc_id").collect()
+    firsts = components(range(len(lines)), links)
+    found = {row.doc_id: row.first.doc_id for row in repeated_lines(table, slice_size=16, cell_keys=20).collect()}
+    assert found == {doc_id: first for doc_id, first in firsts.items() if doc_id != first}
+    assert len(lines) // 3 < len(found) < len(lines) - len(originals) - len(stock)
+
+
+def test_a_shared_opening_costs_few_pairs_and_a_window_goes_to_few_parts_of_a_cell(spark):
+    draw = random.Random(1)
+    texts = ["The same opening of 29 chars " + "".join(draw.choices("abcdefghij", k=200)) for _ in range(600)]
+    lines = stage(documents(spark, enumerate(texts)).selectExpr("doc_id AS id", "text AS line", "229 AS length"))
+    candidates = line_links._candidates(lines, LineSimilarity(), crowd=100, cell_keys=10**6).collect()
+    sizes = Counter(bucket for row in candidates for bucket in row.buckets)
+    assert sum(size * (size - 1) // 2 for size in sizes.values()) < len(texts)
+    *_, band = LineSimilarity().bands(229)
+    batch = pa.record_batch({"id": range(20), "line": texts[:20]})
+
+    def characters_sent(parts):
+        (parcels,) = segment_index._parcels([batch], [(band, parts)])
+        return sum(len(unsqueezed(windows, np.uint8)) for windows in parcels["windows"].to_pylist()) / (20 * 229)
+
+    assert characters_sent(1) < 1.5 and characters_sent(10**9) < 10
+
+
 def test_a_long_line_with_one_replaced_word_is_a_repeat(spark):
     start, end = prose(1, 60), prose(2, 60)
     rows = [(1, f"{start} that {end}"), (2, f"Own line\n{start} whichever {end}"), (3, f"{start} {prose(3, 60)}")]
@@ -79,6 +119,21 @@ def test_a_twentieth_of_the_shorter_line_may_differ_and_no_more(spark):
     assert {(row.doc_id, row.line_no) for row in repeated_lines(documents(spark, rows)).collect()} == repeats
 
 
+def test_the_band_widens_until_it_holds_a_long_shift():
+    line, shifts = prose(1, 600), np.repeat([20, 28, 29, 56, 57, 100, 300, 700], 15)
+    table = LineTable([text for shift in shifts for text in ("#" * shift + line, line + "#" * shift)])
+    pairs = 2 * np.arange(len(shifts)), 2 * np.arange(len(shifts)) + 1
+    assert table.within_edits(*pairs, 2 * shifts).all() and not table.within_edits(*pairs, 2 * shifts - 1).any()
+    assert table.plausible(*pairs, 2 * shifts).all()
+
+
+def test_a_large_alphabet_tells_all_its_characters_apart():
+    line = "".join(chr(0x4E00 + number) for number in range(400))
+    copies = [line[:at] + line[at + 128] + line[at + 1 :] for at in range(20)]
+    table, firsts, seconds = LineTable([line, *copies]), np.zeros(20, int), np.arange(1, 21)
+    assert table.within_edits(firsts, seconds, firsts + 1).all() and not table.within_edits(firsts, seconds, firsts).any()
+
+
 @pytest.mark.parametrize("edits", [20, 45, 90, 200])
 def test_the_band_may_be_wider_than_a_machine_word(edits):
     line = prose(edits, 100)
@@ -91,7 +146,7 @@ def test_many_pairs_at_once_are_decided_like_the_full_distance():
     draw = random.Random(1)
     originals = [prose(seed, 1 + seed % 20) for seed in range(150)]
     pairs = [(line, edited(line, draw.randrange(70), draw)) for line in originals]
-    pairs += [("#" * shift + prose(1, 30), prose(1, 30) + "#" * shift) for shift in (31, 32, 40)]
+    pairs += [("#" * shift + prose(1, 30), prose(1, 30) + "#" * shift) for shift in (28, 29, 31, 32, 40)]
     table, firsts = LineTable([line for pair in pairs for line in pair]), 2 * np.arange(len(pairs))
     distances = np.array([levenshtein(*pair) for pair in pairs])
     assert table.within_edits(firsts, firsts + 1, distances).all()
