@@ -7,10 +7,12 @@ of the whole corpus is segmented once, and its ids are joined back by position.
 A row per word would be many times larger than the texts. So they are cut into blocks of a few MB, each of which lists
 its distinct chunks once and has a layout that tells which of them stands at every position. The table is divided into
 shards by hash. A block sends each shard its part of the list as one compressed row, and gets their ids back in the same
-order. Even the commonest word thus travels only once per block.
+order. Even the commonest word thus travels only once per block. The layouts are not shuffled at all: each waits in a
+file of the shared folder for the task that gets its answers.
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import cached_property, partial
@@ -39,8 +41,10 @@ from provendor.llm.batches import (
     unsqueezed,
     use_small_batches,
 )
+from provendor.llm.token_files import file_system
 from provendor.llm.tokenizing import PACKED_ID
-from provendor.sources.scratch import releases_scratch, stage
+from provendor.sources import files
+from provendor.sources.scratch import releases_scratch, scratch_folder
 
 MARKER = "▁"
 
@@ -68,14 +72,18 @@ def encode(documents: DataFrame, model_file: str | Path, framed: bool = True, bl
     Other columns are ignored, and an empty table gives an empty result. A model with a piece that spans two words is an
     error. No result depends on ``block_bytes``; a longer text just makes a longer block.
     """
-    model = _shared_model(documents.sparkSession, model_file)
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = documents.sparkSession
+    model, folder = _shared_model(spark, model_file), files.qualified(spark, scratch_folder(spark))
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(documents["doc_id"].cast("long"), "text")
-    parts = stage(texts.mapInArrow(partial(_blocks, model=model, size=block_bytes, shards=shards), _PARTS), bulky=True)
+    cut = partial(_blocks, model=model, size=block_bytes, shards=shards, folder=folder)
+    texts.mapInArrow(cut, _PARTS).write.parquet(f"{folder}/parts.parquet")
+    parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts.parquet")
     lists, layouts = parts.where(parts.shard < shards), parts.where(parts.shard == shards)
     answers = lists.repartitionById(shards, "shard").mapInArrow(partial(_looked_up, model=model), _PARTS)
     by_block = answers.union(layouts).repartition("block").sortWithinPartitions("block", "shard")
-    return by_block.mapInArrow(partial(_by_position, model=model, framed=framed), "doc_id long, ids binary")
+    join = partial(_by_position, model=model, framed=framed, folder=folder)
+    return by_block.mapInArrow(join, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, model_file: str | Path) -> DataFrame:
@@ -165,12 +173,15 @@ def _shared_model(spark: SparkSession, model_file: str | Path) -> PerWorker[Piec
     return PerWorker(spark, PieceModel, definition)
 
 
-def _blocks(batches: Batches, model: PerWorker[PieceModel], size: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """A row with the list for each shard, and a last row with the layout.
+def _blocks(
+    batches: Batches, model: PerWorker[PieceModel], size: int, shards: int, folder: str
+) -> Iterator[pa.RecordBatch]:
+    """A row with the list for each shard, and a last row that names the file of the layout. A retry takes a new name.
 
     The layout has the number of chunks of each text, the frequency of each listed chunk, and for each position the rank
-    of its chunk by frequency, which takes about 12 bits.
+    of its chunk by frequency, which takes about 14 bits.
     """
+    store, root = file_system(folder)
     for block, (rows, _) in enumerate(text_slices(batches, size), TaskContext.get().partitionId() << 32):
         cut = (model.get().chunks(texts) for _, texts in text_slices([rows], _BYTES_PER_CALL))
         chunks, sizes = zip(*cut, strict=True)
@@ -183,12 +194,15 @@ def _blocks(batches: Batches, model: PerWorker[PieceModel], size: int, shards: i
         frequencies = np.bincount(codes)[order]
         ranks = np.argsort(order[_by_frequency(frequencies)])
         layout = np.concatenate([*sizes, frequencies, ranks[codes]]).astype(PACKED_ID)
+        name = f"{uuid.uuid4().hex}.layout"
+        with store.open_output_stream(f"{root}/{name}") as file:
+            file.write(squeezed(layout))
         yield pa.record_batch(
             {
                 "block": np.full(len(used) + 1, block),
                 "shard": np.append(used, shards).astype(np.int32),
                 "doc_ids": grouped(rows["doc_id"], [0] * len(used) + [len(rows)]),
-                "data": [*(squeezed(np.frombuffer(listed, np.uint8)) for listed in lists), squeezed(layout)],
+                "data": [*(squeezed(np.frombuffer(listed, np.uint8)) for listed in lists), name.encode()],
             }
         )
 
@@ -211,12 +225,15 @@ def _looked_up(batches: Batches, model: PerWorker[PieceModel]) -> Iterator[pa.Re
         yield rows.drop_columns("data").append_column("data", pa.array(map(answer, rows["data"].to_pylist())))
 
 
-def _by_position(batches: Batches, model: PerWorker[PieceModel], framed: bool) -> Iterator[pa.RecordBatch]:
+def _by_position(batches: Batches, model: PerWorker[PieceModel], framed: bool, folder: str) -> Iterator[pa.RecordBatch]:
+    store, root = file_system(folder)
     for _, run in streamed_groups(batches, ["block"]):
         parts = pa.Table.from_batches(run)
-        *answers, layout = (unsqueezed(data, PACKED_ID) for data in parts["data"].to_pylist())
+        *answers, name = parts["data"].to_pylist()
+        with store.open_input_file(f"{root}/{name.decode()}") as file:
+            layout = unsqueezed(file.read(), PACKED_ID)
         counts, ids = [layout[:0]], [layout[:0]]
-        for answer in answers:
+        for answer in (unsqueezed(data, PACKED_ID) for data in answers):
             counts.append(answer[1 : answer[0] + 1])
             ids.append(answer[answer[0] + 1 :])
         listed = as_strings(np.concatenate(ids), PACKED_ID.itemsize * offsets_of(np.concatenate(counts)))

@@ -73,8 +73,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(partial(_read_shards, folder=folder), "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop leaves paths unescaped, and has its own name for S3."""
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's view of a qualified folder. Hadoop leaves paths unescaped, and has its own name for S3."""
     return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))
 
 
@@ -83,7 +83,7 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     parts = text_slices(batches, SLICE_BYTES)
     for first in parts:
-        store, root = _file_system(folder)
+        store, root = file_system(folder)
         store.create_dir(root)
         id_bytes = 2 if max(encoder.get().vocabulary_size, end_id + 1) <= 2**16 else 4
         name, documents, tokens = uuid.uuid4().hex, 0, 0
@@ -105,7 +105,7 @@ def _write_shards(
 
 
 def _read_shards(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
-    store, root = _file_system(folder)
+    store, root = file_system(folder)
     open_file = pa.memory_map if isinstance(store, fs.LocalFileSystem) else store.open_input_file
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         path, width = f"{root}/{shard['name']}", shard["id_bytes"]
