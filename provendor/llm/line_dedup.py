@@ -20,6 +20,10 @@ _PLACE = ("doc_id", "text_hash", "line_no")
 _DIGEST = ["digest_low", "digest_high"]
 _WHITE_SPACE = " \t\r\f\v"
 
+# Up to this size, the lists of removed lines are sent to the texts. Beyond it, the texts are shuffled once.
+_MAX_BROADCAST_BYTES = 2**25
+_BYTES_PER_ROW = 128
+
 
 @releases_scratch
 def repeated_lines(
@@ -61,6 +65,8 @@ def remove_repeated_lines(
     """
     repeats = repeated_lines(documents, similarity).groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
     removals = stage(repeats.agg(F.sort_array(F.collect_set("line_no")).alias("numbers")))
+    (size,) = removals.agg(F.zeroifnull(F.sum(_BYTES_PER_ROW + 4 * F.size("numbers")))).first()
+    removals = F.broadcast(removals) if size <= _MAX_BROADCAST_BYTES else removals
     row_key = F.struct(*_row_key()).alias("row_key")
     rows = documents.select(row_key, F.struct("*").alias("row")).join(removals, "row_key", "left")
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))

@@ -23,10 +23,11 @@ from provendor.llm.components import smallest_reachable
 from provendor.llm.edit_distance import LineTable
 from provendor.llm.segment_index import shared_segments
 from provendor.llm.segments import LineSimilarity
+from provendor.operators.joins import stacked
 from provendor.sources.scratch import releases_scratch, stage
 
 _BUCKET = ("pivot", "subkey")
-_TEXT_BYTES = 2**21
+_TEXT_BYTES = 2**23
 _PAIRS_TO_SCREEN = 2**14
 _PAIRS_TO_VERIFY = 2**12
 
@@ -37,9 +38,15 @@ _MAX_EDITS_TO_SPLIT = 4
 @releases_scratch
 def near_links(lines: DataFrame, similarity: LineSimilarity, slice_size: int, cell_keys: int) -> DataFrame:
     """Pairs of ids from a stored table of ``id``, ``line`` and ``length``, enough to connect all lines that are near."""
-    members = _compared_with_pivots(lines, similarity, slice_size, cell_keys)
-    tiled = into_tiles(_split_by_alphabet(members, similarity, slice_size), _BUCKET, "id", slice_size, "near_pivot")
-    others = by_tile(tiled, _BUCKET).mapInArrow(partial(_tile_links, similarity=similarity), "left long, right long")
+    texts = _with_pivots(lines, _candidates(lines, similarity, slice_size, cell_keys), slice_size)
+    dealt = texts.select("id", "length", "line", F.inline("meetings")).repartition("pivot", "salt")
+    pivots_first = dealt.sortWithinPartitions("pivot", F.col("id") != F.col("pivot")).drop("salt")
+    schema = "id long, length int, pivot long, home long, near_pivot long"
+    members = stage(pivots_first.mapInArrow(partial(_pivot_links, similarity=similarity), schema), bulky=True)
+    texts = texts.select("id", "line")
+    tiled = into_tiles(_open_buckets(members, texts, similarity, slice_size), _BUCKET, "id", slice_size, "near_pivot")
+    tiles = by_tile(tiled.join(texts, "id"), _BUCKET)
+    others = tiles.mapInArrow(partial(_tile_links, similarity=similarity), "left long, right long")
     return stage(others.union(members.select("near_pivot", "id").dropna()), bulky=True)
 
 
@@ -55,71 +62,75 @@ def _candidates(lines: DataFrame, similarity: LineSimilarity, crowd: int, cell_k
     entries = matches(lines, finer=False)
     crowded = entries.where("is_crowded")
     if not crowded.isEmpty():
-        again = matches(_fetched(lines, crowded), finer=True)
+        again = matches(_fetched(lines, crowded, "semi"), finer=True)
         loads = again.where("is_crowded").groupBy("id", "band", "spare").agg(F.sum("matches").alias("matches"))
         still_crowded = crowded.join(loads.where("matches > spare"), "id", "semi")
         entries = entries.union(again).where("NOT is_crowded").unionByName(still_crowded)
     return stage(entries.groupBy("id").agg(F.sum("weight").alias("weight"), F.collect_set("bucket").alias("buckets")))
 
 
-def _fetched(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    return stage(sieve(lines, wanted, F.xxhash64("id")).join(wanted.select("id"), "id", "semi"), bulky=True)
+def _fetched(lines: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    return stage(sieve(lines, wanted, F.xxhash64("id")).join(wanted, "id", how), bulky=True)
 
 
-@releases_scratch
-def _compared_with_pivots(lines: DataFrame, similarity: LineSimilarity, slice_size: int, cell_keys: int) -> DataFrame:
-    """A row for each line and ``pivot``, which is repeated as ``near_pivot`` if the two are near.
+def _with_pivots(lines: DataFrame, candidates: DataFrame, slice_size: int) -> DataFrame:
+    """The candidate lines with their ``meetings``: a ``pivot``, a ``salt`` and the line's ``home``.
 
-    Buckets with the same pivot become one. A line's ``home`` is its weightiest pivot, and two lines with the same home
-    are compared only there.
+    Buckets with the same pivot become one. A line's home is its weightiest pivot, and two lines with the same home are
+    compared only there. The members of a large bucket are spread over several salts, and the pivot attends them all.
     """
-    candidates = _candidates(lines, similarity, slice_size, cell_keys)
     entries = candidates.select("id", "weight", F.explode("buckets").alias("bucket"))
     pivots = stage(entries.groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("pivot")))
     followers = entries.join(pivots, "bucket").where(F.col("id") != F.col("pivot.id"))
     chosen = followers.groupBy("id").agg(F.collect_set("pivot").alias("pivots"))
     members = stage(chosen.select("id", F.array_max("pivots").id.alias("home"), F.explode("pivots.id").alias("pivot")))
-    # A pivot's text is repeated for every so many members, so that no task gets all those of a large group.
     ways = members.groupBy("pivot").agg(F.ceil(F.count("*") / slice_size).alias("ways"))
-    texts = _fetched(lines, candidates)
-    centres = ways.join(texts.selectExpr("id AS pivot", "line AS pivot_line"), "pivot")
-    repeated = centres.select("pivot", "pivot_line", F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias("salt"))
-    spread = members.join(stage(ways.where("ways > 1")), "pivot", "left").join(texts, "id")
-    pairs = spread.withColumn("salt", F.expr("id % ifnull(ways, 1)")).join(repeated, ["pivot", "salt"])
-    by_length = pairs.sortWithinPartitions("length").select("id", "home", "pivot", "length", "line", "pivot_line")
-    schema = "id long, home long, pivot long, length int, line string, near_pivot long"
-    return stage(by_length.mapInArrow(partial(_pivot_links, similarity=similarity), schema), bulky=True)
+    following = members.join(stage(ways.where("ways > 1")), "pivot", "left")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("ways") - 1))
+    meetings = stacked(
+        following.withColumn("salt", F.expr("id % ifnull(ways, 1)")),
+        ways.withColumn("id", F.col("pivot")).withColumn("salt", every_salt),
+    )
+    listed = meetings.groupBy("id").agg(F.collect_list(F.struct("pivot", "salt", "home")).alias("meetings"))
+    return _fetched(lines, stage(listed), "inner")
 
 
-def _split_by_alphabet(members: DataFrame, similarity: LineSimilarity, slice_size: int) -> DataFrame:
-    """The members of the buckets that have open pairs, with a ``subkey`` that splits crowded ones of short lines.
+def _open_buckets(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, slice_size: int) -> DataFrame:
+    """The members of the buckets that have pairs left, with a ``subkey`` that splits crowded ones of short lines.
 
     The alphabet is dealt into ``2 * edits + 1`` classes, and each subkey hashes the line's characters of one class. An
     edit touches at most two classes, so near lines agree in some subkey.
     """
+
+    def subkey(kind: Column) -> Column:
+        return F.xxhash64(kind, F.filter(F.split("line", ""), lambda one: F.ascii(one) % F.col("classes") == kind))
+
     unsettled = F.count_if(F.isnull("near_pivot"))
     edits = F.greatest(F.lit(similarity.max_edits), F.expr(f"max(length) * {similarity.edit_percent}L div 100"))
     classes = F.when((unsettled > slice_size) & (edits <= _MAX_EDITS_TO_SPLIT), 2 * edits + 1).alias("classes")
     buckets = members.groupBy("pivot").agg(classes, ((unsettled > 0) & (F.count("*") > 1)).alias("is_open"))
-
-    def subkey(kind: Column) -> Column:
-        return F.xxhash64(kind, F.filter(F.split("line", ""), lambda letter: F.ascii(letter) % F.col("classes") == kind))
-
-    subkeys = F.coalesce(F.transform(F.sequence(F.lit(0), F.col("classes") - 1), subkey), F.array(F.lit(0)))
-    still_open = members.join(stage(buckets.where("is_open").drop("is_open")), "pivot")
-    return still_open.withColumn("subkey", F.explode(subkeys)).drop("classes", "length")
+    buckets = stage(buckets.where("is_open"))
+    found = members.join(buckets.where("classes IS NULL"), "pivot").withColumn("subkey", F.lit(0))
+    if not (crowded := buckets.dropna()).isEmpty():
+        subkeys = F.explode(F.transform(F.sequence(F.lit(0), F.col("classes") - 1), subkey))
+        split = members.join(crowded, "pivot").join(texts, "id").withColumn("subkey", subkeys)
+        found = stacked(found, stage(split.drop("line"), bulky=True))
+    return found.select("id", "home", "near_pivot", *_BUCKET)
 
 
 def _pivot_links(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:
-    for rows, lines in text_slices(batches, _TEXT_BYTES, "line"):
-        pivots, own = rows["pivot_line"].dictionary_encode(), np.arange(len(rows))
-        table = LineTable(lines.to_pylist() + pivots.dictionary.to_pylist())
-        theirs = len(rows) + pivots.indices.to_numpy()
+    """Each pivot comes before its members, possibly in an earlier batch. Those near it get it as ``near_pivot``."""
+    last_pivot = ""
+    for rows, texts in text_slices(batches, _TEXT_BYTES, "line"):
+        lines, pivots = [last_pivot, *texts.to_pylist()], rows["pivot"].to_numpy()
+        table, is_member, own = LineTable(lines), rows["id"].to_numpy() != pivots, np.arange(1, len(lines))
+        theirs = np.maximum.accumulate(np.where(is_member, 0, own))
+        last_pivot, own, theirs = lines[theirs[-1]], own[is_member], theirs[is_member]
         edits = similarity.edits(np.minimum(table.lengths[own], table.lengths[theirs]))
         near = table.plausible(theirs, own, edits)
-        near[own[near]] = table.within_edits(theirs[near], own[near], edits[near])
-        near_pivot = pa.array(rows["pivot"].to_numpy(), mask=~near)
-        yield rows.drop_columns("pivot_line").append_column("near_pivot", near_pivot)
+        near[np.flatnonzero(near)] = table.within_edits(theirs[near], own[near], edits[near])
+        near_pivot = pa.array(pivots[is_member], mask=~near)
+        yield rows.drop_columns("line").filter(is_member).append_column("near_pivot", near_pivot)
 
 
 def _tile_links(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:

@@ -11,11 +11,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provendor.llm.batches import Batches, offsets_of, squeezed, streamed_groups, text_slices, unsqueezed
-from provendor.llm.edit_distance import code_points
+from provendor.llm.batches import Batches, offsets_of, raw_bytes, squeezed, streamed_groups, unsqueezed
 from provendor.llm.segments import Band, LineSimilarity, Zone
 
 CELL_KEYS = 2**22
@@ -23,7 +23,8 @@ CELL_KEYS = 2**22
 _CELL = ("band", "zone", "part")
 _PARCELS = "band long, zone long, part long, residents long, ids binary, windows binary"
 _MATCHES = "bucket long, id long, is_crowded boolean, weight long, matches long, band long, spare long"
-_TEXT_BYTES = 2**23
+_CHARACTERS_AT_ONCE = 2**25
+_PROBES_AT_ONCE = 2**15
 _MAX_FLAG_BITS = 26
 
 # Each band with the number of parts that its cells are split into.
@@ -40,7 +41,8 @@ def shared_segments(
     keys occur. A key ``is_crowded`` if that is more than ``crowd`` times.
     """
     layout = _layout(lines, similarity, finer, cell_keys)
-    cells = _parcelled(lines, layout).repartition(*_CELL).sortWithinPartitions(*_CELL)
+    parcels = lines.select("id", "line").mapInArrow(partial(_parcels, layout=layout), _PARCELS)
+    cells = parcels.repartition(*_CELL).sortWithinPartitions(*_CELL)
     return cells.mapInArrow(partial(_matches, layout=layout, crowd=crowd), _MATCHES)
 
 
@@ -55,16 +57,25 @@ def _layout(lines: DataFrame, similarity: LineSimilarity, finer: bool, cell_keys
     return layout
 
 
-def _parcelled(lines: DataFrame, layout: Layout) -> DataFrame:
-    return lines.select("id", "line").mapInArrow(partial(_parcels, layout=layout), _PARCELS)
+def _gathered(batches: Batches) -> Iterator[Iterator[np.ndarray]]:
+    """The ids and lengths of many lines, and the lines end to end with the last byte of each character."""
+    held, size = [], 0
+    for rows in batches:
+        data, _ = raw_bytes(rows["line"])
+        symbols = data[np.roll(data & 0xC0 != 0x80, -1)]
+        held.append((np.array(rows["id"]), pc.utf8_length(rows["line"]).to_numpy(), symbols))
+        size += len(symbols)
+        if size >= _CHARACTERS_AT_ONCE:
+            yield map(np.concatenate, zip(*held, strict=True))
+            held, size = [], 0
+    if size:
+        yield map(np.concatenate, zip(*held, strict=True))
 
 
 def _parcels(batches: Batches, layout: Layout) -> Iterator[pa.RecordBatch]:
-    """A row per batch and cell. The band's own lines come first; slightly longer ones follow, and only probe."""
-    for rows, lines in text_slices(batches, _TEXT_BYTES, "line"):
-        ids, lines, parcels = rows["id"].to_numpy(), lines.to_pylist(), []
-        lengths, symbols = np.fromiter(map(len, lines), np.int64), code_points("".join(lines)).astype(np.uint8)
-        starts = offsets_of(lengths)
+    """A row per cell for many lines. The band's own lines come first; slightly longer ones follow, and only probe."""
+    for ids, lengths, symbols in _gathered(batches):
+        starts, parcels = offsets_of(lengths), []
         for number, (band, parts) in enumerate(layout):
             members = np.flatnonzero((lengths >= band.shortest) & (lengths <= band.longest + band.edits))
             members = members[np.argsort(lengths[members] > band.longest, kind="stable")]
@@ -89,7 +100,7 @@ def _recipients(zone: Zone, windows: np.ndarray, parts: int) -> Iterator[tuple[i
 
 
 def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    return (keys >> np.uint64(24)).view(np.int64) % parts
+    return ((keys >> np.uint64(16)).astype(np.uint32) % np.uint32(parts)).astype(np.int64)
 
 
 def _matches(batches: Batches, layout: Layout, crowd: int) -> Iterator[pa.RecordBatch]:
@@ -112,31 +123,30 @@ def _matches(batches: Batches, layout: Layout, crowd: int) -> Iterator[pa.Record
 
 def _occurrences(parcels: list[dict], zone: Zone, part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The slot in the cell's index, and the line, of each segment and of each probe that finds one."""
-
-    def opened() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for parcel in parcels:
-            windows = unsqueezed(parcel["windows"], np.uint8).reshape(-1, zone.width)
-            yield parcel["residents"], unsqueezed(parcel["ids"], np.int64).cumsum(), windows
-
-    segments, owners = [], []
-    for residents, ids, windows in opened():
-        keys = zone.keys(windows[:residents], zone.segments)
-        rows, columns = np.nonzero(_part_of(keys, parts) == part)
+    ids = [unsqueezed(parcel["ids"], np.int64).cumsum() for parcel in parcels]
+    is_resident = np.concatenate([np.arange(len(own)) < parcel["residents"] for own, parcel in zip(ids, parcels)])
+    ids = np.concatenate(ids)
+    windows = np.concatenate([unsqueezed(parcel.pop("windows"), np.uint8) for parcel in parcels]).reshape(len(ids), -1)
+    step = _PROBES_AT_ONCE // zone.width + 1
+    lots, segments, owners = [slice(start, start + step) for start in range(0, len(ids), step)], [], []
+    for lot in lots:
+        keys = zone.keys(windows[lot], zone.segments)
+        rows, columns = np.nonzero(is_resident[lot, None] & (_part_of(keys, parts) == part))
         segments.append(keys[rows, columns])
-        owners.append(ids[rows])
+        owners.append(ids[lot][rows])
     index, own_slots = np.unique(np.concatenate(segments), return_inverse=True)
     # A flag for each value of the leading bits spares most probes the search.
     bits, slots = min((16 * len(index) + 1).bit_length(), _MAX_FLAG_BITS), [own_slots]
     occupied, unused_bits = np.zeros(1 << bits, bool), np.uint64(64 - bits)
     occupied[index >> unused_bits] = True
-    for residents, ids, windows in opened():
-        keys = zone.keys(windows)
+    for lot in lots:
+        keys = zone.keys(windows[lot])
         plausible = occupied[(keys >> unused_bits).view(np.int64)]
-        plausible[:residents, zone.segments] = False
+        plausible[:, zone.segments] &= ~is_resident[lot, None]
         places = np.flatnonzero(plausible)
         probes = keys.ravel()[places]
         nearest = np.minimum(np.searchsorted(index, probes), len(index) - 1)
         hits = index[nearest] == probes
         slots.append(nearest[hits])
-        owners.append(ids[places[hits] // keys.shape[1]])
+        owners.append(ids[lot][places[hits] // keys.shape[1]])
     return np.concatenate(slots), np.concatenate(owners)

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -30,7 +29,8 @@ class Zone:
 
     def windows(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A row with the window of each line, given all lines end to end with a byte per character."""
-        return sliding_window_view(symbols, self.width)[starts + self.start + (self.start < 0) * lengths]
+        everywhere = np.ndarray((len(symbols) - self.width + 1, self.width), np.uint8, symbols, strides=(1, 1))
+        return everywhere[starts + self.start + (self.start < 0) * lengths]
 
     def keys(self, windows: np.ndarray, places: slice = slice(None)) -> np.ndarray:
         """Hashes of the substrings at some places of each window, read eight characters at a time. Use the high bits."""
