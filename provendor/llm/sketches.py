@@ -4,7 +4,8 @@ A sketch is the sorted array of all distinct shingle hashes in the lowest ``1 /
 its text, and every sketch samples the same shingles. So the share of a short text that a very long one contains can be
 read off the two sketches, and the sketch of several texts is the union of theirs.
 
-A text too short to have a hash below the threshold keeps its smallest one, so that it can still be told from others.
+A very short text may have no hash below the threshold: at the usual scale, half of those with up to five words and one
+in 64 of those with ten. Its sketch is then empty, like that of a text without words, and says nothing about it.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SCALE = 8
+SCALE = 2
 
 # Hashes are the 63-bit numbers, so that they sort the same as Spark's signed longs and as hexadecimal text.
 _HASH_RANGE = 2**63
@@ -44,12 +45,7 @@ def sketch_documents(documents: DataFrame, shingle_words: int = 5, scale: int =
 
 def rescale(hashes: Column | str, scale: int) -> Column:
     """The sketch at ``scale`` of an array of hashes, such as a sketch that was made at a finer scale."""
-
-    def retained(values: Column) -> Column:
-        limit = F.greatest(F.array_min(values), F.lit(_HASH_RANGE // scale - 1))
-        return _given(limit, lambda highest: F.filter(values, lambda value: value <= highest))
-
-    return F.sort_array(F.array_distinct(_given(hashes, retained)))
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= _HASH_RANGE // scale - 1)))
 
 
 def merge(first: Column | str, second: Column | str, scale: int = SCALE) -> Column:
@@ -60,40 +56,31 @@ def merge(first: Column | str, second: Column | str, scale: int = SCALE) -> Colu
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of one text's shingles that another has too, from 0 to 1.
 
-    The empty sketch is contained only in the empty sketch. A null sketch gives null. If ``part`` has no hash below the
-    threshold, as is common under 20 words, 0 only means "no evidence"; ``text_containment`` settles those cases.
+    Only the sketches are used, so equal sketches always give 1. The empty sketch is contained only in the empty sketch,
+    and neither answer is evidence about its text. A null sketch gives null.
     """
     shared = F.try_divide(F.array_size(F.array_intersect(part, whole)), F.array_size(part))
     return F.when(F.array_size(part) == 0, (F.array_size(whole) == 0).cast("double")).otherwise(shared)
 
 
-def text_containment(
-    part: Column | str,
-    whole: Column | str,
-    part_sketch: Column | str,
-    whole_sketch: Column | str,
-    shingle_words: int = 5,
-    scale: int = SCALE,
-) -> Column:
-    """The ``containment`` of two texts' sketches, or the exact share where ``part`` has no hash below the threshold.
+def compare_revisions(revised: DataFrame) -> DataFrame:
+    """How much of each ``text`` is left in its ``edited`` form, and how much of it the next document has.
 
-    No other sketch samples the shingles of such a text, so they are looked up in the words of ``whole`` itself.
+    ``revised`` comes from ``sketch_documents``, with the columns ``edited`` and ``next_sketch`` added. Returns ``doc_id``,
+    ``n_chars``, ``edited_sha256``, both fingerprints as text, and the containments ``near_edited`` and ``near_next``.
+    A null text or sketch is an empty one. Rows are independent, so null and repeated ids and empty tables pass through.
+    Other columns are ignored.
     """
-
-    def spaced(words: Column) -> Column:
-        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-
-    def shingles(words: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - (shingle_words - 1), F.lit(1)))
-        return F.array_distinct(F.transform(firsts, lambda first: spaced(F.slice(words, first, shingle_words))))
-
-    def share_in(text: Column) -> Column:
-        found = F.transform(_given(_words(part), shingles), lambda shingle: F.contains(text, shingle))
-        return _given(found, lambda flags: F.size(F.array_remove(flags, False)) / F.size(flags))
-
-    is_unsampled = F.get(part_sketch, 0) > _HASH_RANGE // scale - 1
-    exact = _given(spaced(_words(whole)), share_in)
-    return F.when(is_unsampled, exact).otherwise(containment(part_sketch, whole_sketch))
+    text, edited = (F.coalesce(name, F.lit("")) for name in ("text", "edited"))
+    return revised.withColumn("edited_sketch", sketch(edited)).select(
+        "doc_id",
+        F.length(text).cast("long").alias("n_chars"),
+        F.sha2(edited, 256).alias("edited_sha256"),
+        sketch_text("sketch").alias("fingerprint"),
+        sketch_text("edited_sketch").alias("edited_fingerprint"),
+        containment("sketch", "edited_sketch").alias("near_edited"),
+        containment("sketch", F.coalesce("next_sketch", F.array())).alias("near_next"),
+    )
 
 
 def sketch_text(hashes: Column | str) -> Column:

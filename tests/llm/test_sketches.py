@@ -5,13 +5,13 @@ from xxhash import xxh64_intdigest
 
 from provendor.llm.sketches import (
     SCALE,
+    compare_revisions,
     containment,
     merge,
     rescale,
     sketch,
     sketch_documents,
     sketch_text,
-    text_containment,
 )
 from tests.llm.support import ODD_TEXTS, documents, prose
 
@@ -27,7 +27,7 @@ def shingle_hashes(text):
 
 
 def retained(hashes, scale=SCALE):
-    return sorted(value for value in hashes if value < 2**63 // scale) or sorted(hashes)[:1]
+    return sorted(value for value in hashes if value < 2**63 // scale)
 
 
 def test_a_sketch_holds_every_hash_below_the_threshold(spark):
@@ -44,24 +44,26 @@ def test_a_sketch_holds_every_hash_below_the_threshold(spark):
 def test_containment_between_very_unequal_texts(spark):
     passage, book = prose(1, 1500), prose(2, 40_000)
     pairs = [(passage, f"{book} {passage}"), (f"{passage} {prose(3, 1500)}", f"{book} {passage}"), (passage, book)]
-    pairs += [(f"{book} {passage}", passage), ("short", "SHORT"), ("short", "other"), (None, ""), ("", "text")]
+    pairs += [(f"{book} {passage}", passage), ("short", "SHORT"), ("short", "other"), (None, ""), ("", passage)]
     table = spark.createDataFrame(pairs, "part string, whole string")
     sketches = table.select(sketch("part").alias("part"), sketch("whole").alias("whole"))
     found = [share for (share,) in sketches.select(containment("part", "whole")).collect()]
     assert found == [1, pytest.approx(0.5, abs=0.08), 0, pytest.approx(1.5 / 41.5, abs=0.01), 1, 0, 1, 0]
 
 
-def test_a_text_without_a_hash_below_the_threshold_is_found_in_a_longer_one(spark):
-    book, passages = prose(0, 300), [prose(seed, 1 + seed % 12) for seed in range(100, 160)]
-    passages = [text for text in passages if min(shingle_hashes(text)) >= 2**63 // SCALE]
-    rows = [(text, f"{book}\n{text}  {book}", 1.0) for text in passages] + [("one two", "alone twofold", 0.0)]
-    for text in passages:
-        own, clipped = shingle_hashes(text), " ".join(["Before", *text.split()[1:], "after"])
-        rows += [(text, clipped, len(own & shingle_hashes(clipped)) / len(own)), (text, None, 0.0)]
-    rows += [(book, book, 1.0), (None, "", 1.0)]
-    table = spark.createDataFrame(rows, "part string, whole string, share double")
-    found = table.select("share", text_containment("part", "whole", sketch("part"), sketch("whole"))).collect()
-    assert len(passages) > 20 and [row[1] for row in found] == [row.share for row in found]
+def test_both_likenesses_follow_from_the_fingerprints_alone(spark):
+    def share(part, whole):
+        return len(set(part) & set(whole)) / len(part) if part else float(not whole)
+
+    texts = [*ODD_TEXTS, *(prose(seed, 1 + seed % 12) for seed in range(60)), prose(1, 900), prose(1, 900)]
+    rows = [(n % 7 or None, text, text and text[n % 3 * 9 :], texts[n - 1], "extra") for n, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, edited string, next string, edited_sketch string")
+    found = compare_revisions(sketch_documents(table).withColumn("next_sketch", sketch("next"))).collect()
+    assert sum(row.n_chars > 10 and not row.fingerprint for row in found) > 3
+    for row, (doc_id, *compared, _) in zip(found, rows, strict=True):
+        own, edited, following = (retained(shingle_hashes(text)) for text in compared)
+        printed = ("".join(f"{value:016x}" for value in hashes) for hashes in (own, edited))
+        assert (row.doc_id, *row[3:]) == (doc_id, *printed, share(own, edited), share(own, following))
 
 
 def test_sketches_merge_and_coarsen_without_the_texts(spark):
