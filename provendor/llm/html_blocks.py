@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _BLOCK_TAGS = _HEADINGS | set(
@@ -47,6 +48,16 @@ REGION_WORDS = {
     "article": "article body content entry main post prose story text",
 }
 _REGIONS = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
+# Words that go with a region's word in a name, as in "cookie-bar", and leave its meaning as it is.
+_LAYOUT_WORDS = frozenset(
+    "area bar block box column container global inner item items left links list outer page panel primary right "
+    "secondary section site slot top unit wrap wrapper".split()
+)
+# Region words that also occur in the titles of sections and in the names of styles, as in "side-effects".
+EVERYDAY_WORDS = tuple(
+    "advertising alert bottom consent discussion foot form legal navigation notice popular promotion rail related "
+    "responses reviews search share sharing side social".split()
+)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" and "tag-social" do not say what an element is.
 _MODIFIERS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
@@ -72,9 +83,11 @@ class _Element:
     region: str | None = None
     unread: bool = False
     classes: str = ""
+    hint: tuple[str, ...] = ()
     characters: int = 0
     link_characters: int = 0
     own_prose: int = 0
+    own_tags: list[str] = field(default_factory=list)
 
     def __post_init__(self):
         self.container = self.parent.container if self.tag in _TEXT_TAGS else self
@@ -116,6 +129,8 @@ class _Reader(HTMLParser):
         self.elements, self.leaves, self.title = [_Element("body", None)], [], ""
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._linked, self._link_owner, self._after_break = [], 0, None, False
+        # An open inline element with a telling name, how many of its tag are open, and whether it holds the whole block.
+        self._wrapper, self._wrapper_depth, self._is_wrapped = None, 0, True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         named = {name: value or "" for name, value in attrs}
@@ -124,7 +139,8 @@ class _Reader(HTMLParser):
             self._end_block()
             while self._current.tag in _HEADINGS or self._current.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._leave()
-            self._enter(tag, _region(tag, named), hidden)
+            self._enter(tag, hidden)
+            self._current.region, self._current.hint = _read_names(tag, named)
             self._current.classes = named.get("class", "")
         elif tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
@@ -132,13 +148,19 @@ class _Reader(HTMLParser):
             self._parts.append(" ")
             self._after_break = True
         elif tag in _UNREAD_TAGS or self._open[tag] or (hidden and tag not in {*_VOID_TAGS, "html", "body"}):
-            self._enter(tag, None, unread=True)
+            self._enter(tag, unread=True)
         elif tag == "a" and "href" in named:
             self._link_owner = self._current
+        elif self._wrapper_depth:
+            self._wrapper_depth += tag == self._wrapper.tag
+        elif named and tag not in {*_VOID_TAGS, "html", "body"} and (region := _read_names(tag, named)[0]):
+            self._wrapper, self._wrapper_depth = _Element(tag, self._current, region), 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._link_owner = None
+        if self._wrapper_depth:
+            self._wrapper_depth -= tag == self._wrapper.tag
         if tag in _BLOCK_TAGS and (self._open[tag] or tag == "p"):
             self._end_block()
         while self._open[tag] and self._leave() != tag:
@@ -148,6 +170,7 @@ class _Reader(HTMLParser):
         if not self._current.unread:
             self._parts.append(data)
             self._after_break &= data.isspace()
+            self._is_wrapped &= bool(self._wrapper_depth) or data.isspace()
             self._linked += len(data.strip()) if self._link_owner else 0
         elif self._current.tag == "title" and not self.title:
             self.title = " ".join(data.split())
@@ -162,8 +185,8 @@ class _Reader(HTMLParser):
             self._leave()
         self._end_block()
 
-    def _enter(self, tag: str, region: str | None, unread: bool) -> None:
-        self._current = _Element(tag, self._current, region, unread or self._current.unread)
+    def _enter(self, tag: str, unread: bool) -> None:
+        self._current = _Element(tag, self._current, unread=unread or self._current.unread)
         self.elements.append(self._current)
         self._open[tag] += 1
 
@@ -172,20 +195,34 @@ class _Reader(HTMLParser):
         self._open[left.tag] -= 1
         if self._link_owner is left:
             self._link_owner = None
+        if self._wrapper_depth and self._wrapper.parent is left:
+            self._wrapper_depth = 0
         return left.tag
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.leaves.append(_Leaf(text, min(self._linked, len(text)), self._current))
-        self._parts, self._linked, self._after_break = [], 0, False
+            element = self._current
+            if self._is_wrapped:
+                self.elements.append(element := _Element("div", element, self._wrapper.region))
+            self.leaves.append(_Leaf(text, min(self._linked, len(text)), element))
+        self._parts, self._linked, self._after_break, self._is_wrapped = [], 0, False, True
 
 
-def _region(tag: str, named: dict[str, str]) -> str | None:
+def _read_names(tag: str, named: dict[str, str]) -> tuple[str | None, tuple[str, ...]]:
+    """The region that one of an element's names stands for as a whole, or else the features of a partial match."""
     if not named:
-        return _REGIONS.get(tag)
-    names = " ".join([tag, *(named.get(name, "") for name in ("class", "id", "role", "itemprop"))])
-    found = {_REGIONS.get(word.lower()) for word in _NAME_PARTS.findall(_MODIFIERS.sub("", names))}
-    return next((region for region in REGION_WORDS if region in found), None)
+        return _REGIONS.get(tag), ()
+    found, hint = {_REGIONS.get(tag)}, ()
+    for attribute in ("itemprop", "role", "id", "class"):
+        for name in _MODIFIERS.sub("", named.get(attribute, "")).split():
+            words = {word.lower() for word in _NAME_PARTS.findall(name)} - _LAYOUT_WORDS
+            if words <= _REGIONS.keys():
+                found.update(map(_REGIONS.get, words))
+            elif telling := {word for word in words if _REGIONS.get(word, "article") != "article"}:
+                kind = "everyday" if telling.issubset(EVERYDAY_WORDS) else "technical"
+                hint = f"hint={kind},{attribute}", f"hint={kind},on={'text' if tag in _TEXT_TAGS else tag}"
+    region = next((region for region in REGION_WORDS if region in found), None)
+    return region, hint if region in (None, "article") else ()
 
 
 def _described(page: _Reader) -> list[Block]:
@@ -231,7 +268,9 @@ def _add_up_text(page: _Reader) -> None:
         element.parent.characters += element.characters
         element.parent.link_characters += element.link_characters
     for leaf in page.leaves:
-        _group(leaf.element, len(leaf.text)).own_prose += len(leaf.text) - leaf.link_characters
+        group = _group(leaf.element, len(leaf.text))
+        group.own_prose += len(leaf.text) - leaf.link_characters
+        group.own_tags.append(leaf.element.tag)
 
 
 def _group(element: _Element, characters: int) -> _Element:
@@ -268,7 +307,7 @@ def _surroundings(page: _Reader, headline: _Leaf | None) -> dict[_Element, froze
     following = page.leaves[page.leaves.index(headline) + 1 :] if headline else []
     prose = (leaf for leaf in following if len(leaf.text) - leaf.link_characters >= _PROSE_CHARACTERS)
     lead = next((_group(leaf.element, len(leaf.text)) for leaf in prose), None)
-    inherited = {None: frozenset()}
+    inherited, continuing = {None: frozenset()}, _continuations(page, lead)
     for element in page.elements:
         features = set() if element.tag in ("p", "div", *_HEADINGS) else {f"in_tag={element.tag}"}
         if element is densest:
@@ -277,6 +316,10 @@ def _surroundings(page: _Reader, headline: _Leaf | None) -> dict[_Element, froze
             features.add("in_story")
         if lead and element.parent and (element is lead or _is_twin(element, lead)):
             features.add("in_lead")
+        if element in continuing:
+            features.add(f"continues_lead,in_paragraphs={element.own_tags[:2] == ['p', 'p']}")
+        if element not in around_headline:
+            features.update(element.hint)
         if element.region:
             # A name on an element around the headline, such as "sidebar-left", describes the layout and not the text.
             features.add(f"{'around' if element in around_headline else 'in_region'}={element.region}")
@@ -287,6 +330,17 @@ def _surroundings(page: _Reader, headline: _Leaf | None) -> dict[_Element, froze
     return inherited
 
 
+def _continuations(page: _Reader, lead: _Element | None) -> set[_Element]:
+    """The containers right after the first prose that look the same and, like it, hold prose and nothing else."""
+
+    def looks_alike(element: _Element) -> bool:
+        is_prose = element.own_prose >= max(0.8 * element.characters, _PROSE_CHARACTERS)
+        return is_prose and (element.tag, element.classes, element.region) == (lead.tag, lead.classes, lead.region)
+
+    later = page.elements[page.elements.index(lead) + 1 :] if lead else []
+    return set(takewhile(looks_alike, (other for other in later if other.parent is lead.parent and other.characters)))
+
+
 def _is_twin(one: _Element, other: _Element) -> bool:
     """An article that is cut into parts gives them the same classes."""
     return bool(one.classes) and (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)

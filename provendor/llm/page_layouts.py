@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provendor.llm.batches import Batches
-from provendor.llm.html_blocks import REGION_WORDS, page_blocks
+from provendor.llm.html_blocks import EVERYDAY_WORDS, REGION_WORDS, page_blocks
 from provendor.llm.sampling import bounded_sample
 from provendor.sources.scratch import stage
 
@@ -59,6 +59,9 @@ class Layout:
     def page(self) -> dict[str, str]:
         """The page's ``html`` and ``main_text``."""
         headline, site = self._text(2, 12), self._text(1, 3)
+        if self._chance(0.04):
+            bare = f"<title>{escape(headline)}</title>{self._main('h1', headline)}{self._section()}"
+            return {"html": bare, "main_text": "\n".join(self._main_lines)}
         before = self._some((0.3, self._menu), (0.4, self._advert))
         article = self._article(headline)
         after = self._some((0.3, self._advert), (0.3, self._sidebar), (0.5, self._comments), (0.2, self._form))
@@ -72,6 +75,7 @@ class Layout:
             middle = self._wrapped("".join(map(self._wrapped, columns)))
         top = self._some((0.25, self._notice), (0.6, partial(self._header, site)), (0.7, self._menu))
         bottom = self._some((0.9, partial(self._footer, site)), (0.2, self._notice), (0.1, self._form))
+        bottom += self._some((0.15, partial(self._prose, 2, 40)))
         title = escape(self._random.choice([headline, headline, f"{headline} | {site}", f"{site}: {headline}", site]))
         html = f"<html><head><title>{title}</title></head><body>{self._wrapped(top + middle + bottom)}</body></html>"
         return {"html": html, "main_text": "\n".join(self._main_lines)}
@@ -84,21 +88,23 @@ class Layout:
             heading = f"<header>{heading}</header>"
         sections = [self._section() for _ in range(self._random.choice([1, 1, 1, 2, 3]))]
         tag = self._random.choice([None, None, None, "section" if self._semantic else "div"])
-        body = "".join(f"<{tag}>{section}</{tag}>" if tag else section for section in sections)
+        body = "".join(f"<{tag}{self._misleading_name(0.4)}>{part}</{tag}>" if tag else part for part in sections)
         if self._chance(0.25):
             body = f"<div{self._name('article')}>{body}</div>"
-        if self._chance(0.08):
-            parts = (f'<div class="part">{part}</div>' for part in (heading + body, self._section()))
-            return self._region("article", self._inserts((0.7, self._advert)).join(parts))
+        if self._chance(0.2):
+            name = self._random.choice(["", "", ' class="part"'])
+            parts = (f"<div{name}>{part}</div>" for part in (heading + body, self._section(fewest=2, headed=0.3)))
+            cut = self._inserts((0.7, self._advert)).join(parts)
+            return cut if not name and not self._named and self._chance(0.5) else self._region("article", cut)
         ending = self._some((0.15, self._menu)) + self._inserts((0.15, self._comments), (0.1, self._footer))
         if self._chance(0.1):
             return heading + self._region("article", body + ending)
         return self._region("article", heading + body + ending)
 
-    def _section(self) -> str:
+    def _section(self, fewest: int = 1, headed: float = 0.7) -> str:
         rank = self._random.choice(["h2", "h2", "h3", "h4"])
-        parts = [self._main(rank, self._text(1, 8))] if self._main_lines[1:] and self._chance(0.7) else []
-        for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 9])):
+        parts = [self._main(rank, self._text(1, 8))] if self._main_lines[1:] and self._chance(headed) else []
+        for _ in range(self._random.choice([fewest, fewest, 2, 3, 4, 6, 9])):
             parts.append(self._main(self._paragraph_tag, self._text(1, self._random.choice([6, 40, 90, 200]))))
             if self._chance(0.15):
                 parts.append(self._figure())
@@ -123,7 +129,7 @@ class Layout:
             text = f"{self._random.choice(_STOCK_OPENINGS)} {text}"
         self._main_lines.append(text)
         content = f'<a href="/">{escape(text)}</a>' if self._chance(0.02) else self._linked(escape(text))
-        return f"<{tag}>{content}</{tag}>" if tag else f"<hr>{content}<hr>"
+        return f"<{tag}{self._misleading_name(0.04)}>{content}</{tag}>" if tag else f"<hr>{content}<hr>"
 
     def _linked(self, markup: str) -> str:
         words = markup.split(" ")
@@ -195,7 +201,13 @@ class Layout:
         return f"<{tag}{self._name(kind)}>{content}</{tag}>"
 
     def _name(self, kind: str) -> str:
-        return f' class="{self._random.choice(REGION_WORDS[kind].split())}"' if self._chance(self._named) else ""
+        name = self._random.choice(REGION_WORDS[kind].split()) + self._random.choice(["", "", "", "", "-box", "-custom"])
+        return f' class="{name}"' if self._chance(self._named) else ""
+
+    def _misleading_name(self, chance: float) -> str:
+        """A name for a part of the article that only happens to contain a region's word."""
+        attribute, word = self._random.choice(["id", "id", "class"]), self._random.choice(EVERYDAY_WORDS)
+        return f' {attribute}="{word}-other"' if self._chance(chance) else ""
 
     def _wrapped(self, content: str) -> str:
         if not content or self._chance(0.6):
