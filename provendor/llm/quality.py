@@ -75,7 +75,8 @@ def train_quality_model(documents: DataFrame, trusted: DataFrame, max_rows: int
     if len(positives) < 2:
         return QualityModel(np.zeros((2, SHAPE_FEATURES)), np.zeros(FEATURES))
     sample = _sampled_features(texts, texts.where(F.col("text").rlike(r"\S")), max_rows, seed=2)
-    with cached(texts.select("doc_id", _packed_features("text").alias("row")).distinct().select("row")) as corpus:
+    described = texts.select("doc_id", _packed_features("text").alias("row"))
+    with cached(described.groupBy("doc_id", "row").count().drop("doc_id")) as corpus:
         mean_features = _corpus_mean(corpus, lambda rows: rows.mean(axis=0, dtype=np.float64)).astype(np.float32)
         model = QualityModel(np.quantile(positives[:, :SHAPE_FEATURES], [0.02, 0.98], axis=0), mean_features)
 
@@ -85,8 +86,7 @@ def train_quality_model(documents: DataFrame, trusted: DataFrame, max_rows: int
         unlabelled = Unlabelled(average, model.examples(sample))
         contrast = replace(model, weights=fit_contrast(model.examples(positives[::2]), unlabelled))
         histogram = partial(_score_histogram, contrast)
-        every_row = texts.select(_packed_features("text").alias("row"))
-        prior = estimate_prior(histogram(positives[1::2]), _corpus_sum(every_row, histogram))
+        prior = estimate_prior(histogram(positives[1::2]), _corpus_sum(corpus, histogram))
         weights = fit_non_negative_risk(model.examples(positives), unlabelled, prior)
     return replace(model, weights=weights, prior=prior)
 
@@ -99,10 +99,11 @@ def _packed_features(text: str) -> Column:
     return features(text)
 
 
-def _unpacked_features(rows: pa.Array) -> np.ndarray:
-    """The matrix of the texts that have words."""
+def _unpacked_features(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix of the texts that have words, and which those are."""
     matrix = raw_bytes(rows)[0].view(np.float32).reshape(-1, FEATURES)
-    return matrix[matrix.any(axis=1)]
+    has_words = matrix.any(axis=1)
+    return matrix[has_words], has_words
 
 
 def _sampled_features(texts: DataFrame, eligible: DataFrame, limit: int, seed: int) -> np.ndarray:
@@ -110,15 +111,19 @@ def _sampled_features(texts: DataFrame, eligible: DataFrame, limit: int, seed: i
     drawn = F.broadcast(bounded_sample(eligible.select("doc_id").dropna(), limit, seed))
     described = texts.join(drawn, "doc_id", "semi").select("doc_id", _packed_features("text").alias("row"))
     rows = described.groupBy("doc_id").agg(F.min("row").alias("row")).toArrow().sort_by("doc_id")["row"]
-    return _unpacked_features(rows.combine_chunks())
+    return _unpacked_features(rows.combine_chunks())[0]
 
 
-def _corpus_sum(corpus: DataFrame, measure: Measure) -> np.ndarray:
-    """Add up ``measure`` over all blocks of the stored features. Each task returns one sum."""
+def _corpus_sum(corpus: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up ``measure`` over all blocks of the stored features and their repeat counts. Each task returns one sum."""
+
+    def measured(rows: pa.RecordBatch) -> np.ndarray | int:
+        features, has_words = _unpacked_features(rows["row"])
+        return measure(features, rows["count"].to_numpy()[has_words]) if len(features) else 0
 
     def summed(batches: Batches) -> Iterator[pa.RecordBatch]:
-        parts = (rows[0].slice(at, _ROWS_PER_SUM) for rows in batches for at in range(0, len(rows), _ROWS_PER_SUM))
-        total = sum(map(measure, filter(len, map(_unpacked_features, parts))))
+        parts = (rows.slice(at, _ROWS_PER_SUM) for rows in batches for at in range(0, len(rows), _ROWS_PER_SUM))
+        total = sum(map(measured, parts))
         if np.ndim(total):
             yield pa.record_batch({"total": [total.astype(np.float64)]})
 
@@ -127,9 +132,9 @@ def _corpus_sum(corpus: DataFrame, measure: Measure) -> np.ndarray:
 
 
 def _corpus_mean(corpus: DataFrame, block_mean: Measure) -> np.ndarray:
-    total = _corpus_sum(corpus, lambda rows: len(rows) * np.append(1, block_mean(rows)))
+    total = _corpus_sum(corpus, lambda rows, _: len(rows) * np.append(1, block_mean(rows)))
     return total[1:] / total[0]
 
 
-def _score_histogram(model: QualityModel, features: np.ndarray) -> np.ndarray:
-    return np.bincount((model.probabilities(features) * _SCORE_BINS).astype(int), minlength=_SCORE_BINS + 1)
+def _score_histogram(model: QualityModel, features: np.ndarray, repeats: np.ndarray | None = None) -> np.ndarray:
+    return np.bincount((model.probabilities(features) * _SCORE_BINS).astype(int), repeats, _SCORE_BINS + 1)

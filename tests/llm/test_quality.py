@@ -1,10 +1,13 @@
 """The positive-unlabelled classifier on held-out texts."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from provendor.llm import pu_learning
 from provendor.llm.pu_learning import Unlabelled, estimate_prior, fit_non_negative_risk
 from provendor.llm.quality import train_quality_model
 from provendor.llm.quality_features import text_features
@@ -50,6 +53,30 @@ def test_a_kind_of_negative_that_the_sample_lacks_is_learnt():
     assert accepted.tolist() == (kinds == 0).tolist()
 
 
+@pytest.mark.parametrize(("prior", "is_clamped"), [(0.2, False), (0.95, True)])
+def test_risk_and_gradient_equal_a_plain_version_on_both_sides_of_the_clamp(monkeypatch, prior, is_clamped):
+    random, weights, steps = np.random.default_rng(1), np.array([1.0, 0.5, -0.3]), []
+    positives, corpus = (np.append(random.normal(mean, 1, (40, 2)), np.ones((40, 1)), axis=1) for mean in (2, 0))
+    unlabelled = Unlabelled(lambda measure: measure(corpus), sample=corpus[:5])
+    monkeypatch.setattr(pu_learning, "minimise", lambda gradient, *_: steps.append(gradient(weights)))
+    fit_non_negative_risk(positives, unlabelled, prior)
+
+    def logistic(margin):
+        return math.log(1 + math.exp(margin))
+
+    def objective(loss, at):
+        on_negatives = sum(loss(row @ at) for row in corpus) / 40 - prior * sum(loss(row @ at) for row in positives) / 40
+        assert (on_negatives < 0) == is_clamped
+        risk = -on_negatives if is_clamped else on_negatives + prior * sum(loss(-row @ at) for row in positives) / 40
+        return risk + pu_learning._RISK_PENALTY * (at[:-1] @ at[:-1]) / (2 * 40)
+
+    risk, _ = unlabelled.risk(pu_learning._logistic_loss)(weights)
+    assert risk == pytest.approx(sum(logistic(row @ weights) for row in corpus) / 40)
+    for loss, step in zip([logistic, lambda margin: 1 / (1 + math.exp(-margin))], steps, strict=True):
+        slopes = [objective(loss, weights + nudge) - objective(loss, weights - nudge) for nudge in 1e-6 * np.eye(3)]
+        assert step == pytest.approx(np.array(slopes) / 2e-6, abs=1e-7)
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     assert np.mean(scores(spark, model, [prose(seed, 60 + seed % 200) for seed in range(2000, 2200)]) >= 0.3) >= 0.99
     assert np.mean(scores(spark, model, [spoilt(seed) for seed in range(2000, 2200)]) < 0.3) >= 0.99
