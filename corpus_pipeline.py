@@ -2,8 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns they were given. Only ``doc_id`` and the whole ``text`` are read, so other columns may have any name and
-hold nulls. Among equal lines or documents the lowest id stays. Repeated rows are treated alike until the third stage
-keeps one of them, and a row without an id is handled like any other. An empty table passes through as an empty table.
+hold nulls; an ``n_chars`` of whole numbers follows the text. Among equal lines or documents the lowest id stays, and a
+row without an id counts as the earliest. Repeated rows are treated alike until the third stage keeps one of them. Null
+and empty texts go in either of the first two stages, and are copies of each other in the third. An empty table passes
+through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from provendor.llm.packing import cut_into_pieces, pack_pieces
 from provendor.llm.queries import QUALITY_THRESHOLD, SEQUENCE_CAPACITY, SEQUENCE_END_ID, WORD_TOKENIZER, quality_model
 from provendor.llm.simhash import drop_near_duplicates
 from provendor.llm.tables import read_corpus_table, vocabulary_file
-from provendor.sources.scratch import stage
+from provendor.sources.scratch import scratch_scope, stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,9 +25,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each line that repeats an earlier one, and update ``n_chars``. A document left without words goes."""
+    """Remove each line that repeats an earlier one, and update any ``n_chars``. A document left without words goes."""
     cleaned = remove_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    kind = dict(docs.dtypes).get("n_chars")
+    return cleaned.withColumn("n_chars", F.length("text").cast(kind)) if kind in ("int", "bigint") else cleaned
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +51,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder. Each result is written as Parquet and read again."""
+    """Apply the stages to the ``documents`` of a data folder. Each result is written as Parquet and read again.
+
+    What a stage has stored is released once the next one's result is.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    with scratch_scope() as scratch:
+        for _, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir))
+            scratch.release(docs)
+        return scratch.keep(docs)

@@ -19,7 +19,7 @@ from provendor.llm.batches import Batches, blocks, streamed_groups, use_small_ba
 from provendor.llm.components import connected_components, smallest_reachable
 from provendor.llm.sampling import bounded_sample
 from provendor.llm.vantage_tree import VantageTree
-from provendor.sources.scratch import stage
+from provendor.sources.scratch import releases_scratch, stage
 
 _SEED = 42
 _HASHES_PER_COUNT = 2**16
@@ -74,13 +74,23 @@ def fingerprint_groups(rows: DataFrame, max_distance: int = 3, shard_size: int =
     return rows.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
+@releases_scratch
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep the document with the smallest id of each group of ``near_duplicate_groups``, with all its columns.
 
-    Of rows equal in id and text, one stays. A row without an id is never dropped in favour of another text.
+    Of rows equal in id and text, one stays; only the texts of repeated ids are shuffled to find those. A row without an
+    id is never dropped in favour of another text.
     """
-    later = near_duplicate_groups(documents, shingle_words, max_distance).where("doc_id != component_id")
-    return documents.join(stage(later.select("doc_id")), "doc_id", "anti").dropDuplicates(["doc_id", "text"])
+    # In a struct, a null id joins like any other.
+    key = F.struct("doc_id")
+    ids = near_duplicate_groups(documents, shingle_words, max_distance).groupBy(key.alias("key"))
+    judged = ids.agg(F.count("*").alias("rows"), F.count_if(F.col("doc_id") != F.col("component_id")).alias("later"))
+    unusual = stage(judged.where("rows > 1 OR later > 0"))
+    single, repeated = documents.join(unusual, key == unusual["key"], "anti"), unusual.where("later = 0")
+    if repeated.isEmpty():
+        return single
+    repeated = stage(repeated)
+    return single.union(documents.join(repeated, key == repeated["key"], "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from provendor.llm.embedding_dedup import HyperplaneHashing, near_duplicate_vectors
+from provendor.llm.queries import embedding_groups
 from tests.llm.support import components
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -45,6 +46,16 @@ def test_pairs_on_the_threshold_are_rarely_missed():
     assert (hashing.signatures(first) == hashing.signatures(second)).any(axis=1).mean() > 0.995
 
 
+def test_the_query_links_a_planted_pair_exactly_on_the_threshold_and_none_below(spark, tmp_path):
+    # The second vector has the length 100, and so the cosine 0.93 to the first.
+    first, on_it, below = [1, 0, 0, 0, 0, 0], [93, 36, 7, 2, 1, 1], [93, 36, 7, 2, 1, 1.001]
+    vectors = [(first, 1), (on_it, 1), (first, 2), (below, 2)]
+    rows = [(number, list(map(float, vector)), label) for number, (vector, label) in enumerate(vectors)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(embedding_groups(spark, str(tmp_path)).collect())
+    assert found == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(i, vector, 1) for i, vector in enumerate(unusable * 2)]

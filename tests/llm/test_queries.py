@@ -17,6 +17,7 @@ from provendor.sources.scratch import stage
 from tests.llm.support import documents, prose, unpacked
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support.executors import lose_executors
+from tests.support.scratch import new_scratch
 
 
 def column(folder, table, key, value):
@@ -47,6 +48,13 @@ def test_held_out_documents_do_not_count_as_training(spark, small_dir, texts):
     assert all(row.score < 0 and (row.held_out or row.n_known == row.n_tokens) for row in rows)
 
 
+def test_repeated_rows_and_ids_are_each_scored_once(spark, tmp_path):
+    rows = [(1, "a b"), (1, "a b"), (1, "a b c"), (None, "a"), (None, "a"), (4, None), (4, "")]
+    documents(spark, rows, clashing="row score").write.parquet(f"{tmp_path}/documents.parquet")
+    found = Counter((row.doc_id, row.n_tokens) for row in queries.document_likelihoods(spark, str(tmp_path)).collect())
+    assert found == Counter((doc_id, len((text or "").split()) + 1) for doc_id, text in rows)
+
+
 def test_decoded_digests_are_those_of_the_texts(spark, small_dir, texts):
     found = {row.doc_id: row.decoded_sha256 for row in queries.byte_bpe_digests(spark, small_dir).collect()}
     assert found == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
@@ -105,7 +113,22 @@ def test_each_stage_takes_effect(spark, tmp_path, library_ids):
     assert tokens == {i: [*library_ids(text if i else f"{text}\n{footer}"), 0] for i, text in good.items()}
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [("line_dedup", [3, 3, None]), ("simhash_near_dedup", [1, 3, None]), ("best_fit_packing", [1, 2, 3, 3, None])],
+)
+def test_the_later_stages_take_odd_rows_on_their_own(spark, name, ids):
+    rows = [(1, None), (2, ""), (3, prose(1, 30)), (3, prose(1, 30)), (None, prose(2, 30))]
+    docs = documents(spark, rows, clashing="n_chars key rows later id length")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    found = result.collect()
+    assert Counter(row.doc_id for row in found) == Counter(ids)
+    assert name == "best_fit_packing" or (result.dtypes == docs.dtypes and {row.n_chars for row in found} == {"extra"})
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, small_dir, tmp_path):
     for table in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{small_dir}/{table}.parquet").slice(0, 0), tmp_path / f"{table}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    with new_scratch(spark) as left:
+        assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(left) == 1
