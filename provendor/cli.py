@@ -15,6 +15,7 @@ from provendor.catalog import TOPICS
 from provendor.session import build_session
 from provendor.sources.csv_files import write_csv
 from provendor.sources.json_files import write_records
+from provendor.sources.scratch import scratch_scope
 
 _WRITERS = {"parquet": lambda rows, path: rows.write.parquet(path), "csv": write_csv, "json": write_records}
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, object: str}
@@ -29,15 +30,16 @@ def main(argv: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("provendor").setLevel(logging.INFO)
     function = _by_name(topics)[options.command]
-    try:
-        arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(function)}
-        result = function(build_session(options.master, dict(options.conf)), **arguments)
-    except (FileNotFoundError, ValueError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
-    if options.save:
-        _WRITERS[options.format](result, options.save)
-    else:
-        result.show(options.show, truncate=False)
+    with scratch_scope():
+        try:
+            arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(function)}
+            result = function(build_session(options.master, dict(options.conf)), **arguments)
+        except (FileNotFoundError, ValueError) as error:
+            parser.exit(1, f"{parser.prog}: {error}\n")
+        if options.save:
+            _WRITERS[options.format](result, options.save)
+        else:
+            result.show(options.show, truncate=False)
 
 
 def build_parser(topics: Topics = TOPICS) -> argparse.ArgumentParser:
