@@ -33,7 +33,7 @@ class Repair:
 
     ``turns`` has ``conv_id``, ``turn`` from 0, ``role``, ``text``, the ``edit`` that gave the row (K, R or I) and its
     ``source_turn``. ``report`` has a row per conversation: the ``gaps`` in its turn numbers, its ``blank``,
-    ``duplicate`` and ``truncated`` rows, its ``illegal`` pairs of adjacent roles, and the edits' ``cost`` and ``audit``.
+    ``duplicate`` and ``truncated`` rows, its ``illegal`` pairs of adjacent roles, and its ``cost`` and ``audit``.
     """
 
     turns: DataFrame
@@ -85,7 +85,7 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
 
 def _marked_in_order(rows: DataFrame) -> DataFrame:
-    """Each distinct row without its text: the number of its ``copies``, the first one's ``fault``, and its ``place``."""
+    """Each distinct row without its text: its ``copies``, the first one's ``fault``, and its ``place``."""
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
     flaw = F.when(ending == "", "blank").when(~ending.isin(".", "!", "?"), "truncated").otherwise("none")
     slot, saying = F.struct("conv", "turn", "role").alias("slot"), ["conv", "role", "content"]

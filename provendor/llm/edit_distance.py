@@ -95,7 +95,9 @@ class LineTable:
     def _sketched(self, numbers: np.ndarray, scale: int, size: int) -> np.ndarray:
         """For each line, a bit per hash of its substrings. Lines are sketched when they are first asked for."""
         bits = max(scale + 1, 8)
-        rows, sketches = self._sketches.get(scale) or (np.full(len(self._lines), -1), np.zeros((0, 2**bits // 64), "u8"))
+        if scale not in self._sketches:
+            self._sketches[scale] = np.full(len(self._lines), -1), np.zeros((0, 2**bits // 64), np.uint64)
+        rows, sketches = self._sketches[scale]
         if len(new := np.unique(numbers[rows[numbers] < 0])):
             symbols = np.pad(code_points("".join(self._lines[number] for number in new)).astype(np.uint8), (0, 8))
             words = np.ndarray(len(symbols) - 8, "<u8", symbols, strides=1) & np.uint64(256**size - 1)
@@ -114,7 +116,7 @@ class LineTable:
 def _banded_distances(
     lines: list[str], firsts: np.ndarray, seconds: np.ndarray, edits: np.ndarray, words: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cost of each pair's best alignment in a band of some words, up to ``edits``, and the pairs left unfinished."""
+    """The cost of each pair's best alignment in a band of some words, up to ``edits``, and the unfinished pairs."""
     lengths, width = np.fromiter(map(len, lines), np.int64), words * _WORD_WIDTH
     starts, digits = width + offsets_of(lengths), _digits(np.pad(code_points("".join(lines)), (width, width + 128)))
     columns, gaps = lengths[seconds], lengths[firsts] - lengths[seconds]
@@ -144,8 +146,8 @@ def _banded_distances(
 def _digits(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
     """The characters are numbered, and the numbers cut into digits, of which most alphabets need just one.
 
-    For each digit: its value at every place, the word from every byte of a matrix that has a row per value and a bit per
-    place, and the bytes in such a row.
+    For each digit: its value at every place, the word from every byte of a matrix that has a row per value and a bit
+    per place, and the bytes in such a row.
     """
     used = np.zeros(points.max() + 1, bool)
     used[points] = True

@@ -129,7 +129,7 @@ class _Reader(HTMLParser):
         self.elements, self.leaves, self.title = [_Element("body", None)], [], ""
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._linked, self._link_owner, self._after_break = [], 0, None, False
-        # An open inline element with a telling name, how many of its tag are open, and whether it holds the whole block.
+        # An open inline element with a telling name, how many of its tag are open, and whether it fills the block.
         self._wrapper, self._wrapper_depth, self._is_wrapped = None, 0, True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -83,7 +83,8 @@ def _classes(placed: DataFrame, similarity: LineSimilarity, slice_size: int, cel
     distinct = placed.groupBy("line").agg((F.count("*") > 1).alias("is_copied"))
     numbered = distinct.withColumns({"id": F.monotonically_increasing_id(), "length": F.length("line")})
     lines = stage(_with_digest(numbered), bulky=True)
-    components = connected_components(near_links(lines.select("id", "line", "length"), similarity, slice_size, cell_keys))
+    links = near_links(lines.select("id", "line", "length"), similarity, slice_size, cell_keys)
+    components = connected_components(links)
     linked = lines.join(components, lines["id"] == components["node"], "left").where("is_copied OR node IS NOT NULL")
     return stage(linked.select(*_DIGEST, F.coalesce("component", "id").alias("class")), bulky=True)
 

@@ -37,7 +37,7 @@ _MAX_EDITS_TO_SPLIT = 4
 
 @releases_scratch
 def near_links(lines: DataFrame, similarity: LineSimilarity, slice_size: int, cell_keys: int) -> DataFrame:
-    """Pairs of ids from a stored table of ``id``, ``line`` and ``length``, enough to connect all lines that are near."""
+    """Pairs of ids from a stored table of ``id``, ``line`` and ``length``, enough to connect all near lines."""
     texts = _with_pivots(lines, _candidates(lines, similarity, slice_size, cell_keys), slice_size)
     dealt = texts.select("id", "length", "line", F.inline("meetings")).repartition("pivot", "salt")
     pivots_first = dealt.sortWithinPartitions("pivot", F.col("id") != F.col("pivot")).drop("salt")

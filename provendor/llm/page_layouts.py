@@ -201,7 +201,7 @@ class Layout:
         return f"<{tag}{self._name(kind)}>{content}</{tag}>"
 
     def _name(self, kind: str) -> str:
-        name = self._random.choice(REGION_WORDS[kind].split()) + self._random.choice(["", "", "", "", "-box", "-custom"])
+        name = self._random.choice(REGION_WORDS[kind].split()) + self._random.choice([""] * 4 + ["-box", "-custom"])
         return f' class="{name}"' if self._chance(self._named) else ""
 
     def _misleading_name(self, chance: float) -> str:

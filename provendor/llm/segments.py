@@ -33,7 +33,7 @@ class Zone:
         return everywhere[starts + self.start + (self.start < 0) * lengths]
 
     def keys(self, windows: np.ndarray, places: slice = slice(None)) -> np.ndarray:
-        """Hashes of the substrings at some places of each window, read eight characters at a time. Use the high bits."""
+        """Hashes of the substrings at some places of each window, read eight bytes at a time. Use the high bits."""
         padded = np.append(windows, np.zeros(self.size + 8, np.uint8))
         shape, hashes = (len(windows), self.width - self.size + 1), np.uint64(0)
         for offset in range(0, self.size, 8):

@@ -66,7 +66,7 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 def compare_revisions(revised: DataFrame) -> DataFrame:
     """How much of each ``text`` is left in its ``edited`` form, and how much of it the next document has.
 
-    ``revised`` comes from ``sketch_documents``, with the columns ``edited`` and ``next_sketch`` added. Returns ``doc_id``,
+    ``revised`` comes from ``sketch_documents``, with ``edited`` and ``next_sketch`` added. Returns ``doc_id``,
     ``n_chars``, ``edited_sha256``, both fingerprints as text, and the containments ``near_edited`` and ``near_next``.
     A null text or sketch is an empty one. Rows are independent, so null and repeated ids and empty tables pass through.
     Other columns are ignored.

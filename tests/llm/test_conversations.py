@@ -144,7 +144,8 @@ def test_digests_span_batches_and_cover_conversations_without_rows(spark, config
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     rows = messy_rows(2, [3, 40, 1, 2, 6, 9])
     expected_ids = spark.createDataFrame([(0,), (77,), (77,)], "conv_id long")
-    found = {row[0]: row[1:] for row in audit_conversations(spark.createDataFrame(rows, SCHEMA), expected_ids).collect()}
+    audits = audit_conversations(spark.createDataFrame(rows, SCHEMA), expected_ids)
+    found = {row[0]: row[1:] for row in audits.collect()}
     assert found == plain_audits(rows) | {77: (0, 0, 0, 0, 0, 0, "", hashlib.sha256().hexdigest())}
 
 

@@ -131,7 +131,8 @@ def test_a_large_alphabet_tells_all_its_characters_apart():
     line = "".join(chr(0x4E00 + number) for number in range(400))
     copies = [line[:at] + line[at + 128] + line[at + 1 :] for at in range(20)]
     table, firsts, seconds = LineTable([line, *copies]), np.zeros(20, int), np.arange(1, 21)
-    assert table.within_edits(firsts, seconds, firsts + 1).all() and not table.within_edits(firsts, seconds, firsts).any()
+    assert table.within_edits(firsts, seconds, firsts + 1).all()
+    assert not table.within_edits(firsts, seconds, firsts).any()
 
 
 @pytest.mark.parametrize("edits", [20, 45, 90, 200])

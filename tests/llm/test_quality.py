@@ -65,7 +65,7 @@ def test_risk_and_gradient_equal_a_plain_version_on_both_sides_of_the_clamp(monk
         return math.log(1 + math.exp(margin))
 
     def objective(loss, at):
-        on_negatives = sum(loss(row @ at) for row in corpus) / 40 - prior * sum(loss(row @ at) for row in positives) / 40
+        on_negatives = (sum(loss(row @ at) for row in corpus) - prior * sum(loss(row @ at) for row in positives)) / 40
         assert (on_negatives < 0) == is_clamped
         risk = -on_negatives if is_clamped else on_negatives + prior * sum(loss(-row @ at) for row in positives) / 40
         return risk + pu_learning._RISK_PENALTY * (at[:-1] @ at[:-1]) / (2 * 40)
