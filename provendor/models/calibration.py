@@ -23,7 +23,7 @@ def with_half_width(forecasts: DataFrame) -> DataFrame:
 def conformal_factors(outcomes: DataFrame, coverage_percent: int = COVERAGE_PERCENT) -> DataFrame:
     """``horizon``, ``score_count`` and ``factor`` from the rows of ``forecasts.backtest_outcomes``.
 
-    Of n scores, the factor is that of rank ``coverage_percent`` of n + 1, rounded up, and null if there is none so high.
+    Of n scores, the factor is that of rank ``coverage_percent`` of n + 1, rounded up, and null if none is so high.
     It is exact, and found by sorting the scores into ranges; the window sees one row per horizon.
     """
     score = F.abs(F.col("actual_lead_time") - F.col("predicted_lead_time_days")) / F.col("half_width")

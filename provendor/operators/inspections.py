@@ -151,8 +151,8 @@ def supplier_defect_trend(traced: DataFrame) -> DataFrame:
 def defect_trend_significance(traced: DataFrame, min_months: int = 12, false_discoveries: float = 0.05) -> DataFrame:
     """A rank test of each supplier's monthly defect rates, at two decimals, with a verdict in ``trend``.
 
-    Among thousands of suppliers, many show a trend by chance. The verdict is therefore Unclear except for a set of which
-    at most the share ``false_discoveries`` is expected to be chance.
+    Among thousands of suppliers, many show a trend by chance. The verdict is therefore Unclear except for a set of
+    which at most the share ``false_discoveries`` is expected to be chance.
     """
     points = monthly_defect_rates(traced).withColumn("rate", round_half_even("rate", 2))
     tests = with_q_values(mann_kendall(points, "supplier_id", "month", "rate", min_months), "supplier_id")

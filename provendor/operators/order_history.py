@@ -28,7 +28,7 @@ ORDER_HISTORY = TableSpec(
     },
 )
 
-# A state that repeats the one before it has no version. It is stored all the same, since a late change may come between.
+# A state that repeats the one before it has no version. It is still stored, since a late change may come between.
 ORDER_STATES = TableSpec("order_states", {**ORDER_HISTORY.columns, "moment": "bigint"})
 STATE_KEY = ("po_id", "moment")
 

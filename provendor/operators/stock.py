@@ -13,7 +13,9 @@ from provendor.operators.filters import filter_orders, having
 SERVICE_FACTOR = 1.645
 
 
-def reorder_points(orders: DataFrame, today: date, days: int = 365, service_factor: float = SERVICE_FACTOR) -> DataFrame:
+def reorder_points(
+    orders: DataFrame, today: date, days: int = 365, service_factor: float = SERVICE_FACTOR
+) -> DataFrame:
     """The safety stock and reorder point of each material with two completed orders in the ``days`` up to ``today``.
 
     A day's demand is the positive quantity ordered and not cancelled, and days without any count as 0.

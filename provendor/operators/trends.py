@@ -10,7 +10,7 @@ from provendor.operators.ranking import in_order, with_place, with_running_min
 def mann_kendall(points: DataFrame, key: str, time: str, value: str, min_points: int) -> DataFrame:
     """The rank test for a rising or falling trend (Mann, 1945) of each series with at least ``min_points``.
 
-    Returns ``key``, the number of ``points``, ``s_statistic``, ``z_score`` with the corrections for ties and continuity,
+    Returns ``key``, the number of ``points``, ``s_statistic``, ``z_score`` corrected for ties and continuity,
     and the two-sided ``p_value``. A series is gathered in one row, so ``time`` should be a calendar unit.
     """
     series = points.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(time, value)))[value].alias("values"))

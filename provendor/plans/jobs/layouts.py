@@ -89,7 +89,7 @@ def publish_bucketed_tables(
 
 
 def _store_by_month(rows: DataFrame, spec: TableSpec, version: str) -> tuple[DataFrame, tuple[str, int, int, int]]:
-    """Each row is stored with its two counts of violations, so its month's figures take three narrow columns to read."""
+    """Each row is stored with its two counts of violations, so the manifest reads just three narrow columns."""
     path, counter = f"{version}/{spec.name}.parquet", RuleCounter(spec)
     counted = counter.watch(arrange_by_month(rows, spec)).withColumns(violation_counts(spec))
     counted.write.parquet(path, partitionBy=MONTH)

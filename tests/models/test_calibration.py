@@ -16,7 +16,8 @@ from tests.support.session import sample_data
 def test_the_factor_is_a_rank_that_needs_nineteen_scores(spark):
     errors = {1: range(18), 2: range(19), 3: [*range(-37, 0), 37, 50, 60]}
     rows = [(horizon, f"S{n}", float(error), 2.0) for horizon in errors for n, error in enumerate(errors[horizon])]
-    table = spark.createDataFrame([*rows, (2, "Flat", 99.0, 0.0)], ["horizon", "supplier_id", "actual_lead_time", "width"])
+    rows.append((2, "Flat", 99.0, 0.0))
+    table = spark.createDataFrame(rows, ["horizon", "supplier_id", "actual_lead_time", "width"])
     outcomes = table.selectExpr("*", "0D AS predicted_lead_time_days", "-width AS lower_95", "width AS upper_95")
     factors = keyed(conformal_factors(outcomes), "horizon", "score_count", "factor")
     assert factors == {1: (18, None), 2: (19, 9), 3: (40, 25)}

@@ -56,7 +56,8 @@ def test_the_normal_tail_is_precise_far_out(spark):
 def plain_trend_test(rates):
     size, statistic = len(rates), sum((b > a) - (b < a) for a, b in combinations(rates, 2))
     ties = sum(t * (t - 1) * (2 * t + 5) for t in Counter(rates).values())
-    z = statistic and (statistic - math.copysign(1, statistic)) / math.sqrt((size * (size - 1) * (2 * size + 5) - ties) / 18)
+    variance = (size * (size - 1) * (2 * size + 5) - ties) / 18
+    z = statistic and (statistic - math.copysign(1, statistic)) / math.sqrt(variance)
     return size, statistic, z, math.erfc(abs(z) / math.sqrt(2))
 
 

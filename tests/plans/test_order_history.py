@@ -16,7 +16,8 @@ def test_a_late_change_makes_a_version_of_an_update_that_had_changed_nothing(spa
     store.start_from(frame(spark, ORDERS, [order("P1")]))
     store.apply(frame(spark, ORDER_UPDATES, [update(1, 30, "P1"), update(2, 20, "P2", quantity=7)]))
     assert values(store.versions(), "po_id", "version", "update_id") == [("P1", 1, None), ("P2", 1, 2)]
-    store.apply(frame(spark, ORDER_UPDATES, [update(3, 10, "P1", unit=None), update(4, 10, "P1", unit=None, quantity=5)]))
+    late = [update(3, 10, "P1", unit=None), update(4, 10, "P1", unit=None, quantity=5)]
+    store.apply(frame(spark, ORDER_UPDATES, late))
     found = values(store.versions().where("po_id = 'P1'"), "version", "update_id", "changed_columns")
     assert found == [(1, None, None), (2, 4, "quantity,unit"), (3, 1, "quantity,unit")]
     for minute, expected in {9: {"P1": 100}, 10: {"P1": 5}, 30: {"P1": 100, "P2": 7}}.items():
