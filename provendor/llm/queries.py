@@ -20,7 +20,7 @@ from provendor.llm.sketches import sketch_documents
 from provendor.llm.tables import read_corpus_table, vocabulary_file
 from provendor.llm.token_files import read_token_files, write_token_files
 from provendor.llm.tokenizing import PACKED_ID
-from provendor.llm.whitening import Whitening, quantise
+from provendor.llm.whitening import fit_whitening, quantise
 from provendor.llm.word_counts import add_one_scores, count_words
 from provendor.sources.scratch import output_folder
 
@@ -146,7 +146,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16
     ``deviation`` is null where it exceeds a long, which takes some fifty million distinct vectors of unit length.
     """
     vectors = quantise(read_corpus_table(spark, data_dir, "embeddings"))
-    model = Whitening.fit(vectors, components)
+    model = fit_whitening(vectors, components)
     values = model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
     return values.select(
         "vec_id",

@@ -53,23 +53,6 @@ class Whitening:
     explained: np.ndarray
     identity_error: float = 0.0
 
-    @classmethod
-    def fit(cls, vectors: DataFrame, components: int = 16) -> Whitening:
-        """Fit on each distinct ``vector`` once, with their number as the divisor of the covariance.
-
-        If lengths differ, the commonest counts, or the longest of those. An empty table gives no components. Among
-        equal variances any orthogonal axes may be chosen, but always the same.
-        """
-        with scratch_scope():
-            distinct = stage(vectors.select("vector").distinct())
-            lengths = distinct.groupBy(F.size("vector").alias("length")).count()
-            commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-            if commonest is None:
-                return cls(0, np.zeros(0, object), np.zeros((0, 0)), np.zeros(0))
-            distinct = distinct.where(F.size("vector") == commonest.length)
-            model = cls._from_products(_total_products(distinct, commonest.length), components)
-            return replace(model, identity_error=model._measure_error(distinct))
-
     def apply(self, vectors: DataFrame) -> DataFrame:
         """``vec_id``, the ``whitened`` array and the ``deviation`` of each ``vector`` that has the fitted length.
 
@@ -81,7 +64,8 @@ class Whitening:
         return fitting.mapInArrow(self._applied, f"vec_id {id_type}, whitened array<double>, deviation decimal(38, 0)")
 
     @classmethod
-    def _from_products(cls, products: np.ndarray, components: int) -> Whitening:
+    def from_products(cls, products: np.ndarray, components: int) -> Whitening:
+        """The leading components, from the ``cross_products`` of all vectors."""
         size, sums = products[0, 0], products[0, 1:]
         covariance = ((size * products[1:, 1:] - np.outer(sums, sums)) / size**2).astype(np.float64)
         variances, axes = (found[..., ::-1][..., :components] for found in np.linalg.eigh(covariance))
@@ -112,7 +96,8 @@ class Whitening:
             whitened = grouped(pa.array(values.ravel(), from_pandas=True), np.full(len(rows), values.shape[1]))
             yield pa.record_batch({"vec_id": rows["vec_id"], "whitened": whitened, "deviation": self._deviations(rows)})
 
-    def _measure_error(self, distinct: DataFrame) -> float:
+    def measure_error(self, distinct: DataFrame) -> float:
+        """The ``identity_error`` on the vectors that were fitted."""
         size = np.count_nonzero(self.explained)
 
         def moments(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -127,6 +112,23 @@ class Whitening:
         return float(np.abs(means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]) - np.eye(size)).max(initial=0))
 
 
+def fit_whitening(vectors: DataFrame, components: int = 16) -> Whitening:
+    """Fit on each distinct ``vector`` once, with their number as the divisor of the covariance.
+
+    If lengths differ, the commonest counts, or the longest of those. An empty table gives no components. Among equal
+    variances any orthogonal axes may be chosen, but always the same.
+    """
+    with scratch_scope():
+        distinct = stage(vectors.select("vector").distinct())
+        lengths = distinct.groupBy(F.size("vector").alias("length")).count()
+        commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+        if commonest is None:
+            return Whitening(0, np.zeros(0, object), np.zeros((0, 0)), np.zeros(0))
+        distinct = distinct.where(F.size("vector") == commonest.length)
+        model = Whitening.from_products(_total_products(distinct, commonest.length), components)
+        return replace(model, identity_error=model.measure_error(distinct))
+
+
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     return rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
 
