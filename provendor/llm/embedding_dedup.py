@@ -1,9 +1,10 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002), exact cosines and connected components.
 
 Identical vectors are merged first. Each distinct vector gets one signature per table: the sides of several random
-hyperplanes on which it lies. Only the vectors that share a bucket with another are shuffled there, and a large bucket
-is compared in tiles. A pair counts in the first table in which it collides, so each link is counted once although no
-list of pairs is ever built.
+hyperplanes on which it lies. Most collisions are by chance, so a bucket first compares short sketches, the sides of 128
+further hyperplanes. Only the vectors whose sketch is close to another are shuffled there for their exact cosines, and a
+large bucket is compared in tiles. A pair counts in the first table in which it collides, so each link is counted once
+although no list of pairs is ever built.
 
 A large crowd of near copies would fill a bucket in every table. Its members are therefore compared once, in an extra
 table before the others, and from then on only with vectors outside the crowd.
@@ -28,6 +29,10 @@ from provendor.sources.scratch import stage
 
 _BUCKET = ("scope", "table", "signature")
 _MIN_BITS = 16
+_SKETCH_WORDS = 2
+
+# The part of the miss rate that the sketches may use up; the tables get the rest.
+_SKETCH_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -50,7 +55,19 @@ class HyperplaneHashing:
     @property
     def tables(self) -> int:
         collision = (1 - math.acos(self.threshold) / math.pi) ** self.bits
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-collision))
+        return math.ceil(math.log(self.miss_rate * (1 - _SKETCH_SHARE)) / math.log1p(-collision))
+
+    @property
+    def sketch_distance(self) -> int:
+        """In how many bits the sketches of a linked pair may differ, by the tail of the binomial distribution."""
+        bits, flip = 64 * _SKETCH_WORDS, math.acos(self.threshold) / math.pi
+        chances = [math.comb(bits, same) * flip ** (bits - same) * (1 - flip) ** same for same in range(bits)]
+        return bits - int(np.count_nonzero(np.cumsum(chances) <= self.miss_rate * _SKETCH_SHARE))
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """The 64-bit words of the sketch of each row of ``vectors``. They are independent of the signatures."""
+        planes = np.random.default_rng([self.seed, 1]).standard_normal((vectors.shape[1], 64 * _SKETCH_WORDS))
+        return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
 
     def signatures(self, vectors: np.ndarray) -> np.ndarray:
         """One column per table for the rows of ``vectors``."""
@@ -94,26 +111,44 @@ def near_duplicate_vectors(
 
 
 def _distinct_vectors(rows: DataFrame, hashing: HyperplaneHashing) -> DataFrame:
+    width = _SKETCH_WORDS + hashing.tables
+
     @F.arrow_udf("array<long>")
-    def signatures(embeddings: pa.Array) -> pa.Array:
+    def hashes(embeddings: pa.Array) -> pa.Array:
         values, starts = _unit_vectors(embeddings)
-        sizes, result = np.diff(starts), np.empty((len(embeddings), hashing.tables), np.int64)
+        sizes, result = np.diff(starts), np.empty((len(embeddings), width), np.int64)
         for size in np.unique(sizes):
-            result[sizes == size] = hashing.signatures(values[np.repeat(sizes == size, sizes)].reshape(-1, size))
-        return pa.FixedSizeListArray.from_arrays(result.ravel(), hashing.tables).cast(pa.list_(pa.int64()))
+            matrix = values[np.repeat(sizes == size, sizes)].reshape(-1, size)
+            result[sizes == size] = np.hstack([hashing.sketches(matrix), hashing.signatures(matrix)])
+        return pa.FixedSizeListArray.from_arrays(result.ravel(), width).cast(pa.list_(pa.int64()))
 
     merged = rows.dropna(subset="content").groupBy("content", "scope")
     node, copies = F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
     vectors = merged.agg(node, copies, F.any_value("embedding").alias("embedding"))
-    return vectors.withColumn("signatures", signatures("embedding"))
+    sketch, signatures = F.slice("hashes", 1, _SKETCH_WORDS), F.slice("hashes", _SKETCH_WORDS + 1, hashing.tables)
+    hashed = vectors.withColumn("hashes", hashes("embedding"))
+    return hashed.withColumns({"sketch": sketch, "signatures": signatures}).drop("hashes")
+
+
+def _candidates(vectors: DataFrame, hashing: HyperplaneHashing, slice_size: int) -> DataFrame:
+    """The buckets in which each vector may have a link, with their ``size`` and their lowest name as ``crowd``.
+
+    A bucket beyond ``slice_size`` keeps all its members. They are spread over the tasks, and later compared in tiles.
+    """
+    places = F.posexplode("signatures").alias("table", "signature")
+    entries = vectors.select("content", "name", "scope", "sketch", places)
+    buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.min("name").alias("crowd"))
+    salt = F.when(F.col("size") > slice_size, F.xxhash64("content")).otherwise(0)
+    colliding = entries.drop("name").join(stage(buckets.where("size > 1"), bulky=True), list(_BUCKET))
+    ordered = colliding.withColumn("salt", salt).repartition(*_BUCKET, "salt").sortWithinPartitions(*_BUCKET, "salt")
+    screen = partial(_screened, max_distance=hashing.sketch_distance, slice_size=slice_size)
+    return ordered.mapInArrow(screen, ordered.schema).drop("sketch", "salt")
 
 
 def _tiles(vectors: DataFrame, hashing: HyperplaneHashing, slice_size: int) -> DataFrame:
     """The vectors to compare, tile after tile. Table 0 has a bucket for each crowd, named after one of its members."""
     named = vectors.withColumn("name", F.xxhash64("content"))
-    entries = named.select("content", "name", "scope", F.posexplode("signatures").alias("table", "signature"))
-    buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.min("name").alias("crowd"))
-    colliding = stage(entries.join(stage(buckets.where("size > 1")), list(_BUCKET)))
+    colliding = stage(_candidates(named, hashing, slice_size), bulky=True)
     # Only near copies share a tenth of their buckets.
     votes = colliding.where(F.col("size") > slice_size).groupBy("content", "scope", "crowd").count()
     close = votes.where(F.col("count") > hashing.tables / 10)
@@ -124,7 +159,7 @@ def _tiles(vectors: DataFrame, hashing: HyperplaneHashing, slice_size: int) -> D
     signatures = F.array_prepend("signatures", F.coalesce("crowd", "name"))
     payload = named.join(crowds.drop("scope"), "content", "left").withColumn("signatures", signatures)
     tiled = into_tiles(members, _BUCKET, "content", slice_size, settled="crowd").drop("crowd")
-    return by_tile(tiled.join(payload.drop("scope", "crowd", "name"), "content"), _BUCKET)
+    return by_tile(tiled.join(payload.drop("scope", "crowd", "name", "sketch"), "content"), _BUCKET)
 
 
 def _digests(scopes: pa.Array, embeddings: pa.Array) -> pa.Array:
@@ -147,6 +182,20 @@ def _unit_vectors(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values / np.sqrt(np.add.reduceat(values * values, starts[:-1]))[owners], starts
 
 
+def _screened(batches: Batches, max_distance: int, slice_size: int) -> Iterator[pa.RecordBatch]:
+    """Keep the members whose sketch is close to another. Each step compares all rows with those so far below them."""
+    for batch, buckets in whole_groups(batches, (*_BUCKET, "salt")):
+        sketches = batch["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+        stops = np.array([bucket.stop for bucket in buckets])
+        ends, kept = np.repeat(stops, np.diff(stops, prepend=0)), batch["size"].to_numpy() > slice_size
+        rows, step = np.arange(len(batch)), 1
+        while len(rows := rows[rows + step < ends[rows]]):
+            close = rows[np.bitwise_count(sketches[rows] ^ sketches[rows + step]).sum(axis=1) <= max_distance]
+            kept[close] = kept[close + step] = True
+            step += 1
+        yield batch.filter(kept)
+
+
 def _verified(batches: Batches, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each vector with links in a tile: how many rows they reach, and the centre of its component in the tile."""
     for batch, tiles in whole_groups(batches, (*_BUCKET, *TILE)):

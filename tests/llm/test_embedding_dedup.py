@@ -46,6 +46,18 @@ def test_pairs_on_the_threshold_are_rarely_missed():
     assert (hashing.signatures(first) == hashing.signatures(second)).any(axis=1).mean() > 0.995
 
 
+def test_sketches_keep_pairs_on_the_threshold_and_turn_away_chance_collisions():
+    random, hashing = np.random.default_rng(3), HyperplaneHashing()
+    first = unit_vectors(4000, random)
+
+    def share_kept(cosine):
+        second = np.array([turned(vector, cosine, random) for vector in first])
+        differing = np.unpackbits((hashing.sketches(first) ^ hashing.sketches(second)).view(np.uint8), axis=1)
+        return (differing.sum(axis=1) <= hashing.sketch_distance).mean()
+
+    assert share_kept(hashing.threshold) == 1 and share_kept(0.3) < 0.01
+
+
 def test_the_query_links_a_planted_pair_exactly_on_the_threshold_and_none_below(spark, tmp_path):
     # The second vector has the length 100, and so the cosine 0.93 to the first.
     first, on_it, below = [1, 0, 0, 0, 0, 0], [93, 36, 7, 2, 1, 1], [93, 36, 7, 2, 1, 1.001]
