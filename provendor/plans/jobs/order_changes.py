@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from provendor.operators.filters import having
 from provendor.operators.order_history import ORDER_HISTORY, ORDER_STATES, STATE_KEY, first_states, orders_at, restated
 from provendor.operators.updates import STORED_ORDERS, as_stored, effective_changes, latest_updates
+from provendor.sources.keyed_files import keyed_lookups
 from provendor.sources.schemas import ORDER_UPDATES
 from provendor.sources.scratch import output_folder, scratch_scope
 from provendor.sources.tables import Tables, read_table
@@ -31,7 +32,8 @@ class OrderStore(UpsertTable):
 
     def apply(self, updates: DataFrame) -> None:
         """Upsert the changes that are newer than what is stored. Batches may come in any order, and more than once."""
-        self.upsert(self.changes_in(updates))
+        with keyed_lookups(self.spark):
+            self.upsert(self.changes_in(updates))
 
 
 class HistoryStore(UpsertTable):
@@ -47,7 +49,7 @@ class HistoryStore(UpsertTable):
 
     def apply(self, updates: DataFrame) -> None:
         """Give each change its place among the stored versions. Batches may come in any order, and more than once."""
-        with scratch_scope():
+        with scratch_scope(), keyed_lookups(self.spark):
             self.upsert(restated(self.read(only=updates.select("po_id").distinct()), updates))
 
     def versions(self) -> DataFrame:

@@ -11,7 +11,7 @@ from provendor.plans.jobs.order_changes import OrderStore
 from provendor.session import run_together
 from provendor.sources import files, schemas
 from provendor.sources.json_files import load_document, write_document
-from provendor.sources.keyed_files import may_be_among, write_sorted
+from provendor.sources.keyed_files import keyed_lookups, may_be_among, write_sorted
 from provendor.sources.schemas import ORDER_UPDATES, RISK_SCORES, TableSpec
 from provendor.sources.scratch import cached, output_folder
 from provendor.sources.tables import Tables, derived_version, pin_version, read_files, require_tables
@@ -75,7 +75,7 @@ class _Ledger:
             self._store(last_step)
             seen = load_document(self.spark, f"{last_step}/files.json")
         if unseen := [path for path, state in present.items() if seen.get(path) != state]:
-            with new_version(self.spark, self.steps) as step:
+            with new_version(self.spark, self.steps) as step, keyed_lookups(self.spark):
                 self._prepare(read_files(self.spark, feed, unseen, ORDER_UPDATES), step)
                 write_document(self.spark, f"{step}/files.json", present)
             self._store(step)
@@ -83,7 +83,7 @@ class _Ledger:
     def _prepare(self, updates: DataFrame, step: str) -> None:
         self.orders.changes_in(updates).write.parquet(f"{step}/changes.parquet")
         changes = self.spark.read.parquet(f"{step}/changes.parquet")
-        findings = self.spark.read.parquet(self.findings).where(may_be_among(changes, "po_id"))
+        findings = self.spark.read.parquet(self.findings).where(may_be_among(self.spark, changes, "po_id"))
         with cached(balance(having(changes, "previous").select("previous.*"), changes, findings)) as shifts:
             shifted(self.totals.read(only=shifts), shifts).write.parquet(f"{step}/totals.parquet")
 

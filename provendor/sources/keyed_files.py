@@ -1,18 +1,21 @@
 """Parquet files sorted by a key, so that looking up some keys skips the row groups and pages that cannot hold them."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provendor.session import with_settings
+
 # A page is the least that a lookup reads.
-_PAGE_ROWS = 256
+_PAGE_ROWS = 64
 
-# Spark hands a list of up to ten values to Parquet as single comparisons, which are what prunes pages.
-_LISTED_KEYS = 100
-_KEYS_PER_LIST = 10
+# Spark hands a list up to this setting's length to Parquet as single comparisons, which are what prunes pages.
+# They are nested as deep as the list is long, so many keys go into several lists.
+_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_KEYS_PER_LIST = 128
+_LISTS = 32
 
 
 def write_sorted(rows: DataFrame, path: str, keys: Sequence[str], in_ranges: bool = True) -> None:
@@ -25,14 +28,29 @@ def write_sorted(rows: DataFrame, path: str, keys: Sequence[str], in_ranges: boo
     dealt.sortWithinPartitions(*keys).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
 
-def may_be_among(wanted: DataFrame, key: str) -> Column:
-    """A filter that reaches the scan, and passes at least the rows whose ``key`` occurs in ``wanted``.
+def keyed_lookups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the lookups that are built and run within a block name thousands of keys. No result depends on it."""
+    return with_settings(spark, {_LIST_SETTING: str(_KEYS_PER_LIST)})
+
+
+def may_be_among(spark: SparkSession, wanted: DataFrame, key: str) -> Column:
+    """A filter that reaches the scans of ``spark``, and passes at least the rows whose ``key`` occurs in ``wanted``.
 
-    It names the hundred lowest keys, and passes everything above them if there are more. A small batch thus reads a
-    page per key. If ids rise with time, a large batch of recent keys still skips the older part of a table.
+    It names the lowest 4,096 keys within ``keyed_lookups`` and 320 outside, and passes everything above them if there
+    are more. A named key costs at most one page. If ids rise with time, the named keys are the scattered corrections of
+    old rows, and the others lie close together at the end of the table. Keys are text or whole numbers.
     """
-    column = F.col(key)
-    lowest = [row[0] for row in wanted.select(key).dropna().distinct().orderBy(key).take(_LISTED_KEYS + 1)]
-    listed, beyond = lowest[:_LISTED_KEYS], [column >= value for value in lowest[_LISTED_KEYS:]]
-    lists = [column.isin(listed[start : start + _KEYS_PER_LIST]) for start in range(0, len(listed), _KEYS_PER_LIST)]
-    return reduce(operator.or_, [*beyond, *lists], F.lit(False))
+    per_list = min(max(int(spark.conf.get(_LIST_SETTING)), 1), _KEYS_PER_LIST)
+    limit = per_list * _LISTS
+    lowest = [_literal(row[0]) for row in wanted.select(key).dropna().distinct().orderBy(key).take(limit + 1)]
+    listed, beyond = lowest[:limit], [f"`{key}` >= {value}" for value in lowest[limit:]]
+    lists = [f"`{key}` IN ({', '.join(listed[at : at + per_list])})" for at in range(0, len(listed), per_list)]
+    # One text is parsed far faster than thousands of literals are sent to the JVM one by one.
+    return F.expr(" OR ".join([*beyond, *lists]) or "false")
+
+
+def _literal(key: str | int) -> str:
+    """A key as SQL. Only letters and digits go between quotes, so no key can be read as anything else."""
+    if isinstance(key, int):
+        return str(key)
+    return f"'{key}'" if key.isalnum() else f"CAST(X'{key.encode().hex()}' AS STRING)"

@@ -63,7 +63,7 @@ class UpsertTable:
         parts = self.parts()
         if not parts:
             return self.spec.empty(self.spark)
-        pruning = None if only is None else may_be_among(only, self.keys[0])
+        pruning = None if only is None else may_be_among(self.spark, only, self.keys[0])
         rows = self._scan(parts[:1], only, pruning)
         if upserts := parts[1:]:
             changed = self._scan(upserts, only, pruning)

@@ -1,6 +1,7 @@
 """Inspections scored for anomalies as they arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from provendor.operators.filters import having
 from provendor.plans.jobs import anomaly_detection
 from provendor.plans.reports.quality import receipt_anomaly_features
 from provendor.session import run_together
-from provendor.sources.keyed_files import may_be_among, write_sorted
+from provendor.sources.followed import FollowedTable
+from provendor.sources.keyed_files import keyed_lookups
 from provendor.sources.schemas import ANOMALY_FLAGS, INSPECTIONS, ORDERS, RECEIPTS, SUPPLIERS, TableSpec
 from provendor.sources.scratch import cached, output_folder, releases_scratch
-from provendor.sources.tables import Tables, derived_version, pin_version
+from provendor.sources.tables import derived_version, pin_version
 from provendor.sources.upserts import UpsertTable
 from provendor.sources.versions import current_version, find_current, new_version
 from provendor.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
@@ -29,6 +31,31 @@ UNTRACED_INSPECTIONS = TableSpec(
 )
 
 
+class _ReceiptTracer:
+    """Keyed copies of receipts, orders and suppliers, from which the features of a few receipts are derived."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        followed = partial(FollowedTable, spark, folder)
+        self.receipts = followed(RECEIPTS, ["po_id", "received_date", "received_quantity"])
+        self.orders = followed(ORDERS, ["supplier_id", "quantity", "unit_price", "expected_delivery"])
+        self.suppliers = followed(SUPPLIERS, ["name", "baseline_price_index"])
+
+    def catch_up(self, data_dir: str) -> None:
+        copies = (self.receipts, self.orders, self.suppliers)
+        run_together(self.spark, (partial(copy.catch_up, data_dir) for copy in copies))
+
+    @contextmanager
+    def features_for(self, inspections: DataFrame) -> Iterator[DataFrame]:
+        """The ``receipt_features`` of the receipts that ``inspections`` name, for use within a block."""
+        with (
+            keyed_lookups(self.spark),
+            cached(self.receipts.read(only=inspections.select("receipt_id").distinct())) as receipts,
+            cached(self.orders.read(only=receipts.select("po_id").distinct())) as orders,
+        ):
+            yield receipt_features(receipts, orders, self.suppliers.read(only=orders.select("supplier_id").distinct()))
+
+
 @releases_scratch
 def stream_anomaly_scoring(
     spark: SparkSession,
@@ -40,39 +67,43 @@ def stream_anomaly_scoring(
     """Score inspections as they arrive, and copy the flagged ones to an alerts table.
 
     The detector is the one published in ``model_dir``. Without that, the first run trains one on the whole tables and
-    saves it in ``output_dir``; it is never retrained. A batch looks up its receipts in a stored table of features.
-    That table is rebuilt when a batch, or the end of a run, finds that receipts, orders or suppliers have changed, and
-    the inspections that led nowhere are then tried again. All result tables are keyed by inspection, so resent rows
-    count once without any stream state.
+    saves it in ``output_dir``; it is never retrained. A batch derives the features of just its own receipts, from keyed
+    copies of receipts, orders and suppliers. When a batch, or the end of a run, finds that those tables have changed,
+    the copies take in the new files and the inspections that led nowhere are tried again. All result tables are keyed
+    by inspection, so resent rows count once without any stream state.
     """
     folder = output_folder(spark, output_dir)
     inspections = read_feed(spark, data_dir, INSPECTIONS, pace).select(*UNTRACED_INSPECTIONS.columns)
     detector = _saved_detector(spark, data_dir, folder, model_dir)
     specs = (SCORED_INSPECTIONS, ANOMALY_ALERTS, UNTRACED_INSPECTIONS)
     scored, alerts, untraced = (UpsertTable(spark, folder, spec) for spec in specs)
+    tracer = _ReceiptTracer(spark, f"{folder}/receipt_trace")
 
-    def score(due: DataFrame, version: str, keep_untraced: Callable[[DataFrame], None]) -> None:
-        receipts = spark.read.parquet(f"{version}/rows.parquet").where(may_be_among(due, "receipt_id"))
-        with cached(detector.flag(inspection_features(due, receipts, "left"))) as flags:
+    def score(due: DataFrame, keep_untraced: Callable[[DataFrame], None]) -> None:
+        with (
+            tracer.features_for(due) as receipts,
+            cached(detector.flag(inspection_features(due, receipts, "left"))) as flags,
+        ):
             traced, flagged = having(flags, "po_id"), flags.where("is_anomaly = 1")
             run_together(spark, [partial(scored.upsert, traced), partial(alerts.upsert, flagged)])
             keep_untraced(flags.where("po_id IS NULL"))
 
-    def trace_receipts(tables: Tables, version: str) -> None:
-        features = receipt_features(tables.receipts, tables.orders, tables.suppliers)
-        write_sorted(features, f"{version}/rows.parquet", ["receipt_id"])
-        if untraced.exists():
-            score(untraced.read(), version, untraced.replace)
+    def follow_base_tables() -> None:
+        pinned = pin_version(spark, data_dir)
+
+        def trace_again(*_: object) -> None:
+            tracer.catch_up(pinned)
+            if untraced.exists():
+                score(untraced.read(), untraced.replace)
 
-    def current_receipts() -> str:
-        sources, store = (RECEIPTS, ORDERS, SUPPLIERS), f"{folder}/receipt_features"
-        return derived_version(spark, pin_version(spark, data_dir), sources, store, trace_receipts)
+        derived_version(spark, pinned, (RECEIPTS, ORDERS, SUPPLIERS), f"{folder}/receipt_trace/retries", trace_again)
 
     def score_batch(batch: DataFrame, _: int) -> None:
-        score(batch, current_receipts(), untraced.upsert)
+        follow_base_tables()
+        score(batch, untraced.upsert)
 
     run_stream(having(inspections, "receipt_id"), f"{scored.folder}/progress", score_batch, pace)
-    current_receipts()
+    follow_base_tables()
     return scored.read().select(
         "inspection_id",
         "receipt_id",

@@ -10,6 +10,7 @@ from provendor.functions.measures import is_completed, is_late, is_on_time, is_o
 from provendor.operators.filters import having
 from provendor.plans.jobs.order_changes import OrderStore
 from provendor.session import run_together
+from provendor.sources.keyed_files import keyed_lookups
 from provendor.sources.schemas import ORDER_UPDATES, TableSpec
 from provendor.sources.scratch import cached, output_folder
 from provendor.sources.tables import Tables
@@ -64,7 +65,7 @@ def stream_delivery_kpis(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         previous = F.struct(*(f"previous.{column}" for column in _COUNTED_FROM))
-        with cached(store.changes_in(batch).withColumn("previous", previous)) as changes:
+        with keyed_lookups(spark), cached(store.changes_in(batch).withColumn("previous", previous)) as changes:
             moves = _contributions(changes, 1).union(_contributions(changes.select("previous.*"), -1))
             stored = kpis.read(only=moves.select("supplier_id").distinct())
             totals = _totals(moves.unionByName(stored.select(*moves.columns)), batch_id)

@@ -1,11 +1,17 @@
-"""A batch of one row reads a small part of the stored tables."""
+"""A small batch reads a small part of the stored tables."""
 
 import pytest
 
 from provendor.catalog import BY_NAME
+from provendor.operators.updates import as_stored, effective_changes, latest_updates
+from provendor.plans.jobs.order_changes import OrderStore
 from provendor.sources.schemas import COMMUNICATIONS, INSPECTIONS, ORDER_UPDATES, ORDERS, RECEIPTS, SUPPLIERS
+from provendor.sources.scratch import stage
+from provendor.sources.tables import read_table
+from provendor.streaming.anomalies import stream_anomaly_scoring
 from tests.support.plans import rows_read_by
-from tests.support.rows import inspection, order, receipt, supplier, update, write_folder
+from tests.support.rows import inspection, order, receipt, supplier, update, values, write_folder
+from tests.support.session import sample_data
 
 SIZE = 30_000
 
@@ -30,3 +36,31 @@ def test_one_more_row_does_not_rescan_the_tables(spark, tmp_path, out, name):
     else:
         write_folder(tmp_path / "data", {ORDER_UPDATES: [update(SIZE, 2, "P12345", supplier_id="S12345", took=20)]})
     assert 0 < rows_read_by(spark, lambda: BY_NAME[name](spark, folder, out)) < SIZE / 5
+
+
+def test_two_thousand_updates_of_the_feed_read_under_a_quarter_of_the_orders(spark, out):
+    orders, feed = (read_table(spark, sample_data("sf0.1"), spec) for spec in (ORDERS, ORDER_UPDATES))
+    batch, store = stage(feed.orderBy("update_id").limit(2000)), OrderStore(spark, out)
+    store.start_from(orders)
+    assert 0 < rows_read_by(spark, lambda: store.apply(batch)) < orders.count() / 4
+    unpruned = effective_changes(as_stored(orders), latest_updates(batch))
+    changed = store.read().where("last_update_id IS NOT NULL")
+    assert values(changed, *changed.columns) == values(unpruned, *changed.columns)
+
+
+def test_new_receipts_orders_and_suppliers_are_traced_without_reading_the_old_ones(spark, tmp_path, out):
+    def arrive(keys):
+        rows = {
+            SUPPLIERS: [supplier(f"S{key}") for key in keys],
+            ORDERS: [order(f"P{key}", supplier_id=f"S{key}") for key in keys],
+            RECEIPTS: [receipt(f"R{key}", f"P{key}") for key in keys],
+            INSPECTIONS: [inspection(f"I{key}", f"R{key}") for key in keys],
+        }
+        return write_folder(tmp_path / "data", rows)
+
+    write_folder(tmp_path / "data", {INSPECTIONS: [inspection("Iearly", "Rnew")]})
+    stream_anomaly_scoring(spark, arrive(range(SIZE)), out)
+    assert 0 < rows_read_by(spark, lambda: stream_anomaly_scoring(spark, arrive(["new"]), out)) < SIZE / 50
+    scored = stream_anomaly_scoring(spark, str(tmp_path / "data"), out)
+    assert values(scored.where("supplier_id = 'Snew'"), "inspection_id") == ["Iearly", "Inew"]
+    assert scored.count() == SIZE + 2
