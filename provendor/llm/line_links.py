@@ -6,7 +6,8 @@ The ``segment_index`` puts near lines into common buckets. Three steps then keep
   segments, so the crowded ones can be ignored for every line that has few of them.
 - Each member of a bucket is compared with its pivot, the line with the most typical segments. Those that are near it
   are thereby connected, and need not meet each other. A group of near copies takes one comparison per line.
-- The other members meet everyone, in tiles of bounded size.
+- The other members meet everyone. A bucket that fits one task does so on the spot, so its texts are sent only once.
+  A larger one goes on to tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from provendor.operators.joins import stacked
 from provendor.sources.scratch import releases_scratch, stage
 
 _BUCKET = ("pivot", "subkey")
+_LINKS = "left long, right long"
 _TEXT_BYTES = 2**23
 _PAIRS_TO_SCREEN = 2**14
 _PAIRS_TO_VERIFY = 2**12
@@ -34,20 +36,35 @@ _PAIRS_TO_VERIFY = 2**12
 # With more edits, the classes of the alphabet are so small that unrelated lines agree in some of them.
 _MAX_EDITS_TO_SPLIT = 4
 
+# Pairs of runs of rows, in which each row of the first run meets each later row of the second.
+Sides = list[tuple[slice, slice]]
+
 
 @releases_scratch
 def near_links(lines: DataFrame, similarity: LineSimilarity, slice_size: int, cell_keys: int) -> DataFrame:
     """Pairs of ids from a stored table of ``id``, ``line`` and ``length``, enough to connect all near lines."""
     texts = _with_pivots(lines, _candidates(lines, similarity, slice_size, cell_keys), slice_size)
-    dealt = texts.select("id", "length", "line", F.inline("meetings")).repartition("pivot", "salt")
-    pivots_first = dealt.sortWithinPartitions("pivot", F.col("id") != F.col("pivot")).drop("salt")
+    in_split_buckets = stage(texts.where(F.array_max("meetings.salt").isNotNull()), bulky=True)
+    split = _split_bucket_links(in_split_buckets, similarity, slice_size)
+    whole = _pivots_first(texts, F.isnull("salt")).mapInArrow(partial(_bucket_links, similarity=similarity), _LINKS)
+    return stage(whole.union(split), bulky=True)
+
+
+def _pivots_first(texts: DataFrame, attended: Column) -> DataFrame:
+    """Send each line to those of its meetings that are ``attended``."""
+    dealt = texts.select("id", "length", "line", F.inline("meetings")).where(attended).repartition("pivot", "salt")
+    return dealt.sortWithinPartitions("pivot", F.col("id") != F.col("pivot")).drop("salt")
+
+
+def _split_bucket_links(texts: DataFrame, similarity: LineSimilarity, slice_size: int) -> DataFrame:
+    pivots_first = _pivots_first(texts, F.isnotnull("salt"))
     schema = "id long, length int, pivot long, home long, near_pivot long"
     members = stage(pivots_first.mapInArrow(partial(_pivot_links, similarity=similarity), schema), bulky=True)
     texts = texts.select("id", "line")
     tiled = into_tiles(_open_buckets(members, texts, similarity, slice_size), _BUCKET, "id", slice_size, "near_pivot")
     tiles = by_tile(tiled.join(texts, "id"), _BUCKET)
-    others = tiles.mapInArrow(partial(_tile_links, similarity=similarity), "left long, right long")
-    return stage(others.union(members.select("near_pivot", "id").dropna()), bulky=True)
+    others = tiles.mapInArrow(partial(_tile_links, similarity=similarity), _LINKS)
+    return others.union(members.select("near_pivot", "id").dropna())
 
 
 @releases_scratch
@@ -78,6 +95,7 @@ def _with_pivots(lines: DataFrame, candidates: DataFrame, slice_size: int) -> Da
 
     Buckets with the same pivot become one. A line's home is its weightiest pivot, and two lines with the same home are
     compared only there. The members of a large bucket are spread over several salts, and the pivot attends them all.
+    A bucket of at most ``slice_size`` members has no salt.
     """
     entries = candidates.select("id", "weight", F.explode("buckets").alias("bucket"))
     pivots = stage(entries.groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("pivot")))
@@ -86,10 +104,10 @@ def _with_pivots(lines: DataFrame, candidates: DataFrame, slice_size: int) -> Da
     members = stage(chosen.select("id", F.array_max("pivots").id.alias("home"), F.explode("pivots.id").alias("pivot")))
     ways = members.groupBy("pivot").agg(F.ceil(F.count("*") / slice_size).alias("ways"))
     following = members.join(stage(ways.where("ways > 1")), "pivot", "left")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("ways") - 1))
+    every_salt = F.explode_outer(F.when(F.col("ways") > 1, F.sequence(F.lit(0), F.col("ways") - 1)))
     meetings = stacked(
-        following.withColumn("salt", F.expr("id % ifnull(ways, 1)")),
-        ways.withColumn("id", F.col("pivot")).withColumn("salt", every_salt),
+        following.withColumn("salt", F.expr("id % ways")),
+        ways.withColumns({"id": F.col("pivot"), "home": F.col("pivot")}).withColumn("salt", every_salt),
     )
     listed = meetings.groupBy("id").agg(F.collect_list(F.struct("pivot", "salt", "home")).alias("meetings"))
     return _fetched(lines, stage(listed), "inner")
@@ -126,26 +144,48 @@ def _pivot_links(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.Re
         table, is_member, own = LineTable(lines), rows["id"].to_numpy() != pivots, np.arange(1, len(lines))
         theirs = np.maximum.accumulate(np.where(is_member, 0, own))
         last_pivot, own, theirs = lines[theirs[-1]], own[is_member], theirs[is_member]
-        edits = similarity.edits(np.minimum(table.lengths[own], table.lengths[theirs]))
-        near = table.plausible(theirs, own, edits)
-        near[np.flatnonzero(near)] = table.within_edits(theirs[near], own[near], edits[near])
-        near_pivot = pa.array(pivots[is_member], mask=~near)
+        near_pivot = pa.array(pivots[is_member], mask=~_are_near(table, theirs, own, similarity))
         yield rows.drop_columns("line").filter(is_member).append_column("near_pivot", near_pivot)
 
 
+def _bucket_links(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:
+    """Settle whole buckets, each of which starts with its pivot. The members meet the pivot, and then each other."""
+    for batch, buckets in whole_groups(batches, ["pivot"]):
+        table, centres = LineTable(batch["line"].to_pylist()), np.arange(len(batch))
+        is_member = batch["id"].to_numpy() != batch["pivot"].to_numpy()
+        own, theirs = centres[is_member], np.maximum.accumulate(np.where(is_member, 0, centres))[is_member]
+        near = _are_near(table, theirs, own, similarity)
+        centres[own[near]] = theirs[near]
+        members = (slice(bucket.start + 1, bucket.stop) for bucket in buckets if bucket.stop - bucket.start > 2)
+        yield _links_to_centres(batch, [(run, run) for run in members], table, similarity, centres)
+
+
 def _tile_links(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:
-    """Each line of a tile is linked to the centre of the lines that near pairs connect it with."""
     for batch, tiles in whole_groups(batches, (*_BUCKET, *TILE)):
         table, centres = LineTable(batch["line"].to_pylist()), np.arange(len(batch))
-        for rows, others, edits in _plausible_pairs(batch, tiles, table, similarity, centres):
-            near = table.within_edits(rows, others, edits)
-            centres[:] = smallest_reachable(len(batch), centres[rows[near]], centres[others[near]])[centres]
-        linked = np.flatnonzero(centres != np.arange(len(batch)))
-        yield pa.record_batch({"left": batch["id"].take(centres[linked]), "right": batch["id"].take(linked)})
+        yield _links_to_centres(batch, tile_sides(batch, tiles), table, similarity, centres)
+
+
+def _are_near(table: LineTable, firsts: np.ndarray, seconds: np.ndarray, similarity: LineSimilarity) -> np.ndarray:
+    edits = similarity.edits(np.minimum(table.lengths[firsts], table.lengths[seconds]))
+    near = table.plausible(firsts, seconds, edits)
+    near[np.flatnonzero(near)] = table.within_edits(firsts[near], seconds[near], edits[near])
+    return near
+
+
+def _links_to_centres(
+    batch: pa.RecordBatch, sides: Sides, table: LineTable, similarity: LineSimilarity, centres: np.ndarray
+) -> pa.RecordBatch:
+    """Each line is linked to the centre of the lines that near pairs connect it with."""
+    for rows, others, edits in _plausible_pairs(batch, sides, table, similarity, centres):
+        near = table.within_edits(rows, others, edits)
+        centres[:] = smallest_reachable(len(batch), centres[rows[near]], centres[others[near]])[centres]
+    linked = np.flatnonzero(centres != np.arange(len(batch)))
+    return pa.record_batch({"left": batch["id"].take(centres[linked]), "right": batch["id"].take(linked)})
 
 
 def _plausible_pairs(
-    batch: pa.RecordBatch, tiles: list[slice], table: LineTable, similarity: LineSimilarity, centres: np.ndarray
+    batch: pa.RecordBatch, sides: Sides, table: LineTable, similarity: LineSimilarity, centres: np.ndarray
 ) -> Iterator[np.ndarray]:
     """Lots of pairs with the edits they are allowed. The caller updates ``centres``, and connected lines are skipped.
 
@@ -153,7 +193,7 @@ def _plausible_pairs(
     """
     homes, allowed = batch["home"].to_numpy(), similarity.edits(table.lengths)
     at_home, held, size = homes == batch["pivot"].to_numpy(), [], 0
-    for rows, others in _tile_pairs(batch, tiles):
+    for rows, others in _pairs_between(batch, sides):
         unsettled = (centres[rows] != centres[others]) & (at_home[rows] | (homes[rows] != homes[others]))
         rows, others = rows[unsettled], others[unsettled]
         pairs = np.stack([rows, others, np.minimum(allowed[rows], allowed[others])])
@@ -166,9 +206,9 @@ def _plausible_pairs(
         yield np.concatenate(held, axis=1)
 
 
-def _tile_pairs(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairs_between(batch: pa.RecordBatch, sides: Sides) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     firsts, counts = np.arange(1, len(batch) + 1), np.zeros(len(batch), np.int64)
-    for low, high in tile_sides(batch, tiles):
+    for low, high in sides:
         firsts[low] = np.maximum(firsts[low], high.start)
         counts[low] = high.stop - firsts[low]
     lots = offsets_of(counts)[:-1] // _PAIRS_TO_SCREEN
