@@ -23,6 +23,7 @@ from provendor.sources import files
 P = ParamSpec("P")
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BULKY_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _innermost: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
@@ -116,7 +117,7 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = (), bulky: bool = False
     spark = rows.sparkSession
     path = scratch_folder(spark)
     with with_settings(spark, _FREE_SHUFFLE_FILES if bulky else {}):
-        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd" if bulky else None)
+        rows.write.options(**_BULKY_FORMAT if bulky else {}).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
