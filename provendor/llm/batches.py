@@ -114,6 +114,18 @@ def blocks(batches: Batches, rows: int) -> Iterator[pa.Table]:
         yield held
 
 
+def merged(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have ``size`` bytes; the last may be smaller."""
+    held = None
+    for batch in filter(len, _releasing(batches)):
+        held = _appended(held, batch)
+        if held.nbytes >= size:
+            whole, held = held.combine_chunks(), None
+            yield from whole.to_batches()
+    if held:
+        yield from held.combine_chunks().to_batches()
+
+
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
     """Regroup a stream sorted by non-null ``keys`` into batches of whole groups, each with the rows of its groups."""
     held = None

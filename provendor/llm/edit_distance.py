@@ -6,6 +6,7 @@ out and back, so a band one wider than the edits allowed is exact. Lines are arr
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 
@@ -74,11 +75,16 @@ class LineTable:
         return close
 
     def within_edits(self, firsts: np.ndarray, seconds: np.ndarray, edits: np.ndarray) -> np.ndarray:
-        """``within_edits`` for each pair, in bands of ever more words. Those that are still open go one by one."""
+        """``within_edits`` for each pair, in the band of the fewest words that is exact for it.
+
+        A pair that needs the widest band tries one word first. Those that are still open in the end go one by one.
+        """
         gaps = np.abs(self.lengths[firsts] - self.lengths[seconds])
         near, decided = np.zeros(len(edits), bool), gaps > edits
+        needed = np.take(_BAND_WORDS, np.searchsorted(_BAND_WORDS, edits // _WORD_WIDTH + 1), mode="clip")
         for words in _BAND_WORDS:
-            fitting = np.flatnonzero(~decided & (gaps < words * _WORD_WIDTH))
+            is_due = (needed == words) | ((needed == _BAND_WORDS[-1]) & (words == 1))
+            fitting = np.flatnonzero(~decided & is_due & (gaps < words * _WORD_WIDTH))
             fitting = fitting[np.argsort(self.lengths[firsts[fitting]], kind="stable")]
             for lot in filter(len, np.array_split(fitting, len(fitting) * words // _MAX_WORDS + 1)):
                 used, numbers = np.unique([firsts[lot], seconds[lot]], return_inverse=True)
@@ -128,11 +134,12 @@ def _banded_distances(
     tops, lefts, falls = starts[firsts] - above + word_starts, starts[seconds], lowest(above)
     rises, final_diagonals, distances = _WORD ^ falls, lowest(above + gaps + 1) ^ lowest(above + gaps), np.abs(gaps)
     going, steps = np.arange(len(gaps)), np.arange(_COLUMNS_PER_STEP)[:, None, None]
-    while len(going) >= _MIN_PAIRS:
-        rows, places, matches = tops.take(going, axis=1) + steps, lefts[going] + steps, -1
-        for values, bits, row_bytes in digits:
-            matches = matches & bits[values[places] * np.int64(row_bytes) + (rows >> 3)]
-        levels = matches >> (rows & 7)
+    # A few last pairs are left unfinished only if starting them again one by one costs less than going on.
+    while len(going) and columns[going].sum() >= _MIN_PAIRS * (columns[going].max() - steps[0, 0, 0]):
+        rows, places = tops.take(going, axis=1) + steps, lefts[going] + steps
+        matches = (bits[values.take(places) * np.int64(size) + (rows >> 3)] for values, bits, size in digits)
+        levels = reduce(np.bitwise_and, matches)
+        levels >>= np.bitwise_and(rows, 7, out=rows)
         for column in levels:
             column[:], rises, falls = _next_column_in_words(column, rises, falls)
         stays_level = (levels & final_diagonals[:, going]).any(axis=1)

@@ -4,6 +4,9 @@ Equal lines are merged first, so however often a line occurs, ``line_links`` see
 places of the lines that have a copy or a link.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +48,7 @@ def repeated_lines(
     # Behind a generator, a text is hashed once instead of once for each of its lines.
     texts = documents.select(F.inline(F.array(F.struct(*_row_key()))), "text")
     split = texts.select(*_PLACE[:2], F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    placed = split.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE))).where("line != ''")
+    placed = split.withColumn("line", _trimmed(F.col("line"))).where("line != ''")
     classes = _classes(placed, similarity, slice_size, cell_keys)
     found = sieve(_with_digest(placed), classes, F.col(_DIGEST[0])).join(classes, _DIGEST)
     members = stage(found.select(*_PLACE, "class"), bulky=True)
@@ -93,6 +96,12 @@ def _row_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash")]
 
 
+def _trimmed(line: Column) -> Column:
+    """Spark's trimming walks the whole line, so it is spared those that have nothing to lose."""
+    is_padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in _WHITE_SPACE))
+    return F.when(is_padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
+
+
 def _with_digest(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.xxhash64(F.lit(seed), "line") for seed, name in enumerate(_DIGEST)})
 

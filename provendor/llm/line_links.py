@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.llm.batches import Batches, offsets_of, owners_of, text_slices, whole_groups
+from provendor.llm.batches import Batches, merged, offsets_of, owners_of, text_slices, whole_groups
 from provendor.llm.buckets import TILE, by_tile, into_tiles, sieve, tile_sides
 from provendor.llm.components import smallest_reachable
 from provendor.llm.edit_distance import LineTable
@@ -30,8 +30,9 @@ from provendor.sources.scratch import releases_scratch, stage
 _BUCKET = ("pivot", "subkey")
 _LINKS = "left long, right long"
 _TEXT_BYTES = 2**23
+_BUCKET_BYTES = 3 * 2**22
 _PAIRS_TO_SCREEN = 2**14
-_PAIRS_TO_VERIFY = 2**12
+_PAIRS_TO_VERIFY = 2**13
 
 # With more edits, the classes of the alphabet are so small that unrelated lines agree in some of them.
 _MAX_EDITS_TO_SPLIT = 4
@@ -150,7 +151,7 @@ def _pivot_links(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.Re
 
 def _bucket_links(batches: Batches, similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:
     """Settle whole buckets, each of which starts with its pivot. The members meet the pivot, and then each other."""
-    for batch, buckets in whole_groups(batches, ["pivot"]):
+    for batch, buckets in whole_groups(merged(batches, _BUCKET_BYTES), ["pivot"]):
         table, centres = LineTable(batch["line"].to_pylist()), np.arange(len(batch))
         is_member = batch["id"].to_numpy() != batch["pivot"].to_numpy()
         own, theirs = centres[is_member], np.maximum.accumulate(np.where(is_member, 0, centres))[is_member]

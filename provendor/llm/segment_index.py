@@ -12,6 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ _CHARACTERS_AT_ONCE = 2**25
 _PROBES_AT_ONCE = 2**15
 _MAX_FLAG_BITS = 26
 
+# Windows of unrelated lines repeat little, so the search for repeats is kept short. Their letters are still coded.
+_WINDOW_CODING = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_match": 7}
+
 # Each band with the number of parts that its cells are split into.
 Layout = list[tuple[Band, int]]
 
@@ -74,26 +78,33 @@ def _gathered(batches: Batches) -> Iterator[Iterator[np.ndarray]]:
 
 def _parcels(batches: Batches, layout: Layout) -> Iterator[pa.RecordBatch]:
     """A row per cell for many lines. The band's own lines come first; slightly longer ones follow, and only probe."""
+    coder = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_WINDOW_CODING))
     for ids, lengths, symbols in _gathered(batches):
         starts, parcels = offsets_of(lengths), []
         for number, (band, parts) in enumerate(layout):
             members = np.flatnonzero((lengths >= band.shortest) & (lengths <= band.longest + band.edits))
             members = members[np.argsort(lengths[members] > band.longest, kind="stable")]
+            own_ids, own_starts, own_lengths = ids[members], starts[members], lengths[members]
+            everyone = _roster(own_ids, own_lengths, band)
             for place, zone in enumerate(band.zones if len(members) else ()):
-                windows = zone.windows(symbols, starts[members], lengths[members])
+                windows = zone.windows(symbols, own_starts, own_lengths)
                 for part, sent in _recipients(zone, windows, parts):
-                    residents = np.count_nonzero(lengths[members[sent]] <= band.longest)
-                    steps = np.diff(ids[members[sent]], prepend=0)
-                    parcels.append((number, place, part, residents, squeezed(steps), squeezed(windows[sent])))
+                    roster = everyone if parts == 1 else _roster(own_ids[sent], own_lengths[sent], band)
+                    parcels.append((number, place, part, *roster, coder.compress(windows[sent].data)))
         if parcels:
             yield pa.record_batch(list(zip(*parcels, strict=True)), [*_CELL, "residents", "ids", "windows"])
 
 
+def _roster(ids: np.ndarray, lengths: np.ndarray, band: Band) -> tuple[int, bytes]:
+    """How many of a parcel's lines are the band's own, and the steps between all their ids."""
+    return np.count_nonzero(lengths <= band.longest), squeezed(np.diff(ids, prepend=0))
+
+
 def _recipients(zone: Zone, windows: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray | slice]]:
     """Each part of a cell with the rows of the windows that have a key in it."""
     if parts == 1:
         return iter([(0, slice(None))])
-    pairs = _part_of(zone.keys(windows), parts) * len(windows) + np.arange(len(windows))[:, None]
+    pairs = _part_of(zone.keys(windows), parts) * len(windows) + np.arange(len(windows))
     targets, rows = np.divmod(np.unique(pairs), len(windows))
     used, firsts = np.unique(targets, return_index=True)
     return zip(used.tolist(), np.split(rows, firsts[1:]), strict=True)
@@ -109,6 +120,8 @@ def _matches(batches: Batches, layout: Layout, crowd: int) -> Iterator[pa.Record
         parcels = [parcel for rows in run for parcel in rows.drop_columns(_CELL).to_pylist()]
         slots, ids = _occurrences(parcels, band.zones[place], part, parts)
         sizes = np.bincount(slots)
+        repeated = np.flatnonzero((sizes > 1)[slots])
+        slots, ids = slots[repeated], ids[repeated]
         lowest, is_shared = np.full(len(sizes), np.iinfo(np.int64).max), np.zeros(len(sizes), bool)
         np.minimum.at(lowest, slots, ids)
         is_shared[slots[ids != lowest[slots]]] = True
@@ -126,27 +139,49 @@ def _occurrences(parcels: list[dict], zone: Zone, part: int, parts: int) -> tupl
     ids = [unsqueezed(parcel["ids"], np.int64).cumsum() for parcel in parcels]
     is_resident = np.concatenate([np.arange(len(own)) < parcel["residents"] for own, parcel in zip(ids, parcels)])
     ids = np.concatenate(ids)
-    windows = np.concatenate([unsqueezed(parcel.pop("windows"), np.uint8) for parcel in parcels]).reshape(len(ids), -1)
-    step = _PROBES_AT_ONCE // zone.width + 1
-    lots, segments, owners = [slice(start, start + step) for start in range(0, len(ids), step)], [], []
-    for lot in lots:
+    decoder = zstandard.ZstdDecompressor()
+    windows = b"".join(decoder.decompress(parcel.pop("windows")) for parcel in parcels)
+    windows = np.frombuffer(windows, np.uint8).reshape(len(ids), -1)
+    segments, owners = [], []
+    for lot in _lots(len(ids), zone.width // zone.size):
         keys = zone.keys(windows[lot], zone.segments)
-        rows, columns = np.nonzero(is_resident[lot, None] & (_part_of(keys, parts) == part))
-        segments.append(keys[rows, columns])
-        owners.append(ids[lot][rows])
-    index, own_slots = np.unique(np.concatenate(segments), return_inverse=True)
-    # A flag for each value of the leading bits spares most probes the search.
-    bits, slots = min((16 * len(index) + 1).bit_length(), _MAX_FLAG_BITS), [own_slots]
-    occupied, unused_bits = np.zeros(1 << bits, bool), np.uint64(64 - bits)
-    occupied[index >> unused_bits] = True
-    for lot in lots:
+        indexed = np.broadcast_to(is_resident[lot] & (parts == 1 or _part_of(keys, parts) == part), keys.shape)
+        segments.append(keys[indexed])
+        owners.append(np.broadcast_to(ids[lot], keys.shape)[indexed])
+    distinct, own_slots = np.unique(np.concatenate(segments), return_inverse=True)
+    index, slots = _KeyIndex(distinct), [own_slots]
+    for lot in _lots(len(ids), zone.width - zone.size + 1):
         keys = zone.keys(windows[lot])
-        plausible = occupied[(keys >> unused_bits).view(np.int64)]
-        plausible[:, zone.segments] &= ~is_resident[lot, None]
-        places = np.flatnonzero(plausible)
-        probes = keys.ravel()[places]
-        nearest = np.minimum(np.searchsorted(index, probes), len(index) - 1)
-        hits = index[nearest] == probes
-        slots.append(nearest[hits])
-        owners.append(ids[lot][places[hits] // keys.shape[1]])
+        plausible = index.may_hold(keys)
+        plausible[zone.segments] &= ~is_resident[lot]
+        places, found = index.find(keys.ravel(), np.flatnonzero(plausible))
+        slots.append(found)
+        owners.append(ids[lot][places % keys.shape[1]])
     return np.concatenate(slots), np.concatenate(owners)
+
+
+def _lots(windows: int, keys_per_window: int) -> Iterator[slice]:
+    step = _PROBES_AT_ONCE // keys_per_window + 1
+    return (slice(start, start + step) for start in range(0, windows, step))
+
+
+class _KeyIndex:
+    """Sorted keys. Flags for their leading bits, and for the bits after those, spare nearly all probes the search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._bits = keys, min((8 * len(keys) + 1).bit_length(), _MAX_FLAG_BITS)
+        self._leading, self._following = np.zeros((2, 1 << self._bits), bool)
+        self._leading[self._flag_of(keys)] = self._following[self._flag_of(keys << self._bits)] = True
+
+    def may_hold(self, probes: np.ndarray) -> np.ndarray:
+        return self._leading.take(self._flag_of(probes))
+
+    def find(self, probes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the ``places`` at which a probe is one of the keys, and the slots of these keys."""
+        places = places[self._following.take(self._flag_of(probes[places] << self._bits))]
+        nearest = np.minimum(np.searchsorted(self._keys, probes[places]), len(self._keys) - 1)
+        hits = self._keys[nearest] == probes[places]
+        return places[hits], nearest[hits]
+
+    def _flag_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> 64 - self._bits).view(np.int64)

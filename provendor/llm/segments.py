@@ -29,17 +29,21 @@ class Zone:
 
     def windows(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A row with the window of each line, given all lines end to end with a byte per character."""
-        everywhere = np.ndarray((len(symbols) - self.width + 1, self.width), np.uint8, symbols, strides=(1, 1))
-        return everywhere[starts + self.start + (self.start < 0) * lengths]
+        everywhere = np.ndarray(len(symbols) - self.width + 1, f"V{self.width}", symbols, strides=1)
+        return everywhere[starts + self.start + (self.start < 0) * lengths].view(np.uint8).reshape(-1, self.width)
 
     def keys(self, windows: np.ndarray, places: slice = slice(None)) -> np.ndarray:
-        """Hashes of the substrings at some places of each window, read eight bytes at a time. Use the high bits."""
-        padded = np.append(windows, np.zeros(self.size + 8, np.uint8))
-        shape, hashes = (len(windows), self.width - self.size + 1), np.uint64(0)
-        for offset in range(0, self.size, 8):
-            words = np.ndarray(shape, "<u8", padded, offset, (self.width, 1))[:, places]
-            beyond = offset + 8 - self.size
-            hashes = hashes ^ (words << np.uint64(8 * beyond) if beyond > 0 else words)
+        """Hashes of substrings, with a row for each of some places and a column per window. Use the high bits.
+
+        Substrings are read eight bytes at a time, and the last word may overlap the one before it.
+        """
+        flat = windows.ravel() if self.size >= 8 else np.append(windows, np.zeros(8, np.uint8))
+        shape, hashes = (self.width - self.size + 1, len(windows)), None
+        for offset in (*range(0, self.size - 8, 8), max(self.size - 8, 0)):
+            words = np.ndarray(shape, "<u8", flat, offset, (1, self.width))[places].copy()
+            if self.size < 8:
+                words <<= np.uint64(64 - 8 * self.size)
+            hashes = words if hashes is None else np.bitwise_xor(hashes, words, out=hashes)
             hashes *= _MULTIPLIER
         return hashes
 

@@ -7,13 +7,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from provendor.llm import line_links, segment_index
-from provendor.llm.batches import unsqueezed
 from provendor.llm.edit_distance import LineTable, code_points, within_edits
 from provendor.llm.line_dedup import LineSimilarity, remove_repeated_lines, repeated_lines
+from provendor.llm.segments import Zone
 from provendor.sources.scratch import stage
 from tests.llm.support import components, documents, prose
 
@@ -93,7 +94,7 @@ def test_a_shared_opening_costs_few_pairs_and_a_window_goes_to_few_parts_of_a_ce
 
     def characters_sent(parts):
         (parcels,) = segment_index._parcels([batch], [(band, parts)])
-        return sum(len(unsqueezed(windows, np.uint8)) for windows in parcels["windows"].to_pylist()) / (20 * 229)
+        return sum(len(zstandard.decompress(windows)) for windows in parcels["windows"].to_pylist()) / (20 * 229)
 
     assert characters_sent(1) < 1.5 and characters_sent(10**9) < 10
 
@@ -172,5 +173,19 @@ def test_the_first_of_each_class_stays_and_all_else_is_untouched(spark):
     assert Counter(repr(tuple(row)) for row in found) == Counter(map(repr, expected))
 
 
+def test_every_kind_of_white_space_is_ignored_at_either_end(spark):
+    padded = [form.format(space) for space in " \t\r\f\v" for form in ("{0}Yes.", "Yes.{0}", "{0} Yes.\t{0}")]
+    repeats = repeated_lines(documents(spark, [(1, "\n".join(["Yes.", *padded, "Yes.\xa0", "\t", "\t"]))]))
+    assert sorted(row.line_no for row in repeats.collect()) == list(range(1, len(padded) + 1))
+
+
+@pytest.mark.parametrize("size", [1, 7, 8, 9, 16, 19])
+def test_keys_are_equal_exactly_where_their_substrings_are(size):
+    windows = (np.random.default_rng(size).random((200, size + 5)) < 0.1).astype(np.uint8) + ord("a")
+    keys = Zone(0, size + 5, size, slice(0, 1)).keys(windows)
+    found = {(windows[row, at : at + size].tobytes(), key) for (at, row), key in np.ndenumerate(keys)}
+    assert len(found) == len(dict(found)) == len({key for _, key in found}) < keys.size
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
