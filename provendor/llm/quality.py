@@ -2,6 +2,8 @@
 
 First a contrast between trusted and unlabelled documents is fitted. Its scores over the whole corpus reveal the class
 prior, the share of good documents. With that prior, the classifier minimises the non-negative risk of ``pu_learning``.
+
+The texts are read once. Their features stay on the executors, unshuffled, and every later pass sums over those.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,11 +20,14 @@ from provendor.llm.descent import sigmoid
 from provendor.llm.pu_learning import Unlabelled, estimate_prior, fit_contrast, fit_non_negative_risk
 from provendor.llm.quality_features import FEATURES, SHAPE_FEATURES, text_features, word_counts
 from provendor.llm.sampling import bounded_sample
-from provendor.sources.scratch import cached
+from provendor.sources.scratch import cached, stage
 
 _SCORE_BINS = 1000
 _TEXTS_PER_MATRIX = 1000
 _ROWS_PER_SUM = 200
+_ROWS_PER_TASK = 50_000
+_SUMS_PER_TASK = 1024
+_SUMS = "total array<double>"
 
 Measure = Callable[[np.ndarray], np.ndarray]
 
@@ -64,77 +69,97 @@ class QualityModel:
 def train_quality_model(documents: DataFrame, trusted: DataFrame, max_rows: int = 6000) -> QualityModel:
     """Learn what sets the ``documents`` whose ``doc_id`` is in ``trusted`` apart from the corpus as a whole.
 
-    At most ``max_rows`` trusted documents are used, drawn by hash, a repeated id once. The unlabelled risk and the mean
-    features come from all ``documents``, a repeated row counting once, and the prior from every row. Only ``text``
-    enters a score, and other columns are ignored. Texts without words take no part. With fewer than two trusted texts,
-    as in an empty table, nothing can be learnt and every text with words scores 0.5.
+    At most ``max_rows`` trusted documents are used, drawn by hash, a repeated id once. The unlabelled risk, the mean
+    features and the prior come from every row of ``documents``, repeated ones included. Only ``text`` enters a score,
+    and other columns are ignored. Texts without words take no part. With fewer than two trusted texts, as in an empty
+    table, nothing can be learnt and every text with words scores 0.5.
     """
-    use_small_batches(documents.sparkSession)
-    texts = documents.select("doc_id", "text")
-    positives = _sampled_features(texts, texts.join(trusted.select("doc_id"), "doc_id", "semi"), max_rows, seed=1)
+    with cached(_described(documents)) as corpus:
+        return _trained(corpus, trusted, max_rows)
+
+
+def score_corpus(documents: DataFrame, trusted: DataFrame, held_out: Column, max_rows: int = 6000) -> DataFrame:
+    """``doc_id``, ``held_out`` and ``score`` for every row, under the ``train_quality_model`` of those not held out.
+
+    Learning and scoring share one pass over the texts. A row for which ``held_out`` is null is not held out.
+    """
+    with cached(_described(documents, held_out.eqNullSafe(True).alias("held_out"))) as corpus:
+        model = _trained(corpus.where("NOT held_out"), trusted, max_rows)
+
+        @F.arrow_udf("double")
+        def scores(rows: pa.Array) -> pa.Array:
+            return pa.array(model.probabilities(_unpacked_features(rows)), pa.float64())
+
+        return stage(corpus.select("doc_id", "held_out", scores("row").alias("score")))
+
+
+def _trained(described: DataFrame, trusted: DataFrame, max_rows: int) -> QualityModel:
+    corpus = described.where("has_words")
+    tasks = max(corpus.count() // _ROWS_PER_TASK + 1, corpus.sparkSession.sparkContext.defaultParallelism)
+    positives = _sampled_features(corpus, corpus.join(trusted.select("doc_id"), "doc_id", "semi"), max_rows, seed=1)
     if len(positives) < 2:
         return QualityModel(np.zeros((2, SHAPE_FEATURES)), np.zeros(FEATURES))
-    sample = _sampled_features(texts, texts.where(F.col("text").rlike(r"\S")), max_rows, seed=2)
-    described = texts.select("doc_id", _packed_features("text").alias("row"))
-    with cached(described.groupBy("doc_id", "row").count().drop("doc_id")) as corpus:
-        mean_features = _corpus_mean(corpus, lambda rows: rows.mean(axis=0, dtype=np.float64)).astype(np.float32)
-        model = QualityModel(np.quantile(positives[:, :SHAPE_FEATURES], [0.02, 0.98], axis=0), mean_features)
+    mean_features = _corpus_mean(corpus, tasks, lambda rows: rows.mean(axis=0, dtype=np.float64)).astype(np.float32)
+    model = QualityModel(np.quantile(positives[:, :SHAPE_FEATURES], [0.02, 0.98], axis=0), mean_features)
+
+    def average(measure: Measure) -> np.ndarray:
+        return _corpus_mean(corpus, tasks, lambda rows: measure(model.examples(rows).astype(np.float64)))
 
-        def average(measure: Measure) -> np.ndarray:
-            return _corpus_mean(corpus, lambda rows: measure(model.examples(rows).astype(np.float64)))
+    unlabelled = Unlabelled(average, model.examples(_sampled_features(corpus, corpus, max_rows, seed=2)))
+    contrast = replace(model, weights=fit_contrast(model.examples(positives[::2]), unlabelled))
+    histogram = partial(_score_histogram, contrast)
+    prior = estimate_prior(histogram(positives[1::2]), _corpus_sum(corpus, tasks, histogram))
+    return replace(model, weights=fit_non_negative_risk(model.examples(positives), unlabelled, prior), prior=prior)
 
-        unlabelled = Unlabelled(average, model.examples(sample))
-        contrast = replace(model, weights=fit_contrast(model.examples(positives[::2]), unlabelled))
-        histogram = partial(_score_histogram, contrast)
-        prior = estimate_prior(histogram(positives[1::2]), _corpus_sum(corpus, histogram))
-        weights = fit_non_negative_risk(model.examples(positives), unlabelled, prior)
-    return replace(model, weights=weights, prior=prior)
 
+def _described(documents: DataFrame, *others: Column) -> DataFrame:
+    """Each ``doc_id`` with the bytes of its features as ``row``, and whether it ``has_words``."""
 
-def _packed_features(text: str) -> Column:
     @F.arrow_udf("binary")
     def features(values: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in text_features(values)], pa.binary())
 
-    return features(text)
+    use_small_batches(documents.sparkSession)
+    described = documents.select("doc_id", *others, features("text").alias("row"))
+    return described.withColumn("has_words", F.col("row") != F.lit(np.zeros(FEATURES, np.float32).tobytes()))
 
 
-def _unpacked_features(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix of the texts that have words, and which those are."""
-    matrix = raw_bytes(rows)[0].view(np.float32).reshape(-1, FEATURES)
-    has_words = matrix.any(axis=1)
-    return matrix[has_words], has_words
+def _unpacked_features(rows: pa.Array) -> np.ndarray:
+    return raw_bytes(rows)[0].view(np.float32).reshape(-1, FEATURES)
 
 
-def _sampled_features(texts: DataFrame, eligible: DataFrame, limit: int, seed: int) -> np.ndarray:
-    """The ids are drawn first and broadcast, so that no text is shuffled."""
+def _sampled_features(corpus: DataFrame, eligible: DataFrame, limit: int, seed: int) -> np.ndarray:
+    """The ids are drawn first and broadcast, so that only their features are shuffled."""
     drawn = F.broadcast(bounded_sample(eligible.select("doc_id").dropna(), limit, seed))
-    described = texts.join(drawn, "doc_id", "semi").select("doc_id", _packed_features("text").alias("row"))
-    rows = described.groupBy("doc_id").agg(F.min("row").alias("row")).toArrow().sort_by("doc_id")["row"]
-    return _unpacked_features(rows.combine_chunks())[0]
+    rows = corpus.join(drawn, "doc_id", "semi").groupBy("doc_id").agg(F.min("row").alias("row"))
+    return _unpacked_features(rows.toArrow().sort_by("doc_id")["row"].combine_chunks())
 
 
-def _corpus_sum(corpus: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up ``measure`` over all blocks of the stored features and their repeat counts. Each task returns one sum."""
+def _corpus_sum(corpus: DataFrame, tasks: int, measure: Measure) -> np.ndarray:
+    """Add up ``measure`` over all blocks of the stored features. Many tasks' sums are added up by further tasks."""
 
-    def measured(rows: pa.RecordBatch) -> np.ndarray | int:
-        features, has_words = _unpacked_features(rows["row"])
-        return measure(features, rows["count"].to_numpy()[has_words]) if len(features) else 0
+    def summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if np.ndim(total := sum(parts)):
+            yield pa.record_batch({"total": [total.astype(np.float64)]})
 
-    def summed(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def of_features(batches: Batches) -> Iterator[pa.RecordBatch]:
         parts = (rows.slice(at, _ROWS_PER_SUM) for rows in batches for at in range(0, len(rows), _ROWS_PER_SUM))
-        total = sum(map(measured, parts))
-        if np.ndim(total):
-            yield pa.record_batch({"total": [total.astype(np.float64)]})
+        return summed(measure(_unpacked_features(part["row"])) for part in parts)
+
+    def of_sums(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return summed(total.values.to_numpy() for rows in batches for total in rows["total"])
 
-    tasks = corpus.coalesce(corpus.sparkSession.sparkContext.defaultParallelism)
-    return np.sum([row.total for row in tasks.mapInArrow(summed, "total array<double>").collect()], axis=0)
+    sums = corpus.select("row").coalesce(tasks).mapInArrow(of_features, _SUMS)
+    while tasks > _SUMS_PER_TASK:
+        tasks = -(-tasks // _SUMS_PER_TASK)
+        sums = sums.repartition(tasks).mapInArrow(of_sums, _SUMS)
+    return np.sum([row.total for row in sums.collect()], axis=0)
 
 
-def _corpus_mean(corpus: DataFrame, block_mean: Measure) -> np.ndarray:
-    total = _corpus_sum(corpus, lambda rows, _: len(rows) * np.append(1, block_mean(rows)))
+def _corpus_mean(corpus: DataFrame, tasks: int, block_mean: Measure) -> np.ndarray:
+    total = _corpus_sum(corpus, tasks, lambda rows: len(rows) * np.append(1, block_mean(rows)))
     return total[1:] / total[0]
 
 
-def _score_histogram(model: QualityModel, features: np.ndarray, repeats: np.ndarray | None = None) -> np.ndarray:
-    return np.bincount((model.probabilities(features) * _SCORE_BINS).astype(int), repeats, _SCORE_BINS + 1)
+def _score_histogram(model: QualityModel, features: np.ndarray) -> np.ndarray:
+    return np.bincount((model.probabilities(features) * _SCORE_BINS).astype(int), minlength=_SCORE_BINS + 1)

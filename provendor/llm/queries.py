@@ -14,7 +14,7 @@ from provendor.llm.language_model import SubwordModel
 from provendor.llm.line_dedup import remove_repeated_lines
 from provendor.llm.packing import cut_into_pieces, pack_pieces
 from provendor.llm.page_layouts import labelled_layouts
-from provendor.llm.quality import QualityModel, train_quality_model
+from provendor.llm.quality import QualityModel, score_corpus, train_quality_model
 from provendor.llm.simhash import near_duplicate_groups
 from provendor.llm.sketches import sketch_documents
 from provendor.llm.tables import read_corpus_table, vocabulary_file
@@ -92,15 +92,13 @@ def token_file_index(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and whether it is accepted; a fifth is held out."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    score = quality_model(documents, data_dir).score("text")
-    scored = documents.select("doc_id", _in_fold(0, of=5).alias("held_out"), score.alias("score"))
+    scored = score_corpus(documents, _trusted(spark, data_dir), held_out=_in_fold(0, of=5))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
 def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
     """Learn from the documents that ``labels`` marks as good and from the unlabelled rest, leaving out a fifth."""
-    trusted = read_corpus_table(documents.sparkSession, data_dir, "labels").where("quality = 1")
-    return train_quality_model(documents.where(~_in_fold(0, of=5)), trusted.where(~_in_fold(0, of=5)))
+    return train_quality_model(documents.where(~_in_fold(0, of=5)), _trusted(documents.sparkSession, data_dir))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -159,6 +157,10 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16
     )
 
 
+def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~_in_fold(0, of=5))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from provendor.llm import pu_learning
+from provendor.llm import pu_learning, quality
 from provendor.llm.pu_learning import Unlabelled, estimate_prior, fit_non_negative_risk
-from provendor.llm.quality import train_quality_model
+from provendor.llm.quality import score_corpus, train_quality_model
 from provendor.llm.quality_features import text_features
 from tests.llm.support import ODD_TEXTS, documents, prose
 
@@ -40,10 +40,36 @@ def test_the_prior_is_found_without_negative_labels(model):
 
 def test_the_mean_features_cover_more_than_max_rows(model):
     texts = [prose(seed, 60 + seed % 200) if seed < 700 else spoilt(seed) for seed in range(1000)]
-    features = text_features(pa.array([*texts, prose(1, 90)]))
+    features = text_features(pa.array([*texts, texts[0], prose(1, 90)]))
     assert model.mean_features == pytest.approx(features.mean(axis=0, dtype=float), abs=1e-6)
 
 
+def test_a_corpus_is_read_once_and_scored_as_its_texts_are(spark):
+    rows = [(seed, prose(seed, 80) if seed < 90 else spoilt(seed)) for seed in range(120)]
+    rows += [rows[1], (None, prose(1, 90)), (201, None), (205, "")]
+    table, reads = documents(spark, rows, clashing="held_out score row has_words"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    trusted, held_out = spark.range(0, 90, 2).toDF("doc_id"), F.col("doc_id") % 5 == 0
+    found = score_corpus(table.mapInArrow(counted, table.schema), trusted, held_out).orderBy("doc_id").collect()
+    assert reads.value == len(found) == len(rows)
+    model = train_quality_model(table.where("doc_id IS NULL OR doc_id % 5 != 0"), trusted)
+    expected = table.select("doc_id", held_out, model.score("text")).orderBy("doc_id").collect()
+    assert found == [(doc_id, bool(is_out), pytest.approx(score, abs=1e-6)) for doc_id, is_out, score in expected]
+
+
+def test_sums_over_several_levels_of_tasks_lose_no_row(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_SUMS_PER_TASK", 2)
+    texts = [prose(seed, 30) for seed in range(40)]
+    corpus = quality._described(documents(spark, enumerate(texts)).repartition(7))
+    total = quality._corpus_sum(corpus, 7, lambda rows: rows.sum(axis=0, dtype=float))
+    assert total == pytest.approx(text_features(pa.array(texts)).sum(axis=0, dtype=float))
+
+
 def test_a_kind_of_negative_that_the_sample_lacks_is_learnt():
     kinds = np.repeat([0, 1, 2], [2100, 870, 30])
     examples = np.random.default_rng(1).normal(0, 0.05, (len(kinds), 3)) + np.eye(3)[kinds - 1]
@@ -98,3 +124,5 @@ def test_the_prior_of_overlapping_scores(prior):
 def test_nothing_is_learnt_without_trusted_documents(spark, rows):
     model = train_quality_model(documents(spark, rows), documents(spark, []))
     assert scores(spark, model, ["any text", None]).tolist() == [0.5, 0]
+    scored = score_corpus(documents(spark, rows), documents(spark, []), F.lit(False))
+    assert sorted(scored.collect()) == [(doc_id, False, 0.5) for doc_id, _ in rows]
