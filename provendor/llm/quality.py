@@ -3,10 +3,11 @@
 First a contrast between trusted and unlabelled documents is fitted. Its scores over the whole corpus reveal the class
 prior, the share of good documents. With that prior, the classifier minimises the non-negative risk of ``pu_learning``.
 
-The texts are read once. Their features stay on the executors, unshuffled, and every later pass sums over those.
+The texts are read once. Their features stay on the executors, and every later pass sums over those.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -69,10 +70,10 @@ class QualityModel:
 def train_quality_model(documents: DataFrame, trusted: DataFrame, max_rows: int = 6000) -> QualityModel:
     """Learn what sets the ``documents`` whose ``doc_id`` is in ``trusted`` apart from the corpus as a whole.
 
-    At most ``max_rows`` trusted documents are used, drawn by hash, a repeated id once. The unlabelled risk, the mean
-    features and the prior come from every row of ``documents``, repeated ones included. Only ``text`` enters a score,
-    and other columns are ignored. Texts without words take no part. With fewer than two trusted texts, as in an empty
-    table, nothing can be learnt and every text with words scores 0.5.
+    At most ``max_rows`` trusted documents are used, drawn by hash, a repeated id once. The unlabelled risk and the mean
+    features come from all ``documents``, a repeated row counting once, and the prior from every row. Only ``text``
+    enters a score, and other columns are ignored. Texts without words take no part. With fewer than two trusted texts,
+    as in an empty table, nothing can be learnt and every text with words scores 0.5.
     """
     with cached(_described(documents)) as corpus:
         return _trained(corpus, trusted, max_rows)
@@ -99,17 +100,26 @@ def _trained(described: DataFrame, trusted: DataFrame, max_rows: int) -> Quality
     positives = _sampled_features(corpus, corpus.join(trusted.select("doc_id"), "doc_id", "semi"), max_rows, seed=1)
     if len(positives) < 2:
         return QualityModel(np.zeros((2, SHAPE_FEATURES)), np.zeros(FEATURES))
-    mean_features = _corpus_mean(corpus, tasks, lambda rows: rows.mean(axis=0, dtype=np.float64)).astype(np.float32)
-    model = QualityModel(np.quantile(positives[:, :SHAPE_FEATURES], [0.02, 0.98], axis=0), mean_features)
-
-    def average(measure: Measure) -> np.ndarray:
-        return _corpus_mean(corpus, tasks, lambda rows: measure(model.examples(rows).astype(np.float64)))
-
-    unlabelled = Unlabelled(average, model.examples(_sampled_features(corpus, corpus, max_rows, seed=2)))
-    contrast = replace(model, weights=fit_contrast(model.examples(positives[::2]), unlabelled))
-    histogram = partial(_score_histogram, contrast)
-    prior = estimate_prior(histogram(positives[1::2]), _corpus_sum(corpus, tasks, histogram))
-    return replace(model, weights=fit_non_negative_risk(model.examples(positives), unlabelled, prior), prior=prior)
+    sample = _sampled_features(corpus, corpus, max_rows, seed=2)
+    with _without_repeats(corpus) as distinct:
+        means = _corpus_mean(distinct, tasks, lambda rows: rows.mean(axis=0, dtype=np.float64)).astype(np.float32)
+        model = QualityModel(np.quantile(positives[:, :SHAPE_FEATURES], [0.02, 0.98], axis=0), means)
+
+        def average(measure: Measure) -> np.ndarray:
+            return _corpus_mean(distinct, tasks, lambda rows: measure(model.examples(rows).astype(np.float64)))
+
+        unlabelled = Unlabelled(average, model.examples(sample))
+        contrast = replace(model, weights=fit_contrast(model.examples(positives[::2]), unlabelled))
+        histogram = partial(_score_histogram, contrast)
+        prior = estimate_prior(histogram(positives[1::2]), _corpus_sum(corpus, tasks, histogram))
+        weights = fit_non_negative_risk(model.examples(positives), unlabelled, prior)
+    return replace(model, weights=weights, prior=prior)
+
+
+def _without_repeats(corpus: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Each distinct row once. If no id repeats, neither does a row, and the features need not be shuffled."""
+    is_distinct = corpus.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return nullcontext(corpus) if is_distinct else cached(corpus.select("doc_id", "row").distinct())
 
 
 def _described(documents: DataFrame, *others: Column) -> DataFrame:
