@@ -71,12 +71,7 @@ def _split_bucket_links(texts: DataFrame, similarity: LineSimilarity, slice_size
 @releases_scratch
 def _candidates(lines: DataFrame, similarity: LineSimilarity, crowd: int, cell_keys: int) -> DataFrame:
     """Each line that may have a partner: its ``buckets``, and as its ``weight`` how common its segments are."""
-
-    def matches(among: DataFrame, finer: bool) -> DataFrame:
-        found = shared_segments(among, similarity, crowd, finer, cell_keys)
-        sums = (F.sum(name).alias(name) for name in ("weight", "matches"))
-        return stage(found.groupBy("id", "bucket", "is_crowded", "band", "spare").agg(*sums), bulky=True)
-
+    matches = partial(shared_segments, similarity=similarity, crowd=crowd, cell_keys=cell_keys)
     entries = matches(lines, finer=False)
     crowded = entries.where("is_crowded")
     if not crowded.isEmpty():

@@ -3,11 +3,14 @@
 A line has about one probe per character, so probes are never stored. Its windows are sent instead, compressed, to the
 cells for its band and zones. A cell indexes the segments that it gets and probes with the same windows. A cell that
 would hold too many keys is split by their hash, and a window goes only to the parts in which it has a key. The traffic
-is thus a bounded multiple of the text at any size.
+is thus a bounded multiple of the text at any size. The bands take turns, so only part of it is on disk at a time.
+
+The larger a corpus, the more of its lines share a phrase with unrelated ones. So a window comes with a small sketch of
+its whole line, and a match leaves the cell only if the sketches allow that the two lines are near.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +21,18 @@ from pyspark.sql import functions as F
 
 from provendor.llm.batches import Batches, offsets_of, raw_bytes, squeezed, streamed_groups, unsqueezed
 from provendor.llm.segments import Band, LineSimilarity, Zone
+from provendor.sources.scratch import stage
 
 CELL_KEYS = 2**22
 
 _CELL = ("band", "zone", "part")
-_PARCELS = "band long, zone long, part long, residents long, ids binary, windows binary"
+_PARCELS = "band long, zone long, part long, residents long, ids binary, windows binary, sketches binary"
 _MATCHES = "bucket long, id long, is_crowded boolean, weight long, matches long, band long, spare long"
 _CHARACTERS_AT_ONCE = 2**25
 _PROBES_AT_ONCE = 2**15
+_SKETCH_BYTES_AT_ONCE = 2**18
 _MAX_FLAG_BITS = 26
+_MIN_TURN_CHARACTERS = 2**29
 
 # Windows of unrelated lines repeat little, so the search for repeats is kept short. Their letters are still coded.
 _WINDOW_CODING = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_match": 7}
@@ -42,23 +48,46 @@ def shared_segments(
 
     Two near lines have a ``bucket`` in common. It is named after the lowest id under a key, so keys with the same lines
     give the same bucket. A row stands for several ``matches`` of one line, and its ``weight`` adds up how often their
-    keys occur. A key ``is_crowded`` if that is more than ``crowd`` times.
+    keys occur. A key ``is_crowded`` if that is more than ``crowd`` times. The result is stored.
     """
-    layout = _layout(lines, similarity, finer, cell_keys)
-    parcels = lines.select("id", "line").mapInArrow(partial(_parcels, layout=layout), _PARCELS)
-    cells = parcels.repartition(*_CELL).sortWithinPartitions(*_CELL)
-    return cells.mapInArrow(partial(_matches, layout=layout, crowd=crowd), _MATCHES)
+
+    def matches(layout: Layout) -> DataFrame:
+        (first, _), (last, _) = layout[0], layout[-1]
+        in_bands = lines.where(F.col("length").between(first.shortest, last.longest + last.edits))
+        parcels = in_bands.select("id", "line").mapInArrow(partial(_parcels, layout=layout), _PARCELS)
+        cells = parcels.repartition(*_CELL).sortWithinPartitions(*_CELL)
+        found = cells.mapInArrow(partial(_matches, layout=layout, crowd=crowd), _MATCHES)
+        sums = (F.sum(name).alias(name) for name in ("weight", "matches"))
+        summed = found.groupBy("id", "bucket", "is_crowded", "band", "spare").agg(*sums)
+        return stage(summed.select(*found.columns), bulky=True)
+
+    turns = [matches(layout) for layout in _layouts(lines, similarity, finer, cell_keys)]
+    return reduce(DataFrame.union, turns) if turns else lines.sparkSession.createDataFrame([], _MATCHES)
 
 
-def _layout(lines: DataFrame, similarity: LineSimilarity, finer: bool, cell_keys: int) -> Layout:
-    """Lengths are counted in steps of one percent, of which there are at most about 2,000."""
+def _layouts(lines: DataFrame, similarity: LineSimilarity, finer: bool, cell_keys: int) -> Iterator[Layout]:
+    """Runs of bands that send at most twice the characters of all lines. A byte of a sketch counts as two.
+
+    Lengths are counted in steps of one percent, of which there are at most about 2,000.
+    """
     steps = lines.groupBy(F.floor(100 * F.ln("length"))).agg(F.max("length"), F.count("*")).toArrow()
-    lengths, counts, layout = steps[1].to_numpy(), steps[2].to_numpy(), []
+    lengths, counts = steps[1].to_numpy(), steps[2].to_numpy()
+    limit, layout, load = max(2 * int(lengths @ counts), _MIN_TURN_CHARACTERS), [], 0
     for band in similarity.bands(lengths.max(initial=0), finer):
-        residents = int(counts[(lengths >= band.shortest) & (lengths <= 1.01 * band.longest)].sum())
-        keys = residents * (band.edits + 1 + band.spare) // len(band.zones)
-        layout.append((band, keys // cell_keys + 1))
-    return layout
+        residents, members = (
+            int(counts[(lengths >= band.shortest) & (lengths <= 1.01 * longest)].sum())
+            for longest in (band.longest, band.longest + band.edits)
+        )
+        parts = residents * (band.edits + 1 + band.spare) // len(band.zones) // cell_keys + 1
+        copies = ((zone.width + 2 * band.sketch_bytes) * min(parts, zone.width - zone.size + 1) for zone in band.zones)
+        traffic = members * sum(copies)
+        if layout and load + traffic > limit:
+            yield layout
+            layout, load = [], 0
+        layout.append((band, parts))
+        load += traffic
+    if layout:
+        yield layout
 
 
 def _gathered(batches: Batches) -> Iterator[Iterator[np.ndarray]]:
@@ -80,19 +109,24 @@ def _parcels(batches: Batches, layout: Layout) -> Iterator[pa.RecordBatch]:
     """A row per cell for many lines. The band's own lines come first; slightly longer ones follow, and only probe."""
     coder = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_WINDOW_CODING))
     for ids, lengths, symbols in _gathered(batches):
-        starts, parcels = offsets_of(lengths), []
+        starts = offsets_of(lengths)
+        symbols = np.pad(symbols, (0, max(band.longest + band.edits - band.shortest for band, _ in layout)))
         for number, (band, parts) in enumerate(layout):
             members = np.flatnonzero((lengths >= band.shortest) & (lengths <= band.longest + band.edits))
+            if not len(members):
+                continue
             members = members[np.argsort(lengths[members] > band.longest, kind="stable")]
             own_ids, own_starts, own_lengths = ids[members], starts[members], lengths[members]
-            everyone = _roster(own_ids, own_lengths, band)
-            for place, zone in enumerate(band.zones if len(members) else ()):
+            everyone, parcels = _roster(own_ids, own_lengths, band), []
+            lots = _lots(len(members), band.longest // 4 + 1)
+            sketches = np.concatenate([band.sketches(symbols, own_starts[lot], own_lengths[lot]) for lot in lots])
+            for place, zone in enumerate(band.zones):
                 windows = zone.windows(symbols, own_starts, own_lengths)
                 for part, sent in _recipients(zone, windows, parts):
                     roster = everyone if parts == 1 else _roster(own_ids[sent], own_lengths[sent], band)
-                    parcels.append((number, place, part, *roster, coder.compress(windows[sent].data)))
-        if parcels:
-            yield pa.record_batch(list(zip(*parcels, strict=True)), [*_CELL, "residents", "ids", "windows"])
+                    contents = coder.compress(windows[sent].data), sketches[sent].tobytes()
+                    parcels.append((number, place, part, *roster, *contents))
+            yield pa.record_batch(list(zip(*parcels, strict=True)), [*_CELL, "residents", "ids", "windows", "sketches"])
 
 
 def _roster(ids: np.ndarray, lengths: np.ndarray, band: Band) -> tuple[int, bytes]:
@@ -118,10 +152,13 @@ def _matches(batches: Batches, layout: Layout, crowd: int) -> Iterator[pa.Record
     for (number, place, part), run in streamed_groups(batches, _CELL):
         band, parts = layout[number]
         parcels = [parcel for rows in run for parcel in rows.drop_columns(_CELL).to_pylist()]
-        slots, ids = _occurrences(parcels, band.zones[place], part, parts)
+        ids = [unsqueezed(parcel["ids"], np.int64).cumsum() for parcel in parcels]
+        is_resident = np.concatenate([np.arange(len(own)) < parcel["residents"] for own, parcel in zip(ids, parcels)])
+        slots, lines = _occurrences(parcels, is_resident, band.zones[place], part, parts)
+        sketches = np.frombuffer(b"".join(parcel.pop("sketches") for parcel in parcels), np.uint8)
         sizes = np.bincount(slots)
-        repeated = np.flatnonzero((sizes > 1)[slots])
-        slots, ids = slots[repeated], ids[repeated]
+        kept = _worth_comparing(slots, lines, sketches.reshape(-1, band.sketch_bytes), band, crowd)
+        slots, ids = slots[kept], np.concatenate(ids)[lines[kept]]
         lowest, is_shared = np.full(len(sizes), np.iinfo(np.int64).max), np.zeros(len(sizes), bool)
         np.minimum.at(lowest, slots, ids)
         is_shared[slots[ids != lowest[slots]]] = True
@@ -134,29 +171,52 @@ def _matches(batches: Batches, layout: Layout, crowd: int) -> Iterator[pa.Record
             yield pa.record_batch([*rows.columns, *origin], [*rows.column_names, "band", "spare"])
 
 
-def _occurrences(parcels: list[dict], zone: Zone, part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slot in the cell's index, and the line, of each segment and of each probe that finds one."""
-    ids = [unsqueezed(parcel["ids"], np.int64).cumsum() for parcel in parcels]
-    is_resident = np.concatenate([np.arange(len(own)) < parcel["residents"] for own, parcel in zip(ids, parcels)])
-    ids = np.concatenate(ids)
+def _worth_comparing(slots: np.ndarray, lines: np.ndarray, sketches: np.ndarray, band: Band, crowd: int) -> np.ndarray:
+    """Which occurrences are in a crowded slot, or share theirs with another line that may be near."""
+    sizes = np.bincount(slots)
+    kept, due = (sizes > crowd)[slots], np.flatnonzero(((sizes > 1) & (sizes <= crowd))[slots])
+    # A repetitive line is in a slot many times, but is compared there only once.
+    members, member_of = np.unique(slots[due] * len(sketches) + lines[due], return_inverse=True)
+    (slots, lines), found = np.divmod(members, len(sketches)), np.zeros(len(members), bool)
+    counts = np.bincount(slots, minlength=1)
+    firsts, counts, step = offsets_of(counts)[slots], counts[slots], _SKETCH_BYTES_AT_ONCE // band.sketch_bytes
+    # Members stand in a ring, and each meets those up to half way round.
+    rows, distance = np.arange(len(members)), 1
+    while len(rows := rows[counts[rows] >= 2 * distance]):
+        for own in np.split(rows, range(step, len(rows), step)):
+            pairs = np.stack([own, firsts[own] + (own - firsts[own] + distance) % counts[own]])
+            pairs = pairs[:, ~found[pairs].all(axis=0)]
+            found[pairs[:, band.may_be_near(*sketches.take(lines[pairs], axis=0))]] = True
+        if distance.bit_count() == 1:
+            rows = rows[np.isin(slots[rows], slots[rows[~found[rows]]])]
+        distance += 1
+    kept[due] = found[member_of]
+    return kept
+
+
+def _occurrences(
+    parcels: list[dict], is_resident: np.ndarray, zone: Zone, part: int, parts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slot in the cell's index, and the line's number, of each segment and of each probe that finds one."""
+    lines = np.arange(len(is_resident))
     decoder = zstandard.ZstdDecompressor()
     windows = b"".join(decoder.decompress(parcel.pop("windows")) for parcel in parcels)
-    windows = np.frombuffer(windows, np.uint8).reshape(len(ids), -1)
+    windows = np.frombuffer(windows, np.uint8).reshape(len(lines), -1)
     segments, owners = [], []
-    for lot in _lots(len(ids), zone.width // zone.size):
+    for lot in _lots(len(lines), zone.width // zone.size):
         keys = zone.keys(windows[lot], zone.segments)
         indexed = np.broadcast_to(is_resident[lot] & (parts == 1 or _part_of(keys, parts) == part), keys.shape)
         segments.append(keys[indexed])
-        owners.append(np.broadcast_to(ids[lot], keys.shape)[indexed])
+        owners.append(np.broadcast_to(lines[lot], keys.shape)[indexed])
     distinct, own_slots = np.unique(np.concatenate(segments), return_inverse=True)
     index, slots = _KeyIndex(distinct), [own_slots]
-    for lot in _lots(len(ids), zone.width - zone.size + 1):
+    for lot in _lots(len(lines), zone.width - zone.size + 1):
         keys = zone.keys(windows[lot])
         plausible = index.may_hold(keys)
         plausible[zone.segments] &= ~is_resident[lot]
         places, found = index.find(keys.ravel(), np.flatnonzero(plausible))
         slots.append(found)
-        owners.append(ids[lot][places % keys.shape[1]])
+        owners.append(lines[lot][places % keys.shape[1]])
     return np.concatenate(slots), np.concatenate(owners)
 
 

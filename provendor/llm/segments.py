@@ -13,6 +13,7 @@ from functools import cached_property
 import numpy as np
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MAX_SKETCH_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,41 @@ class Band:
                 zones.append(Zone(start, outer + span + inner, size, slice(before, before + span, size)))
         return zones
 
+    @property
+    def gram_size(self) -> int:
+        """The length of the substrings that a sketch counts. Long lines have nearly all pairs of letters in common."""
+        return 2 if self.shortest < 700 else 3
+
+    @cached_property
+    def sketch_bytes(self) -> int:
+        """Enough to tell unrelated lines apart, whose counts differ by about the root of length times classes."""
+        return min(int(0.7 * (2 * self.gram_size * self.edits / self.shortest**0.5 + 3) ** 2), _MAX_SKETCH_BYTES)
+
+    def sketches(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A row per line with the counts of its short substrings by class, modulo 16 and two to a byte.
+
+        ``symbols`` has all lines end to end, and goes on for ``longest + edits`` bytes from the start of each.
+        """
+        width, classes = self.longest + self.edits, 2 * self.sketch_bytes
+        lines = np.lib.stride_tricks.sliding_window_view(symbols, width)[starts]
+        grams = np.zeros((len(lines), width - self.gram_size + 1), np.uint16)
+        for offset in range(self.gram_size):
+            grams ^= lines[:, offset : offset + grams.shape[1]]
+            grams *= np.uint16(0x9E37)
+        grams //= np.uint16(2**16 // classes + 1)
+        # What reaches past the end of a line is counted in an extra class.
+        tail = np.arange(max(self.shortest - self.gram_size + 1, 0), grams.shape[1])
+        grams[:, grams.shape[1] - len(tail) :][tail + self.gram_size > lengths[:, None]] = classes
+        cells = grams + np.arange(len(lines))[:, None] * (classes + 1)
+        counts = np.bincount(cells.ravel(), minlength=len(lines) * (classes + 1)).reshape(len(lines), classes + 1)
+        return counts[:, 0:classes:2].astype(np.uint8) << 4 | counts[:, 1:classes:2].astype(np.uint8) & 15
+
+    def may_be_near(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Never false for near lines: an edit removes at most ``gram_size`` substrings, and adds at most as many."""
+        upper, lower = (sketches & 0xF0) - (others & 0xF0), (sketches - others) * np.uint8(16)
+        gaps = sum(np.abs(half.view(np.int8)).view(np.uint8) >> 4 for half in (upper, lower))
+        return gaps.sum(axis=1, dtype=np.uint16) <= 2 * self.gram_size * self.edits
+
 
 @dataclass(frozen=True)
 class LineSimilarity:

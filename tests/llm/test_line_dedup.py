@@ -99,6 +99,44 @@ def test_a_shared_opening_costs_few_pairs_and_a_window_goes_to_few_parts_of_a_ce
     assert characters_sent(1) < 1.5 and characters_sent(10**9) < 10
 
 
+def test_lines_that_share_only_a_phrase_are_no_candidates(spark):
+    draw = random.Random(2)
+    openings = ["".join(draw.choices("abcdefghij", k=45)) for _ in range(100)]
+    texts = [opening + "".join(draw.choices("abcdefghij", k=184)) for opening in openings * 4]
+    texts.append(f"#{texts[0][1:]}")
+    lines = stage(documents(spark, enumerate(texts)).selectExpr("doc_id AS id", "text AS line", "229 AS length"))
+    candidates = line_links._candidates(lines, LineSimilarity(), crowd=100, cell_keys=10**6)
+    assert sorted(row.id for row in candidates.collect()) == [0, 400]
+
+
+@pytest.mark.parametrize("finer", [False, True])
+@pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(3, 8, 20), LineSimilarity(2, 12, 0)])
+def test_near_lines_keep_more_segments_than_are_spare_wherever_the_edits_fall(similarity, finer):
+    draw, letters = random.Random(3), [chr(code) for code in range(33, 127)]
+    for band in [*similarity.bands(160, finer), list(similarity.bands(1500, finer))[-1]]:
+        originals = ["".join(draw.choices(letters, k=draw.randint(band.shortest, band.longest))) for _ in range(60)]
+        pairs = [(line, edited(line, band.edits, draw)) for line in originals]
+        texts = [line for pair in pairs if len(pair[1]) >= band.shortest for line in pair]
+        parcels = segment_index._parcels([pa.record_batch({"id": range(len(texts)), "line": texts})], [(band, 1)])
+        shared = [Counter() for _ in texts]
+        for rows in segment_index._matches(parcels, [(band, 1)], crowd=10**6):
+            for row in rows.to_pylist():
+                shared[row["id"]][row["bucket"]] += row["matches"]
+        assert min((one & other).total() for one, other in zip(shared[::2], shared[1::2])) > band.spare
+
+
+def test_bands_that_take_turns_give_the_same_buckets(spark, monkeypatch):
+    draw = random.Random(4)
+    texts = [edited(prose(length, 99)[:length], edits, draw) for length in range(30, 200) for edits in (0, 2)]
+    table = documents(spark, enumerate(texts))
+    lines = stage(table.selectExpr("doc_id AS id", "text AS line", "length(text) AS length"))
+    at_once = sorted(segment_index.shared_segments(lines, LineSimilarity(), 100).collect())
+    monkeypatch.setattr(segment_index, "_MIN_TURN_CHARACTERS", 1)
+    assert len(list(segment_index._layouts(lines, LineSimilarity(), False, 10**6))) > 1
+    assert sorted(segment_index.shared_segments(lines, LineSimilarity(), 100).collect()) == at_once
+    assert {row.id for row in at_once} == set(range(len(texts)))
+
+
 def test_a_long_line_with_one_replaced_word_is_a_repeat(spark):
     start, end = prose(1, 60), prose(2, 60)
     rows = [(1, f"{start} that {end}"), (2, f"Own line\n{start} whichever {end}"), (3, f"{start} {prose(3, 60)}")]
