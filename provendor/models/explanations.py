@@ -4,17 +4,19 @@ On an order's way down a tree, each split changes the mean of the node that the
 the split's feature and averaged over all trees, so the credits add up to the prediction less the mean of the roots.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provendor.models.forest import saved_centre, saved_groves
+from provendor.models.forest import Forest
 from provendor.models.order_features import NUMERIC_FEATURES
-from provendor.models.splits import spread
+from provendor.models.trees import Tree, as_columns, pick
+from provendor.sources import files
 from provendor.sources.schemas import TableSpec
 
 EXPLANATIONS = TableSpec(
@@ -33,13 +35,12 @@ _CATEGORY = len(NUMERIC_FEATURES)
 def explain(encoded: DataFrame, forest_dir: str) -> DataFrame:
     """One row per feature for each ``encoded`` order, from the forest saved in ``forest_dir`` if there is one."""
     spark = encoded.sparkSession
-    groves = saved_groves(spark, forest_dir)
-    if not groves:
+    if not files.exists(spark, forest_dir):
         return EXPLANATIONS.empty(spark)
-    nodes = _read_nodes(spark, groves)
-    base_value = F.lit(saved_centre(spark, forest_dir) + float(nodes["value"][nodes["id"] == 0].mean()))
-    inputs = F.array(*NUMERIC_FEATURES, "category_index").cast("array<double>").alias("inputs")
-    credited = spread(encoded.select("po_id", inputs), "po_id").withColumn("credits", _credits(spark, nodes, "inputs"))
+    forest = Forest.load(spark, forest_dir)
+    base_value = F.lit(forest.centre + float(np.mean([tree.value[0] for grove in forest.groves for tree in grove])))
+    inputs = F.array(*NUMERIC_FEATURES).cast("array<double>").alias("inputs")
+    credited = encoded.select("po_id", inputs, _credits(forest.shared_trees(spark)).alias("credits"))
     predicted = credited.withColumn("predicted", F.aggregate("credits", base_value, lambda days, more: days + more))
     position = F.col("position")
     return predicted.select("*", F.posexplode("credits").alias("position", "contribution")).select(
@@ -52,42 +53,16 @@ def explain(encoded: DataFrame, forest_dir: str) -> DataFrame:
     )
 
 
-def _read_nodes(spark: SparkSession, groves: list[str]) -> dict[str, np.ndarray]:
-    """The nodes of all trees, tree after tree. Their number is bounded by the forest's settings."""
-    saved = [spark.read.parquet(f"{path}/data").withColumn("grove", F.lit(i)) for i, path in enumerate(groves)]
-    nodes = reduce(DataFrame.union, saved).select(
-        "grove",
-        "treeID",
-        *(f"nodeData.{field}" for field in ("id", "leftChild", "rightChild", "split.featureIndex")),
-        F.col("nodeData.prediction").alias("value"),
-        F.zeroifnull(F.get("nodeData.split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-    )
-    ordered = nodes.toArrow().sort_by([(name, "ascending") for name in ("grove", "treeID", "id")])
-    return {name: ordered[name].to_numpy() for name in ordered.column_names[2:]}
-
-
-def _credits(spark: SparkSession, nodes: dict[str, np.ndarray], inputs: str) -> Column:
-    shared = spark.sparkContext.broadcast(nodes)
-
-    def walk(values: np.ndarray, forest: dict[str, np.ndarray]) -> np.ndarray:
-        totals, roots = np.zeros(values.shape), np.flatnonzero(forest["id"] == 0)
-        for root in roots:
-            rows, at = np.arange(len(values)), np.full(len(values), root)
-            while (going := forest["leftChild"][at] >= 0).any():
-                rows, at = rows[going], at[going]
-                split_on = forest["featureIndex"][at]
-                feature = np.minimum(split_on, _CATEGORY)
-                tested = np.where(feature == _CATEGORY, values[rows, -1] == split_on - _CATEGORY, values[rows, feature])
-                goes_left = tested <= forest["threshold"][at]
-                below = root + np.where(goes_left, forest["leftChild"][at], forest["rightChild"][at])
-                totals[rows, feature] += forest["value"][below] - forest["value"][at]
-                at = below
-        return totals / len(roots)
-
+def _credits(trees: Broadcast) -> Column:
     @F.arrow_udf("array<double>")
-    def credit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            days = walk(batch.flatten().to_numpy().reshape(-1, _CATEGORY + 1), shared.value)
-            yield pa.FixedSizeListArray.from_arrays(days.ravel(), _CATEGORY + 1).cast(pa.list_(pa.float64()))
+    def credit(features: pa.Array) -> pa.Array:
+        columns, firsts = as_columns(features), np.arange(len(features)) * (_CATEGORY + 1)
+        days = np.zeros(len(features) * (_CATEGORY + 1))
+        for tree in map(Tree._make, trees.value):
+            credited = np.minimum(tree.feature, _CATEGORY)
+            for at, below in pairwise(tree.walk(columns)):
+                np.add.at(days, firsts + pick(credited, at), pick(tree.value, below) - pick(tree.value, at))
+        return pa.FixedSizeListArray.from_arrays(days / len(trees.value), _CATEGORY + 1).cast(pa.list_(pa.float64()))
 
-    return credit(inputs)
+    # The marking only stops the optimizer from copying the call into a filter, which would walk the trees twice.
+    return credit.asNondeterministic()(vector_to_array("features"))
