@@ -63,3 +63,8 @@ def test_tables_from_before_the_scope_are_never_touched(spark, tmp_path):
     with scratch_scope():
         checkpoint(earlier.union(spark.read.parquet(f"{tmp_path}/given")))
     assert earlier.count() == 2 and Path(tmp_path, "given").exists()
+
+
+def test_every_staged_table_is_compressed_with_zstd(spark):
+    stored = stage(spark.range(10)).inputFiles()
+    assert stored and all(path.endswith(".zstd.parquet") for path in stored)
