@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from provendor.operators.joins import not_among
 from provendor.sources import files
 from provendor.sources.json_files import load_document, write_document
 from provendor.sources.keyed_files import may_be_among, write_sorted
@@ -68,7 +69,7 @@ class UpsertTable:
         if upserts := parts[1:]:
             changed = self._scan(upserts, only, pruning)
             newest = changed if len(upserts) == 1 else self._newest_per_key(changed)
-            rows = rows.join(changed, self.keys, "left_anti").unionByName(newest)
+            rows = not_among(rows, changed, self.keys).unionByName(newest)
         return rows.select(*self.spec.columns)
 
     def _write(self, rows: DataFrame, on_top_of: list[int]) -> list[int]:
