@@ -167,7 +167,7 @@ def _matches(batches: Batches, layout: Layout, crowd: int) -> Iterator[pa.Record
         keys = found.column_names[:-1]
         summed = found.group_by(keys, use_threads=False).aggregate([("size", "sum"), ("size", "count")])
         for rows in summed.rename_columns([*keys, "weight", "matches"]).to_batches(2**16):
-            origin = (pa.repeat(value, len(rows)) for value in (number, band.spare))
+            origin = (pa.repeat(value, len(rows)) for value in (band.shortest, band.spare))
             yield pa.record_batch([*rows.columns, *origin], [*rows.column_names, "band", "spare"])
 
 
