@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provendor.operators.joins import not_among
 from provendor.sources.schemas import ORDERS, TableSpec
 
 # Orders together with the change that they last took, which is what makes late and repeated changes harmless.
@@ -32,9 +33,9 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def merged_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every order of either table in its latest state."""
+    """Every order of either table in its latest state. Most unchanged orders are not shuffled."""
     latest = latest_updates(updates).select(*orders.columns)
-    return orders.join(latest, "po_id", "left_anti").unionByName(latest)
+    return not_among(orders, latest, ["po_id"]).unionByName(latest)
 
 
 def effective_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:

@@ -17,8 +17,17 @@ def final_plan(rows: DataFrame) -> str:
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of stored rows that the jobs of an action read."""
+    return _counted(spark, "recordsRead", action)
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that the jobs of an action sent through shuffles."""
+    return _counted(spark, "shuffleRecordsWritten", action)
+
+
+def _counted(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
     executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
-    counter = executor.metricRegistry().counter("recordsRead")
+    counter = executor.metricRegistry().counter(metric)
     before = counter.getCount()
     action()
     return counter.getCount() - before
