@@ -13,12 +13,19 @@ from provendor.sources.versions import find_current, new_version
 
 
 class FollowedTable(UpsertTable):
-    """The key and some ``columns`` of a base table, with one row per key. Rows without a key are left out."""
+    """The key and some ``columns`` of a base table, with one row per key. Rows without a key are left out.
 
-    def __init__(self, spark: SparkSession, folder: str, source: TableSpec, columns: Sequence[str]):
+    Copies that are ``resent`` may be very many, and are merged in a shuffle of their own. In other tables, a repeated
+    key is merged where the rows are sorted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, source: TableSpec, columns: Sequence[str], resent: bool = True
+    ):
         kept = {column: source.columns[column] for column in (source.key, *columns)}
         super().__init__(spark, folder, TableSpec(source.name, kept))
         self.source = source
+        self.resent = resent
         self._listings = f"{self.folder}/listings"
 
     def catch_up(self, data_dir: str) -> None:
@@ -34,8 +41,11 @@ class FollowedTable(UpsertTable):
         if seen and seen.items() <= present.items():
             added = sorted(present.keys() - seen.keys())
             self.upsert(self._one_per_key(read_files(self.spark, path, added, self.source)))
-        else:
+        elif self.resent:
             self.replace(self._one_per_key(read_table(self.spark, data_dir, self.source)))
+        else:
+            in_ranges = read_table(self.spark, data_dir, self.source).repartitionByRange(*self.keys)
+            self._write(self._one_per_key(in_ranges), on_top_of=[], is_dealt=True)
         with new_version(self.spark, self._listings) as listing:
             write_document(self.spark, f"{listing}/files.json", present)
 

@@ -21,17 +21,26 @@ class UpsertTable:
 
     Every write is a new version that holds only its own rows and lists the ``parts`` that now make up the table, so it
     takes effect as a whole or not at all. At ``max_upserts`` the upserts are merged into one, which bounds the work of
-    a read and the rows kept per key. Files are sorted by key, so reading a few keys skips most of each.
+    a read and the rows kept per key. Files are sorted by key, so reading a few keys skips most of each. A table that
+    is not ``for_lookups`` is spared the shuffle and the space that this takes.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, spec: TableSpec, keys: Sequence[str] = (), max_upserts: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        spec: TableSpec,
+        keys: Sequence[str] = (),
+        max_upserts: int = 32,
+        for_lookups: bool = True,
     ):
         self.spark = spark
         self.folder = f"{folder}/{spec.name}"
         self.spec = spec
         self.keys = list(keys or [spec.key])
         self.max_upserts = max_upserts
+        self.for_lookups = for_lookups
+        self._rows_by_part: dict[int, int] = {}
 
     def exists(self) -> bool:
         """Whether any rows, or an empty snapshot, have been stored."""
@@ -42,6 +51,13 @@ class UpsertTable:
         version = find_current(self.spark, self.folder)
         return load_document(self.spark, f"{version}/parts.json") if version else []
 
+    def stored_rows(self) -> int:
+        """The rows in all parts, replaced ones included. Parts never change, so each is counted only once."""
+        parts = self.parts()
+        for part in set(parts) - self._rows_by_part.keys():
+            self._rows_by_part[part] = self._scan([part]).count()
+        return sum(self._rows_by_part[part] for part in parts)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, on_top_of=[])
@@ -72,11 +88,14 @@ class UpsertTable:
             rows = not_among(rows, changed, self.keys).unionByName(newest)
         return rows.select(*self.spec.columns)
 
-    def _write(self, rows: DataFrame, on_top_of: list[int]) -> list[int]:
+    def _write(self, rows: DataFrame, on_top_of: list[int], is_dealt: bool = False) -> list[int]:
         with new_version(self.spark, self.folder) as version:
             part = version_number(version)
             numbered = rows.select(*self.spec.columns, F.lit(part).alias("_part"))
-            write_sorted(numbered, self._path(part), self.keys, in_ranges=not on_top_of)
+            if self.for_lookups:
+                write_sorted(numbered, self._path(part), self.keys, in_ranges=not (on_top_of or is_dealt))
+            else:
+                numbered.write.parquet(self._path(part), compression="zstd")
             write_document(self.spark, f"{version}/parts.json", [*on_top_of, part])
         return [*on_top_of, part]
 

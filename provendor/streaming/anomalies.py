@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provendor.models.anomalies import Detector, detect
-from provendor.models.receipt_features import inspection_features, receipt_features
+from provendor.models.receipt_features import FEATURES, inspection_features, receipt_features
 from provendor.operators.filters import having
+from provendor.operators.joins import splitting_skew
 from provendor.plans.jobs import anomaly_detection
-from provendor.plans.reports.quality import receipt_anomaly_features
 from provendor.session import run_together
 from provendor.sources.followed import FollowedTable
 from provendor.sources.keyed_files import keyed_lookups
 from provendor.sources.schemas import ANOMALY_FLAGS, INSPECTIONS, ORDERS, RECEIPTS, SUPPLIERS, TableSpec
-from provendor.sources.scratch import cached, output_folder, releases_scratch
-from provendor.sources.tables import derived_version, pin_version
+from provendor.sources.scratch import cached, output_folder, releases_scratch, scratch_scope, stage
+from provendor.sources.tables import derived_version, pin_version, read_table
 from provendor.sources.upserts import UpsertTable
 from provendor.sources.versions import current_version, find_current, new_version
 from provendor.streaming.feeds import CATCH_UP, Pace, read_feed, run_stream
@@ -30,24 +30,44 @@ UNTRACED_INSPECTIONS = TableSpec(
     "untraced_inspections", {"inspection_id": "string", "receipt_id": "string", "defect_rate_pct": "double"}
 )
 
+# A batch with more rows than both of these would shuffle more to pick out its receipts than to join them all.
+_LARGE_BATCH_ROWS = 4096
+_LARGE_BATCH_SHARE = 0.25
+
 
 class _ReceiptTracer:
-    """Keyed copies of receipts, orders and suppliers, from which the features of a few receipts are derived."""
+    """Keyed copies of receipts, orders and suppliers, from which the features of a batch's receipts are derived."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         followed = partial(FollowedTable, spark, folder)
         self.receipts = followed(RECEIPTS, ["po_id", "received_date", "received_quantity"])
-        self.orders = followed(ORDERS, ["supplier_id", "quantity", "unit_price", "expected_delivery"])
-        self.suppliers = followed(SUPPLIERS, ["name", "baseline_price_index"])
+        self.orders = followed(ORDERS, ["supplier_id", "quantity", "unit_price", "expected_delivery"], resent=False)
+        self.suppliers = followed(SUPPLIERS, ["name", "baseline_price_index"], resent=False)
+        self._copies = (self.receipts, self.orders, self.suppliers)
+        self._staged = self._staged_parts = None
 
     def catch_up(self, data_dir: str) -> None:
-        copies = (self.receipts, self.orders, self.suppliers)
-        run_together(self.spark, (partial(copy.catch_up, data_dir) for copy in copies))
+        run_together(self.spark, (partial(copy.catch_up, data_dir) for copy in self._copies))
+
+    def all_features(self) -> DataFrame:
+        """The ``receipt_features`` of all receipts."""
+        if self._staged_parts == [copy.parts() for copy in self._copies]:
+            return self._staged
+        return receipt_features(*(copy.read() for copy in self._copies))
+
+    def stage_all_features(self) -> DataFrame:
+        """Store ``all_features``, for use until a copy changes."""
+        self._staged, self._staged_parts = stage(self.all_features()), [copy.parts() for copy in self._copies]
+        return self._staged
 
     @contextmanager
     def features_for(self, inspections: DataFrame) -> Iterator[DataFrame]:
-        """The ``receipt_features`` of the receipts that ``inspections`` name, for use within a block."""
+        """The ``receipt_features`` of at least the receipts that ``inspections`` name, for use within a block."""
+        size = inspections.count()
+        if size > _LARGE_BATCH_ROWS and size > _LARGE_BATCH_SHARE * self.receipts.stored_rows():
+            yield self.all_features()
+            return
         with (
             keyed_lookups(self.spark),
             cached(self.receipts.read(only=inspections.select("receipt_id").distinct())) as receipts,
@@ -67,17 +87,17 @@ def stream_anomaly_scoring(
     """Score inspections as they arrive, and copy the flagged ones to an alerts table.
 
     The detector is the one published in ``model_dir``. Without that, the first run trains one on the whole tables and
-    saves it in ``output_dir``; it is never retrained. A batch derives the features of just its own receipts, from keyed
+    saves it in ``output_dir``; it is never retrained. A small batch derives just its own receipts' features, from keyed
     copies of receipts, orders and suppliers. When a batch, or the end of a run, finds that those tables have changed,
     the copies take in the new files and the inspections that led nowhere are tried again. All result tables are keyed
     by inspection, so resent rows count once without any stream state.
     """
     folder = output_folder(spark, output_dir)
     inspections = read_feed(spark, data_dir, INSPECTIONS, pace).select(*UNTRACED_INSPECTIONS.columns)
-    detector = _saved_detector(spark, data_dir, folder, model_dir)
-    specs = (SCORED_INSPECTIONS, ANOMALY_ALERTS, UNTRACED_INSPECTIONS)
-    scored, alerts, untraced = (UpsertTable(spark, folder, spec) for spec in specs)
     tracer = _ReceiptTracer(spark, f"{folder}/receipt_trace")
+    detector = _saved_detector(tracer, data_dir, folder, model_dir)
+    specs = (SCORED_INSPECTIONS, ANOMALY_ALERTS, UNTRACED_INSPECTIONS)
+    scored, alerts, untraced = (UpsertTable(spark, folder, spec, for_lookups=False) for spec in specs)
 
     def score(due: DataFrame, keep_untraced: Callable[[DataFrame], None]) -> None:
         with (
@@ -102,8 +122,9 @@ def stream_anomaly_scoring(
         follow_base_tables()
         score(batch, untraced.upsert)
 
-    run_stream(having(inspections, "receipt_id"), f"{scored.folder}/progress", score_batch, pace)
-    follow_base_tables()
+    with splitting_skew(spark):
+        run_stream(having(inspections, "receipt_id"), f"{scored.folder}/progress", score_batch, pace)
+        follow_base_tables()
     return scored.read().select(
         "inspection_id",
         "receipt_id",
@@ -114,10 +135,16 @@ def stream_anomaly_scoring(
     )
 
 
-def _saved_detector(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> Detector:
+def _saved_detector(tracer: _ReceiptTracer, data_dir: str, folder: str, model_dir: str | None) -> Detector:
+    spark = tracer.spark
     detectors = f"{model_dir}/{anomaly_detection.OUTPUT}" if model_dir else f"{folder}/stream_detector"
     if not model_dir and find_current(spark, detectors) is None:
-        detector, _ = detect(receipt_anomaly_features(spark, data_dir))
+        pinned = pin_version(spark, data_dir)
+        tracer.catch_up(pinned)
+        with splitting_skew(spark):
+            features = inspection_features(read_table(spark, pinned, INSPECTIONS), tracer.stage_all_features())
+            with scratch_scope():
+                detector, _ = detect(features.select("inspection_id", *FEATURES))
         with new_version(spark, detectors) as version:
             detector.save(spark, f"{version}/{anomaly_detection.DETECTOR_FILE}")
     return Detector.load(spark, f"{current_version(spark, detectors)}/{anomaly_detection.DETECTOR_FILE}")

@@ -4,12 +4,13 @@ import pytest
 
 from provendor.catalog import BY_NAME
 from provendor.operators.updates import as_stored, effective_changes, latest_updates
+from provendor.plans.jobs.anomaly_detection import anomaly_flags
 from provendor.plans.jobs.order_changes import OrderStore
 from provendor.sources.schemas import COMMUNICATIONS, INSPECTIONS, ORDER_UPDATES, ORDERS, RECEIPTS, SUPPLIERS
 from provendor.sources.scratch import stage
 from provendor.sources.tables import read_table
 from provendor.streaming.anomalies import stream_anomaly_scoring
-from tests.support.plans import rows_read_by
+from tests.support.plans import rows_read_by, rows_shuffled_by
 from tests.support.rows import inspection, order, receipt, supplier, update, values, write_folder
 from tests.support.session import sample_data
 
@@ -64,3 +65,19 @@ def test_new_receipts_orders_and_suppliers_are_traced_without_reading_the_old_on
     scored = stream_anomaly_scoring(spark, str(tmp_path / "data"), out)
     assert values(scored.where("supplier_id = 'Snew'"), "inspection_id") == ["Iearly", "Inew"]
     assert scored.count() == SIZE + 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_batch_of_all_inspections_is_joined_without_picking_out_its_receipts(spark, tmp_path, out):
+    keys, found = range(6000), []
+    rows = {
+        SUPPLIERS: [supplier(f"S{key}") for key in range(10)],
+        ORDERS: [order(f"P{key}", supplier_id=f"S{key % 10}") for key in keys],
+        RECEIPTS: [receipt(f"R{key}", f"P{key}") for key in (*keys, 1, 2)],
+        INSPECTIONS: [inspection(f"I{key}", f"R{key}", key % 97) for key in (*keys, 2, 3, -1, -1)],
+    }
+    folder = write_folder(tmp_path / "data", rows)
+    shuffled = rows_shuffled_by(spark, lambda: found.append(stream_anomaly_scoring(spark, folder, out)))
+    assert shuffled - 100 * 256 < 13 * len(keys)
+    columns = ("inspection_id", "receipt_id", "supplier_id", "anomaly_score", "is_anomaly")
+    assert values(found[0], *columns) == values(anomaly_flags(spark, folder), *columns)
