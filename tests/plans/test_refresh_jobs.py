@@ -11,10 +11,10 @@ from provendor.models.forest import ForestSettings
 from provendor.plans.jobs import anomaly_detection, dashboard, end_to_end, model_refresh, serving
 from provendor.plans.jobs.runs import resumable_run
 from provendor.plans.scope import Scope
-from provendor.sources.schemas import BASE_TABLES
+from provendor.sources.schemas import ANOMALY_FLAGS, BASE_TABLES, ORDERS, SUPPLIERS
 from provendor.sources.versions import current_version
 from tests.support.compare import assert_same_rows, defined
-from tests.support.rows import values, write_folder
+from tests.support.rows import order, supplier, values, write_folder
 from tests.support.stops import stopped_at
 
 # These tests are about the order of work; the quality of the full forest is tested with the models.
@@ -153,3 +153,12 @@ def test_text_that_only_resembles_a_date_stays_out_of_the_summary(spark, tmp_pat
     (tmp_path / "suppliers.csv").write_text("supplier_id\n")
     (tmp_path / "anomaly_flags.csv").write_text("is_anomaly\n")
     assert serving.serve_portfolio_summary(spark, str(tmp_path)).first().average_lead_time_days == 10
+
+
+@pytest.mark.parametrize(("options", "suffix"), [({}, ".gz"), ({"gzip": False}, ".csv")])
+def test_the_portfolio_files_are_compressed_unless_declined(spark, tmp_path, out, options, suffix):
+    source = write_folder(tmp_path / "data", {SUPPLIERS: [supplier(name="two\nlines")], ORDERS: [order("P1")]})
+    write_folder(tmp_path / anomaly_detection.OUTPUT, {ANOMALY_FLAGS: [{"inspection_id": "I1", "is_anomaly": 1}]})
+    summary = serving.reload_portfolio_summary(spark, source, out, str(tmp_path), **options)
+    assert values(summary, "active_suppliers", "completed_purchase_orders", "anomaly_count") == [(1, 1, 1)]
+    assert {path.suffix for path in Path(out).glob("portfolio_files/*/*.csv/part-*")} == {suffix}
