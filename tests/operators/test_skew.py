@@ -6,12 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from provendor.operators.joins import inspections_with_orders, lookup, orders_with_periods
+from provendor.operators.joins import (
+    inspections_with_orders,
+    lookup,
+    orders_with_periods,
+    receipts_with_orders,
+    splitting_skew,
+)
 from provendor.operators.ranking import exact_quantile, in_order, with_place, with_running_sum
 from provendor.plans.reports.orders import sql_filtered_orders
 from provendor.plans.scope import ALL_HISTORY
 from tests.support.compare import assert_same_rows
-from tests.support.plans import final_plan
+from tests.support.plans import final_plan, rows_shuffled_by
 from tests.support.rows import PLACED, values
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -97,3 +103,23 @@ def test_numbering_continues_across_ranges(spark):
     assert ids == tuple(row.id for row in expected)
     assert sums == tuple(accumulate(row.weight for row in expected))
     assert largest_share(ordered) < 0.15
+
+
+def test_merging_copies_late_shuffles_each_row_once_and_gives_the_same_rows(spark):
+    receipts = linked(spark, "receipt_id", "po_id", "string(id + 1)")
+    orders = linked(spark, "po_id", "supplier_id")
+    receipts, orders = (rows.union(rows.where("po_id IN ('1', '5')")) for rows in (receipts, orders))
+    with splitting_skew(spark):
+        joined = receipts_with_orders(receipts, orders, merge_late=True)
+        assert rows_shuffled_by(spark, joined.toArrow) == receipts.count() + orders.count()
+        assert_same_rows(joined, receipts_with_orders(receipts, orders))
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+@pytest.mark.parametrize("key", ["receipt_id", "po_id AS receipt_id"])
+def test_merging_copies_late_lets_spark_split_a_frequent_order_or_a_much_resent_receipt(spark, configure, key):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
+    receipts = linked(spark, "receipt_id", "po_id").selectExpr(key, "po_id")
+    joined = receipts_with_orders(receipts, linked(spark, "po_id", "supplier_id"), merge_late=True)
+    assert joined.toArrow().num_rows == receipts.distinct().count()
+    assert "skew=true" in final_plan(joined)
