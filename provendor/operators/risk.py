@@ -132,13 +132,18 @@ def receipt_findings(receipts: DataFrame, inspections: DataFrame) -> DataFrame:
     )
 
 
-def receipt_stats(orders: DataFrame, receipts: DataFrame, inspections: DataFrame) -> DataFrame:
+def receipt_stats(
+    orders: DataFrame, receipts: DataFrame, inspections: DataFrame, findings: DataFrame | None = None
+) -> DataFrame:
     """Each supplier's defect, rejection and fulfilment figures.
 
     Inspections are summed per receipt first. Receipts and orders are then joined once for all figures, and a receipt
-    that was inspected twice still counts once towards fulfilment.
+    that was inspected twice still counts once towards fulfilment. A caller that already has the ``receipt_findings``
+    passes them as ``findings``.
     """
-    received = receipt_findings(receipts, inspections).join(orders, "po_id")
+    if findings is None:
+        findings = receipt_findings(receipts, inspections)
+    received = findings.join(orders, "po_id")
     return received.groupBy("supplier_id").agg(
         exact_mean("rate_total", count=F.sum("rated")).alias("avg_defect_rate"),
         percent(F.sum("failed"), F.sum("inspected")).alias("rejection_rate_pct"),
@@ -148,18 +153,28 @@ def receipt_stats(orders: DataFrame, receipts: DataFrame, inspections: DataFrame
     )
 
 
-def supplier_profiles(tables: Tables, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+def supplier_profiles(
+    tables: Tables,
+    policy: RiskPolicy = DEFAULT_POLICY,
+    findings: DataFrame | None = None,
+    response_times: DataFrame | None = None,
+) -> DataFrame:
     """One wide row per active supplier with all its figures, its risk score and its label.
 
     The risk and scorecard reports are projections of this frame; Spark computes only the figures that they select.
     Each table is reduced to one row per supplier before the joins, so a dominant supplier does not skew them.
+
+    ``receipt_findings`` and ``supplier_response_time`` do not depend on the orders. To score several states of the
+    orders, compute them once and pass them as ``findings`` and ``response_times``.
     """
+    if response_times is None:
+        response_times = supplier_response_time(tables.communications)
     profiles = (
         active_suppliers(tables.suppliers)
         .select("supplier_id", "name", "category", "country", "baseline_price_index")
         .join(order_stats(tables.orders), "supplier_id", "left")
-        .join(supplier_response_time(tables.communications), "supplier_id", "left")
-        .join(receipt_stats(tables.orders, tables.receipts, tables.inspections), "supplier_id", "left")
+        .join(response_times, "supplier_id", "left")
+        .join(receipt_stats(tables.orders, tables.receipts, tables.inspections, findings), "supplier_id", "left")
     )
     return with_risk(profiles, policy)
 

@@ -1,14 +1,17 @@
 """Publishing the tables and their risk scores day after day, with only the latest days kept."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, date, datetime, time
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provendor.functions.measures import is_open
-from provendor.operators.risk import DEFAULT_POLICY, RiskPolicy, supplier_profiles
+from provendor.operators.communications import supplier_response_time
+from provendor.operators.risk import DEFAULT_POLICY, RiskPolicy, receipt_findings, supplier_profiles
 from provendor.operators.updates import merged_orders
 from provendor.plans.jobs.risk_refresh import STORED_SCORES
 from provendor.plans.scope import DEFAULT_TODAY
@@ -40,19 +43,50 @@ def republish_with_retention(
     data_dir = pin_version(spark, data_dir)
     require_tables(spark, data_dir, [*BASE_TABLES, ORDER_UPDATES])
     retention = Retention(spark, output_folder(spark, output_dir), keep)
-    for day in run_days:
-        publish_day(Tables.read(spark, data_dir), retention, day, policy)
+    tables = Tables.read(spark, data_dir)
+    with _shared_figures(tables) if len(run_days) > 1 else nullcontext((None, None)) as (findings, response_times):
+        for day in run_days:
+            publish_day(tables, retention, day, policy, findings, response_times)
     return retained_scores(spark, retention.folder)
 
 
-def publish_day(tables: Tables, retention: Retention, day: date, policy: RiskPolicy = DEFAULT_POLICY) -> None:
-    """Publish one day's version. A program that holds on to its ``retention`` never stores more than one extra."""
+def publish_day(
+    tables: Tables,
+    retention: Retention,
+    day: date,
+    policy: RiskPolicy = DEFAULT_POLICY,
+    findings: DataFrame | None = None,
+    response_times: DataFrame | None = None,
+) -> None:
+    """Publish one day's version. A program that holds on to its ``retention`` never stores more than one extra.
+
+    Days that are published from the same ``tables`` can share ``findings`` and ``response_times``; see
+    ``supplier_profiles``.
+    """
     spark, end_of_day = retention.spark, datetime.combine(day, time.max, UTC)
     contents = {spec: tables[spec] for spec in BASE_TABLES}
     contents[ORDERS] = merged_orders(tables.orders, tables[ORDER_UPDATES].where(F.col("changed_at") <= end_of_day))
     with retention.new_version(day) as version, scratch_scope():
         run_together(spark, (partial(write_table, rows, version, spec) for spec, rows in contents.items()))
-        write_table(supplier_profiles(Tables.read(spark, version), policy), version, STORED_SCORES)
+        profiles = supplier_profiles(Tables.read(spark, version), policy, findings, response_times)
+        write_table(profiles, version, STORED_SCORES)
+
+
+@contextmanager
+def _shared_figures(tables: Tables) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The receipts' findings and the response times, which no order change alters, computed once for a block.
+
+    They are kept on the executors' disks, so they take no memory from the joins and a killed run leaves no files.
+    """
+    # Spark does not prune what it caches. These counts serve only the rejection rate, which is not stored.
+    unused = dict.fromkeys(("inspected", "failed"), F.lit(None).cast("bigint"))
+    findings = receipt_findings(tables.receipts, tables.inspections).drop("receipt_id").withColumns(unused)
+    response_times = supplier_response_time(tables.communications).select("supplier_id", "response_time_avg_hours")
+    try:
+        yield findings.persist(StorageLevel.DISK_ONLY), response_times.persist(StorageLevel.DISK_ONLY)
+    finally:
+        findings.unpersist()
+        response_times.unpersist()
 
 
 def retained_scores(spark: SparkSession, published_dir: str) -> DataFrame:
