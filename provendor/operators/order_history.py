@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provendor.operators.joins import stacked
@@ -15,6 +15,10 @@ _DETAILS = [column for column in ORDERS.columns if column != ORDERS.key]
 # The moment of an order's first row, which comes before every change.
 _AT_THE_START = -(2**63)
 
+# A window sees one piece at a time: the states of an order within one block of the sorted table.
+_PIECE = ["po_id", "block"]
+_BLOCK_ROWS = 4000
+
 ORDER_HISTORY = TableSpec(
     "order_history",
     {
@@ -44,15 +48,13 @@ def first_states(orders: DataFrame) -> DataFrame:
 def restated(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """All states of some orders, once ``updates`` have taken their places among the ``stored`` ones.
 
-    Of the changes to an order at one moment, the highest ``update_id`` counts. Neighbours are found by their places in
-    one sorted table instead of by a window per order, so a much-changed order is spread over many tasks.
+    Of the changes to an order at one moment, the highest ``update_id`` counts. The states are sorted once and cut
+    into blocks. Windows run per order and block, so a much-changed order is spread over many tasks.
     """
     arrived = updates.withColumns({"valid_from": F.col("changed_at"), "moment": F.unix_micros("changed_at")})
     winner = F.max_by(F.struct(*_DETAILS, "update_id", "valid_from"), F.struct("update_id")).alias("state")
     states = stacked(stored, arrived).groupBy(*STATE_KEY).agg(winner).select(*STATE_KEY, "state.*")
-    compared = stage(_with_changed_columns(states))
-    repeats = F.col("changed_columns").eqNullSafe("")
-    return stacked(_as_versions(compared.where(~repeats)), compared.where(repeats)).select(*ORDER_STATES.columns)
+    return _as_versions(_with_changed_columns(states.where("po_id IS NOT NULL"))).select(*ORDER_STATES.columns)
 
 
 def orders_at(history: DataFrame, moment: datetime) -> DataFrame:
@@ -62,16 +64,41 @@ def orders_at(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _with_changed_columns(states: DataFrame) -> DataFrame:
-    placed = with_place(in_order(states, *STATE_KEY))
-    earlier = placed.select("po_id", (F.col("place") + 1).alias("place"), F.struct(*_DETAILS).alias("before"))
+    """Compare each state with the one before. The last state of a block is lent to the next block for this."""
+    own_block, next_block = (F.expr(f"(place + {ahead}) DIV {_BLOCK_ROWS}") for ahead in (0, 1))
+    placed = with_place(in_order(states, *STATE_KEY)).withColumn("block", F.explode(F.sequence(own_block, next_block)))
+    before = F.lag(F.struct(*_DETAILS)).over(Window.partitionBy(*_PIECE).orderBy("place"))
     differing = (F.when(~F.equal_null(column, f"before.{column}"), column) for column in sorted(_DETAILS))
     changed = F.when(F.isnotnull("before"), F.concat_ws(",", *differing)).alias("changed_columns")
-    return placed.join(earlier, ["po_id", "place"], "left").select(*states.columns, changed)
+    paired = placed.withColumn("before", before).where(F.col("block") == own_block)
+    return paired.select(*states.columns, "block", changed)
 
 
 def _as_versions(states: DataFrame) -> DataFrame:
-    placed = with_place(in_order(states, *STATE_KEY))
-    later = placed.select("po_id", (F.col("place") - 1).alias("place"), F.col("valid_from").alias("valid_to"))
-    firsts = placed.where("changed_columns IS NULL").select("po_id", F.col("place").alias("first_place"))
-    dated = placed.join(later, ["po_id", "place"], "left").join(firsts, "po_id")
-    return dated.withColumn("version", (F.col("place") - F.col("first_place") + 1).cast("int"))
+    """Number and date the states that changed something, first within their block and then across blocks."""
+    is_version, in_piece = F.col("is_version"), Window.partitionBy(*_PIECE, "is_version").orderBy("moment")
+    within_block = {
+        "version": F.when(is_version, F.row_number().over(in_piece)),
+        "valid_to": F.when(is_version, F.lead("valid_from").over(in_piece)),
+    }
+    marked = states.withColumn("is_version", ~F.col("changed_columns").eqNullSafe(""))
+    numbered = stage(marked.withColumns(within_block))
+    return numbered.join(_continued_pieces(numbered), _PIECE, "left").withColumns(
+        {
+            "version": (F.col("version") + F.zeroifnull("versions_before")).cast("int"),
+            "valid_to": F.expr("if(version = versions, next_from, valid_to)"),
+        }
+    )
+
+
+def _continued_pieces(numbered: DataFrame) -> DataFrame:
+    """For orders that span several blocks: the versions in each and before it, and when the one after it begins."""
+    pieces = numbered.where("version IS NOT NULL").groupBy(*_PIECE)
+    first_from = F.min_by("valid_from", "version").alias("first_from")
+    so_far = Window.partitionBy("po_id").orderBy("block")
+    around = {
+        "versions_before": F.sum("versions").over(so_far) - F.col("versions"),
+        "next_from": F.lead("first_from").over(so_far),
+    }
+    summed = pieces.agg(F.count("*").alias("versions"), first_from)
+    return summed.withColumns(around).where("versions_before > 0 OR next_from IS NOT NULL")

@@ -9,7 +9,7 @@ from provendor.operators.order_history import ORDER_HISTORY, ORDER_STATES, STATE
 from provendor.operators.updates import STORED_ORDERS, as_stored, effective_changes, latest_updates
 from provendor.sources.keyed_files import keyed_lookups
 from provendor.sources.schemas import ORDER_UPDATES
-from provendor.sources.scratch import output_folder, scratch_scope
+from provendor.sources.scratch import cached, output_folder, scratch_scope
 from provendor.sources.tables import Tables, read_table
 from provendor.sources.upserts import UpsertTable
 
@@ -49,8 +49,8 @@ class HistoryStore(UpsertTable):
 
     def apply(self, updates: DataFrame) -> None:
         """Give each change its place among the stored versions. Batches may come in any order, and more than once."""
-        with scratch_scope(), keyed_lookups(self.spark):
-            self.upsert(restated(self.read(only=updates.select("po_id").distinct()), updates))
+        with scratch_scope(), keyed_lookups(self.spark), cached(updates.select("po_id").distinct()) as changed:
+            self.upsert(restated(self.read(only=changed), updates))
 
     def versions(self) -> DataFrame:
         """The states that differ from the one before."""

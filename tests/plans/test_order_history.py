@@ -2,10 +2,15 @@
 
 from datetime import datetime
 
-from provendor.plans.jobs.order_changes import HistoryStore, orders_as_of
+import pytest
+
+from provendor.operators import order_history
+from provendor.operators.order_history import first_states, restated
+from provendor.plans.jobs.order_changes import HistoryStore, order_change_history, orders_as_of
 from provendor.sources import upserts
 from provendor.sources.schemas import ORDER_UPDATES, ORDERS
 from tests.support.compare import assert_same_rows, defined
+from tests.support.plans import rows_shuffled_by
 from tests.support.rows import frame, keyed, order, update, values
 from tests.support.scratch import new_scratch
 from tests.support.stops import stopped_at
@@ -36,3 +41,33 @@ def test_batches_in_any_order_and_a_stop_leave_the_same_history(spark, messy_row
     assert_same_rows(store.versions(), defined("order_change_history", messy_dir))
     latest = store.versions().where("valid_to IS NULL").select(*ORDERS.columns)
     assert_same_rows(latest, defined("merge_order_updates", messy_dir).select(list(ORDERS.columns)))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_long_history_is_numbered_in_four_shuffles_of_its_states(spark):
+    size, found = 9000, []
+    stored = first_states(frame(spark, ORDERS, []))
+    feed = frame(spark, ORDER_UPDATES, [update(n, n, "P1", quantity=n // 3) for n in range(size)])
+    shuffled = rows_shuffled_by(spark, lambda: found.extend(values(restated(stored, feed), "update_id", "version")))
+    assert found == [(n, None if n % 3 else n // 3 + 1) for n in range(size)]
+    assert shuffled // size == 4
+
+
+def test_block_borders_do_not_show_in_the_history(spark, monkeypatch, messy_dir):
+    monkeypatch.setattr(order_history, "_BLOCK_ROWS", 2)
+    assert_same_rows(order_change_history(spark, messy_dir), defined("order_change_history", messy_dir))
+
+
+@pytest.mark.parametrize("block_rows", [1, 100])
+def test_an_undated_change_comes_first_and_one_without_an_order_is_left_out(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(order_history, "_BLOCK_ROWS", block_rows)
+    undated, unlinked = update(1, 0, "P1", quantity=1) | {"changed_at": None}, update(2, 5, "P1") | {"po_id": None}
+    feed = [undated, unlinked, update(3, 10, "P1"), *[update(4, 20, "P1", unit=None)] * 2]
+    states = restated(first_states(frame(spark, ORDERS, [order("P1")] * 2)), frame(spark, ORDER_UPDATES, feed))
+    states = states.selectExpr("*", "minute(valid_to) AS until")
+    assert values(states, "version", "update_id", "until", "changed_columns") == [
+        (None, 3, None, ""),
+        (1, 1, None, None),
+        (2, None, 20, "quantity"),
+        (3, 4, None, "unit"),
+    ]
